@@ -1,0 +1,53 @@
+"""The few file operations that Spark has no API for, on whichever file system a path names."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that does not exist yet and return its fully qualified name."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Sorted names of the folder's entries that match a glob pattern; none if the folder is missing."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all. An existing file is never replaced."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(".draft")
+    stream = system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)

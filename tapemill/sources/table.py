@@ -1,0 +1,193 @@
+"""A Parquet table that can be changed safely.
+
+Plain Parquet has no ``MERGE``, and overwriting a folder loses it if the job stops half way. So every
+change is an ordinary Spark write to a new folder, followed by one small version file that lists the
+folders now making up the table. Until that file appears, readers see the previous version. Nothing
+is ever deleted or overwritten, and a table has one writer at a time.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tapemill.operators.keyed import absent_from
+from tapemill.operators.layouts import add_absent_columns
+from tapemill.sources import files
+from tapemill.sources.inputs import no_rows
+from tapemill.sources.schemas import Schema, ddl
+
+Change = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Period:
+    """A span of time that splits a table into folders, so that a change rewrites only the spans it touches."""
+
+    name: str
+    sql: str
+
+    def label_rows(self, rows: DataFrame) -> DataFrame:
+        """Add each row's period as it is spelled in a folder name."""
+        return rows.withColumn(self.name, F.expr(f"coalesce(string({self.sql}), 'none')"))
+
+    def of_folder(self, folder: str) -> str | None:
+        """The period that a folder holds, or None if it may hold any."""
+        name, _, value = folder.rpartition("/")[2].partition("=")
+        return value if name == self.name else None
+
+
+@dataclass(frozen=True)
+class Version:
+    """The folders of a table after one change, and those among them that the change wrote."""
+
+    number: int
+    schema: Schema | None
+    folders: Sequence[str] = ()
+    written: Sequence[str] = ()
+    written_rows: int = 0
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table at ``path``.
+
+    ``origin`` names existing Parquet data that the table starts out as; it is read but never changed.
+    Without a declared ``schema`` the table takes that of its rows, and cannot be read before they are written.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: Schema | None = None
+    period: Period | None = None
+    sort_by: Sequence[str] = ()
+    origin: str | None = None
+
+    def version(self) -> Version:
+        """The current version."""
+        if found := self._find_version("*.json"):
+            return found
+        adopted = [self.origin] if self.origin and files.exists(self.spark, self.origin) else []
+        return Version(0, self.schema, adopted)
+
+    def exists(self) -> bool:
+        """Whether the table has been written or adopted."""
+        version = self.version()
+        return bool(version.number or version.folders)
+
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """All rows, or at least those of the given periods."""
+        version = self.version()
+        return self._read(version.schema, self._folders_of(version, periods))
+
+    def read_written(self, version: Version) -> DataFrame:
+        """Only the rows that one change wrote."""
+        return self._read(version.schema, version.written)
+
+    def periods_of(self, rows: DataFrame) -> set[str] | None:
+        """The periods that rows fall in, or None, meaning all, while the table is not laid out by period."""
+        folders = self.version().folders
+        if not (self.period and folders and all(map(self.period.of_folder, folders))):
+            return None
+        return {period for (period,) in self.period.label_rows(rows).select(self.period.name).distinct().collect()}
+
+    def replace(self, rows: DataFrame) -> Version:
+        """Make ``rows`` the whole table."""
+        return self._publish(self._write(rows, self.version(), kept=[]))
+
+    def update(self, change: Change, periods: Collection[str] | None = None) -> Version:
+        """Replace the stored rows of some periods, or of all, with ``change(those rows)``."""
+        base = self.version()
+        touched = self._folders_of(base, periods)
+        return self.swap(base, touched, change(self._read(base.schema, touched)))
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, changes: DataFrame | None = None) -> Version:
+        """Make ``rows`` the whole content of some groups, given by their key columns; other groups stay.
+
+        If the ``changes`` that led to this are given, periods before the earliest of them are left alone.
+        """
+        if not self.exists():
+            return self.replace(rows)
+        periods = None
+        if changes is not None and (changed := self.periods_of(changes)):
+            periods = [period for period in map(self.period.of_folder, self.version().folders) if period >= min(changed)]
+            rows = self.period.label_rows(rows).where(F.col(self.period.name) >= min(changed)).drop(self.period.name)
+
+        def change(stored: DataFrame) -> DataFrame:
+            return stored.join(groups, groups.columns, "left_anti").unionByName(rows, allowMissingColumns=True)
+
+        return self.update(change, periods)
+
+    def swap(self, base: Version, folders: Collection[str], rows: DataFrame) -> Version:
+        """Replace some folders of a version with ``rows``. Fails if the table has changed since."""
+        return self._publish(self._write(rows, base, [folder for folder in base.folders if folder not in folders]))
+
+    def append(self, rows: DataFrame, label: str | None = None) -> Version:
+        """Add rows. An append with the ``label`` of an earlier one is a retry, and returns that one instead."""
+        if label and (earlier := self._find_version(f"*@{label}.json")):
+            return earlier
+        base = self.version()
+        version = self._write(rows, base, base.folders)
+        return self._publish(version, label if version.written_rows else None)
+
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> Version:
+        """Add the rows whose key is not stored yet."""
+        return self.append(absent_from(rows, self.read(), key) if self.exists() else rows)
+
+    def _folders_of(self, version: Version, periods: Collection[str] | None) -> list[str]:
+        if periods is None:
+            return list(version.folders)
+        wanted = {*periods, None}
+        return [folder for folder in version.folders if self.period.of_folder(folder) in wanted]
+
+    def _read(self, schema: Schema | None, folders: Sequence[str]) -> DataFrame:
+        if schema is None:
+            raise FileNotFoundError(f"No table at {self.path}")
+        return self.spark.read.schema(ddl(schema)).parquet(*folders) if folders else no_rows(self.spark, schema)
+
+    def _write(self, rows: DataFrame, base: Version, kept: Sequence[str]) -> Version:
+        if self.schema:
+            rows = add_absent_columns(rows, self.schema).selectExpr(
+                *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items())
+            )
+        schema = dict(self.schema or rows.dtypes)
+        split_by = [self.period.name] if self.period else []
+        if self.period:
+            rows = self.period.label_rows(rows)
+        tally = Observation()
+        rows = rows.observe(tally, F.count(F.lit(1)).alias("rows"))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*split_by, *self.sort_by)
+
+        folder = f"{self.path}/{base.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        rows.write.partitionBy(*split_by).parquet(folder)
+        if self.period:
+            written = [f"{folder}/{name}" for name in files.list_names(self.spark, folder, f"{self.period.name}=*")]
+        else:
+            written = [folder] if tally.get["rows"] else []
+        return Version(base.number + 1, schema, [*kept, *written], written, tally.get["rows"])
+
+    def _publish(self, version: Version, label: str | None = None) -> Version:
+        number = f"{version.number:08d}"
+        if self._find_version(f"{number}*.json"):
+            raise RuntimeError(f"Another writer changed {self.path}; nothing was lost, run this job again")
+        name = f"{number}@{label}" if label else number
+        files.publish_text(self.spark, f"{self.path}/_versions/{name}.json", json.dumps(asdict(version), indent=1))
+        return version
+
+    def _find_version(self, pattern: str) -> Version | None:
+        names = files.list_names(self.spark, f"{self.path}/_versions", pattern)
+        if not names:
+            return None
+        return Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
+
+
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """The rows at ``path``, be it a :class:`Table` or plain Parquet. A missing path is an error."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"No dataset at {path}")
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
