@@ -136,10 +136,9 @@ def ticker_range_function(
     catalog.register_range_function(served(spark, data_dir))
     rows = spark.sql(
         "SELECT critical.ticker, bars.* "
-        "FROM {critical} AS critical, LATERAL get_ticker_data(critical.ticker, {start}, {end}) AS bars",
+        "FROM {critical} AS critical, LATERAL get_ticker_data(critical.ticker, :start, :end) AS bars",
+        args={"start": start, "end": end},
         critical=read_input(spark, data_dir, "ticker_config").where("is_critical"),
-        start=start,
-        end=end,
     )
     return lookups.number_by_date(rows, newest_first=True)
 

@@ -19,7 +19,7 @@ def checked(dataset: str) -> str:
         f"try_cast(IF(abs({name}) < 1e-7, 0, {name})::VARCHAR AS DECIMAL({digits})) AS {name}"
         for name, digits in _DECIMALS.items()
     )
-    overflow = each("# IS NULL AND NOT isnan(given.#)", (*_DECIMALS, "volume"), " OR ")
+    overflow = each("# IS NULL AND given.#::VARCHAR NOT LIKE '%nan'", (*_DECIMALS, "volume"), " OR ")
     return f"""
     SELECT * EXCLUDE (given), concat_ws(',',
                IF(length(ticker) > 20, 'ticker_length', NULL), IF({overflow}, 'overflow', NULL),

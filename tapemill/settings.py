@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from pathlib import Path
+from typing import Any
 
 HISTORY_START = date(2024, 1, 1)
 
@@ -109,13 +110,16 @@ class Settings:
 def load_settings(path: str) -> Settings:
     """Read a TOML file. Anything left out keeps its default; an unknown key is an error."""
     values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    defaults = Settings()
-    for name, value in values.items():
-        if isinstance(value, dict) and hasattr(defaults, name):
-            values[name] = replace(getattr(defaults, name), **value)
     if str(values.get("end_date", "")).lower() in OPEN_END_DATES:
         values["end_date"] = None
     for name in ("start_date", "end_date"):
         if isinstance(values.get(name), str):
             values[name] = date.fromisoformat(values[name])
-    return replace(defaults, **values)
+    return _overridden(Settings(), values)
+
+
+def _overridden(default: Any, value: Any) -> Any:
+    """A TOML value in the shape of the default that it replaces."""
+    if isinstance(value, dict):
+        return replace(default, **{key: _overridden(getattr(default, key, None), part) for key, part in value.items()})
+    return tuple(value) if isinstance(value, list) else value

@@ -5,11 +5,12 @@ import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import date, timedelta
 from typing import Protocol
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapemill.columns import BAR_VALUES, DAILY_KEY, INTRADAY_KEY
@@ -26,6 +27,9 @@ logger = logging.getLogger(__name__)
 
 DAILY_ATTEMPTS = 3
 
+# The symbol under which vendors quote rupees per dollar.
+RATE_SYMBOL = "USDINR=X"
+
 _REPLY = {"ticker": "string", "bar_ts": "timestamp_ntz", "arrival_id": "bigint", **dict.fromkeys(BAR_VALUES, "double")}
 
 
@@ -61,6 +65,16 @@ def download_daily(vendor: Vendor, requests: DataFrame, attempts: int = DAILY_AT
     return replies
 
 
+def download_rates(spark: SparkSession, vendor: Vendor, start: date, end: date) -> DataFrame:
+    """The daily closing exchange rates, from early enough that a holiday on ``start`` has a rate in force."""
+    request = spark.range(1).select(
+        F.lit(RATE_SYMBOL).alias("ticker"),
+        F.lit(start - timedelta(weeks=1)).alias("fetch_start"),
+        F.lit(end).alias("fetch_end"),
+    )
+    return download_daily(vendor, request).selectExpr("trade_date AS rate_date", "close_price AS rate")
+
+
 @dataclass(frozen=True)
 class FeedVendor:
     """A vendor that delivers in bulk, as tables of arrivals in which the last version of a bar holds."""

@@ -1,0 +1,102 @@
+"""Stored tables change all at once or not at all, and only where they have to."""
+
+from types import SimpleNamespace
+
+import pytest
+from pyspark.sql import functions as F
+
+from tapemill.columns import DAILY_KEY
+from tapemill.operators.keyed import upsert
+from tapemill.sources.baseline import freeze_baseline, load_baseline
+from tapemill.sources.lake import TRADE_YEAR
+from tapemill.sources.table import Table, read_dataset
+from tapemill.workspace import shared_folder
+from tests.builders import day, rows, table
+
+LAYOUT = {"ticker": "string", "trade_date": "date", "macd": "double"}
+LAST_YEAR, THIS_YEAR = ("A", day(-1), 1), ("A", day(0), 2)
+
+
+@pytest.fixture
+def stored(spark, tmp_path):
+    result = Table(spark, str(tmp_path / "table"), LAYOUT, TRADE_YEAR, DAILY_KEY)
+    result.replace(table(spark, LAYOUT, [LAST_YEAR, THIS_YEAR]))
+    return result
+
+
+def test_a_merge_rewrites_only_the_periods_it_touches(spark, stored):
+    before, incoming = stored.version().folders, table(spark, LAYOUT, [("A", day(0), 9)])
+    after = stored.update(lambda old: upsert(old, incoming, DAILY_KEY), stored.periods_of(incoming))
+    assert rows(stored.read()) == [LAST_YEAR, ("A", day(0), 9)]
+    assert [folder.rpartition("/")[2] for folder in set(before) & set(after.folders)] == ["trade_year=2024"]
+
+
+def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_retried(stored):
+    with pytest.raises(Exception, match="made-up failure"):
+        stored.update(lambda old: old.withColumn("macd", F.raise_error("made-up failure")))
+    assert rows(stored.read()) == [LAST_YEAR, THIS_YEAR]
+    stored.update(lambda old: old.where("macd = 2"))
+    assert rows(stored.read()) == [THIS_YEAR]
+
+
+def test_a_period_can_be_emptied_while_an_earlier_reader_still_sees_it(stored):
+    earlier = stored.read()
+    stored.update(lambda old: old.limit(0), {"2025"})
+    assert rows(stored.read()) == [LAST_YEAR]
+    assert rows(earlier) == [LAST_YEAR, THIS_YEAR]
+
+
+def test_retried_appends_add_nothing(spark, stored):
+    extra = table(spark, LAYOUT, [("B", None, 3)])
+    first = stored.append(extra, label="batch-1")
+    assert stored.append(extra, label="batch-1") == first
+    assert stored.append_new(extra, DAILY_KEY).written_rows == 0
+    assert rows(stored.read_written(first)) == [("B", None, 3)]
+    assert stored.read().count() == 3
+
+
+def test_a_change_based_on_an_outdated_version_is_refused(spark, stored):
+    outdated, extra = stored.version(), table(spark, LAYOUT, [("B", day(0), 3)])
+    stored.append(extra, label="first")
+    with pytest.raises(RuntimeError, match="Another writer"):
+        stored.swap(outdated, outdated.folders, extra)
+    assert stored.read().count() == 3
+
+
+def test_adopted_data_is_read_but_never_changed(spark, tmp_path):
+    origin = str(tmp_path / "origin")
+    table(spark, LAYOUT, [LAST_YEAR, THIS_YEAR]).write.parquet(origin)
+    adopting = Table(spark, str(tmp_path / "table"), LAYOUT, TRADE_YEAR, origin=origin)
+    adopting.update(lambda old: old.where("macd != 2"), {"2025"})
+    assert rows(read_dataset(spark, adopting.path)) == [LAST_YEAR]
+    assert rows(read_dataset(spark, origin)) == [LAST_YEAR, THIS_YEAR]
+
+
+def test_a_missing_dataset_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_dataset(spark, str(tmp_path / "nowhere"))
+    with pytest.raises(FileNotFoundError):
+        Table(spark, str(tmp_path / "nowhere")).read()
+
+
+def test_a_baseline_is_frozen_once(spark, tmp_path):
+    path = str(tmp_path / "baseline.parquet")
+    freeze_baseline(table(spark, LAYOUT, [THIS_YEAR]), path)
+    with pytest.raises(Exception, match="already exists"):
+        freeze_baseline(table(spark, LAYOUT, [LAST_YEAR]), path)
+    assert rows(load_baseline(spark, path), *LAYOUT, "rsi_14") == [(*THIS_YEAR, None)]
+
+
+def test_a_baseline_is_read_by_its_extension_or_not_at_all(spark, tmp_path):
+    for name in ("baseline.json", "baseline.txt"):
+        (tmp_path / name).write_text('[{"ticker": "A", "trade_date": "2025-01-01", "macd": 2},\n {"ticker": "B"}]')
+    assert rows(load_baseline(spark, str(tmp_path / "baseline.json")), *LAYOUT) == [THIS_YEAR, ("B", None, None)]
+    assert load_baseline(spark, str(tmp_path / "baseline.txt")) is None
+    assert load_baseline(spark, str(tmp_path / "missing.json")) is None
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/"}, sparkContext=context)) == "/shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
