@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tapemill.columns import DAILY_KEY
 from tapemill.deployment import Deployment
+from tapemill.operators import csv_files
 from tapemill.operators.quality import release_check
 from tapemill.plans import daily, exports, features, intraday, nightly, retraining, training, upkeep
 from tapemill.plans.monitor import run_monitor
@@ -19,6 +20,8 @@ from tapemill.session import create_session
 from tapemill.settings import Settings, load_settings
 from tapemill.sources import catalog, schemas
 from tapemill.sources.database import BATCH_ROWS, Database
+from tapemill.sources.table import read_dataset
+from tapemill.sources.text_folder import read_text_folder
 from tapemill.streaming import health, ticks
 from tapemill.streaming.arrivals import read_arrivals
 from tapemill.streaming.intraday import follow_intraday
@@ -76,6 +79,12 @@ def _intraday(site: Deployment, options: Options) -> None:
     intraday.run_intraday(site.lake, fetched, policy=site.settings.quality)
 
 
+def _import_intraday(site: Deployment, options: Options) -> None:
+    """Take a folder of <ticker>_<interval>_raw.csv files into the intraday layers."""
+    lines = csv_files.parse_lines(csv_files.interval_files(read_text_folder(site.spark, options.folder)))
+    intraday.run_intraday(site.lake, csv_files.as_intraday_arrivals(lines), policy=site.settings.quality)
+
+
 def _check(site: Deployment, options: Options) -> bool:
     """Gate a feature dataset before its release."""
     verdict = release_check(site.dataset(options.dataset), site.now.date()).first()
@@ -123,6 +132,18 @@ def _migrate(site: Deployment, _: Options) -> None:
     upkeep.seed_policies(site.lake, site.now)
 
 
+def _policies(site: Deployment, options: Options) -> None:
+    """Change tickers' policies from a Parquet dataset of a ticker column and the settings to change."""
+    upkeep.update_policies(site.lake, read_dataset(site.spark, options.changes), site.now)
+
+
+def _compact(site: Deployment, options: Options) -> None:
+    """Rewrite a table into well-sized files, and list the folders that may then be expired."""
+    table = site.lake.tables()[options.table]
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def _train(site: Deployment, options: Options) -> None:
     """Refit the next-day models on the serving table."""
     training.train_return_models(site.lake, options.holdout_from)
@@ -225,6 +246,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command("intraday", _intraday)
     option("--interval", default=intraday.DEFAULT_INTERVAL, help="bar length, such as 5m")
     option("--days", type=int, default=intraday.DEFAULT_PERIOD_DAYS, help="how many sessions to download")
+    option = command("import-intraday", _import_intraday)
+    option("folder")
     command("check", _check, dataset)
     command("sync", _sync, dataset, dry_run)
     option = command("mirror", _mirror)
@@ -236,6 +259,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--baseline", help="path of the baseline; by default the configured one")
     command("calls", _calls)
     command("migrate", _migrate)
+    option = command("policies", _policies)
+    option("changes", help="path of the dataset")
+    option = command("compact", _compact)
+    option("table", help="a table of the lake, such as raw_bars or alerts")
     option = command("train", _train)
     option("holdout_from", type=date.fromisoformat, help="the first day that is scored rather than trained on")
     option = command("export-dataset", _export_dataset, target)

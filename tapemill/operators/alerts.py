@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.operators.groups import OrderedGroups
+from tapemill.operators.groups import over_groups
 from tapemill.operators.keyed import top_overall, top_per_group
 
 ALERT_SUMMARY = ("alert_id", "ticker", "feature", "p_value", "severity", "detected_at", "acknowledged")
@@ -92,8 +92,8 @@ def match_acknowledgements(alerts: DataFrame, calls: DataFrame) -> DataFrame:
         "detected_at",
     )
     timeline = open_alerts.unionByName(acknowledgements, allowMissingColumns=True)
-    filled = OrderedGroups.balanced(timeline, ["ticker"], ["age", "is_alert", "alert_id"]).carry_forward("call")
-    return filled.to_frame().where("is_alert AND call IS NOT NULL").select("alert_id", "ticker", "detected_at", "call.*")
+    filled = over_groups(timeline, ["ticker"], ["age", "is_alert", "alert_id"], lambda line: line.carry_forward("call"))
+    return filled.where("is_alert AND call IS NOT NULL").select("alert_id", "ticker", "detected_at", "call.*")
 
 
 def apply_acknowledgements(alerts: DataFrame, matches: DataFrame) -> DataFrame:

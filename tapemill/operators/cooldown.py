@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.clock import MICROS_PER_HOUR
-from tapemill.operators.groups import GroupSizes, OrderedGroups, min_segment_rows, with_group_facts
+from tapemill.operators.groups import over_groups, segment_rows, with_group_facts
 from tapemill.settings import RetrainPolicy
 from tapemill.workspace import materialize
 
@@ -26,12 +26,12 @@ def replay_cooldown(alerts: DataFrame, cooldown_hours: float = RetrainPolicy.coo
     """
     cooldown = max(1, int(cooldown_hours * MICROS_PER_HOUR))
     timed = alerts.where(F.isnotnull("detected_at")).select("ticker", F.unix_micros("detected_at").alias("at"))
-    walk_limit = _SEGMENTS_PER_WALK * min_segment_rows(alerts.sparkSession)
-    if GroupSizes.measure(timed, ["ticker"]).largest <= walk_limit:
+    walk_limit = _SEGMENTS_PER_WALK * segment_rows(alerts.sparkSession)
+    sizes, is_large = timed.groupBy("ticker").count(), F.col("count") > walk_limit
+    if sizes.where(is_large).isEmpty():
         triggers = _walk(timed, cooldown)
     else:
-        sized = with_group_facts(timed, timed.groupBy("ticker").count(), ["ticker"], "count")
-        is_large = F.col("count") > walk_limit
+        sized = with_group_facts(timed, sizes, ["ticker"], "count")
         triggers = _walk(sized.where(~is_large), cooldown).unionByName(_jump(sized.where(is_large), cooldown))
     return triggers.select("ticker", "trigger_no", F.timestamp_micros("at").alias("triggered_at"), "alert_count")
 
@@ -73,6 +73,6 @@ def _links(timed: DataFrame, cooldown: int) -> DataFrame:
     moments = timed.groupBy("ticker", "at").agg(F.count("*").alias("alerts"))
     marks = moments.selectExpr("ticker", "at", f"stack(2, at, alerts, at + {cooldown - 1}, 0L) AS (mark, alerts)")
     marks = materialize(marks, "cooldown-marks")
-    counted = OrderedGroups.balanced(marks, ["ticker"], ["mark"]).running_sums(upto="alerts").to_frame()
+    counted = over_groups(marks, ["ticker"], ["mark"], lambda timeline: timeline.running_sums(upto="alerts"))
     before = F.expr("upto - alerts")
     return counted.groupBy("ticker", "at").agg(F.min(before).alias("node"), F.max(before).alias("target"))

@@ -4,14 +4,15 @@ Spark's CSV reader applies one header to all files, but every file here has its
 A file holds one ticker's days, so it is small; the number of files is what grows.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.columns import DAILY_KEY
-from tapemill.functions.numeric import is_finite
-from tapemill.functions.parsing import parse_date, parse_number
+from tapemill.columns import DAILY_KEY, INTRADAY_KEY, PRICES
+from tapemill.functions.numeric import finite, is_finite
+from tapemill.functions.parsing import parse_date, parse_number, parse_wall_clock
 from tapemill.operators.bars import is_complete
 from tapemill.operators.keyed import latest_by
 
@@ -28,43 +29,66 @@ HEADER_NAMES = {
 }
 
 
-def ticker_files(files: DataFrame, suffix: str = RAW_SUFFIX) -> DataFrame:
-    """The files named ``<ticker><suffix>``, with their ticker. Backups and stray files are left out."""
+def by_name(files: DataFrame, suffix: str = RAW_SUFFIX) -> DataFrame:
+    """The files that end in ``suffix``, keyed by the rest of their name, for looking up given tickers."""
     ticker = F.left("file_name", F.length("file_name") - len(suffix))
-    return files.where(F.endswith("file_name", F.lit(suffix))).withColumn("ticker", ticker).where("ticker != ''")
+    return files.where(F.endswith("file_name", F.lit(suffix))).withColumn("ticker", ticker)
+
+
+def ticker_files(files: DataFrame, suffix: str = RAW_SUFFIX) -> DataFrame:
+    """The files that name a ticker, as ``<ticker><suffix>``. Backups and stray files are left out."""
+    return by_name(files, suffix).where("ticker != ''")
+
+
+def interval_files(files: DataFrame, suffix: str = RAW_SUFFIX) -> DataFrame:
+    """The intraday files, named ``<ticker>_<interval><suffix>``, with their ticker and interval."""
+    named = ticker_files(files, suffix).withColumn("bar_interval", F.substring_index("ticker", "_", -1))
+    ticker = F.expr("left(ticker, length(ticker) - length(bar_interval) - 1)")
+    return named.withColumn("ticker", ticker).where("ticker != ''")
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
-    """One typed row per non-empty data line of :func:`ticker_files`; an unreadable cell is null.
+    """One typed row per non-empty data line of :func:`ticker_files` or :func:`interval_files`.
 
-    The first cell is the date, whatever its header. Where a name repeats, as in ``Close`` and
-    ``Close.1``, the leftmost number wins. ``has_adj_close`` tells an absent column from an empty cell.
+    An unreadable cell is null. The first cell is the date or time, whatever its header. Where a name
+    repeats, as in ``Close`` and ``Close.1``, the leftmost number wins. ``has_adj_close`` tells an absent
+    column from an empty cell.
     """
-    split = files.select("ticker", F.split("csv_text", r"\r?\n").alias("lines"))
-    headed = split.withColumn("header", F.split(F.get("lines", 0), ","))
-    located = headed.withColumns({name: _cell_positions(title) for name, title in HEADER_NAMES.items()})
-    lines = located.select("ticker", *HEADER_NAMES, F.posexplode("lines").alias("index", "line"))
-    return (
-        lines.where("index > 0 AND line != ''")
-        .withColumn("numbers", F.transform(F.split("line", ","), parse_number))
-        .select(
-            "ticker",
-            F.expr("index + 1 AS line_no"),
-            parse_date(F.substring_index("line", ",", 1)).alias("trade_date"),
-            *(_first_number(positions).alias(positions) for positions in HEADER_NAMES),
-            F.expr("size(adj_close) > 0 AS has_adj_close"),
-        )
+    *series, time = _key_of(files)
+    parse_time = parse_date if time == "trade_date" else parse_wall_clock
+    positions = {f"{name}_at": _cell_positions(title) for name, title in HEADER_NAMES.items()}
+    lines = (
+        files.select(*series, F.split("csv_text", r"\r?\n").alias("lines"))
+        .withColumn("header", F.split(F.get("lines", 0), ","))
+        .withColumns(positions)
+        .select(*series, *positions, F.posexplode("lines").alias("index", "line"))
+        .where("index > 0 AND line != ''")
+        .withColumn("cells", F.split("line", ","))
+    )
+    # The first cell of a name is read in generated code. Only if that fails are the others searched.
+    first_cells = {name: parse_number(F.expr(f"get(cells, get({name}_at, 0))")) for name in HEADER_NAMES}
+    return lines.withColumns(first_cells).select(
+        *series,
+        F.expr("index + 1 AS line_no"),
+        parse_time(F.substring_index("line", ",", 1)).alias(time),
+        *(F.coalesce(finite(name), _leftmost_number(f"{name}_at")).alias(name) for name in HEADER_NAMES),
+        F.expr("size(adj_close_at) > 0 AS has_adj_close"),
     )
 
 
+def _key_of(rows: DataFrame) -> Sequence[str]:
+    return INTRADAY_KEY if "bar_interval" in rows.columns else DAILY_KEY
+
+
 def _cell_positions(title: str) -> Column:
     """Where a column stands in the header, ignoring case, padding and anything after a dot."""
     matches = rf"at > 0 AND header[at] RLIKE r'(?i)\A *{title}(\.| *\z)'"
     return F.expr(f"filter(sequence(0, size(header) - 1), at -> {matches})")
 
 
-def _first_number(positions: str) -> Column:
-    return F.get(F.filter(F.expr(f"transform({positions}, at -> get(numbers, at))"), is_finite), 0)
+def _leftmost_number(positions: str) -> Column:
+    numbers = F.transform(positions, lambda at: parse_number(F.get("cells", at)))
+    return F.get(F.filter(numbers, is_finite), 0)
 
 
 def last_line_per_day(lines: DataFrame) -> DataFrame:
@@ -72,6 +96,12 @@ def last_line_per_day(lines: DataFrame) -> DataFrame:
     return latest_by(lines.where(F.isnotnull("trade_date")), DAILY_KEY, "line_no")
 
 
+def as_intraday_arrivals(lines: DataFrame) -> DataFrame:
+    """Lines of intraday files as timed bars. Their ids follow the line order and lie below any real fetch's."""
+    arrivals = lines.where(F.isnotnull("bar_ts")).withColumn("arrival_id", F.col("line_no") - 2**32)
+    return arrivals.selectExpr(*INTRADAY_KEY, "arrival_id", *PRICES, "try_cast(volume AS bigint) AS volume")
+
+
 def is_complete_line() -> Column:
     """True for a line with all prices, a volume and, if its file has the column, an adjusted close."""
     return is_complete() & F.expr("adj_close IS NOT NULL OR NOT has_adj_close")

@@ -7,11 +7,11 @@ ticker's history or the whole market's.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.numeric import is_finite
-from tapemill.operators.groups import GroupSizes, OrderedGroups
+from tapemill.operators.groups import BySize, CutGroups, OrderedGroups
 from tapemill.operators.keyed import melt
 
 PSI_BINS = 10
@@ -39,53 +39,70 @@ def compare_distributions(
       range falls in no bin but still counts towards its side's size.
     """
     group = [*keys, "feature"]
-    sizes = ["baseline_count", "current_count"]
-    ranked = (
-        _sorted_values(sides, keys, features)
+
+    def weighted(rows: DataFrame) -> DataFrame:
+        values = finite_values(rows, [*keys, "is_baseline"], features)
+        return values.selectExpr(*group, "value", "int(is_baseline) AS in_baseline", "int(!is_baseline) AS in_current")
+
+    def on_small(rows: DataFrame) -> DataFrame:
+        # Shuffling whole rows moves each key once rather than once per feature.
+        values = weighted(rows.repartition(*keys) if keys else rows)
+        return _compare(OrderedGroups(values, group, ["value"]), min_values, bins)
+
+    def on_large(rows: DataFrame) -> DataFrame:
+        # No cut can separate equal values, so they are counted before the shuffle instead.
+        tallies = weighted(rows).groupBy(*group, "value").agg(*_summed_weights())
+        return _compare(CutGroups.of(tallies, group, ["value"]), min_values, bins)
+
+    return BySize.split(sides, keys).apply(on_small, on_large)
+
+
+def _summed_weights() -> list[Column]:
+    return [F.expr("sum(in_baseline) AS in_baseline"), F.expr("sum(in_current) AS in_current")]
+
+
+def _compare(values: OrderedGroups, min_values: int, bins: int) -> DataFrame:
+    """The comparison, on rows that each stand for some of a group's baseline and current values."""
+    group = [*values.keys, "baseline_count", "current_count"]
+    runs = (
+        values.totals(F.sum, baseline_count="in_baseline", current_count="in_current")
         .running_sums(baseline_upto="in_baseline", current_upto="in_current")
-        .totals(F.sum, baseline_count="in_baseline", current_count="in_current")
+        .then(lambda ranked: ranked.where(f"least(baseline_count, current_count) >= {max(min_values, 1)}"))
+        .then(lambda ranked: _merge_runs(ranked, group, bins))
     )
-    edged = _with_edges(ranked, bins).where(F.least(*sizes) >= max(min_values, 1))
-
     edges_passed = " + ".join(f"int(edge_{k} <= value AND edge_{k} < edge_{bins})" for k in range(bins))
     edges_apart = " + ".join(f"int(edge_{k} < edge_{k + 1})" for k in range(bins))
     per_bin = (
-        edged.withColumn("bin", F.expr(f"IF(value >= edge_0 AND value <= edge_{bins}, {edges_passed}, NULL)"))
-        .groupBy(*group, *sizes, "bin")
-        .agg(
-            F.expr("sum(in_baseline) AS in_baseline"),
-            F.expr("sum(in_current) AS in_current"),
-            F.expr("max(abs(double(baseline_upto) * current_count - double(current_upto) * baseline_count)) AS gap"),
-            F.expr(f"max(1 + {edges_apart}) AS edge_count"),
-        )
+        _with_edges(runs, bins)
+        .withColumn("bin", F.expr(f"IF(value >= edge_0 AND value <= edge_{bins}, {edges_passed}, NULL)"))
+        .groupBy(*group, "bin")
+        .agg(*_summed_weights(), F.expr("max(gap) AS gap"), F.expr(f"max(1 + {edges_apart}) AS edge_count"))
     )
     before = f"IF(in_baseline = 0, {EMPTY_BIN_SHARE}D, in_baseline / baseline_count)"
     after = f"IF(in_current = 0, {EMPTY_BIN_SHARE}D, in_current / current_count)"
     term = f"({after} - {before}) * ln({after} / {before})"
-    return per_bin.groupBy(*group, *sizes).agg(
+    return per_bin.groupBy(group).agg(
         F.expr("max(gap) / (double(baseline_count) * current_count) AS statistic"),
         F.expr("max(edge_count) AS edge_count"),
         F.expr(f"sum(IF(bin IS NULL OR edge_count < 3, 0D, {term})) AS psi"),
     )
 
 
-def _sorted_values(sides: DataFrame, keys: Sequence[str], features: Sequence[str]) -> OrderedGroups:
-    """Each group's values, with how many of each side a row stands for."""
-    group = [*keys, "feature"]
+def _merge_runs(ranked: DataFrame, group: Sequence[str], bins: int) -> DataFrame:
+    """Merge each run of values that no edge can separate into one row, which keeps the run's largest gap.
 
-    def weighted(rows: DataFrame) -> DataFrame:
-        values = finite_values(rows, [*keys, "is_baseline"], features)
-        return values.selectExpr(*group, "value", "int(is_baseline) AS in_baseline", "int(NOT is_baseline) AS in_current")
-
-    if not GroupSizes.measure(sides, keys).skewed:
-        # Shuffling whole rows moves each key once rather than once per feature.
-        return OrderedGroups(weighted(sides.repartition(*keys) if keys else sides), group, ["value"])
-    # No cut can separate equal values, so they are counted before the shuffle instead.
-    values = weighted(sides)
-    tallies = values.groupBy(*group, "value").agg(
-        F.sum("in_baseline").alias("in_baseline"), F.sum("in_current").alias("in_current")
+    Rank alone tells which edges lie behind a value, unless one falls between the two baseline values
+    around it, or the value is at or past the baseline's end. Only such values keep a row of their own.
+    """
+    edges_behind = f"floor(try_divide((baseline_upto - 1) * {bins}, baseline_count - 1))"
+    is_clear = f"({edges_behind} + 1) * (baseline_count - 1) >= baseline_upto * {bins} AND baseline_upto < baseline_count"
+    runs = ranked.withColumns({"run": F.expr(edges_behind), "exception": F.expr(f"IF({is_clear}, NULL, value)")})
+    return runs.groupBy(*group, "run", "exception").agg(
+        *_summed_weights(),
+        F.expr("min(value) AS value"),
+        F.expr("min(baseline_upto) AS baseline_upto"),
+        F.expr("max(abs(double(baseline_upto) * current_count - double(current_upto) * baseline_count)) AS gap"),
     )
-    return OrderedGroups.balanced(tallies, group, ["value"], like=values)
 
 
 def _with_edges(ranked: OrderedGroups, bins: int) -> DataFrame:

@@ -5,12 +5,14 @@ a ticker's rows, but one ticker may hold a third of all ticks, and a pooled feat
 Such a group is cut into ordered segments at sampled points. Each segment is windowed on its own, and
 a summary of one row per segment carries the result across the cuts. The sample only balances the
 load: any cut points give the same answer.
-"""
 
-from __future__ import annotations
+Write the work once against :class:`OrderedGroups` and hand it to :func:`over_groups`.
+"""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,173 +27,185 @@ MAX_SEGMENTS = 32_768
 _SAMPLES_PER_SEGMENT = 16
 
 _SEGMENT = "_segment"
-_IS_CUT = "_is_cut"
-
-
-def min_segment_rows(spark: SparkSession) -> int:
-    """The segment size below which cutting a group costs more than it saves."""
-    return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-
 
-@dataclass(frozen=True)
-class GroupSizes:
-    """How large the largest group is, against what one task should sort."""
+Step = Callable[[DataFrame], DataFrame]
+Aggregate = Callable[[Column | str], Column]
+WindowedStep = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-    largest: int
-    segment_rows: int
 
-    @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
-        """Count the groups. This reads only the key columns and shuffles one row per key and task."""
-        total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        return cls(largest or 0, max(min_segment_rows(rows.sparkSession), (total or 0) // MAX_SEGMENTS))
-
-    @property
-    def skewed(self) -> bool:
-        """Whether some group is worth cutting."""
-        return self.largest > 2 * self.segment_rows
+def segment_rows(spark: SparkSession, total_rows: int = 0) -> int:
+    """How many rows of one group a task should sort, in a table of the given size."""
+    return max(int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS))), total_rows // MAX_SEGMENTS)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by non-null ``keys`` and ascending in ``order`` within each group.
-
-    Construct it directly for groups of a known bound, or with :meth:`balanced` for any others.
-    """
+    """Rows grouped by non-null ``keys`` and ascending in ``order``, where each group fits one task."""
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    segment_rows: int | None = None
-
-    @classmethod
-    def balanced(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
-    ) -> OrderedGroups:
-        """Measure the groups and cut those too large for one task. Without any, the plan is a plain window.
-
-        ``like`` is measured instead of ``rows`` if given: pass the rows as they were before an
-        expensive step, such as removing copies.
-        """
-        like = rows if like is None else like
-        sizes = GroupSizes.measure(like, keys)
-        if not sizes.skewed:
-            return cls(rows, keys, order)
-        cuts = materialize(_cut_points(like, keys, order, sizes.segment_rows), "cut-points")
-        segmented = _with_segment(rows, cuts, keys, order, 2 * sizes.largest // sizes.segment_rows)
-        return cls(segmented, keys, order, sizes.segment_rows)
 
     def to_frame(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.rows.drop(_SEGMENT, _IS_CUT) if self.segment_rows else self.rows
+        return self.rows
 
-    def running_sums(self, **values: Column | str) -> OrderedGroups:
+    def then(self, step: Step) -> Self:
+        """The same groups after a step on their rows."""
+        return replace(self, rows=step(self.rows))
+
+    def running_sums(self, **values: Column | str) -> Self:
         """Add the sum of each value from the group's start to this row and all that tie with it."""
-        return self._extend(
-            within={name: F.sum(value).over(self._segment) for name, value in values.items()},
-            summary=lambda name: F.sum(values[name]),
-            across=lambda name: F.sum(name).over(self._earlier_segments),
-            combine=lambda own, earlier: own + F.zeroifnull(earlier),
-        )
+        sums = {name: F.sum(value).over(self._window) for name, value in values.items()}
+        return self.then(lambda rows: rows.withColumns(sums))
 
-    def numbered(self, name: str) -> OrderedGroups:
+    def numbered(self, name: str) -> Self:
         """Number each group's rows from 1. The order must have no ties."""
         return self.running_sums(**{name: F.lit(1)})
 
-    def totals(self, aggregate: Callable[[Column | str], Column], **values: Column | str) -> OrderedGroups:
-        """Add the sum, minimum or maximum of each value over the whole group."""
-        whole = self._segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return self._extend(
-            within={name: aggregate(value).over(whole) for name, value in values.items()},
-            summary=lambda name: aggregate(values[name]),
-            across=lambda name: aggregate(name).over(Window.partitionBy(*self.keys)),
-            combine=lambda own, overall: F.coalesce(overall, own),
-        )
+    def totals(self, aggregate: Aggregate, **values: Column | str) -> Self:
+        """Add an aggregate of each value over the whole group."""
+        whole = self._window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {name: aggregate(value).over(whole) for name, value in values.items()}
+        return self.then(lambda rows: rows.withColumns(totals))
 
-    def carry_forward(self, name: str) -> OrderedGroups:
+    def carry_forward(self, name: str) -> Self:
         """Replace each null in a column with the group's latest value before it."""
-        so_far = self._segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._extend(
-            within={name: F.last(name, ignorenulls=True).over(so_far)},
-            summary=lambda name: F.max_by(name, F.when(F.isnotnull(name), F.struct(*self.order))),
-            across=lambda name: F.last(name, ignorenulls=True).over(self._earlier_segments),
-            combine=F.coalesce,
-        )
+        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self.then(lambda rows: rows.withColumn(name, F.last(name, ignorenulls=True).over(so_far)))
+
+    def looking_back(self, lookback: int, compute: WindowedStep) -> Self:
+        """Apply ``compute(rows, partition_columns)``, whose result for a row depends on ``lookback`` earlier ones."""
+        return self.then(lambda rows: compute(rows, self.keys))
+
+    @cached_property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-    def looking_back(self, lookback: int, compute: Callable[[DataFrame, Sequence[str]], DataFrame]) -> OrderedGroups:
-        """Apply ``compute(rows, partition_columns)``, whose result for a row depends on ``lookback`` earlier ones.
 
-        A cut group is renumbered into equal stretches, each led by copies of the rows before it.
-        """
-        if not self.segment_rows:
-            return replace(self, rows=compute(self.rows, self.keys))
+@dataclass(frozen=True)
+class CutGroups(OrderedGroups):
+    """The same operations on a bounded number of groups that are each too large for one task.
+
+    Every operation reads its rows twice, once for the summaries. Rows that were costly to compute are
+    stored first.
+    """
+
+    segment_rows: int
+    is_costly: bool = False
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Store the rows, sample cut points from them, and label each row with its segment."""
+        rows = materialize(rows, "large-groups")
+        row_count = rows.count()
+        size = segment_rows(rows.sparkSession, row_count)
+        cuts = materialize(_cut_points(rows, keys, order, size), "cut-points")
+        return cls(_with_segment(rows, cuts, keys, order, most_cuts=2 * row_count // size), keys, order, size)
+
+    def to_frame(self) -> DataFrame:
+        return self.rows.drop(_SEGMENT)
+
+    def then(self, step: Step) -> Self:
+        return replace(self, rows=step(self.rows), is_costly=True)
+
+    def running_sums(self, **values: Column | str) -> Self:
+        summaries = {f"_before_{name}": F.sum(value) for name, value in values.items()}
+        within = OrderedGroups.running_sums(self._with_earlier(F.sum, summaries), **values)
+        sums = {name: F.expr(f"{name} + coalesce(_before_{name}, 0)") for name in values}
+        return within.then(lambda rows: rows.withColumns(sums).drop(*summaries))
+
+    def totals(self, aggregate: Aggregate, **values: Column | str) -> Self:
+        stored = self._stored()
+        totals = stored.rows.groupBy(*self.keys).agg(*(aggregate(value).alias(name) for name, value in values.items()))
+        return replace(stored, rows=stored.rows.join(F.broadcast(totals), list(self.keys), "left"))
+
+    def carry_forward(self, name: str) -> Self:
+        last_value = F.max_by(name, F.when(F.isnotnull(name), F.struct(*self.order)))
+        seeded = self._with_earlier(lambda value: F.last(value, ignorenulls=True), {"_before": last_value})
+        within = OrderedGroups.carry_forward(seeded, name)
+        return within.then(lambda rows: rows.withColumn(name, F.coalesce(name, "_before")).drop("_before"))
+
+    def looking_back(self, lookback: int, compute: WindowedStep) -> Self:
+        """Each group is renumbered into equal stretches, each led by copies of the rows before it."""
         stretch = max(self.segment_rows, lookback)
         home = F.expr(f"(_place - 1) div {stretch}")
-        last_borrower = F.expr(f"(_place - 1 + {lookback}) div {stretch}")
-        long_groups = (
-            replace(self, rows=self.rows.where(_IS_CUT))
-            .numbered("_place")
-            .rows.withColumn(_SEGMENT, F.explode(F.sequence(home, last_borrower)))
-            .withColumn("_is_home", F.col(_SEGMENT) == home)
-            .drop("_place")
-        )
-        short_groups = self.rows.where(~F.col(_IS_CUT)).withColumn("_is_home", F.lit(True))
-        computed = compute(long_groups.unionByName(short_groups), (*self.keys, _SEGMENT))
-        return replace(self, rows=computed.where("_is_home").drop("_is_home"))
-
-    @property
-    def _segment(self) -> WindowSpec:
-        partition = (*self.keys, _SEGMENT) if self.segment_rows else self.keys
-        return Window.partitionBy(*partition).orderBy(*self.order)
-
-    @property
-    def _earlier_segments(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-
-    def _extend(
-        self,
-        within: Mapping[str, Column],
-        summary: Callable[[str], Column],
-        across: Callable[[str], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> OrderedGroups:
-        """Add columns computed ``within`` a segment and combined with a window ``across`` segment summaries."""
-        if not self.segment_rows:
-            return replace(self, rows=self.rows.withColumns(within))
-        segment = [*self.keys, _SEGMENT]
-        carried = {name: f"_carried_{name}" for name in within}
-        summaries = self.rows.where(_IS_CUT).groupBy(*segment).agg(*(summary(name).alias(name) for name in within))
-        carries = summaries.select(*segment, *(across(name).alias(carried[name]) for name in within))
-        extended = self.rows.join(F.broadcast(carries), segment, "left").withColumns(
-            {name: combine(own, F.col(carried[name])) for name, own in within.items()}
+        stretches = F.sequence(home, F.expr(f"(_place - 1 + {lookback}) div {stretch}"))
+        padded = self.numbered("_place").then(lambda rows: rows.withColumn(_SEGMENT, F.explode(stretches)))
+        computed = padded.then(lambda rows: compute(rows, (*self.keys, _SEGMENT)))
+        return computed.then(lambda rows: rows.where(F.col(_SEGMENT) == home).drop("_place"))
+
+    @cached_property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _SEGMENT).orderBy(*self.order)
+
+    def _stored(self) -> Self:
+        return replace(self, rows=materialize(self.rows, "large-groups"), is_costly=False) if self.is_costly else self
+
+    def _with_earlier(self, aggregate: Aggregate, summaries: dict[str, Column]) -> Self:
+        """Add columns that hold an ``aggregate`` over the summaries of the group's earlier segments."""
+        stored, segment = self._stored(), [*self.keys, _SEGMENT]
+        earlier = Window.partitionBy(*self.keys).orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+        carries = (
+            stored.rows.groupBy(segment)
+            .agg(*(summary.alias(name) for name, summary in summaries.items()))
+            .withColumns({name: aggregate(name).over(earlier) for name in summaries})
         )
-        return replace(self, rows=extended.drop(*carried.values()))
-
-
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment_rows: int) -> DataFrame:
-    """For each large group, a sorted array of positions that lie about ``segment_rows`` apart."""
-    stride = min(_SAMPLES_PER_SEGMENT, segment_rows)
-    return (
-        rows.select(*keys, F.struct(*order).alias("position"))
-        .sample(stride / segment_rows, seed=0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("position")).alias("positions"))
-        .where(F.size("positions") > stride)
-        .select(*keys, F.filter("positions", lambda _, index: index % stride == stride - 1).alias("_cuts"))
+        return replace(stored, rows=stored.rows.join(F.broadcast(carries), segment, "left"))
+
+
+class BySize(NamedTuple):
+    """A table's rows by whether their group fits one task. A part that is known to be empty is None."""
+
+    small: DataFrame | None
+    large: DataFrame | None
+
+    @classmethod
+    def split(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Count the groups, which reads only the keys. Fewer than ``MAX_SEGMENTS`` can be large."""
+        sizes = rows.groupBy(*keys).count()
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        limit = 2 * segment_rows(rows.sparkSession, total or 0)
+        if (largest or 0) <= limit:
+            return cls(rows, None)
+        if largest == total:
+            return cls(None, rows)
+        large = F.broadcast(materialize(sizes.where(F.col("count") > limit).select(*keys), "large-keys"))
+        return cls(*(rows.join(large, list(keys), how).select(rows.columns) for how in ("left_anti", "left_semi")))
+
+    def apply(self, on_small: Step, on_large: Step) -> DataFrame:
+        """Treat each part in its own way and put the results together."""
+        results = (step(part) for step, part in zip((on_small, on_large), self) if part is not None)
+        return reduce(DataFrame.unionByName, results)
+
+
+def over_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], work: Callable[[OrderedGroups], OrderedGroups]
+) -> DataFrame:
+    """Do window ``work`` on every group. Without a large one, the plan is that of plain windows."""
+    return BySize.split(rows, keys).apply(
+        lambda small: work(OrderedGroups(small, keys, order)).to_frame(),
+        lambda large: work(CutGroups.of(large, keys, order)).to_frame(),
     )
 
 
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """For each group, a sorted array of positions that lie about ``size`` rows apart."""
+    stride = min(_SAMPLES_PER_SEGMENT, size)
+    positions = F.sort_array(F.collect_list(F.struct(*order)))
+    cuts = F.filter(positions, lambda _, index: index % stride == stride - 1)
+    return rows.sample(stride / size, seed=0).groupBy(*keys).agg(cuts.alias("_cuts"))
+
+
 def _with_segment(
     rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int
 ) -> DataFrame:
     """Label each row with the number of cuts at or before it.
 
-    The binary search is unrolled into projections, so it stays in generated code and never copies
-    the array. Filter on the separate flag: a filter on the label would inline all the steps.
+    The binary search is unrolled into projections, so it stays in generated code and never copies the
+    array. Do not filter on the label, or inner-join on it: Catalyst would inline all the steps.
     """
-    labelled = rows.join(F.broadcast(cuts), list(keys), "left").withColumns(
-        {_IS_CUT: F.isnotnull("_cuts"), _SEGMENT: F.lit(0)}
-    )
+    labelled = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(_SEGMENT, F.lit(0))
     segment, position = F.col(_SEGMENT), F.struct(*order)
     for power in reversed(range(most_cuts.bit_length())):
         passed = F.get("_cuts", segment + (2**power - 1)) <= position

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapemill.columns import INTRADAY_SERIES
 from tapemill.functions.numeric import quotient
 from tapemill.operators.decay import Decay, memory, with_decayed_sums
-from tapemill.operators.groups import OrderedGroups
+from tapemill.operators.groups import BySize, CutGroups, OrderedGroups
 from tapemill.operators.keyed import top_per_group
 from tapemill.settings import DAILY_INDICATORS, INTRADAY_INDICATORS, Indicators
 
@@ -17,23 +17,33 @@ MIN_CHART_WINDOW = 3
 MAX_CHART_WINDOW = 20
 
 
-def daily_series(bars: DataFrame) -> OrderedGroups:
-    """Each ticker's bars by date. With one bar per day the calendar bounds a series, so none is cut."""
-    return OrderedGroups(bars, ["ticker"], ["trade_date"])
+def daily_indicators(bars: DataFrame, indicators: Indicators) -> DataFrame:
+    """Clean daily bars with their indicators. With one bar per day the calendar bounds a series, so none is cut."""
+    return add_indicators(OrderedGroups(bars, ["ticker"], ["trade_date"]), indicators).to_frame()
 
 
 def daily_features(bars: DataFrame, indicators: Indicators = DAILY_INDICATORS) -> DataFrame:
-    """Clean daily bars with their indicators, less the warm-up rows on which one is undefined."""
-    return add_indicators(daily_series(bars), indicators).dropna(subset=indicators.columns)
+    """The same, less the warm-up rows on which an indicator is undefined."""
+    return daily_indicators(bars, indicators).dropna(subset=indicators.columns)
 
 
-def intraday_features(bars: DataFrame, indicators: Indicators = INTRADAY_INDICATORS) -> DataFrame:
-    """The same for each ticker and interval. Windows run on from one session into the next."""
-    series = OrderedGroups.balanced(bars, INTRADAY_SERIES, ["bar_ts"])
-    return add_indicators(series, indicators).dropna(subset=indicators.columns)
+def intraday_features(
+    bars: DataFrame, indicators: Indicators = INTRADAY_INDICATORS, only: DataFrame | None = None
+) -> DataFrame:
+    """The feature rows of each ticker and interval, or ``only`` those listed. Windows run across sessions."""
+    keys, order = list(INTRADAY_SERIES), ["bar_ts"]
 
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows if only is None else rows.join(only, keys, "left_semi")
 
-def add_indicators(series: OrderedGroups, indicators: Indicators, price: str = "close_price") -> DataFrame:
+    features = BySize.split(bars, keys).apply(
+        lambda small: add_indicators(OrderedGroups(chosen(small), keys, order), indicators).to_frame(),
+        lambda large: add_indicators(CutGroups.of(chosen(large), keys, order), indicators).to_frame(),
+    )
+    return features.dropna(subset=indicators.columns)
+
+
+def add_indicators(series: OrderedGroups, indicators: Indicators, price: str = "close_price") -> OrderedGroups:
     """Add ``indicators.columns`` to series of finite prices. Each is null until it has enough rows.
 
     - The return is a fraction of the previous price, and null after a zero.
@@ -58,9 +68,7 @@ def add_indicators(series: OrderedGroups, indicators: Indicators, price: str = "
         return summed.withColumns(_smoothed(indicators, price)).select(*rows.columns, *indicators.columns)
 
     result = series.looking_back(_lookback(indicators), compute)
-    if indicators.rsi:
-        result = result.carry_forward(f"rsi_{indicators.rsi}")
-    return result.to_frame()
+    return result.carry_forward(f"rsi_{indicators.rsi}") if indicators.rsi else result
 
 
 def _ema_decay(period: int) -> float:

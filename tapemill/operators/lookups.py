@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tapemill.columns import BAR_VALUES, DAILY_KEY
 from tapemill.functions.numeric import finite
-from tapemill.operators.groups import OrderedGroups
+from tapemill.operators.groups import over_groups, segment_rows
 from tapemill.operators.keyed import latest_by, top_overall, top_per_group
+from tapemill.workspace import materialize
 
 QUOTE = (*DAILY_KEY, "close_price", "daily_return", "rsi_14")
 
@@ -108,8 +109,8 @@ def rsi_screen(
     tests = {name: f"rsi_14 BETWEEN {float(low)} AND {float(high)}" for name, (low, high) in zones.items()}
     zone = F.coalesce(*(F.when(F.expr(test), name) for name, test in tests.items()))
     hits = rows.where(" OR ".join(tests.values())).select(*QUOTE, zone.alias("rsi_zone"))
-    numbered = OrderedGroups.balanced(hits, ["rsi_zone"], ["rsi_14", *DAILY_KEY]).numbered("row_no")
-    return numbered.to_frame().select(*hits.columns, "row_no")
+    numbered = over_groups(hits, ["rsi_zone"], ["rsi_14", *DAILY_KEY], lambda zones: zones.numbered("row_no"))
+    return numbered.select(*hits.columns, "row_no")
 
 
 def page(served: DataFrame, number: int = 0, size: int = 100, sort_column: str = "trade_date") -> DataFrame:
@@ -119,5 +120,26 @@ def page(served: DataFrame, number: int = 0, size: int = 100, sort_column: str =
     """
     if number < 0 or size < 1:
         raise ValueError("Pages are counted from 0 and hold at least one row")
-    leading = top_overall(served, [F.desc(sort_column), *DAILY_KEY], (number + 1) * size)
-    return leading.where(F.col("row_no") > number * size).withColumn("row_no", F.col("row_no").cast("bigint"))
+    first, last = number * size + 1, (number + 1) * size
+    if last <= segment_rows(served.sparkSession):
+        numbered = top_overall(served, [F.desc(sort_column), *DAILY_KEY], last)
+    else:
+        numbered = _rows_around(served, sort_column, first, last)
+    return numbered.where(F.col("row_no").between(first, last)).selectExpr(*served.columns, "bigint(row_no) AS row_no")
+
+
+def _rows_around(served: DataFrame, sort_column: str, first: int, last: int) -> DataFrame:
+    """Number only the rows whose sort value occurs on a deep page; counts stand in for all rows before them."""
+    tallies = served.groupBy(F.col(sort_column).alias("value")).agg(F.count("*").alias("ties"), F.lit(0).alias("all"))
+    counted = over_groups(
+        materialize(tallies, "sort-values"),
+        ["all"],
+        ["value"],
+        lambda values: values.totals(F.sum, total="ties").running_sums(upto="ties"),
+    )
+    on_page = counted.selectExpr("value", "total - upto AS ahead").where(f"ahead < {last} AND ahead + ties >= {first}")
+    # There are no more of these values than rows on a page.
+    on_page = F.broadcast(materialize(on_page, "page-values"))
+    candidates = served.join(on_page, F.col(sort_column).eqNullSafe(F.col("value")))
+    numbered = over_groups(candidates, ["ahead"], DAILY_KEY, lambda ties: ties.numbered("place"))
+    return numbered.withColumn("row_no", F.expr("ahead + place"))

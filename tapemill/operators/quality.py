@@ -56,8 +56,8 @@ def _all_zero(*counts: str) -> Column:
     return F.expr(f"{' + '.join(counts)} = 0")
 
 
-def _quartiles(value: str) -> Column:
-    return F.expr(f"percentile({value}, array(0.25, 0.75))").over(_whole_history())
+def _quartiles(value: str, history: WindowSpec) -> Column:
+    return F.expr(f"percentile({value}, array(0.25, 0.75))").over(history)
 
 
 def _fences(quartiles: str, factor: float) -> tuple[str, str]:
@@ -65,9 +65,10 @@ def _fences(quartiles: str, factor: float) -> tuple[str, str]:
     return f"{quartiles}[0] - {reach}", f"{quartiles}[1] + {reach}"
 
 
-def _cells(bars: DataFrame, measure: Callable[[str], Column]) -> DataFrame:
+def _cells(bars: DataFrame, measure: Callable[[str, WindowSpec], Column]) -> DataFrame:
     """One row per price and volume, with a ``measure`` that is computed before the bars are taken apart."""
-    measured = bars.withColumns({f"{name}_measure": measure(name) for name in BAR_VALUES})
+    history = _whole_history()
+    measured = bars.withColumns({f"{name}_measure": measure(name, history) for name in BAR_VALUES})
     cells = ", ".join(f"'{name}', double({name}), {name}_measure" for name in BAR_VALUES)
     return measured.selectExpr(*DAILY_KEY, f"stack({len(BAR_VALUES)}, {cells}) AS (column_name, cell_value, measure)")
 
@@ -111,9 +112,8 @@ def iqr_outliers(bars: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
 
 def zscore_outliers(bars: DataFrame, threshold: float = OUTLIER_FACTOR) -> DataFrame:
     """Prices and volumes more than ``threshold`` standard deviations from their ticker's mean."""
-    history = _whole_history()
 
-    def z_score(name: str) -> Column:
+    def z_score(name: str, history: WindowSpec) -> Column:
         return F.try_divide(F.abs(F.col(name) - F.avg(name).over(history)), F.stddev_samp(name).over(history))
 
     return _cells(bars, z_score).withColumnRenamed("measure", "z_score").where(F.col("z_score") > threshold)
@@ -125,7 +125,7 @@ def profile(bars: DataFrame) -> DataFrame:
     ``null_counts`` maps each value column of the input, and ``outlier_counts`` each price and the
     volume, to its count. Cells are penalised in proportion to the number of rows, not of cells.
     """
-    values = [name for name in bars.columns if name not in DAILY_KEY]
+    values, history = [name for name in bars.columns if name not in DAILY_KEY], _whole_history()
     # Decimal prices are compared in whole cents, on which quartile arithmetic in doubles is exact.
     kinds = dict(bars.dtypes)
     exact = {name: f"double({name} * 100)" if "decimal" in kinds[name] else name for name in BAR_VALUES}
@@ -142,7 +142,7 @@ def profile(bars: DataFrame) -> DataFrame:
                  - least({MAX_CELL_PENALTY} * total_rows, 100 * outlier_cells)"""
     return (
         _with_gap_days(bars)
-        .withColumns({f"{name}_quartiles": _quartiles(exact[name]) for name in BAR_VALUES})
+        .withColumns({f"{name}_quartiles": _quartiles(exact[name], history) for name in BAR_VALUES})
         .groupBy("ticker")
         .agg(
             F.count("*").alias("total_rows"),

@@ -27,10 +27,9 @@ POLICY_DEFAULTS = {
 REQUEST_KEY = ("ticker", "call_id", "triggered_at")
 
 
-def default_policies(tickers: DataFrame, now: datetime) -> DataFrame:
-    """A policy row with the default settings for each distinct ticker."""
-    defaults = {**POLICY_DEFAULTS, "created_at": now, "updated_at": now}
-    return add_absent_columns(tickers.select("ticker").distinct(), POLICIES, defaults)
+def with_policy_defaults(settings: DataFrame, now: datetime) -> DataFrame:
+    """Complete rows of a ticker and any of its settings into whole policy rows."""
+    return add_absent_columns(settings, POLICIES, {**POLICY_DEFAULTS, "created_at": now, "updated_at": now})
 
 
 def gates(policies: DataFrame, jobs: DataFrame, now: datetime, policy: RetrainPolicy = RetrainPolicy()) -> DataFrame:

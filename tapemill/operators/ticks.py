@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapemill.columns import TICK_ORDER
 from tapemill.functions.clock import MICROS_PER_SECOND
 from tapemill.functions.numeric import is_finite
-from tapemill.operators.groups import OrderedGroups, with_group_facts
+from tapemill.operators.groups import BySize, CutGroups, OrderedGroups, with_group_facts
 from tapemill.operators.indicators import add_indicators
 from tapemill.operators.keyed import top_per_group
 from tapemill.operators.quality import OUTLIER_FACTOR
@@ -24,8 +24,16 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
 def tick_ema(ticks: DataFrame, period: int = 20) -> DataFrame:
     """Every distinct priced tick with the exponential average of its ticker's prices up to it."""
     priced = priced_ticks(ticks)
-    series = OrderedGroups.balanced(priced.distinct(), ["ticker"], TICK_ORDER, like=priced)
-    return add_indicators(series, Indicators(ema=[period]), "price").select(*priced.columns, f"ema_{period}")
+
+    def smooth(series: OrderedGroups) -> DataFrame:
+        smoothed = add_indicators(series, Indicators(ema=[period]), "price")
+        return smoothed.to_frame().select(*priced.columns, f"ema_{period}")
+
+    # A ticker that is small with all its copies can lose them in the shuffle that its window needs anyway.
+    return BySize.split(priced, ["ticker"]).apply(
+        lambda small: smooth(OrderedGroups(small.repartition("ticker").distinct(), ["ticker"], TICK_ORDER)),
+        lambda large: smooth(CutGroups.of(large.distinct(), ["ticker"], TICK_ORDER)),
+    )
 
 
 def newest_ticks(ticks: DataFrame, count: int) -> DataFrame:

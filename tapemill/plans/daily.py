@@ -62,7 +62,7 @@ def filed_bars(ticker_files: DataFrame) -> DataFrame:
 def missing_bars(sources: Sources, stored: DataFrame, start: date, end: date) -> DataFrame:
     """Download each ticker's bars from after its last stored day until before ``end``."""
     requests = csv_files.fetch_ranges(sources.tickers, stored, start, end).where("needs_fetch")
-    return download_daily(sources.vendor, requests)
+    return download_daily(sources.vendor, materialize(requests, "fetch-ranges"))
 
 
 def top_up_raw(lake: Lake, sources: Sources, start: date, end: date) -> DataFrame:

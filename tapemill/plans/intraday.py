@@ -28,28 +28,32 @@ def run_intraday(
     """Merge the bars of one interval, or of all, and refresh every layer of the series they touch."""
     if interval:
         fetched = fetched.where(F.col("bar_interval") == interval)
-    series, raw = _merge_and_reread(lake, fetched)
-    clean_counts = raw.groupBy(*INTRADAY_SERIES).agg(F.count_if(is_complete()).alias("clean_bars"))
+    series = _merge_and_list_series(lake, fetched)
+    raw, key = lake.intraday_raw.read(), list(INTRADAY_SERIES)
+    clean_counts = raw.groupBy(key).agg(F.count_if(is_complete()).alias("clean_bars"))
     too_short = clean_counts.where(F.col("clean_bars") < policy.min_intraday_bars)
     together(
         lake.spark,
-        lambda: lake.intraday_features.replace_groups(series, intraday_features(complete_bars(raw)), fetched),
-        lambda: lake.intraday_clean.replace_groups(series, complete_bars(raw), fetched),
+        lambda: _store_features(lake, series, fetched),
+        lambda: lake.intraday_clean.replace_groups(series, complete_bars(raw).join(series, key, "left_semi"), fetched),
         lambda: publish_warnings(lake.intraday_warnings, too_short),
     )
 
 
 def refresh_features(lake: Lake, fetched: DataFrame) -> None:
     """The short form for frequent small fetches: only the raw layer and the features are written."""
-    series, raw = _merge_and_reread(lake, fetched)
-    lake.intraday_features.replace_groups(series, intraday_features(complete_bars(raw)), fetched)
+    _store_features(lake, _merge_and_list_series(lake, fetched), fetched)
 
 
-def _merge_and_reread(lake: Lake, fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a fetch; return the series it touches and their whole stored history."""
+def _merge_and_list_series(lake: Lake, fetched: DataFrame) -> DataFrame:
     series, _ = together(
         lake.spark,
         lambda: materialize(fetched.select(*INTRADAY_SERIES).distinct(), "touched-series"),
         lambda: merge_fetch(lake, fetched),
     )
-    return series, lake.intraday_raw.read().join(series, list(INTRADAY_SERIES), "left_semi")
+    return series
+
+
+def _store_features(lake: Lake, series: DataFrame, fetched: DataFrame) -> None:
+    features = intraday_features(complete_bars(lake.intraday_raw.read()), only=series)
+    lake.intraday_features.replace_groups(series, features, fetched)

@@ -1,4 +1,4 @@
-"""Housekeeping of the stored tables: acknowledging alerts, seeding policies and adding columns."""
+"""Housekeeping of the stored tables: acknowledging alerts, maintaining policies and adding columns."""
 
 import logging
 from collections.abc import Mapping
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tapemill.operators import alerts
 from tapemill.operators.constraints import POLICY_RULES, enforce
+from tapemill.operators.keyed import upsert
 from tapemill.operators.layouts import add_absent_columns
-from tapemill.operators.retraining import default_policies
+from tapemill.operators.retraining import with_policy_defaults
 from tapemill.plans.runs import together
 from tapemill.sources.lake import Lake
 from tapemill.sources.table import Table
@@ -49,8 +50,15 @@ def acknowledge(lake: Lake, calls: DataFrame) -> DataFrame:
 
 def seed_policies(lake: Lake, now: datetime) -> int:
     """Give every served ticker that has no policy the default one, and count them."""
-    defaults = enforce(default_policies(lake.serving.read(), now), POLICY_RULES)
-    return lake.policies.append_new(defaults, ["ticker"]).written_rows
+    defaults = with_policy_defaults(lake.serving.read().select("ticker").distinct(), now)
+    return lake.policies.append_new(enforce(defaults, POLICY_RULES), ["ticker"]).written_rows
+
+
+def update_policies(lake: Lake, changes: DataFrame, now: datetime) -> None:
+    """Set the columns of ``changes``, which has one row per ticker. Other settings stay, or start as the defaults."""
+    untouched = [name for name in lake.policies.schema if name not in (*changes.columns, "updated_at")]
+    checked = enforce(with_policy_defaults(changes, now), POLICY_RULES)
+    lake.policies.update(lambda stored: upsert(stored, checked, ["ticker"], keep=untouched))
 
 
 def add_columns(table: Table, added: Mapping[str, object]) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapemill.columns import DAILY_KEY, FEATURES
 from tapemill.operators import health
 from tapemill.operators.bars import complete_bars, timed_intraday_bars
-from tapemill.operators.indicators import add_indicators, daily_series, smooth_recent_closes
+from tapemill.operators.indicators import daily_indicators, smooth_recent_closes
 from tapemill.plans import daily, exports, features, intraday, nightly
 from tapemill.queries.common import (
     NOW,
@@ -28,7 +28,7 @@ from tapemill.workspace import materialize, scratch_folder
 
 def _closes_with(spark: SparkSession, data_dir: str, indicators: Indicators) -> DataFrame:
     closes = clean_bars(spark, data_dir).select(*DAILY_KEY, "close_price")
-    return add_indicators(daily_series(closes), indicators)
+    return daily_indicators(closes, indicators)
 
 
 def returns_volatility(spark: SparkSession, data_dir: str, *, period: int = 20) -> DataFrame:

@@ -38,7 +38,7 @@ def raw_files_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_fetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each configured ticker still needs from the vendor."""
-    lines = csv_files.parse_lines(csv_files.ticker_files(read_input(spark, data_dir, "raw_files")))
+    lines = csv_files.parse_lines(csv_files.by_name(read_input(spark, data_dir, "raw_files")))
     return csv_files.fetch_ranges(read_input(spark, data_dir, "ticker_config"), lines, HISTORY_START, TODAY)
 
 

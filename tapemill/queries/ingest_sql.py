@@ -14,10 +14,10 @@ _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 _FILES = """
 SELECT left(file_name, -8) AS ticker, string_split(replace(csv_text, chr(13) || chr(10), chr(10)), chr(10)) AS lines
-FROM raw_files WHERE ends_with(file_name, '_raw.csv') AND length(file_name) > 8
+FROM raw_files WHERE ends_with(file_name, '_raw.csv')
 """
 
-_LINES = f"""
+_ALL_LINES = f"""
 WITH numbered AS (
     SELECT ticker, string_split(lines[1], ',') AS header, unnest(lines) AS line,
            generate_subscripts(lines, 1)::INT AS line_no
@@ -39,6 +39,8 @@ SELECT ticker, line_no,
 FROM typed GROUP BY ticker, line_no
 """
 
+_LINES = f"SELECT * FROM ({_ALL_LINES}) WHERE ticker != ''"
+
 _CLASSED_LINES = f"""
 SELECT *, CASE WHEN trade_date IS NULL THEN 'bad_date'
                WHEN line_no < max(line_no) OVER (PARTITION BY ticker, trade_date) THEN 'superseded'
@@ -53,7 +55,7 @@ RAW_FILES_AUDIT = f"""
 SELECT ticker, count(fate) AS data_lines,
        {each("count(*) FILTER (fate = '#') AS #_lines", ("bad_date", "superseded", "incomplete", "kept"))},
        min(trade_date) FILTER (fate = 'kept') AS first_date, max(trade_date) FILTER (fate = 'kept') AS last_date
-FROM (SELECT ticker FROM ({_FILES})) LEFT JOIN ({_CLASSED_LINES}) USING (ticker) GROUP BY ticker
+FROM (SELECT ticker FROM ({_FILES}) WHERE ticker != '') LEFT JOIN ({_CLASSED_LINES}) USING (ticker) GROUP BY ticker
 """
 
 RAW_FILES_EXPORT = f"SELECT * REPLACE (volume::DOUBLE AS volume) FROM ({MERGED_BARS}) WHERE ticker != ''"
@@ -61,7 +63,7 @@ RAW_FILES_EXPORT = f"SELECT * REPLACE (volume::DOUBLE AS volume) FROM ({MERGED_B
 INCREMENTAL_FETCH_RANGES = f"""
 SELECT ticker, max(trade_date) AS last_stored_date, coalesce(last_stored_date + 1, DATE '2024-01-01') AS fetch_start,
        DATE '2026-01-01' AS fetch_end, fetch_start < fetch_end AS needs_fetch
-FROM ticker_config LEFT JOIN ({_LINES}) USING (ticker) GROUP BY ticker
+FROM ticker_config LEFT JOIN ({_ALL_LINES}) USING (ticker) GROUP BY ticker
 """
 
 DAILY_FETCH_INCREMENTAL = f"""

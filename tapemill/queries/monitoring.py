@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.operators import alerts, health
-from tapemill.operators.csv_files import ticker_files
+from tapemill.operators import alerts, csv_files, health
 from tapemill.plans import upkeep
 from tapemill.queries.common import NOW, served
 from tapemill.sources.inputs import read_input
@@ -20,7 +19,7 @@ def _alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each configured ticker's raw file is there and at most a day old."""
-    files = ticker_files(read_input(spark, data_dir, "raw_files"))
+    files = csv_files.by_name(read_input(spark, data_dir, "raw_files"))
     return health.file_freshness(_configured(spark, data_dir), files, NOW)
 
 

@@ -1,5 +1,7 @@
 """The few file operations that Spark has no API for, on whichever file system a path names."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,10 +26,10 @@ def create_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """Sorted names of the folder's entries that match a glob pattern; none if the folder is missing."""
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The folder's entries that match a glob pattern, from the last by name; none if the folder is missing."""
     system, location = _locate(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
+    return (status.getPath().getName() for status in reversed(system.globStatus(location) or ()))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

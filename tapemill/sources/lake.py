@@ -83,6 +83,10 @@ class Lake:
         """A new lake in the cluster's shared folder, for a one-off run."""
         return cls(spark, scratch_folder(spark, "lake"), adopt_from)
 
+    def tables(self) -> dict[str, Table]:
+        """Every table by its attribute name."""
+        return {name: value for name, value in vars(self).items() if isinstance(value, Table)}
+
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream records its progress: beside the tables, whose content it describes."""
         return f"{self.root}/streams/{name}"

@@ -137,6 +137,21 @@ class Table:
         """Add the rows whose key is not stored yet."""
         return self.append(absent_from(rows, self.read(), key) if self.exists() else rows)
 
+    def compact(self) -> Version:
+        """Rewrite the table into well-sized files, after many small appends."""
+        if not self.period:
+            return self.update(lambda rows: rows.hint("rebalance"))
+        name = self.period.name
+        return self.update(lambda rows: self.period.label_rows(rows).hint("rebalance", name).drop(name))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier or failed changes that the current version no longer reads, for the owner to expire."""
+        version = self.version()
+        used = {folder.removeprefix(f"{self.path}/").partition("/")[0] for folder in version.folders}
+        names = files.names_descending(self.spark, self.path, "[0-9]*-*")
+        earlier = (name for name in names if int(name.partition("-")[0]) <= version.number)
+        return [f"{self.path}/{name}" for name in earlier if name not in used]
+
     def _folders_of(self, version: Version, periods: Collection[str] | None) -> list[str]:
         if periods is None:
             return list(version.folders)
@@ -149,7 +164,7 @@ class Table:
         return self.spark.read.schema(ddl(schema)).parquet(*folders) if folders else no_rows(self.spark, schema)
 
     def _write(self, rows: DataFrame, base: Version, kept: Sequence[str]) -> Version:
-        if self.schema:
+        if self.schema and rows.dtypes != list(self.schema.items()):
             rows = add_absent_columns(rows, self.schema).selectExpr(
                 *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items())
             )
@@ -165,7 +180,7 @@ class Table:
         folder = f"{self.path}/{base.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*split_by).parquet(folder)
         if self.period:
-            written = [f"{folder}/{name}" for name in files.list_names(self.spark, folder, f"{self.period.name}=*")]
+            written = [f"{folder}/{name}" for name in files.names_descending(self.spark, folder, "*=*")]
         else:
             written = [folder] if tally.get["rows"] else []
         return Version(base.number + 1, schema, [*kept, *written], written, tally.get["rows"])
@@ -179,10 +194,8 @@ class Table:
         return version
 
     def _find_version(self, pattern: str) -> Version | None:
-        names = files.list_names(self.spark, f"{self.path}/_versions", pattern)
-        if not names:
-            return None
-        return Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
+        newest = next(files.names_descending(self.spark, f"{self.path}/_versions", pattern), None)
+        return newest and Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{newest}")))
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tapemill.operators.groups import OrderedGroups, with_group_facts
+from tapemill.operators.groups import BySize, CutGroups, over_groups, with_group_facts
 from tapemill.operators.keyed import absent_from, latest_by, top_per_group, upsert, with_new_ids
 from tests.builders import by_key, rows, table
 
@@ -25,7 +25,9 @@ def records():
 
 
 def test_a_dominant_group_is_cut_into_even_ordered_segments(spark, records, tiny_segments):
-    groups = OrderedGroups.balanced(table(spark, LAYOUT, records), ["key"], ["at"])
+    small, large = BySize.split(table(spark, LAYOUT, records), ["key"])
+    assert rows(small.select("key").distinct()) == [("",), ("cold",)]
+    groups = CutGroups.of(large, ["key"], ["at"])
     segments = [segment for key, _, segment in rows(groups.rows, "key", "at", "_segment") if key == "hot"]
     assert segments == sorted(segments)
     assert max(Counter(segments).values()) <= 40
@@ -33,12 +35,12 @@ def test_a_dominant_group_is_cut_into_even_ordered_segments(spark, records, tiny
 
 def test_small_groups_are_left_whole(spark, records):
     frame = table(spark, LAYOUT, records)
-    assert OrderedGroups.balanced(frame, ["key"], ["at"]).rows is frame
+    assert BySize.split(frame, ["key"]) == (frame, None)
 
 
 def test_scans_carry_across_cuts(spark, records, tiny_segments):
-    groups = OrderedGroups.balanced(table(spark, LAYOUT, records), ["key"], ["at"])
-    result = groups.running_sums(row_no=F.lit(1), so_far="at").totals(F.max, latest="at").carry_forward("value")
+    def work(groups):
+        return groups.running_sums(row_no=F.lit(1), so_far="at").totals(F.max, latest="at").carry_forward("value")
 
     expected = []
     for key, at, _ in records:
@@ -46,7 +48,7 @@ def test_scans_carry_across_cuts(spark, records, tiny_segments):
         carried = next((value for _, value in reversed(earlier) if value is not None), None)
         latest = max(a for k, a, _ in records if k == key)
         expected.append((key, at, carried, len(earlier), sum(a for a, _ in earlier), latest))
-    assert rows(result.to_frame()) == sorted(expected)
+    assert rows(over_groups(table(spark, LAYOUT, records), ["key"], ["at"], work)) == sorted(expected)
 
 
 @pytest.mark.parametrize("max_broadcast", [2, 100])

@@ -6,20 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tapemill.operators.indicators import (
-    add_indicators,
-    daily_features,
-    daily_series,
-    intraday_features,
-    smooth_recent_closes,
-)
+from tapemill.operators.indicators import daily_features, daily_indicators, intraday_features, smooth_recent_closes
 from tapemill.settings import Indicators
 from tapemill.sources.schemas import DAILY_BARS, INTRADAY_BARS, SERVING
 from tests.builders import by_key, in_order, series, table, zigzag
 
 
 def indicators_of(spark, closes, indicators):
-    return in_order(add_indicators(daily_series(table(spark, DAILY_BARS, series("A", closes))), indicators))
+    return in_order(daily_indicators(table(spark, DAILY_BARS, series("A", closes)), indicators))
 
 
 def pandas_rsi(closes: pd.Series, period: int) -> pd.Series:
@@ -45,7 +39,7 @@ def test_hand_computed_values(spark):
 
 def test_rsi_of_rising_falling_and_flat_prices(spark):
     bars = series("UP", range(1, 5)) + series("DOWN", range(5, 1, -1)) + series("FLAT", [3] * 4)
-    result = add_indicators(daily_series(table(spark, DAILY_BARS, bars + series("ONCE", [1, 2, 2, 2]))), Indicators(rsi=3))
+    result = daily_indicators(table(spark, DAILY_BARS, bars + series("ONCE", [1, 2, 2, 2])), Indicators(rsi=3))
     last = result.where("trade_date = DATE '2025-01-04'")
     assert by_key(last, "ticker", "rsi_3") == {"UP": 100, "DOWN": 0, "FLAT": None, "ONCE": 100}
 

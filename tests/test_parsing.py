@@ -4,8 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
+from tapemill.columns import INTRADAY_KEY
 from tapemill.functions.parsing import json_identifier, parse_wall_clock
 from tapemill.operators import csv_files
+from tapemill.operators.bars import newest_intraday_bars
 from tapemill.operators.layouts import consolidate, modeller_names
 from tapemill.plans.daily import filed_bars
 from tapemill.plans.exports import export_csv_files
@@ -55,6 +57,16 @@ def test_each_file_is_read_by_its_own_header(spark):
     ]
 
 
+def test_intraday_files_become_bars_that_any_fetch_overrules(spark, tmp_path):
+    (tmp_path / "older").mkdir()
+    text = "Datetime,Close,Volume\n2025-01-01 09:15:00,1,7.0\n2025-01-01 09:15:00+05:30,2,7.0\nTicker,A_B,A_B"
+    for name in ("A_B_5m_raw.csv", "5m_raw.csv", "older/C_5m_raw.csv"):
+        (tmp_path / name).write_text(text)
+    lines = csv_files.parse_lines(csv_files.interval_files(read_text_folder(spark, str(tmp_path))))
+    bars = newest_intraday_bars(csv_files.as_intraday_arrivals(lines)).where("arrival_id < 0")
+    assert rows(bars, *INTRADAY_KEY, "close_price", "volume") == [("A_B", "5m", datetime(2025, 1, 1, 9, 15), 2, 7)]
+
+
 def test_the_audit_accounts_for_every_line(spark):
     lines = ["junk", "2025-01-01,1,1,1,1,1,1", "2025-01-01,1,1,1,1,1,", "2025-01-02,,,,,,", "2025-01-02,1,1,1,1,1,1"]
     texts = {"A_raw.csv": "\n".join(["Date,Open,High,Low,Close,Volume,Adj Close", *lines]), "EMPTY_raw.csv": ""}

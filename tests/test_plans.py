@@ -32,11 +32,12 @@ def test_all_indicators_share_one_shuffle_and_stay_in_the_jvm(spark, data_dir, p
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
-        (drift.ticker_drift_summary, 1),
+        (drift.feature_drift, 1),
+        (drift.ticker_drift_summary, 2),
         (drift.zscore_drift, 1),
         (quality.recent_quality, 1),
         (quality.quality_report, 2),
-        (live.tick_ema_series, 2),
+        (live.tick_ema_series, 1),
         (monitoring.model_health, 1),
     ],
 )

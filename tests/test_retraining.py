@@ -84,6 +84,15 @@ def test_seeding_leaves_existing_policies_alone(spark, gated):
     assert by_key(gated.policies.read(), "ticker", "enabled") == {"ASK": None, "DUE": None, "NEW": True}
 
 
+def test_a_policy_change_touches_only_its_columns(spark, gated):
+    upkeep.update_policies(gated, table(spark, {"ticker": "string", "is_critical": "boolean"}, [("ASK", True), ("NEW", True)]), NOW)
+    assert rows(gated.policies.read(), "ticker", "is_critical", "requires_approval", "created_at", "updated_at") == [
+        ("ASK", True, True, None, NOW),
+        ("DUE", None, None, None, None),
+        ("NEW", True, False, NOW, NOW),
+    ]
+
+
 def test_rows_that_break_a_check_fail_the_job_and_nulls_pass(spark):
     assert enforce(table(spark, JOBS, [{"status": None}, {"status": "running"}]), JOB_RULES).count() == 2
     with pytest.raises(Exception, match="valid_status"):

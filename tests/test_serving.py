@@ -94,6 +94,15 @@ def test_pages_neither_overlap_nor_skip(spark):
     ]
 
 
+@pytest.mark.parametrize("number", [3, 9])
+def test_a_deep_page_is_found_without_gathering_the_rows_before_it(spark, tiny_segments, number):
+    closes = [*range(150), *[99] * 100, *[None] * 25]
+    order = sorted(range(275), key=lambda n: (closes[n] is None, -(closes[n] or 0), n))
+    expected = [(row_no, day(n)) for row_no, n in enumerate(order, 1)][number * 27 :][:27]
+    found = lookups.page(table(spark, SERVING, series("A", closes)), number, 27, "close_price")
+    assert rows(found, "row_no", "trade_date") == expected
+
+
 def test_a_screen_numbers_a_zone_that_is_cut_across_tasks(spark, tiny_segments):
     served = table(spark, SERVING, [bar(f"T{n:03}", 0, 1, rsi_14=30 if n > 9 else 30.01) for n in range(200)])
     found = in_order(lookups.rsi_screen(served, day=day(0)), "row_no")

@@ -55,6 +55,14 @@ def test_retried_appends_add_nothing(spark, stored):
     assert stored.read().count() == 3
 
 
+def test_compacting_keeps_the_rows_and_frees_the_earlier_folders(spark, stored):
+    stored.append(table(spark, LAYOUT, [THIS_YEAR]))
+    assert stored.unused_folders() == []
+    assert len(stored.compact().folders) == 2
+    assert rows(stored.read()) == [LAST_YEAR, THIS_YEAR, THIS_YEAR]
+    assert len(stored.unused_folders()) == 2
+
+
 def test_a_change_based_on_an_outdated_version_is_refused(spark, stored):
     outdated, extra = stored.version(), table(spark, LAYOUT, [("B", day(0), 3)])
     stored.append(extra, label="first")
