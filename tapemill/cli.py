@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from tapemill import schemas
 from tapemill.columns import DAILY_KEY
 from tapemill.deployment import Deployment
 from tapemill.operators import csv_files
@@ -18,7 +19,7 @@ from tapemill.plans.sync import sync_features
 from tapemill.queries.index import all_queries
 from tapemill.session import create_session
 from tapemill.settings import Settings, load_settings
-from tapemill.sources import catalog, schemas
+from tapemill.sources import catalog
 from tapemill.sources.database import BATCH_ROWS, Database
 from tapemill.sources.table import read_dataset
 from tapemill.sources.text_folder import read_text_folder
@@ -44,7 +45,13 @@ STREAMS = {
 
 def _nightly(site: Deployment, options: Options) -> bool:
     """Refresh the features, then optionally check for drift, sync and monitor."""
-    stages = nightly.Stages(not options.skip_build, options.intraday, options.check_drift, options.sync, options.dry_run)
+    stages = nightly.Stages(
+        build=not options.skip_build,
+        intraday=options.intraday,
+        check_drift=options.check_drift,
+        sync=options.sync,
+        dry_run=options.dry_run,
+    )
     sources = site.sources if stages.build else None
     baseline = site.baseline() if stages.sync else None
     report = nightly.run_nightly(site.lake, sources, baseline, site.now, stages, site.settings)
@@ -93,8 +100,12 @@ def _check(site: Deployment, options: Options) -> bool:
 
 
 def _sync(site: Deployment, options: Options) -> bool:
-    """Upsert a feature dataset into the serving table. Fails if any row is rejected."""
-    return sync_features(site.lake, site.dataset(options.dataset), site.now, options.dry_run).rejected_rows == 0
+    """Upsert a feature dataset into the serving table, then monitor it. Fails if any row is rejected."""
+    dataset = site.dataset(options.dataset)
+    report = sync_features(site.lake, dataset, site.now, options.dry_run)
+    if report.wrote_rows:
+        nightly.monitor_after_sync(site.lake, site.baseline(), dataset, site.now, site.settings)
+    return report.rejected_rows == 0
 
 
 def _mirror(site: Deployment, options: Options) -> bool:

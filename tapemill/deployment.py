@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tapemill.operators.layouts import standardize
 from tapemill.plans.daily import Sources
+from tapemill.schemas import INPUT_TABLES
 from tapemill.settings import Settings
 from tapemill.sources import files
 from tapemill.sources.baseline import load_baseline
 from tapemill.sources.inputs import input_path, no_rows, read_input
 from tapemill.sources.lake import Lake
-from tapemill.sources.schemas import INPUT_TABLES
 from tapemill.sources.table import read_dataset
 from tapemill.sources.text_folder import read_text_folder
 from tapemill.sources.vendor import ClientVendor, FeedVendor, Vendor, download_rates

@@ -1,6 +1,6 @@
 """The types and checks of the stored tables, applied before anything is written to them."""
 
-from dataclasses import dataclass
+import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,16 +10,18 @@ from tapemill.columns import DAILY_KEY
 from tapemill.functions.rules import PRICE_ORDER_RULES, Rules, any_of, broken_rules
 from tapemill.operators.keyed import latest_by, upsert
 from tapemill.operators.layouts import add_absent_columns
-from tapemill.sources.schemas import SERVING
+from tapemill.schemas import SERVING
 
 SYNC_BATCH_ROWS = 1_000
 
 _SERVED_VALUES = {name: kind for name, kind in SERVING.items() if name not in DAILY_KEY and kind != "timestamp"}
 
+_OVERFLOWS = (f"{name} IS NULL AND nanvl(original.{name}, NULL) IS NOT NULL" for name in _SERVED_VALUES)
+
 SERVING_RULES = {
     "missing_key": "ticker IS NULL OR trade_date IS NULL",
     "ticker_length": "length(ticker) > 20",
-    "overflow": " OR ".join(f"{name} IS NULL AND nanvl(original.{name}, NULL) IS NOT NULL" for name in _SERVED_VALUES),
+    "overflow": " OR ".join(_OVERFLOWS),
     "valid_ohlc": any_of(PRICE_ORDER_RULES),
     "valid_rsi": "rsi_14 < 0 OR rsi_14 > 100",
     "positive_volume": "volume < 0",
@@ -38,60 +40,69 @@ def enforce(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.where(F.isnull(F.assert_true(violations == "", F.concat(F.lit("Broken checks: "), violations))))
 
 
+def accepted_rows(dataset: DataFrame) -> DataFrame:
+    """The row to serve for each ticker and day, in the serving table's types.
+
+    NaN becomes null, volume is truncated, and decimals are rounded half away from zero. The rules look
+    at the cast values. If the dataset has a ``row_id``, a key may repeat and its highest accepted row wins.
+    """
+    passed = _checked(dataset).where("violations = ''")
+    if "row_id" not in dataset.columns:
+        return passed.select(*DAILY_KEY, *_SERVED_VALUES)
+    return latest_by(passed.select(*DAILY_KEY, *_SERVED_VALUES, "original.row_id"), DAILY_KEY, "row_id").drop("row_id")
+
+
+def rejected_rows(dataset: DataFrame) -> DataFrame:
+    """The rows that the serving table refuses, unchanged, with the names of all ``violations``."""
+    return _checked(dataset, only_suspects=True).where("violations != ''").select("original.*", "violations")
+
+
 def upsert_served(served: DataFrame, accepted: DataFrame, now: datetime) -> DataFrame:
     """The served rows after a sync. Every synced row is stamped as updated, changed or not."""
     stamped = accepted.withColumns({"created_at": F.lit(now), "updated_at": F.lit(now)})
     return upsert(served, stamped, DAILY_KEY, keep=["created_at"])
 
 
-@dataclass(frozen=True)
-class CheckedFeatures:
-    """Feature rows cast to the serving table's types and checked against its rules.
-
-    NaN becomes null, volume is truncated, and decimals are rounded half away from zero. The checks
-    look at the cast values. ``rows`` holds those, the ``original`` row, and its ``violations``.
-    """
-
-    rows: DataFrame
-    is_versioned: bool
-
-    @classmethod
-    def of(cls, dataset: DataFrame) -> "CheckedFeatures":
-        """Check a dataset. If it has a ``row_id``, a key may repeat and the highest accepted row wins."""
-        versions = ["row_id"] if "row_id" in dataset.columns else []
-        filled = add_absent_columns(dataset, dict.fromkeys(_SERVED_VALUES, "double"))
-        casts = {name: f"try_cast({name} AS {kind})" for name, kind in _SERVED_VALUES.items()}
-        # Spark would let the double 2^63 pass as the largest bigint.
-        casts["volume"] = f"IF(volume < 9223372036854775808, {casts['volume']}, NULL)"
-        cast = filled.selectExpr(
-            *DAILY_KEY, *versions, *(f"{value} AS {name}" for name, value in casts.items()), "struct(*) AS original"
-        )
-        # A filter cannot be pushed through the generator, where it would repeat each cast for every rule.
-        return cls(cast.withColumn("violations", F.explode(F.array(broken_rules(SERVING_RULES)))), bool(versions))
-
-    @property
-    def rejected(self) -> DataFrame:
-        """The rows that break a rule, with their original values and the names of all rules they break."""
-        return self.rows.where("violations != ''").select("original.*", "violations")
-
-    @property
-    def accepted(self) -> DataFrame:
-        """The row to serve for each ticker and day."""
-        passed = self.rows.where("violations = ''").drop("original", "violations")
-        return latest_by(passed, DAILY_KEY, "row_id").drop("row_id") if self.is_versioned else passed
-
-    def preview(self, served: DataFrame, batch_rows: int = SYNC_BATCH_ROWS) -> DataFrame:
-        """One row that counts what a sync would reject, insert, update and supersede."""
-        keys = self.rows.groupBy(*DAILY_KEY).agg(
-            F.count("*").alias("rows"), F.expr("count_if(violations = '') AS accepted")
-        )
-        matched = keys.join(served.selectExpr(*DAILY_KEY, "true AS stored"), list(DAILY_KEY), "left")
-        return matched.selectExpr(
-            "coalesce(sum(rows), 0) AS total_records",
-            "coalesce(sum(accepted), 0) AS success_count",
-            "coalesce(sum(rows - accepted), 0) AS error_count",
-            "count_if(accepted > 0 AND stored IS NULL) AS insert_count",
-            "count_if(accepted > 0 AND stored) AS update_count",
-            "coalesce(sum(greatest(accepted - 1, 0)), 0) AS superseded_count",
-            f"(coalesce(sum(rows), 0) + {batch_rows - 1}) div {batch_rows} AS batch_count",
+def sync_preview(dataset: DataFrame, served: DataFrame, batch_rows: int = SYNC_BATCH_ROWS) -> DataFrame:
+    """One row that counts what a sync would reject, insert, update and supersede."""
+    keys = (
+        dataset.selectExpr(*DAILY_KEY, "1 AS offered", "0 AS rejected", "false AS stored")
+        .union(rejected_rows(dataset).selectExpr(*DAILY_KEY, "0", "1", "false"))
+        .union(served.selectExpr(*DAILY_KEY, "0", "0", "true"))
+        .groupBy(*DAILY_KEY)
+        .agg(
+            F.expr("sum(offered) AS offered"),
+            F.expr("sum(offered - rejected) AS accepted"),
+            F.expr("bool_or(stored) AS stored"),
         )
+    )
+    return keys.selectExpr(
+        "coalesce(sum(offered), 0) AS total_records",
+        "coalesce(sum(accepted), 0) AS success_count",
+        "coalesce(sum(offered - accepted), 0) AS error_count",
+        "count_if(accepted > 0 AND NOT stored) AS insert_count",
+        "count_if(accepted > 0 AND stored) AS update_count",
+        "coalesce(sum(greatest(accepted - 1, 0)), 0) AS superseded_count",
+        f"(coalesce(sum(offered), 0) + {batch_rows - 1}) div {batch_rows} AS batch_count",
+    )
+
+
+def _checked(dataset: DataFrame, only_suspects: bool = False) -> DataFrame:
+    """Each row's cast values, the ``original`` row, and its ``violations``."""
+    filled = add_absent_columns(dataset, dict.fromkeys(_SERVED_VALUES, "double"))
+    if only_suspects:
+        # Rounding keeps values in order, so a row that passes as it is, clear of every limit, needs no costly cast.
+        near_limits = (f"abs(double({name})) >= {_safe_magnitude(kind)}" for name, kind in _SERVED_VALUES.items())
+        filled = filled.where(any_of({**SERVING_RULES, "overflow": " OR ".join(near_limits)}))
+    casts = {name: f"try_cast({name} AS {kind})" for name, kind in _SERVED_VALUES.items()}
+    # Spark would let the double 2^63 pass as the largest bigint.
+    casts["volume"] = f"IF(volume < {2**63}, {casts['volume']}, NULL)"
+    cast = filled.selectExpr(*DAILY_KEY, *(f"{sql} AS {name}" for name, sql in casts.items()), "struct(*) AS original")
+    # A filter cannot be pushed through the generator, below which it would repeat each cast for every rule.
+    return cast.withColumn("violations", F.explode(F.array(broken_rules(SERVING_RULES))))
+
+
+def _safe_magnitude(kind: str) -> int:
+    """A size below which every number fits a bigint or a ``decimal(digits,places)``."""
+    digits, places = map(int, re.findall(r"\d+", kind) or (18, 0))
+    return 10 ** (digits - places) - 1

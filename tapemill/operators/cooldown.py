@@ -15,7 +15,7 @@ from tapemill.settings import RetrainPolicy
 from tapemill.workspace import materialize
 
 # A walk is much cheaper than a series of joins, so it is used for up to this many segments' worth of alerts.
-_SEGMENTS_PER_WALK = 5
+_SEGMENTS_PER_WALK = 10
 
 
 def replay_cooldown(alerts: DataFrame, cooldown_hours: float = RetrainPolicy.cooldown_hours) -> DataFrame:
@@ -61,7 +61,8 @@ def _jump(timed: DataFrame, cooldown: int) -> DataFrame:
         onward = jumps.selectExpr("ticker", "node AS target", "target AS beyond")
         doubled = jumps.join(onward, ["ticker", "target"]).selectExpr("ticker", "node", "beyond AS target")
         jumps, stride = materialize(doubled, "cooldown-jumps"), stride * 2
-    return chain.join(links, ["ticker", "node"]).selectExpr("ticker", "trigger_no", "at", "target - node AS alert_count")
+    triggers = chain.join(links, ["ticker", "node"])
+    return triggers.selectExpr("ticker", "trigger_no", "at", "target - node AS alert_count")
 
 
 def _links(timed: DataFrame, cooldown: int) -> DataFrame:

@@ -94,9 +94,9 @@ def _merge_runs(ranked: DataFrame, group: Sequence[str], bins: int) -> DataFrame
     Rank alone tells which edges lie behind a value, unless one falls between the two baseline values
     around it, or the value is at or past the baseline's end. Only such values keep a row of their own.
     """
-    edges_behind = f"floor(try_divide((baseline_upto - 1) * {bins}, baseline_count - 1))"
-    is_clear = f"({edges_behind} + 1) * (baseline_count - 1) >= baseline_upto * {bins} AND baseline_upto < baseline_count"
-    runs = ranked.withColumns({"run": F.expr(edges_behind), "exception": F.expr(f"IF({is_clear}, NULL, value)")})
+    last_edge = f"floor(try_divide((baseline_upto - 1) * {bins}, baseline_count - 1))"
+    is_clear = f"(run + 1) * (baseline_count - 1) >= baseline_upto * {bins} AND baseline_upto < baseline_count"
+    runs = ranked.withColumn("run", F.expr(last_edge)).withColumn("exception", F.expr(f"IF({is_clear}, NULL, value)"))
     return runs.groupBy(*group, "run", "exception").agg(
         *_summed_weights(),
         F.expr("min(value) AS value"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tapemill.workspace import materialize
 
 SEGMENT_ROWS_SETTING = "spark.tapemill.segmentRows"
-DEFAULT_SEGMENT_ROWS = 100_000
+DEFAULT_SEGMENT_ROWS = 50_000
 
 # Segments grow with the data once there are this many, which bounds everything that is broadcast here.
 MAX_SEGMENTS = 32_768

@@ -10,8 +10,8 @@ from tapemill.functions.clock import hours_since
 from tapemill.functions.parsing import json_identifier, json_text
 from tapemill.operators.keyed import top_per_group
 from tapemill.operators.layouts import add_absent_columns
+from tapemill.schemas import POLICIES
 from tapemill.settings import DriftPolicy, RetrainPolicy
-from tapemill.sources.schemas import POLICIES
 
 POLICY_DEFAULTS = {
     "auto_retrain_enabled": False,

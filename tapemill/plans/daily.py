@@ -16,9 +16,9 @@ from tapemill.operators.keyed import absent_from, upsert
 from tapemill.operators.lookups import for_tickers
 from tapemill.plans.features import publish_warnings
 from tapemill.plans.runs import run_id, together
+from tapemill.schemas import DAILY_BARS
 from tapemill.settings import QualityPolicy, Settings
 from tapemill.sources.lake import Lake
-from tapemill.sources.schemas import DAILY_BARS
 from tapemill.sources.vendor import Vendor, download_daily
 from tapemill.workspace import materialize
 

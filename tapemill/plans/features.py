@@ -13,9 +13,9 @@ from tapemill.operators.indicators import daily_features
 from tapemill.operators.keyed import upsert
 from tapemill.operators.lookups import for_tickers
 from tapemill.plans.runs import together
+from tapemill.schemas import VENDOR_BARS
 from tapemill.settings import DAILY_INDICATORS, Indicators, Settings
 from tapemill.sources.lake import Lake
-from tapemill.sources.schemas import VENDOR_BARS
 from tapemill.sources.table import Table
 
 logger = logging.getLogger(__name__)

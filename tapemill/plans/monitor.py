@@ -10,10 +10,10 @@ from tapemill.columns import DAILY_KEY
 from tapemill.operators import drift
 from tapemill.operators.keyed import with_new_ids
 from tapemill.plans.runs import run_id
+from tapemill.schemas import ALERTS
 from tapemill.settings import DriftPolicy
 from tapemill.sources.inputs import no_rows
 from tapemill.sources.lake import Lake
-from tapemill.sources.schemas import ALERTS
 
 logger = logging.getLogger(__name__)
 

@@ -23,6 +23,8 @@ from tapemill.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
+MEASURES = ("raw_bars", "clean_bars", "feature_rows", "drift_warnings", "rejected_rows", "serving_rows", "alerts")
+
 
 @dataclass(frozen=True)
 class Stages:
@@ -60,9 +62,6 @@ class NightlyReport:
             self.failed_stages.append(stage)
 
 
-MEASURES = ("raw_bars", "clean_bars", "feature_rows", "drift_warnings", "rejected_rows", "serving_rows", "alerts")
-
-
 def run_nightly(
     lake: Lake,
     sources: daily.Sources | None,
@@ -99,6 +98,19 @@ def run_nightly(
     return report
 
 
+def monitor_after_sync(
+    lake: Lake, baseline: DataFrame | None, dataset: DataFrame, now: datetime, settings: Settings
+) -> DataFrame | None:
+    """Monitor a synced dataset, act on the alerts and return them. A failure is logged and gives None."""
+    try:
+        alerts = run_monitor(lake, baseline, dataset, now, settings.drift).alerts
+        respond_to_alerts(lake, alerts, now, settings)
+    except Exception:
+        logger.exception("The drift monitor failed; the sync stands")
+        return None
+    return alerts
+
+
 def _check_drift(lake: Lake, tickers: DataFrame | None, report: NightlyReport) -> None:
     with report.tolerating("drift check"):
         verdicts = split_half_drift(for_tickers(lake.clean_bars.read(), tickers))
@@ -109,13 +121,14 @@ def _check_drift(lake: Lake, tickers: DataFrame | None, report: NightlyReport) -
 def _sync_and_monitor(
     lake: Lake, baseline: DataFrame | None, now: datetime, dry_run: bool, settings: Settings, report: NightlyReport
 ) -> None:
-    wrote_rows = False
     with report.tolerating("sync"):
-        wrote_rows = sync_features(lake, lake.features.read(), now, dry_run).wrote_rows
+        dataset = lake.features.read()
+        synced = sync_features(lake, dataset, now, dry_run)
         if not dry_run:
             report.outputs.update(rejected_rows=lake.quarantine.read(), serving_rows=lake.serving.read())
-    if wrote_rows:
-        with report.tolerating("monitor"):
-            alerts = run_monitor(lake, baseline, lake.features.read(), now, settings.drift).alerts
+        if not synced.wrote_rows:
+            return
+        if (alerts := monitor_after_sync(lake, baseline, dataset, now, settings)) is None:
+            report.failed_stages.append("monitor")
+        else:
             report.outputs["alerts"] = alerts
-            respond_to_alerts(lake, alerts, now, settings)

@@ -2,12 +2,13 @@
 
 import logging
 import time
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tapemill.operators.constraints import CheckedFeatures, upsert_served
+from tapemill.operators.constraints import accepted_rows, rejected_rows, sync_preview, upsert_served
 from tapemill.plans.runs import together
 from tapemill.sources.lake import Lake
 
@@ -30,18 +31,22 @@ class SyncReport:
         return self.accepted_rows > 0 and not self.dry_run
 
 
+def serve(lake: Lake, accepted: DataFrame, now: datetime, years: Collection[str] | None = None) -> None:
+    """Upsert checked rows, rewriting only the given years of the serving table if the rows lie within them."""
+    lake.serving.update(lambda served: upsert_served(served, accepted, now), years)
+
+
 def sync_features(lake: Lake, dataset: DataFrame, now: datetime, dry_run: bool = False) -> SyncReport:
     """Upsert the rows that pass the serving table's checks and quarantine the others. A dry run only counts."""
     started = time.monotonic()
-    checked, serving = CheckedFeatures.of(dataset), lake.serving
     if dry_run:
-        total, rejected = checked.preview(serving.read()).select("total_records", "error_count").first()
+        total, rejected = sync_preview(dataset, lake.serving.read()).select("total_records", "error_count").first()
     else:
         _, total, rejected = together(
             lake.spark,
-            lambda: serving.update(lambda rows: upsert_served(rows, checked.accepted, now), serving.periods_of(dataset)),
+            lambda: serve(lake, accepted_rows(dataset), now, lake.serving.periods_of(dataset)),
             dataset.count,
-            lambda: lake.quarantine.replace(checked.rejected).written_rows,
+            lambda: lake.quarantine.replace(rejected_rows(dataset)).written_rows,
         )
     accepted = total - rejected
     report = SyncReport(total, accepted, rejected, accepted / (time.monotonic() - started), dry_run)

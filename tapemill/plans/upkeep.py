@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.operators import alerts
@@ -90,12 +90,17 @@ def migration_report(lake: Lake) -> DataFrame:
     """For each added column: its table's rows, and how many of them hold null or false."""
 
     def report(name: str, table: Table, added: Mapping[str, object]) -> DataFrame:
-        columns = ", ".join(
-            f"""struct('{column}' AS column_name, count(*) AS row_count, count_if({column} IS NULL) AS null_count,
-                {f"count_if(NOT {column})" if table.schema[column] == "boolean" else "bigint(NULL)"} AS false_count)"""
-            for column in added
-        )
-        return table.read().selectExpr(f"array({columns}) AS added").selectExpr(f"'{name}' AS table_name", "inline(added)")
+        def counts(column: str) -> Column:
+            is_flag = table.schema[column] == "boolean"
+            return F.struct(
+                F.lit(column).alias("column_name"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.isnull(column)).alias("null_count"),
+                (F.count_if(~F.col(column)) if is_flag else F.lit(None).cast("bigint")).alias("false_count"),
+            )
+
+        totals = table.read().agg(F.array(*map(counts, added)).alias("counts"))
+        return totals.select(F.lit(name).alias("table_name"), F.inline("counts"))
 
     of_alerts = report("model_health_alerts", lake.alerts, ADDED_ALERT_COLUMNS)
     return of_alerts.unionByName(report("stock_features", lake.serving, ADDED_SERVING_COLUMNS))

@@ -73,8 +73,9 @@ def complete(bars: str) -> str:
 def newest_served(count: int) -> str:
     """Each ticker's newest served rows, with their ``age``."""
     return f"""
-    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) AS age FROM stock_features)
-    WHERE age <= {count}"""
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) AS age FROM stock_features
+    ) WHERE age <= {count}"""
 
 
 FINITE_PRICES = each("IF(isfinite(#), #, NULL) AS #", PRICES)

@@ -87,14 +87,16 @@ def tests(current: str) -> str:
 def _moments(sides: str, columns: tuple[str, ...]) -> str:
     def change(figure: str) -> str:
         return f"""CASE WHEN ref_{figure} != 0 THEN abs((cur_{figure} - ref_{figure}) / ref_{figure})
-                        WHEN ref_{figure} = cur_{figure} THEN 0 WHEN ref_{figure} != cur_{figure} THEN 'inf'::DOUBLE END"""
+                        WHEN ref_{figure} = cur_{figure} THEN 0
+                        WHEN ref_{figure} != cur_{figure} THEN 'inf'::DOUBLE END"""
 
     return f"""
     WITH shared AS (
         SELECT ticker, is_baseline, {each("#::DOUBLE AS #", columns)} FROM ({sides})
         QUALIFY count(DISTINCT is_baseline) OVER (PARTITION BY ticker) = 2
     ), figures AS (
-        SELECT ticker, column_name, avg(x) FILTER (is_baseline) AS ref_mean, avg(x) FILTER (NOT is_baseline) AS cur_mean,
+        SELECT ticker, column_name,
+               avg(x) FILTER (is_baseline) AS ref_mean, avg(x) FILTER (NOT is_baseline) AS cur_mean,
                stddev_samp(x) FILTER (is_baseline) AS ref_std, stddev_samp(x) FILTER (NOT is_baseline) AS cur_std
         FROM (UNPIVOT shared ON {each("#", columns)} INTO NAME column_name VALUE x) WHERE isfinite(x) GROUP BY ALL
     )
@@ -136,7 +138,9 @@ FEATURE_DRIFT = tests(CURRENT)
 
 KS_TEST = f"SELECT ticker, feature, baseline_count, current_count, statistic, p_value FROM ({FEATURE_DRIFT})"
 
-POPULATION_STABILITY = f"SELECT ticker, feature, edge_count, psi FROM ({_stability(MONITORED_SIDES, 'ticker, feature')})"
+POPULATION_STABILITY = f"""
+SELECT ticker, feature, edge_count, psi FROM ({_stability(MONITORED_SIDES, "ticker, feature")})
+"""
 
 TICKER_DRIFT_SUMMARY = f"""
 SELECT ticker, count(*)::INT AS drifted_count, string_agg(feature, ',' ORDER BY {FEATURE_ORDER}) AS drifted_features,
@@ -170,9 +174,10 @@ MOMENT_DRIFT = _moments(MONITORED_SIDES, (*BAR_VALUES, *MONITORED, "adj_close"))
 
 SPLIT_HALF_DRIFT = halves(in_rupees(CLEAN_BARS))
 
+_Z_SCORE = "coalesce(abs(current_mean_# - baseline_mean_#) / nullif(baseline_std_#, 0), 0) AS z_#"
+
 _DAILY_ZSCORES = f"""
-SELECT *,
-       {each("coalesce(abs(current_mean_# - baseline_mean_#) / nullif(baseline_std_#, 0), 0) AS z_#", ("return", "rsi"))},
+SELECT *, {each(_Z_SCORE, ("return", "rsi"))},
        greatest(z_return, z_rsi) AS z_score, IF(z_score >= 2, 'detected', 'normal') AS drift_status
 FROM (
     SELECT ticker, trade_date,
@@ -189,7 +194,8 @@ FROM (
 )"""
 
 ZSCORE_DRIFT = f"""
-SELECT * EXCLUDE (trade_date), CASE WHEN z_score > 3 THEN 'high' WHEN z_score > 2 THEN 'medium' ELSE 'low' END AS confidence
+SELECT * EXCLUDE (trade_date),
+       CASE WHEN z_score > 3 THEN 'high' WHEN z_score > 2 THEN 'medium' ELSE 'low' END AS confidence
 FROM ({_DAILY_ZSCORES}) QUALIFY trade_date = max(trade_date) OVER (PARTITION BY ticker)
 """
 
@@ -197,7 +203,8 @@ ZSCORE_DRIFT_HISTORY = f"SELECT ticker, trade_date, z_return, z_rsi, z_score, dr
 
 DRIFT_DISTRIBUTIONS = f"""
 WITH windows AS (
-    SELECT ticker, trade_date, IF(age > 7, 'baseline', 'current') AS side, daily_return, rsi_14::DECIMAL(10, 6) AS rsi_14
+    SELECT ticker, trade_date, IF(age > 7, 'baseline', 'current') AS side,
+           daily_return, rsi_14::DECIMAL(10, 6) AS rsi_14
     FROM ({newest_served(37)}) QUALIFY count(*) OVER (PARTITION BY ticker) = 37
 ), cells AS (
     SELECT *, (feature_value * 1000000)::BIGINT AS x

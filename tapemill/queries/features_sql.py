@@ -22,7 +22,8 @@ def _daily_features(bars: str) -> str:
 
 
 def _closes_with(columns: str) -> str:
-    return f"SELECT ticker, trade_date, close_price, {columns} FROM ({with_indicators(CLEAN_BARS, 'ticker', 'trade_date')})"
+    bars = with_indicators(CLEAN_BARS, "ticker", "trade_date")
+    return f"SELECT ticker, trade_date, close_price, {columns} FROM ({bars})"
 
 
 RETURNS_VOLATILITY = _closes_with("daily_return, volatility")
@@ -60,11 +61,15 @@ SELECT count(*) AS total_tickers, count(*) FILTER (processed) AS processed_count
        count(*) FILTER (NOT processed) AS failed_count,
        coalesce(string_agg(ticker, ',' ORDER BY ticker) FILTER (NOT processed), '') AS failed_tickers,
        (SELECT count(*) FROM ({DAILY_FEATURES_REFRESH})) AS feature_rows, processed_count > 0 AS success
-FROM (SELECT ticker, ticker IN (SELECT ticker FROM ({ingest_sql.DAILY_FETCH_INCREMENTAL})) AS processed FROM ticker_config)
+FROM (
+    SELECT ticker, ticker IN (SELECT ticker FROM ({ingest_sql.DAILY_FETCH_INCREMENTAL})) AS processed
+    FROM ticker_config
+)
 """
 
 INTRADAY_FEATURES_BUILD = f"""
-SELECT ticker, bar_interval, bar_ts, {each("#", BAR_VALUES)}, daily_return AS bar_return, sma_5, sma_20, rsi_14, volatility
+SELECT ticker, bar_interval, bar_ts, {each("#", BAR_VALUES)},
+       daily_return AS bar_return, sma_5, sma_20, rsi_14, volatility
 FROM ({with_indicators(complete(ingest_sql.INTRADAY_FETCH_MERGE), "ticker, bar_interval", "bar_ts")})
 WHERE daily_return + sma_5 + sma_20 + rsi_14 + volatility IS NOT NULL
 """
@@ -84,12 +89,14 @@ FROM ({CURRENT}) GROUP BY ALL
 
 NIGHTLY_RUN = f"""
 WITH raw AS MATERIALIZED ({ingest_sql.DAILY_FETCH_INCREMENTAL}),
-     built AS MATERIALIZED (SELECT *, 0 AS row_id, NULL::DOUBLE AS adj_close FROM ({_daily_features(complete("FROM raw"))})),
+     built AS MATERIALIZED (
+         SELECT *, 0 AS row_id, NULL::DOUBLE AS adj_close FROM ({_daily_features(complete("FROM raw"))})),
      judged AS MATERIALIZED ({serving_sql.checked("FROM built")})
 SELECT 'raw_bars' AS measure_name, count(*) AS total FROM raw
 UNION ALL SELECT 'clean_bars', count(*) FROM ({complete("FROM raw")})
 UNION ALL SELECT 'feature_rows', count(*) FROM built
-UNION ALL SELECT 'drift_warnings', count(*) FROM ({drift_sql.halves(in_rupees(complete("FROM raw")))}) WHERE verdict != 'none'
+UNION ALL SELECT 'drift_warnings', count(*) FROM ({drift_sql.halves(in_rupees(complete("FROM raw")))})
+    WHERE verdict != 'none'
 UNION ALL SELECT 'rejected_rows', count(*) FROM judged WHERE violations != ''
 UNION ALL SELECT 'serving_rows', count(*) FROM (
     SELECT ticker, trade_date FROM judged WHERE violations = '' UNION SELECT ticker, trade_date FROM stock_features)

@@ -1,14 +1,8 @@
 """Expected results of the ingest queries, in DuckDB's SQL."""
 
-from tapemill.queries.common_sql import (
-    BAR_VALUES,
-    CLEAN_BARS,
-    FINITE_PRICES,
-    MERGED_BARS,
-    each,
-    in_rupees,
-)
+from tapemill.queries.common_sql import BAR_VALUES, CLEAN_BARS, FINITE_PRICES, MERGED_BARS, each, in_rupees
 
+_PRICE_TITLES = ("open", "high", "low", "close")
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -28,11 +22,12 @@ WITH numbered AS (
            trim(unnest(string_split(line, ',')), ' ') AS cell
     FROM numbered WHERE line_no > 1 AND line != ''
 ), typed AS (
-    SELECT *, IF(place > 1 AND regexp_full_match(cell, '{_NUMBER}'), try_cast(cell AS DOUBLE), NULL) AS number FROM cells
+    SELECT *, IF(place > 1 AND regexp_full_match(cell, '{_NUMBER}'), try_cast(cell AS DOUBLE), NULL) AS number
+    FROM cells
 )
 SELECT ticker, line_no,
        max(try_cast(left(cell, 10) AS DATE)) FILTER (place = 1 AND regexp_matches(cell, '^{_DAY}( |$)')) AS trade_date,
-       {each("arg_min(number, place) FILTER (name = '#' AND isfinite(number)) AS #_price", "open high low close".split())},
+       {each("arg_min(number, place) FILTER (name = '#' AND isfinite(number)) AS #_price", _PRICE_TITLES)},
        arg_min(number, place) FILTER (name = 'volume' AND isfinite(number)) AS volume,
        arg_min(number, place) FILTER (name = 'adj close' AND isfinite(number)) AS adj_close,
        count(*) FILTER (place > 1 AND name = 'adj close') > 0 AS has_adj_close

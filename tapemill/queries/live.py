@@ -64,7 +64,7 @@ def stream_model_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sync_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the current dataset into the serving table; per ticker, what is served and what a last monitor run finds."""
+    """Per ticker, what is served and what has drifted once the current dataset has streamed in."""
     sync = StreamingSync(Lake.scratch(spark, adopt_from=data_dir), snapshot(spark, data_dir, "baseline"), lambda: NOW)
     sync.follow(replay(snapshot(spark, data_dir, "current"))).awaitTermination()
     drifted = drift.drifted_tickers(sync.monitor("closing").alerts).select("ticker", "drifted_count", "severity")

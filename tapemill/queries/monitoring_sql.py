@@ -31,7 +31,8 @@ HEALTH_SCORE = f"""
 SELECT ticker, max(served.updated_at) AS last_update, {hours_since("last_update")} AS hours_since,
        CASE WHEN last_update IS NULL THEN 'no_data' WHEN hours_since < 1 THEN 'fresh'
             WHEN hours_since < 24 THEN 'acceptable' ELSE 'stale' END AS freshness,
-       CASE freshness WHEN 'no_data' THEN 50 WHEN 'fresh' THEN 100 WHEN 'acceptable' THEN 80 ELSE 60 END AS health_score,
+       CASE freshness WHEN 'no_data' THEN 50 WHEN 'fresh' THEN 100
+                      WHEN 'acceptable' THEN 80 ELSE 60 END AS health_score,
        {_band("health_score")} AS health_band
 FROM ticker_config LEFT JOIN stock_features AS served USING (ticker) GROUP BY ticker
 """

@@ -13,6 +13,7 @@ from tapemill.queries.common_sql import (
     newest_served,
 )
 
+_SERVED_VALUES = (*BAR_VALUES, *MONITORED, "created_at", "updated_at", "adj_close")
 _UNSOUND = f"open_price <= 0 OR close_price <= 0 OR {DISORDERED}"
 _NONPOSITIVE = each("# <= 0", PRICES, " OR ")
 _EXTREME = each("# > 1000000", PRICES, " OR ")
@@ -67,7 +68,8 @@ VALIDATE_RANGES = f"""
 SELECT ticker, count(trade_date) AS bar_count, count(*) FILTER ({_NONPOSITIVE}) AS nonpositive_bars,
        count(*) FILTER ({_EXTREME}) AS extreme_bars, count(*) FILTER (volume < 0) AS negative_volume_bars,
        count(*) FILTER (trade_date - previous_date > 5) AS gap_count,
-       nonpositive_bars + extreme_bars + negative_volume_bars + gap_count = 0 AS is_valid, bar_count < 50 AS short_history
+       nonpositive_bars + extreme_bars + negative_volume_bars + gap_count = 0 AS is_valid,
+       bar_count < 50 AS short_history
 FROM (SELECT DISTINCT ticker FROM daily_bars) LEFT JOIN ({_with_previous_date(CLEAN_BARS)}) USING (ticker)
 GROUP BY ticker
 """
@@ -109,7 +111,7 @@ UNION ALL SELECT ticker, column_name || '_outliers', count(*) FROM ({OUTLIERS_IQ
 RECENT_QUALITY = f"""
 SELECT ticker, total_rows AS rows_analyzed, null_cells, 100 * null_cells / (15 * total_rows) AS null_percentage,
        outlier_cells, ohlc_valid, ranges_valid, quality_score, IF(quality_score > 80 + 1e-9, 'pass', 'fail') AS verdict
-FROM ({_scored(newest_served(100), (*BAR_VALUES, *MONITORED, "created_at", "updated_at", "adj_close"), "DECIMAL(24, 4)")})
+FROM ({_scored(newest_served(100), _SERVED_VALUES, "DECIMAL(24, 4)")})
 """
 
 _SHOWN = ("ticker", "trade_date", "close_price", "daily_return", "rsi_14", "updated_at")

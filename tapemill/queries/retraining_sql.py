@@ -12,14 +12,17 @@ FROM stock_features ANTI JOIN ticker_config USING (ticker)
 
 RETRAIN_GATES = f"""
 SELECT ticker, coalesce(bool_or(requires_approval), false) AS requires_approval,
-       max(triggered_at) FILTER (status = 'pending') AS last_pending_at, {hours_since("last_pending_at")} AS hours_since,
-       hours_since IS NULL OR hours_since >= 6 AS cooldown_clear, IF(cooldown_clear, 0, 6 - hours_since) AS hours_remaining
+       max(triggered_at) FILTER (status = 'pending') AS last_pending_at,
+       {hours_since("last_pending_at")} AS hours_since,
+       hours_since IS NULL OR hours_since >= 6 AS cooldown_clear,
+       IF(cooldown_clear, 0, 6 - hours_since) AS hours_remaining
 FROM ticker_config FULL JOIN retraining_jobs USING (ticker) GROUP BY ticker
 """
 
 RETRAIN_DECISIONS = f"""
 SELECT ticker, severity, drifted_features,
-       CASE WHEN requires_approval THEN 'needs_approval' WHEN hours_since < 6 THEN 'cooldown' ELSE 'trigger' END AS decision,
+       CASE WHEN requires_approval THEN 'needs_approval' WHEN hours_since < 6 THEN 'cooldown'
+            ELSE 'trigger' END AS decision,
        last_pending_at, IF(decision = 'cooldown', 6 - hours_since, NULL) AS hours_remaining
 FROM ({drift_sql.TICKER_DRIFT_SUMMARY}) LEFT JOIN ({RETRAIN_GATES}) USING (ticker)
 """

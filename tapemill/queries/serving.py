@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapemill.columns import DAILY_KEY
 from tapemill.operators import lookups, market
-from tapemill.operators.constraints import CheckedFeatures
+from tapemill.operators.constraints import rejected_rows, sync_preview
 from tapemill.plans.sync import sync_features
 from tapemill.queries.common import NOW, TODAY, served, snapshot
 from tapemill.settings import HISTORY_START
@@ -27,13 +27,13 @@ def serving_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of what that sync would do. Nothing is written."""
-    return CheckedFeatures.of(snapshot(spark, data_dir, "current")).preview(served(spark, data_dir))
+    return sync_preview(snapshot(spark, data_dir, "current"), served(spark, data_dir))
 
 
 def sync_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the feature rows that the serving table refuses, and list the rules that each breaks."""
     quarantine = Lake.scratch(spark).quarantine
-    quarantine.replace(CheckedFeatures.of(snapshot(spark, data_dir, "current")).rejected)
+    quarantine.replace(rejected_rows(snapshot(spark, data_dir, "current")))
     return quarantine.read().select("row_id", *DAILY_KEY, "violations")
 
 

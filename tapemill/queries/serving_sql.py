@@ -47,7 +47,8 @@ SELECT count(*) AS total_records, count(*) FILTER (violations = '') AS success_c
        count(*) FILTER (violations != '') AS error_count,
        count(DISTINCT (ticker, trade_date)) FILTER (violations = '' AND known IS NULL) AS insert_count,
        count(DISTINCT (ticker, trade_date)) FILTER (violations = '' AND known) AS update_count,
-       success_count - insert_count - update_count AS superseded_count, ceil(total_records / 1000)::BIGINT AS batch_count
+       success_count - insert_count - update_count AS superseded_count,
+       ceil(total_records / 1000)::BIGINT AS batch_count
 FROM ({checked(CURRENT)})
 LEFT JOIN (SELECT ticker, trade_date, true AS known FROM stock_features) USING (ticker, trade_date)
 """
@@ -100,7 +101,9 @@ SELECT {_QUOTE}, row_number() OVER (PARTITION BY trade_date ORDER BY daily_retur
 FROM stock_features WHERE daily_return IS NOT NULL QUALIFY rank_no <= 10
 """
 
-TOP_PERFORMERS = f"SELECT * FROM ({TOP_PERFORMERS_BY_DAY}) WHERE trade_date = (SELECT max(trade_date) FROM stock_features)"
+TOP_PERFORMERS = f"""
+SELECT * FROM ({TOP_PERFORMERS_BY_DAY}) WHERE trade_date = (SELECT max(trade_date) FROM stock_features)
+"""
 
 RSI_SCREEN = f"""
 SELECT {_QUOTE}, IF(rsi_14 <= 30, 'oversold', 'overbought') AS rsi_zone,
@@ -117,7 +120,8 @@ TICKER_RANGE_FUNCTION = """
 SELECT * EXCLUDE (created_at, updated_at, adj_close),
        row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC)::INT AS row_no
 FROM stock_features
-WHERE ticker IN (SELECT ticker FROM ticker_config WHERE is_critical) AND trade_date BETWEEN '2025-10-01' AND '2025-12-15'
+WHERE ticker IN (SELECT ticker FROM ticker_config WHERE is_critical)
+  AND trade_date BETWEEN '2025-10-01' AND '2025-12-15'
 """
 
 DAILY_MARKET_SUMMARY = """

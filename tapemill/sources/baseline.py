@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.columns import FEATURES
+from tapemill.schemas import ddl
 from tapemill.sources import files
-from tapemill.sources.schemas import ddl
 
 logger = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ database then moves it into the target one batch at a time. No row passes throug
 import logging
 import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -94,13 +94,8 @@ class Database:
                 total_rows = self._stage(hashed, staging, batch_rows)
                 _transact(connection, _index(staging))
                 batches = math.ceil(total_rows / batch_rows)
-                loaded_rows = failed_batches = 0
-                for batch in range(batches):
-                    try:
-                        loaded_rows += _transact(connection, *_move(staging, table, hashed.columns, key, batch, batches))
-                    except Py4JJavaError as error:
-                        failed_batches += 1
-                        logger.error("Batch %d of %d failed: %s", batch + 1, batches, error.java_exception.getMessage())
+                moves = (_move(staging, table, hashed.columns, key, batch, batches) for batch in range(batches))
+                loaded_rows, failed_batches = _apply_batches(connection, moves)
             finally:
                 _transact(connection, f"DROP TABLE {staging}")
         report = LoadReport(total_rows, loaded_rows, batches, failed_batches)
@@ -144,6 +139,18 @@ def _transact(connection: JavaObject, *statements: str) -> int:
         cursor.close()
 
 
+def _apply_batches(connection: JavaObject, batches: Iterable[Sequence[str]]) -> tuple[int, int]:
+    """Run each batch's statements; return the number of rows loaded and of batches refused."""
+    loaded_rows = failed_batches = 0
+    for number, statements in enumerate(batches, 1):
+        try:
+            loaded_rows += _transact(connection, *statements)
+        except Py4JJavaError as error:
+            failed_batches += 1
+            logger.error("Batch %d failed: %s", number, error.java_exception.getMessage())
+    return loaded_rows, failed_batches
+
+
 def _has_table(connection: JavaObject, table: str) -> bool:
     try:
         _transact(connection, f"SELECT 1 FROM {table} WHERE 1 = 0")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.sources.schemas import INPUT_TABLES, Schema, ddl
+from tapemill.schemas import INPUT_TABLES, Schema, ddl
 
 
 def input_path(data_dir: str, name: str) -> str:

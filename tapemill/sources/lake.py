@@ -8,8 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tapemill import schemas
 from tapemill.columns import DAILY_KEY, INTRADAY_KEY
-from tapemill.sources import schemas
 from tapemill.sources.inputs import input_path
 from tapemill.sources.table import Period, Table
 from tapemill.workspace import scratch_folder

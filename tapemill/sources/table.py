@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tapemill.operators.keyed import absent_from
 from tapemill.operators.layouts import add_absent_columns
+from tapemill.schemas import Schema, ddl
 from tapemill.sources import files
 from tapemill.sources.inputs import no_rows
-from tapemill.sources.schemas import Schema, ddl
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -113,8 +113,9 @@ class Table:
             return self.replace(rows)
         periods = None
         if changes is not None and (changed := self.periods_of(changes)):
-            periods = [period for period in map(self.period.of_folder, self.version().folders) if period >= min(changed)]
-            rows = self.period.label_rows(rows).where(F.col(self.period.name) >= min(changed)).drop(self.period.name)
+            earliest = min(changed)
+            periods = [period for period in map(self.period.of_folder, self.version().folders) if period >= earliest]
+            rows = self.period.label_rows(rows).where(F.col(self.period.name) >= earliest).drop(self.period.name)
 
         def change(stored: DataFrame) -> DataFrame:
             return stored.join(groups, groups.columns, "left_anti").unionByName(rows, allowMissingColumns=True)

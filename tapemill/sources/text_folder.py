@@ -12,9 +12,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.schemas import RAW_FILES
 from tapemill.sources import files
 from tapemill.sources.inputs import no_rows
-from tapemill.sources.schemas import RAW_FILES
 
 # The code travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tapemill.columns import BAR_VALUES, DAILY_KEY, INTRADAY_KEY
 from tapemill.operators.bars import newest_daily_bars, newest_intraday_bars, timed_intraday_bars, with_finite_prices
 from tapemill.operators.layouts import COLUMN_ALIASES
+from tapemill.schemas import DAILY_BARS, ddl
 from tapemill.sources.inputs import no_rows
-from tapemill.sources.schemas import DAILY_BARS, ddl
 from tapemill.workspace import materialize
 
 # The code travels with the task, so executors need not have the package installed.

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tapemill.sources.schemas import Schema, ddl
+from tapemill.schemas import Schema, ddl
 from tapemill.workspace import scratch_folder
 
 BatchJob = Callable[[DataFrame, int], object]

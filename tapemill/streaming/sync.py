@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.columns import DAILY_KEY
-from tapemill.operators.constraints import CheckedFeatures, upsert_served
+from tapemill.operators.constraints import accepted_rows, rejected_rows
 from tapemill.plans.monitor import MonitorReport, run_monitor
 from tapemill.plans.runs import together
+from tapemill.plans.sync import serve
 from tapemill.settings import DriftPolicy
 from tapemill.sources.lake import Lake
 from tapemill.streaming.arrivals import start
@@ -38,15 +39,15 @@ class StreamingSync:
         kept, rejected = together(
             lake.spark,
             lambda: lake.streamed_features.append(batch, label),
-            lambda: lake.streamed_quarantine.append(CheckedFeatures.of(batch).rejected, label),
+            lambda: lake.streamed_quarantine.append(rejected_rows(batch), label),
         )
         if kept.written_rows == rejected.written_rows:
             return
         # An earlier batch may hold a newer version of a row, so winners are chosen among all kept rows.
         years = lake.streamed_features.periods_of(batch)
-        winners = CheckedFeatures.of(lake.streamed_features.read(years)).accepted
+        winners = accepted_rows(lake.streamed_features.read(years))
         touched = winners.join(batch.select(*DAILY_KEY).distinct(), list(DAILY_KEY), "left_semi")
-        lake.serving.update(lambda served: upsert_served(served, touched, self.clock()), years)
+        serve(lake, touched, self.clock(), years)
         try:
             self.monitor(label)
         except Exception:
@@ -54,4 +55,5 @@ class StreamingSync:
 
     def monitor(self, name: str) -> MonitorReport:
         """Run the monitor, once per name, on all rows streamed so far: unrounded, and rejected or not."""
-        return run_monitor(self.lake, self.baseline, self.lake.streamed_features.read(), self.clock(), self.policy, name)
+        streamed = self.lake.streamed_features.read()
+        return run_monitor(self.lake, self.baseline, streamed, self.clock(), self.policy, name)

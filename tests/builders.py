@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapemill.columns import PRICES
-from tapemill.sources.schemas import Schema, ddl
+from tapemill.schemas import Schema, ddl
 
 NOW = datetime(2026, 1, 1, tzinfo=UTC)
 NAN, INF = float("nan"), float("inf")
@@ -62,7 +62,8 @@ def zigzag(count: int) -> list[float]:
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples."""
     found = frame.select(*(columns or frame.columns)).toArrow()
-    return [tuple(row.values()) for row in found.sort_by([(name, "ascending") for name in found.column_names]).to_pylist()]
+    ordered = found.sort_by([(name, "ascending") for name in found.column_names])
+    return [tuple(row.values()) for row in ordered.to_pylist()]
 
 
 def by_key(frame: DataFrame, key: str, value: str) -> dict:

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tapemill.sources.schemas import INPUT_TABLES
+from tapemill.schemas import INPUT_TABLES
 
 RELATIVE_TOLERANCE = 1e-9
 

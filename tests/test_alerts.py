@@ -9,10 +9,10 @@ from tapemill.operators import alerts
 from tapemill.operators.cooldown import replay_cooldown
 from tapemill.plans import upkeep
 from tapemill.plans.monitor import run_monitor
+from tapemill.schemas import ALERTS, CALLS, DAILY_BARS
 from tapemill.settings import DriftPolicy
 from tapemill.sources.inputs import input_path
 from tapemill.sources.lake import Lake
-from tapemill.sources.schemas import ALERTS, CALLS, DAILY_BARS
 from tests.builders import NOW, by_key, hours_ago, numbered, rows, series, table
 
 CLOSES = DriftPolicy(features=["close_price"])
@@ -50,7 +50,7 @@ def test_a_retried_run_appends_nothing_but_earlier_alerts_suppress_nothing(spark
 
 
 def test_model_health_counts_from_exactly_a_day_ago(spark):
-    log = alert_log(spark, [alert("A", hours_ago(24)), alert("A", hours_ago(24)), alert("B", hours_ago(24.1)), alert("C", None)])
+    log = alert_log(spark, [alert("A", hours_ago(24))] * 2 + [alert("B", hours_ago(24.1)), alert("C", None)])
     status = alerts.model_health(log, table(spark, {"ticker": "string"}, [("D",)]), NOW)
     assert rows(status, "ticker", "alert_count", "model_status", "latest_alert_id") == [
         ("A", 2, "drifted", 1),
@@ -59,8 +59,8 @@ def test_model_health_counts_from_exactly_a_day_ago(spark):
 
 
 def test_the_feed_puts_unknown_times_last(spark):
-    log = alert_log(spark, [alert("A", None), alert("A", hours_ago(2)), alert("B", NOW), alert("A", NOW, feature="macd")])
-    assert by_key(alerts.feed(log, ticker="A"), "row_no", "alert_id") == {1: 4, 2: 2, 3: 1}
+    records = [alert("A", None), alert("A", hours_ago(2)), alert("B", NOW), alert("A", NOW, feature="macd")]
+    assert by_key(alerts.feed(alert_log(spark, records), ticker="A"), "row_no", "alert_id") == {1: 4, 2: 2, 3: 1}
 
 
 def test_acknowledging_closes_only_open_alerts_and_only_once(spark, lake):
@@ -82,7 +82,8 @@ def test_alerts_of_a_busy_ticker_find_their_first_later_call(spark, tiny_segment
     generator = random.Random(7)
     times = [None, *(hours_ago(generator.randrange(100)) for _ in range(300))]
     calls = [(call_id, "A", "acknowledge", hours_ago(generator.choice([10, 11, 50, 90]))) for call_id in range(12)]
-    matches = alerts.match_acknowledgements(alert_log(spark, [alert("A", at) for at in times]), table(spark, CALLS, calls))
+    log = alert_log(spark, [alert("A", at) for at in times])
+    matches = alerts.match_acknowledgements(log, table(spark, CALLS, calls))
 
     expected = {}
     for alert_id, detected_at in enumerate(times, 1):
@@ -119,4 +120,5 @@ def test_a_migration_fills_only_the_rows_that_lacked_the_columns(spark, tmp_path
     lake = Lake(spark, str(tmp_path / "lake"), adopt_from=str(tmp_path))
     lake.alerts.append(alert_log(spark, [alert("NEW", NOW, acknowledged=None, severity="LOW")]))
     assert [upkeep.add_columns(lake.alerts, upkeep.ADDED_ALERT_COLUMNS) for _ in range(2)] == [1, 0]
-    assert rows(lake.alerts.read(), "ticker", "severity", "acknowledged") == [("NEW", "LOW", None), ("OLD", None, False)]
+    migrated = rows(lake.alerts.read(), "ticker", "severity", "acknowledged")
+    assert migrated == [("NEW", "LOW", None), ("OLD", None, False)]

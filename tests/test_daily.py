@@ -8,8 +8,8 @@ import pytest
 from tapemill.operators.bars import clean_daily_bars
 from tapemill.operators.currency import convert_to_rupees
 from tapemill.plans import daily, exports, features
+from tapemill.schemas import DAILY_ARRIVALS, DAILY_BARS, FX_RATES, RAW_FILES
 from tapemill.settings import Indicators, Settings
-from tapemill.sources.schemas import DAILY_ARRIVALS, DAILY_BARS, FX_RATES, RAW_FILES
 from tapemill.sources.vendor import ClientVendor, FeedVendor, download_daily, download_rates
 from tests.builders import NAN, NOW, bar, by_key, day, hours_ago, numbered, rows, series, table, zigzag
 from tests.compare import assert_same
@@ -88,7 +88,7 @@ def test_rates_come_from_the_vendor_too(spark):
 def test_dollar_bars_take_the_rate_in_force_or_borrow_their_first(spark):
     rates = table(spark, FX_RATES, [(day(2), 80.0), (day(4), 90.0), (day(5), NAN), (day(6), None)])
     days = {"US": [0, 5, 400], "a.ns": [3], "EARLY": [1], "A.NS": [3], "B.BO": [3]}
-    bars = table(spark, DAILY_BARS, [bar(ticker, number, 2.0) for ticker, numbers in days.items() for number in numbers])
+    bars = table(spark, DAILY_BARS, [bar(ticker, n, 2.0) for ticker, numbers in days.items() for n in numbers])
     assert rows(convert_to_rupees(bars, rates), "ticker", "close_price", "volume", "currency", "fx_rate") == [
         ("A.NS", 2, 100, "INR", None),
         ("B.BO", 2, 100, "INR", None),
@@ -118,7 +118,8 @@ def test_a_run_that_stopped_half_way_finishes_on_retry(lake, sources, monkeypatc
         patch.setattr(daily, "daily_features", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             daily.refresh(lake, sources, NOW, SHORT)
-    assert daily.refresh(lake, sources, NOW, SHORT) == daily.RunReport(processed_count=2, failed_count=1, feature_rows=9)
+    report = daily.refresh(lake, sources, NOW, SHORT)
+    assert report == daily.RunReport(processed_count=2, failed_count=1, feature_rows=9)
     assert rows(lake.run_log.read(), "ticker", "succeeded", "row_count") == [
         ("GONE", False, 0),
         ("M&M.NS", True, 4),
@@ -138,8 +139,8 @@ def test_cleaning_warns_without_removing_and_replaces_only_its_tickers(spark, la
     files = [raw_file("A.NS", {0: 0, 9: 1}, hours_ago(25)), ("EMPTY_raw.csv", hours_ago(24), "")]
     daily.clean_files(lake, table(spark, RAW_FILES, files), sources.rates, NOW)
     assert rows(lake.clean_bars.read(), "ticker", "close_price") == [("A.NS", 0), ("A.NS", 1), ("UNTOUCHED", 9)]
-    expected = ["close_not_positive", "gap_count", "nonpositive_bars", "open_not_positive", "short_history", "stale_file"]
-    assert rows(lake.quality_warnings.read()) == [("A.NS", warning, 1) for warning in expected]
+    of_bars = ["close_not_positive", "gap_count", "nonpositive_bars", "open_not_positive", "short_history"]
+    assert rows(lake.quality_warnings.read()) == [("A.NS", warning, 1) for warning in (*of_bars, "stale_file")]
 
 
 @pytest.mark.parametrize(
@@ -160,7 +161,8 @@ def test_restating_equals_a_full_rebuild(spark, lake, corrections):
 def test_an_overruling_batch_wins_even_with_lower_ids_and_twice(spark, lake):
     features.store_arrivals(lake, arrivals(spark, series("A", [1, 1]), first_id=100))
     batch = arrivals(spark, series("A", [NAN, 2], first_day=1))
-    assert by_key(features.overwrite_bars(lake, batch), "trade_date", "change_type") == {day(1): "replaced", day(2): "inserted"}
+    changes = by_key(features.overwrite_bars(lake, batch), "trade_date", "change_type")
+    assert changes == {day(1): "replaced", day(2): "inserted"}
     features.overwrite_bars(lake, batch)
     assert by_key(lake.vendor_bars.read(), "trade_date", "close_price") == {day(0): 1, day(1): None, day(2): 2}
 

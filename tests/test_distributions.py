@@ -16,9 +16,9 @@ from tapemill.operators import drift
 from tapemill.operators.distributions import compare_distributions
 from tapemill.operators.moments import moment_drift, split_half_drift
 from tapemill.operators.zscores import ZScoreWindows, latest_zscores, zscore_history
+from tapemill.schemas import DAILY_BARS, SERVING
 from tapemill.settings import DriftPolicy
-from tapemill.sources.schemas import DAILY_BARS, SERVING
-from tests.builders import INF, NAN, by_key, rows, series, table
+from tests.builders import INF, NAN, bar, by_key, rows, series, table
 
 SIDES = {"ticker": "string", "is_baseline": "boolean", "x": "double"}
 ONLY_X = DriftPolicy(features=["x"])
@@ -96,8 +96,8 @@ def test_known_pairs_of_samples(spark):
         "too few": (base, [*range(29), NAN]),
     }
     tests = drift.feature_drift(sides(spark, samples), ONLY_X)
-    found = {name: rest for name, *rest in rows(tests, "ticker", "statistic", "p_value", "psi", "drift_score", "drifted")}
-    assert found == {
+    found = rows(tests, "ticker", "statistic", "p_value", "psi", "drift_score", "drifted")
+    assert {name: rest for name, *rest in found} == {
         "same": [0, 1, 0, 0, False],
         "nudged": pytest.approx([0.125, 0.918805, 0.697277, 0.356836, True], rel=1e-5),
         "shifted": pytest.approx([0.3, 0.0541411, 2.070254, 0.962101, True], rel=1e-5),
@@ -165,7 +165,7 @@ def test_the_odd_bar_goes_to_the_newer_half(spark):
 
 def test_a_z_score_of_exactly_two_is_detected_with_low_confidence(spark):
     readings = {"EDGE": [49, 50, 51, 52], "FLAT": [50, 50, 50, 90], "HOLE": [49, 50, 51, None], "SHORT": [1, 2, 3]}
-    records = [{**row, "rsi_14": row["close_price"]} for name, values in readings.items() for row in series(name, values)]
+    records = [bar(name, n, 1, rsi_14=value) for name, values in readings.items() for n, value in enumerate(values)]
     served, windows = table(spark, SERVING, records), ZScoreWindows(baseline_rows=3, current_rows=1)
     expected = [("EDGE", 2, "detected"), ("FLAT", 0, "normal"), ("HOLE", 0, "normal")]
     latest = rows(latest_zscores(served, windows), "ticker", "z_score", "drift_status", "confidence")

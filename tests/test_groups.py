@@ -86,6 +86,7 @@ def test_null_is_a_key_value_when_looking_for_absent_rows(spark):
 @pytest.mark.parametrize("taken", [[], [5, 9_000], [-3, 2**63 - 2_000]])
 def test_new_ids_are_unused_and_do_not_depend_on_partitioning(spark, taken):
     log = table(spark, {"entry": "bigint"}, [(entry,) for entry in taken])
-    first, again = (by_key(with_new_ids(spark.range(0, 9_000, 1, parts), ["id"], log, "entry"), "id", "entry") for parts in (1, 5))
+    layouts = (spark.range(9_000, numPartitions=count) for count in (1, 5))
+    first, again = (by_key(with_new_ids(frame, ["id"], log, "entry"), "id", "entry") for frame in layouts)
     assert first == again
     assert len({*first.values(), *taken} - {None}) == 9_000 + len(taken)

@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 
 from tapemill.operators.indicators import daily_features, daily_indicators, intraday_features, smooth_recent_closes
+from tapemill.schemas import DAILY_BARS, INTRADAY_BARS, SERVING
 from tapemill.settings import Indicators
-from tapemill.sources.schemas import DAILY_BARS, INTRADAY_BARS, SERVING
 from tests.builders import by_key, in_order, series, table, zigzag
 
 

@@ -7,10 +7,10 @@ import pytest
 
 from tapemill import cli
 from tapemill.plans import daily, nightly
+from tapemill.schemas import DAILY_ARRIVALS, DAILY_BARS, FX_RATES, INTRADAY_ARRIVALS
 from tapemill.settings import Settings, load_settings
 from tapemill.sources.inputs import input_path
 from tapemill.sources.lake import Lake
-from tapemill.sources.schemas import DAILY_ARRIVALS, DAILY_BARS, FX_RATES, INTRADAY_ARRIVALS
 from tests.builders import NOW, bar, by_key, day, numbered, rows, series, table, zigzag
 
 

@@ -11,7 +11,7 @@ from tapemill.operators.bars import newest_intraday_bars
 from tapemill.operators.layouts import consolidate, modeller_names
 from tapemill.plans.daily import filed_bars
 from tapemill.plans.exports import export_csv_files
-from tapemill.sources.schemas import DAILY_BARS, RAW_FILES
+from tapemill.schemas import DAILY_BARS, RAW_FILES
 from tapemill.sources.text_folder import read_text_folder, write_text_folder
 from tests.builders import NOW, bar, by_key, day, rows, table
 from tests.compare import assert_same
@@ -50,7 +50,8 @@ def test_each_file_is_read_by_its_own_header(spark):
         "_raw.csv": "Date,Close\n2025-01-01,1",
         "C_raw.csv.bak": "Date,Close\n2025-01-01,1",
     }
-    assert rows(csv_files.parse_lines(files(spark, texts)), "ticker", "line_no", "close_price", "volume", "adj_close") == [
+    lines = csv_files.parse_lines(files(spark, texts))
+    assert rows(lines, "ticker", "line_no", "close_price", "volume", "adj_close") == [
         ("A", 2, 2, 5, None),
         ("A", 4, None, 6, None),
         ("B", 2, 4, None, 3),
@@ -111,7 +112,8 @@ def test_only_text_and_non_zero_integers_identify_a_job(spark):
         '{"id": 123456789012345678901234}': "123456789012345678901234",
     }
     expected |= dict.fromkeys(['{"id": 1.5}', '{"id": 12.0}', '{"id": true}', '{"id": [1]}', '{"data": {"id": 1}}'])
-    expected |= dict.fromkeys(['{"ID": 1}', '[{"id": 1}]', "{'id': 1}", '{"id": 1} ok', '{"id": 1, "s": "cut', "", None])
+    expected |= dict.fromkeys(['{"ID": 1}', '[{"id": 1}]', "{'id': 1}", '{"id": 1} ok'])
+    expected |= dict.fromkeys(['{"id": 1, "s": "cut', "", None])
     assert parsed(spark, lambda body: json_identifier(body, "job_id", "id"), expected) == expected
 
 

@@ -6,8 +6,8 @@ import pytest
 
 from tapemill.columns import FEATURES
 from tapemill.operators import health, quality
+from tapemill.schemas import ALERTS, DAILY_BARS, RUN_LOG, SERVING
 from tapemill.settings import QualityPolicy
-from tapemill.sources.schemas import ALERTS, DAILY_BARS, RUN_LOG, SERVING
 from tests.builders import INF, NOW, bar, by_key, day, hours_ago, rows, series, table
 
 FILLED = {**dict.fromkeys(FEATURES, 1), "created_at": NOW, "updated_at": NOW}
@@ -33,7 +33,8 @@ def test_incomplete_bars_open_gaps_but_their_ticker_is_still_reported(spark):
 
 
 def test_a_constant_column_has_no_outliers_unless_one_value_differs(spark):
-    bars = table(spark, DAILY_BARS, series("FLAT", [0.1] * 20) + series("SPIKE", [0.1] * 19 + [0.2]) + series("ONE", [1]))
+    records = series("FLAT", [0.1] * 20) + series("SPIKE", [0.1] * 19 + [0.2]) + series("ONE", [1])
+    bars = table(spark, DAILY_BARS, records)
     for outliers in (quality.iqr_outliers(bars), quality.zscore_outliers(bars)):
         assert rows(outliers, "ticker", "cell_value") == [("SPIKE", 0.2)] * 4
 
@@ -45,7 +46,7 @@ def test_a_price_exactly_on_a_fence_is_no_outlier(spark):
 
 
 def test_a_score_of_exactly_eighty_fails_and_yet_is_green(spark):
-    served = table(spark, SERVING, series("BARE", [1, 1, 1], **FILLED) + series("FULL", [1, 1, 1], **FILLED, adj_close=1))
+    served = table(spark, SERVING, series("BARE", [1] * 3, **FILLED) + series("FULL", [1] * 3, **FILLED, adj_close=1))
     assert rows(quality.recent_quality(served), "quality_score", "verdict") == [(80, "fail"), (100, "pass")]
     tickers = table(spark, {"ticker": "string"}, [("BARE",), ("NONE",)])
     board = health.health_board(tickers, served, table(spark, ALERTS, []), NOW)
@@ -86,9 +87,10 @@ def test_the_release_gate(spark, extra, dropped, passed):
 
 
 def test_health_scores_at_their_thresholds_and_with_a_failing_store(spark):
-    ages = {"A": 0.99, "B": 1, "C": 24}
-    served = table(spark, SERVING, [bar(name, 0, 1, updated_at=hours_ago(age)) for name, age in ages.items()] + [bar("D", 0, 1)])
-    assert by_key(health.health_scores(served, served, NOW), "ticker", "health_score") == {"A": 100, "B": 80, "C": 60, "D": 50}
+    updates = {"A": hours_ago(0.99), "B": hours_ago(1), "C": hours_ago(24), "D": None}
+    served = table(spark, SERVING, [bar(name, 0, 1, updated_at=moment) for name, moment in updates.items()])
+    scores = by_key(health.health_scores(served, served, NOW), "ticker", "health_score")
+    assert scores == {"A": 100, "B": 80, "C": 60, "D": 50}
     failing = health.health_scores(served, served, NOW, store_ok=False)
     assert by_key(failing, "health_score", "health_band") == {70: "yellow", 50: "yellow", 30: "red", 20: "red"}
 

@@ -9,11 +9,12 @@ from tapemill.operators import models
 from tapemill.operators.constraints import JOB_RULES, POLICY_RULES, enforce
 from tapemill.plans import retraining, training, upkeep
 from tapemill.queries import retraining as queries
+from tapemill.schemas import ALERTS, CALLS, JOBS, POLICIES, SERVING
 from tapemill.settings import RetrainPolicy, Settings
-from tapemill.sources.schemas import ALERTS, CALLS, JOBS, POLICIES, SERVING
 from tests.builders import NOW, bar, by_key, day, hours_ago, rows, series, table
 
 AUTOMATIC = RetrainPolicy(automatic=True)
+CALM = {"sma_20": 1, "sma_50": 1, "rsi_14": 50, "macd": 0, "volatility": 0.01}
 
 
 @pytest.fixture
@@ -71,7 +72,8 @@ def test_overlapping_batches_of_calls_are_recorded_once(spark, lake):
     accepted = {"call_id": 1, "call_type": "auto_retrain", "outcome": "success", "response_body": '{"id": 5}'}
     unanswered = {"call_id": 2, "call_type": "manual_retrain", "response_body": '{"id": 6}'}
     for batch in ([accepted, accepted], [accepted, unanswered]):
-        retraining.record_calls(lake, table(spark, CALLS, [{**call, "ticker": "A", "called_at": NOW} for call in batch]))
+        calls = [{**call, "ticker": "A", "called_at": NOW} for call in batch]
+        retraining.record_calls(lake, table(spark, CALLS, calls))
     assert rows(lake.jobs.read(), "call_id", "status", "ml_job_id") == [(1, "pending", "5"), (2, "failed", None)]
     assert len(by_key(lake.jobs.read(), "job_id", "call_id")) == 2
     assert rows(lake.requests.read(), "call_id", "reason") == [(2, "manual_api_request")]
@@ -85,7 +87,8 @@ def test_seeding_leaves_existing_policies_alone(spark, gated):
 
 
 def test_a_policy_change_touches_only_its_columns(spark, gated):
-    upkeep.update_policies(gated, table(spark, {"ticker": "string", "is_critical": "boolean"}, [("ASK", True), ("NEW", True)]), NOW)
+    changes = table(spark, {"ticker": "string", "is_critical": "boolean"}, [("ASK", True), ("NEW", True)])
+    upkeep.update_policies(gated, changes, NOW)
     assert rows(gated.policies.read(), "ticker", "is_critical", "requires_approval", "created_at", "updated_at") == [
         ("ASK", True, True, None, NOW),
         ("DUE", None, None, None, None),
@@ -97,8 +100,9 @@ def test_rows_that_break_a_check_fail_the_job_and_nulls_pass(spark):
     assert enforce(table(spark, JOBS, [{"status": None}, {"status": "running"}]), JOB_RULES).count() == 2
     with pytest.raises(Exception, match="valid_status"):
         enforce(table(spark, JOBS, [{"status": "Pending"}]), JOB_RULES).count()
+    policies = table(spark, POLICIES, [{"drift_threshold": 1, "min_retrain_interval_hours": -1}])
     with pytest.raises(Exception, match="valid_drift_threshold,valid_interval"):
-        enforce(table(spark, POLICIES, [{"drift_threshold": 1, "min_retrain_interval_hours": -1}]), POLICY_RULES).count()
+        enforce(policies, POLICY_RULES).count()
 
 
 def persistent_returns(ticker, persistence, count, seed):
@@ -106,7 +110,7 @@ def persistent_returns(ticker, persistence, count, seed):
     generator, value, records = np.random.default_rng(seed), 0.0, []
     for number in range(count):
         value = round(persistence * value + generator.normal(0, 0.01), 6)
-        records.append(bar(ticker, number, 1, daily_return=value, sma_20=1, sma_50=1, rsi_14=50, macd=0, volatility=0.01))
+        records.append(bar(ticker, number, 1, daily_return=value, **CALM))
     return records
 
 

@@ -6,11 +6,11 @@ import pytest
 
 from tapemill.columns import DAILY_KEY
 from tapemill.operators import lookups, market
-from tapemill.operators.constraints import CheckedFeatures
+from tapemill.operators.constraints import accepted_rows, rejected_rows
 from tapemill.plans.sync import sync_features
+from tapemill.schemas import FEATURE_SNAPSHOTS, SERVING
 from tapemill.sources import catalog
 from tapemill.sources.database import Database
-from tapemill.sources.schemas import FEATURE_SNAPSHOTS, SERVING
 from tests.builders import INF, NAN, NOW, bar, by_key, day, hours_ago, in_order, numbered, rows, series, table
 from tests.compare import assert_same
 
@@ -21,7 +21,7 @@ def dataset(spark, records):
 
 def test_values_are_cast_as_their_shortest_text(spark):
     record = bar("A", 0, 102.675, volume=1286852.9, macd=-0.00005, rsi_14=100.004, volatility=NAN)
-    accepted = CheckedFeatures.of(dataset(spark, [record])).accepted
+    accepted = accepted_rows(dataset(spark, [record]))
     assert rows(accepted, "close_price", "volume", "macd", "rsi_14", "volatility") == [
         (Decimal("102.68"), 1286852, Decimal("-0.0001"), 100, None)
     ]
@@ -35,7 +35,7 @@ def test_a_rejected_row_names_every_rule_it_breaks(spark):
         bar("A", 0, 1.0, trade_date=None),
         bar("X" * 20, 0, 1.0, high_price=0.996, low_price=None, volume=-0.9),
     ]
-    assert by_key(CheckedFeatures.of(dataset(spark, records)).rejected, "row_id", "violations") == {
+    assert by_key(rejected_rows(dataset(spark, records)), "row_id", "violations") == {
         1: "ticker_length,overflow,valid_ohlc,valid_rsi,positive_volume",
         2: "overflow",
         3: "overflow",
@@ -78,9 +78,12 @@ def test_a_mirror_goes_on_after_a_refused_batch(spark):
 
 
 def test_the_snapshot_falls_back_on_the_dataset_while_nothing_is_served(spark):
-    features = dataset(spark, [bar("A", 0, 1.0), bar("B", 1, 2.0), bar("B", 1, NAN), bar("B", 0, 3.0), bar("C", 0, 4.0)])
-    snapshot = lookups.latest_snapshot(table(spark, SERVING, []), features, limit=2)
-    assert rows(snapshot, "row_no", "ticker", "close_price", "origin") == [(1, "B", None, "dataset"), (2, "A", 1, "dataset")]
+    records = [bar("A", 0, 1.0), bar("B", 1, 2.0), bar("B", 1, NAN), bar("B", 0, 3.0), bar("C", 0, 4.0)]
+    snapshot = lookups.latest_snapshot(table(spark, SERVING, []), dataset(spark, records), limit=2)
+    assert rows(snapshot, "row_no", "ticker", "close_price", "origin") == [
+        (1, "B", None, "dataset"),
+        (2, "A", 1, "dataset"),
+    ]
 
 
 def test_pages_neither_overlap_nor_skip(spark):
@@ -131,7 +134,8 @@ def test_statistics_of_degenerate_tickers(spark):
 
 
 def test_histogram_edges_are_exact(spark):
-    served = table(spark, SERVING, [bar("A", n, 7, daily_return=value) for n, value in enumerate([0.1, 0.3, 0.4, None])])
+    returns = [0.1, 0.3, 0.4, None]
+    served = table(spark, SERVING, [bar("A", n, 7, daily_return=value) for n, value in enumerate(returns)])
     counts = market.histograms(served, {"daily_return": 3, "close_price": 5, "macd": 5})
     assert rows(counts, "feature", "bin_no", "value_count") == [
         ("close_price", 1, 4),

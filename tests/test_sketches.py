@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from tapemill.operators import sketches
 from tapemill.operators.ticks import bad_prints
 from tapemill.queries import drift, drift_sql, ingest, live, live_sql
+from tapemill.schemas import TICKS
 from tapemill.settings import DriftPolicy
-from tapemill.sources.schemas import TICKS
 from tests.builders import INF, NAN, NOW, by_key, rows, table
 from tests.compare import run_sql
 from tests.test_distributions import largest_gap
@@ -79,7 +79,8 @@ def test_a_census_is_close_and_ignores_repeats(spark):
 
 
 def test_bad_prints_are_counted_exactly_against_the_estimated_fences(spark):
-    prices = {"BUSY": np.random.default_rng(6).standard_cauchy(20_000), "FLAT": np.array([5.0] * 9 + [0]), "ONE": np.ones(1)}
+    wild = np.random.default_rng(6).standard_cauchy(20_000)
+    prices = {"BUSY": wild, "FLAT": np.array([5.0] * 9 + [0]), "ONE": np.ones(1)}
     polls = [(ticker, price) for ticker, values in prices.items() for price in (*values, None, NAN)] + [("DEAD", INF)]
     ticks = [(tick_id, ticker, NOW, price) for tick_id, (ticker, price) in enumerate(polls)]
     found = rows(bad_prints(table(spark, TICKS, ticks + ticks[::2])))
@@ -109,9 +110,11 @@ def test_the_drift_estimates_on_the_sample_tables(spark, data_dir):
 
 
 def test_the_counting_estimates_on_the_sample_tables(spark, data_dir):
-    months = "SELECT date_trunc('month', trade_date)::DATE, count(DISTINCT (ticker, trade_date)) FROM daily_bars GROUP BY 1"
+    months = """SELECT date_trunc('month', trade_date)::DATE, count(DISTINCT (ticker, trade_date))
+                FROM daily_bars GROUP BY 1"""
     bars = dict(zip(*run_sql(months, data_dir).to_pydict().values()))
-    assert by_key(ingest.feed_census_approx(spark, data_dir), "month_start", "bar_estimate") == pytest.approx(bars, rel=0.05)
+    estimates = by_key(ingest.feed_census_approx(spark, data_dir), "month_start", "bar_estimate")
+    assert estimates == pytest.approx(bars, rel=0.05)
 
     ticks = run_sql(f"SELECT ticker, count(*) FROM ({live_sql.PRICED_TICKS}) GROUP BY 1", data_dir)
     counted = by_key(live.tick_outliers_approx(spark, data_dir), "ticker", "tick_count")

@@ -13,8 +13,8 @@ from tapemill.operators import ticks as tick_operators
 from tapemill.operators.bars import complete_bars, newest_intraday_bars, timed_intraday_bars
 from tapemill.operators.indicators import intraday_features
 from tapemill.plans.intraday import run_intraday
+from tapemill.schemas import ALERTS, FEATURE_SNAPSHOTS, INTRADAY_ARRIVALS, TICKS
 from tapemill.settings import DriftPolicy
-from tapemill.sources.schemas import ALERTS, FEATURE_SNAPSHOTS, INTRADAY_ARRIVALS, TICKS
 from tapemill.streaming import arrivals, sync, ticks
 from tapemill.streaming.health import follow_model_health
 from tapemill.streaming.intraday import follow_intraday
@@ -71,7 +71,8 @@ def tick(tick_id, second, price, ticker="A"):
 
 
 def intraday_bar(arrival_id, minute, price, ticker="A", interval="1m"):
-    return arrival_id, ticker, interval, f"{day(minute // 5)} 10:{minute:02}:00+05:30", price, price, price, price, 1, NOW
+    bar_time = f"{day(minute // 5)} 10:{minute:02}:00+05:30"
+    return arrival_id, ticker, interval, bar_time, price, price, price, price, 1, NOW
 
 
 def test_the_buffer_keeps_the_newest_ticks_by_time(lake, deliver):
@@ -121,7 +122,7 @@ def test_an_alert_counts_in_four_checks_however_late(lake, deliver):
 
 def test_streamed_corrections_give_the_features_of_a_full_build(spark, lake, deliver):
     prices = list(enumerate(zigzag(40)))
-    first = [intraday_bar(base + n, n, price, ticker) for base, ticker in ((100, "A"), (200, "B")) for n, price in prices]
+    first = [intraday_bar(base + n, n, price, name) for base, name in ((100, "A"), (200, "B")) for n, price in prices]
     corrections = [intraday_bar(300, 27, 500.0), intraday_bar(301, 30, None), intraday_bar(1, 33, 9.0), first[35]]
     for batch in (first, corrections):
         follow_intraday(lake, deliver(INTRADAY_ARRIVALS, batch)).awaitTermination()
