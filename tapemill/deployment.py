@@ -8,11 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill import files
 from tapemill.operators.layouts import standardize
 from tapemill.plans.daily import Sources
 from tapemill.schemas import INPUT_TABLES
 from tapemill.settings import Settings
-from tapemill.sources import files
 from tapemill.sources.baseline import load_baseline
 from tapemill.sources.inputs import input_path, no_rows, read_input
 from tapemill.sources.lake import Lake
@@ -32,7 +32,8 @@ class Deployment:
     @cached_property
     def lake(self) -> Lake:
         """The stored tables."""
-        return Lake(self.spark, self.settings.folders.lake, adopt_from=self.settings.folders.inputs)
+        folders = self.settings.folders
+        return Lake(self.spark, folders.lake, adopt_from=folders.inputs, daily_split=self.settings.daily_split)
 
     @cached_property
     def tickers(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few file operations that Spark has no API for, on whichever file system a path names."""
 
+import uuid
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
@@ -17,13 +18,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def create_folder(spark: SparkSession, path: str) -> str:
-    """Make a folder that does not exist yet and return its fully qualified name."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same from any working folder and to any library."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that does not exist yet."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
-    return system.makeQualified(location).toString()
+
+
+def create_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a uniquely named folder, which alone is removed again when the application ends, and return its path."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
 
 
 def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:

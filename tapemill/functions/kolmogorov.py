@@ -48,18 +48,22 @@ def _share_of_straying_paths(statistics: np.ndarray, larger: np.ndarray, smaller
 
     An interleaving is a lattice path (Hodges, 1958). After ``step`` values, ``strayed[j, test]``
     is the share of paths with ``j`` values of the smaller sample that have reached the statistic.
-    Shares, unlike path counts, cannot overflow, and all tests advance together.
+    Shares, unlike path counts, cannot overflow. All tests advance together, and only the band around the
+    diagonal is updated: beyond it every path has strayed.
     """
     total = larger + smaller
     reach = np.rint(statistics * larger * smaller).astype(np.int64)
     taken = np.arange(smaller.max() + 1)[:, None]
     level = taken * total
-    strayed = np.zeros(level.shape)
+    strayed = np.where((taken > 0) | (reach == 0), 1.0, 0.0)
+    slopes, half_width = smaller / total, (reach / total).max() + 2
+    lowest_slope, highest_slope = slopes.min(), slopes.max()
     result = np.empty(len(total))
     for step in range(1, total.max() + 1):
-        from_smaller = np.minimum(taken[1:] / step, 1.0)
-        strayed[1:] = from_smaller * strayed[:-1] + (1.0 - from_smaller) * strayed[1:]
-        strayed[np.abs(level - step * smaller) >= reach] = 1.0
+        band = slice(max(0, int(step * lowest_slope - half_width)), int(step * highest_slope + half_width))
+        shares, from_smaller = strayed[band], np.minimum(taken[band][1:] / step, 1.0)
+        shares[1:] = from_smaller * shares[:-1] + (1.0 - from_smaller) * shares[1:]
+        shares[np.abs(level[band] - step * smaller) >= reach] = 1.0
         ending = np.flatnonzero(total == step)
         result[ending] = strayed[smaller[ending], ending]
     return result

@@ -131,8 +131,12 @@ def _warn(lake: Lake, bars: DataFrame, ticker_files: DataFrame, now: datetime, p
 
 
 def _log_run(lake: Lake, outcomes: DataFrame, name: str, started_at: datetime) -> RunReport:
+    """Log each ticker's outcome, in place of any earlier attempt of the same run."""
     times = {"run_id": F.lit(name), "started_at": F.lit(started_at), "finished_at": F.lit(datetime.now(UTC))}
-    logged = lake.run_log.read_written(lake.run_log.append(outcomes.withColumns(times), label=name))
+    log, entries, is_this_run = lake.run_log, outcomes.withColumns(times), F.col("run_id") == name
+    days = log.periods_of(lake.spark.range(1).withColumns(times))
+    version = log.update(lambda stored: stored.where(~is_this_run).unionByName(entries), days)
+    logged = log.read_written(version).where(is_this_run)
     report = RunReport(*health.run_summary(logged).select("processed_count", "failed_count", "feature_rows").first())
     logger.info("Daily run %s: %s", name, report)
     return report

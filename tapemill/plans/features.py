@@ -63,7 +63,7 @@ def restate_features(lake: Lake, arrivals: DataFrame, rates: DataFrame, settings
     """Apply new, late and corrected bars, so that the feature dataset equals a full rebuild.
 
     A correction moves every later smoothed value, so each touched ticker is recomputed from its whole
-    history; only the years from the earliest change on are rewritten. Returns each touched ticker's
+    history; only the periods from the earliest change on are rewritten. Returns each touched ticker's
     ``restate_from``, the date of its earliest arrival.
     """
     store_arrivals(lake, arrivals)

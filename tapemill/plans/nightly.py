@@ -39,7 +39,7 @@ class Stages:
 
 @dataclass
 class NightlyReport:
-    """The rows that each stage left behind, empty for a stage that did not run, and the stages that failed."""
+    """The serving table, the rows that each stage produced (none if it did not run), and the stages that failed."""
 
     outputs: dict[str, DataFrame]
     failed_stages: list[str] = field(default_factory=list)
@@ -75,7 +75,7 @@ def run_nightly(
     The workflow stops if the build processes no ticker. After any stop, run it again with the same
     ``now``: every stage then ends in the same state, and no row or alert is doubled.
     """
-    report = NightlyReport(dict.fromkeys(MEASURES, lake.spark.range(0)))
+    report = NightlyReport(dict.fromkeys(MEASURES, lake.spark.range(0)) | {"serving_rows": lake.serving.read()})
     if stages.build and stages.intraday:
         fetched = sources.vendor.intraday_bars(sources.tickers, stages.intraday, intraday.DEFAULT_PERIOD_DAYS)
         intraday.run_intraday(lake, fetched, policy=settings.quality)

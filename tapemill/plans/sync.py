@@ -31,9 +31,9 @@ class SyncReport:
         return self.accepted_rows > 0 and not self.dry_run
 
 
-def serve(lake: Lake, accepted: DataFrame, now: datetime, years: Collection[str] | None = None) -> None:
-    """Upsert checked rows, rewriting only the given years of the serving table if the rows lie within them."""
-    lake.serving.update(lambda served: upsert_served(served, accepted, now), years)
+def serve(lake: Lake, accepted: DataFrame, now: datetime, periods: Collection[str] | None = None) -> None:
+    """Upsert checked rows, rewriting only the given periods of the serving table if the rows lie within them."""
+    lake.serving.update(lambda served: upsert_served(served, accepted, now), periods)
 
 
 def sync_features(lake: Lake, dataset: DataFrame, now: datetime, dry_run: bool = False) -> SyncReport:

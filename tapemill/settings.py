@@ -96,6 +96,7 @@ class Settings:
     end_date: date | None = None
     vendor_client: str | None = None
     notify: bool = False
+    daily_split: str = "month"
     folders: Folders = Folders()
     indicators: Indicators = DAILY_INDICATORS
     quality: QualityPolicy = QualityPolicy()

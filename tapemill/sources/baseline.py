@@ -5,9 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapemill import files
 from tapemill.columns import FEATURES
 from tapemill.schemas import ddl
-from tapemill.sources import files
 
 logger = logging.getLogger(__name__)
 

@@ -20,6 +20,12 @@ def _utc_day(instant: str) -> str:
 
 
 TRADE_YEAR = Period("trade_year", "lpad(string(year(trade_date)), 4, '0')")
+DAILY_SPLITS = {
+    "year": TRADE_YEAR,
+    "month": Period("month", "trunc(trade_date, 'month')"),
+    "day": Period("day", "trade_date"),
+}
+RUN_DAY = Period("day", "nullif(regexp_extract(run_id, '[0-9]{8}', 0), '')")
 BAR_WEEK = Period("bar_week", "trunc(date(bar_ts), 'week')")
 TICK_DAY = Period("day", _utc_day("ts"))
 BAR_DAY = Period("day", _utc_day("bar_start"))
@@ -31,11 +37,15 @@ class Lake:
     """The stored tables of one deployment.
 
     With ``adopt_from``, the serving table, the logs and the policies start out as the input tables of
-    the same name in that folder, without being copied.
+    the same name in that folder, without being copied. ``daily_split`` is the span of one folder of a
+    daily table: the shorter it is, the less a merge rewrites and the more files a full build makes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, adopt_from: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, adopt_from: str | None = None, daily_split: str = "year"
+    ) -> None:
         self.spark, self.root = spark, root
+        by_date = DAILY_SPLITS[daily_split]
 
         def table(
             name: str, schema: schemas.Schema | None = None, period: Period | None = None, sort_by: Sequence[str] = ()
@@ -43,22 +53,22 @@ class Lake:
             origin = input_path(adopt_from, name) if adopt_from and name in schemas.INPUT_TABLES else None
             return Table(spark, f"{root}/{name}", schema, period, sort_by, origin)
 
-        self.vendor_bars = table("vendor_bars", schemas.VENDOR_BARS, TRADE_YEAR, DAILY_KEY)
-        self.raw_bars = table("raw_bars", {**schemas.DAILY_BARS, "origin": "string"}, TRADE_YEAR, DAILY_KEY)
-        self.clean_bars = table("clean_bars", None, TRADE_YEAR, DAILY_KEY)
-        self.features = table("features", None, TRADE_YEAR, DAILY_KEY)
+        self.vendor_bars = table("vendor_bars", schemas.VENDOR_BARS, by_date, DAILY_KEY)
+        self.raw_bars = table("raw_bars", {**schemas.DAILY_BARS, "origin": "string"}, by_date, DAILY_KEY)
+        self.clean_bars = table("clean_bars", None, by_date, DAILY_KEY)
+        self.features = table("features", None, by_date, DAILY_KEY)
         self.quality_warnings = table("quality_warnings")
         self.drift_warnings = table("drift_warnings")
-        self.run_log = table("run_log", schemas.RUN_LOG)
+        self.run_log = table("run_log", schemas.RUN_LOG, RUN_DAY)
 
         self.intraday_raw = table("intraday/raw_bars", schemas.INTRADAY_BARS, BAR_WEEK, INTRADAY_KEY)
         self.intraday_clean = table("intraday/clean_bars", None, BAR_WEEK, INTRADAY_KEY)
         self.intraday_features = table("intraday/features", None, BAR_WEEK, INTRADAY_KEY)
         self.intraday_warnings = table("intraday/quality_warnings")
 
-        self.serving = table("stock_features", schemas.SERVING, TRADE_YEAR, DAILY_KEY)
+        self.serving = table("stock_features", schemas.SERVING, by_date, DAILY_KEY)
         self.quarantine = table("quarantine")
-        self.streamed_features = table("live/features", schemas.FEATURE_SNAPSHOTS, TRADE_YEAR)
+        self.streamed_features = table("live/features", schemas.FEATURE_SNAPSHOTS, by_date)
         self.streamed_quarantine = table("live/quarantine")
 
         self.alerts = table("model_health_alerts", schemas.ALERTS, ALERT_MONTH)

@@ -9,15 +9,16 @@ is ever deleted or overwritten, and a table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill import files
 from tapemill.operators.keyed import absent_from
 from tapemill.operators.layouts import add_absent_columns
 from tapemill.schemas import Schema, ddl
-from tapemill.sources import files
 from tapemill.sources.inputs import no_rows
 
 Change = Callable[[DataFrame], DataFrame]
@@ -50,6 +51,10 @@ class Version:
     written: Sequence[str] = ()
     written_rows: int = 0
 
+    def with_paths(self, convert: Callable[[str], str]) -> "Version":
+        """The same version with each folder's path spelled another way."""
+        return replace(self, folders=list(map(convert, self.folders)), written=list(map(convert, self.written)))
+
 
 @dataclass(frozen=True)
 class Table:
@@ -70,8 +75,9 @@ class Table:
         """The current version."""
         if found := self._find_version("*.json"):
             return found
-        adopted = [self.origin] if self.origin and files.exists(self.spark, self.origin) else []
-        return Version(0, self.schema, adopted)
+        if self.origin and files.exists(self.spark, self.origin):
+            return Version(0, self.schema, [files.qualified(self.spark, self.origin)])
+        return Version(0, self.schema)
 
     def exists(self) -> bool:
         """Whether the table has been written or adopted."""
@@ -124,10 +130,11 @@ class Table:
 
     def swap(self, base: Version, folders: Collection[str], rows: DataFrame) -> Version:
         """Replace some folders of a version with ``rows``. Fails if the table has changed since."""
-        return self._publish(self._write(rows, base, [folder for folder in base.folders if folder not in folders]))
+        return self._publish(self._write(rows, base, kept=sorted(set(base.folders).difference(folders))))
 
     def append(self, rows: DataFrame, label: str | None = None) -> Version:
         """Add rows. An append with the ``label`` of an earlier one is a retry, and returns that one instead."""
+        label = label and quote(label, safe="")
         if label and (earlier := self._find_version(f"*@{label}.json")):
             return earlier
         base = self.version()
@@ -191,12 +198,17 @@ class Table:
         if self._find_version(f"{number}*.json"):
             raise RuntimeError(f"Another writer changed {self.path}; nothing was lost, run this job again")
         name = f"{number}@{label}" if label else number
-        files.publish_text(self.spark, f"{self.path}/_versions/{name}.json", json.dumps(asdict(version), indent=1))
+        # The table's own folders are listed relative to it, so that it can be moved or copied.
+        relative = version.with_paths(lambda folder: folder.removeprefix(f"{self.path}/"))
+        files.publish_text(self.spark, f"{self.path}/_versions/{name}.json", json.dumps(asdict(relative), indent=1))
         return version
 
     def _find_version(self, pattern: str) -> Version | None:
         newest = next(files.names_descending(self.spark, f"{self.path}/_versions", pattern), None)
-        return newest and Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{newest}")))
+        if newest is None:
+            return None
+        stored = Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{newest}")))
+        return stored.with_paths(lambda folder: folder if ":/" in folder else f"{self.path}/{folder}")
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill import files
 from tapemill.schemas import RAW_FILES
-from tapemill.sources import files
 from tapemill.sources.inputs import no_rows
 
 # The code travels with the task, so executors need not have the package installed.
@@ -43,8 +43,9 @@ def write_text_folder(named_texts: DataFrame, folder: str) -> int:
     Spark's own writers cannot name a file. Each file appears whole, and a retried task writes it anew.
     A ``modified_at`` column becomes the file's time on a mounted file system.
     """
-    target = files.create_folder(named_texts.sparkSession, folder)
-    address = quote(target, safe=":/@").replace("s3a://", "s3://", 1)
+    spark = named_texts.sparkSession
+    files.create_folder(spark, folder)
+    address = quote(files.qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(address)

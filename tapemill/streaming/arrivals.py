@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.schemas import Schema, ddl
-from tapemill.workspace import scratch_folder
+from tapemill.workspace import temporary_folder
 
 BatchJob = Callable[[DataFrame, int], object]
 
@@ -23,8 +23,8 @@ def read_arrivals(spark: SparkSession, folder: str, schema: Schema, files_per_ba
 
 def replay(history: DataFrame, batches: int = 3) -> DataFrame:
     """Stored rows as a stream of about ``batches`` batches, to backfill a streaming job."""
-    spark, folder = history.sparkSession, scratch_folder(history.sparkSession, "replay")
-    history.write.option("maxRecordsPerFile", math.ceil(history.count() / batches)).parquet(folder)
+    spark, folder = history.sparkSession, temporary_folder(history.sparkSession, "replay")
+    history.write.mode("append").option("maxRecordsPerFile", math.ceil(history.count() / batches)).parquet(folder)
     file_count = len(spark.read.schema(history.schema).parquet(folder).inputFiles())
     return read_arrivals(spark, folder, dict(history.dtypes), max(1, file_count // batches))
 

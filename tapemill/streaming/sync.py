@@ -44,10 +44,10 @@ class StreamingSync:
         if kept.written_rows == rejected.written_rows:
             return
         # An earlier batch may hold a newer version of a row, so winners are chosen among all kept rows.
-        years = lake.streamed_features.periods_of(batch)
-        winners = accepted_rows(lake.streamed_features.read(years))
+        periods = lake.streamed_features.periods_of(batch)
+        winners = accepted_rows(lake.streamed_features.read(periods))
         touched = winners.join(batch.select(*DAILY_KEY).distinct(), list(DAILY_KEY), "left_semi")
-        serve(lake, touched, self.clock(), years)
+        serve(lake, touched, self.clock(), periods)
         try:
             self.monitor(label)
         except Exception:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapemill import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,12 +27,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
+    """An unused path in the shared folder, for the output of a one-off run."""
     return f"{shared_folder(spark)}/tapemill/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder that lasts until the application ends."""
+    return files.create_temporary_folder(spark, f"{shared_folder(spark)}/tapemill", purpose)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return them without their lineage."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    """Compute ``rows`` once into the shared folder and return them without their lineage.
+
+    Unlike a checkpoint, the copy is columnar and has a known size, which Spark needs to choose a join.
+    """
+    path = temporary_folder(rows.sparkSession, purpose)
+    rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

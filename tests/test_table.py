@@ -1,5 +1,7 @@
 """Stored tables change all at once or not at all, and only where they have to."""
 
+import shutil
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from tapemill.columns import DAILY_KEY
 from tapemill.operators.keyed import upsert
 from tapemill.sources.baseline import freeze_baseline, load_baseline
-from tapemill.sources.lake import TRADE_YEAR
+from tapemill.sources.lake import DAILY_SPLITS, TRADE_YEAR
 from tapemill.sources.table import Table, read_dataset
 from tapemill.workspace import shared_folder
 from tests.builders import day, rows, table
@@ -80,6 +82,14 @@ def test_adopted_data_is_read_but_never_changed(spark, tmp_path):
     assert rows(read_dataset(spark, origin)) == [LAST_YEAR, THIS_YEAR]
 
 
+def test_a_copy_of_a_table_stands_alone_and_can_be_split_more_finely(spark, stored, tmp_path):
+    copy = replace(stored, path=str(shutil.copytree(stored.path, tmp_path / "copy")), period=DAILY_SPLITS["month"])
+    assert all(folder.startswith(copy.path) for folder in copy.version().folders)
+    folders = copy.update(lambda old: old, {"2025-01-01"}).folders
+    assert sorted(map(copy.period.of_folder, folders)) == ["2024-12-01", "2025-01-01"]
+    assert rows(copy.read()) == [LAST_YEAR, THIS_YEAR]
+
+
 def test_a_missing_dataset_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_dataset(spark, str(tmp_path / "nowhere"))
