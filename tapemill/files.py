@@ -32,13 +32,22 @@ def create_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
-    """Make a uniquely named folder, which alone is removed again when the application ends, and return its path."""
-    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder that is removed on request, or else when the application ends.
+
+    This is the only thing that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapemill.columns import INTRADAY_SERIES
 from tapemill.functions.numeric import quotient
 from tapemill.operators.decay import Decay, memory, with_decayed_sums
-from tapemill.operators.groups import BySize, CutGroups, OrderedGroups
+from tapemill.operators.groups import OrderedGroups, over_groups
 from tapemill.operators.keyed import top_per_group
 from tapemill.settings import DAILY_INDICATORS, INTRADAY_INDICATORS, Indicators
 
@@ -31,15 +31,7 @@ def intraday_features(
     bars: DataFrame, indicators: Indicators = INTRADAY_INDICATORS, only: DataFrame | None = None
 ) -> DataFrame:
     """The feature rows of each ticker and interval, or ``only`` those listed. Windows run across sessions."""
-    keys, order = list(INTRADAY_SERIES), ["bar_ts"]
-
-    def chosen(rows: DataFrame) -> DataFrame:
-        return rows if only is None else rows.join(only, keys, "left_semi")
-
-    features = BySize.split(bars, keys).apply(
-        lambda small: add_indicators(OrderedGroups(chosen(small), keys, order), indicators).to_frame(),
-        lambda large: add_indicators(CutGroups.of(chosen(large), keys, order), indicators).to_frame(),
-    )
+    features = over_groups(bars, INTRADAY_SERIES, ["bar_ts"], lambda series: add_indicators(series, indicators), only)
     return features.dropna(subset=indicators.columns)
 
 

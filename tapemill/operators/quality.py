@@ -171,7 +171,7 @@ def column_profile(bars: DataFrame) -> DataFrame:
     return columns.selectExpr("ticker", "column_name", "null_counts[column_name] AS null_count", "outlier_count")
 
 
-def warnings(bars: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
+def cleaning_warnings(bars: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
     """One ``(ticker, warning, occurrences)`` row for each thing that is wrong with a ticker's clean bars."""
     counted = profile(bars.select(*DAILY_KEY, *BAR_VALUES)).selectExpr(
         "*",

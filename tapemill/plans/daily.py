@@ -119,7 +119,7 @@ def refresh(lake: Lake, sources: Sources, now: datetime, settings: Settings = Se
     features, _ = together(
         lake.spark,
         write_layers,
-        lambda: publish_warnings(lake.quality_warnings, quality.warnings(bars, settings.quality)),
+        lambda: publish_warnings(lake.quality_warnings, quality.cleaning_warnings(bars, settings.quality)),
     )
     return _log_run(lake, health.ticker_outcomes(tickers, raw, features), run_id(now), started_at)
 
@@ -127,7 +127,7 @@ def refresh(lake: Lake, sources: Sources, now: datetime, settings: Settings = Se
 def _warn(lake: Lake, bars: DataFrame, ticker_files: DataFrame, now: datetime, policy: QualityPolicy) -> None:
     ages = health.file_freshness(ticker_files, ticker_files, now, policy.max_file_age_hours)
     stale = ages.where("status = 'stale'").selectExpr("ticker", "'stale_file' AS warning", "1L AS occurrences")
-    publish_warnings(lake.quality_warnings, quality.warnings(bars, policy).unionByName(stale))
+    publish_warnings(lake.quality_warnings, quality.cleaning_warnings(bars, policy).unionByName(stale))
 
 
 def _log_run(lake: Lake, outcomes: DataFrame, name: str, started_at: datetime) -> RunReport:

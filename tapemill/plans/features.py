@@ -55,7 +55,7 @@ def build_features(lake: Lake, arrivals: DataFrame, rates: DataFrame, settings:
     together(
         lake.spark,
         lambda: lake.features.replace(rupee_features(bars, rates, settings.indicators)),
-        lambda: publish_warnings(lake.quality_warnings, quality.warnings(bars, settings.quality)),
+        lambda: publish_warnings(lake.quality_warnings, quality.cleaning_warnings(bars, settings.quality)),
     )
 
 

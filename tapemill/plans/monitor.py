@@ -51,13 +51,15 @@ def _monitor(
 ) -> MonitorReport:
     if obstacle := _obstacle(baseline, current):
         return MonitorReport(obstacle, no_rows(lake.spark, ALERTS))
-    sides = drift.monitored_sides(baseline, current, policy)
-    found = drift.as_alerts(drift.drifted_features(drift.feature_drift(sides, policy)), now, policy)
-    logged = lake.alerts.append(with_new_ids(found, ["ticker", "feature"], lake.alerts.read(), "alert_id"), name)
+    logged = lake.alerts.appended(name)
+    if logged is None:
+        sides = drift.monitored_sides(baseline, current, policy)
+        found = drift.as_alerts(drift.drifted_features(drift.feature_drift(sides, policy)), now, policy)
+        logged = lake.alerts.append(with_new_ids(found, ["ticker", "feature"], lake.alerts.read(), "alert_id"), name)
+        if not logged.written_rows and drift.common_tickers(sides).isEmpty():
+            return MonitorReport("no_common_tickers", no_rows(lake.spark, ALERTS))
     alerts = lake.alerts.read_written(logged)
-    if logged.written_rows:
-        return MonitorReport("ok", alerts, logged.written_rows, alerts.select("ticker").distinct().count())
-    return MonitorReport("no_common_tickers" if drift.common_tickers(sides).isEmpty() else "ok", alerts)
+    return MonitorReport("ok", alerts, logged.written_rows, alerts.select("ticker").distinct().count())
 
 
 def _obstacle(baseline: DataFrame | None, current: DataFrame | None) -> str | None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future
+from contextvars import copy_context
 from datetime import UTC, datetime
 from typing import Any
 
@@ -27,7 +28,7 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
             outcome.set_exception(error)
 
     outcomes = [Future() for _ in steps]
-    threads = [InheritableThread(run, args=pair, session=spark) for pair in zip(steps, outcomes)]
+    threads = [InheritableThread(copy_context().run, args=(run, *pair), session=spark) for pair in zip(steps, outcomes)]
     for thread in threads:
         thread.start()
     for thread in threads:

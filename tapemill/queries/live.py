@@ -67,7 +67,7 @@ def stream_sync_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, what is served and what has drifted once the current dataset has streamed in."""
     sync = StreamingSync(Lake.scratch(spark, adopt_from=data_dir), snapshot(spark, data_dir, "baseline"), lambda: NOW)
     sync.follow(replay(snapshot(spark, data_dir, "current"))).awaitTermination()
-    drifted = drift.drifted_tickers(sync.monitor("closing").alerts).select("ticker", "drifted_count", "severity")
+    drifted = drift.drifted_tickers(sync.monitor().alerts).select("ticker", "drifted_count", "severity")
     tickers = (
         sync.lake.serving.read()
         .groupBy("ticker")

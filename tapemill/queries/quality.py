@@ -60,7 +60,7 @@ def quality_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warnings that a build raises about each ticker's clean bars, with how often each applies."""
-    return quality.warnings(clean_bars(spark, data_dir))
+    return quality.cleaning_warnings(clean_bars(spark, data_dir))
 
 
 def recent_quality(spark: SparkSession, data_dir: str) -> DataFrame:

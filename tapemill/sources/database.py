@@ -7,8 +7,8 @@ database then moves it into the target one batch at a time. No row passes throug
 import logging
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
@@ -88,16 +88,16 @@ class Database:
         staging = f"staging_{uuid.uuid4().hex}"
         with self._connect() as connection:
             if not _has_table(connection, table):
-                _transact(connection, f"CREATE TABLE {table} ({layout}, PRIMARY KEY ({_listed(key)}))", _index(table))
-            _transact(connection, f"CREATE TABLE {staging} ({layout})")
+                _execute(connection, f"CREATE TABLE {table} ({layout}, PRIMARY KEY ({_listed(key)}))", _index(table))
+            _execute(connection, f"CREATE TABLE {staging} ({layout})")
             try:
                 total_rows = self._stage(hashed, staging, batch_rows)
-                _transact(connection, _index(staging))
+                _execute(connection, _index(staging))
                 batches = math.ceil(total_rows / batch_rows)
-                moves = (_move(staging, table, hashed.columns, key, batch, batches) for batch in range(batches))
-                loaded_rows, failed_batches = _apply_batches(connection, moves)
+                move = _move_statements(staging, table, hashed.columns, key)
+                loaded_rows, failed_batches = _apply_batches(connection, move, batches)
             finally:
-                _transact(connection, f"DROP TABLE {staging}")
+                _execute(connection, f"DROP TABLE {staging}")
         report = LoadReport(total_rows, loaded_rows, batches, failed_batches)
         logger.info("Loaded %s: %s", table, report)
         return report
@@ -123,37 +123,44 @@ class Database:
             connection.close()
 
 
-def _transact(connection: JavaObject, *statements: str) -> int:
-    """Run statements as one transaction and return the number of rows that the last one changed."""
-    cursor = connection.createStatement()
+@contextmanager
+def _transaction(connection: JavaObject) -> Iterator[None]:
     try:
-        for statement in statements:
-            cursor.execute(statement)
-        changed = cursor.getUpdateCount()
+        yield
         connection.commit()
-        return changed
     except Py4JJavaError:
         connection.rollback()
         raise
-    finally:
-        cursor.close()
 
 
-def _apply_batches(connection: JavaObject, batches: Iterable[Sequence[str]]) -> tuple[int, int]:
-    """Run each batch's statements; return the number of rows loaded and of batches refused."""
+def _execute(connection: JavaObject, *statements: str) -> None:
+    with _transaction(connection), closing(connection.createStatement()) as cursor:
+        for statement in statements:
+            cursor.execute(statement)
+
+
+def _apply_batches(connection: JavaObject, statements: Sequence[str], batches: int) -> tuple[int, int]:
+    """Run the statements on each range of key hashes; return the rows loaded and the batches refused."""
     loaded_rows = failed_batches = 0
-    for number, statements in enumerate(batches, 1):
-        try:
-            loaded_rows += _transact(connection, *statements)
-        except Py4JJavaError as error:
-            failed_batches += 1
-            logger.error("Batch %d failed: %s", number, error.java_exception.getMessage())
+    with ExitStack() as open_statements:
+        prepared = [open_statements.enter_context(closing(connection.prepareStatement(sql))) for sql in statements]
+        for batch in range(batches):
+            try:
+                with _transaction(connection):
+                    for statement in prepared:
+                        statement.setLong(1, batch * _HASH_RANGE // batches)
+                        statement.setLong(2, (batch + 1) * _HASH_RANGE // batches)
+                        inserted = statement.executeUpdate()
+                loaded_rows += inserted
+            except Py4JJavaError as error:
+                failed_batches += 1
+                logger.error("Batch %d of %d failed: %s", batch + 1, batches, error.java_exception.getMessage())
     return loaded_rows, failed_batches
 
 
 def _has_table(connection: JavaObject, table: str) -> bool:
     try:
-        _transact(connection, f"SELECT 1 FROM {table} WHERE 1 = 0")
+        _execute(connection, f"SELECT 1 FROM {table} WHERE 1 = 0")
     except Py4JJavaError:
         return False
     return True
@@ -167,10 +174,9 @@ def _index(table: str) -> str:
     return f'CREATE INDEX {table.rpartition(".")[2]}_by_hash ON {table} ("{_KEY_HASH}")'
 
 
-def _move(staging: str, table: str, columns: Sequence[str], key: Sequence[str], batch: int, batches: int) -> list[str]:
+def _move_statements(staging: str, table: str, columns: Sequence[str], key: Sequence[str]) -> list[str]:
     """The statements that apply one batch. DISTINCT undoes any rows that a retried task staged twice."""
-    low, high = batch * _HASH_RANGE // batches, (batch + 1) * _HASH_RANGE // batches
-    in_batch = f'"{_KEY_HASH}" >= {low} AND "{_KEY_HASH}" < {high}'
+    in_batch = f'"{_KEY_HASH}" >= ? AND "{_KEY_HASH}" < ?'
     same_key = " AND ".join(f'{staging}."{name}" = {table}."{name}"' for name in key)
     return [
         f"DELETE FROM {table} WHERE {in_batch} AND EXISTS (SELECT 1 FROM {staging} WHERE {same_key})",

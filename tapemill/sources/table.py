@@ -134,13 +134,16 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> Version:
         """Add rows. An append with the ``label`` of an earlier one is a retry, and returns that one instead."""
-        label = label and quote(label, safe="")
-        if label and (earlier := self._find_version(f"*@{label}.json")):
+        if label and (earlier := self.appended(label)):
             return earlier
         base = self.version()
         version = self._write(rows, base, base.folders)
         return self._publish(version, label if version.written_rows else None)
 
+    def appended(self, label: str) -> Version | None:
+        """The append that added rows under a label, if there was one."""
+        return self._find_version(f"*@{quote(label, safe='')}.json")
+
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> Version:
         """Add the rows whose key is not stored yet."""
         return self.append(absent_from(rows, self.read(), key) if self.exists() else rows)
@@ -197,7 +200,7 @@ class Table:
         number = f"{version.number:08d}"
         if self._find_version(f"{number}*.json"):
             raise RuntimeError(f"Another writer changed {self.path}; nothing was lost, run this job again")
-        name = f"{number}@{label}" if label else number
+        name = f"{number}@{quote(label, safe='')}" if label else number
         # The table's own folders are listed relative to it, so that it can be moved or copied.
         relative = version.with_paths(lambda folder: folder.removeprefix(f"{self.path}/"))
         files.publish_text(self.spark, f"{self.path}/_versions/{name}.json", json.dumps(asdict(relative), indent=1))

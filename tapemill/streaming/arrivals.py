@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.schemas import Schema, ddl
-from tapemill.workspace import temporary_folder
+from tapemill.workspace import temporary_folder, temporary_scope
 
 BatchJob = Callable[[DataFrame, int], object]
 
@@ -33,4 +33,4 @@ def start(stream: DataFrame, job: BatchJob, checkpoint: str, every: str | None,
     """Run ``job`` on each batch: at an interval such as '1 minute' or, without one, until caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(job).trigger(**trigger).start()
+    return writer.foreachBatch(temporary_scope()(job)).trigger(**trigger).start()

@@ -1,11 +1,12 @@
 """Streaming feature rows into the serving table, with the drift monitor after every batch."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.columns import DAILY_KEY
@@ -43,17 +44,21 @@ class StreamingSync:
         )
         if kept.written_rows == rejected.written_rows:
             return
-        # An earlier batch may hold a newer version of a row, so winners are chosen among all kept rows.
         periods = lake.streamed_features.periods_of(batch)
-        winners = accepted_rows(lake.streamed_features.read(periods))
-        touched = winners.join(batch.select(*DAILY_KEY).distinct(), list(DAILY_KEY), "left_semi")
-        serve(lake, touched, self.clock(), periods)
+        serve(lake, accepted_rows(batch.join(self._winning_ids(periods), "row_id", "left_semi")), self.clock(), periods)
         try:
-            self.monitor(label)
+            self.monitor()
         except Exception:
             logger.exception("The drift monitor failed after %s; the sync stands", label)
 
-    def monitor(self, name: str) -> MonitorReport:
-        """Run the monitor, once per name, on all rows streamed so far: unrounded, and rejected or not."""
-        streamed = self.lake.streamed_features.read()
-        return run_monitor(self.lake, self.baseline, streamed, self.clock(), self.policy, name)
+    def monitor(self) -> MonitorReport:
+        """Run the monitor on all rows streamed so far, unrounded and rejected or not. The same rows alert once."""
+        streamed = self.lake.streamed_features
+        name = f"streamed-{streamed.version().number}"
+        return run_monitor(self.lake, self.baseline, streamed.read(), self.clock(), self.policy, name)
+
+    def _winning_ids(self, periods: Collection[str] | None) -> DataFrame:
+        """The highest accepted row id of each key so far, which an earlier batch may hold."""
+        kept = self.lake.streamed_features.read(periods).select(*DAILY_KEY, "row_id")
+        accepted = kept.join(self.lake.streamed_quarantine.read(), "row_id", "left_anti")
+        return accepted.groupBy(*DAILY_KEY).agg(F.max("row_id").alias("row_id"))

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill import files
+from tapemill.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("temporary_scope", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -32,8 +37,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared folder that lasts until the application ends."""
-    return files.create_temporary_folder(spark, f"{shared_folder(spark)}/tapemill", purpose)
+    """A new folder in the shared one, which lasts as long as the application or the enclosing scope."""
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/tapemill", purpose)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def temporary_scope() -> Iterator[None]:
+    """Remove the temporary folders made inside the block when it ends, so that a stream does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

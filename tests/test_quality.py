@@ -58,7 +58,8 @@ def test_a_score_of_exactly_eighty_fails_and_yet_is_green(spark):
 
 def test_price_order_warnings_can_be_switched_off(spark):
     bars = table(spark, DAILY_BARS, [bar("A", 0, 2.0, high_price=1.0)])
-    assert rows(quality.warnings(bars, QualityPolicy(check_price_order=False)), "warning") == [("short_history",)]
+    warnings = quality.cleaning_warnings(bars, QualityPolicy(check_price_order=False))
+    assert rows(warnings, "warning") == [("short_history",)]
 
 
 def test_completeness_rounds_half_up_and_is_empty_without_rows(spark):

@@ -148,6 +148,13 @@ def test_with_nothing_to_train_on_a_rise_has_even_odds(spark, tmp_path):
     assert rows(report.predictions, "up_probability") == [(0.5,)] * 2
 
 
+@pytest.mark.parametrize(("daily_return", "probability"), [(-0.01, 0), (0.01, 1)])
+def test_a_market_that_only_moves_one_way_is_learnt_as_such(spark, tmp_path, daily_return, probability):
+    served = table(spark, SERVING, series("A", [1] * 5, daily_return=daily_return, **CALM))
+    report = training.train_direction_model(served, day(4), str(tmp_path / "model"))
+    assert rows(report.predictions, "up_probability") == [(probability,)]
+
+
 def test_both_models_beat_chance_on_the_held_out_sample_days(spark, data_dir):
     returns = pd.DataFrame(rows(queries.ticker_return_models(spark, data_dir), "actual_return", "predicted_return"))
     assert len(returns) >= 500 and returns.rank().corr().iloc[0, 1] >= 0.05

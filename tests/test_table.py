@@ -7,12 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tapemill import files
 from tapemill.columns import DAILY_KEY
 from tapemill.operators.keyed import upsert
+from tapemill.plans.runs import together
 from tapemill.sources.baseline import freeze_baseline, load_baseline
 from tapemill.sources.lake import DAILY_SPLITS, TRADE_YEAR
 from tapemill.sources.table import Table, read_dataset
-from tapemill.workspace import shared_folder
+from tapemill.workspace import shared_folder, temporary_folder, temporary_scope
 from tests.builders import day, rows, table
 
 LAYOUT = {"ticker": "string", "trade_date": "date", "macd": "double"}
@@ -113,6 +115,14 @@ def test_a_baseline_is_read_by_its_extension_or_not_at_all(spark, tmp_path):
     assert load_baseline(spark, str(tmp_path / "missing.json")) is None
 
 
+def test_a_scope_removes_only_the_temporary_folders_made_inside_it(spark):
+    outside = temporary_folder(spark, "test")
+    with temporary_scope():
+        inside = together(spark, lambda: temporary_folder(spark, "test")) + [temporary_folder(spark, "test")]
+        assert all(files.exists(spark, folder) for folder in inside)
+    assert [files.exists(spark, folder) for folder in (outside, *inside)] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/"}, sparkContext=context)) == "/shared"
