@@ -55,18 +55,23 @@ FROM (SELECT ticker FROM ({_FILES}) WHERE ticker != '') LEFT JOIN ({_CLASSED_LIN
 
 RAW_FILES_EXPORT = f"SELECT * REPLACE (volume::DOUBLE AS volume) FROM ({MERGED_BARS}) WHERE ticker != ''"
 
-INCREMENTAL_FETCH_RANGES = f"""
-SELECT ticker, max(trade_date) AS last_stored_date, coalesce(last_stored_date + 1, DATE '2024-01-01') AS fetch_start,
-       DATE '2026-01-01' AS fetch_end, fetch_start < fetch_end AS needs_fetch
-FROM ticker_config LEFT JOIN ({_ALL_LINES}) USING (ticker) GROUP BY ticker
-"""
+
+def _fetch_ranges(lines: str) -> str:
+    return f"""
+    SELECT ticker, max(trade_date) AS last_stored_date,
+           coalesce(last_stored_date + 1, DATE '2024-01-01') AS fetch_start,
+           DATE '2026-01-01' AS fetch_end, fetch_start < fetch_end AS needs_fetch
+    FROM ticker_config LEFT JOIN ({lines}) USING (ticker) GROUP BY ticker"""
+
+
+INCREMENTAL_FETCH_RANGES = _fetch_ranges(_ALL_LINES)
 
 DAILY_FETCH_INCREMENTAL = f"""
 SELECT ticker, trade_date, {each("#", BAR_VALUES)}, 'stored' AS origin
 FROM ({_CLASSED_LINES}) SEMI JOIN ticker_config USING (ticker) WHERE fate IN ('incomplete', 'kept')
 UNION ALL
 SELECT ticker, trade_date, {each("#", BAR_VALUES)}, 'fetched'
-FROM ({MERGED_BARS}) JOIN ({INCREMENTAL_FETCH_RANGES}) USING (ticker)
+FROM ({MERGED_BARS}) JOIN ({_fetch_ranges(_LINES)}) USING (ticker)
 WHERE trade_date >= fetch_start AND trade_date < fetch_end
 """
 

@@ -10,7 +10,7 @@ from tapemill.operators.groups import SEGMENT_ROWS_SETTING
 from tapemill.session import create_session
 from tapemill.sources.lake import Lake
 
-# On tiny tables the JVM spends most of its time optimising code that runs once, unless it is told not to.
+# On tiny tables the optimising compiler takes more CPU than the tasks do, which slows a busy machine down.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms2g"
 
 
