@@ -5,7 +5,11 @@ an array, and a group too large for one task is cut into value ranges, so the sa
 ticker's history or the whole market's.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +23,9 @@ PSI_BINS = 10
 # The share that stands in for an empty bin, whose logarithm is undefined.
 EMPTY_BIN_SHARE = 0.0001
 
+# Each date of a history adds three columns to a window, so a long history takes several passes.
+_DATES_PER_SORT = 30
+
 
 def finite_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
     """One ``(feature, value)`` row for each finite value of the given columns."""
@@ -38,38 +45,106 @@ def compare_distributions(
       leaving ``edge_count``; with fewer than three the index is 0. A current value beyond the baseline's
       range falls in no bin but still counts towards its side's size.
     """
-    group = [*keys, "feature"]
+    before, after = F.expr("IF(is_baseline, weight, 0)"), F.expr("IF(is_baseline, 0, weight)")
+
+    def compare(values: OrderedGroups) -> DataFrame:
+        ranked = (
+            values.totals(F.sum, baseline_count=before, current_count=after)
+            .running_sums(baseline_upto=before, current_upto=after)
+            .then(lambda rows: rows.withColumns({"in_baseline": before, "in_current": after}))
+        )
+        return _from_ranks(ranked, min_values, bins)
+
+    return _over_sorted_values(sides, keys, features, "is_baseline", compare)
+
+
+def stability_history(
+    dataset: DataFrame,
+    features: Sequence[str],
+    end_dates: Sequence[date],
+    lookback_days: int,
+    min_values: int,
+    bins: int = PSI_BINS,
+) -> DataFrame:
+    """Each ticker's stability index at each ``end_date``: its lookback window against all earlier rows.
+
+    The baselines overlap almost wholly, so rows are not copied and sorted for each date. One sort
+    serves many dates, each of which has a running count of its own along it.
+    """
+    days = [f"DATE '{day}'" for day in end_dates] or ["date(NULL)"]
+
+    def compare(values: OrderedGroups) -> DataFrame:
+        passes = (_ranked_at_dates(values, ends, lookback_days) for ends in batched(days, _DATES_PER_SORT))
+        return reduce(DataFrame.union, (_from_ranks(ranked, min_values, bins) for ranked in passes))
+
+    return _over_sorted_values(dataset, ["ticker"], features, "trade_date", compare).drop("statistic")
 
-    def weighted(rows: DataFrame) -> DataFrame:
-        values = finite_values(rows, [*keys, "is_baseline"], features)
-        return values.selectExpr(*group, "value", "int(is_baseline) AS in_baseline", "int(!is_baseline) AS in_current")
 
-    def on_small(rows: DataFrame) -> DataFrame:
+def _ranked_at_dates(values: OrderedGroups, ends: Sequence[str], lookback_days: int) -> OrderedGroups:
+    """Count for all dates side by side, and only then give each date a group of its own.
+
+    The index needs no running count of the recent values, so that one is left null.
+    """
+
+    def earlier(end: str) -> str:
+        return f"IF(trade_date < date_sub({end}, {lookback_days}), weight, 0)"
+
+    def recent(end: str) -> str:
+        return f"IF(trade_date >= date_sub({end}, {lookback_days}) AND trade_date <= {end}, weight, 0)"
+
+    counts = {
+        name: {f"{name}_{index}": F.expr(weight(end)) for index, end in enumerate(ends)}
+        for name, weight in {"baseline_count": earlier, "current_count": recent, "baseline_upto": earlier}.items()
+    }
+
+    def one_row_per_date(rows: DataFrame) -> DataFrame:
+        packed = (f"array({', '.join(columns)}) AS {name}" for name, columns in counts.items())
+        return (
+            rows.selectExpr(*values.keys, "trade_date", "value", "weight", *packed)
+            .selectExpr("*", f"posexplode(array({', '.join(ends)})) AS (index, end_date)")
+            .where("trade_date <= end_date")
+            .withColumns({name: F.expr(f"{name}[index]") for name in counts})
+            .selectExpr("*", f"{earlier('end_date')} AS in_baseline", f"{recent('end_date')} AS in_current")
+            .withColumn("current_upto", F.lit(None))
+        )
+
+    sized = values.totals(F.sum, **counts["baseline_count"], **counts["current_count"])
+    ranked = sized.running_sums(**counts["baseline_upto"]).then(one_row_per_date)
+    return replace(ranked, keys=["end_date", *values.keys])
+
+
+def _over_sorted_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    compare: Callable[[OrderedGroups], DataFrame],
+) -> DataFrame:
+    """Run ``compare`` on each group's values of each feature, with their ``label`` and a ``weight`` of copies."""
+    group = [*keys, "feature"]
+
+    def on_small(small: DataFrame) -> DataFrame:
         # Shuffling whole rows moves each key once rather than once per feature.
-        values = weighted(rows.repartition(*keys) if keys else rows)
-        return _compare(OrderedGroups(values, group, ["value"]), min_values, bins)
+        values = finite_values(small.repartition(*keys) if keys else small, [*keys, label], features)
+        return compare(OrderedGroups(values.withColumn("weight", F.lit(1)), group, ["value"]))
 
-    def on_large(rows: DataFrame) -> DataFrame:
+    def on_large(large: DataFrame) -> DataFrame:
         # No cut can separate equal values, so they are counted before the shuffle instead.
-        tallies = weighted(rows).groupBy(*group, "value").agg(*_summed_weights())
-        return _compare(CutGroups.of(tallies, group, ["value"]), min_values, bins)
+        values = finite_values(large, [*keys, label], features)
+        return compare(CutGroups.of(values.groupBy(values.columns).agg(F.count("*").alias("weight")), group, ["value"]))
 
-    return BySize.split(sides, keys).apply(on_small, on_large)
+    return BySize.split(rows, keys).apply(on_small, on_large)
 
 
 def _summed_weights() -> list[Column]:
     return [F.expr("sum(in_baseline) AS in_baseline"), F.expr("sum(in_current) AS in_current")]
 
 
-def _compare(values: OrderedGroups, min_values: int, bins: int) -> DataFrame:
-    """The comparison, on rows that each stand for some of a group's baseline and current values."""
-    group = [*values.keys, "baseline_count", "current_count"]
-    runs = (
-        values.totals(F.sum, baseline_count="in_baseline", current_count="in_current")
-        .running_sums(baseline_upto="in_baseline", current_upto="in_current")
-        .then(lambda ranked: ranked.where(f"least(baseline_count, current_count) >= {max(min_values, 1)}"))
-        .then(lambda ranked: _merge_runs(ranked, group, bins))
-    )
+def _from_ranks(ranked: OrderedGroups, min_values: int, bins: int) -> DataFrame:
+    """Both statistics, from rows that know their weight on each side and each side's running and total count."""
+    group = [*ranked.keys, "baseline_count", "current_count"]
+    testable = ranked.then(lambda rows: rows.where(f"least(baseline_count, current_count) >= {max(min_values, 1)}"))
+    runs = testable.then(lambda rows: _merge_runs(rows, group, bins))
     edges_passed = " + ".join(f"int(edge_{k} <= value AND edge_{k} < edge_{bins})" for k in range(bins))
     edges_apart = " + ".join(f"int(edge_{k} < edge_{k + 1})" for k in range(bins))
     per_bin = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapemill.functions.grading import drift_score, drift_severity
 from tapemill.functions.kolmogorov import ks_p_value
 from tapemill.functions.numeric import is_finite, sample_stddev
-from tapemill.operators.distributions import compare_distributions
+from tapemill.operators.distributions import compare_distributions, stability_history
 from tapemill.settings import DriftPolicy
 
 SUMMARY_FEATURES = ("sma_20", "rsi_14", "volatility")
@@ -138,15 +138,12 @@ def as_alerts(drifted: DataFrame, now: datetime, policy: DriftPolicy = DriftPoli
 
 def monthly_stability(dataset: DataFrame, policy: DriftPolicy = DriftPolicy()) -> DataFrame:
     """The stability index as it stood at each month's end: the lookback window against all before it."""
-    month_ends = dataset.agg(F.collect_set(F.last_day("trade_date"))).scalar()
-    sides = (
-        dataset.select("ticker", "trade_date", *policy.features, month_ends.alias("month_ends"))
-        .withColumn("month_end", F.explode("month_ends"))
-        .where("trade_date <= month_end")
-        .withColumn("is_baseline", F.datediff("month_end", "trade_date") > policy.lookback_days)
-    )
-    compared = compare_distributions(sides, ["month_end", "ticker"], policy.features, policy.min_values)
-    return compared.drop("statistic", "edge_count").withColumn("drifted", F.col("psi") >= policy.psi_threshold)
+    # At most twelve rows a year.
+    months = dataset.select(F.last_day("trade_date")).dropna().distinct().collect()
+    month_ends = sorted(month_end for (month_end,) in months)
+    history = stability_history(dataset, policy.features, month_ends, policy.lookback_days, policy.min_values)
+    monthly = history.withColumnRenamed("end_date", "month_end").drop("edge_count")
+    return monthly.withColumn("drifted", F.col("psi") >= policy.psi_threshold)
 
 
 def summarize_features(dataset: DataFrame, features: Sequence[str] = SUMMARY_FEATURES) -> DataFrame:

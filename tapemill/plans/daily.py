@@ -18,6 +18,7 @@ from tapemill.plans.features import publish_warnings
 from tapemill.plans.runs import run_id, together
 from tapemill.schemas import DAILY_BARS
 from tapemill.settings import QualityPolicy, Settings
+from tapemill.sources.inputs import no_rows
 from tapemill.sources.lake import Lake
 from tapemill.sources.vendor import Vendor, download_daily
 from tapemill.workspace import materialize
@@ -110,7 +111,7 @@ def refresh(lake: Lake, sources: Sources, now: datetime, settings: Settings = Se
 
     def write_layers() -> DataFrame:
         if raw.isEmpty():
-            return tickers.limit(0)
+            return no_rows(lake.spark, DAILY_BARS)
         lake.clean_bars.replace_groups(tickers, convert_to_rupees(bars, sources.rates))
         cleaned = for_tickers(lake.clean_bars.read(), tickers).select(*DAILY_BARS, "currency")
         lake.features.replace(daily_features(cleaned, settings.indicators))

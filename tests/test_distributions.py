@@ -18,7 +18,7 @@ from tapemill.operators.moments import moment_drift, split_half_drift
 from tapemill.operators.zscores import ZScoreWindows, latest_zscores, zscore_history
 from tapemill.schemas import DAILY_BARS, SERVING
 from tapemill.settings import DriftPolicy
-from tests.builders import INF, NAN, bar, by_key, rows, series, table
+from tests.builders import INF, NAN, bar, by_key, day, rows, series, table
 
 SIDES = {"ticker": "string", "is_baseline": "boolean", "x": "double"}
 ONLY_X = DriftPolicy(features=["x"])
@@ -123,6 +123,23 @@ def test_statistics_with_ties_and_heavy_tails_match_numpy(spark, request, cut):
     assert found == {name: pytest.approx([largest_gap(*pair), *stability(*pair)]) for name, pair in samples.items()}
 
 
+def test_the_monthly_history_of_a_long_and_a_short_series_matches_numpy(spark, tiny_segments):
+    generator = np.random.default_rng(10)
+    ages = {"LONG": generator.integers(0, 1_000, 600), "SHORT": np.arange(40) * 3}
+    prices = {ticker: generator.normal(days / 300) for ticker, days in ages.items()}
+    bars = [bar(ticker, int(n), price) for ticker in ages for n, price in zip(ages[ticker], prices[ticker])]
+    history = drift.monthly_stability(table(spark, DAILY_BARS, bars), DriftPolicy(["close_price"], min_values=4))
+
+    expected = {}
+    for end in (n for n in range(1_010) if day(n + 1).day == 1):
+        for ticker, days in ages.items():
+            pair = prices[ticker][days < end - 60], prices[ticker][(days >= end - 60) & (days <= end)]
+            if min(map(len, pair)) >= 4:
+                expected[day(end), ticker] = stability(*pair)[1]
+    found = {(end, ticker): psi for end, ticker, psi in rows(history, "month_end", "ticker", "psi")}
+    assert found == pytest.approx(expected)
+
+
 def test_a_feature_that_one_side_lacks_is_skipped(spark):
     current = table(spark, DAILY_BARS, series("A", range(40)))
     policy = DriftPolicy(features=["close_price", "open_price", "unknown"])

@@ -34,6 +34,7 @@ def test_all_indicators_share_one_shuffle_and_stay_in_the_jvm(spark, data_dir, p
     [
         (drift.feature_drift, 1),
         (drift.ticker_drift_summary, 2),
+        (drift.psi_monthly_history, 1),
         (drift.zscore_drift, 1),
         (quality.recent_quality, 1),
         (quality.quality_report, 2),
