@@ -5,7 +5,6 @@ database then moves it into the target one batch at a time. No row passes throug
 """
 
 import logging
-import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
@@ -28,6 +27,12 @@ BATCH_ROWS = 1_000
 _KEY_HASH = "key_hash"
 _HASH_RANGE = 2**31 - 1
 
+# The embedded database writes no log into the working folder, and caches enough pages to hold an index.
+_EMBEDDED_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "16000",
+}
+
 # Spark types that standard SQL spells differently.
 _SQL_TYPES = {"string": "VARCHAR(1024)", "double": "DOUBLE PRECISION"}
 
@@ -64,7 +69,8 @@ class Database:
         if not is_local(spark):
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
         folder = scratch_folder(spark, "database").removeprefix("file:")
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        for name, value in _EMBEDDED_PROPERTIES.items():
+            spark._jvm.System.setProperty(name, value)
         return cls(spark, f"jdbc:derby:{folder};create=true")
 
     def read(self, table: str) -> DataFrame:
@@ -77,7 +83,7 @@ class Database:
     def upsert(self, rows: DataFrame, table: str, key: Sequence[str], batch_rows: int = BATCH_ROWS) -> LoadReport:
         """Insert or replace rows by key, creating the table if it is absent.
 
-        Each batch of about ``batch_rows`` is one transaction. A refused batch is logged and counted, and
+        Each batch of ``batch_rows`` is one transaction. A refused batch is logged and counted, and
         the others go on.
         """
         hashed = rows.withColumn(_KEY_HASH, F.pmod(F.xxhash64(*key), _HASH_RANGE))
@@ -93,12 +99,11 @@ class Database:
             try:
                 total_rows = self._stage(hashed, staging, batch_rows)
                 _execute(connection, _index(staging))
-                batches = math.ceil(total_rows / batch_rows)
                 move = _move_statements(staging, table, hashed.columns, key)
-                loaded_rows, failed_batches = _apply_batches(connection, move, batches)
+                outcome = _apply_batches(connection, move, _batch_bounds(connection, staging, batch_rows))
             finally:
                 _execute(connection, f"DROP TABLE {staging}")
-        report = LoadReport(total_rows, loaded_rows, batches, failed_batches)
+        report = LoadReport(total_rows, *outcome)
         logger.info("Loaded %s: %s", table, report)
         return report
 
@@ -139,23 +144,44 @@ def _execute(connection: JavaObject, *statements: str) -> None:
             cursor.execute(statement)
 
 
-def _apply_batches(connection: JavaObject, statements: Sequence[str], batches: int) -> tuple[int, int]:
-    """Run the statements on each range of key hashes; return the rows loaded and the batches refused."""
-    loaded_rows = failed_batches = 0
+def _batch_bounds(connection: JavaObject, staging: str, batch_rows: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges ``(low, high]`` of key hashes that hold ``batch_rows`` staged rows each."""
+    last_of_batch = (
+        f'SELECT COALESCE(MAX("{_KEY_HASH}"), -1) FROM (SELECT "{_KEY_HASH}" FROM {staging} WHERE "{_KEY_HASH}" > ? '
+        f'ORDER BY "{_KEY_HASH}" FETCH FIRST {batch_rows} ROWS ONLY) batch'
+    )
+    with closing(connection.prepareStatement(last_of_batch)) as statement:
+        low = -1
+        while True:
+            statement.setLong(1, low)
+            with closing(statement.executeQuery()) as answer:
+                answer.next()
+                high = answer.getLong(1)
+            if high < 0:
+                return
+            yield low, high
+            low = high
+
+
+def _apply_batches(
+    connection: JavaObject, statements: Sequence[str], bounds: Iterator[tuple[int, int]]
+) -> tuple[int, int, int]:
+    """Run the statements on each range; return the number of rows loaded, of batches and of refused ones."""
+    loaded_rows = batches = failed_batches = 0
     with ExitStack() as open_statements:
         prepared = [open_statements.enter_context(closing(connection.prepareStatement(sql))) for sql in statements]
-        for batch in range(batches):
+        for batches, (low, high) in enumerate(bounds, 1):
             try:
                 with _transaction(connection):
                     for statement in prepared:
-                        statement.setLong(1, batch * _HASH_RANGE // batches)
-                        statement.setLong(2, (batch + 1) * _HASH_RANGE // batches)
+                        statement.setLong(1, low)
+                        statement.setLong(2, high)
                         inserted = statement.executeUpdate()
                 loaded_rows += inserted
             except Py4JJavaError as error:
                 failed_batches += 1
-                logger.error("Batch %d of %d failed: %s", batch + 1, batches, error.java_exception.getMessage())
-    return loaded_rows, failed_batches
+                logger.error("Batch %d failed: %s", batches, error.java_exception.getMessage())
+    return loaded_rows, batches, failed_batches
 
 
 def _has_table(connection: JavaObject, table: str) -> bool:
@@ -176,7 +202,7 @@ def _index(table: str) -> str:
 
 def _move_statements(staging: str, table: str, columns: Sequence[str], key: Sequence[str]) -> list[str]:
     """The statements that apply one batch. DISTINCT undoes any rows that a retried task staged twice."""
-    in_batch = f'"{_KEY_HASH}" >= ? AND "{_KEY_HASH}" < ?'
+    in_batch = f'"{_KEY_HASH}" > ? AND "{_KEY_HASH}" <= ?'
     same_key = " AND ".join(f'{staging}."{name}" = {table}."{name}"' for name in key)
     return [
         f"DELETE FROM {table} WHERE {in_batch} AND EXISTS (SELECT 1 FROM {staging} WHERE {same_key})",

@@ -11,7 +11,7 @@ from tapemill.plans import retraining, training, upkeep
 from tapemill.queries import retraining as queries
 from tapemill.schemas import ALERTS, CALLS, JOBS, POLICIES, SERVING
 from tapemill.settings import RetrainPolicy, Settings
-from tests.builders import NOW, bar, by_key, day, hours_ago, rows, series, table
+from tests.builders import NOW, bar, by_key, day, hours_ago, in_order, rows, series, table
 
 AUTOMATIC = RetrainPolicy(automatic=True)
 CALM = {"sma_20": 1, "sma_50": 1, "rsi_14": 50, "macd": 0, "volatility": 0.01}
@@ -128,9 +128,8 @@ def test_each_ticker_gets_its_own_model_which_never_sees_held_out_days(spark, la
         assert model_error < 0.9 * no_change_error
 
     past = lake.serving.read().where(F.col("trade_date") < F.lit(day(200)))
-    assert rows(models.fit_return_models(models.examples(past, day(200)))[["ticker", "train_count"]]) == rows(
-        lake.return_models.read(), "ticker", "train_count"
-    )
+    from_past_alone = models.fit_return_models(models.examples(past, day(200)))
+    assert in_order(from_past_alone, "ticker") == in_order(lake.return_models.read(), "ticker")
 
 
 def test_the_direction_model_learns_persistence_and_reports_it(spark, tmp_path):

@@ -74,7 +74,8 @@ def test_a_mirror_goes_on_after_a_refused_batch(spark):
     database, clashing = Database.from_session(spark), series("A", range(40)) + series("A", [99])
     report = database.upsert(table(spark, SERVING, clashing), "mirror", DAILY_KEY, batch_rows=10)
     assert (report.total_rows, report.batches, report.failed_batches) == (41, 5, 1)
-    assert 20 < report.loaded_rows == database.read("mirror").count() == 41 - report.failed_rows
+    assert report.failed_rows in (10, 11)
+    assert database.read("mirror").count() == report.loaded_rows
 
 
 def test_the_snapshot_falls_back_on_the_dataset_while_nothing_is_served(spark):
