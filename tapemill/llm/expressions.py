@@ -69,7 +69,7 @@ def wrapped(docs: DataFrame, **columns: Column) -> DataFrame:
 
 def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     """The fields of ``doc``, then the results. A result named like a field takes that field's place."""
-    fields = [
-        results.pop(name.lower(), F.col("doc")[name]).alias(name) for name in rows.schema["doc"].dataType.names
-    ]
-    return rows.select(*fields, *(column.alias(name) for name, column in results.items()))
+    computed = rows.select("doc", *(column.alias(name) for name, column in results.items()))
+    names = rows.schema["doc"].dataType.names
+    fields = (F.col(name.lower()) if name.lower() in results else F.col("doc")[name].alias(name) for name in names)
+    return computed.select(*fields, *(name for name in results if name not in map(str.lower, names)))

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tapemill.llm.expressions import or_empty
 from tapemill.llm.license_texts import TEMPLATES, Template
 
-CUES = r"licen[cs]|copyright|rights\s+reserved|permission|redistribut|warrant|liabilit|damages|commons|cc[ -]by|cc0"
+CUES = r"licen[cs]|copyright|rights\s+reserved|permission|redistribut|warrant|liabilit|damages|commons|cc[ -]by|cc ?0"
 MIN_SIMILARITY = 0.9
 FINALISTS = 6
 

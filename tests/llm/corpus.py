@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -65,3 +66,10 @@ def documents(spark: SparkSession, texts: Iterable[str | None], source: str | No
 def by_id(rows: DataFrame) -> list:
     """The rows in the order of their ``doc_id``."""
     return sorted(rows.collect(), key=lambda row: row.doc_id)
+
+
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
+    """The rows with text columns named like the operators' working and result columns."""
+    names = """doc host page lines words positions kept clean_text N_Words n_hit n_dropped_lines contaminated doc_key
+        terms phrase start length spans text_key row_key node copies count score draw train prompt partition a.b"""
+    return rows.select("*", *(F.lit("extra").alias(name) for name in names.split()))
