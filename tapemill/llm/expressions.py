@@ -15,6 +15,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """The same, with U+FFFD for any bytes that are not UTF-8, which Python would refuse to decode."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def ascii_lower(text: Column) -> Column:
     """A-Z in lower case. Unlike ``lower``, this does not depend on a locale or a Unicode version."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

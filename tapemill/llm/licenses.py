@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tapemill.llm.expressions import or_empty
+from tapemill.llm.expressions import decodable
 from tapemill.llm.license_texts import TEMPLATES, Template
 
 CUES = r"licen[cs]|copyright|rights\s+reserved|permission|redistribut|warrant|liabilit|damages|commons|cc[ -]by|cc ?0"
@@ -86,7 +86,7 @@ def scan_licenses(
             notices = [scanner.notices(text.as_py()) if has_cue else [] for text, has_cue in zip(batch["text"], cued)]
             yield pa.record_batch([batch["doc_id"], notices], schema=_RESULT)
 
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), decodable("text").alias("text"))
     return texts.mapInArrow(scan, from_arrow_schema(_RESULT))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapemill.llm.arrays import slices
-from tapemill.llm.expressions import or_empty
+from tapemill.llm.expressions import decodable
 from tapemill.llm.vocabularies import WordEncoder
 
 END_ID = 1
@@ -106,8 +106,8 @@ def pack_examples(
 
     return examples.select(
         F.col("doc_id").cast("long"),
-        or_empty("text").alias("text"),
-        (F.lit("") if prompt is None else or_empty(prompt)).alias("prompt"),
+        decodable("text").alias("text"),
+        (F.lit("") if prompt is None else decodable(prompt)).alias("prompt"),
         F.spark_partition_id().alias("partition"),
     ).mapInArrow(pack, from_arrow_schema(_RESULT))
 

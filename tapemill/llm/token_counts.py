@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapemill.llm.arrays import offsets_of, slices, utf8
-from tapemill.llm.expressions import or_empty
+from tapemill.llm.expressions import decodable, or_empty
 from tapemill.llm.vocabularies import ByteEncoder
 
 # The character of a token's span [start, end) that decides to which section the token belongs.
@@ -39,8 +39,7 @@ def section(name: str | Column | None, start: Column | int, end: Column | int) -
 def outline(text: Column) -> Column:
     """Three sections that tile a text: ``lead`` (its first sentence or line), ``body`` and ``closing`` (last line)."""
     length = F.length(text)
-    first_break = F.regexp_instr(text, F.lit(r"(?<=[.!?]) |\n"))
-    lead_end = F.when(first_break > 0, F.length(F.regexp_extract(text, r"(?s)^.*?(?:[.!?] |\n)", 0))).otherwise(length)
+    lead_end = F.length(F.regexp_extract(text, r"(?s)^.*?(?:[.!?] |\n|\z)", 0))
     last_line = F.when(text.contains("\n"), F.length(F.substring_index(text, "\n", -1))).otherwise(0)
     return F.array(
         section("lead", 0, lead_end),
@@ -96,7 +95,7 @@ def count_section_tokens(docs: DataFrame, sections: Column, ranks_file: Path, ru
     given = F.nullif(F.array_compact(sections), F.array())
     return docs.select(
         F.col("doc_id").cast("long"),
-        or_empty("text").alias("text"),
+        decodable("text").alias("text"),
         F.coalesce(given, F.array(section(None, 0, 0))).alias("sections"),
     ).mapInArrow(attribute, from_arrow_schema(_RESULT))
 

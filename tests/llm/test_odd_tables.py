@@ -58,6 +58,13 @@ def test_a_row_of_nulls_gets_a_result(spark, name):
     assert {row.doc_id for row in OPERATORS[name][0](nulls).collect()} == {None}
 
 
+@pytest.mark.parametrize("name", ["licenses", "packing", "token counts"])
+def test_bytes_that_are_not_utf8_do_not_stop_the_operators_that_decode_texts(spark, name):
+    # The text is corrupted on purpose, for the test.
+    corrupted = documents(spark, [""]).withColumn("text", F.lit(b"All rights \xff reserved \xc3").cast("string"))
+    assert OPERATORS[name][0](corrupted).select("doc_id").first() == (0,)
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_null_ids_repeated_rows_and_clashing_columns_change_no_result(spark, name):
     operator, columns = OPERATORS[name]

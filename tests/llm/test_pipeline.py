@@ -36,7 +36,8 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_columns(spark, tmp_path
         survivors.append([row.doc_id for row in docs.orderBy("doc_id").collect()])
         assert docs.dtypes == columns
     assert survivors == [[None, 0, 1, 2, 3, 3, 4, 5, 6]] * 2 + [[None, 0, 1, 2, 3, 4], [None, 0, 1, 2, 3]]
-    assert [(row.text, row.kept) for row in docs.orderBy("doc_id").collect()[1:]] == [(text, "extra") for text in clean]
+    remaining = docs.orderBy("doc_id").select("text", "n_chars", "kept").collect()
+    assert remaining[1:] == [(text, len(text), "extra") for text in clean]
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     complete = pieces.groupBy("doc_id").agg(F.sum("length") == F.max("doc_tokens"))
