@@ -19,13 +19,13 @@ from tapemill.llm.storage import store
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove junk lines, and the documents that are too short, too repetitive or mostly junk."""
-    return keep_quality(docs)
+    return _remeasured(keep_quality(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats on many of its pages. Every document stays."""
     cleaned = remove_boilerplate(wrapped(docs, text=F.col("text")), host=F.col("doc.source"))
-    return unwrapped(cleaned, text=F.col("text"))
+    return _remeasured(unwrapped(cleaned, text=F.col("text")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,6 +43,10 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs)
 
 
+def _remeasured(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 STAGES = [
     ("quality_rules", quality_rules),
     ("line_dedup", line_dedup),
