@@ -15,13 +15,22 @@ from pyspark.sql.types import DoubleType
 # The code travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_EXACT_SAMPLE = 10_000
+MAX_EXACT_SAMPLE = 100_000
+
+_LONG_SAMPLE = 10_000
 _TESTS_PER_SWEEP = 256
-_SERIES_TERMS = 40
+_LONG_TESTS_PER_SWEEP = 8
+
+# Beyond this many standard errors the p-value is below the smallest double.
+_UNDERFLOW = 20
 
 
 def ks_p_value(statistic: Column | str, first_size: Column | str, second_size: Column | str) -> Column:
-    """Exact while neither sample exceeds 10,000 values; Kolmogorov's limit beyond that."""
+    """Exact for samples of up to 100,000 values, which is four centuries of a ticker's trading days.
+
+    A larger sample is swept as one of that size, with the statistic at the same number of standard errors.
+    The p-value thus passes that size without a jump, however small the other sample is.
+    """
 
     @F.arrow_udf(DoubleType())
     def ks_p_value(statistics: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
@@ -33,13 +42,17 @@ def ks_p_value(statistic: Column | str, first_size: Column | str, second_size: C
 
 def p_values(statistics: np.ndarray, first_sizes: np.ndarray, second_sizes: np.ndarray) -> np.ndarray:
     """The p-values of a batch of tests."""
-    larger, smaller = np.maximum(first_sizes, second_sizes), np.minimum(first_sizes, second_sizes)
-    result = _kolmogorov_tail(statistics / np.sqrt(1 / larger + 1 / smaller))
+    standard_errors = statistics / np.sqrt(1 / first_sizes + 1 / second_sizes)
+    smaller, larger = np.minimum(np.sort([first_sizes, second_sizes], axis=0), MAX_EXACT_SAMPLE)
+    statistics = standard_errors * np.sqrt(1 / larger + 1 / smaller)
+    result = np.zeros(len(statistics))
     by_size = np.lexsort((larger, np.log2(smaller).astype(int)))
-    exact = by_size[larger[by_size] <= MAX_EXACT_SAMPLE]
-    for start in range(0, len(exact), _TESTS_PER_SWEEP):
-        alike = exact[start : start + _TESTS_PER_SWEEP]
-        result[alike] = _share_of_straying_paths(statistics[alike], larger[alike], smaller[alike])
+    by_size = by_size[standard_errors[by_size] < _UNDERFLOW]
+    is_long = larger[by_size] > _LONG_SAMPLE
+    for tests, together in ((by_size[~is_long], _TESTS_PER_SWEEP), (by_size[is_long], _LONG_TESTS_PER_SWEEP)):
+        for start in range(0, len(tests), together):
+            alike = tests[start : start + together]
+            result[alike] = _share_of_straying_paths(statistics[alike], larger[alike], smaller[alike])
     return result.clip(0.0, 1.0)
 
 
@@ -67,10 +80,3 @@ def _share_of_straying_paths(statistics: np.ndarray, larger: np.ndarray, smaller
         ending = np.flatnonzero(total == step)
         result[ending] = strayed[smaller[ending], ending]
     return result
-
-
-def _kolmogorov_tail(scaled: np.ndarray) -> np.ndarray:
-    """Kolmogorov's limiting survival function. Below 0.15 it is 1 to double precision."""
-    k = np.arange(1, _SERIES_TERMS + 1)[:, None]
-    series = 2 * ((-1.0) ** (k - 1) * np.exp(-2 * (k * scaled) ** 2)).sum(axis=0)
-    return np.where(scaled < 0.15, 1.0, series)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tapemill.functions.grading import drift_severity
-from tapemill.functions.kolmogorov import p_values
+from tapemill.functions.kolmogorov import MAX_EXACT_SAMPLE, p_values
 from tapemill.operators import drift
 from tapemill.operators.distributions import compare_distributions
 from tapemill.operators.moments import moment_drift, split_half_drift
@@ -80,8 +80,17 @@ def test_p_values_of_a_mixed_batch_are_exact_even_when_tiny():
     np.testing.assert_allclose(p_values(gap / (n * m), n, m), expected, rtol=1e-11)
 
 
-def test_the_limit_takes_over_smoothly_for_large_samples():
-    assert p_value(0.03, 10_001, 3_000) == pytest.approx(p_value(0.03, 10_000, 3_000), rel=0.03)
+@pytest.mark.parametrize("n", [10_001, 50_000])
+def test_a_long_baseline_against_a_short_window_is_exact(n):
+    gap = round(0.244 * n * 30)
+    assert p_value(gap / (n * 30), n, 30) == pytest.approx(counted_p_value(gap, n, 30), rel=1e-9)
+
+
+def test_no_sample_size_makes_the_p_value_jump():
+    assert p_value(0.03, 10_001, 3_000) == pytest.approx(p_value(0.03, 10_000, 3_000), rel=0.01)
+    exact, next_size, huge = (p_value(0.244, n, 30) for n in (MAX_EXACT_SAMPLE, MAX_EXACT_SAMPLE + 1, 10**9))
+    assert next_size == pytest.approx(exact, rel=1e-4)
+    assert 0.99 * exact < huge < exact
     assert p_value(0.0, 10**12, 10**12) == 1
 
 
