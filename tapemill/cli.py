@@ -12,8 +12,7 @@ from tapemill.columns import DAILY_KEY
 from tapemill.deployment import Deployment
 from tapemill.operators import csv_files
 from tapemill.operators.quality import release_check
-from tapemill.plans import daily, exports, features, intraday, nightly, retraining, training, upkeep
-from tapemill.plans.monitor import run_monitor
+from tapemill.plans import daily, exports, features, intraday, intraday_files, nightly, retraining, training, upkeep
 from tapemill.plans.runs import run_id
 from tapemill.plans.sync import sync_features
 from tapemill.queries.index import all_queries
@@ -21,7 +20,7 @@ from tapemill.session import create_session
 from tapemill.settings import Settings, load_settings
 from tapemill.sources import catalog
 from tapemill.sources.database import BATCH_ROWS, Database
-from tapemill.sources.table import read_dataset
+from tapemill.sources.dataset import read_dataset
 from tapemill.sources.text_folder import read_text_folder
 from tapemill.streaming import health, ticks
 from tapemill.streaming.arrivals import read_arrivals
@@ -32,7 +31,11 @@ Options = argparse.Namespace
 Command = Callable[[Deployment, Options], bool | None]
 
 # File endings of the layers that can be exported as one CSV file per ticker.
-CSV_SUFFIXES = {"raw_bars": "_raw.csv", "clean_bars": "_cleaned.csv", "features": "_final.csv"}
+CSV_SUFFIXES = {
+    "raw_bars": csv_files.RAW_SUFFIX,
+    "clean_bars": csv_files.CLEANED_SUFFIX,
+    "features": csv_files.FINAL_SUFFIX,
+}
 
 STREAMS = {
     "intraday": (schemas.INTRADAY_ARRIVALS, follow_intraday),
@@ -59,6 +62,13 @@ def _nightly(site: Deployment, options: Options) -> bool:
     return not report.failed_stages
 
 
+def _fetch(site: Deployment, _: Options) -> None:
+    """Write the vendor's newer bars into the raw CSV files, and do nothing else."""
+    end = site.settings.fetch_end(site.now.date())
+    report = daily.update_files(site.lake, site.sources, site.settings.start_date, end, site.now)
+    report.groupBy("file_action", "freshness").count().show()
+
+
 def _refresh(site: Deployment, _: Options) -> bool:
     """Top up the raw layer from the vendor, clean it and publish the features."""
     return daily.refresh(site.lake, site.sources, site.now, site.settings).success
@@ -92,6 +102,14 @@ def _import_intraday(site: Deployment, options: Options) -> None:
     intraday.run_intraday(site.lake, csv_files.as_intraday_arrivals(lines), policy=site.settings.quality)
 
 
+def _refresh_intraday_files(site: Deployment, options: Options) -> None:
+    """Top up a folder of intraday CSV files from the vendor, and write their cleaned and final layers."""
+    layers = intraday_files.CsvLayers(options.raw, options.cleaned, options.final)
+    intraday_files.refresh_files(
+        site.lake, layers, site.tickers, site.vendor, options.intervals, options.days, site.settings.quality
+    )
+
+
 def _check(site: Deployment, options: Options) -> bool:
     """Gate a feature dataset before its release."""
     verdict = release_check(site.dataset(options.dataset), site.now.date()).first()
@@ -110,7 +128,7 @@ def _sync(site: Deployment, options: Options) -> bool:
 
 def _mirror(site: Deployment, options: Options) -> bool:
     """Load the serving table into a database. Fails if any batch is refused."""
-    database = Database(site.spark, options.url) if options.url else Database.from_session(site.spark)
+    database = Database(site.spark, options.database) if options.database else Database.from_session(site.spark)
     return database.upsert(site.lake.serving.read(), options.table, DAILY_KEY, options.batch_rows).failed_batches == 0
 
 
@@ -125,8 +143,8 @@ def _monitor(site: Deployment, options: Options) -> bool:
         current = site.dataset(options.dataset)
     except FileNotFoundError:
         current = None
-    report = run_monitor(site.lake, site.baseline(options.baseline), current, site.now, site.settings.drift)
-    retraining.respond_to_alerts(site.lake, report.alerts, site.now, site.settings)
+    baseline = site.baseline(options.baseline)
+    report, _ = retraining.monitor_and_respond(site.lake, baseline, current, site.now, site.settings)
     return report.status == "ok"
 
 
@@ -143,16 +161,16 @@ def _migrate(site: Deployment, _: Options) -> None:
     upkeep.seed_policies(site.lake, site.now)
 
 
-def _policies(site: Deployment, options: Options) -> None:
-    """Change tickers' policies from a Parquet dataset of a ticker column and the settings to change."""
-    upkeep.update_policies(site.lake, read_dataset(site.spark, options.changes), site.now)
+def _policies(site: Deployment, options: Options) -> bool:
+    """Change policies from a Parquet dataset of tickers and their new settings. Fails if any change is refused."""
+    return upkeep.update_policies(site.lake, read_dataset(site.spark, options.changes), site.now) == 0
 
 
 def _compact(site: Deployment, options: Options) -> None:
     """Rewrite a table into well-sized files, and list the folders that may then be expired."""
     table = site.lake.tables()[options.table]
-    table.compact()
-    print(*table.unused_folders(), sep="\n")
+    upkeep.compact(table)
+    print(*upkeep.unused_folders(table), sep="\n")
 
 
 def _train(site: Deployment, options: Options) -> None:
@@ -192,8 +210,8 @@ def _stream(site: Deployment, options: Options) -> None:
 
 
 def _stream_sync(site: Deployment, options: Options) -> None:
-    """Sync arriving feature rows into the serving table, and monitor after each batch."""
-    sync = StreamingSync(site.lake, site.baseline(), lambda: datetime.now(UTC), site.settings.drift)
+    """Sync arriving feature rows into the serving table, and monitor and act on drift after each batch."""
+    sync = StreamingSync(site.lake, site.baseline(), lambda: datetime.now(UTC), site.settings)
     sync.follow(read_arrivals(site.spark, options.folder, schemas.FEATURE_SNAPSHOTS), options.every).awaitTermination()
 
 
@@ -249,6 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--check-drift", action="store_true", help="compare the two halves of each ticker's bars")
     option("--sync", action="store_true", help="sync the serving table, then run the drift monitor")
     option("--skip-build", action="store_true", help="use the features as they are")
+    command("fetch", _fetch)
     command("refresh", _refresh)
     command("clean", _clean)
     command("build", _build)
@@ -259,10 +278,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--days", type=int, default=intraday.DEFAULT_PERIOD_DAYS, help="how many sessions to download")
     option = command("import-intraday", _import_intraday)
     option("folder")
+    option = command("refresh-intraday-files", _refresh_intraday_files)
+    for layer in ("raw", "cleaned", "final"):
+        option(layer, help=f"the folder of the {layer} layer")
+    option("--intervals", nargs="+", default=intraday_files.INTERVALS, help="bar lengths")
+    option("--days", type=int, default=intraday.DEFAULT_PERIOD_DAYS, help="how many sessions to download")
     command("check", _check, dataset)
     command("sync", _sync, dataset, dry_run)
     option = command("mirror", _mirror)
-    option("--url", help="JDBC address; by default the session's spark.tapemill.jdbcUrl")
+    option("--database", help="as module:connection; by default the session's spark.tapemill.database")
     option("--table", default="stock_features", help="the table to create or update")
     option("--batch-rows", type=int, default=BATCH_ROWS, help="rows per transaction")
     command("baseline", _baseline, dataset, output)

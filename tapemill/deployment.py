@@ -14,9 +14,9 @@ from tapemill.plans.daily import Sources
 from tapemill.schemas import INPUT_TABLES
 from tapemill.settings import Settings
 from tapemill.sources.baseline import load_baseline
+from tapemill.sources.dataset import read_dataset
 from tapemill.sources.inputs import input_path, no_rows, read_input
 from tapemill.sources.lake import Lake
-from tapemill.sources.table import read_dataset
 from tapemill.sources.text_folder import read_text_folder
 from tapemill.sources.vendor import ClientVendor, FeedVendor, Vendor, download_rates
 
@@ -54,8 +54,7 @@ class Deployment:
         """The exchange rates, from the client if there is one and else from the inputs."""
         if not self.settings.vendor_client:
             return self.input("fx_rates")
-        end = self.settings.fetch_end(self.now.date())
-        return download_rates(self.spark, self.vendor, self.settings.start_date, end)
+        return download_rates(self.spark, self.vendor, self.settings.fetch_end(self.now.date()))
 
     @cached_property
     def raw_files(self) -> DataFrame:
@@ -65,7 +64,7 @@ class Deployment:
     @property
     def sources(self) -> Sources:
         """All that a build draws on."""
-        return Sources(self.tickers, self.raw_files, self.vendor, self.rates)
+        return Sources(self.tickers, self.settings.folders.raw_files, self.vendor, self.rates)
 
     def input(self, name: str) -> DataFrame:
         """An input table. A missing one is an error."""
@@ -73,7 +72,7 @@ class Deployment:
 
     def dataset(self, path: str | None = None) -> DataFrame:
         """A feature dataset under standard column names, by default the lake's own. A missing one is an error."""
-        return standardize(read_dataset(self.spark, path or self.lake.features.path))
+        return standardize(read_dataset(self.spark, path) if path else self.lake.features.read())
 
     def baseline(self, path: str | None = None) -> DataFrame | None:
         """The drift baseline, if there is one."""

@@ -38,23 +38,45 @@ def create_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder that is removed on request, or else when the application ends.
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"Cannot move {source} to {target}")
 
-    This is the only thing that the library ever deletes.
+
+class OwnPath:
+    """A file or folder that this run has just made. These are the only things that the library ever deletes.
+
+    As a context manager it gives its path, and is removed when the block ends.
     """
 
-    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
-        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
 
     def remove(self) -> None:
-        """Remove the folder now."""
+        """Remove it now."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
 
+    def remove_at_exit(self) -> None:
+        """Remove it when the application ends, at the latest."""
+        self._system.deleteOnExit(self._location)
+
+
+def new_folder(spark: SparkSession, prefix: str) -> OwnPath:
+    """Make a folder whose path is ``prefix`` with a unique ending."""
+    create_folder(spark, path := f"{prefix}-{uuid.uuid4().hex}")
+    return OwnPath(spark, path)
+
 
 def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The folder's entries that match a glob pattern, from the last by name; none if the folder is missing."""
@@ -72,14 +94,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish_text(spark: SparkSession, path: str, text: str) -> OwnPath:
     """Create a small text file that appears whole or not at all. An existing file is never replaced."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    system, draft = _locate(spark, f"{path}.draft")
     stream = system.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, f"{path}.draft", path)
+    return OwnPath(spark, path)

@@ -10,7 +10,7 @@ from tapemill.columns import DAILY_KEY
 from tapemill.functions.rules import PRICE_ORDER_RULES, Rules, any_of, broken_rules
 from tapemill.operators.keyed import latest_by, upsert
 from tapemill.operators.layouts import add_absent_columns
-from tapemill.schemas import SERVING
+from tapemill.schemas import POLICY_CHANGES, POLICY_SETTINGS, SERVING
 
 SYNC_BATCH_ROWS = 1_000
 
@@ -40,6 +40,18 @@ def enforce(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.where(F.isnull(F.assert_true(violations == "", F.concat(F.lit("Broken checks: "), violations))))
 
 
+def judged_policy_changes(changes: DataFrame) -> DataFrame:
+    """Each change in the policy table's types, with the ``original`` and the ``violations`` that refuse it.
+
+    Thresholds are rounded before they are checked. An absent column sets nothing, like a null.
+    """
+    filled = add_absent_columns(changes, POLICY_CHANGES).select(*POLICY_CHANGES).withColumn("original", F.struct("*"))
+    cast = filled.withColumns({name: F.col(name).try_cast(kind) for name, kind in POLICY_SETTINGS.items()})
+    overflows = (f"{name} IS NULL AND original.{name} IS NOT NULL" for name in POLICY_SETTINGS)
+    limits = {"missing_key": "ticker IS NULL", "ticker_length": SERVING_RULES["ticker_length"]}
+    return cast.withColumn("violations", broken_rules({**limits, "overflow": " OR ".join(overflows), **POLICY_RULES}))
+
+
 def accepted_rows(dataset: DataFrame) -> DataFrame:
     """The row to serve for each ticker and day, in the serving table's types.
 
@@ -89,7 +101,9 @@ def sync_preview(dataset: DataFrame, served: DataFrame, batch_rows: int = SYNC_B
 
 def _checked(dataset: DataFrame, only_suspects: bool = False) -> DataFrame:
     """Each row's cast values, the ``original`` row, and its ``violations``."""
-    filled = add_absent_columns(dataset, dict.fromkeys(_SERVED_VALUES, "double"))
+    filled = add_absent_columns(dataset, {"adj_close": "double"})
+    if absent := sorted({*DAILY_KEY, *_SERVED_VALUES} - set(filled.columns)):
+        raise ValueError(f"The dataset lacks {', '.join(absent)}; syncing it would erase the served values")
     if only_suspects:
         # Rounding keeps values in order, so a row that passes as it is, clear of every limit, needs no costly cast.
         near_limits = (f"abs(double({name})) >= {_safe_magnitude(kind)}" for name, kind in _SERVED_VALUES.items())

@@ -10,13 +10,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.columns import DAILY_KEY, INTRADAY_KEY, PRICES
+from tapemill.columns import DAILY_KEY, INTRADAY_KEY, INTRADAY_SERIES, PRICES
 from tapemill.functions.numeric import finite, is_finite
 from tapemill.functions.parsing import parse_date, parse_number, parse_wall_clock
 from tapemill.operators.bars import is_complete
 from tapemill.operators.keyed import latest_by
 
 RAW_SUFFIX = "_raw.csv"
+CLEANED_SUFFIX = "_cleaned.csv"
+FINAL_SUFFIX = "_final.csv"
 
 # What each column is called in a file's header, in any case.
 HEADER_NAMES = {
@@ -44,19 +46,25 @@ def interval_files(files: DataFrame, suffix: str = RAW_SUFFIX) -> DataFrame:
     """The intraday files, named ``<ticker>_<interval><suffix>``, with their ticker and interval."""
     named = ticker_files(files, suffix).withColumn("bar_interval", F.substring_index("ticker", "_", -1))
     ticker = F.expr("left(ticker, length(ticker) - length(bar_interval) - 1)")
-    return named.withColumn("ticker", ticker).where("ticker != ''")
+    return named.withColumn("ticker", ticker).where(r"ticker != '' AND bar_interval RLIKE r'\A[0-9]+[a-z]+\z'")
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
+def week_files(files: DataFrame, suffix: str) -> DataFrame:
+    """The files of :func:`render_weeks`, with their ticker and interval."""
+    return interval_files(files.withColumn("file_name", F.regexp_replace("file_name", r"\A[^_]*_", "")), suffix)
+
+
+def parse_lines(files: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """One typed row per non-empty data line of :func:`ticker_files` or :func:`interval_files`.
 
     An unreadable cell is null. The first cell is the date or time, whatever its header. Where a name
     repeats, as in ``Close`` and ``Close.1``, the leftmost number wins. ``has_adj_close`` tells an absent
-    column from an empty cell.
+    column from an empty cell. ``extra_columns`` are further numbers, under their own names.
     """
     *series, time = _key_of(files)
     parse_time = parse_date if time == "trade_date" else parse_wall_clock
-    positions = {f"{name}_at": _cell_positions(title) for name, title in HEADER_NAMES.items()}
+    titles = HEADER_NAMES | {name: name for name in extra_columns}
+    positions = {f"{name}_at": _cell_positions(title) for name, title in titles.items()}
     lines = (
         files.select(*series, F.split("csv_text", r"\r?\n").alias("lines"))
         .withColumn("header", F.split(F.get("lines", 0), ","))
@@ -66,12 +74,12 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .withColumn("cells", F.split("line", ","))
     )
     # The first cell of a name is read in generated code. Only if that fails are the others searched.
-    first_cells = {name: parse_number(F.expr(f"get(cells, get({name}_at, 0))")) for name in HEADER_NAMES}
+    first_cells = {name: parse_number(F.expr(f"get(cells, get({name}_at, 0))")) for name in titles}
     return lines.withColumns(first_cells).select(
         *series,
         F.expr("index + 1 AS line_no"),
-        parse_time(F.substring_index("line", ",", 1)).alias(time),
-        *(F.coalesce(finite(name), _leftmost_number(f"{name}_at")).alias(name) for name in HEADER_NAMES),
+        parse_time(F.trim(F.substring_index("line", ",", 1))).alias(time),
+        *(F.coalesce(finite(name), _leftmost_number(f"{name}_at")).alias(name) for name in titles),
         F.expr("size(adj_close_at) > 0 AS has_adj_close"),
     )
 
@@ -146,13 +154,45 @@ def fetch_ranges(tickers: DataFrame, stored: DataFrame, start: date, end: date)
     )
 
 
-def render_files(bars: DataFrame, suffix: str = RAW_SUFFIX) -> DataFrame:
-    """One ``(file_name, csv_text)`` row per ticker of any daily layer, with its days in order."""
-    values = [name for name in bars.columns if name not in DAILY_KEY]
-    header = ",".join(["Date", *(HEADER_NAMES.get(name, name) for name in values)])
-    line = F.struct("trade_date", F.to_csv(F.struct("trade_date", *values)).alias("text"))
-    days = bars.groupBy("ticker").agg(F.sort_array(F.collect_list(line)).alias("lines"))
-    return days.select(
-        F.concat("ticker", F.lit(suffix)).alias("file_name"),
-        F.concat_ws("\n", F.lit(header), "lines.text", F.lit("")).alias("csv_text"),
+def file_contents(lines: DataFrame) -> DataFrame:
+    """Per ticker with any parsed lines: how many there are, are complete and are adjusted, and the last close."""
+    dated = F.isnotnull("trade_date")
+    return lines.groupBy("ticker").agg(
+        F.count("*").alias("data_lines"),
+        F.count_if(dated & is_complete()).alias("complete_lines"),
+        F.count("adj_close").alias("adjusted_lines"),
+        F.max("trade_date").alias("trade_date"),
+        F.max_by("close_price", F.when(dated, F.struct("trade_date", "line_no"))).alias("last_close"),
     )
+
+
+def render_files(bars: DataFrame, suffix: str = RAW_SUFFIX) -> DataFrame:
+    """One ``(file_name, csv_text)`` row per ticker of any daily layer, with its days in order.
+
+    A ticker without any adjusted close gets no such column, whose empty cells would make its lines incomplete.
+    """
+    values = [name for name in bars.columns if name not in (*DAILY_KEY, "adj_close")]
+    text = _csv_text("trade_date", values, F.lit(True))
+    if "adj_close" in bars.columns:
+        adjusted = _csv_text("trade_date", [*values, "adj_close"], F.lit(True))
+        text = F.when(F.count("adj_close") > 0, adjusted).otherwise(text)
+    return bars.groupBy(F.concat("ticker", F.lit(suffix)).alias("file_name")).agg(text.alias("csv_text"))
+
+
+def render_weeks(bars: DataFrame, suffix: str, listed: Column) -> DataFrame:
+    """One ``<monday>_<ticker>_<interval><suffix>`` file per series and week, of the bars that are ``listed``.
+
+    A week in which none is listed still gets its header, so that it replaces an earlier file of that week.
+    """
+    monday = F.trunc(F.to_date("bar_ts"), "week").cast("string")
+    name = F.concat(F.concat_ws("_", monday, *INTRADAY_SERIES), F.lit(suffix))
+    values = [column for column in bars.columns if column not in INTRADAY_KEY]
+    return bars.groupBy(name.alias("file_name")).agg(_csv_text("bar_ts", values, listed).alias("csv_text"))
+
+
+def _csv_text(time: str, values: Sequence[str], listed: Column) -> Column:
+    """An aggregate: a header and the group's lines, oldest first, with every number at full precision."""
+    header = ",".join(["Date" if time == "trade_date" else "Datetime", *(HEADER_NAMES.get(v, v) for v in values)])
+    line = F.to_csv(F.struct(time, *values), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
+    lines = F.sort_array(F.collect_list(F.when(listed, F.struct(time, line.alias("text")))))
+    return F.concat_ws("\n", F.lit(header), lines["text"], F.lit(""))

@@ -1,6 +1,6 @@
 """Building blocks for keyed rows: newest version, top rows, upserts, ids and reshaping."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,15 +22,22 @@ def latest_by(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     return rows.groupBy(*key).agg(*newest).select(*rows.columns)
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str = "row_no") -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
+def top_per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    limit: int,
+    rank: str = "row_no",
+    ranking: Callable[[], Column] = F.row_number,
+) -> DataFrame:
+    """The first ``limit`` rows of each group, or ranks of another ``ranking``, numbered from 1 in the column ``rank``.
 
     Spark applies a small limit in every task before the shuffle, which tames a dominant group. For
     limits too large for that, a first pass over salted groups does the same.
     """
 
     def cut(frame: DataFrame, *groups: Column | str) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        position = ranking().over(Window.partitionBy(*groups).orderBy(*order))
         return frame.withColumn(rank, position).where(F.col(rank) <= limit)
 
     if limit >= int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
@@ -56,6 +63,18 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], keep: Seq
     return old.join(new, list(key), "full").selectExpr(*key, *winners)
 
 
+def with_groups_replaced(stored: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
+    """``stored`` with ``rows`` in place of all that it held for the groups, which are given by their key columns."""
+    return stored.join(groups, groups.columns, "left_anti").unionByName(rows, allowMissingColumns=True)
+
+
+def differing(before: DataFrame, after: DataFrame, column: str) -> DataFrame:
+    """The values of a column for which two tables of distinct rows differ. Only checksums are shuffled."""
+    both = after.unionByName(before, allowMissingColumns=True)
+    checksums = both.groupBy(column).agg(F.bit_xor(F.xxhash64(*after.columns)).alias("difference"))
+    return checksums.where("difference != 0").select(column)
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet. Null is a key value like any other."""
     known = stored.select(F.struct(*key).alias("_known"))

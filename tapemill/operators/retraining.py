@@ -10,7 +10,7 @@ from tapemill.functions.clock import hours_since
 from tapemill.functions.parsing import json_identifier, json_text
 from tapemill.operators.keyed import top_per_group
 from tapemill.operators.layouts import add_absent_columns
-from tapemill.schemas import POLICIES
+from tapemill.schemas import POLICIES, POLICY_SETTINGS
 from tapemill.settings import DriftPolicy, RetrainPolicy
 
 POLICY_DEFAULTS = {
@@ -32,6 +32,26 @@ def with_policy_defaults(settings: DataFrame, now: datetime) -> DataFrame:
     return add_absent_columns(settings, POLICIES, {**POLICY_DEFAULTS, "created_at": now, "updated_at": now})
 
 
+def with_changes(policies: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
+    """The policies after some changes, each setting at its last non-null value by ``changed_at`` and ``change_id``.
+
+    A new ticker starts from the defaults, and any changed one is stamped as updated. The changes are reduced to one
+    row per ticker by an aggregate, so a much-changed ticker is no burden on any one task.
+    """
+    order = F.struct("changed_at", "change_id")
+    last_set = (F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in POLICY_SETTINGS)
+    net = changes.groupBy("ticker").agg(F.struct(*last_set).alias("change"))
+    incoming = with_policy_defaults(net, now).select("ticker", "change", F.struct(*POLICIES).alias("initial"))
+    both = policies.select("ticker", F.struct(*POLICIES).alias("stored")).join(incoming, "ticker", "full")
+    before = F.coalesce("stored", "initial")
+    return both.select(
+        "ticker",
+        *(F.coalesce(F.col("change")[name], before[name]).alias(name) for name in POLICY_SETTINGS),
+        before["created_at"].alias("created_at"),
+        F.coalesce("initial.updated_at", "stored.updated_at").alias("updated_at"),
+    )
+
+
 def gates(policies: DataFrame, jobs: DataFrame, now: datetime, policy: RetrainPolicy = RetrainPolicy()) -> DataFrame:
     """For every ticker in either table: does retraining need approval, and has its cooldown passed?
 

@@ -37,8 +37,12 @@ def tick_ema(ticks: DataFrame, period: int = 20) -> DataFrame:
 
 
 def newest_ticks(ticks: DataFrame, count: int) -> DataFrame:
-    """Each ticker's last ``count`` distinct priced ticks by time, in slots numbered from the oldest."""
-    newest = top_per_group(priced_ticks(ticks).distinct(), ["ticker"], list(map(F.desc, TICK_ORDER)), count, "age")
+    """Each ticker's last ``count`` distinct priced ticks by time, in slots numbered from the oldest.
+
+    Copies of a tick share a rank, so they can be removed after the limit, which Spark applies before the shuffle.
+    """
+    newest_first = list(map(F.desc, TICK_ORDER))
+    newest = top_per_group(priced_ticks(ticks), ["ticker"], newest_first, count, "age", F.dense_rank).distinct()
     return newest.withColumn("slot_no", F.max("age").over(Window.partitionBy("ticker")) - F.col("age") + 1).drop("age")
 
 

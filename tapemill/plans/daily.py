@@ -1,4 +1,8 @@
-"""The scheduled daily run: per-ticker raw files and the vendor's newer bars, cleaned and turned into features."""
+"""The scheduled daily run: per-ticker raw files and the vendor's newer bars, cleaned and turned into features.
+
+The CSV files are the raw layer. ``lake.raw_bars`` only holds their parsed rows, so that a run need not parse
+a file again until it changes.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -9,17 +13,18 @@ from pyspark.sql import functions as F
 
 from tapemill.columns import DAILY_KEY
 from tapemill.operators import csv_files, health, quality
-from tapemill.operators.bars import complete_bars
+from tapemill.operators.bars import complete_bars, is_complete
 from tapemill.operators.currency import convert_to_rupees
 from tapemill.operators.indicators import daily_features
-from tapemill.operators.keyed import absent_from, upsert
+from tapemill.operators.keyed import differing
 from tapemill.operators.lookups import for_tickers
 from tapemill.plans.features import publish_warnings
 from tapemill.plans.runs import run_id, together
-from tapemill.schemas import DAILY_BARS
+from tapemill.schemas import DAILY_BARS, PARSED_FILES
 from tapemill.settings import QualityPolicy, Settings
 from tapemill.sources.inputs import no_rows
 from tapemill.sources.lake import Lake
+from tapemill.sources.text_folder import find_files, read_text_folder, write_text_files
 from tapemill.sources.vendor import Vendor, download_daily
 from tapemill.workspace import materialize
 
@@ -28,17 +33,16 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Sources:
-    """What a run draws on: its distinct tickers, the folder of raw files as rows, a vendor and the rates."""
+    """What a run draws on: its distinct tickers, the folder of raw files, a vendor and the rates."""
 
     tickers: DataFrame
-    files: DataFrame
+    folder: str
     vendor: Vendor
     rates: DataFrame
 
-    @property
     def ticker_files(self) -> DataFrame:
-        """The raw files of the run's tickers."""
-        return for_tickers(csv_files.ticker_files(self.files), self.tickers)
+        """The raw files of the run's tickers, as the folder holds them now."""
+        return for_tickers(csv_files.ticker_files(read_text_folder(self.tickers.sparkSession, self.folder)), self.tickers)
 
 
 @dataclass(frozen=True)
@@ -56,41 +60,78 @@ class RunReport:
 
 
 def filed_bars(ticker_files: DataFrame) -> DataFrame:
-    """The bars in raw files, complete or not."""
-    return csv_files.last_line_per_day(csv_files.parse_lines(ticker_files)).select(*DAILY_BARS)
+    """The bars in raw files, complete or not, with their adjusted close."""
+    return csv_files.last_line_per_day(csv_files.parse_lines(ticker_files)).select(*DAILY_BARS, "adj_close")
 
 
-def missing_bars(sources: Sources, stored: DataFrame, start: date, end: date) -> DataFrame:
+def missing_bars(tickers: DataFrame, vendor: Vendor, stored: DataFrame, start: date, end: date) -> DataFrame:
     """Download each ticker's bars from after its last stored day until before ``end``."""
-    requests = csv_files.fetch_ranges(sources.tickers, stored, start, end).where("needs_fetch")
-    return download_daily(sources.vendor, materialize(requests, "fetch-ranges"))
+    requests = csv_files.fetch_ranges(tickers, stored, start, end).where("needs_fetch")
+    return download_daily(vendor, materialize(requests, "fetch-ranges"))
 
 
-def top_up_raw(lake: Lake, sources: Sources, start: date, end: date) -> DataFrame:
-    """Bring the raw layer up to date and return the rows of the run's tickers.
+def top_up_raw(lake: Lake, sources: Sources, start: date, end: date, now: datetime) -> DataFrame:
+    """Extend the raw files with the vendor's newer bars, and return the bars of the run's tickers.
 
-    Lines that are new or edited in the raw files are taken in first. Downloaded bars are then only
-    appended, so no stored bar is ever lost or replaced by the vendor, and a second run fetches nothing.
+    Only the files of tickers with new bars are written, as modified ``now``. No stored bar is ever replaced
+    by the vendor, and a second run fetches nothing. The files are written first: after a stop they merely
+    look changed, and are parsed again.
     """
-    table = lake.raw_bars
-    filed = filed_bars(sources.ticker_files).withColumn("origin", F.lit("stored"))
-    if table.exists():
-        edited = materialize(absent_from(filed, table.read(), list(DAILY_BARS)), "edited-lines")
-        table.update(lambda stored: upsert(stored, edited, DAILY_KEY), table.periods_of(edited))
-    else:
-        table.replace(filed)
-    fetched = table.append(missing_bars(sources, table.read(), start, end).withColumn("origin", F.lit("fetched")))
-    logger.info("Fetched %d bars", fetched.written_rows)
-    return for_tickers(table.read(), sources.tickers)
+    _parse_changed_files(lake, sources)
+    stored = lake.raw_bars.read()
+    fetched = missing_bars(sources.tickers, sources.vendor, stored, start, end)
+    extended = fetched.select("ticker").where("ticker != ''").distinct()
+    histories = for_tickers(stored.drop("origin").unionByName(fetched, allowMissingColumns=True), extended)
+    file_count = write_text_files(csv_files.render_files(histories).withColumn("modified_at", F.lit(now)), sources.folder)
+    bar_count = lake.raw_bars.append(fetched.withColumn("origin", F.lit("fetched"))).written_rows
+    if file_count:
+        lake.parsed_files.replace_groups(extended, for_tickers(sources.ticker_files(), extended).select(*PARSED_FILES))
+    logger.info("Fetched %d bars into %d files", bar_count, file_count)
+    return for_tickers(lake.raw_bars.read(), sources.tickers).drop("adj_close")
+
+
+def update_files(lake: Lake, sources: Sources, start: date, end: date, now: datetime) -> DataFrame:
+    """Top up the raw files, and report per ticker what was done and what the folder holds afterwards.
+
+    ``file_action`` is 'updated' or 'created' where bars were fetched, and else 'unchanged' or 'absent'.
+    """
+    tickers = sources.tickers.select("ticker").where("ticker != ''")
+    names = tickers.select(F.concat("ticker", F.lit(csv_files.RAW_SUFFIX)).alias("file_name"))
+
+    def existing_files() -> DataFrame:
+        return materialize(csv_files.by_name(find_files(names, sources.folder)), "file-times")
+
+    had_file = existing_files().select("ticker", F.lit(True).alias("had_file"))
+    last_fetched = lake.raw_bars.read().where("origin = 'fetched'").groupBy("ticker").agg(F.max("trade_date").alias("old"))
+    earlier = materialize(last_fetched, "earlier-fetches")
+    fetched = top_up_raw(lake, sources, start, end, now).where("origin = 'fetched'").join(earlier, "ticker", "left")
+    counts = fetched.groupBy("ticker").agg(F.expr("count_if(old IS NULL OR trade_date > old) AS fetched_bars"))
+
+    contents = materialize(csv_files.file_contents(csv_files.parse_lines(sources.ticker_files())), "file-contents")
+    freshness = health.file_freshness(tickers, existing_files(), now).selectExpr("ticker", "status AS freshness")
+    report = csv_files.fetch_ranges(tickers, contents, start, end)
+    for facts in (had_file, counts, contents, freshness):
+        report = report.join(facts, "ticker", "left")
+    tallies = ["fetched_bars", "data_lines", "complete_lines", "adjusted_lines"]
+    action = "IF(fetched_bars > 0, IF(had_file, 'updated', 'created'), IF(had_file, 'unchanged', 'absent'))"
+    return report.fillna(0, tallies).selectExpr(
+        "ticker", f"{action} AS file_action", *tallies, "last_stored_date", "last_close", "needs_fetch", "freshness"
+    )
 
 
 def clean_files(
     lake: Lake, files: DataFrame, rates: DataFrame, now: datetime, policy: QualityPolicy = QualityPolicy()
 ) -> None:
-    """Turn raw files alone, without any download, into their tickers' rows of the cleaned layer."""
+    """Turn raw files alone, without any download, into their tickers' rows of the cleaned layer.
+
+    The vendor sends no adjusted close, so a bar that a top-up wrote is complete without one.
+    """
     ticker_files = csv_files.ticker_files(files)
     days = csv_files.last_line_per_day(csv_files.parse_lines(ticker_files))
-    bars = materialize(days.where(csv_files.is_complete_line()).select(*DAILY_BARS, "adj_close"), "filed-bars")
+    fetched = lake.raw_bars.read().where("origin = 'fetched'").select(*DAILY_KEY, "origin")
+    usable = csv_files.is_complete_line() | (is_complete() & F.isnotnull("origin"))
+    complete = days.join(fetched, list(DAILY_KEY), "left").where(usable)
+    bars = materialize(complete.select(*DAILY_BARS, "adj_close"), "filed-bars")
     together(
         lake.spark,
         lambda: lake.clean_bars.replace_groups(ticker_files.select("ticker"), convert_to_rupees(bars, rates)),
@@ -106,14 +147,16 @@ def refresh(lake: Lake, sources: Sources, now: datetime, settings: Settings = Se
     """
     started_at = datetime.now(UTC)
     tickers = sources.tickers.select("ticker")
-    raw = top_up_raw(lake, sources, settings.start_date, settings.fetch_end(now.date()))
+    raw = top_up_raw(lake, sources, settings.start_date, settings.fetch_end(now.date()), now)
     bars = complete_bars(raw)
 
     def write_layers() -> DataFrame:
         if raw.isEmpty():
             return no_rows(lake.spark, DAILY_BARS)
-        lake.clean_bars.replace_groups(tickers, convert_to_rupees(bars, sources.rates))
-        cleaned = for_tickers(lake.clean_bars.read(), tickers).select(*DAILY_BARS, "currency")
+        converted, layer = convert_to_rupees(bars, sources.rates), lake.clean_bars
+        changed_days = differing(for_tickers(layer.read(), tickers), converted, "trade_date") if layer.exists() else None
+        layer.replace_groups(tickers, converted, changed_days)
+        cleaned = for_tickers(layer.read(), tickers).select(*DAILY_BARS, "currency")
         lake.features.replace(daily_features(cleaned, settings.indicators))
         return lake.features.read()
 
@@ -125,6 +168,24 @@ def refresh(lake: Lake, sources: Sources, now: datetime, settings: Settings = Se
     return _log_run(lake, health.ticker_outcomes(tickers, raw, features), run_id(now), started_at)
 
 
+def _parse_changed_files(lake: Lake, sources: Sources) -> None:
+    """Bring ``lake.raw_bars`` in step with the files that are new, changed or gone, by their time and size."""
+    files, changed = sources.ticker_files(), sources.tickers.select("ticker")
+    if lake.parsed_files.exists():
+        known = for_tickers(lake.parsed_files.read(), sources.tickers)
+        changed = materialize(differing(known, files.select(*PARSED_FILES), "ticker"), "changed-files")
+        if changed.isEmpty():
+            return
+        files = for_tickers(files, changed)
+        # As a literal, this bound keeps the scan from opening any older file.
+        oldest = files.agg(F.min(F.unix_micros("modified_at"))).first()[0] or 0
+        files = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+    fetched = for_tickers(lake.raw_bars.read().where("origin = 'fetched'"), changed).select(*DAILY_KEY, "origin")
+    bars = filed_bars(files).join(fetched, list(DAILY_KEY), "left").fillna({"origin": "stored"})
+    lake.raw_bars.replace_groups(changed, bars)
+    lake.parsed_files.replace_groups(changed, files.select(*PARSED_FILES))
+
+
 def _warn(lake: Lake, bars: DataFrame, ticker_files: DataFrame, now: datetime, policy: QualityPolicy) -> None:
     ages = health.file_freshness(ticker_files, ticker_files, now, policy.max_file_age_hours)
     stale = ages.where("status = 'stale'").selectExpr("ticker", "'stale_file' AS warning", "1L AS occurrences")
@@ -136,8 +197,8 @@ def _log_run(lake: Lake, outcomes: DataFrame, name: str, started_at: datetime) -
     times = {"run_id": F.lit(name), "started_at": F.lit(started_at), "finished_at": F.lit(datetime.now(UTC))}
     log, entries, is_this_run = lake.run_log, outcomes.withColumns(times), F.col("run_id") == name
     days = log.periods_of(lake.spark.range(1).withColumns(times))
-    version = log.update(lambda stored: stored.where(~is_this_run).unionByName(entries), days)
-    logged = log.read_written(version).where(is_this_run)
+    log.update(lambda stored: stored.where(~is_this_run).unionByName(entries), days)
+    logged = log.read(days).where(is_this_run)
     report = RunReport(*health.run_summary(logged).select("processed_count", "failed_count", "feature_rows").first())
     logger.info("Daily run %s: %s", name, report)
     return report

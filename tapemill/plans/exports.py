@@ -16,8 +16,8 @@ from tapemill.operators.lookups import for_tickers
 from tapemill.plans.features import rupee_features
 from tapemill.settings import DAILY_INDICATORS, Indicators
 from tapemill.sources.baseline import freeze_baseline
+from tapemill.sources.dataset import Dataset
 from tapemill.sources.lake import TRADE_YEAR
-from tapemill.sources.table import Table, read_dataset
 from tapemill.sources.text_folder import write_text_folder
 
 
@@ -44,10 +44,10 @@ def export_for_modellers(
 
 def export_by_year(dataset: DataFrame, path: str) -> DataFrame:
     """Publish a dataset split by year, in place of any earlier export, and return the manifest of what was written."""
-    spark = dataset.sparkSession
-    Table(spark, path, period=TRADE_YEAR, sort_by=DAILY_KEY).replace(dataset)
+    export = Dataset(dataset.sparkSession, path, TRADE_YEAR, DAILY_KEY)
+    export.replace(dataset)
     return (
-        read_dataset(spark, path)
+        export.read()
         .groupBy(F.year("trade_date").alias("trade_year"), "ticker")
         .agg(
             F.count("*").alias("row_count"),

@@ -30,16 +30,20 @@ def run_intraday(
         fetched = fetched.where(F.col("bar_interval") == interval)
     series = _merge_and_list_series(lake, fetched)
     raw, key = lake.intraday_raw.read(), list(INTRADAY_SERIES)
-    clean_counts = raw.groupBy(key).agg(F.count_if(is_complete()).alias("clean_bars"))
-    too_short = clean_counts.where(F.col("clean_bars") < policy.min_intraday_bars)
     together(
         lake.spark,
         lambda: _store_features(lake, series, fetched),
         lambda: lake.intraday_clean.replace_groups(series, complete_bars(raw).join(series, key, "left_semi"), fetched),
-        lambda: publish_warnings(lake.intraday_warnings, too_short),
+        lambda: warn_of_short_series(lake, raw, policy),
     )
 
 
+def warn_of_short_series(lake: Lake, bars: DataFrame, policy: QualityPolicy) -> None:
+    """List the series that have too few complete bars."""
+    counts = bars.groupBy(*INTRADAY_SERIES).agg(F.count_if(is_complete()).alias("clean_bars"))
+    publish_warnings(lake.intraday_warnings, counts.where(F.col("clean_bars") < policy.min_intraday_bars))
+
+
 def refresh_features(lake: Lake, fetched: DataFrame) -> None:
     """The short form for frequent small fetches: only the raw layer and the features are written."""
     _store_features(lake, _merge_and_list_series(lake, fetched), fetched)

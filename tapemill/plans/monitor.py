@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapemill.columns import DAILY_KEY
 from tapemill.operators import drift
@@ -51,15 +52,25 @@ def _monitor(
 ) -> MonitorReport:
     if obstacle := _obstacle(baseline, current):
         return MonitorReport(obstacle, no_rows(lake.spark, ALERTS))
-    logged = lake.alerts.appended(name)
-    if logged is None:
+
+    def logged() -> DataFrame:
+        return lake.alerts.read().where(F.col("run_id") == name).drop("run_id")
+
+    if logged().isEmpty():
         sides = drift.monitored_sides(baseline, current, policy)
         found = drift.as_alerts(drift.drifted_features(drift.feature_drift(sides, policy)), now, policy)
-        logged = lake.alerts.append(with_new_ids(found, ["ticker", "feature"], lake.alerts.read(), "alert_id"), name)
-        if not logged.written_rows and drift.common_tickers(sides).isEmpty():
-            return MonitorReport("no_common_tickers", no_rows(lake.spark, ALERTS))
-    alerts = lake.alerts.read_written(logged)
-    return MonitorReport("ok", alerts, logged.written_rows, alerts.select("ticker").distinct().count())
+        numbered = with_new_ids(found, ["ticker", "feature"], lake.alerts.read(), "alert_id")
+        appended = lake.alerts.append(numbered.withColumn("run_id", F.lit(name)))
+        if not appended.written_rows and drift.common_tickers(sides).isEmpty():
+            return MonitorReport(_why_nothing_is_common(baseline, current), no_rows(lake.spark, ALERTS))
+    alerts = logged()
+    return MonitorReport("ok", alerts, *alerts.agg(F.count("*"), F.count_distinct("ticker")).first())
+
+
+def _why_nothing_is_common(baseline: DataFrame, current: DataFrame) -> str:
+    if baseline.isEmpty():
+        return "baseline_missing"
+    return "current_missing" if current.isEmpty() else "no_common_tickers"
 
 
 def _obstacle(baseline: DataFrame | None, current: DataFrame | None) -> str | None:

@@ -14,8 +14,7 @@ from tapemill.operators.lookups import for_tickers
 from tapemill.operators.moments import split_half_drift
 from tapemill.plans import daily, intraday
 from tapemill.plans.features import publish_warnings
-from tapemill.plans.monitor import run_monitor
-from tapemill.plans.retraining import respond_to_alerts
+from tapemill.plans.retraining import monitor_and_respond
 from tapemill.plans.runs import together
 from tapemill.plans.sync import sync_features
 from tapemill.settings import Settings
@@ -52,6 +51,11 @@ class NightlyReport:
         )
         return reduce(DataFrame.union, counts)
 
+    def raise_if_crashed(self) -> None:
+        """Fail if a stage after the build did, whose totals would otherwise pass for an uneventful night's."""
+        if crashed := sorted(set(self.failed_stages) - {"build"}):
+            raise RuntimeError(f"These stages failed, and what the others wrote stands: {', '.join(crashed)}")
+
     @contextmanager
     def tolerating(self, stage: str) -> Iterator[None]:
         """Note a stage's failure and go on, since what earlier stages wrote is still good."""
@@ -103,12 +107,11 @@ def monitor_after_sync(
 ) -> DataFrame | None:
     """Monitor a synced dataset, act on the alerts and return them. A failure is logged and gives None."""
     try:
-        alerts = run_monitor(lake, baseline, dataset, now, settings.drift).alerts
-        respond_to_alerts(lake, alerts, now, settings)
+        report, _ = monitor_and_respond(lake, baseline, dataset, now, settings)
     except Exception:
         logger.exception("The drift monitor failed; the sync stands")
         return None
-    return alerts
+    return report.alerts
 
 
 def _check_drift(lake: Lake, tickers: DataFrame | None, report: NightlyReport) -> None:

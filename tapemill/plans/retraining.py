@@ -1,27 +1,54 @@
 """Acting on drift. Requests and messages go to outbox tables, so a retried task can never send one twice."""
 
-from datetime import date, datetime
+import logging
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapemill.operators import drift, notifications, retraining
 from tapemill.operators.constraints import JOB_RULES, enforce
 from tapemill.operators.keyed import with_new_ids
-from tapemill.operators.lookups import for_tickers, trailing_days
+from tapemill.operators.lookups import for_tickers
+from tapemill.plans.monitor import MonitorReport, run_monitor
+from tapemill.plans.runs import together
+from tapemill.schemas import DECISIONS
 from tapemill.settings import RetrainPolicy, Settings
+from tapemill.sources.inputs import no_rows
 from tapemill.sources.lake import Lake
+from tapemill.sources.table import Table
 from tapemill.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
+_EPOCH = datetime.fromtimestamp(0, UTC)
+
+
+@dataclass(frozen=True)
+class Response:
+    """What one monitor run's alerts led to."""
+
+    retraining_triggered: int = 0
+    awaiting_approval: int = 0
+    in_cooldown: int = 0
+    messages_queued: int = 0
+
 
 def decide(lake: Lake, drifted_tickers: DataFrame, now: datetime, policy: RetrainPolicy) -> DataFrame:
     """Decide for each drifted ticker against the stored policies and job log.
 
+    A request that an earlier run queued counts as a pending job, so the cooldown starts before any answer comes.
     With automatic retraining on, a missing table is an error: reading it as empty would open every gate.
     """
     for table in (lake.policies, lake.jobs):
         if policy.automatic and not table.exists():
             raise FileNotFoundError(f"Automatic retraining needs the table {table.path}")
-    return retraining.decide(drifted_tickers, lake.policies.read(), lake.jobs.read(), now, policy)
+    jobs = lake.jobs.read().select("ticker", "triggered_at", "status")
+    if lake.requests.exists():
+        queued = _automatic(lake.requests).where(F.col("triggered_at") < F.lit(now))
+        jobs = jobs.union(queued.select("ticker", "triggered_at", F.lit("pending")))
+    return retraining.decide(drifted_tickers, lake.policies.read(), jobs, now, policy)
 
 
 def queue_requests(lake: Lake, requests: DataFrame) -> int:
@@ -45,24 +72,82 @@ def log_attempts(lake: Lake, calls: DataFrame) -> DataFrame:
 def deliver_training_sets(lake: Lake, decisions: DataFrame, today: date, days: int = 90) -> DataFrame:
     """Write the recent served rows of the triggered tickers, sorted by ticker and date; return the manifest."""
     triggered = materialize(decisions.where("decision = 'trigger'").select("ticker", "severity"), "triggered")
-    recent = for_tickers(trailing_days(lake.serving.read(), today, days), triggered)
+    recent = for_tickers(lake.served_since(today - timedelta(days=days)), triggered)
     lake.training_sets.replace(recent.repartition("ticker"))
     return retraining.training_manifest(triggered, lake.training_sets.read())
 
 
-def respond_to_alerts(lake: Lake, alerts: DataFrame, now: datetime, settings: Settings = Settings()) -> None:
-    """Tell the team about one monitor run's alerts and request retraining, each if it is switched on."""
+def respond_to_alerts(lake: Lake, alerts: DataFrame, now: datetime, settings: Settings = Settings()) -> Response:
+    """Tell the team about one monitor run's alerts and request retraining, each if it is switched on.
+
+    The decisions are logged first, under ``now`` as their ``run_at``, and all else follows from the log. So a
+    retried run stores nothing twice and reports the same counts, whatever has happened since.
+    """
     if not (settings.notify or settings.retraining.automatic):
-        return
-    decisions = decide(lake, drift.drifted_tickers(alerts, settings.drift), now, settings.retraining)
-    if settings.notify:
+        return Response()
+    fresh = decide(lake, drift.drifted_tickers(alerts, settings.drift), now, settings.retraining)
+    lake.decisions.append_new(fresh.withColumn("run_at", F.lit(now)), ["run_at", "ticker"])
+    decisions = lake.decisions.read().where(F.col("run_at") == F.lit(now))
+
+    def notify() -> int:
+        if not settings.notify:
+            return 0
         queue_messages(lake, notifications.about_decisions(decisions, now))
-    if settings.retraining.automatic:
+        return _automatic(lake.notifications).where(F.col("occurred_at") == F.lit(now)).count()
+
+    def request() -> int:
+        if not settings.retraining.automatic or decisions.where("decision = 'trigger'").isEmpty():
+            return 0
         deliver_training_sets(lake, decisions, now.date())
         queue_requests(lake, retraining.automatic_requests(decisions, now))
+        return _automatic(lake.requests).where(F.col("triggered_at") == F.lit(now)).count()
+
+    held_back = decisions.selectExpr("count_if(decision = 'needs_approval')", "count_if(decision = 'cooldown')")
+    requested, waiting, messages = together(lake.spark, request, held_back.first, notify)
+    response = Response(requested, *waiting, messages)
+    logger.info("Acted on drift: %s", response)
+    return response
+
+
+def monitor_and_respond(
+    lake: Lake,
+    baseline: DataFrame | None,
+    current: DataFrame | None,
+    now: datetime,
+    settings: Settings = Settings(),
+    name: str | None = None,
+) -> tuple[MonitorReport, Response]:
+    """The whole loop: test for drift, log the alerts and act on them.
+
+    A run with a ``name`` may be retried at a later ``now``. It then acts as of the time of its alerts.
+    """
+    report = run_monitor(lake, baseline, current, now, settings.drift, name)
+    if not report.alerts_created:
+        return report, Response()
+    if name:
+        now = _EPOCH + timedelta(microseconds=report.alerts.select(F.unix_micros("detected_at")).first()[0])
+    return report, respond_to_alerts(lake, report.alerts, now, settings)
+
+
+def decision_log(lake: Lake) -> DataFrame:
+    """Every run's decisions, each with the number of requests and messages that the outboxes hold for it."""
+    logged = lake.decisions.read() if lake.decisions.exists() else no_rows(lake.spark, DECISIONS)
+    log = logged.select(*DECISIONS)
+    for outbox, time, name in (
+        (lake.requests, "triggered_at", "request_count"),
+        (lake.notifications, "occurred_at", "message_count"),
+    ):
+        entries = _automatic(outbox).withColumnRenamed(time, "run_at") if outbox.exists() else logged.limit(0)
+        counts = entries.groupBy("run_at", "ticker").agg(F.count("*").alias(name))
+        log = log.join(counts, ["run_at", "ticker"], "left").fillna({name: 0})
+    return log
 
 
 def record_calls(lake: Lake, calls: DataFrame) -> None:
     """Queue the manual requests among control calls, log all attempts and announce the automatic ones."""
     queue_requests(lake, retraining.manual_requests(calls))
     queue_messages(lake, notifications.about_attempts(log_attempts(lake, calls)))
+
+
+def _automatic(outbox: Table) -> DataFrame:
+    return outbox.read().where(F.isnull("call_id"))

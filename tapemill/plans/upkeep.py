@@ -8,11 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapemill import files
 from tapemill.operators import alerts
-from tapemill.operators.constraints import POLICY_RULES, enforce
-from tapemill.operators.keyed import upsert
+from tapemill.operators.constraints import POLICY_RULES, enforce, judged_policy_changes
 from tapemill.operators.layouts import add_absent_columns
-from tapemill.operators.retraining import with_policy_defaults
+from tapemill.operators.retraining import with_changes, with_policy_defaults
+from tapemill.plans.features import publish_warnings
 from tapemill.plans.runs import together
 from tapemill.sources.lake import Lake
 from tapemill.sources.table import Table
@@ -54,11 +55,36 @@ def seed_policies(lake: Lake, now: datetime) -> int:
     return lake.policies.append_new(enforce(defaults, POLICY_RULES), ["ticker"]).written_rows
 
 
-def update_policies(lake: Lake, changes: DataFrame, now: datetime) -> None:
-    """Set the columns of ``changes``, which has one row per ticker. Other settings stay, or start as the defaults."""
-    untouched = [name for name in lake.policies.schema if name not in (*changes.columns, "updated_at")]
-    checked = enforce(with_policy_defaults(changes, now), POLICY_RULES)
-    lake.policies.update(lambda stored: upsert(stored, checked, ["ticker"], keep=untouched))
+def update_policies(lake: Lake, changes: DataFrame, now: datetime) -> int:
+    """Apply changes to the policies, set those that break a check aside in ``lake.refused_changes``, and count these.
+
+    A change is a ticker and the settings to give it; several of one ticker need a ``changed_at`` or ``change_id``.
+    """
+    judged = judged_policy_changes(changes)
+    refused = judged.where("violations != ''").select("original.*", "violations").distinct()
+    _, refused_count = together(
+        lake.spark,
+        lambda: lake.policies.update(lambda stored: with_changes(stored, judged.where("violations = ''"), now)),
+        lambda: publish_warnings(lake.refused_changes, refused),
+    )
+    return refused_count
+
+
+def compact(table: Table) -> None:
+    """Rewrite a table into well-sized files, after many small appends."""
+    if period := table.period:
+        table.update(lambda rows: rows.withColumn("_period", period.label).hint("rebalance", "_period").drop("_period"))
+    else:
+        table.update(lambda rows: rows.hint("rebalance"))
+
+
+def unused_folders(table: Table) -> list[str]:
+    """The folders that a table no longer reads, for its owner to expire: no run deletes what another one wrote."""
+    version = table.version()
+    used = {folder.removeprefix(f"{table.path}/").partition("/")[0] for folder in version.folders}
+    names = files.names_descending(table.spark, table.path, "[0-9]*-*")
+    earlier = (name for name in names if int(name.partition("-")[0]) <= version.number)
+    return [f"{table.path}/{name}" for name in earlier if name not in used]
 
 
 def add_columns(table: Table, added: Mapping[str, object]) -> int:

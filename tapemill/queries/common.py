@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapemill.operators import drift
 from tapemill.operators.bars import clean_daily_bars
 from tapemill.plans.daily import Sources
-from tapemill.settings import DriftPolicy, Settings
+from tapemill.settings import DriftPolicy, RetrainPolicy, Settings
 from tapemill.sources.inputs import read_input
 from tapemill.sources.text_folder import read_text_folder, write_text_folder
 from tapemill.sources.vendor import FeedVendor
@@ -20,6 +20,8 @@ TODAY = NOW.date()
 # Today's session has not closed, so its bars are not fetched.
 UP_TO_YESTERDAY = Settings(end_date=TODAY)
 
+ACTING_ON_DRIFT = Settings(notify=True, retraining=RetrainPolicy(automatic=True))
+
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's complete daily bars, in each ticker's own currency."""
@@ -46,18 +48,23 @@ def drifted_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drifted_tickers(drift.drifted_features(drift.feature_drift(monitored_sides(spark, data_dir))))
 
 
-def restored_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archive of raw files, unchanged, to a folder, and read that folder."""
-    folder = scratch_folder(spark, "raw-files")
-    write_text_folder(read_input(spark, data_dir, "raw_files"), folder)
-    return read_text_folder(spark, folder)
+def restored_folder(spark: SparkSession, data_dir: str, archive: str = "raw_files") -> str:
+    """Restore an archive of files, unchanged, to a new folder."""
+    folder = scratch_folder(spark, archive)
+    write_text_folder(read_input(spark, data_dir, archive), folder)
+    return folder
+
+
+def restored_files(spark: SparkSession, data_dir: str, archive: str = "raw_files") -> DataFrame:
+    """The files of a restored archive, as read from their folder."""
+    return read_text_folder(spark, restored_folder(spark, data_dir, archive))
 
 
-def daily_sources(spark: SparkSession, data_dir: str, files: DataFrame) -> Sources:
-    """The configured tickers, their raw files, the vendor's feed and the exchange rates."""
+def daily_sources(spark: SparkSession, data_dir: str) -> Sources:
+    """The configured tickers, a folder of their raw files, the vendor's feed and the exchange rates."""
     return Sources(
         tickers=read_input(spark, data_dir, "ticker_config"),
-        files=files,
+        folder=restored_folder(spark, data_dir),
         vendor=FeedVendor(daily=read_input(spark, data_dir, "daily_bars")),
         rates=read_input(spark, data_dir, "fx_rates"),
     )

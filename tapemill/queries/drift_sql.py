@@ -84,6 +84,14 @@ def tests(current: str) -> str:
     JOIN ({_stability(_sides(current), "ticker, feature")}) USING (ticker, feature)"""
 
 
+def drifted_tickers(current: str) -> str:
+    """One row per ticker of a dataset with a drifted feature."""
+    return f"""
+    SELECT ticker, count(*)::INT AS drifted_count, string_agg(feature, ',' ORDER BY {FEATURE_ORDER}) AS drifted_features,
+           avg(drift_score) AS avg_drift_score, {_severity("avg_drift_score")} AS severity
+    FROM ({tests(current)}) WHERE drifted GROUP BY ticker"""
+
+
 def _moments(sides: str, columns: tuple[str, ...]) -> str:
     def change(figure: str) -> str:
         return f"""CASE WHEN ref_{figure} != 0 THEN abs((cur_{figure} - ref_{figure}) / ref_{figure})
@@ -142,11 +150,7 @@ POPULATION_STABILITY = f"""
 SELECT ticker, feature, edge_count, psi FROM ({_stability(MONITORED_SIDES, "ticker, feature")})
 """
 
-TICKER_DRIFT_SUMMARY = f"""
-SELECT ticker, count(*)::INT AS drifted_count, string_agg(feature, ',' ORDER BY {FEATURE_ORDER}) AS drifted_features,
-       avg(drift_score) AS avg_drift_score, {_severity("avg_drift_score")} AS severity
-FROM ({FEATURE_DRIFT}) WHERE drifted GROUP BY ticker
-"""
+TICKER_DRIFT_SUMMARY = drifted_tickers(CURRENT)
 
 ALERTS_WITHOUT_IDS = f"""
 SELECT ticker, feature, p_value, statistic, 0.05::DOUBLE AS alpha, baseline_count::INT AS baseline_sample_size,

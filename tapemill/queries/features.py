@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.columns import DAILY_KEY, FEATURES
-from tapemill.operators import health
+from tapemill.operators import csv_files, health
 from tapemill.operators.bars import complete_bars, timed_intraday_bars
 from tapemill.operators.indicators import daily_indicators, smooth_recent_closes
-from tapemill.plans import daily, exports, features, intraday, nightly
+from tapemill.operators.lookups import for_tickers
+from tapemill.plans import daily, exports, features, intraday, intraday_files, nightly
 from tapemill.queries.common import (
     NOW,
     TODAY,
     UP_TO_YESTERDAY,
     clean_bars,
     daily_sources,
-    restored_raw_folder,
+    restored_folder,
     served,
     snapshot,
 )
 from tapemill.settings import HISTORY_START, Indicators, Settings
 from tapemill.sources.inputs import read_input
 from tapemill.sources.lake import Lake
+from tapemill.sources.vendor import FeedVendor
 from tapemill.workspace import materialize, scratch_folder
 
 
@@ -65,7 +67,7 @@ def daily_features_build(spark: SparkSession, data_dir: str, *, settings: Settin
 
 def daily_features_refresh(spark: SparkSession, data_dir: str, *, settings: Settings = UP_TO_YESTERDAY) -> DataFrame:
     """The feature dataset of the configured tickers, as published by the scheduled daily run."""
-    lake, sources = Lake.scratch(spark), daily_sources(spark, data_dir, restored_raw_folder(spark, data_dir))
+    lake, sources = Lake.scratch(spark), daily_sources(spark, data_dir)
     if daily.refresh(lake, sources, NOW, settings).success:
         return lake.features.read()
     return features.rupee_features(complete_bars(lake.raw_bars.read()), sources.rates, settings.indicators)
@@ -85,11 +87,24 @@ def daily_features_restate(
 
 def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the daily run: tickers processed and failed, and feature rows. No layer is published."""
-    sources = daily_sources(spark, data_dir, read_input(spark, data_dir, "raw_files"))
-    stored = materialize(daily.filed_bars(sources.ticker_files), "filed-bars")
-    raw = stored.unionByName(materialize(daily.missing_bars(sources, stored, HISTORY_START, TODAY), "fetched-bars"))
-    feature_rows = features.rupee_features(complete_bars(raw), sources.rates)
-    return health.run_summary(health.ticker_outcomes(sources.tickers, raw, feature_rows))
+    tickers = read_input(spark, data_dir, "ticker_config")
+    files = for_tickers(csv_files.ticker_files(read_input(spark, data_dir, "raw_files")), tickers)
+    stored = materialize(daily.filed_bars(files).drop("adj_close"), "filed-bars")
+    vendor = FeedVendor(daily=read_input(spark, data_dir, "daily_bars"))
+    raw = stored.unionByName(daily.missing_bars(tickers, vendor, stored, HISTORY_START, TODAY))
+    feature_rows = features.rupee_features(complete_bars(raw), read_input(spark, data_dir, "fx_rates"))
+    return health.run_summary(health.ticker_outcomes(tickers, raw, feature_rows))
+
+
+def intraday_files_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top up the intraday CSV files and rewrite their cleaned and final layers; the bars and indicators they hold."""
+    raw, output = restored_folder(spark, data_dir, "intraday_files"), scratch_folder(spark, "intraday-layers")
+    return intraday_files.refresh_files(
+        Lake.scratch(spark),
+        intraday_files.CsvLayers(raw, f"{output}/cleaned", f"{output}/final"),
+        read_input(spark, data_dir, "ticker_config"),
+        FeedVendor(intraday=read_input(spark, data_dir, "intraday_bars")),
+    )
 
 
 def intraday_features_build(spark: SparkSession, data_dir: str, *, interval: str | None = None) -> DataFrame:
@@ -122,10 +137,11 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, check for drift, sync and monitor; return the number of rows that each stage left."""
     report = nightly.run_nightly(
         Lake.scratch(spark, adopt_from=data_dir),
-        daily_sources(spark, data_dir, restored_raw_folder(spark, data_dir)),
+        daily_sources(spark, data_dir),
         snapshot(spark, data_dir, "baseline"),
         NOW,
         nightly.Stages(check_drift=True, sync=True),
         UP_TO_YESTERDAY,
     )
+    report.raise_if_crashed()
     return report.totals()

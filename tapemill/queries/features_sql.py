@@ -74,6 +74,21 @@ FROM ({with_indicators(complete(ingest_sql.INTRADAY_FETCH_MERGE), "ticker, bar_i
 WHERE daily_return + sma_5 + sma_20 + rsi_14 + volatility IS NOT NULL
 """
 
+INTRADAY_FILES_REFRESH = f"""
+WITH merged AS MATERIALIZED (
+    SELECT ticker, bar_interval, bar_ts, {each("#", BAR_VALUES)}, origin FROM (
+        SELECT *, 'stored' AS origin FROM ({ingest_sql.INTRADAY_FILES_PARSE}) SEMI JOIN ticker_config USING (ticker)
+        UNION ALL BY NAME SELECT *, 'fetched' AS origin FROM ({ingest_sql.LAST_SESSIONS})
+    ) WHERE bar_ts IS NOT NULL AND ticker != '' AND bar_interval IN ('1m', '5m', '15m', '60m')
+    QUALIFY row_number() OVER (PARTITION BY ticker, bar_interval, bar_ts ORDER BY origin, line_no DESC) = 1
+)
+FROM merged LEFT JOIN (
+    SELECT ticker, bar_interval, bar_ts, daily_return AS bar_return, sma_5, sma_20, rsi_14, volatility
+    FROM ({with_indicators(complete("FROM merged"), "ticker, bar_interval", "bar_ts")})
+    WHERE daily_return + sma_5 + sma_20 + rsi_14 + volatility IS NOT NULL
+) USING (ticker, bar_interval, bar_ts)
+"""
+
 ML_DATASET_EXPORT = f"""
 SELECT * EXCLUDE (currency) FROM ({DAILY_FEATURES_BUILD})
 WHERE ticker IN (SELECT ticker FROM ticker_config WHERE enabled)

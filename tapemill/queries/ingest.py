@@ -10,18 +10,18 @@ from tapemill.operators import csv_files, sketches
 from tapemill.operators.bars import newest_daily_bars, timed_intraday_bars
 from tapemill.operators.currency import convert_to_rupees
 from tapemill.plans import daily, exports, features, intraday
-from tapemill.queries.common import NOW, TODAY, clean_bars, daily_sources, restored_raw_folder
+from tapemill.queries.common import NOW, TODAY, clean_bars, daily_sources, restored_files
 from tapemill.settings import HISTORY_START
 from tapemill.sources.inputs import read_input
 from tapemill.sources.lake import Lake
 from tapemill.sources.text_folder import read_text_folder
 from tapemill.sources.vendor import FeedVendor
-from tapemill.workspace import scratch_folder
+from tapemill.workspace import materialize, scratch_folder
 
 
 def raw_files_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of every per-ticker CSV file as a typed row, whatever the file's column order."""
-    return csv_files.parse_lines(csv_files.ticker_files(restored_raw_folder(spark, data_dir))).drop("has_adj_close")
+    return csv_files.parse_lines(csv_files.ticker_files(restored_files(spark, data_dir))).drop("has_adj_close")
 
 
 def raw_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def raw_files_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vendor's merged bars as one CSV file per ticker, and return them as read from those files."""
     folder = scratch_folder(spark, "csv-export")
     exports.export_csv_files(newest_daily_bars(read_input(spark, data_dir, "daily_bars")).drop("arrival_id"), folder)
-    return daily.filed_bars(csv_files.ticker_files(read_text_folder(spark, folder)))
+    return daily.filed_bars(csv_files.ticker_files(read_text_folder(spark, folder))).drop("adj_close")
 
 
 def incremental_fetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +44,18 @@ def incremental_fetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_fetch_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured tickers' raw layer after topping up their stored bars with the vendor's newer ones."""
-    sources = daily_sources(spark, data_dir, restored_raw_folder(spark, data_dir))
-    return daily.top_up_raw(Lake.scratch(spark), sources, HISTORY_START, TODAY)
+    return daily.top_up_raw(Lake.scratch(spark), daily_sources(spark, data_dir), HISTORY_START, TODAY, NOW)
+
+
+def daily_files_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the vendor's newer bars into the raw files; per ticker, what happened and what its file now holds."""
+    return daily.update_files(Lake.scratch(spark), daily_sources(spark, data_dir), HISTORY_START, TODAY, NOW)
 
 
 def daily_files_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned layer, in rupees, as built from the raw files alone."""
     lake = Lake.scratch(spark)
-    daily.clean_files(lake, restored_raw_folder(spark, data_dir), read_input(spark, data_dir, "fx_rates"), NOW)
+    daily.clean_files(lake, restored_files(spark, data_dir), read_input(spark, data_dir, "fx_rates"), NOW)
     return lake.clean_bars.read()
 
 
@@ -84,6 +88,14 @@ def vendor_intraday_download(
     return bars.drop("bar_interval", "arrival_id")
 
 
+def intraday_files_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of every intraday CSV file as a typed row. Those with a time also fill the raw layer."""
+    files = csv_files.interval_files(restored_files(spark, data_dir, "intraday_files"))
+    lines = materialize(csv_files.parse_lines(files).drop("has_adj_close"), "intraday-lines")
+    intraday.merge_fetch(Lake.scratch(spark), csv_files.as_intraday_arrivals(lines))
+    return lines
+
+
 def intraday_fetch_merge(
     spark: SparkSession, data_dir: str, *, later_from: datetime = datetime(2025, 12, 31, tzinfo=UTC)
 ) -> DataFrame:

@@ -1,38 +1,49 @@
 """Expected results of the ingest queries, in DuckDB's SQL."""
 
+from tapemill.queries import monitoring_sql
 from tapemill.queries.common_sql import BAR_VALUES, CLEAN_BARS, FINITE_PRICES, MERGED_BARS, each, in_rupees
 
 _PRICE_TITLES = ("open", "high", "low", "close")
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = f"{_DAY} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([+-][0-9]{{2}}:[0-9]{{2}})?"
+
+
+def _files(archive: str) -> str:
+    return f"""
+    SELECT left(file_name, -8) AS ticker, string_split(replace(csv_text, chr(13) || chr(10), chr(10)), chr(10)) AS lines
+    FROM {archive} WHERE ends_with(file_name, '_raw.csv')"""
 
-_FILES = """
-SELECT left(file_name, -8) AS ticker, string_split(replace(csv_text, chr(13) || chr(10), chr(10)), chr(10)) AS lines
-FROM raw_files WHERE ends_with(file_name, '_raw.csv')
-"""
 
-_ALL_LINES = f"""
-WITH numbered AS (
-    SELECT ticker, string_split(lines[1], ',') AS header, unnest(lines) AS line,
-           generate_subscripts(lines, 1)::INT AS line_no
-    FROM ({_FILES})
-), cells AS (
-    SELECT ticker, line_no, generate_subscripts(header, 1) AS place,
-           lower(split_part(trim(unnest(header), ' '), '.', 1)) AS name,
-           trim(unnest(string_split(line, ',')), ' ') AS cell
-    FROM numbered WHERE line_no > 1 AND line != ''
-), typed AS (
-    SELECT *, IF(place > 1 AND regexp_full_match(cell, '{_NUMBER}'), try_cast(cell AS DOUBLE), NULL) AS number
-    FROM cells
+def _lines(archive: str, time: str) -> str:
+    return f"""
+    WITH numbered AS (
+        SELECT ticker, string_split(lines[1], ',') AS header, unnest(lines) AS line,
+               generate_subscripts(lines, 1)::INT AS line_no
+        FROM ({_files(archive)})
+    ), cells AS (
+        SELECT ticker, line_no, generate_subscripts(header, 1) AS place,
+               lower(split_part(trim(unnest(header), ' '), '.', 1)) AS name,
+               trim(unnest(string_split(line, ',')), ' ') AS cell
+        FROM numbered WHERE line_no > 1 AND line != ''
+    ), typed AS (
+        SELECT *, IF(place > 1 AND regexp_full_match(cell, '{_NUMBER}'), try_cast(cell AS DOUBLE), NULL) AS number
+        FROM cells
+    )
+    SELECT ticker, line_no, {time},
+           {each("arg_min(number, place) FILTER (name = '#' AND isfinite(number)) AS #_price", _PRICE_TITLES)},
+           arg_min(number, place) FILTER (name = 'volume' AND isfinite(number)) AS volume,
+           arg_min(number, place) FILTER (name = 'adj close' AND isfinite(number)) AS adj_close,
+           count(*) FILTER (place > 1 AND name = 'adj close') > 0 AS has_adj_close
+    FROM typed GROUP BY ticker, line_no"""
+
+
+_FILES = _files("raw_files")
+
+_ALL_LINES = _lines(
+    "raw_files",
+    f"max(try_cast(left(cell, 10) AS DATE)) FILTER (place = 1 AND regexp_matches(cell, '^{_DAY}( |$)')) AS trade_date",
 )
-SELECT ticker, line_no,
-       max(try_cast(left(cell, 10) AS DATE)) FILTER (place = 1 AND regexp_matches(cell, '^{_DAY}( |$)')) AS trade_date,
-       {each("arg_min(number, place) FILTER (name = '#' AND isfinite(number)) AS #_price", _PRICE_TITLES)},
-       arg_min(number, place) FILTER (name = 'volume' AND isfinite(number)) AS volume,
-       arg_min(number, place) FILTER (name = 'adj close' AND isfinite(number)) AS adj_close,
-       count(*) FILTER (place > 1 AND name = 'adj close') > 0 AS has_adj_close
-FROM typed GROUP BY ticker, line_no
-"""
 
 _LINES = f"SELECT * FROM ({_ALL_LINES}) WHERE ticker != ''"
 
@@ -75,6 +86,26 @@ FROM ({MERGED_BARS}) JOIN ({_fetch_ranges(_LINES)}) USING (ticker)
 WHERE trade_date >= fetch_start AND trade_date < fetch_end
 """
 
+DAILY_FILES_UPDATE = f"""
+WITH lines AS MATERIALIZED ({_CLASSED_LINES}),
+fetched AS MATERIALIZED (FROM ({DAILY_FETCH_INCREMENTAL}) WHERE origin = 'fetched'),
+afterwards AS (
+    FROM lines WHERE fate IN ('incomplete', 'kept') OR ticker NOT IN (SELECT ticker FROM fetched)
+    UNION ALL BY NAME SELECT *, 0 AS line_no FROM fetched
+), counted AS (
+    SELECT ticker, status, count(origin) AS fetched_bars, count(line_no) AS data_lines,
+           count(trade_date) FILTER ({each("# IS NOT NULL", BAR_VALUES, " AND ")}) AS complete_lines,
+           count(adj_close) AS adjusted_lines, max(trade_date) AS last_stored_date,
+           last(close_price ORDER BY trade_date, line_no) FILTER (trade_date IS NOT NULL) AS last_close
+    FROM ({monitoring_sql.FILE_FRESHNESS}) LEFT JOIN afterwards USING (ticker) WHERE ticker != '' GROUP BY ALL
+)
+SELECT ticker, CASE WHEN fetched_bars > 0 THEN IF(status = 'missing', 'created', 'updated')
+                    ELSE IF(status = 'missing', 'absent', 'unchanged') END AS file_action,
+       * EXCLUDE (ticker, status), coalesce(last_stored_date < DATE '2025-12-31', true) AS needs_fetch,
+       IF(fetched_bars > 0, 'fresh', status) AS freshness
+FROM counted
+"""
+
 DAILY_FILES_CLEAN = in_rupees(
     f"SELECT ticker, trade_date, {each('#', BAR_VALUES)}, adj_close FROM ({_CLASSED_LINES}) WHERE fate = 'kept'"
 )
@@ -97,8 +128,18 @@ WHERE bar_ts IS NOT NULL AND regexp_full_match(bar_time, '{_DAY} [0-9:]{{8}}([+-
 QUALIFY row_number() OVER (PARTITION BY ticker, bar_interval, bar_ts ORDER BY arrival_id DESC) = 1
 """
 
-VENDOR_INTRADAY_DOWNLOAD = f"""
-SELECT * EXCLUDE (bar_interval) FROM ({INTRADAY_FETCH_MERGE}) SEMI JOIN ticker_config USING (ticker)
-WHERE bar_interval = '5m'
-QUALIFY dense_rank() OVER (PARTITION BY ticker ORDER BY bar_ts::DATE DESC) <= 5
+LAST_SESSIONS = f"""
+FROM ({INTRADAY_FETCH_MERGE}) SEMI JOIN ticker_config USING (ticker)
+QUALIFY dense_rank() OVER (PARTITION BY ticker, bar_interval ORDER BY bar_ts::DATE DESC) <= 5
+"""
+
+VENDOR_INTRADAY_DOWNLOAD = f"SELECT * EXCLUDE (bar_interval) FROM ({LAST_SESSIONS}) WHERE bar_interval = '5m'"
+
+_BAR_TS = f"max(try_cast(left(cell, 19) AS TIMESTAMP)) FILTER (place = 1 AND regexp_full_match(cell, '{_TIME}'))"
+
+INTRADAY_FILES_PARSE = f"""
+SELECT unnest(series), * EXCLUDE (series, ticker, has_adj_close) FROM (
+    SELECT regexp_extract(ticker, '(?s)^(.+)_([0-9]+[a-z]+)$', ['ticker', 'bar_interval']) AS series, *
+    FROM ({_lines("intraday_files", f"{_BAR_TS} AS bar_ts")})
+) WHERE series.ticker != ''
 """

@@ -1,17 +1,29 @@
 """Ticks and streams. Each stream is run over a replay of its stored table until it has caught up."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.operators import drift, ticks
-from tapemill.queries.common import NOW, snapshot
+from tapemill.plans.retraining import decision_log
+from tapemill.queries.common import ACTING_ON_DRIFT, NOW, snapshot
+from tapemill.schemas import FEATURE_SNAPSHOTS
 from tapemill.sources.inputs import read_input
 from tapemill.sources.lake import Lake
-from tapemill.streaming.arrivals import replay
+from tapemill.streaming.arrivals import read_arrivals, replay
 from tapemill.streaming.health import follow_model_health
 from tapemill.streaming.intraday import follow_intraday
 from tapemill.streaming.sync import StreamingSync
 from tapemill.streaming.ticks import follow_last_price, follow_tick_bars, follow_tick_buffer, published_prices
+from tapemill.workspace import temporary_folder
+
+# Which feature rows are delivered how many hours from now.
+DELIVERIES = {
+    0: "trade_date < DATE '2025-12-24'",
+    3: "trade_date >= DATE '2025-12-24' AND trade_date < DATE '2025-12-31'",
+    6: "trade_date >= DATE '2025-12-31'",
+}
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +90,18 @@ def stream_sync_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return tickers.join(drifted, "ticker", "left").fillna({"drifted_count": 0})
+
+
+def stream_sync_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decisions, requests and messages after the current dataset has streamed in as three deliveries."""
+    lake, inbox = Lake.scratch(spark, adopt_from=data_dir), temporary_folder(spark, "deliveries")
+    baseline, current = snapshot(spark, data_dir, "baseline"), snapshot(spark, data_dir, "current")
+
+    def catch_up(run_at: datetime) -> None:
+        sync = StreamingSync(lake, baseline, lambda: run_at, ACTING_ON_DRIFT)
+        sync.follow(read_arrivals(spark, inbox, FEATURE_SNAPSHOTS)).awaitTermination()
+
+    for hours, dates in DELIVERIES.items():
+        current.where(dates).write.mode("append").parquet(inbox)
+        catch_up(NOW + timedelta(hours=hours))
+    return decision_log(lake)

@@ -1,7 +1,7 @@
 """Expected final results of the tick queries and streams, in DuckDB's SQL."""
 
-from tapemill.queries import drift_sql, features_sql, serving_sql
-from tapemill.queries.common_sql import smoothed
+from tapemill.queries import drift_sql, features_sql, retraining_sql, serving_sql
+from tapemill.queries.common_sql import CURRENT, smoothed
 
 PRICED_TICKS = "SELECT DISTINCT * FROM price_ticks WHERE isfinite(price)"
 
@@ -44,3 +44,20 @@ FROM (
     FROM ({serving_sql.SERVING_SYNC}) GROUP BY ticker
 ) LEFT JOIN ({drift_sql.TICKER_DRIFT_SUMMARY}) USING (ticker)
 """
+
+
+def _drifted_after_delivery(start: str, end: str) -> str:
+    streamed = f"{CURRENT} AND trade_date < '{end}'"
+    accepted = f"FROM ({serving_sql.checked(streamed)}) WHERE violations = '' AND trade_date >= '{start}'"
+    return f"FROM ({drift_sql.drifted_tickers(streamed)}) WHERE EXISTS ({accepted})"
+
+
+_DRIFTED_BY_HOUR = {
+    0: _drifted_after_delivery("-infinity", "2025-12-24"),
+    3: _drifted_after_delivery("2025-12-24", "2025-12-31"),
+    6: _drifted_after_delivery("2025-12-31", "infinity"),
+}
+
+STREAM_SYNC_RETRAINING = f"""
+SELECT * EXCLUDE (drifted_count) FROM ({retraining_sql.successive_decisions(_DRIFTED_BY_HOUR)})
+"""

@@ -1,15 +1,16 @@
 """From drift to new models: policies, decisions, requests, notifications and the fits themselves."""
 
-from datetime import date
+from dataclasses import asdict
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tapemill.operators import notifications, retraining
 from tapemill.operators.cooldown import replay_cooldown
 from tapemill.plans import training, upkeep
 from tapemill.plans import retraining as jobs
-from tapemill.queries.common import NOW, TODAY, drifted_tickers, served
-from tapemill.settings import RetrainPolicy
+from tapemill.queries.common import ACTING_ON_DRIFT, NOW, TODAY, drifted_tickers, served, snapshot
+from tapemill.settings import RetrainPolicy, Settings
 from tapemill.sources.inputs import read_input
 from tapemill.sources.lake import Lake
 from tapemill.workspace import scratch_folder
@@ -30,6 +31,25 @@ def seed_ticker_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.policies.read()
 
 
+def ticker_policy_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policy table after the pending changes. Those that break a check are set aside."""
+    lake = Lake.scratch(spark, adopt_from=data_dir)
+    upkeep.update_policies(lake, read_input(spark, data_dir, "config_changes"), NOW)
+    return lake.policies.read()
+
+
+def drift_response_run(spark: SparkSession, data_dir: str, *, settings: Settings = ACTING_ON_DRIFT) -> DataFrame:
+    """Run the whole monitor now and an hour later; per run, its alerts and what they led to."""
+    lake, runs = Lake.scratch(spark, adopt_from=data_dir), []
+    for run_at in (NOW, NOW + timedelta(hours=1)):
+        sides = snapshot(spark, data_dir, "baseline"), snapshot(spark, data_dir, "current")
+        report, response = jobs.monitor_and_respond(lake, *sides, run_at, settings)
+        alerts = {"alerts_created": report.alerts_created, "tickers_with_drift": report.tickers_with_drift}
+        counts = {**alerts, **asdict(response), "logged_alerts": lake.alerts.read().count()}
+        runs.append(Row(run_at=run_at, status=report.status, **counts))
+    return spark.createDataFrame(runs)
+
+
 def retrain_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ticker's retraining would need approval or is still cooling down."""
     policies = read_input(spark, data_dir, "ticker_config")

@@ -1,7 +1,9 @@
 """Expected results of the retraining queries, in DuckDB's SQL. Generated ids and payload texts are left out."""
 
+from collections.abc import Mapping
+
 from tapemill.queries import drift_sql
-from tapemill.queries.common_sql import MONITORED, NOW, each, hours_since
+from tapemill.queries.common_sql import BASELINE, CURRENT, MONITORED, NOW, each, hours_since
 
 SEED_TICKER_CONFIG = f"""
 SELECT * FROM ticker_config
@@ -10,6 +12,37 @@ SELECT DISTINCT ticker, false, false, 0.050, 0.200, 6, NULL::TIMESTAMPTZ, false,
 FROM stock_features ANTI JOIN ticker_config USING (ticker)
 """
 
+_THRESHOLDS = ("drift_threshold", "psi_threshold")
+_FITS = "(# IS NULL OR abs(#) < 9.9995 AND #::VARCHAR NOT LIKE '%nan')"
+_SETTINGS = (
+    "auto_retrain_enabled",
+    "requires_approval",
+    *_THRESHOLDS,
+    "min_retrain_interval_hours",
+    "last_retrain_at",
+    "is_critical",
+    "enabled",
+)
+
+TICKER_POLICY_UPDATE = f"""
+WITH accepted AS (
+    FROM (
+        SELECT * REPLACE ({each("try_cast(IF(abs(#) < 1e-7, 0, #)::VARCHAR AS DECIMAL(4, 3)) AS #", _THRESHOLDS)}),
+               {NOW} AS updated_at
+        FROM config_changes WHERE length(ticker) <= 20 AND {each(_FITS, _THRESHOLDS, " AND ")}
+    ) WHERE (drift_threshold <= 0 OR drift_threshold >= 1 OR psi_threshold < 0 OR min_retrain_interval_hours < 0)
+            IS NOT TRUE
+), initial AS (
+    FROM ticker_config
+    UNION ALL
+    SELECT DISTINCT ticker, false, false, 0.050, 0.200, 6, NULL::TIMESTAMPTZ, false, true, {NOW}, {NOW}
+    FROM accepted ANTI JOIN ticker_config USING (ticker)
+)
+SELECT ticker, {each("last(# ORDER BY changed_at NULLS FIRST, change_id) FILTER (# IS NOT NULL) AS #", _SETTINGS)},
+       max(created_at) AS created_at, last(updated_at ORDER BY changed_at NULLS FIRST) AS updated_at
+FROM (FROM initial UNION ALL BY NAME FROM accepted) GROUP BY ticker
+"""
+
 RETRAIN_GATES = f"""
 SELECT ticker, coalesce(bool_or(requires_approval), false) AS requires_approval,
        max(triggered_at) FILTER (status = 'pending') AS last_pending_at,
@@ -27,6 +60,43 @@ SELECT ticker, severity, drifted_features,
 FROM ({drift_sql.TICKER_DRIFT_SUMMARY}) LEFT JOIN ({RETRAIN_GATES}) USING (ticker)
 """
 
+
+def successive_decisions(runs: Mapping[int, str]) -> str:
+    """The decisions of runs at so many hours from now, each on its own drifted tickers and the earlier requests."""
+    steps, log = [], "SELECT ticker, triggered_at AS run_at FROM retraining_jobs WHERE status = 'pending'"
+    for hours, drifted in runs.items():
+        steps.append(f"""run_{hours} AS MATERIALIZED (
+            SELECT {NOW} + INTERVAL {hours} HOURS AS run_at, ticker, severity, drifted_features, drifted_count,
+                   CASE WHEN requires_approval THEN 'needs_approval' WHEN age < 6 THEN 'cooldown'
+                        ELSE 'trigger' END AS decision,
+                   last_pending_at, IF(decision = 'cooldown', 6 - age, NULL) AS hours_remaining
+            FROM ({drifted}) LEFT JOIN ticker_config USING (ticker) LEFT JOIN (
+                SELECT ticker, max(run_at) AS last_pending_at, {hours_since("last_pending_at")} + {hours} AS age
+                FROM ({log}) GROUP BY ticker
+            ) USING (ticker))""")
+        log += f" UNION ALL SELECT ticker, run_at FROM run_{hours} WHERE decision = 'trigger'"
+    return f"""
+    WITH {", ".join(steps)}
+    SELECT *, (decision = 'trigger')::BIGINT AS request_count, 2 - request_count AS message_count
+    FROM ({each("FROM run_#", map(str, runs), " UNION ALL ")})"""
+
+
+DRIFT_RESPONSE_RUN = f"""
+SELECT run_at,
+       CASE WHEN NOT EXISTS ({BASELINE}) THEN 'baseline_missing' WHEN NOT EXISTS ({CURRENT}) THEN 'current_missing'
+            WHEN EXISTS (FROM ({drift_sql.DRIFT_COVERAGE}) WHERE status IN ('tested', 'too_few')) THEN 'ok'
+            ELSE 'no_common_tickers' END AS status,
+       coalesce(sum(drifted_count), 0)::BIGINT AS alerts_created, count(ticker) AS tickers_with_drift,
+       count(*) FILTER (decision = 'trigger') AS retraining_triggered,
+       count(*) FILTER (decision = 'needs_approval') AS awaiting_approval,
+       count(*) FILTER (decision = 'cooldown') AS in_cooldown,
+       coalesce(sum(message_count), 0)::BIGINT AS messages_queued,
+       (SELECT count(*) FROM model_health_alerts) + (hours + 1) * alerts_created AS logged_alerts
+FROM (SELECT range AS hours, {NOW} + to_hours(range) AS run_at FROM range(2))
+LEFT JOIN ({successive_decisions(dict.fromkeys((0, 1), drift_sql.TICKER_DRIFT_SUMMARY))}) USING (run_at)
+GROUP BY run_at, hours
+"""
+
 REQUESTS_WITHOUT_PAYLOADS = f"""
 SELECT ticker, NULL::BIGINT AS call_id, 'data_drift_detected' AS reason, severity AS drift_severity,
        drifted_features AS drift_features, {NOW} AS triggered_at, 'auto_drift_system' AS triggered_by

@@ -11,6 +11,7 @@ from tapemill.operators import lookups, market
 from tapemill.operators.constraints import rejected_rows, sync_preview
 from tapemill.plans.sync import sync_features
 from tapemill.queries.common import NOW, TODAY, served, snapshot
+from tapemill.schemas import SERVING
 from tapemill.settings import HISTORY_START
 from tapemill.sources import catalog
 from tapemill.sources.database import Database
@@ -42,7 +43,7 @@ def serving_database_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database.from_session(spark)
     database.upsert(served(spark, data_dir), "stock_features", DAILY_KEY)
     return (
-        database.read("stock_features")
+        database.read("stock_features", {name: SERVING[name] for name in (*DAILY_KEY, "close_price")})
         .groupBy("ticker")
         .agg(
             F.count("*").alias("row_count"),
@@ -92,8 +93,7 @@ def recent_bars(spark: SparkSession, data_dir: str, *, count: int = 30) -> DataF
 
 def latest_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``latest_stock_data``: every ticker's newest served row."""
-    catalog.register_views(served(spark, data_dir))
-    return spark.table("latest_stock_data")
+    return catalog.register_view(served(spark, data_dir), "latest_stock_data")
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
@@ -145,8 +145,7 @@ def ticker_range_function(
 
 def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``daily_market_summary``: breadth, mean return, dispersion and peak volume of each day."""
-    catalog.register_views(served(spark, data_dir))
-    return spark.table("daily_market_summary")
+    return catalog.register_view(served(spark, data_dir), "daily_market_summary")
 
 
 def ticker_stats(spark: SparkSession, data_dir: str, *, start: date = HISTORY_START, end: date = TODAY) -> DataFrame:

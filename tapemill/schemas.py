@@ -22,6 +22,8 @@ VENDOR_BARS = {**_DAY, "arrival_id": "bigint", **_PRICES, "volume": "bigint"}
 
 DAILY_BARS = {**_DAY, **_PRICES, "volume": "double"}
 
+RAW_BARS = {**DAILY_BARS, "adj_close": "double", "origin": "string"}
+
 INTRADAY_ARRIVALS = {
     "arrival_id": "bigint",
     "ticker": "string",
@@ -43,6 +45,8 @@ INTRADAY_BARS = {
 
 RAW_FILES = {"file_name": "string", "modified_at": "timestamp", "csv_text": "string"}
 
+PARSED_FILES = {"ticker": "string", "modified_at": "timestamp", "size": "bigint"}
+
 FX_RATES = {"rate_date": "date", "rate": "double"}
 
 TICKS = {"tick_id": "bigint", "ticker": "string", "ts": "timestamp", "price": "double"}
@@ -127,6 +131,27 @@ POLICIES = {
     **_AUDIT,
 }
 
+POLICY_SETTINGS = {name: kind for name, kind in POLICIES.items() if name not in ("ticker", *_AUDIT)}
+
+POLICY_CHANGES = {
+    "change_id": "bigint",
+    "ticker": "string",
+    "changed_at": "timestamp",
+    **POLICY_SETTINGS,
+    "drift_threshold": "double",
+    "psi_threshold": "double",
+}
+
+DECISIONS = {
+    "run_at": "timestamp",
+    "ticker": "string",
+    "severity": "string",
+    "drifted_features": "string",
+    "decision": "string",
+    "last_pending_at": "timestamp",
+    "hours_remaining": "double",
+}
+
 RUN_LOG = {
     "run_id": "string",
     "ticker": "string",
@@ -168,4 +193,6 @@ INPUT_TABLES = {
     "control_calls": CALLS,
     "ticker_config": POLICIES,
     "run_log": RUN_LOG,
+    "intraday_files": RAW_FILES,
+    "config_changes": POLICY_CHANGES,
 }

@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The library itself works in any session and changes no setting."""
+"""The Spark session of the command line. The library itself works in any session and leaves it as it was."""
 
 from collections.abc import Mapping
 

@@ -20,12 +20,21 @@ RETURN SELECT trade_date, {", ".join((*BAR_VALUES, *FEATURES))}
        WHERE ticker = symbol AND trade_date BETWEEN start_date AND end_date
 """
 
+_SUMMARIES = {"latest_stock_data": latest_per_ticker, "daily_market_summary": daily_summary}
+
+
+def register_view(served: DataFrame, name: str) -> DataFrame:
+    """Offer one summary of the serving table as a view of the session, and return its rows."""
+    summary = _SUMMARIES[name](served)
+    summary.createOrReplaceTempView(name)
+    return summary
+
 
 def register_views(served: DataFrame) -> None:
-    """Offer the serving table and its two summaries as views of the session."""
+    """Offer the serving table and all its summaries."""
     served.createOrReplaceTempView("stock_features")
-    latest_per_ticker(served).createOrReplaceTempView("latest_stock_data")
-    daily_summary(served).createOrReplaceTempView("daily_market_summary")
+    for name in _SUMMARIES:
+        register_view(served, name)
 
 
 def register_range_function(served: DataFrame) -> None:

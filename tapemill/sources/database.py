@@ -1,40 +1,45 @@
-"""Mirroring a keyed table into a relational database over JDBC.
+"""Mirroring a keyed table into a relational database.
 
-Spark's JDBC writer can only insert. So the executors load a staging table in parallel, and the
-database then moves it into the target one batch at a time. No row passes through the application.
+Spark's JDBC writer can only insert, and one refused row fails its whole job. So each task opens a connection of
+its own through a Python database module, upserts its partition batch by batch, and returns the outcomes as rows.
+The SQL is the ``INSERT ... ON CONFLICT`` that PostgreSQL and SQLite share.
 """
 
+import importlib
 import logging
-import uuid
+import sys
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, closing, contextmanager
+from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import batched
+from typing import Any
 
-from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill.workspace import is_local, scratch_folder
+from tapemill import files
+from tapemill.schemas import Schema, ddl
+from tapemill.workspace import is_local, materialize, scratch_folder
+
+# The code travels with the task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 logger = logging.getLogger(__name__)
 
-URL_SETTING = "spark.tapemill.jdbcUrl"
+ADDRESS_SETTING = "spark.tapemill.database"
 BATCH_ROWS = 1_000
 
-# Each row carries a hash of its key. Ranges of it form the batches and the partitions of a read, and
-# as part of the primary key it keeps apart texts that the database's collation would take as equal.
+# Each row carries a hash of its key, whose ranges are the partitions of a read.
 _KEY_HASH = "key_hash"
 _HASH_RANGE = 2**31 - 1
 
-# The embedded database writes no log into the working folder, and caches enough pages to hold an index.
-_EMBEDDED_PROPERTIES = {
-    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
-    "derby.storage.pageCacheSize": "16000",
-}
+# SQLite takes one writer at a time, so tasks must be willing to wait their turn.
+_CONNECT_OPTIONS = {"sqlite3": {"timeout": 600}}
 
-# Spark types that standard SQL spells differently.
-_SQL_TYPES = {"string": "VARCHAR(1024)", "double": "DOUBLE PRECISION"}
+# Spark types that SQL databases spell differently. Text has no limit on its length.
+_SQL_TYPES = {"string": "TEXT", "double": "DOUBLE PRECISION", "timestamp": "TIMESTAMP WITH TIME ZONE"}
 
 
 @dataclass(frozen=True)
@@ -54,157 +59,115 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class Database:
-    """A database that every executor can reach, and how many connections it may be asked for."""
+    """A database that every executor can reach, and how many connections it may be asked for.
+
+    ``address`` is a DB-API module and the argument of its ``connect``, as in ``psycopg:dbname=market``.
+    """
 
     spark: SparkSession
-    url: str
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    address: str = field(repr=False)
     connections: int = 8
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":
-        """The database named by ``spark.tapemill.jdbcUrl``; in a local session, else a new embedded one."""
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
+        """The database named by ``spark.tapemill.database``; in a local session, else a new SQLite file."""
+        if address := spark.conf.get(ADDRESS_SETTING, None):
+            return cls(spark, address)
         if not is_local(spark):
-            raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
-        folder = scratch_folder(spark, "database").removeprefix("file:")
-        for name, value in _EMBEDDED_PROPERTIES.items():
-            spark._jvm.System.setProperty(name, value)
-        return cls(spark, f"jdbc:derby:{folder};create=true")
-
-    def read(self, table: str) -> DataFrame:
-        """A mirrored table, read in parallel. Filters and column lists are pushed to the database."""
-        rows = self.spark.read.jdbc(
-            self.url, table, _KEY_HASH, 0, _HASH_RANGE, self.connections, properties=dict(self.properties)
-        )
-        return rows.drop(_KEY_HASH)
+            raise RuntimeError(f"Set {ADDRESS_SETTING} to a database that every executor can reach")
+        files.create_folder(spark, folder := scratch_folder(spark, "database"))
+        return cls(spark, f"sqlite3:{folder.removeprefix('file:')}/mirror.db")
+
+    def read(self, table: str, schema: Schema, where: str = "TRUE") -> DataFrame:
+        """Some columns of a mirrored table, read in parallel. The database applies the SQL condition ``where``."""
+        address, names, width = self.address, list(schema), _HASH_RANGE // self.connections + 1
+        select = f"SELECT {_listed(names)} FROM {table} WHERE ({where})"
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(_connect(address)) as connection, closing(connection.cursor()) as cursor:
+                for low in (low for batch in batches for low in batch["id"].to_pylist()):
+                    cursor.execute(f"{select} AND {_KEY_HASH} >= {low} AND {_KEY_HASH} < {low + width}")
+                    while records := cursor.fetchmany(10 * BATCH_ROWS):
+                        texts = ([None if value is None else str(value) for value in cells] for cells in zip(*records))
+                        yield pa.record_batch([pa.array(column, pa.string()) for column in texts], names)
+
+        ranges = self.spark.range(0, _HASH_RANGE, width, self.connections)
+        texts = ranges.mapInArrow(fetch, ddl(dict.fromkeys(names, "string")))
+        return texts.select(*(F.col(name).cast(kind) for name, kind in schema.items()))
 
     def upsert(self, rows: DataFrame, table: str, key: Sequence[str], batch_rows: int = BATCH_ROWS) -> LoadReport:
         """Insert or replace rows by key, creating the table if it is absent.
 
-        Each batch of ``batch_rows`` is one transaction. A refused batch is logged and counted, and
-        the others go on.
+        Each batch of ``batch_rows`` is one transaction, which a retried task can safely repeat. A refused
+        batch is logged and counted, and the others go on.
         """
         hashed = rows.withColumn(_KEY_HASH, F.pmod(F.xxhash64(*key), _HASH_RANGE))
-        key = [*key, _KEY_HASH]
-        layout = ", ".join(
-            f'"{name}" {_SQL_TYPES.get(kind, kind)}{" NOT NULL" if name in key else ""}' for name, kind in hashed.dtypes
-        )
-        staging = f"staging_{uuid.uuid4().hex}"
-        with self._connect() as connection:
-            if not _has_table(connection, table):
-                _execute(connection, f"CREATE TABLE {table} ({layout}, PRIMARY KEY ({_listed(key)}))", _index(table))
-            _execute(connection, f"CREATE TABLE {staging} ({layout})")
-            try:
-                total_rows = self._stage(hashed, staging, batch_rows)
-                _execute(connection, _index(staging))
-                move = _move_statements(staging, table, hashed.columns, key)
-                outcome = _apply_batches(connection, move, _batch_bounds(connection, staging, batch_rows))
-            finally:
-                _execute(connection, f"DROP TABLE {staging}")
-        report = LoadReport(total_rows, *outcome)
+        address, types = self.address, dict(hashed.dtypes)
+        self._create(table, types, key)
+
+        def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
+            module = _module(address)
+            statement = _upsert_statement(table, list(types), key, "?" if module.paramstyle == "qmark" else "%s")
+            with closing(_connect(address)) as connection, closing(connection.cursor()) as cursor:
+                for batch in batched(records, batch_rows):
+                    refusal = None
+                    try:
+                        cursor.executemany(statement, batch)
+                        connection.commit()
+                    except module.DatabaseError as error:
+                        connection.rollback()
+                        refusal = str(error)
+                    yield pa.record_batch({"size": [len(batch)], "refusal": pa.array([refusal], pa.string())})
+
+        parameters = hashed.repartition(self.connections, _KEY_HASH).select(*map(_as_parameter, types, types.values()))
+        outcomes = materialize(parameters.mapInArrow(load, "size bigint, refusal string"), "load-outcomes")
+        *counts, refusal = outcomes.selectExpr(
+            "coalesce(sum(size), 0)",
+            "coalesce(sum(IF(refusal IS NULL, size, 0)), 0)",
+            "count(*)",
+            "count(refusal)",
+            "min(refusal)",
+        ).first()
+        report = LoadReport(*counts)
         logger.info("Loaded %s: %s", table, report)
+        if refusal:
+            logger.error("%d batches were refused, one of them with: %s", report.failed_batches, refusal)
         return report
 
-    def _stage(self, rows: DataFrame, staging: str, batch_rows: int) -> int:
-        tally = Observation()
-        spread = rows.repartition(self.connections, _KEY_HASH).sortWithinPartitions(_KEY_HASH)
-        writer = spread.observe(tally, F.count(F.lit(1)).alias("rows")).write.option("batchsize", batch_rows)
-        writer.jdbc(self.url, staging, "append", dict(self.properties))
-        return tally.get["rows"]
-
-    @contextmanager
-    def _connect(self) -> Iterator[JavaObject]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        connection.setAutoCommit(False)
-        try:
-            yield connection
-        finally:
-            connection.close()
-
-
-@contextmanager
-def _transaction(connection: JavaObject) -> Iterator[None]:
-    try:
-        yield
-        connection.commit()
-    except Py4JJavaError:
-        connection.rollback()
-        raise
-
-
-def _execute(connection: JavaObject, *statements: str) -> None:
-    with _transaction(connection), closing(connection.createStatement()) as cursor:
-        for statement in statements:
-            cursor.execute(statement)
-
-
-def _batch_bounds(connection: JavaObject, staging: str, batch_rows: int) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges ``(low, high]`` of key hashes that hold ``batch_rows`` staged rows each."""
-    last_of_batch = (
-        f'SELECT COALESCE(MAX("{_KEY_HASH}"), -1) FROM (SELECT "{_KEY_HASH}" FROM {staging} WHERE "{_KEY_HASH}" > ? '
-        f'ORDER BY "{_KEY_HASH}" FETCH FIRST {batch_rows} ROWS ONLY) batch'
-    )
-    with closing(connection.prepareStatement(last_of_batch)) as statement:
-        low = -1
-        while True:
-            statement.setLong(1, low)
-            with closing(statement.executeQuery()) as answer:
-                answer.next()
-                high = answer.getLong(1)
-            if high < 0:
-                return
-            yield low, high
-            low = high
-
-
-def _apply_batches(
-    connection: JavaObject, statements: Sequence[str], bounds: Iterator[tuple[int, int]]
-) -> tuple[int, int, int]:
-    """Run the statements on each range; return the number of rows loaded, of batches and of refused ones."""
-    loaded_rows = batches = failed_batches = 0
-    with ExitStack() as open_statements:
-        prepared = [open_statements.enter_context(closing(connection.prepareStatement(sql))) for sql in statements]
-        for batches, (low, high) in enumerate(bounds, 1):
-            try:
-                with _transaction(connection):
-                    for statement in prepared:
-                        statement.setLong(1, low)
-                        statement.setLong(2, high)
-                        inserted = statement.executeUpdate()
-                loaded_rows += inserted
-            except Py4JJavaError as error:
-                failed_batches += 1
-                logger.error("Batch %d failed: %s", batches, error.java_exception.getMessage())
-    return loaded_rows, batches, failed_batches
-
-
-def _has_table(connection: JavaObject, table: str) -> bool:
-    try:
-        _execute(connection, f"SELECT 1 FROM {table} WHERE 1 = 0")
-    except Py4JJavaError:
-        return False
-    return True
+    def _create(self, table: str, types: Mapping[str, str], key: Sequence[str]) -> None:
+        layout = ", ".join(
+            f'"{name}" {_SQL_TYPES.get(kind, kind)}{" NOT NULL" if name in key else ""}' for name, kind in types.items()
+        )
+        with closing(_connect(self.address)) as connection, closing(connection.cursor()) as cursor:
+            cursor.execute(f"CREATE TABLE IF NOT EXISTS {table} ({layout}, PRIMARY KEY ({_listed(key)}))")
+            cursor.execute(f"CREATE INDEX IF NOT EXISTS {table.rpartition('.')[2]}_by_hash ON {table} ({_KEY_HASH})")
+            connection.commit()
 
 
-def _listed(columns: Sequence[str]) -> str:
-    return ", ".join(f'"{name}"' for name in columns)
+def _module(address: str) -> Any:
+    return importlib.import_module(address.partition(":")[0])
+
+
+def _connect(address: str) -> Any:
+    name, _, target = address.partition(":")
+    return _module(address).connect(target, **_CONNECT_OPTIONS.get(name, {}))
+
 
+def _as_parameter(name: str, kind: str) -> Column:
+    """Dates, instants and decimals travel as text, which every module passes on without rounding or shifting it."""
+    if kind == "timestamp":
+        return F.date_format(name, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX").alias(name)
+    return F.col(name).cast("string") if kind.startswith(("date", "decimal")) else F.col(name)
 
-def _index(table: str) -> str:
-    return f'CREATE INDEX {table.rpartition(".")[2]}_by_hash ON {table} ("{_KEY_HASH}")'
 
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
 
-def _move_statements(staging: str, table: str, columns: Sequence[str], key: Sequence[str]) -> list[str]:
-    """The statements that apply one batch. DISTINCT undoes any rows that a retried task staged twice."""
-    in_batch = f'"{_KEY_HASH}" > ? AND "{_KEY_HASH}" <= ?'
-    same_key = " AND ".join(f'{staging}."{name}" = {table}."{name}"' for name in key)
-    return [
-        f"DELETE FROM {table} WHERE {in_batch} AND EXISTS (SELECT 1 FROM {staging} WHERE {same_key})",
-        f"INSERT INTO {table} ({_listed(columns)}) SELECT DISTINCT {_listed(columns)} FROM {staging} WHERE {in_batch}",
-    ]
+
+def _upsert_statement(table: str, columns: Sequence[str], key: Sequence[str], placeholder: str) -> str:
+    updates = ", ".join(f'"{name}" = excluded."{name}"' for name in columns if name not in key)
+    return (
+        f"INSERT INTO {table} ({_listed(columns)}) VALUES ({', '.join([placeholder] * len(columns))}) "
+        f"ON CONFLICT ({_listed(key)}) DO UPDATE SET {updates}"
+    )

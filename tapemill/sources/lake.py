@@ -5,13 +5,17 @@ a lookup skips most row groups, and no table has a file per ticker.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapemill import schemas
 from tapemill.columns import DAILY_KEY, INTRADAY_KEY
+from tapemill.sources.dataset import Dataset
 from tapemill.sources.inputs import input_path
-from tapemill.sources.table import Period, Table
+from tapemill.sources.periods import Period
+from tapemill.sources.table import Table
 from tapemill.workspace import scratch_folder
 
 
@@ -19,6 +23,10 @@ def _utc_day(instant: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
 
 
+def _utc_hour(instant: str) -> str:
+    return f"concat({_utc_day(instant)}, format_string('T%02d', pmod(floor(unix_seconds({instant}) / 3600), 24)))"
+
+
 TRADE_YEAR = Period("trade_year", "lpad(string(year(trade_date)), 4, '0')")
 DAILY_SPLITS = {
     "year": TRADE_YEAR,
@@ -27,8 +35,8 @@ DAILY_SPLITS = {
 }
 RUN_DAY = Period("day", "nullif(regexp_extract(run_id, '[0-9]{8}', 0), '')")
 BAR_WEEK = Period("bar_week", "trunc(date(bar_ts), 'week')")
-TICK_DAY = Period("day", _utc_day("ts"))
-BAR_DAY = Period("day", _utc_day("bar_start"))
+TICK_HOUR = Period("hour", _utc_hour("ts"))
+BAR_HOUR = Period("hour", _utc_hour("bar_start"))
 ALERT_MONTH = Period("month", f"trunc({_utc_day('detected_at')}, 'month')")
 CHECK_MONTH = Period("month", f"trunc({_utc_day('check_at')}, 'month')")
 
@@ -42,7 +50,7 @@ class Lake:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, adopt_from: str | None = None, daily_split: str = "year"
+        self, spark: SparkSession, root: str, adopt_from: str | None = None, daily_split: str = "month"
     ) -> None:
         self.spark, self.root = spark, root
         by_date = DAILY_SPLITS[daily_split]
@@ -54,9 +62,10 @@ class Lake:
             return Table(spark, f"{root}/{name}", schema, period, sort_by, origin)
 
         self.vendor_bars = table("vendor_bars", schemas.VENDOR_BARS, by_date, DAILY_KEY)
-        self.raw_bars = table("raw_bars", {**schemas.DAILY_BARS, "origin": "string"}, by_date, DAILY_KEY)
+        self.raw_bars = table("raw_bars", schemas.RAW_BARS, by_date, DAILY_KEY)
+        self.parsed_files = table("parsed_files", schemas.PARSED_FILES)
         self.clean_bars = table("clean_bars", None, by_date, DAILY_KEY)
-        self.features = table("features", None, by_date, DAILY_KEY)
+        self.features = Dataset(spark, f"{root}/features", TRADE_YEAR, DAILY_KEY)
         self.quality_warnings = table("quality_warnings")
         self.drift_warnings = table("drift_warnings")
         self.run_log = table("run_log", schemas.RUN_LOG, RUN_DAY)
@@ -71,27 +80,34 @@ class Lake:
         self.streamed_features = table("live/features", schemas.FEATURE_SNAPSHOTS, by_date)
         self.streamed_quarantine = table("live/quarantine")
 
-        self.alerts = table("model_health_alerts", schemas.ALERTS, ALERT_MONTH)
+        self.alerts = table("model_health_alerts", {**schemas.ALERTS, "run_id": "string"}, ALERT_MONTH)
         self.acknowledgements = table("acknowledgements")
         self.jobs = table("retraining_jobs", {**schemas.JOBS, "call_id": "bigint"})
         self.policies = table("ticker_config", schemas.POLICIES)
+        self.refused_changes = table("refused_policy_changes")
+        self.decisions = table("retrain_decisions")
         self.requests = table("outbox/retrain_requests")
         self.notifications = table("outbox/notifications")
         self.training_sets = table("training_sets", sort_by=DAILY_KEY)
         self.return_models = table("models/next_day_return")
         self.return_model_errors = table("models/next_day_return_errors")
 
-        self.ticks = table("live/ticks", schemas.TICKS, TICK_DAY)
+        self.ticks = table("live/ticks", schemas.TICKS, TICK_HOUR)
         self.tick_buffer = table("live/tick_buffer", {**schemas.TICKS, "slot_no": "int"})
         self.last_ticks = table("live/last_ticks", {**schemas.TICKS, "slot_no": "int"})
         self.price_updates = table("live/price_updates", schemas.PRICE_UPDATES)
-        self.tick_bars = table("live/tick_bars", schemas.TICK_BARS, BAR_DAY)
+        self.tick_bars = table("live/tick_bars", schemas.TICK_BARS, BAR_HOUR)
         self.health_checks = table("live/health_checks", schemas.HEALTH_CHECKS, CHECK_MONTH)
 
     @classmethod
     def scratch(cls, spark: SparkSession, adopt_from: str | None = None) -> "Lake":
-        """A new lake in the cluster's shared folder, for a one-off run."""
-        return cls(spark, scratch_folder(spark, "lake"), adopt_from)
+        """A new lake in the cluster's shared folder, for a one-off run, whose full builds need no fine split."""
+        return cls(spark, scratch_folder(spark, "lake"), adopt_from, daily_split="year")
+
+    def served_since(self, first_day: date) -> DataFrame:
+        """The served rows from a day on, read from only the folders of their periods."""
+        periods = self.serving.periods_from(self.spark.range(1).select(F.lit(first_day).alias("trade_date")))
+        return self.serving.read(periods).where(F.col("trade_date") >= F.lit(first_day))
 
     def tables(self) -> dict[str, Table]:
         """Every table by its attribute name."""

@@ -1,59 +1,35 @@
-"""A Parquet table that can be changed safely.
+"""Parquet data that jobs keep changing, such as a stream's state or the serving table.
 
-Plain Parquet has no ``MERGE``, and overwriting a folder loses it if the job stops half way. So every
-change is an ordinary Spark write to a new folder, followed by one small version file that lists the
-folders now making up the table. Until that file appears, readers see the previous version. Nothing
-is ever deleted or overwritten, and a table has one writer at a time.
+Plain Parquet has no ``MERGE``, and overwriting a folder loses it if the job stops half way. So a change is
+an ordinary Spark write to a new folder, and then a switch: one small file that lists the current folders.
+What a run wrote and has since superseded twice, it removes again. A table has one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, replace
-from urllib.parse import quote
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tapemill import files
-from tapemill.operators.keyed import absent_from
+from tapemill.operators.keyed import absent_from, with_groups_replaced
 from tapemill.operators.layouts import add_absent_columns
 from tapemill.schemas import Schema, ddl
 from tapemill.sources.inputs import no_rows
+from tapemill.sources.periods import Period, write_split
 
 Change = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class Period:
-    """A span of time that splits a table into folders, so that a change rewrites only the spans it touches."""
-
-    name: str
-    sql: str
-
-    def label_rows(self, rows: DataFrame) -> DataFrame:
-        """Add each row's period as it is spelled in a folder name."""
-        return rows.withColumn(self.name, F.expr(f"coalesce(string({self.sql}), 'none')"))
-
-    def of_folder(self, folder: str) -> str | None:
-        """The period that a folder holds, or None if it may hold any."""
-        name, _, value = folder.rpartition("/")[2].partition("=")
-        return value if name == self.name else None
-
-
 @dataclass(frozen=True)
 class Version:
-    """The folders of a table after one change, and those among them that the change wrote."""
+    """The folders of a table after one change, the rows that the change wrote, and the stream batch that made it."""
 
     number: int
     schema: Schema | None
     folders: Sequence[str] = ()
-    written: Sequence[str] = ()
     written_rows: int = 0
-
-    def with_paths(self, convert: Callable[[str], str]) -> "Version":
-        """The same version with each folder's path spelled another way."""
-        return replace(self, folders=list(map(convert, self.folders)), written=list(map(convert, self.written)))
+    batch_id: int | None = None
 
 
 @dataclass(frozen=True)
@@ -70,11 +46,14 @@ class Table:
     period: Period | None = None
     sort_by: Sequence[str] = ()
     origin: str | None = None
+    _own: list[files.OwnPath] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def version(self) -> Version:
         """The current version."""
-        if found := self._find_version("*.json"):
-            return found
+        if newest := next(files.names_descending(self.spark, f"{self.path}/_versions", "*.json"), None):
+            stored = json.loads(files.read_text(self.spark, f"{self.path}/_versions/{newest}"))
+            folders = [folder if ":/" in folder else f"{self.path}/{folder}" for folder in stored["folders"]]
+            return Version(stored["number"], stored["schema"], folders, stored["written_rows"], stored.get("batch_id"))
         if self.origin and files.exists(self.spark, self.origin):
             return Version(0, self.schema, [files.qualified(self.spark, self.origin)])
         return Version(0, self.schema)
@@ -85,24 +64,25 @@ class Table:
         return bool(version.number or version.folders)
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """All rows, or at least those of the given periods."""
+        """All rows, or at least those of the given periods. No folder of another period is listed."""
         version = self.version()
         return self._read(version.schema, self._folders_of(version, periods))
 
-    def read_written(self, version: Version) -> DataFrame:
-        """Only the rows that one change wrote."""
-        return self._read(version.schema, version.written)
-
     def periods_of(self, rows: DataFrame) -> set[str] | None:
         """The periods that rows fall in, or None, meaning all, while the table is not laid out by period."""
         folders = self.version().folders
-        if not (self.period and folders and all(map(self.period.of_folder, folders))):
-            return None
-        return {period for (period,) in self.period.label_rows(rows).select(self.period.name).distinct().collect()}
+        return self.period.among(rows) if self.period and folders and all(map(self.period.of_folder, folders)) else None
+
+    def periods_from(self, rows: DataFrame) -> set[str] | None:
+        """The same, with every stored period after the earliest of them."""
+        if not (periods := self.periods_of(rows)):
+            return periods
+        return periods | {one for one in map(self.period.of_folder, self.version().folders) if one > min(periods)}
 
     def replace(self, rows: DataFrame) -> Version:
         """Make ``rows`` the whole table."""
-        return self._publish(self._write(rows, self.version(), kept=[]))
+        base = self.version()
+        return self.swap(base, base.folders, rows)
 
     def update(self, change: Change, periods: Collection[str] | None = None) -> Version:
         """Replace the stored rows of some periods, or of all, with ``change(those rows)``."""
@@ -110,58 +90,42 @@ class Table:
         touched = self._folders_of(base, periods)
         return self.swap(base, touched, change(self._read(base.schema, touched)))
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, changes: DataFrame | None = None) -> Version:
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, changes: DataFrame | None = None) -> None:
         """Make ``rows`` the whole content of some groups, given by their key columns; other groups stay.
 
         If the ``changes`` that led to this are given, periods before the earliest of them are left alone.
         """
         if not self.exists():
-            return self.replace(rows)
-        periods = None
-        if changes is not None and (changed := self.periods_of(changes)):
-            earliest = min(changed)
-            periods = [period for period in map(self.period.of_folder, self.version().folders) if period >= earliest]
-            rows = self.period.label_rows(rows).where(F.col(self.period.name) >= earliest).drop(self.period.name)
-
-        def change(stored: DataFrame) -> DataFrame:
-            return stored.join(groups, groups.columns, "left_anti").unionByName(rows, allowMissingColumns=True)
-
-        return self.update(change, periods)
-
-    def swap(self, base: Version, folders: Collection[str], rows: DataFrame) -> Version:
-        """Replace some folders of a version with ``rows``. Fails if the table has changed since."""
-        return self._publish(self._write(rows, base, kept=sorted(set(base.folders).difference(folders))))
-
-    def append(self, rows: DataFrame, label: str | None = None) -> Version:
-        """Add rows. An append with the ``label`` of an earlier one is a retry, and returns that one instead."""
-        if label and (earlier := self.appended(label)):
-            return earlier
+            self.replace(rows)
+        elif changes is None or (periods := self.periods_from(changes)) is None:
+            self.update(lambda stored: with_groups_replaced(stored, groups, rows))
+        elif periods:
+            recent = rows.where(self.period.label >= min(periods))
+            self.update(lambda stored: with_groups_replaced(stored, groups, recent), periods)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> Version:
+        """Add rows, unless they are the stream batch that was added last, which Spark repeats after a stop."""
         base = self.version()
-        version = self._write(rows, base, base.folders)
-        return self._publish(version, label if version.written_rows else None)
-
-    def appended(self, label: str) -> Version | None:
-        """The append that added rows under a label, if there was one."""
-        return self._find_version(f"*@{quote(label, safe='')}.json")
+        return base if batch_id is not None and batch_id == base.batch_id else self.swap(base, (), rows, batch_id)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> Version:
         """Add the rows whose key is not stored yet."""
         return self.append(absent_from(rows, self.read(), key) if self.exists() else rows)
 
-    def compact(self) -> Version:
-        """Rewrite the table into well-sized files, after many small appends."""
-        if not self.period:
-            return self.update(lambda rows: rows.hint("rebalance"))
-        name = self.period.name
-        return self.update(lambda rows: self.period.label_rows(rows).hint("rebalance", name).drop(name))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier or failed changes that the current version no longer reads, for the owner to expire."""
-        version = self.version()
-        used = {folder.removeprefix(f"{self.path}/").partition("/")[0] for folder in version.folders}
-        names = files.names_descending(self.spark, self.path, "[0-9]*-*")
-        earlier = (name for name in names if int(name.partition("-")[0]) <= version.number)
-        return [f"{self.path}/{name}" for name in earlier if name not in used]
+    def swap(self, base: Version, folders: Collection[str], rows: DataFrame, batch_id: int | None = None) -> Version:
+        """Replace some folders of a version with ``rows``. Fails if the table has changed since."""
+        typed, number = self._typed(rows), base.number + 1
+        self._own.append(aside := files.new_folder(self.spark, f"{self.path}/{number:08d}"))
+        row_count = write_split(typed, aside.path, self.period, self.sort_by)
+        if self.period:
+            written = [f"{aside.path}/{name}" for name in files.names_descending(self.spark, aside.path, "*=*")]
+        else:
+            written = [aside.path] if row_count else []
+        kept = sorted(set(base.folders).difference(folders))
+        version = Version(number, dict(typed.dtypes), [*kept, *written], row_count, batch_id)
+        self._switch(version)
+        self._expire_all_but(base, version)
+        return version
 
     def _folders_of(self, version: Version, periods: Collection[str] | None) -> list[str]:
         if periods is None:
@@ -174,49 +138,26 @@ class Table:
             raise FileNotFoundError(f"No table at {self.path}")
         return self.spark.read.schema(ddl(schema)).parquet(*folders) if folders else no_rows(self.spark, schema)
 
-    def _write(self, rows: DataFrame, base: Version, kept: Sequence[str]) -> Version:
-        if self.schema and rows.dtypes != list(self.schema.items()):
-            rows = add_absent_columns(rows, self.schema).selectExpr(
-                *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items())
-            )
-        schema = dict(self.schema or rows.dtypes)
-        split_by = [self.period.name] if self.period else []
-        if self.period:
-            rows = self.period.label_rows(rows)
-        tally = Observation()
-        rows = rows.observe(tally, F.count(F.lit(1)).alias("rows"))
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*split_by, *self.sort_by)
-
-        folder = f"{self.path}/{base.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*split_by).parquet(folder)
-        if self.period:
-            written = [f"{folder}/{name}" for name in files.names_descending(self.spark, folder, "*=*")]
-        else:
-            written = [folder] if tally.get["rows"] else []
-        return Version(base.number + 1, schema, [*kept, *written], written, tally.get["rows"])
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        if not self.schema or rows.dtypes == list(self.schema.items()):
+            return rows
+        casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items())
+        return add_absent_columns(rows, self.schema).selectExpr(*casts)
 
-    def _publish(self, version: Version, label: str | None = None) -> Version:
-        number = f"{version.number:08d}"
-        if self._find_version(f"{number}*.json"):
+    def _file_of(self, version: Version) -> str:
+        return f"{self.path}/_versions/{version.number:08d}.json"
+
+    def _switch(self, version: Version) -> None:
+        if self.version().number >= version.number:
             raise RuntimeError(f"Another writer changed {self.path}; nothing was lost, run this job again")
-        name = f"{number}@{quote(label, safe='')}" if label else number
         # The table's own folders are listed relative to it, so that it can be moved or copied.
-        relative = version.with_paths(lambda folder: folder.removeprefix(f"{self.path}/"))
-        files.publish_text(self.spark, f"{self.path}/_versions/{name}.json", json.dumps(asdict(relative), indent=1))
-        return version
-
-    def _find_version(self, pattern: str) -> Version | None:
-        newest = next(files.names_descending(self.spark, f"{self.path}/_versions", pattern), None)
-        if newest is None:
-            return None
-        stored = Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{newest}")))
-        return stored.with_paths(lambda folder: folder if ":/" in folder else f"{self.path}/{folder}")
-
-
-def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """The rows at ``path``, be it a :class:`Table` or plain Parquet. A missing path is an error."""
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"No dataset at {path}")
-    table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
+        relative = replace(version, folders=[folder.removeprefix(f"{self.path}/") for folder in version.folders])
+        self._own.append(files.publish_text(self.spark, self._file_of(version), json.dumps(asdict(relative), indent=1)))
+
+    def _expire_all_but(self, *versions: Version) -> None:
+        """The version before the current one stays too, for a reader that has just started on it."""
+        folders = [folder for version in versions for folder in version.folders]
+        needed = {*map(self._file_of, versions), *folders, *(folder.rpartition("/")[0] for folder in folders)}
+        for own in [own for own in self._own if own.path not in needed]:
+            own.remove()
+            self._own.remove(own)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill import files
+from tapemill.operators.layouts import add_absent_columns
 from tapemill.schemas import RAW_FILES
 from tapemill.sources.inputs import no_rows
 
@@ -21,12 +22,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``(file_name, modified_at, csv_text)`` row per non-empty file. A missing folder holds none.
+    """One ``(file_name, modified_at, csv_text, size)`` row per non-empty file. A missing folder holds none.
 
-    No file is opened unless its text is used.
+    No file is opened unless its text is used, nor if a filter on ``modified_at`` rules it out.
     """
     if not files.exists(spark, folder):
-        return no_rows(spark, RAW_FILES)
+        return no_rows(spark, {**RAW_FILES, "size": "bigint"})
     stored_name = F.substring_index("path", "/", -1)
     decoded = F.try_url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B")))
     listing = spark.read.format("binaryFile").load(folder)
@@ -34,32 +35,66 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(decoded, stored_name).alias("file_name"),
         F.expr("modificationTime AS modified_at"),
         F.expr("string(content) AS csv_text"),
+        F.expr("length AS size"),
     )
 
 
+def find_files(names: DataFrame, folder: str) -> DataFrame:
+    """``(file_name, modified_at)`` for each ``file_name`` that exists. Unlike Spark's listing, it sees empty files."""
+    address = _address(names.sparkSession, folder)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = FileSystem.from_uri(address)
+        for batch in batches:
+            found = system.get_file_info([_path_of(system, path, name) for name in batch["file_name"].to_pylist()])
+            micros = [file.mtime_ns // 1000 if file.is_file else None for file in found]
+            yield batch.append_column("micros", pa.array(micros, pa.int64()))
+
+    times = names.select("file_name").mapInArrow(find, "file_name string, micros bigint")
+    return times.where(F.isnotnull("micros")).select("file_name", F.timestamp_micros("micros").alias("modified_at"))
+
+
 def write_text_folder(named_texts: DataFrame, folder: str) -> int:
-    """Write rows of ``(file_name, csv_text)`` as files of a new folder, from the executors, and count them.
+    """Like :func:`write_text_files`, into a folder that must be new."""
+    files.create_folder(named_texts.sparkSession, folder)
+    return write_text_files(named_texts, folder)
 
-    Spark's own writers cannot name a file. Each file appears whole, and a retried task writes it anew.
-    A ``modified_at`` column becomes the file's time on a mounted file system.
+
+def write_text_files(named_texts: DataFrame, folder: str) -> int:
+    """Create or replace a file for each row of ``(file_name, csv_text)``, from the executors, and count them.
+
+    Spark's own writers cannot name a file. Each file is whole at any moment, old or new, and a retried task
+    writes it anew. A ``modified_at`` column becomes the file's time on a mounted file system.
     """
-    spark = named_texts.sparkSession
-    files.create_folder(spark, folder)
-    address = quote(files.qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
+    address = _address(named_texts.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(address)
+        system.create_dir(path)
         for batch in batches:
             for file in batch.to_pylist():
                 draft = f"{path}/.{uuid.uuid4().hex}"
                 with system.open_output_stream(draft) as stream:
                     stream.write(file["csv_text"].encode())
-                if file.get("modified_at") and isinstance(system, LocalFileSystem):
-                    os.utime(draft, (file["modified_at"].timestamp(),) * 2)
-                system.move(draft, f"{path}/{_storable(file['file_name'])}")
+                if file["micros"] is not None and isinstance(system, LocalFileSystem):
+                    os.utime(draft, ns=(1000 * file["micros"],) * 2)
+                system.move(draft, _path_of(system, path, file["file_name"]))
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    return named_texts.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+    timed = add_absent_columns(named_texts, {"modified_at": "timestamp"})
+    contents = timed.select("file_name", "csv_text", F.unix_micros("modified_at").alias("micros"))
+    return contents.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+
+
+def _address(spark: SparkSession, folder: str) -> str:
+    return quote(files.qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
+
+
+def _path_of(system: FileSystem, folder: str, name: str) -> str:
+    """A file lies under its storable name, unless someone else has stored it under the plain one."""
+    storable = _storable(name)
+    may_be_plain = storable != name and name.isprintable() and "/" not in name and not name.startswith((".", "_"))
+    return f"{folder}/{name if may_be_plain and system.get_file_info(f'{folder}/{name}').is_file else storable}"
 
 
 def _storable(name: str) -> str:

@@ -5,7 +5,7 @@ import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from typing import Protocol
 
 import pandas as pd
@@ -29,6 +29,7 @@ DAILY_ATTEMPTS = 3
 
 # The symbol under which vendors quote rupees per dollar.
 RATE_SYMBOL = "USDINR=X"
+BEFORE_ANY_RATE = date(1900, 1, 1)
 
 _REPLY = {"ticker": "string", "bar_ts": "timestamp_ntz", "arrival_id": "bigint", **dict.fromkeys(BAR_VALUES, "double")}
 
@@ -36,8 +37,8 @@ _REPLY = {"ticker": "string", "bar_ts": "timestamp_ntz", "arrival_id": "bigint",
 class Vendor(Protocol):
     """A source of bars. A ticker whose request fails has no rows in the answer."""
 
-    retry_seconds: float | None
-    """How long to wait before asking again, or None if the answer cannot change."""
+    retry_seconds: float
+    """How long to wait before asking again."""
 
     def daily_bars(self, requests: DataFrame) -> DataFrame:
         """One bar per day for each ``(ticker, fetch_start, fetch_end)``, the end excluded."""
@@ -53,24 +54,23 @@ def download_daily(vendor: Vendor, requests: DataFrame, attempts: int = DAILY_AT
     before they are used, so losing an executor later never repeats a download.
     """
     replies = no_rows(requests.sparkSession, DAILY_BARS)
-    if vendor.retry_seconds is None:
-        return replies.unionByName(vendor.daily_bars(requests))
     for attempt in range(attempts):
         unanswered = requests.join(replies.select("ticker").distinct(), "ticker", "left_anti")
         if unanswered.isEmpty():
             break
         if attempt:
             time.sleep(vendor.retry_seconds)
-        replies = replies.unionByName(materialize(vendor.daily_bars(unanswered), "vendor-replies"))
+        try:
+            replies = replies.unionByName(materialize(vendor.daily_bars(unanswered), "vendor-replies"))
+        except Exception:
+            logger.exception("Attempt %d of %d to download daily bars failed", attempt + 1, attempts)
     return replies
 
 
-def download_rates(spark: SparkSession, vendor: Vendor, start: date, end: date) -> DataFrame:
-    """The daily closing exchange rates, from early enough that a holiday on ``start`` has a rate in force."""
+def download_rates(spark: SparkSession, vendor: Vendor, end: date) -> DataFrame:
+    """All daily closing exchange rates before ``end``. A stored bar may be of any age, and needs its own day's."""
     request = spark.range(1).select(
-        F.lit(RATE_SYMBOL).alias("ticker"),
-        F.lit(start - timedelta(weeks=1)).alias("fetch_start"),
-        F.lit(end).alias("fetch_end"),
+        F.lit(RATE_SYMBOL).alias("ticker"), F.lit(BEFORE_ANY_RATE).alias("fetch_start"), F.lit(end).alias("fetch_end")
     )
     return download_daily(vendor, request).selectExpr("trade_date AS rate_date", "close_price AS rate")
 
@@ -81,7 +81,7 @@ class FeedVendor:
 
     daily: DataFrame | None = None
     intraday: DataFrame | None = None
-    retry_seconds: float | None = None
+    retry_seconds: float = 0
 
     def daily_bars(self, requests: DataFrame) -> DataFrame:
         """Catalyst filters before merging the versions if the requests are few enough to broadcast."""
@@ -107,7 +107,7 @@ class ClientVendor:
 
     client: Callable[..., pd.DataFrame]
     connections: int = 8
-    retry_seconds: float | None = 5
+    retry_seconds: float = 5
 
     def daily_bars(self, requests: DataFrame) -> DataFrame:
         """Bars outside the requested range are ignored, so a generous reply replaces nothing stored."""

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.columns import DAILY_KEY
 from tapemill.operators.constraints import accepted_rows, rejected_rows
-from tapemill.plans.monitor import MonitorReport, run_monitor
+from tapemill.plans.monitor import MonitorReport
+from tapemill.plans.retraining import monitor_and_respond
 from tapemill.plans.runs import together
 from tapemill.plans.sync import serve
-from tapemill.settings import DriftPolicy
+from tapemill.settings import Settings
 from tapemill.sources.lake import Lake
 from tapemill.streaming.arrivals import start
 
@@ -28,7 +29,7 @@ class StreamingSync:
     lake: Lake
     baseline: DataFrame | None
     clock: Callable[[], datetime]
-    policy: DriftPolicy = DriftPolicy()
+    settings: Settings = Settings()
 
     def follow(self, features: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start syncing."""
@@ -36,29 +37,33 @@ class StreamingSync:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Keep a batch, set its rejected rows aside, upsert the others, and then monitor."""
-        lake, label = self.lake, f"batch-{batch_id}"
+        lake, refused = self.lake, rejected_rows(batch)
         kept, rejected = together(
             lake.spark,
-            lambda: lake.streamed_features.append(batch, label),
-            lambda: lake.streamed_quarantine.append(rejected_rows(batch), label),
+            lambda: lake.streamed_features.append(batch, batch_id),
+            lambda: lake.streamed_quarantine.append(refused, batch_id),
         )
         if kept.written_rows == rejected.written_rows:
             return
         periods = lake.streamed_features.periods_of(batch)
-        serve(lake, accepted_rows(batch.join(self._winning_ids(periods), "row_id", "left_semi")), self.clock(), periods)
+        winners = batch.join(self._winning_ids(batch, periods), "row_id", "left_semi")
+        serve(lake, accepted_rows(winners), self.clock(), periods)
         try:
             self.monitor()
         except Exception:
-            logger.exception("The drift monitor failed after %s; the sync stands", label)
+            logger.exception("The drift monitor failed after batch %d; the sync stands", batch_id)
 
     def monitor(self) -> MonitorReport:
-        """Run the monitor on all rows streamed so far, unrounded and rejected or not. The same rows alert once."""
+        """Monitor all rows streamed so far, unrounded and rejected or not, and act as the settings say.
+
+        The same rows alert, notify and request retraining only once.
+        """
         streamed = self.lake.streamed_features
         name = f"streamed-{streamed.version().number}"
-        return run_monitor(self.lake, self.baseline, streamed.read(), self.clock(), self.policy, name)
+        return monitor_and_respond(self.lake, self.baseline, streamed.read(), self.clock(), self.settings, name)[0]
 
-    def _winning_ids(self, periods: Collection[str] | None) -> DataFrame:
-        """The highest accepted row id of each key so far, which an earlier batch may hold."""
-        kept = self.lake.streamed_features.read(periods).select(*DAILY_KEY, "row_id")
+    def _winning_ids(self, batch: DataFrame, periods: Collection[str] | None) -> DataFrame:
+        """The highest accepted row id so far of each key in the batch, which an earlier batch may hold."""
+        kept = self.lake.streamed_features.read(periods).join(batch, list(DAILY_KEY), "left_semi")
         accepted = kept.join(self.lake.streamed_quarantine.read(), "row_id", "left_anti")
         return accepted.groupBy(*DAILY_KEY).agg(F.max("row_id").alias("row_id"))

@@ -35,7 +35,7 @@ def follow_last_price(lake: Lake, ticks: DataFrame, every: str | None = None) ->
     def apply(batch: DataFrame, batch_id: int) -> None:
         _keep_newest(lake.last_ticks, batch, 2)
         touched = for_tickers(lake.last_ticks.read(), priced_ticks(batch).select("ticker").distinct())
-        lake.price_updates.append(last_prices(touched).withColumn("batch_id", F.lit(batch_id)), f"batch-{batch_id}")
+        lake.price_updates.append(last_prices(touched).withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     return start(ticks, apply, lake.stream_checkpoint("last_price"), every)
 
@@ -50,7 +50,7 @@ def follow_tick_bars(
 ) -> StreamingQuery:
     """Keep ``lake.tick_bars`` current, however late a tick or its copy comes.
 
-    Ticks are kept by day, and each batch recomputes only the bars it touches from only their days.
+    Ticks are kept by hour, and each batch recomputes only the bars it touches from only their hours.
     Removing copies in the state store instead would keep every tick id there for ever.
     """
     if minutes < 1 or 60 % minutes:
@@ -59,11 +59,11 @@ def follow_tick_bars(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         priced = priced_ticks(batch)
-        lake.ticks.append(priced, f"batch-{batch_id}")
-        days = lake.ticks.periods_of(priced)
+        lake.ticks.append(priced, batch_id)
+        hours = lake.ticks.periods_of(priced)
         touched = priced.select("ticker", bar_start(minutes).alias("bar_start")).distinct()
-        their_ticks = lake.ticks.read(days).withColumn("bar_start", bar_start(minutes)).join(touched, key, "left_semi")
-        lake.tick_bars.update(lambda stored: upsert(stored, tick_bars(their_ticks, minutes), key), days)
+        their_ticks = lake.ticks.read(hours).withColumn("bar_start", bar_start(minutes)).join(touched, key, "left_semi")
+        lake.tick_bars.update(lambda stored: upsert(stored, tick_bars(their_ticks, minutes), key), hours)
 
     return start(ticks, apply, lake.stream_checkpoint("tick_bars"), every)
 

@@ -5,10 +5,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.files import TemporaryFolder
+from tapemill import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -27,8 +28,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tapemill-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tapemill-')}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -38,7 +43,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the shared one, which lasts as long as the application or the enclosing scope."""
-    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/tapemill", purpose)
+    folder = files.new_folder(spark, f"{shared_folder(spark)}/tapemill/{purpose}")
+    folder.remove_at_exit()
     if scope := _scope.get():
         scope.callback(folder.remove)
     return folder.path

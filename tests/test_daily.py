@@ -1,6 +1,8 @@
 """The daily jobs: downloads, currency, incremental runs and restating."""
 
 from dataclasses import replace
+from pathlib import Path
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -10,6 +12,7 @@ from tapemill.operators.currency import convert_to_rupees
 from tapemill.plans import daily, exports, features
 from tapemill.schemas import DAILY_ARRIVALS, DAILY_BARS, FX_RATES, RAW_FILES
 from tapemill.settings import Indicators, Settings
+from tapemill.sources.text_folder import read_text_folder, write_text_folder
 from tapemill.sources.vendor import ClientVendor, FeedVendor, download_daily, download_rates
 from tests.builders import NAN, NOW, bar, by_key, day, hours_ago, numbered, rows, series, table, zigzag
 from tests.compare import assert_same
@@ -31,10 +34,12 @@ def tickers(spark, *names):
 
 
 @pytest.fixture
-def sources(spark):
+def sources(spark, tmp_path):
+    stored = [raw_file("M&M.NS", {0: 1, 2: 3}, hours_ago(99)), raw_file("OTHER", {0: 1})]
+    write_text_folder(table(spark, RAW_FILES, stored), str(tmp_path / "raw"))
     return daily.Sources(
         tickers=tickers(spark, "M&M.NS", "NEW", "GONE"),
-        files=table(spark, RAW_FILES, [raw_file("M&M.NS", {0: 1, 2: 3}), raw_file("OTHER", {0: 1})]),
+        folder=str(tmp_path / "raw"),
         vendor=FeedVendor(arrivals(spark, series("M&M.NS", zigzag(8)) + series("NEW", zigzag(8), -2))),
         rates=table(spark, FX_RATES, [(day(0), 80.0)]),
     )
@@ -80,9 +85,21 @@ def test_an_intraday_download_asks_once_and_keeps_wall_clock_times(spark, client
     assert calls_made(tmp_path) == {"GOOD": 1, "FLAKY": 1, "EMPTY": 1}
 
 
-def test_rates_come_from_the_vendor_too(spark):
-    vendor = FeedVendor(arrivals(spark, series("USDINR=X", [80, 81, 82], -1) + series("A", [1])))
-    assert rows(download_rates(spark, vendor, day(0), day(1))) == [(day(-1), 80), (day(0), 81)]
+def test_a_vendor_that_raises_twice_succeeds_on_the_third_attempt(spark, sources):
+    failures = [ConnectionError("made-up outage")] * 2
+
+    def daily_bars(requests):
+        if failures:
+            raise failures.pop()
+        return sources.vendor.daily_bars(requests)
+
+    vendor, nothing = SimpleNamespace(daily_bars=daily_bars, retry_seconds=0), table(spark, DAILY_BARS, [])
+    assert daily.missing_bars(tickers(spark, "NEW"), vendor, nothing, day(0), day(2)).count() == 2
+
+
+def test_rates_come_from_the_vendor_too_however_old(spark):
+    vendor = FeedVendor(arrivals(spark, [bar("USDINR=X", -2000, 70), *series("USDINR=X", [81, 82]), bar("A", 0, 1)]))
+    assert rows(download_rates(spark, vendor, day(1))) == [(day(-2000), 70), (day(0), 81)]
 
 
 def test_dollar_bars_take_the_rate_in_force_or_borrow_their_first(spark):
@@ -99,20 +116,46 @@ def test_dollar_bars_take_the_rate_in_force_or_borrow_their_first(spark):
     assert rows(convert_to_rupees(bars.where("ticker = 'a.ns'"), rates.limit(0)), "currency") == [("USD",)]
 
 
-def test_a_top_up_fetches_only_later_days_once_and_takes_in_edited_lines(spark, lake, sources):
-    first = rows(daily.top_up_raw(lake, sources, day(0), day(5)), "ticker", "trade_date", "origin")
+def test_a_top_up_fetches_only_later_days_once_and_takes_in_edited_lines(lake, sources):
+    first = rows(daily.top_up_raw(lake, sources, day(0), day(5), NOW), "ticker", "trade_date", "origin")
     assert first == [
         *[("M&M.NS", day(number), "stored") for number in (0, 2)],
         *[("M&M.NS", day(number), "fetched") for number in (3, 4)],
         *[("NEW", day(number), "fetched") for number in range(5)],
     ]
-    edited = replace(sources, files=table(spark, RAW_FILES, [raw_file("M&M.NS", {0: 1, 2: 7})]))
-    again = daily.top_up_raw(lake, edited, day(0), day(5))
+    edited = Path(sources.folder, "M&M.NS_raw.csv")
+    edited.write_text(edited.read_text().replace(",3.0", ",7.0"))
+    again = daily.top_up_raw(lake, sources, day(0), day(5), NOW)
     assert lake.raw_bars.version().written_rows == 0
     assert rows(again, "ticker", "trade_date", "origin") == first
     assert by_key(again.where("origin = 'stored'"), "trade_date", "close_price") == {day(0): 1, day(2): 7}
 
 
+def test_after_a_refresh_the_files_are_current_and_none_is_parsed_or_written_again(lake, sources, monkeypatch):
+    def contents():
+        return {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in Path(sources.folder).iterdir()}
+
+    daily.refresh(lake, sources, NOW, SHORT)
+    before, cleaned = contents(), lake.clean_bars.version()
+    monkeypatch.setattr(daily, "filed_bars", lambda _: 1 / 0)
+    daily.refresh(lake, sources, hours_ago(-1), SHORT)
+    report = daily.update_files(lake, sources, day(0), day(6), NOW)
+    assert rows(report, "ticker", "file_action", "data_lines", "needs_fetch", "freshness") == [
+        ("GONE", "absent", 0, True, "missing"),
+        ("M&M.NS", "unchanged", 5, False, "fresh"),
+        ("NEW", "unchanged", 6, False, "fresh"),
+    ]
+    assert (contents(), lake.clean_bars.version()) == (before, cleaned)
+
+
+def test_cleaning_after_a_refresh_loses_no_fetched_bar(spark, lake, sources):
+    Path(sources.folder, "NEW_raw.csv").write_text(f"Date,Open,High,Low,Close,Volume,Adj Close\n{day(0)},1,1,1,1,1,1")
+    daily.refresh(lake, sources, NOW, SHORT)
+    refreshed = rows(lake.clean_bars.read(), *DAILY_BARS)
+    daily.clean_files(lake, read_text_folder(spark, sources.folder), sources.rates, NOW)
+    assert rows(lake.clean_bars.read().where("ticker != 'OTHER'"), *DAILY_BARS) == refreshed
+
+
 def test_a_run_that_stopped_half_way_finishes_on_retry(lake, sources, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(daily, "daily_features", lambda *_: 1 / 0)
@@ -129,9 +172,10 @@ def test_a_run_that_stopped_half_way_finishes_on_retry(lake, sources, monkeypatc
 
 
 def test_a_run_without_any_bars_keeps_the_published_features(spark, lake, sources):
-    published = lake.features.replace(table(spark, DAILY_BARS, series("A", [1])))
+    lake.features.replace(table(spark, DAILY_BARS, series("A", [1])))
+    published = lake.features.read().inputFiles()
     assert not daily.refresh(lake, replace(sources, tickers=tickers(spark, "GONE")), NOW, SHORT).success
-    assert lake.features.version() == published
+    assert lake.features.read().inputFiles() == published
 
 
 def test_cleaning_warns_without_removing_and_replaces_only_its_tickers(spark, lake, sources):
@@ -178,3 +222,4 @@ def test_an_export_by_year_replaces_the_earlier_one_wholly(spark, tmp_path):
     exports.export_by_year(table(spark, DAILY_BARS, series("OLD", [1], -1)), path)
     manifest = exports.export_by_year(table(spark, DAILY_BARS, series("A", [NAN, 2]) * 2), path)
     assert rows(manifest) == [(2025, "A", 4, 2, day(0), day(1), 2, 2)]
+    assert spark.read.parquet(path).count() == len(pd.read_parquet(path)) == 4

@@ -6,17 +6,21 @@ from pathlib import Path
 import pytest
 
 from tapemill import cli
-from tapemill.plans import daily, nightly
+from tapemill.columns import FEATURES
+from tapemill.plans import daily, nightly, retraining
 from tapemill.schemas import DAILY_ARRIVALS, DAILY_BARS, FX_RATES, INTRADAY_ARRIVALS
 from tapemill.settings import Settings, load_settings
 from tapemill.sources.inputs import input_path
 from tapemill.sources.lake import Lake
+from tapemill.sources.vendor import FeedVendor
 from tests.builders import NOW, bar, by_key, day, numbered, rows, series, table, zigzag
 
+DATASET = {**DAILY_BARS, **dict.fromkeys(FEATURES, "double")}
+
 
 @pytest.fixture
 def built(spark, lake):
-    lake.features.replace(table(spark, DAILY_BARS, series("A", [1, 2])))
+    lake.features.replace(table(spark, DATASET, series("A", [1, 2])))
     return lake
 
 
@@ -34,20 +38,45 @@ def run(spark, tmp_path, monkeypatch):
         raw_files = "{tmp_path}/raw"
         baseline = "{tmp_path}/baseline.parquet"
         [indicators]
-        sma = [20]
+        sma = [20, 50, 55]
     """)
     return lambda *arguments: cli.main(["--config", str(config), "--now", "2026-01-01", *map(str, arguments)])
 
 
 def test_a_failed_drift_check_or_monitor_does_not_undo_the_sync(built, monkeypatch):
-    monkeypatch.setattr(nightly, "run_monitor", lambda *_: 1 / 0)
+    monkeypatch.setattr(nightly, "monitor_and_respond", lambda *_: 1 / 0)
     report = nightly.run_nightly(built, None, None, NOW, nightly.Stages(build=False, check_drift=True, sync=True))
     assert sorted(report.failed_stages) == ["drift check", "monitor"]
     assert by_key(report.totals(), "measure_name", "total") == dict.fromkeys(nightly.MEASURES, 0) | {"serving_rows": 2}
+    with pytest.raises(RuntimeError, match="drift check, monitor"):
+        report.raise_if_crashed()
+
+
+def test_a_night_that_is_stopped_in_every_stage_ends_with_the_totals_of_an_unbroken_one(spark, tmp_path, monkeypatch):
+    feed = table(spark, DAILY_ARRIVALS, numbered(series("A.NS", [*zigzag(60), *range(200, 260)]), "arrival_id"))
+    baseline = table(spark, DATASET, [bar("A.NS", n, 1, sma_20=n) for n in range(40)])
+
+    def night(name):
+        folder, rates = str(tmp_path / f"{name}-raw"), table(spark, FX_RATES, [])
+        sources = daily.Sources(feed.select("ticker").distinct(), folder, FeedVendor(feed), rates)
+        stages = nightly.Stages(check_drift=True, sync=True)
+        return nightly.run_nightly(Lake(spark, str(tmp_path / name)), sources, baseline, NOW, stages)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    steps = [(daily, "write_text_files"), (daily, "_log_run"), (nightly, "sync_features")]
+    for module, step in [*steps, (retraining, "respond_to_alerts")]:
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(module, step, stop)
+            night("stopped")
+    totals = by_key(night("stopped").totals(), "measure_name", "total")
+    assert totals == by_key(night("unbroken").totals(), "measure_name", "total")
+    assert (totals["serving_rows"], totals["alerts"]) == (71, 1)
 
 
 def test_a_dry_run_neither_writes_nor_monitors(built, monkeypatch):
-    monkeypatch.setattr(nightly, "run_monitor", lambda *_: 1 / 0)
+    monkeypatch.setattr(nightly, "monitor_and_respond", lambda *_: 1 / 0)
     report = nightly.run_nightly(built, None, None, NOW, nightly.Stages(build=False, sync=True, dry_run=True))
     assert not report.failed_stages and not built.serving.exists()
 
@@ -72,7 +101,7 @@ def test_a_misspelt_setting_is_an_error(tmp_path):
 
 def test_from_feed_to_served_rows_on_the_command_line(spark, run, tmp_path):
     inputs = {
-        "daily_bars": table(spark, DAILY_ARRIVALS, numbered(series("A", zigzag(25)), "arrival_id")),
+        "daily_bars": table(spark, DAILY_ARRIVALS, numbered(series("A", zigzag(59)), "arrival_id")),
         "intraday_bars": table(spark, INTRADAY_ARRIVALS, [(1, "A", "5m", "2025-01-01 10:00:00", 1, 1, 1, 1, 1, NOW)]),
         "fx_rates": table(spark, FX_RATES, [(day(0), 80.0)]),
     }
@@ -87,13 +116,13 @@ def test_from_feed_to_served_rows_on_the_command_line(spark, run, tmp_path):
     assert run("export-csv", tmp_path / "csv") == 0
     assert run("sql", "SELECT ticker, close_price FROM latest_stock_data", "--output", tmp_path / "answer") == 0
 
-    assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [("A", 80 * zigzag(25)[-1])]
+    assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [("A", 80 * zigzag(59)[-1])]
     assert len((tmp_path / "csv" / "A_final.csv").read_text().splitlines()) == 1 + 5
     assert Lake(spark, str(tmp_path / "lake")).intraday_clean.read().count() == 1
 
 
 def test_the_sync_command_signals_rejected_rows_and_missing_datasets(spark, run, tmp_path):
-    table(spark, DAILY_BARS, [bar("A", 0, 1.0, volume=-5)]).write.parquet(str(tmp_path / "dataset"))
+    table(spark, DATASET, [bar("A", 0, 1.0, volume=-5)]).write.parquet(str(tmp_path / "dataset"))
     assert run("sync", "--dry-run", "--dataset", tmp_path / "dataset") == 1
     with pytest.raises(FileNotFoundError):
         run("sync")

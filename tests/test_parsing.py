@@ -83,14 +83,14 @@ def test_bars_survive_the_round_trip_through_file_names(spark, tmp_path):
     bars, folder = table(spark, DAILY_BARS, records), str(tmp_path / "raw files")
     assert export_csv_files(bars, folder) == len(tickers)
     assert (tmp_path / "raw files" / "M&M.NS_raw.csv").read_text().startswith("Date,Open,High,Low,Close,Volume\n")
-    assert_same(filed_bars(csv_files.ticker_files(read_text_folder(spark, folder))), bars)
+    assert_same(filed_bars(csv_files.ticker_files(read_text_folder(spark, folder))).drop("adj_close"), bars)
 
 
 def test_a_restored_folder_keeps_file_times_and_is_never_written_over(spark, tmp_path):
     archive, folder = table(spark, RAW_FILES, [("A_raw.csv", NOW, "Date\r\n✓")]), str(tmp_path / "raw")
     assert read_text_folder(spark, folder).isEmpty()
     write_text_folder(archive, folder)
-    assert_same(read_text_folder(spark, folder), archive)
+    assert_same(read_text_folder(spark, folder).drop("size"), archive)
     with pytest.raises(FileExistsError):
         write_text_folder(archive, folder)
 

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from tapemill.operators.indicators import daily_features
+from tapemill.operators.ticks import newest_ticks
 from tapemill.queries import drift, ingest, live, monitoring, quality, serving
 from tapemill.queries.common import served
+from tapemill.sources.inputs import read_input
 
 
 @pytest.fixture
@@ -63,6 +65,12 @@ def test_limits_per_group_apply_before_the_shuffle(spark, data_dir, plan_of, que
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, data_dir)))
 
 
+def test_ticks_are_limited_before_their_only_shuffle(spark, data_dir, plan_of):
+    plan = plan_of(newest_ticks(read_input(spark, data_dir, "price_ticks"), 100))
+    assert nodes(plan, "Exchange") == 1
+    assert re.search(r"dense_rank\(.*\), 100, Partial\s+\(\d+\) Exchange", plan)
+
+
 def test_filters_and_column_lists_reach_the_scan(spark, data_dir, plan_of):
     plan = plan_of(serving.training_data_range(spark, data_dir, tickers=["A", "B"]).select("macd"))
     assert "In(ticker" in plan and "GreaterThanOrEqual(trade_date" in plan

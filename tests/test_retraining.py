@@ -1,5 +1,7 @@
 """Decisions, outboxes, the job log and the models. The calls and replies here are made up for the tests."""
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,7 @@ from tapemill.operators import models
 from tapemill.operators.constraints import JOB_RULES, POLICY_RULES, enforce
 from tapemill.plans import retraining, training, upkeep
 from tapemill.queries import retraining as queries
-from tapemill.schemas import ALERTS, CALLS, JOBS, POLICIES, SERVING
+from tapemill.schemas import ALERTS, CALLS, JOBS, POLICIES, POLICY_CHANGES, SERVING
 from tapemill.settings import RetrainPolicy, Settings
 from tests.builders import NOW, bar, by_key, day, hours_ago, in_order, rows, series, table
 
@@ -68,6 +70,14 @@ def test_responding_twice_queues_everything_once(spark, gated):
     ]
 
 
+def test_a_queued_request_starts_the_cooldown_and_a_late_retry_reports_the_same(spark, gated):
+    alerts, settings = drifted(spark, "ASK", "DUE"), Settings(retraining=AUTOMATIC)
+    responses = [retraining.respond_to_alerts(gated, alerts, hours_ago(-later), settings) for later in (0, 1, 0, 6)]
+    requested, held_back = retraining.Response(1, 1, 0, 0), retraining.Response(0, 1, 1, 0)
+    assert responses == [requested, held_back, requested, requested]
+    assert rows(gated.requests.read(), "ticker", "triggered_at") == [("DUE", NOW), ("DUE", hours_ago(-6))]
+
+
 def test_overlapping_batches_of_calls_are_recorded_once(spark, lake):
     accepted = {"call_id": 1, "call_type": "auto_retrain", "outcome": "success", "response_body": '{"id": 5}'}
     unanswered = {"call_id": 2, "call_type": "manual_retrain", "response_body": '{"id": 6}'}
@@ -96,6 +106,21 @@ def test_a_policy_change_touches_only_its_columns(spark, gated):
     ]
 
 
+def test_a_change_that_breaks_a_check_is_set_aside_wholly(spark, gated):
+    settings = [
+        {"drift_threshold": 0.0125, "enabled": True},
+        {"drift_threshold": 0.9995, "enabled": False},
+        {"psi_threshold": float("nan"), "min_retrain_interval_hours": -1},
+        {"is_critical": True},
+    ]
+    records = [{"ticker": "DUE", "change_id": n, "changed_at": NOW, **one} for n, one in enumerate(settings)]
+    assert upkeep.update_policies(gated, table(spark, POLICY_CHANGES, records * 2), NOW) == 2
+    changed = gated.policies.read().where("ticker = 'DUE'")
+    assert rows(changed, "drift_threshold", "enabled", "is_critical") == [(Decimal("0.013"), True, True)]
+    violations = by_key(gated.refused_changes.read(), "change_id", "violations")
+    assert violations == {1: "valid_drift_threshold", 2: "overflow,valid_interval"}
+
+
 def test_rows_that_break_a_check_fail_the_job_and_nulls_pass(spark):
     assert enforce(table(spark, JOBS, [{"status": None}, {"status": "running"}]), JOB_RULES).count() == 2
     with pytest.raises(Exception, match="valid_status"):

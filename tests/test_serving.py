@@ -1,5 +1,6 @@
 """Syncing into the serving table, mirroring it, and looking things up in it."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -62,20 +63,38 @@ def test_a_sync_upserts_quarantines_and_can_be_repeated(spark, lake):
         assert rows(lake.quarantine.read(), "close_price", "violations") == [(INF, "overflow")]
 
 
-def test_a_mirror_keeps_every_value_and_tells_padded_tickers_apart(spark):
-    database, newer = Database.from_session(spark), series("A", [2.25, None], 1, created_at=NOW) + series("A ", [3], 1)
-    database.upsert(table(spark, SERVING, series("A", [1, 1])), "mirror", DAILY_KEY)
-    report = database.upsert(table(spark, SERVING, newer), "mirror", DAILY_KEY, batch_rows=2)
-    assert (report.loaded_rows, report.batches, report.failed_batches) == (3, 2, 0)
-    assert_same(database.read("mirror"), table(spark, SERVING, series("A", [1]) + newer))
+def test_a_dataset_without_a_served_column_is_refused_before_anything_is_written(spark, lake):
+    before = lake.serving.replace(table(spark, SERVING, series("A", [1], rsi_14=50)))
+    with pytest.raises(ValueError, match="rsi_14"):
+        sync_features(lake, dataset(spark, series("A", [2.0])).withColumnRenamed("rsi_14", "rsi_10"), NOW)
+    assert lake.serving.version() == before and not lake.quarantine.exists()
+
 
+def test_one_day_is_synced_and_read_within_its_month(spark, lake):
+    lake.serving.replace(table(spark, SERVING, series("A", range(90))))
+    sync_features(lake, dataset(spark, [bar("A", 40, 2.0)]).drop("adj_close"), NOW)
+    assert lake.serving.version().written_rows == 28
+    march = lake.served_since(day(70))
+    assert march.count() == 20 and all("month=2025-03-01" in path for path in march.inputFiles())
 
-def test_a_mirror_goes_on_after_a_refused_batch(spark):
-    database, clashing = Database.from_session(spark), series("A", range(40)) + series("A", [99])
-    report = database.upsert(table(spark, SERVING, clashing), "mirror", DAILY_KEY, batch_rows=10)
-    assert (report.total_rows, report.batches, report.failed_batches) == (41, 5, 1)
-    assert report.failed_rows in (10, 11)
-    assert database.read("mirror").count() == report.loaded_rows
+
+def test_a_mirror_keeps_every_value_and_tells_padded_tickers_apart(spark):
+    exact = {"created_at": hours_ago(1e-6), "daily_return": "-0.000001", "volume": 2**63 - 1}
+    newer = series("A", [9999999999.99, None], 1, **exact) + series("A ", [3], 1) + series("L" * 5000, [3])
+    database = replace(Database.from_session(spark), connections=1)
+    database.upsert(table(spark, SERVING, series("A", [1, 1])), "mirror", DAILY_KEY)
+    report = database.upsert(table(spark, SERVING, newer), "mirror", DAILY_KEY, batch_rows=3)
+    assert (report.loaded_rows, report.batches, report.failed_batches) == (4, 2, 0)
+    assert_same(database.read("mirror", SERVING), table(spark, SERVING, series("A", [1]) + newer))
+    assert rows(database.read("mirror", {"ticker": "string"}, where="close_price IS NULL")) == [("A",)]
+
+
+def test_one_bad_value_fails_only_its_own_batch_of_one_task(spark):
+    database, records = replace(Database.from_session(spark), connections=3), [*series("A", range(90)), bar(None, 0, 1)]
+    report = database.upsert(table(spark, SERVING, records), "mirror", DAILY_KEY, batch_rows=10)
+    assert (report.total_rows, report.failed_batches) == (91, 1)
+    assert 10 <= report.batches <= 12 and 1 <= report.failed_rows <= 10
+    assert database.read("mirror", SERVING).count() == report.loaded_rows
 
 
 def test_the_snapshot_falls_back_on_the_dataset_while_nothing_is_served(spark):

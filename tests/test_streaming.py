@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -13,8 +14,11 @@ from tapemill.operators import ticks as tick_operators
 from tapemill.operators.bars import complete_bars, newest_intraday_bars, timed_intraday_bars
 from tapemill.operators.indicators import intraday_features
 from tapemill.plans.intraday import run_intraday
-from tapemill.schemas import ALERTS, FEATURE_SNAPSHOTS, INTRADAY_ARRIVALS, TICKS
-from tapemill.settings import DriftPolicy
+from tapemill.plans.retraining import decision_log
+from tapemill.schemas import ALERTS, FEATURE_SNAPSHOTS, INTRADAY_ARRIVALS, JOBS, POLICIES, TICKS
+from tapemill.settings import DriftPolicy, RetrainPolicy, Settings
+from tapemill.sources.lake import Lake
+from tapemill.sources.table import Table
 from tapemill.streaming import arrivals, sync, ticks
 from tapemill.streaming.health import follow_model_health
 from tapemill.streaming.intraday import follow_intraday
@@ -75,6 +79,10 @@ def intraday_bar(arrival_id, minute, price, ticker="A", interval="1m"):
     return arrival_id, ticker, interval, bar_time, price, price, price, price, 1, NOW
 
 
+def follow_sync(lake, features):
+    return sync.StreamingSync(lake, None, lambda: NOW).follow(features)
+
+
 def test_the_buffer_keeps_the_newest_ticks_by_time(lake, deliver):
     first = [tick(n, 10 * n, float(n)) for n in range(12)]
     late = [first[-1], tick(20, 105, 0.0), tick(21, 1, 7.0), tick(22, 500, NAN), tick(23, 0, 1.0, "B")]
@@ -85,6 +93,41 @@ def test_the_buffer_keeps_the_newest_ticks_by_time(lake, deliver):
     assert buffer.count() == 11
 
 
+def test_twenty_batches_leave_only_two_copies_of_the_buffer(spark, lake, deliver, tmp_path):
+    for number in range(20):
+        deliver(TICKS, [tick(number, number, 1.0)])
+    one_by_one = arrivals.read_arrivals(spark, str(tmp_path / "arrivals"), TICKS, files_per_batch=1)
+    ticks.follow_tick_buffer(lake, one_by_one, size=10).awaitTermination()
+    assert lake.tick_buffer.version().number == 20
+    assert [len(list(Path(lake.tick_buffer.path).glob(pattern))) for pattern in ("0*", "_versions/*.json")] == [2, 2]
+
+
+@pytest.mark.parametrize(
+    ("follow", "schema", "records", "result"),
+    [
+        (ticks.follow_tick_buffer, TICKS, [tick(1, 0, 1.0), tick(2, 1, 2.0)], "tick_buffer"),
+        (follow_intraday, INTRADAY_ARRIVALS, [intraday_bar(n, n, n + 1.0) for n in range(22)], "intraday_features"),
+        (follow_model_health, ALERTS, [{"ticker": "A", "detected_at": NOW}], "health_checks"),
+        (follow_sync, FEATURE_SNAPSHOTS, [bar("A", 0, 1.0, row_id=1), bar("A", 1, INF, row_id=2)], "serving"),
+    ],
+    ids=["buffer", "intraday", "health", "sync"],
+)
+def test_a_stream_stopped_after_its_first_write_ends_like_an_unbroken_one(
+    spark, lake, deliver, tmp_path, monkeypatch, follow, schema, records, result
+):
+    def write_and_stop(*arguments, swap=Table.swap):
+        swap(*arguments)
+        raise RuntimeError("made-up stop")
+
+    stream, unbroken = deliver(schema, records), Lake(spark, str(tmp_path / "unbroken"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(Table, "swap", write_and_stop)
+        follow(lake, stream).awaitTermination()
+    for each in (lake, unbroken):
+        follow(each, stream).awaitTermination()
+    assert rows(getattr(lake, result).read()) == rows(getattr(unbroken, result).read()) != []
+
+
 def test_a_buffer_cannot_be_tiny(lake, deliver):
     with pytest.raises(ValueError):
         ticks.follow_tick_buffer(lake, deliver(TICKS, []), size=9)
@@ -141,7 +184,7 @@ def test_an_intraday_run_takes_one_interval_and_warns_of_short_series(spark, lak
 
 
 def test_the_highest_accepted_row_wins_across_batches_even_if_the_monitor_fails(lake, deliver, monkeypatch):
-    monkeypatch.setattr(sync, "run_monitor", lambda *_: 1 / 0)
+    monkeypatch.setattr(sync, "monitor_and_respond", lambda *_: 1 / 0)
     job = sync.StreamingSync(lake, None, lambda: NOW)
     first = [bar("A", 0, 5.0, row_id=5), bar("A", 1, 1.0, row_id=1)]
     second = [bar("A", 0, 4.0, row_id=4), bar("A", 1, 2.0, row_id=2), bar("A", 1, INF, row_id=9)]
@@ -151,14 +194,19 @@ def test_the_highest_accepted_row_wins_across_batches_even_if_the_monitor_fails(
     assert rows(lake.streamed_quarantine.read(), "row_id") == [(9,)]
 
 
-def test_a_batch_applied_twice_is_kept_and_alerted_on_once(spark, lake):
+def test_a_batch_applied_twice_is_kept_and_acted_on_once(spark, lake):
     baseline, batch = (
         table(spark, FEATURE_SNAPSHOTS, numbered(series("A", range(start, start + 40)), "row_id")) for start in (0, 100)
     )
-    job = sync.StreamingSync(lake, baseline, lambda: NOW, DriftPolicy(features=["close_price"]))
+    for log, layout in ((lake.policies, POLICIES), (lake.jobs, JOBS)):
+        log.replace(table(spark, layout, []))
+    settings = Settings(notify=True, drift=DriftPolicy(features=["close_price"]), retraining=RetrainPolicy(True, 0))
+    clock = count()
+    job = sync.StreamingSync(lake, baseline, lambda: hours_ago(-next(clock)), settings)
     for _ in range(2):
         job.apply(batch, 0)
     assert [stored.read().count() for stored in (lake.streamed_features, lake.serving, lake.alerts)] == [40, 40, 1]
+    assert rows(decision_log(lake), "decision", "request_count", "message_count") == [("trigger", 1, 1)]
 
 
 def test_a_busy_tickers_average_is_unbroken_across_tasks(spark, tiny_segments):

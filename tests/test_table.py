@@ -2,8 +2,10 @@
 
 import shutil
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from tapemill import files
 from tapemill.columns import DAILY_KEY
 from tapemill.operators.keyed import upsert
 from tapemill.plans.runs import together
+from tapemill.plans.upkeep import compact, unused_folders
 from tapemill.sources.baseline import freeze_baseline, load_baseline
+from tapemill.sources.dataset import Dataset, read_dataset
 from tapemill.sources.lake import DAILY_SPLITS, TRADE_YEAR
-from tapemill.sources.table import Table, read_dataset
+from tapemill.sources.table import Table
 from tapemill.workspace import shared_folder, temporary_folder, temporary_scope
 from tests.builders import day, rows, table
 
@@ -52,24 +56,53 @@ def test_a_period_can_be_emptied_while_an_earlier_reader_still_sees_it(stored):
 
 def test_retried_appends_add_nothing(spark, stored):
     extra = table(spark, LAYOUT, [("B", None, 3)])
-    first = stored.append(extra, label="batch-1")
-    assert stored.append(extra, label="batch-1") == first
+    first = stored.append(extra, batch_id=1)
+    assert stored.append(extra, batch_id=1) == first
     assert stored.append_new(extra, DAILY_KEY).written_rows == 0
-    assert rows(stored.read_written(first)) == [("B", None, 3)]
+    assert rows(stored.read({"none"})) == [("B", None, 3)]
     assert stored.read().count() == 3
 
 
 def test_compacting_keeps_the_rows_and_frees_the_earlier_folders(spark, stored):
     stored.append(table(spark, LAYOUT, [THIS_YEAR]))
-    assert stored.unused_folders() == []
-    assert len(stored.compact().folders) == 2
+    assert unused_folders(stored) == []
+    compact(stored)
+    assert len(stored.version().folders) == 2
     assert rows(stored.read()) == [LAST_YEAR, THIS_YEAR, THIS_YEAR]
-    assert len(stored.unused_folders()) == 2
+    assert len(unused_folders(stored)) == 2
+
+
+def test_a_run_expires_what_it_superseded_but_nothing_of_an_earlier_run(stored):
+    earlier_run, later_run = set(Path(stored.path).rglob("*")), replace(stored)
+    for _ in range(6):
+        later_run.update(lambda old: old)
+    assert earlier_run <= set(Path(stored.path).rglob("*"))
+    assert [len(list(Path(stored.path).glob(pattern))) for pattern in ("0*", "_versions/*.json")] == [3, 3]
+    assert rows(stored.read()) == [LAST_YEAR, THIS_YEAR]
+
+
+def test_any_reader_sees_only_the_newest_rows_of_a_dataset_even_after_a_failed_write(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path / "dataset"), TRADE_YEAR)
+    for records in ([LAST_YEAR, THIS_YEAR], [], [THIS_YEAR]):
+        dataset.replace(table(spark, LAYOUT, records))
+        with pytest.raises(Exception, match="made-up failure"):
+            dataset.replace(table(spark, LAYOUT, [LAST_YEAR]).where("assert_true(macd > 5, 'made-up failure') IS NULL"))
+        assert rows(dataset.read()) == rows(spark.read.parquet(dataset.path), *LAYOUT) == records
+        assert len(pd.read_parquet(dataset.path)) == len(records)
+
+
+def test_restating_a_dataset_leaves_its_earlier_periods_untouched(spark, tmp_path):
+    dataset, other = Dataset(spark, str(tmp_path / "dataset"), TRADE_YEAR), ("B", day(0), 5)
+    dataset.replace(table(spark, LAYOUT, [LAST_YEAR, THIS_YEAR, other]))
+    before, changes = set(tmp_path.glob("dataset/*2024/*")), table(spark, LAYOUT, [("A", day(1), 9)])
+    dataset.replace_groups(changes.select("ticker"), changes, changes)
+    assert rows(dataset.read()) == [LAST_YEAR, ("A", day(1), 9), other]
+    assert set(tmp_path.glob("dataset/*2024/*")) == before
 
 
 def test_a_change_based_on_an_outdated_version_is_refused(spark, stored):
     outdated, extra = stored.version(), table(spark, LAYOUT, [("B", day(0), 3)])
-    stored.append(extra, label="first")
+    stored.append(extra, batch_id=0)
     with pytest.raises(RuntimeError, match="Another writer"):
         stored.swap(outdated, outdated.folders, extra)
     assert stored.read().count() == 3
