@@ -6,8 +6,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# ASCII white space, which is all that the class \s matches in the JVM.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"\S+"
 
 
 def or_empty(text: Column | str) -> Column:
