@@ -76,5 +76,6 @@ def with_decayed_sums(
         .withColumns(
             {f"_back_{back}": F.expr(f"lag(_block_total, {back}) IGNORE NULLS").over(series) for back in blocks_back}
         )
-        .select(*rows.columns, *(F.expr(f"{total(name, decay)} AS {name}") for name, (_, decay) in sums.items()))
+        .withColumns({name: F.expr(total(name, decay)) for name, (_, decay) in sums.items()})
+        .select(*dict.fromkeys([*rows.columns, *sums]))
     )

@@ -161,26 +161,21 @@ class BySize(NamedTuple):
     large: DataFrame | None
 
     @classmethod
-    def split(cls, rows: DataFrame, keys: Sequence[str], only: DataFrame | None = None) -> Self:
-        """Split all groups, or ``only`` those listed, after a count that reads just the keys.
+    def split(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Split the groups, after a count that reads just the keys.
 
         Fewer than ``MAX_SEGMENTS`` groups can be large, so their list is broadcast and no large group is
         ever shuffled by its key alone.
         """
-
-        def listed(frame: DataFrame, groups: DataFrame | None, how: str = "left_semi") -> DataFrame:
-            return frame if groups is None else frame.join(groups, list(keys), how).select(frame.columns)
-
         sizes = rows.groupBy(*keys).count()
         total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
         limit = 2 * segment_rows(rows.sparkSession, total or 0)
         if (largest or 0) <= limit:
-            return cls(listed(rows, only), None)
-        if largest == total and only is None:
+            return cls(rows, None)
+        if largest == total:
             return cls(None, rows)
-        large = materialize(sizes.where(F.col("count") > limit).select(*keys), "large-keys")
-        small_rows = listed(rows, F.broadcast(large), "left_anti")
-        return cls(listed(small_rows, only), listed(rows, F.broadcast(listed(large, only))))
+        large = F.broadcast(materialize(sizes.where(F.col("count") > limit).select(*keys), "large-keys"))
+        return cls(*(rows.join(large, list(keys), how).select(rows.columns) for how in ("left_anti", "left_semi")))
 
     def apply(self, on_small: Step, on_large: Step) -> DataFrame:
         """Treat each part in its own way and put the results together."""
@@ -189,14 +184,10 @@ class BySize(NamedTuple):
 
 
 def over_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    work: Callable[[OrderedGroups], OrderedGroups],
-    only: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], work: Callable[[OrderedGroups], OrderedGroups]
 ) -> DataFrame:
-    """Do window ``work`` on all groups, or ``only`` those listed. Without a large one, the plan is plain windows."""
-    return BySize.split(rows, keys, only).apply(
+    """Do window ``work`` on all groups. Without a large one, the plan is plain windows."""
+    return BySize.split(rows, keys).apply(
         lambda small: work(OrderedGroups(small, keys, order)).to_frame(),
         lambda large: work(CutGroups.of(large, keys, order)).to_frame(),
     )

@@ -27,15 +27,35 @@ def daily_features(bars: DataFrame, indicators: Indicators = DAILY_INDICATORS) -
     return daily_indicators(bars, indicators).dropna(subset=indicators.columns)
 
 
-def intraday_features(
-    bars: DataFrame, indicators: Indicators = INTRADAY_INDICATORS, only: DataFrame | None = None
-) -> DataFrame:
-    """The feature rows of each ticker and interval, or ``only`` those listed. Windows run across sessions."""
-    features = over_groups(bars, INTRADAY_SERIES, ["bar_ts"], lambda series: add_indicators(series, indicators), only)
+def intraday_features(bars: DataFrame, indicators: Indicators = INTRADAY_INDICATORS) -> DataFrame:
+    """The feature rows of each ticker and interval. Windows run across sessions."""
+    features = over_groups(bars, INTRADAY_SERIES, ["bar_ts"], lambda series: add_indicators(series, indicators))
     return features.dropna(subset=indicators.columns)
 
 
-def add_indicators(series: OrderedGroups, indicators: Indicators, price: str = "close_price") -> OrderedGroups:
+def resume_intraday(bars: DataFrame, marks: DataFrame) -> DataFrame:
+    """The intraday indicators of the bars after each listed series' ``mark``, and every bar's own ``mark``.
+
+    A mark is all that later indicators need from a bar and the history before it: the smoothing state, and
+    ``lead_from``, the first bar that the rolling windows still see. Only bars from there on need be given.
+    A series with a null mark starts afresh. Warm-up rows are included.
+    """
+    rsi, bar_ts, mark = f"rsi_{INTRADAY_INDICATORS.rsi}", F.col("bar_ts"), F.col("mark")
+    at_mark, before_mark = bar_ts == mark.bar_ts, bar_ts < mark.bar_ts
+    given = {f"_{name}": F.when(at_mark, mark[name]).when(before_mark, 0.0) for name in ("gains", "moves")}
+    given["_rsi"] = F.when(at_mark, mark.rsi)
+    needed = bars.join(marks, list(INTRADAY_SERIES)).where(mark.isNull() | (bar_ts >= mark.lead_from))
+    led_in = needed.withColumns({**given, "is_new": mark.isNull() | (bar_ts > mark.bar_ts)}).drop("mark")
+    computed = over_groups(
+        led_in, INTRADAY_SERIES, ["bar_ts"], lambda series: add_indicators(series, INTRADAY_INDICATORS, resumed=True)
+    )
+    state = f"struct(bar_ts, _lead_from AS lead_from, _gains AS gains, _moves AS moves, {rsi} AS rsi) AS mark"
+    return computed.where("is_new").selectExpr(*bars.columns, *INTRADAY_INDICATORS.columns, state)
+
+
+def add_indicators(
+    series: OrderedGroups, indicators: Indicators, price: str = "close_price", resumed: bool = False
+) -> OrderedGroups:
     """Add ``indicators.columns`` to series of finite prices. Each is null until it has enough rows.
 
     - The return is a fraction of the previous price, and null after a zero.
@@ -44,6 +64,9 @@ def add_indicators(series: OrderedGroups, indicators: Indicators, price: str = "
       ``2 / (period + 1)``. MACD is the fast average less the slow one.
     - RSI is the gains' share of all movement, in percent, where both start at the first change and
       each later one has the weight ``1 / period``. It is null while the price has never moved.
+
+    The rows of a ``resumed`` series have ``_gains``, ``_moves`` and ``_rsi``, which stand for the computed values
+    where they are not null. They come back with both sums, and with ``_lead_from``, where their widest window starts.
     """
 
     def compute(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
@@ -56,8 +79,15 @@ def add_indicators(series: OrderedGroups, indicators: Indicators, price: str = "
             }
         )
         rolled = stepped.withColumns(_rolling(indicators, price, history))
-        summed = with_decayed_sums(rolled, partition, "_row", _decayed_sums(indicators))
-        return summed.withColumns(_smoothed(indicators, price)).select(*rows.columns, *indicators.columns)
+        sums, smoothed, added = _decayed_sums(indicators), _smoothed(indicators, price), indicators.columns
+        if resumed:
+            [time], reach, rsi = series.order, _widest_window(indicators), f"rsi_{indicators.rsi}"
+            lead_from = F.coalesce(F.lag(time, reach).over(history), F.first(time).over(history))
+            rolled, added = rolled.withColumn("_lead_from", lead_from), [*added, "_lead_from"]
+            sums = {name: (f"coalesce({name}, {value})", decay) for name, (value, decay) in sums.items()}
+            smoothed[rsi] = F.coalesce("_rsi", smoothed[rsi])
+        summed = with_decayed_sums(rolled, partition, "_row", sums)
+        return summed.withColumns(smoothed).select(*rows.columns, *added)
 
     result = series.looking_back(_lookback(indicators), compute)
     return result.carry_forward(f"rsi_{indicators.rsi}") if indicators.rsi else result
@@ -114,7 +144,11 @@ def _smoothed(indicators: Indicators, price: str) -> dict[str, Column]:
 def _lookback(indicators: Indicators) -> int:
     """How many earlier rows can influence one row's indicators."""
     memories = [memory(decay.highest) for _, decay in _decayed_sums(indicators).values()]
-    return 1 + max([*indicators.sma, indicators.volatility or 0, *memories])
+    return 1 + max([_widest_window(indicators), *memories])
+
+
+def _widest_window(indicators: Indicators) -> int:
+    return max([*indicators.sma, indicators.volatility or 0])
 
 
 def smooth_recent_closes(served: DataFrame, row_count: int = 60, window: int | None = None) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tapemill.columns import INTRADAY_SERIES
 from tapemill.operators.bars import complete_bars, is_complete, newest_intraday_bars
-from tapemill.operators.indicators import intraday_features
+from tapemill.operators.indicators import resume_intraday
+from tapemill.operators.keyed import latest_by
 from tapemill.plans.features import publish_warnings
 from tapemill.plans.runs import together
-from tapemill.settings import QualityPolicy
+from tapemill.settings import INTRADAY_INDICATORS, QualityPolicy
 from tapemill.sources.lake import Lake
 from tapemill.workspace import materialize
 
@@ -59,5 +60,26 @@ def _merge_and_list_series(lake: Lake, fetched: DataFrame) -> DataFrame:
 
 
 def _store_features(lake: Lake, series: DataFrame, fetched: DataFrame) -> None:
-    features = intraday_features(complete_bars(lake.intraday_raw.read()), only=series)
-    lake.intraday_features.replace_groups(series, features, fetched)
+    """Recompute the touched series from the week of the earliest fetched bar on, so that they equal a full build.
+
+    Each series resumes from the mark that its last bar before that week left. Older weeks are not read.
+    """
+    raw, marks, key = lake.intraday_raw, lake.intraday_marks, list(INTRADAY_SERIES)
+    if not marks.exists():
+        weeks, changes, series = None, None, raw.read().select(key).distinct()
+        starts = series.join(marks.read(), key, "left")
+    elif weeks := raw.periods_from(fetched):
+        earlier = marks.read().where(marks.period.label < min(weeks))
+        changes, starts = fetched, materialize(series.join(latest_by(earlier, key, "bar_ts"), key, "left"), "marks")
+        weeks |= raw.periods_from(starts.selectExpr("mark.lead_from AS bar_ts").dropna())
+    else:
+        return
+
+    rows = materialize(resume_intraday(complete_bars(raw.read(weeks)), starts.select(*key, "mark")), "indicators")
+    features = rows.drop("mark").dropna(subset=INTRADAY_INDICATORS.columns)
+    week_ends = latest_by(rows.select(*key, "bar_ts", "mark", marks.period.label.alias("week")), [*key, "week"], "bar_ts")
+    together(
+        lake.spark,
+        lambda: lake.intraday_features.replace_groups(series, features, changes),
+        lambda: marks.replace_groups(series, week_ends.drop("week"), changes),
+    )

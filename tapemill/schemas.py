@@ -43,6 +43,13 @@ INTRADAY_BARS = {
     "volume": "bigint",
 }
 
+INTRADAY_MARKS = {
+    "ticker": "string",
+    "bar_interval": "string",
+    "bar_ts": "timestamp_ntz",
+    "mark": "struct<bar_ts:timestamp_ntz,lead_from:timestamp_ntz,gains:double,moves:double,rsi:double>",
+}
+
 RAW_FILES = {"file_name": "string", "modified_at": "timestamp", "csv_text": "string"}
 
 PARSED_FILES = {"ticker": "string", "modified_at": "timestamp", "size": "bigint"}

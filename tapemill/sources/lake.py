@@ -73,6 +73,7 @@ class Lake:
         self.intraday_raw = table("intraday/raw_bars", schemas.INTRADAY_BARS, BAR_WEEK, INTRADAY_KEY)
         self.intraday_clean = table("intraday/clean_bars", None, BAR_WEEK, INTRADAY_KEY)
         self.intraday_features = table("intraday/features", None, BAR_WEEK, INTRADAY_KEY)
+        self.intraday_marks = table("intraday/marks", schemas.INTRADAY_MARKS, BAR_WEEK)
         self.intraday_warnings = table("intraday/quality_warnings")
 
         self.serving = table("stock_features", schemas.SERVING, by_date, DAILY_KEY)

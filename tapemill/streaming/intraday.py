@@ -12,8 +12,8 @@ from tapemill.streaming.arrivals import start
 def follow_intraday(lake: Lake, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge each batch into the raw intraday layer and refresh the features of the series it touches.
 
-    A correction, however late, moves every later smoothed value. So there is no watermark, and the
-    state is the stored bars rather than a running average.
+    A correction, however late, moves every later smoothed value. So there is no watermark: a batch
+    resumes from the smoothing state that was stored at the end of the week before its earliest bar.
     """
 
     def apply(batch: DataFrame, _: int) -> None:

@@ -13,7 +13,7 @@ import pytest
 from tapemill.operators import ticks as tick_operators
 from tapemill.operators.bars import complete_bars, newest_intraday_bars, timed_intraday_bars
 from tapemill.operators.indicators import intraday_features
-from tapemill.plans.intraday import run_intraday
+from tapemill.plans.intraday import refresh_features, run_intraday
 from tapemill.plans.retraining import decision_log
 from tapemill.schemas import ALERTS, FEATURE_SNAPSHOTS, INTRADAY_ARRIVALS, JOBS, POLICIES, TICKS
 from tapemill.settings import DriftPolicy, RetrainPolicy, Settings
@@ -174,6 +174,30 @@ def test_streamed_corrections_give_the_features_of_a_full_build(spark, lake, del
     assert lake.intraday_raw.read().count() == 80
 
 
+@pytest.mark.parametrize("is_cut", [False, True])
+def test_a_recent_batch_resumes_exactly_without_reading_older_weeks(spark, lake, monkeypatch, request, is_cut):
+    def timed(records):
+        return timed_intraday_bars(table(spark, INTRADAY_ARRIVALS, records))
+
+    def bars_of(ticker, prices, first_day=0):
+        days = enumerate(prices, first_day)
+        return [(n, ticker, "60m", f"{day(n)} 10:00:00", *[price] * 4, 1, NOW) for n, price in days]
+
+    def read(stored, periods=None, original=Table.read):
+        weeks_read.extend([periods] if stored is lake.intraday_raw else [])
+        return original(stored, periods)
+
+    if is_cut:
+        request.getfixturevalue("tiny_segments")
+    records = bars_of("A", zigzag(100)) + bars_of("FLAT", [*zigzag(60), *[5.0] * 40]) + bars_of("NEW", zigzag(25), 75)
+    refresh_features(lake, timed([record for record in records if record[0] < 91]))
+    weeks_read = []
+    monkeypatch.setattr(Table, "read", read)
+    refresh_features(lake, timed([record for record in records if record[0] >= 89]))
+    assert min(map(min, weeks_read)) > str(day(60))
+    assert_same(lake.intraday_features.read(), intraday_features(complete_bars(timed(records))))
+
+
 def test_an_intraday_run_takes_one_interval_and_warns_of_short_series(spark, lake):
     records = [intraday_bar(n, n, price) for n, price in enumerate(zigzag(21))]
     records += [intraday_bar(50, 0, None, "HOLLOW"), intraday_bar(51, 0, 1.0, interval="5m")]
