@@ -8,6 +8,7 @@ word by word, since one changed word hardly shows in a size but may change the l
 import re
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,6 @@ from tapemill.llm.license_texts import TEMPLATES, Template
 
 CUES = r"licen[cs]|copyright|rights\s+reserved|permission|redistribut|warrant|liabilit|damages|commons|cc[ -]by|cc ?0"
 MIN_SIMILARITY = 0.9
-FINALISTS = 6
 
 # Words whose presence or absence does not change a license, and words whose presence or absence does.
 FILLERS = frozenset({"a", "an", "of", "terms", "the", "v", "version"})
@@ -34,6 +34,7 @@ _BLOCK_MARGIN_CHARS = 250
 _NEGATION_REACH_WORDS = 3
 _MAX_STRAY_GAP_WORDS = 4
 _COMPRESSION_LEVEL = 6
+_RIVALS_COMPARED_AT_ONCE = 6
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 
 _NOTICE_TYPE = pa.struct(
@@ -65,22 +66,18 @@ class Notice(NamedTuple):
 
 
 def scan_licenses(
-    docs: DataFrame,
-    templates: Sequence[Template] = TEMPLATES,
-    cues: str = CUES,
-    min_similarity: float = MIN_SIMILARITY,
-    finalists: int = FINALISTS,
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: str = CUES, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and ``notices``, an array of every ``Notice`` in the text, in order.
 
     Candidate blocks surround the matches of the pattern ``cues``. Case, punctuation, line breaks and comment
-    markers are ignored. A finalist is confirmed if ``min_similarity`` of its wording is there, no qualifier or
+    markers are ignored. A template is confirmed if ``min_similarity`` of its wording is there, no qualifier or
     number of the template differs, and no negation stands just before it. Of overlapping notices the longest
     stays; a tie goes to the closer wording, then to the identifier. Null and empty texts have no notices.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = _Scanner(templates, cues, min_similarity, finalists)
+        scanner = _Scanner(templates, cues, min_similarity)
         for batch in batches:
             cued = pc.match_substring_regex(batch["text"], cues, ignore_case=True).to_pylist()
             notices = [scanner.notices(text.as_py()) if has_cue else [] for text, has_cue in zip(batch["text"], cued)]
@@ -93,8 +90,8 @@ def scan_licenses(
 class _Scanner:
     """The templates as compression dictionaries, prepared once per task."""
 
-    def __init__(self, templates: Sequence[Template], cues: str, min_similarity: float, finalists: int) -> None:
-        self.templates, self.min_similarity, self.finalists = templates, min_similarity, finalists
+    def __init__(self, templates: Sequence[Template], cues: str, min_similarity: float) -> None:
+        self.templates, self.min_similarity = templates, min_similarity
         self.cues = re.compile(cues, re.IGNORECASE)
         self.wordings = [_spelled(list(_WORD.finditer(template.wording))) for template in templates]
         self.stride = 2 * max(map(len, self.wordings))
@@ -136,27 +133,34 @@ class _Scanner:
         pending = [block]
         while pending:
             block = pending.pop()
-            words = _spelled(block)
-            if not self.cues.search(" ".join(words)):
-                continue
-            confirmed = (self._confirm(index, saved, block, words) for index, saved in self._rank(words))
-            if best := min(filter(None, confirmed), key=_precedence, default=None):
+            if best := self._winner(block):
                 yield best
                 pending.append([word for word in block if word.end() <= best.start])
                 pending.append([word for word in block if word.start() >= best.end])
 
+    def _winner(self, block: list[re.Match]) -> Notice | None:
+        """Go down the ranking until a template is confirmed. Sizes are coarse, so close rivals are judged together."""
+        words = _spelled(block)
+        if self.cues.search(" ".join(words)):
+            for rivals in batched(self._rank(words), _RIVALS_COMPARED_AT_ONCE):
+                confirmed = (self._confirm(index, saved, block, words) for index, saved in rivals)
+                if best := min(filter(None, confirmed), key=_precedence, default=None):
+                    return best
+        return None
+
     def _rank(self, words: list[str]) -> list[tuple[int, int]]:
-        """The finalists and the bytes they save. Savings count against a template's length, so short ones compete."""
+        """The templates that save any bytes: the one saving most, then the others by their saving per own byte."""
         content = " ".join(words).encode()
         saved = len(self.plain.compress(content)) - np.array([len(primed.compress(content)) for primed in self.primed])
-        ranking = np.argsort(-saved / self.lengths, kind="stable")[: self.finalists]
-        return [(index, int(saved[index])) for index in {*ranking, saved.argmax()} if saved[index] > 0]
+        ranking = dict.fromkeys([saved.argmax(), *np.argsort(-saved / self.lengths, kind="stable")])
+        return [(index, int(saved[index])) for index in ranking if saved[index] > 0]
 
     def _confirm(self, index: int, saved: int, block: list[re.Match], words: list[str]) -> Notice | None:
         wording, template = self.wordings[index], self.templates[index]
-        runs = _shared_runs(wording, words)
-        if not runs:
+        present = set(words)
+        if _weight([word for word in wording if word in present]) < max(self.min_similarity * _weight(wording), 1):
             return None
+        runs = _shared_runs(wording, words)
         first, end = runs[0].b, runs[-1].b + runs[-1].size
         in_template = {run.a + step for run in runs for step in range(run.size)}
         in_block = {run.b + step for run in runs for step in range(run.size)}
