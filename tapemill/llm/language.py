@@ -75,7 +75,7 @@ def fit_languages(
         .toArrow()
     )
     ngrams, n = counts["ngram"].to_numpy(), counts["n"].to_numpy()
-    languages = sorted(_by_language(counts["lang"].combine_chunks()))
+    languages = _by_language(counts["lang"].combine_chunks())
     return LanguageModel(order, {language: _grow_tree(ngrams[rows], n[rows], order) for language, rows in languages})
 
 
@@ -131,12 +131,13 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes"), F.min("draw").alias("lowest"))
     languages = lookup_table(labelled.sparkSession, "languages", lambda: sizes)
     share = sample_bytes / max(languages.count(), 1) / F.col("bytes")
-    return texts.join(languages, "lang").where(F.col("draw") <= F.greatest(share, "lowest")).select("lang", "text").distinct()
+    drawn = texts.join(languages, "lang").where(F.col("draw") <= F.greatest(share, "lowest"))
+    return drawn.select("lang", "text").distinct()
 
 
 def _by_language(labels: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
-    encoded = labels.dictionary_encode()
-    return ((encoded.dictionary[code].as_py(), rows) for code, rows in groups_of(encoded.indices.to_numpy()))
+    """Each language, in order of name, with its rows."""
+    return ((name, pc.indices_nonzero(pc.equal(labels, name)).to_numpy()) for name in sorted(labels.unique().tolist()))
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

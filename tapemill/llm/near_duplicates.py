@@ -103,8 +103,9 @@ def _components(texts: DataFrame, width: int, percent: int) -> DataFrame:
 def _followers(signatures: DataFrame, scheme: PartEnum) -> DataFrame:
     """``(node, leader, buckets)``: in how many of a text's buckets each leader is the most central member.
 
-    Similar texts share a guaranteed number of signatures, so each text can leave its most crowded buckets but
-    for one of that number. That empties the buckets which stock phrases alone had filled.
+    If similar texts are sure to share g signatures, they still share one after each has left its g - 1 most crowded
+    buckets. That empties the buckets which stock phrases alone had filled. A text is the more central, the more
+    crowded its buckets are: among near copies, that is the original.
     """
     signatures = store(signatures, "shared-signatures")
     crowds = store(signatures.groupBy("signature").agg(F.count("*").alias("crowd")), "crowds")
@@ -147,7 +148,7 @@ def _suffices(overlap: Column, size: Column, other_size: Column, percent: int) -
 def _in_straddling_buckets(followers: DataFrame, labels: DataFrame) -> DataFrame:
     """``(node, component)`` for the followers of any leader whose followers are not yet all connected."""
     labelled = store(followers.join(shuffled(labels), "node"), "labelled-followers")
-    straddling = labelled.groupBy("leader").agg((F.min("component") != F.max("component")).alias("split")).where("split")
+    straddling = labelled.groupBy("leader").agg(F.expr("min(component) != max(component) AS split")).where("split")
     undecided = labelled.join(shuffled(store(straddling, "straddling")), "leader", "left_semi")
     return store(undecided.select("node", "component").distinct(), "undecided")
 
@@ -159,8 +160,8 @@ def _pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
     its overlap by how many follow in either text (Xiao et al. 2008), and nearly all fall short. Texts of the
     component that dominates a shingle are not paired with each other, so a huge group costs no square.
     """
-    holdings = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    holdings = store(holdings, "holdings")
+    exploded = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
+    holdings = store(exploded, "holdings")
     contested = (
         holdings.groupBy("shingle", "component")
         .count()

@@ -7,7 +7,7 @@ shuffled and no key can be hot.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, count
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,12 +25,8 @@ END_ID = 1
 POOL_SIZE = 1024
 
 _PIECES_PER_BATCH = 1000
-_RESULT = pa.schema(
-    {
-        **dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "loss_tokens"), pa.int64()),
-        "token_ids": pa.binary(),
-    }
-)
+_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "loss_tokens")
+_RESULT = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "token_ids": pa.binary()})
 
 
 class Capacity(NamedTuple):
@@ -62,7 +58,8 @@ class Piece(NamedTuple):
         """Its first ``length`` ids, and the rest."""
         prompt = min(self.prompt_tokens, length)
         head = self._replace(prompt_tokens=prompt, ids=self.ids[:length].copy())
-        return head, self._replace(start=self.start + length, prompt_tokens=self.prompt_tokens - prompt, ids=self.ids[length:])
+        rest = self._replace(start=self.start + length, prompt_tokens=self.prompt_tokens - prompt)
+        return head, rest._replace(ids=self.ids[length:])
 
 
 def pack_examples(
@@ -99,8 +96,8 @@ def pack_examples(
                 for example in _tokenized(batch, encoder, end_id):
                     yield from _cut_to_capacity(example, capacity)
 
-        sequences = zip(fill_sequences(pieces(), capacity, pool_size, max_padding), count())
-        rows = (row for sequence, number in sequences for row in _rows(sequence, (partition << 32) + number))
+        sequences = enumerate(fill_sequences(pieces(), capacity, pool_size, max_padding))
+        rows = (row for number, sequence in sequences for row in _rows(sequence, (partition << 32) + number))
         for group in batched(rows, _PIECES_PER_BATCH):
             yield pa.record_batch(list(zip(*group)), schema=_RESULT)
 

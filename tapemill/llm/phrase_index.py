@@ -46,8 +46,8 @@ def find_phrases(index: DataFrame, docs: DataFrame, phrases: DataFrame, slop: in
     proximity match is aligned on the phrase's rarest term and has each other term within ``slop`` positions of
     its place, so it tolerates inserted and swapped words. Repeated rows repeat their matches.
     """
-    spark = docs.sparkSession
-    keyed = lookup_table(spark, "phrases", lambda: phrases.withColumn("phrase", fingerprint(F.array_join("terms", " "))))
+    spark, phrase_key = docs.sparkSession, fingerprint(F.array_join("terms", " "))
+    keyed = lookup_table(spark, "phrases", lambda: phrases.withColumn("phrase", phrase_key))
     places = lookup_table(spark, "places", lambda: _intersect(index, _rarest_terms(index, keyed), slop))
 
     def excerpts(text_terms: Column) -> Column:

@@ -179,7 +179,8 @@ def _read_paths(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
         high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
         row = np.searchsorted(offsets, starts, "right") - 1
         start, end = ((bound - offsets[row]).astype(np.int32) for bound in (starts, ends))
-        yield pa.record_batch({"text_id": batch["text_id"].take(row), "start": start, "end": end, "high": high, "low": low})
+        text_id = batch["text_id"].take(row)
+        yield pa.record_batch({"text_id": text_id, "start": start, "end": end, "high": high, "low": low})
 
 
 def _merged(spans: Column) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tapemill.llm.arrays import groups_of, hash_windows, hash_words, offsets_of, slices, split_words
+from tapemill.llm import parcels
+from tapemill.llm.arrays import hash_windows, hash_words, offsets_of, slices, split_words
 from tapemill.llm.partenum import PartEnum
 
 SHARD_SIGNATURES = 1_000_000
@@ -62,8 +63,8 @@ def as_sets(texts: DataFrame, width: int) -> DataFrame:
 def shared_signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
     """``(signature, node)`` for the signatures of ``(node, text, n_shingles)`` that occur more than once.
 
-    There is about one signature per shingle and nearly all are unique, so they cross the shuffle as packed arrays,
-    not rows, to as many shards as keep a shard in memory. A signature that repeats inside a batch is already known
+    There is about one signature per shingle and nearly all are unique, so they cross the shuffle in parcels,
+    to as many shards as keep a shard in memory. A signature that repeats inside a batch is already known
     to be shared: its holders go to a salted shard, and its own shard gets only a witness. So none can be hot.
     """
     n_shingles = texts.agg(F.sum("n_shingles")).first()[0] or 0
@@ -78,11 +79,12 @@ def shared_signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFra
             shards = np.concatenate((signatures % n_shards + salt * repeated, witnesses)) % n_shards
             signatures = np.concatenate((signatures, witnesses))
             nodes = np.concatenate((nodes, np.full(len(witnesses), _WITNESS)))
-            parcels = [(shard, signatures[at].tobytes(), nodes[at].tobytes()) for shard, at in groups_of(shards)]
-            yield pa.record_batch(list(zip(*parcels)), ["shard", "signatures", "nodes"])
+            order, used, bounds = parcels.route(shards)
+            packed = (parcels.pack(values[order], bounds) for values in (signatures, nodes))
+            yield pa.record_batch([used, *packed], ["shard", "signatures", "nodes"])
 
     def sift(shard: pa.Table) -> pa.Table:
-        signatures, nodes = (np.frombuffer(b"".join(shard[c].to_pylist()), np.int64) for c in ("signatures", "nodes"))
+        signatures, nodes = (parcels.unpack(shard[name], np.int64)[0] for name in ("signatures", "nodes"))
         shared = _is_repeated(signatures) & (nodes != _WITNESS)
         return pa.table({"signature": signatures[shared], "node": nodes[shared]})
 

@@ -35,7 +35,8 @@ def test_hits_match_a_scan_of_every_text(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", broadcast_rows)
     items = [(n, prose(100 + n, 3 + n, 3)) for n in range(12)]
     items += [(20, None), (21, "?!"), (22, "ONE"), (23, "again " * 9), (None, "école"), (24, "never seen"), items[5]]
-    texts = [*ODD_TEXTS, *(prose(seed, 4 * seed, 3) for seed in range(25)), f"{prose(7, 30_000)} {items[11][1].upper()}"]
+    long_text = f"{prose(7, 30_000)} {items[11][1].upper()}"
+    texts = [*ODD_TEXTS, *(prose(seed, 4 * seed, 3) for seed in range(25)), long_text]
     found = by_id(benchmark_overlap(documents(spark, texts), benchmark(spark, items), width=6))
     assert [(row.n_words, row.hit_positions, row.item_ids, row.contaminated) for row in found] == [
         scanned(text, items, 6) for text in texts

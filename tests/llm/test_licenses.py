@@ -48,7 +48,8 @@ def test_near_misses_and_odd_texts_have_no_notice(spark):
 def test_all_notices_of_a_long_text_are_found_in_order(spark):
     neighbours = "All rights reserved. Dual licensed under the terms of the MIT licence and under CC BY-SA 4.0."
     [found] = notices(spark, [f"{neighbours} {prose(0, 100_000)} " + f"{MIT_TEXT}\n" * 12])
-    assert [notice.license for notice in found] == ["LicenseRef-All-Rights-Reserved", "MIT", "CC-BY-SA-4.0"] + ["MIT"] * 12
+    expected = ["LicenseRef-All-Rights-Reserved", "MIT", "CC-BY-SA-4.0", *["MIT"] * 12]
+    assert [notice.license for notice in found] == expected
 
 
 def test_no_literal_statement_in_the_documents_is_missed(spark, data_dir):

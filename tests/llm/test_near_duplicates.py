@@ -27,7 +27,7 @@ def smallest_reachable(n_nodes: int, links) -> list[int]:
     return labels
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500, deadline=None, database=None)
 @given(st.integers(1, 700), st.floats(0, 1), st.sampled_from([30, 50, 75, 90, 100]), st.integers(0, 2**32))
 def test_sets_right_at_the_threshold_share_the_guaranteed_signatures(n_common, split, percent, seed):
     n_different = n_common * (100 - percent) // percent

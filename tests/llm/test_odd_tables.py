@@ -19,7 +19,8 @@ from tapemill.llm.vocabularies import vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 QUOTED = prose(1, 60)
-TEXTS = [*ODD_TEXTS, QUOTED, QUOTED, edited(QUOTED, 0, 1), *(f"All rights reserved.\n{prose(n, 40)}" for n in (2, 3, 4))]
+HEADED = [f"All rights reserved.\n{prose(seed, 40)}" for seed in (2, 3, 4)]
+TEXTS = [*ODD_TEXTS, QUOTED, QUOTED, edited(QUOTED, 0, 1), *HEADED]
 
 
 def overlap(docs):

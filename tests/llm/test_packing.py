@@ -55,7 +55,8 @@ def test_only_responses_count_against_the_loss_limit(spark, data_dir, tokenizer_
     examples, capacity = prompts.join(turns.where("turn = 1"), "doc_id"), Capacity(1024, 4, 400)
     pieces = pack_examples(examples, tokenizer_file, capacity, prompt=F.col("question")).collect()
     rows = examples.collect()
-    assert unpacked(pieces, capacity) == {row.doc_id: [*ids_of(row.question), *ids_of(row.text), END_ID] for row in rows}
+    expected = {row.doc_id: [*ids_of(row.question), *ids_of(row.text), END_ID] for row in rows}
+    assert unpacked(pieces, capacity) == expected
     assert sum(piece.loss_tokens for piece in pieces) == sum(len(ids_of(row.text)) + 1 for row in rows)
 
 
@@ -66,7 +67,8 @@ def test_the_dot_product_pairs_complementary_examples():
 
 
 def test_documents_need_little_padding(spark, data_dir):
-    sequences, tokens = queries.packed_sequences(spark, data_dir).selectExpr("count(DISTINCT sequence_id)", "sum(length)").first()
+    pieces = queries.packed_sequences(spark, data_dir)
+    sequences, tokens = pieces.selectExpr("count(DISTINCT sequence_id)", "sum(length)").first()
     assert 0.995 < tokens / (2048 * sequences) <= 1
 
 

@@ -20,10 +20,11 @@ def removed_by_counting(texts: list[str | None], window: int) -> list[set[int]]:
 @pytest.mark.parametrize("window", [1, 8, 35])
 def test_removal_matches_counting_every_window(spark, window):
     passage, original = words_of(prose(1, 120)), prose(2, 400)
+    excerpts = {n: " ".join(passage[n : n + 30 + n % 12]) for n in range(0, 90, 5)}
     texts = [
         *ODD_TEXTS,
         *(prose(seed, 10 * seed, 2, 999) for seed in range(20)),
-        *(f"{prose(100 + n, n)} {' '.join(passage[n : n + 30 + n % 12])} {prose(200 + n, n % 7)}" for n in range(0, 90, 5)),
+        *(f"{prose(100 + n, n)} {excerpt} {prose(200 + n, n % 7)}" for n, excerpt in excerpts.items()),
         *(edited(original, seed, seed) for seed in range(8)),
         *[prose(3, 50)] * 3,
         *[prose(4, 34)] * 2,

@@ -50,10 +50,12 @@ def test_the_outline_tiles_a_text_and_loses_no_token(spark, ranks_file):
 
 
 def test_fields_are_counted_within_their_joined_text(spark, ranks_file):
-    records = spark.createDataFrame([(1, "Hello", None, "big world")], "doc_id long, title string, by string, body string")
+    layout = "doc_id long, title string, by string, body string"
+    records = spark.createDataFrame([(1, "Hello", None, "big world")], layout)
     text, fields = joined_fields(["title", "by", "body"], " ")
     rows = count_section_tokens(records.withColumn("text", text), fields, ranks_file).collect()
-    assert [(row.section, row.n_tokens, row.n_crossing) for row in rows] == [("title", 1, 0), ("by", 0, 0), ("body", 2, 1)]
+    counts = [(row.section, row.n_tokens, row.n_crossing) for row in rows]
+    assert counts == [("title", 1, 0), ("by", 0, 0), ("body", 2, 1)]
 
 
 def test_a_document_without_sections_is_still_counted(spark, ranks_file):
