@@ -42,7 +42,8 @@ class Sources:
 
     def ticker_files(self) -> DataFrame:
         """The raw files of the run's tickers, as the folder holds them now."""
-        return for_tickers(csv_files.ticker_files(read_text_folder(self.tickers.sparkSession, self.folder)), self.tickers)
+        files = read_text_folder(self.tickers.sparkSession, self.folder)
+        return for_tickers(csv_files.ticker_files(files), self.tickers)
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,8 @@ def top_up_raw(lake: Lake, sources: Sources, start: date, end: date, now: dateti
     fetched = missing_bars(sources.tickers, sources.vendor, stored, start, end)
     extended = fetched.select("ticker").where("ticker != ''").distinct()
     histories = for_tickers(stored.drop("origin").unionByName(fetched, allowMissingColumns=True), extended)
-    file_count = write_text_files(csv_files.render_files(histories).withColumn("modified_at", F.lit(now)), sources.folder)
+    rewritten = csv_files.render_files(histories).withColumn("modified_at", F.lit(now))
+    file_count = write_text_files(rewritten, sources.folder)
     bar_count = lake.raw_bars.append(fetched.withColumn("origin", F.lit("fetched"))).written_rows
     if file_count:
         lake.parsed_files.replace_groups(extended, for_tickers(sources.ticker_files(), extended).select(*PARSED_FILES))
@@ -102,8 +104,8 @@ def update_files(lake: Lake, sources: Sources, start: date, end: date, now: date
         return materialize(csv_files.by_name(find_files(names, sources.folder)), "file-times")
 
     had_file = existing_files().select("ticker", F.lit(True).alias("had_file"))
-    last_fetched = lake.raw_bars.read().where("origin = 'fetched'").groupBy("ticker").agg(F.max("trade_date").alias("old"))
-    earlier = materialize(last_fetched, "earlier-fetches")
+    fetched_before = lake.raw_bars.read().where("origin = 'fetched'")
+    earlier = materialize(fetched_before.groupBy("ticker").agg(F.max("trade_date").alias("old")), "earlier-fetches")
     fetched = top_up_raw(lake, sources, start, end, now).where("origin = 'fetched'").join(earlier, "ticker", "left")
     counts = fetched.groupBy("ticker").agg(F.expr("count_if(old IS NULL OR trade_date > old) AS fetched_bars"))
 
@@ -153,8 +155,9 @@ def refresh(lake: Lake, sources: Sources, now: datetime, settings: Settings = Se
     def write_layers() -> DataFrame:
         if raw.isEmpty():
             return no_rows(lake.spark, DAILY_BARS)
-        converted, layer = convert_to_rupees(bars, sources.rates), lake.clean_bars
-        changed_days = differing(for_tickers(layer.read(), tickers), converted, "trade_date") if layer.exists() else None
+        converted, layer, changed_days = convert_to_rupees(bars, sources.rates), lake.clean_bars, None
+        if layer.exists():
+            changed_days = differing(for_tickers(layer.read(), tickers), converted, "trade_date")
         layer.replace_groups(tickers, converted, changed_days)
         cleaned = for_tickers(layer.read(), tickers).select(*DAILY_BARS, "currency")
         lake.features.replace(daily_features(cleaned, settings.indicators))

@@ -77,9 +77,10 @@ def _store_features(lake: Lake, series: DataFrame, fetched: DataFrame) -> None:
 
     rows = materialize(resume_intraday(complete_bars(raw.read(weeks)), starts.select(*key, "mark")), "indicators")
     features = rows.drop("mark").dropna(subset=INTRADAY_INDICATORS.columns)
-    week_ends = latest_by(rows.select(*key, "bar_ts", "mark", marks.period.label.alias("week")), [*key, "week"], "bar_ts")
+    by_week = rows.select(*key, "bar_ts", "mark", marks.period.label.alias("week"))
+    week_ends = latest_by(by_week, [*key, "week"], "bar_ts").drop("week")
     together(
         lake.spark,
         lambda: lake.intraday_features.replace_groups(series, features, changes),
-        lambda: marks.replace_groups(series, week_ends.drop("week"), changes),
+        lambda: marks.replace_groups(series, week_ends, changes),
     )

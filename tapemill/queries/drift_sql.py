@@ -87,7 +87,8 @@ def tests(current: str) -> str:
 def drifted_tickers(current: str) -> str:
     """One row per ticker of a dataset with a drifted feature."""
     return f"""
-    SELECT ticker, count(*)::INT AS drifted_count, string_agg(feature, ',' ORDER BY {FEATURE_ORDER}) AS drifted_features,
+    SELECT ticker, count(*)::INT AS drifted_count,
+           string_agg(feature, ',' ORDER BY {FEATURE_ORDER}) AS drifted_features,
            avg(drift_score) AS avg_drift_score, {_severity("avg_drift_score")} AS severity
     FROM ({tests(current)}) WHERE drifted GROUP BY ticker"""
 
