@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.llm.arrays import find, groups_of, slices, utf8
+from tapemill.llm.arrays import find, slices, utf8
 from tapemill.llm.storage import lookup_table
 
 UNDETERMINED = "und"
