@@ -157,8 +157,9 @@ def _pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of texts in different components that could still be similar.
 
     Only shingles that two components have can count. Ranked rarest first, the first one that a pair shares bounds
-    its overlap by how many follow in either text (Xiao et al. 2008), and nearly all fall short. Texts of the
-    component that dominates a shingle are not paired with each other, so a huge group costs no square.
+    its overlap by how many follow in either text (Xiao et al. 2008), and nearly all fall short. That bound is
+    tested on distinct sizes and reaches before any texts are paired, and those of the component that dominates a
+    shingle are never paired with each other. So neither a common template nor a huge group costs a square.
     """
     exploded = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
     holdings = store(exploded, "holdings")
@@ -176,11 +177,14 @@ def _pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
         .where(_suffices(F.col("reach"), F.col("size"), F.col("reach"), percent)),
         "openings",
     )
-    one, other = openings.where("component != dominant").alias("one"), openings.alias("other")
-    in_reach = _suffices(F.least("one.reach", "other.reach"), F.col("one.size"), F.col("other.size"), percent)
+    others = openings.selectExpr("shingle", *(f"{c} AS other_{c}" for c in ("node", "component", "size", "reach")))
+    shape = ["shingle", "other_size", "other_reach"]
     return (
-        one.join(other.hint("merge"), "shingle")
-        .where((F.col("one.component") != F.col("other.component")) & in_reach)
-        .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"))
+        openings.where("component != dominant")
+        .join(shuffled(others.select(shape).distinct()), "shingle")
+        .where(_suffices(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"), percent))
+        .join(others.hint("merge"), shape)
+        .where("component != other_component")
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
         .distinct()
     )
