@@ -4,7 +4,7 @@ A written table cuts the lineage, survives the loss of any executor, and reaches
 shuffle, the only shape in which adaptive execution splits the partition of a hot key.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,10 @@ from tapemill import files
 from tapemill.workspace import temporary_folder, temporary_scope
 
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_BROADCAST_BYTES = 8 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 
+_COMPACT = {"compression": "zstd"}
+_PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -26,13 +28,16 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
 
 def store_result(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and remove the tables that it stored on the way."""
-    return _write(temporary_folder(spark, purpose), compute)
+    return _write(temporary_folder(spark, purpose), compute, _COMPACT)
 
 
 def lookup_table(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Like ``store_result``, for the small side of a join: broadcast if it measures small, else shuffled."""
+    """Like ``store_result``, for the small side of a join: broadcast if it measures small, else shuffled.
+
+    It is written without compression, so that the size of its files also bounds its size in memory.
+    """
     path = temporary_folder(spark, purpose)
-    rows = _write(path, compute)
+    rows = _write(path, compute, _PLAIN)
     small = files.size(spark, path) <= MAX_BROADCAST_BYTES and rows.count() <= MAX_BROADCAST_ROWS
     return F.broadcast(rows) if small else shuffled(rows)
 
@@ -42,11 +47,11 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("shuffle_hash")
 
 
-def _write(path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+def _write(path: str, compute: Callable[[], DataFrame], options: Mapping[str, str]) -> DataFrame:
     with temporary_scope():
         rows = compute()
         with _releasing_shuffles(rows.sparkSession):
-            rows.write.mode("append").parquet(path, compression="zstd")
+            rows.write.mode("append").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
