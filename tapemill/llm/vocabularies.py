@@ -5,14 +5,17 @@ A vocabulary file is read where the job is submitted and travels to the tasks, s
 
 import base64
 import os
-from itertools import pairwise, repeat
+from itertools import batched, pairwise, repeat
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tapemill.llm.arrays import offsets_of, ranges, split_words
 
@@ -21,6 +24,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # How byte-level vocabularies of the GPT-2 family cut a text before merging bytes.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 
+# The letters of ASCII, Latin-1 and basic Cyrillic: normalising never changes them, and each has one lower case.
+_PLAIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, (*range(0xC0, 0x100), *range(0x400, 0x460)))))
+
 _MAX_REMEMBERED_WORDS = 750_000
 _WORDS_PER_CALL = 500
 _MAX_BACKTRACKED_SPACES = 100_000
@@ -32,45 +38,71 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 class WordEncoder:
-    """A ``tokenizers`` definition that drops white space, so that each distinct word needs encoding only once."""
+    """A ``tokenizers`` definition that lower-cases, drops white space, and parts letters from punctuation.
+
+    Each distinct word then needs encoding only once. Most are just letters and some closing punctuation; their
+    letters are lower-cased here and go straight to the merges, past the definition's costly preparation.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
+        self._merges_only = Tokenizer(self._tokenizer.model)
+        self._merges_only.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
-        probe = "Two  words,\nthree"
+        probe = f"Two  words,\nthree... {_PLAIN_LETTERS}"
         if self.encode(pa.array([probe]))[0].tolist() != self._tokenizer.encode(probe, add_special_tokens=False).ids:
-            raise ValueError("This tokenizer encodes white space, so its words cannot be encoded one by one")
+            raise ValueError("This tokenizer encodes case or white space, so its words cannot be encoded one by one")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without added special tokens, and each text's offset among them."""
+        if len(self._slots) > _MAX_REMEMBERED_WORDS:
+            self._forget()
         words, word_offsets = split_words(texts)
         distinct = words.dictionary_encode()
-        slots = self._slots_of(distinct.dictionary.to_numpy(zero_copy_only=False))[distinct.indices.to_numpy()]
-        lengths = np.diff(self._offsets)[slots]
-        return self._ids[ranges(self._offsets[slots], lengths)], offsets_of(lengths)[word_offsets]
+        slots = np.column_stack([self._slots_of(part) for part in _stems_and_endings(distinct.dictionary)])
+        ids, offsets = _gather(self._ids, self._offsets, slots.ravel())
+        ids, offsets = _gather(ids, offsets[::2], distinct.indices.to_numpy())
+        return ids, offsets[word_offsets]
 
     def _forget(self) -> None:
         self._slots: dict[str, int] = {}
         self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
-    def _slots_of(self, words: np.ndarray) -> np.ndarray:
-        if len(self._slots) > _MAX_REMEMBERED_WORDS:
-            self._forget()
+    def _slots_of(self, parts: pa.Array) -> np.ndarray:
+        distinct = parts.dictionary_encode()
+        words = distinct.dictionary.to_numpy(zero_copy_only=False)
         slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(slots < 0)
-        slots[unknown] = len(self._slots) + np.arange(len(unknown))
-        new_words = words[unknown].tolist()
-        self._slots.update(zip(new_words, slots[unknown].tolist()))
-        ids, lengths = [self._ids], [np.diff(self._offsets)]
-        for first in range(0, len(new_words), _WORDS_PER_CALL):
-            group = new_words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+        is_plain = pc.binary_length(pc.utf8_ltrim(distinct.dictionary, _PLAIN_LETTERS)).to_numpy() == 0
+        for tokenizer, chosen in ((self._merges_only, is_plain), (self._tokenizer, ~is_plain)):
+            if (unknown := chosen & (slots < 0)).any():
+                slots[unknown] = self._learn(words[unknown].tolist(), tokenizer)
+        return slots[distinct.indices.to_numpy()]
+
+    def _learn(self, words: list[str], tokenizer: Tokenizer) -> range:
+        ids, lengths, slots = [], [], range(len(self._slots), len(self._slots) + len(words))
+        for group in batched(words, _WORDS_PER_CALL):
+            encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, "<u4"))
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)))
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
+        self._slots.update(zip(words, slots))
+        self._ids = np.concatenate([self._ids, *ids])
+        self._offsets = np.append(self._offsets, self._offsets[-1] + np.concatenate(lengths).cumsum())
         return slots
 
 
+def _stems_and_endings(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """A word of plain letters and then punctuation as these two, in lower case; any other word as itself and ''."""
+    stems, endings = pc.ascii_rtrim(words, punctuation), pc.utf8_ltrim(words, _PLAIN_LETTERS)
+    is_plain = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(endings)), pc.binary_length(words))
+    return pc.if_else(is_plain, pc.utf8_lower(stems), words), pc.if_else(is_plain, endings, "")
+
+
+def _gather(ids: np.ndarray, offsets: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen runs of ids end to end, and their offsets."""
+    lengths = offsets[runs + 1] - offsets[runs]
+    return ids[ranges(offsets[runs], lengths)], offsets_of(lengths)
+
+
 class ByteEncoder:
     """A byte-level vocabulary in ``tiktoken`` rank format. Its tokens tile a text, so their sizes give their places."""
 

@@ -3,7 +3,10 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -12,6 +15,8 @@ from tapemill.llm.packing import END_ID, Capacity, Piece, fill_sequences, pack_e
 from tapemill.llm.vocabularies import WordEncoder, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
+FRAGMENTS = [*"aZsÉßÿЁжİΣ7.,!'_<| \n\x1c\xa0\u0301", "'ll", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 @pytest.fixture(scope="module")
 def tokenizer_file():
@@ -24,6 +29,11 @@ def ids_of(tokenizer_file):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer_file):
+    return WordEncoder(tokenizer_file.read_text())
+
+
 def unpacked(pieces: list, capacity: Capacity) -> dict[int, list[int]]:
     """Each example's ids, after checking that the pieces tile both the sequences and the examples."""
     used, examples = defaultdict(lambda: np.zeros(3, int)), defaultdict(list)
@@ -72,6 +82,13 @@ def test_documents_need_little_padding(spark, data_dir):
     assert 0.995 < tokens / (2048 * sequences) <= 1
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=12).map("".join), min_size=1))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, texts):
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
+
+
 def test_a_tokenizer_that_encodes_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
         WordEncoder(vocabulary_file("byte_bpe_50k.json").read_text())
