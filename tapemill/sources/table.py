@@ -23,7 +23,7 @@ Change = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Version:
-    """The folders of a table after one change, the rows that the change wrote, and the stream batch that made it."""
+    """The folders of a table after one change, the rows that the change wrote, and the last stream batch added."""
 
     number: int
     schema: Schema | None
@@ -122,7 +122,8 @@ class Table:
         else:
             written = [aside.path] if row_count else []
         kept = sorted(set(base.folders).difference(folders))
-        version = Version(number, dict(typed.dtypes), [*kept, *written], row_count, batch_id)
+        last_batch = base.batch_id if batch_id is None else batch_id
+        version = Version(number, dict(typed.dtypes), [*kept, *written], row_count, last_batch)
         self._switch(version)
         self._expire_all_but(base, version)
         return version

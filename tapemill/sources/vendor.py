@@ -10,11 +10,12 @@ from typing import Protocol
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.columns import BAR_VALUES, DAILY_KEY, INTRADAY_KEY
 from tapemill.operators.bars import newest_daily_bars, newest_intraday_bars, timed_intraday_bars, with_finite_prices
+from tapemill.operators.keyed import top_per_group
 from tapemill.operators.layouts import COLUMN_ALIASES
 from tapemill.schemas import DAILY_BARS, ddl
 from tapemill.sources.inputs import no_rows
@@ -90,11 +91,12 @@ class FeedVendor:
         return newest_daily_bars(self.daily).join(ranges, in_range, "left_semi").drop("arrival_id")
 
     def intraday_bars(self, tickers: DataFrame, interval: str, period_days: int) -> DataFrame:
-        """A session is any date on which the ticker has a bar of this interval."""
+        """A session is any date on which the ticker has a bar of this interval. Dates are ranked, not bars."""
         timed = timed_intraday_bars(self.intraday.where(F.col("bar_interval") == interval))
-        bars = newest_intraday_bars(timed).join(tickers.select("ticker"), "ticker", "left_semi")
-        session = F.dense_rank().over(Window.partitionBy("ticker").orderBy(F.desc(F.to_date("bar_ts"))))
-        return bars.withColumn("session", session).where(F.col("session") <= period_days).drop("session")
+        dated = timed.withColumn("session", F.to_date("bar_ts"))
+        sessions = dated.select("ticker", "session").distinct().join(tickers.select("ticker"), "ticker", "left_semi")
+        latest = top_per_group(sessions, ["ticker"], [F.desc("session")], period_days)
+        return newest_intraday_bars(dated).join(latest, ["ticker", "session"], "left_semi").drop("session")
 
 
 @dataclass(frozen=True)

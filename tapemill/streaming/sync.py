@@ -59,7 +59,7 @@ class StreamingSync:
         The same rows alert, notify and request retraining only once.
         """
         streamed = self.lake.streamed_features
-        name = f"streamed-{streamed.version().number}"
+        name = f"batch-{streamed.version().batch_id}"
         return monitor_and_respond(self.lake, self.baseline, streamed.read(), self.clock(), self.settings, name)[0]
 
     def _winning_ids(self, batch: DataFrame, periods: Collection[str] | None) -> DataFrame:
