@@ -27,16 +27,19 @@ MIN_SIMILARITY = 0.9
 
 # Words whose presence or absence does not change a license, and words whose presence or absence does.
 FILLERS = frozenset({"a", "an", "of", "terms", "the", "v", "version"})
-NEGATIONS = frozenset({"neither", "never", "no", "non", "nor", "not"})
-QUALIFIERS = NEGATIONS | {"affero", "commercial", "lesser", "nc", "nd", "noncommercial", "only", "sa"}
+QUALIFIERS = frozenset("affero commercial lesser nc nd neither never no non noncommercial nor not only sa".split())
+
+DENIAL = re.compile(r"\b(?:not|never|neither|nor|no\s+longer)\b[^.!?]*\Z", re.IGNORECASE)
 
 _BLOCK_MARGIN_CHARS = 250
-_NEGATION_REACH_WORDS = 3
+_DENIAL_REACH_WORDS = 3
 _MAX_STRAY_GAP_WORDS = 4
-_COMPRESSION_LEVEL = 6
 _RIVALS_COMPARED_AT_ONCE = 6
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 
+# Negative levels leave unmatched bytes uncoded. Entropy coding would blur the few bytes that a short template saves.
+_COMPRESSION_LEVEL = -1
+
 _NOTICE_TYPE = pa.struct(
     {
         "start": pa.int64(),
@@ -72,7 +75,7 @@ def scan_licenses(
 
     Candidate blocks surround the matches of the pattern ``cues``. Case, punctuation, line breaks and comment
     markers are ignored. A template is confirmed if ``min_similarity`` of its wording is there, no qualifier or
-    number of the template differs, and no negation stands just before it. Of overlapping notices the longest
+    number of the template differs, and no denial stands just before it. Of overlapping notices the longest
     stays; a tie goes to the closer wording, then to the identifier. Null and empty texts have no notices.
     """
 
@@ -168,7 +171,7 @@ class _Scanner:
         added = [words[position] for position in range(first, end) if position not in in_block]
         similarity = 1 - _weight(missing + added) / _weight(wording)
         altered = QUALIFIERS.intersection(missing + added) or any(word[0].isdigit() for word in missing)
-        denied = template.form == "statement" and NEGATIONS.intersection(_lead_in(block, first))
+        denied = template.form == "statement" and _is_denied(block, first)
         if similarity < self.min_similarity or altered or denied:
             return None
         span = block[first].start(), block[end - 1].end()
@@ -187,10 +190,10 @@ def _precedence(notice: Notice) -> tuple:
     return notice.start - notice.end, -notice.similarity, notice.license, notice.start
 
 
-def _lead_in(block: list[re.Match], first: int) -> list[str]:
-    """The few words before a block's word number ``first`` that belong to the same sentence."""
-    before = block[first].string[block[max(first - _NEGATION_REACH_WORDS, 0)].start() : block[first].start()]
-    return _spelled(list(_WORD.finditer(re.split(r"[.!?]", before)[-1])))
+def _is_denied(block: list[re.Match], first: int) -> bool:
+    """Whether a denial stands among the few words before a block's word number ``first``, in the same sentence."""
+    lead_in = block[max(first - _DENIAL_REACH_WORDS, 0)].start()
+    return bool(DENIAL.search(block[first].string, lead_in, block[first].start()))
 
 
 def _shared_runs(wording: list[str], words: list[str]) -> list[Match]:

@@ -24,6 +24,11 @@ def test_every_template_is_found_as_a_comment_amid_prose(spark):
     ]
 
 
+def test_a_short_statement_is_found_however_much_prose_precedes_it(spark):
+    found = notices(spark, [f"{prose(n, n % 60)} Released under the MIT License." for n in range(600)])
+    assert [[notice.license for notice in row] for row in found] == [["MIT"]] * 600
+
+
 def test_differences_in_wording_are_reported_with_their_place(spark):
     text = "😀 " + MIT_TEXT.replace("free of charge", "gladly").replace("merge, ", "") + " The end."
     [[notice]] = notices(spark, [text])
