@@ -40,13 +40,19 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
     return index, sorted_keys[index] == keys
 
 
-def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct non-negative label, ascending, with the positions that hold it, ascending."""
-    if not len(labels):
-        return
-    order = np.argsort(labels.astype(np.min_scalar_type(labels.max())), kind="stable")
-    for members in np.split(order, np.flatnonzero(np.diff(labels[order])) + 1):
-        yield int(labels[members[0]]), members
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of non-negative keys, and each key's index among them.
+
+    Where a key and its position fit one long, a plain sort does this several times faster than ``np.unique``.
+    """
+    position_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + position_bits > 63:
+        return np.unique(keys, return_inverse=True)
+    placed = np.sort(keys << position_bits | np.arange(len(keys)))
+    ordered, index = placed >> position_bits, np.empty(len(keys), np.int64)
+    is_first = np.diff(ordered, prepend=-1) > 0
+    index[placed & ((1 << position_bits) - 1)] = is_first.cumsum() - 1
+    return ordered[is_first], index
 
 
 def utf8(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

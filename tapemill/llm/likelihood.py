@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.llm.arrays import chain, groups_of, hash_words, offsets_of, ranges, slices, split_words
+from tapemill.llm import parcels
+from tapemill.llm.arrays import chain, distinct, hash_words, offsets_of, ranges, slices, split_words
 from tapemill.llm.automaton import BOUNDARY, BackoffAutomaton, Ngrams, Smoothing
 from tapemill.llm.expressions import or_empty
 from tapemill.llm.storage import store, store_result
@@ -25,7 +26,9 @@ ORDER = 3
 BLOCK_BYTES = 4 << 20
 SHARD_NGRAMS = 1_000_000
 
-_BLOCKS = "doc_ids array<long>, trains array<boolean>, tokens binary, vocabulary binary, train_tokens long"
+_BLOCKS = "doc_ids array<long>, trains array<boolean>, tokens binary, vocabulary binary, size long, train_tokens long"
+_REQUESTS = "shard long, block long, ngrams binary, counts binary"
+_ANSWERS = "shard long, block long, counts binary, types long"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -41,29 +44,28 @@ def score_texts(docs: DataFrame, train: Column, order: int = ORDER, smoothing: S
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"), train.eqNullSafe(True).alias("train"))
+    trains = train.eqNullSafe(True).alias("train")
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"), trains)
     scores = store_result(docs.sparkSession, "scores", lambda: _scores(texts, order, smoothing))
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
 def _scores(texts: DataFrame, order: int, smoothing: Smoothing) -> DataFrame:
     blocks = store(texts.mapInArrow(_encode, _BLOCKS).withColumn("block", F.monotonically_increasing_id()), "blocks")
-    n_train, n_blocks = blocks.agg(F.coalesce(F.sum("train_tokens"), F.lit(0)), F.count("*")).first()
-    most_tokens = n_blocks * BLOCK_BYTES // 2
-    n_shards = max(most_tokens // SHARD_NGRAMS, 1)
+    n_tokens, n_train = blocks.agg(F.sum("size"), F.sum("train_tokens")).fillna(0).first()
+    n_shards = max(n_tokens // SHARD_NGRAMS, texts.sparkSession.sparkContext.defaultParallelism)
 
     # One order at a time, so that only one order's requests are on disk at once.
     answers = [store(_corpus_counts(blocks, depth, n_shards), "ngram-counts") for depth in range(order)]
-    n_types = answers[0].agg(F.coalesce(F.sum("types"), F.lit(0))).first()[0]
+    n_types = answers[0].agg(F.sum("types")).first()[0] or 0
 
     def score(block_row: pa.Table, block_answers: pa.Table) -> pa.Table:
         block = _Block(block_row.to_pylist()[0])
         orders, counts = [], []
         for depth, (ngrams, hashes, _) in zip(range(order), block.ngrams()):
-            parcels = block_answers.filter(pc.field("depth") == depth).sort_by("shard")["counts"].to_pylist()
-            totals = np.zeros(len(hashes), np.int64)
-            for (_, asked), parcel in zip(groups_of(hashes % np.uint64(n_shards)), parcels, strict=True):
-                totals[asked] = _unpack(parcel)
+            answered = block_answers.filter(pc.equal(block_answers["depth"], depth)).sort_by("shard")
+            totals = np.empty(len(hashes), np.int64)
+            totals[parcels.route(hashes % n_shards).order] = parcels.unpack_counts(answered["counts"])
             orders.append(ngrams)
             counts.append(totals)
         unigram = smoothing.unigram(counts[0], n_train, n_types)
@@ -96,6 +98,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "trains": pa.ListArray.from_arrays([0, len(batch)], batch["train"]),
                 "tokens": [tokens.astype(np.int32).tobytes()],
                 "vocabulary": [np.insert(hash_words(encoded.dictionary), BOUNDARY, 1).tobytes()],
+                "size": [len(tokens)],
                 "train_tokens": [(np.diff(offsets) + 1)[trains].sum()],
             }
         )
@@ -124,7 +127,7 @@ class _Block:
         while True:
             # The first token's predecessor is the block's last one, which is a boundary like any text's.
             ends = np.flatnonzero(tokens_before >= 0)
-            keys, index = np.unique(ending_at[ends - 1] * size + self.tokens[ends], return_inverse=True)
+            keys, index = distinct(ending_at[ends - 1] * size + self.tokens[ends])
             ngrams = Ngrams(*np.divmod(keys, size), suffix=np.empty(len(keys), np.int64))
             ngrams.suffix[index] = ending_at[ends]
             hashes = chain(hashes[ngrams.history], self._vocabulary[ngrams.token])
@@ -136,37 +139,24 @@ class _Block:
 
 def _corpus_counts(blocks: DataFrame, depth: int, n_shards: int) -> DataFrame:
     """Per block and shard, the corpus counts of the n-grams with ``depth`` tokens of history, in the order asked."""
-    return (
-        blocks.mapInArrow(partial(_ask, depth=depth, n_shards=n_shards), "shard long, block long, ngrams binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(_answer, "shard long, block long, counts binary, types long")
-        .withColumn("depth", F.lit(depth))
-    )
+    requests = blocks.mapInArrow(partial(_ask, depth=depth, n_shards=n_shards), _REQUESTS)
+    return requests.groupBy("shard").applyInArrow(_answer, _ANSWERS).withColumn("depth", F.lit(depth))
 
 
 def _ask(batches: Iterator[pa.RecordBatch], depth: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     for row in (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch))):
         _, hashes, counts = next(islice(_Block(row).ngrams(), depth, None))
-        shards = groups_of(hashes % np.uint64(n_shards))
-        if parcels := [(shard, row["block"], hashes[at].tobytes(), _pack(counts[at])) for shard, at in shards]:
-            yield pa.record_batch(list(zip(*parcels)), ["shard", "block", "ngrams", "counts"])
+        order, shards, bounds = parcels.route(hashes % n_shards)
+        packed = parcels.pack(hashes[order], bounds), parcels.pack_counts(counts[order], bounds)
+        block = np.full(len(shards), row["block"])
+        yield pa.record_batch([shards, block, *packed], ["shard", "block", "ngrams", "counts"])
 
 
 def _answer(shard: pa.Table) -> pa.Table:
-    """The totals for each parcel. The first row also tells how many of the shard's n-grams occur in training."""
-    counts = [_unpack(parcel) for parcel in shard["counts"].to_pylist()]
-    _, index = np.unique(np.frombuffer(b"".join(shard["ngrams"].to_pylist()), np.uint64), return_inverse=True)
-    totals = np.bincount(index, np.concatenate(counts)).astype(np.int64)
-    parcels = np.split(totals[index], offsets_of(list(map(len, counts)))[1:-1])
-    types = [np.count_nonzero(totals)] + [0] * (len(parcels) - 1)
-    return pa.table({"shard": shard["shard"], "block": shard["block"], "counts": map(_pack, parcels), "types": types})
-
-
-def _pack(counts: np.ndarray) -> bytes:
-    """Counts in the narrowest unsigned type that holds them, after a byte that tells its width."""
-    narrow = counts.astype(np.min_scalar_type(counts.max()))
-    return bytes([narrow.itemsize]) + narrow.tobytes()
-
-
-def _unpack(parcel: bytes) -> np.ndarray:
-    return np.frombuffer(parcel, f"u{parcel[0]}", offset=1)
+    """The totals for each request. The first row also tells how many of the shard's n-grams occur in training."""
+    ngrams, bounds = parcels.unpack(shard["ngrams"], np.uint64)
+    _, index = np.unique(ngrams, return_inverse=True)
+    totals = np.bincount(index, parcels.unpack_counts(shard["counts"])).astype(np.int64)
+    counts, types = parcels.pack_counts(totals[index], bounds), np.zeros(len(shard), np.int64)
+    types[0] = np.count_nonzero(totals)
+    return pa.table({"shard": shard["shard"], "block": shard["block"], "counts": counts, "types": types})
