@@ -21,8 +21,9 @@ from tapemill.queries.common import (
     served,
     snapshot,
 )
+from tapemill.schemas import DAILY_BARS
 from tapemill.settings import HISTORY_START, Indicators, Settings
-from tapemill.sources.inputs import read_input
+from tapemill.sources.inputs import no_rows, read_input
 from tapemill.sources.lake import Lake
 from tapemill.sources.vendor import FeedVendor
 from tapemill.workspace import materialize, scratch_folder
@@ -70,7 +71,7 @@ def daily_features_refresh(spark: SparkSession, data_dir: str, *, settings: Sett
     lake, sources = Lake.scratch(spark), daily_sources(spark, data_dir)
     if daily.refresh(lake, sources, NOW, settings).success:
         return lake.features.read()
-    return features.rupee_features(complete_bars(lake.raw_bars.read()), sources.rates, settings.indicators)
+    return features.rupee_features(no_rows(spark, DAILY_BARS), sources.rates, settings.indicators)
 
 
 def daily_features_restate(

@@ -3,10 +3,13 @@
 import importlib
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapemill.queries import drift, drift_sql, retraining, retraining_sql
 from tapemill.queries.index import all_queries
+from tapemill.schemas import INPUT_TABLES
+from tests.builders import arrow_table
 from tests.compare import assert_same, run_sql
 
 QUERIES = all_queries()
@@ -39,6 +42,13 @@ def test_appended_rows_match_and_have_unused_ids(spark, data_dir, query, sql, id
     assert None not in ids and len(set(ids)) == len(ids)
 
 
+def test_a_refresh_of_empty_tables_has_the_usual_columns(spark, tmp_path):
+    for table, schema in INPUT_TABLES.items():
+        pq.write_table(arrow_table(schema, []), tmp_path / f"{table}.parquet")
+    name = "daily_features_refresh"
+    assert_same(QUERIES[name](spark, str(tmp_path)), run_sql(EXPECTED[name], str(tmp_path)))
+
+
 def test_requests_match_and_repeat_their_row_in_the_payload(spark, data_dir):
     requests = retraining.retrain_requests(spark, data_dir).toArrow()
     assert_same(requests.drop_columns("payload"), run_sql(retraining_sql.REQUESTS_WITHOUT_PAYLOADS, data_dir))
