@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tapemill.llm import queries
 from tapemill.llm.packing import END_ID, Capacity, Piece, fill_sequences, pack_examples
+from tapemill.llm.sequences import PAD_ID, training_sequences
 from tapemill.llm.vocabularies import WordEncoder, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -70,6 +71,25 @@ def test_only_responses_count_against_the_loss_limit(spark, data_dir, tokenizer_
     assert sum(piece.loss_tokens for piece in pieces) == sum(len(ids_of(row.text)) + 1 for row in rows)
 
 
+def test_training_rows_are_padded_and_mask_prompts_and_padding(spark, tokenizer_file, ids_of):
+    texts, question = [*ODD_TEXTS, *(prose(seed, 3 * seed) for seed in range(40))], prose(99, 4)
+    rows = training_sequences(documents(spark, texts), tokenizer_file, Capacity(128, 4, 100), F.lit(question)).collect()
+    segments, examples = [], defaultdict(list)
+    for row in rows:
+        tokens = np.column_stack((row.input_ids, row.loss_mask))
+        *parts, padding = np.split(tokens, np.cumsum(row.segment_lengths))
+        assert len(tokens) == 128 and len(parts) <= 4 and sum(row.loss_mask) <= 100 and (padding == (PAD_ID, 0)).all()
+        segments += zip(row.doc_ids, row.starts, (part.tolist() for part in parts), strict=True)
+    for doc_id, _, tokens in sorted(segments):
+        examples[doc_id] += tokens
+    asked = [[token, 0] for token in ids_of(question)]
+    assert examples == {n: asked + [[token, 1] for token in (*ids_of(text), END_ID)] for n, text in enumerate(texts)}
+
+
+def test_no_examples_give_no_training_rows(spark, tokenizer_file):
+    assert training_sequences(documents(spark, []), tokenizer_file).collect() == []
+
+
 def test_the_dot_product_pairs_complementary_examples():
     mostly_loss, mostly_prompt = (Piece(kind, 50, 0, prompt, np.zeros(50)) for kind, prompt in enumerate((5, 45)))
     sequences = fill_sequences([mostly_prompt] * 4 + [mostly_loss] * 4, Capacity(100, 8, 50), 8, None)
