@@ -1,15 +1,20 @@
-"""An exact Jaccard self-join of word shingles on PartEnum signatures, reduced to groups of near-duplicates.
+"""An exact Jaccard self-join of word shingles on PartEnum signatures: its links, or the groups that they form.
 
 Any two similar texts meet in the bucket of some signature, but a bucket may hold millions of texts, so its pairs
-are never listed. Each text is compared with the most central members of its buckets, which connects nearly every
-group in linear work. Only buckets that still straddle groups are searched further, and only across groups.
+are never listed. For groups, each text is compared with the most central members of its buckets, which connects
+nearly all in linear work. Only buckets that still straddle groups are searched further, and only across groups.
 """
 
+from itertools import count
+from math import inf
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.llm.components import connected_components, followed_by, relabelled
 from tapemill.llm.expressions import fingerprint, or_empty, unwrapped, wrapped
+from tapemill.llm.overlaps import find_openings, pairing_cost, plausible_pairs, probing_pairs, similar
 from tapemill.llm.partenum import BAND_SHIFT, BANDS, PartEnum
 from tapemill.llm.shingles import as_sets, shared_signatures, with_set_sizes
 from tapemill.llm.storage import shuffled, store, store_result
@@ -18,6 +23,50 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 
 _LEADERS_TRIED_FIRST = 2
+_CHEAP_PAIRS_PER_OPENING = 50
+
+
+class JaccardJoin(NamedTuple):
+    """The similar pairs of a corpus. Rows with equal text form one class, so copies are never paired."""
+
+    links: DataFrame
+    """Each similar pair of classes once: ``left_key`` below ``right_key``, ``n_shared`` and ``n_union``."""
+    members: DataFrame
+    """Per input row: ``doc_id``, its class ``text_key``, ``n_shingles`` and ``n_links``, the other rows like it."""
+
+
+def jaccard_join(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> JaccardJoin:
+    """Every link that ``near_duplicate_groups`` describes, for audits and for rules other than reachability.
+
+    Different texts that are all alike have a square number of links, so prefer the groups where they suffice.
+    Copies and repeated rows count among each other's ``n_links``, unless their text is null or has no words.
+    """
+    spark, texts = docs.sparkSession, _distinct_texts(docs, width)
+
+    def verified_links() -> DataFrame:
+        _, sets = _candidates(texts, width, percent)
+        unconnected = sets.withColumn("component", F.col("node"))
+        openings = store_result(spark, "openings", lambda: find_openings(unconnected, percent))
+        keys = texts.select("node", "text_key")
+        return (
+            similar(plausible_pairs(openings, percent), sets, percent)
+            .join(shuffled(keys.toDF("a", "one")), "a")
+            .join(shuffled(keys.toDF("b", "other")), "b")
+            .selectExpr("least(one, other) AS left_key", "greatest(one, other) AS right_key", "n_shared", "n_union")
+        )
+
+    links = store_result(spark, "text-links", verified_links)
+    partners = (
+        links.selectExpr("stack(2, left_key, right_key, right_key, left_key) AS (text_key, partner)")
+        .join(shuffled(texts.selectExpr("text_key AS partner", "copies")), "partner")
+        .groupBy("text_key")
+        .agg(F.sum("copies").alias("partners"))
+    )
+    classes = texts.join(shuffled(partners), "text_key", "left").selectExpr(
+        "text_key", "n_shingles", "IF(n_shingles > 0, copies - 1 + coalesce(partners, 0), 0) AS n_links"
+    )
+    members = _with_text_facts(docs, store(classes, "text-classes"))
+    return JaccardJoin(links, members.select("doc_id", "text_key", "n_shingles", "n_links"))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -30,15 +79,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     """
     texts = store_result(docs.sparkSession, "text-groups", lambda: _grouped_texts(docs, width, percent))
     linkable = F.col("n_shingles") > 0
-    return (
-        docs.select("doc_id", fingerprint(F.col("text")).alias("text_key"))
-        .join(shuffled(texts), "text_key")
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.when(linkable, F.col("keeper.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
-            F.when(linkable, F.col("component_size")).otherwise(1).alias("component_size"),
-        )
+    return _with_text_facts(docs, texts).select(
+        "doc_id",
+        "n_shingles",
+        F.when(linkable, F.col("keeper.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(linkable, F.col("component_size")).otherwise(1).alias("component_size"),
     )
 
 
@@ -61,14 +106,23 @@ def _row_key(doc_id: Column, text_key: Column) -> Column:
     return F.concat(text_key, or_empty(doc_id.cast("string")).cast("binary"))
 
 
-def _grouped_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per distinct text: ``n_shingles``, and the size and ``keeper`` of its component. Copies are one node."""
+def _with_text_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
+    return docs.select("doc_id", fingerprint(F.col("text")).alias("text_key")).join(shuffled(facts), "text_key")
+
+
+def _distinct_texts(docs: DataFrame, width: int) -> DataFrame:
+    """One ``node`` per distinct text, with its smallest ``doc_id``, its ``copies`` and ``n_shingles``."""
     distinct = (
         docs.groupBy(fingerprint(F.col("text")).alias("text_key"))
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first(or_empty("text")).alias("text"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    texts = store(with_set_sizes(distinct, width), "distinct-texts")
+    return store(with_set_sizes(distinct, width), "distinct-texts")
+
+
+def _grouped_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per distinct text: ``n_shingles``, and the size and ``keeper`` of its component."""
+    texts = _distinct_texts(docs, width)
     members = (
         texts.drop("text")
         .join(shuffled(_components(texts, width, percent)), "node", "left")
@@ -83,21 +137,44 @@ def _grouped_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return grouped.select("text_key", "n_shingles", "keeper", "component_size")
 
 
-def _components(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(node, component)`` for every text that shares a bucket with another."""
+def _candidates(texts: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The texts that share a bucket with another: whom they follow, and their shingle sets."""
     spark, scheme = texts.sparkSession, PartEnum(percent)
     followers = store_result(spark, "followers", lambda: _followers(shared_signatures(texts, width, scheme), scheme))
-    sets = store(as_sets(texts.join(shuffled(followers.select("node").distinct()), "node"), width), "sets")
+    return followers, store(as_sets(texts.join(shuffled(followers.select("node").distinct()), "node"), width), "sets")
 
+
+def _components(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(node, component)`` for every text that shares a bucket with another."""
+    followers, sets = _candidates(texts, width, percent)
     closest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("buckets"), "leader"))
     likely = followers.where("node != leader").withColumn("rank", closest).where(F.col("rank") <= _LEADERS_TRIED_FIRST)
     singletons = sets.select("node", F.col("node").alias("component"))
-    first_links = _similar(likely.selectExpr("node AS a", "leader AS b"), sets, percent)
+    first_links = similar(likely.selectExpr("node AS a", "leader AS b"), sets, percent)
     labels = store(followed_by(singletons, connected_components(first_links)), "labels")
+    return _completed(labels, followers, sets, percent)
+
+
+def _completed(labels: DataFrame, followers: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The labels after all remaining links between their components.
 
-    undecided = _in_straddling_buckets(followers, labels)
-    further_links = _similar(_pairs_across_groups(sets.join(shuffled(undecided), "node"), percent), sets, percent)
-    return followed_by(labels, connected_components(relabelled(further_links, labels)))
+    Two large groups need just one link, so while many pairs are plausible, a few partners per text are probed
+    instead, for as long as that halves them. The last pass always verifies every pair that is left.
+    """
+
+    def undecided_openings() -> DataFrame:
+        return find_openings(sets.join(shuffled(_in_straddling_buckets(followers, labels)), "node"), percent)
+
+    pairs_before = inf
+    for seed in count():
+        openings = store_result(sets.sparkSession, "openings", undecided_openings)
+        n_openings, n_pairs = pairing_cost(openings, percent)
+        probing = _CHEAP_PAIRS_PER_OPENING * n_openings < n_pairs <= pairs_before / 2
+        pairs = probing_pairs(openings, percent, seed) if probing else plausible_pairs(openings, percent)
+        merged = followed_by(labels, connected_components(relabelled(similar(pairs, sets, percent), labels)))
+        if not probing:
+            return merged
+        labels, pairs_before = store(merged, "labels"), n_pairs
 
 
 def _followers(signatures: DataFrame, scheme: PartEnum) -> DataFrame:
@@ -131,60 +208,9 @@ def _followers(signatures: DataFrame, scheme: PartEnum) -> DataFrame:
     return led.groupBy("node", "leader").agg(F.count("*").alias("buckets"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets reach the threshold."""
-    return (
-        pairs.join(sets.toDF("a", "of_a").hint("merge"), "a")
-        .join(sets.toDF("b", "of_b").hint("merge"), "b")
-        .where(_suffices(F.size(F.array_intersect("of_a", "of_b")), F.size("of_a"), F.size("of_b"), percent))
-        .select("a", "b")
-    )
-
-
-def _suffices(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
-    return (100 + percent) * overlap.cast("long") >= percent * (size.cast("long") + other_size)
-
-
 def _in_straddling_buckets(followers: DataFrame, labels: DataFrame) -> DataFrame:
     """``(node, component)`` for the followers of any leader whose followers are not yet all connected."""
     labelled = store(followers.join(shuffled(labels), "node"), "labelled-followers")
     straddling = labelled.groupBy("leader").agg(F.expr("min(component) != max(component) AS split")).where("split")
     undecided = labelled.join(shuffled(store(straddling, "straddling")), "leader", "left_semi")
     return store(undecided.select("node", "component").distinct(), "undecided")
-
-
-def _pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of texts in different components that could still be similar.
-
-    Only shingles that two components have can count. Ranked rarest first, the first one that a pair shares bounds
-    its overlap by how many follow in either text (Xiao et al. 2008), and nearly all fall short. That bound is
-    tested on distinct sizes and reaches before any texts are paired, and those of the component that dominates a
-    shingle are never paired with each other. So neither a common template nor a huge group costs a square.
-    """
-    exploded = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
-    holdings = store(exploded, "holdings")
-    contested = (
-        holdings.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(F.sum("count").alias("holders"), F.max_by("component", "count").alias("dominant"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    openings = store(
-        holdings.join(shuffled(store(contested, "contested-shingles")), "shingle")
-        .withColumn("reach", F.row_number().over(commonest_first))
-        .where(_suffices(F.col("reach"), F.col("size"), F.col("reach"), percent)),
-        "openings",
-    )
-    others = openings.selectExpr("shingle", *(f"{c} AS other_{c}" for c in ("node", "component", "size", "reach")))
-    shape = ["shingle", "other_size", "other_reach"]
-    return (
-        openings.where("component != dominant")
-        .join(shuffled(others.select(shape).distinct()), "shingle")
-        .where(_suffices(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"), percent))
-        .join(others.hint("merge"), shape)
-        .where("component != other_component")
-        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
-        .distinct()
-    )

@@ -8,10 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tapemill.llm import near_duplicates
 from tapemill.llm.components import connected_components
-from tapemill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tapemill.llm.near_duplicates import drop_near_duplicates, jaccard_join, near_duplicate_groups
+from tapemill.llm.overlaps import similar
 from tapemill.llm.partenum import PartEnum
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, windows_of, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, windows_of, with_clashing_columns, words_of
 
 
 def shingles_of(text: str | None, width: int) -> set:
@@ -62,6 +64,40 @@ def test_components_match_comparing_all_pairs(spark, width, percent):
     assert [(row.component_id, row.component_size) for row in found] == [(one, expected.count(one)) for one in expected]
 
 
+def test_large_groups_that_their_leaders_miss_are_connected_without_listing_their_pairs(spark, monkeypatch):
+    verified = []
+
+    def counting(pairs, sets, percent):
+        verified.append(pairs.count())
+        return similar(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "_LEADERS_TRIED_FIRST", 0)
+    monkeypatch.setattr(near_duplicates, "similar", counting)
+    texts = [f"{prose(group, 60)} copy{n}" for group in range(2) for n in range(400)]
+    found = by_id(near_duplicate_groups(documents(spark, texts)))
+    assert [row.component_id for row in found] == [0] * 400 + [400] * 400
+    assert sum(verified) <= 5 * len(texts)
+
+
+def test_the_join_loses_no_link_between_different_texts(spark):
+    original, stock = prose(1, 150), prose(2, 100)
+    near_copies = [edited(original, seed, 1 + seed % 8) for seed in range(40)]
+    texts = [*ODD_TEXTS * 2, *[original] * 3, *near_copies, *(f"{stock} {prose(10 + n, 10 + n)}" for n in range(20))]
+    sets = {text or "": shingles_of(text, 5) for text in texts}
+
+    def linked(x: set, y: set) -> bool:
+        return bool(x) and 100 * len(x & y) >= 75 * len(x | y)
+
+    links, members = jaccard_join(with_clashing_columns(documents(spark, texts)))
+    members = by_id(members)
+    text_of = {bytes(row.text_key): text or "" for row, text in zip(members, texts, strict=True)}
+    found = [(*sorted(text_of[bytes(key)] for key in row[:2]), *row[2:]) for row in links.collect()]
+    pairs = combinations(sorted(sets.items()), 2)
+    assert sorted(found) == [(a, b, len(x & y), len(x | y)) for (a, x), (b, y) in pairs if linked(x, y)]
+    by_row = [sets[text or ""] for text in texts]
+    assert [row.n_links for row in members] == [sum(linked(x, y) for y in by_row) - bool(x) for x in by_row]
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = prose(1, 200), prose(2, 200), prose(3, 200)
     kept = [(1, ""), (2, ""), (3, None), (5, edited(first, 0, 1)), (5, second), (None, third)]

@@ -11,7 +11,7 @@ from tapemill.llm.decontamination import benchmark_overlap
 from tapemill.llm.language import fit_languages, identify_languages
 from tapemill.llm.licenses import scan_licenses
 from tapemill.llm.likelihood import score_texts
-from tapemill.llm.near_duplicates import near_duplicate_groups
+from tapemill.llm.near_duplicates import jaccard_join, near_duplicate_groups
 from tapemill.llm.quality import assess_quality
 from tapemill.llm.repeats import remove_repeats
 from tapemill.llm.token_counts import count_section_tokens, outline
@@ -42,6 +42,7 @@ OPERATORS = {
     "token counts": (section_counts, "section n_tokens doc_tokens"),
     "repeats": (remove_repeats, "text n_removed"),
     "near duplicates": (near_duplicate_groups, "n_shingles component_size"),
+    "jaccard join": (lambda docs: jaccard_join(docs).members, "n_shingles n_links"),
     "quality": (assess_quality, "n_words kept clean_text"),
     "likelihood": (lambda docs: score_texts(docs, F.lit(True)), "n_tokens n_known score"),
 }
