@@ -172,11 +172,15 @@ def render_files(bars: DataFrame, suffix: str = RAW_SUFFIX) -> DataFrame:
     A ticker without any adjusted close gets no such column, whose empty cells would make its lines incomplete.
     """
     values = [name for name in bars.columns if name not in (*DAILY_KEY, "adj_close")]
-    text = _csv_text("trade_date", values, F.lit(True))
-    if "adj_close" in bars.columns:
-        adjusted = _csv_text("trade_date", [*values, "adj_close"], F.lit(True))
-        text = F.when(F.count("adj_close") > 0, adjusted).otherwise(text)
-    return bars.groupBy(F.concat("ticker", F.lit(suffix)).alias("file_name")).agg(text.alias("csv_text"))
+    adj_close = (F.col("adj_close") if "adj_close" in bars.columns else F.lit(None)).cast("string")
+    lines = _lines("trade_date", values, F.lit(True), F.coalesce(adj_close, F.lit("")).alias("adj_close"))
+    files = bars.groupBy(F.concat("ticker", F.lit(suffix)).alias("file_name")).agg(
+        lines.alias("lines"), F.bool_or(adj_close.isNotNull()).alias("is_adjusted")
+    )
+    extended = F.transform("lines", lambda line: F.concat_ws(",", line["text"], line["adj_close"]))
+    adjusted = F.when(F.col("is_adjusted"), _csv_text("Date", [*values, "adj_close"], extended))
+    text = adjusted.otherwise(_csv_text("Date", values, F.col("lines.text")))
+    return files.select("file_name", text.alias("csv_text"))
 
 
 def render_weeks(bars: DataFrame, suffix: str, listed: Column) -> DataFrame:
@@ -187,12 +191,16 @@ def render_weeks(bars: DataFrame, suffix: str, listed: Column) -> DataFrame:
     monday = F.trunc(F.to_date("bar_ts"), "week").cast("string")
     name = F.concat(F.concat_ws("_", monday, *INTRADAY_SERIES), F.lit(suffix))
     values = [column for column in bars.columns if column not in INTRADAY_KEY]
-    return bars.groupBy(name.alias("file_name")).agg(_csv_text("bar_ts", values, listed).alias("csv_text"))
+    text = _csv_text("Datetime", values, _lines("bar_ts", values, listed)["text"])
+    return bars.groupBy(name.alias("file_name")).agg(text.alias("csv_text"))
 
 
-def _csv_text(time: str, values: Sequence[str], listed: Column) -> Column:
-    """An aggregate: a header and the group's lines, oldest first, with every number at full precision."""
-    header = ",".join(["Date" if time == "trade_date" else "Datetime", *(HEADER_NAMES.get(v, v) for v in values)])
+def _lines(time: str, values: Sequence[str], listed: Column, *extras: Column) -> Column:
+    """An aggregate: the ``text`` of the group's lines, oldest first, with every number at full precision."""
     line = F.to_csv(F.struct(time, *values), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
-    lines = F.sort_array(F.collect_list(F.when(listed, F.struct(time, line.alias("text")))))
-    return F.concat_ws("\n", F.lit(header), lines["text"], F.lit(""))
+    return F.sort_array(F.collect_list(F.when(listed, F.struct(time, line.alias("text"), *extras))))
+
+
+def _csv_text(time_title: str, values: Sequence[str], lines: Column) -> Column:
+    header = ",".join([time_title, *(HEADER_NAMES.get(name, name) for name in values)])
+    return F.concat_ws("\n", F.lit(header), lines, F.lit(""))

@@ -78,17 +78,7 @@ def top_up_raw(lake: Lake, sources: Sources, start: date, end: date, now: dateti
     by the vendor, and a second run fetches nothing. The files are written first: after a stop they merely
     look changed, and are parsed again.
     """
-    _parse_changed_files(lake, sources)
-    stored = lake.raw_bars.read()
-    fetched = missing_bars(sources.tickers, sources.vendor, stored, start, end)
-    extended = fetched.select("ticker").where("ticker != ''").distinct()
-    histories = for_tickers(stored.drop("origin").unionByName(fetched, allowMissingColumns=True), extended)
-    rewritten = csv_files.render_files(histories).withColumn("modified_at", F.lit(now))
-    file_count = write_text_files(rewritten, sources.folder)
-    bar_count = lake.raw_bars.append(fetched.withColumn("origin", F.lit("fetched"))).written_rows
-    if file_count:
-        lake.parsed_files.replace_groups(extended, for_tickers(sources.ticker_files(), extended).select(*PARSED_FILES))
-    logger.info("Fetched %d bars into %d files", bar_count, file_count)
+    _store_fetched(lake, sources, *_fetch(lake, sources, start, end), now)
     return for_tickers(lake.raw_bars.read(), sources.tickers).drop("adj_close")
 
 
@@ -145,11 +135,13 @@ def refresh(lake: Lake, sources: Sources, now: datetime, settings: Settings = Se
     """Write the raw, cleaned and feature layers, and log each ticker's outcome.
 
     A ticker without bars is logged as failed and holds up no other. If none has any, the feature
-    dataset stays as it was.
+    dataset stays as it was. The later layers are built while the raw files are written; after a stop,
+    the next run fetches whatever the files lack and builds them again.
     """
     started_at = datetime.now(UTC)
     tickers = sources.tickers.select("ticker")
-    raw = top_up_raw(lake, sources, settings.start_date, settings.fetch_end(now.date()), now)
+    histories, fetched = _fetch(lake, sources, settings.start_date, settings.fetch_end(now.date()))
+    raw = for_tickers(histories, tickers).drop("adj_close")
     bars = complete_bars(raw)
 
     def write_layers() -> DataFrame:
@@ -163,14 +155,33 @@ def refresh(lake: Lake, sources: Sources, now: datetime, settings: Settings = Se
         lake.features.replace(daily_features(cleaned, settings.indicators))
         return lake.features.read()
 
-    features, _ = together(
+    features, *_ = together(
         lake.spark,
         write_layers,
+        lambda: _store_fetched(lake, sources, histories, fetched, now),
         lambda: publish_warnings(lake.quality_warnings, quality.cleaning_warnings(bars, settings.quality)),
     )
     return _log_run(lake, health.ticker_outcomes(tickers, raw, features), run_id(now), started_at)
 
 
+def _fetch(lake: Lake, sources: Sources, start: date, end: date) -> tuple[DataFrame, DataFrame]:
+    """All raw bars once the vendor's newer ones are added, and those newer ones alone."""
+    _parse_changed_files(lake, sources)
+    stored = lake.raw_bars.read()
+    fetched = missing_bars(sources.tickers, sources.vendor, stored, start, end).withColumn("origin", F.lit("fetched"))
+    return stored.unionByName(fetched, allowMissingColumns=True), fetched
+
+
+def _store_fetched(lake: Lake, sources: Sources, histories: DataFrame, fetched: DataFrame, now: datetime) -> None:
+    extended = fetched.select("ticker").where("ticker != ''").distinct()
+    rewritten = csv_files.render_files(for_tickers(histories.drop("origin"), extended))
+    file_count = write_text_files(rewritten.withColumn("modified_at", F.lit(now)), sources.folder)
+    bar_count = lake.raw_bars.append(fetched).written_rows
+    if file_count:
+        lake.parsed_files.replace_groups(extended, for_tickers(sources.ticker_files(), extended).select(*PARSED_FILES))
+    logger.info("Fetched %d bars into %d files", bar_count, file_count)
+
+
 def _parse_changed_files(lake: Lake, sources: Sources) -> None:
     """Bring ``lake.raw_bars`` in step with the files that are new, changed or gone, by their time and size."""
     files, changed = sources.ticker_files(), sources.tickers.select("ticker")

@@ -54,17 +54,18 @@ def download_daily(vendor: Vendor, requests: DataFrame, attempts: int = DAILY_AT
     A ticker that is still unanswered after ``attempts`` gets no bars. Each attempt's replies are stored
     before they are used, so losing an executor later never repeats a download.
     """
-    replies = no_rows(requests.sparkSession, DAILY_BARS)
+    replies, unanswered = no_rows(requests.sparkSession, DAILY_BARS), requests
     for attempt in range(attempts):
-        unanswered = requests.join(replies.select("ticker").distinct(), "ticker", "left_anti")
         if unanswered.isEmpty():
             break
         if attempt:
             time.sleep(vendor.retry_seconds)
         try:
-            replies = replies.unionByName(materialize(vendor.daily_bars(unanswered), "vendor-replies"))
+            reply = materialize(vendor.daily_bars(unanswered), "vendor-replies")
         except Exception:
             logger.exception("Attempt %d of %d to download daily bars failed", attempt + 1, attempts)
+        else:
+            replies, unanswered = replies.unionByName(reply), unanswered.join(reply, "ticker", "left_anti")
     return replies
 
 
