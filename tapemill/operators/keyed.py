@@ -54,13 +54,16 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], keep: Seq
     """``stored`` after inserting or replacing the rows of ``incoming``. Both have one row per key.
 
     An incoming row wins with all its values, nulls included, except that a replaced row retains the
-    columns in ``keep``.
+    columns in ``keep``. Other rows pass through an anti-join, which unlike an outer join needs no shuffle of
+    them if ``incoming`` is small. That is read more than once, so store it first if it is costly.
     """
-    values = [name for name in stored.columns if name not in key]
-    old = stored.select(*key, F.struct(*values).alias("old"))
-    new = incoming.select(*key, F.struct(*values).alias("new"))
-    winners = (f"coalesce({'old, new' if name in keep else 'new, old'}).`{name}` AS `{name}`" for name in values)
-    return old.join(new, list(key), "full").selectExpr(*key, *winners)
+    key = list(key)
+    untouched = stored.join(incoming.select(key), key, "left_anti")
+    if keep:
+        replaced = stored.select(*key, F.struct(*keep).alias("_old")).join(incoming.select(key), key, "left_semi")
+        retained = {name: F.expr(f"IF(_old IS NULL, `{name}`, _old.`{name}`)") for name in keep}
+        incoming = incoming.join(replaced, key, "left").withColumns(retained)
+    return untouched.unionByName(incoming.select(untouched.columns))
 
 
 def with_groups_replaced(stored: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tapemill.functions.clock import MICROS_PER_SECOND
 from tapemill.functions.numeric import is_finite
 from tapemill.operators.groups import BySize, CutGroups, OrderedGroups, with_group_facts
 from tapemill.operators.indicators import add_indicators
-from tapemill.operators.keyed import top_per_group
+from tapemill.operators.keyed import top_per_group, with_groups_replaced
 from tapemill.operators.quality import OUTLIER_FACTOR
 from tapemill.operators.sketches import QUANTILE_ACCURACY
 from tapemill.settings import Indicators
@@ -46,6 +46,14 @@ def newest_ticks(ticks: DataFrame, count: int) -> DataFrame:
     return newest.withColumn("slot_no", F.max("age").over(Window.partitionBy("ticker")) - F.col("age") + 1).drop("age")
 
 
+def with_new_ticks(buffer: DataFrame, ticks: DataFrame, count: int) -> DataFrame:
+    """A result of :func:`newest_ticks` after more ticks have come. Only their tickers are ranked again."""
+    touched = ticks.select("ticker").distinct()
+    earlier = buffer.drop("slot_no").join(touched, "ticker", "left_semi")
+    ranked = newest_ticks(earlier.unionByName(priced_ticks(ticks)), count)
+    return with_groups_replaced(buffer, touched, ranked).select(buffer.columns)
+
+
 def last_prices(last_two: DataFrame) -> DataFrame:
     """Each ticker's last price and its change, from its two :func:`newest_ticks`."""
     prices = last_two.groupBy("ticker").agg(

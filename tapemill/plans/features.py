@@ -17,6 +17,7 @@ from tapemill.schemas import VENDOR_BARS
 from tapemill.settings import DAILY_INDICATORS, Indicators, Settings
 from tapemill.sources.lake import Lake
 from tapemill.sources.table import Table
+from tapemill.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +42,7 @@ def store_arrivals(lake: Lake, arrivals: DataFrame) -> None:
 
 def overwrite_bars(lake: Lake, batch: DataFrame) -> DataFrame:
     """Merge a batch that overrules whatever is stored, and say which bars it 'inserted' or 'replaced'."""
-    incoming, table = newest_daily_bars(batch), lake.vendor_bars
+    incoming, table = materialize(newest_daily_bars(batch), "incoming-bars"), lake.vendor_bars
     periods = table.periods_of(batch)
     known = table.read(periods).selectExpr(*DAILY_KEY, "'replaced' AS change_type")
     table.update(lambda stored: upsert(stored, incoming, DAILY_KEY), periods)

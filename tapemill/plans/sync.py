@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tapemill.operators.constraints import accepted_rows, rejected_rows, sync_preview, upsert_served
 from tapemill.plans.runs import together
 from tapemill.sources.lake import Lake
+from tapemill.workspace import materialize, temporary_scope
 
 logger = logging.getLogger(__name__)
 
@@ -32,8 +33,13 @@ class SyncReport:
 
 
 def serve(lake: Lake, accepted: DataFrame, now: datetime, periods: Collection[str] | None = None) -> None:
-    """Upsert checked rows, rewriting only the given periods of the serving table if the rows lie within them."""
-    lake.serving.update(lambda served: upsert_served(served, accepted, now), periods)
+    """Upsert checked rows, rewriting only the given periods of the serving table if the rows lie within them.
+
+    They are stored first, so that Spark knows their size and a small sync shuffles no served row.
+    """
+    with temporary_scope():
+        incoming = materialize(accepted, "accepted-rows")
+        lake.serving.update(lambda served: upsert_served(served, incoming, now), periods)
 
 
 def sync_features(lake: Lake, dataset: DataFrame, now: datetime, dry_run: bool = False) -> SyncReport:

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.operators.keyed import latest_by, upsert
 from tapemill.operators.lookups import for_tickers
-from tapemill.operators.ticks import BAR_MINUTES, bar_start, last_prices, newest_ticks, priced_ticks, tick_bars
+from tapemill.operators.ticks import BAR_MINUTES, bar_start, last_prices, priced_ticks, tick_bars, with_new_ticks
 from tapemill.sources.lake import Lake
 from tapemill.sources.table import Table
 from tapemill.streaming.arrivals import start
+from tapemill.workspace import materialize
 
 MIN_BUFFER_SIZE = 10
 
@@ -63,10 +64,11 @@ def follow_tick_bars(
         hours = lake.ticks.periods_of(priced)
         touched = priced.select("ticker", bar_start(minutes).alias("bar_start")).distinct()
         their_ticks = lake.ticks.read(hours).withColumn("bar_start", bar_start(minutes)).join(touched, key, "left_semi")
-        lake.tick_bars.update(lambda stored: upsert(stored, tick_bars(their_ticks, minutes), key), hours)
+        bars = materialize(tick_bars(their_ticks, minutes), "tick-bars")
+        lake.tick_bars.update(lambda stored: upsert(stored, bars, key), hours)
 
     return start(ticks, apply, lake.stream_checkpoint("tick_bars"), every)
 
 
 def _keep_newest(buffer: Table, batch: DataFrame, size: int) -> None:
-    buffer.update(lambda stored: newest_ticks(stored.drop("slot_no").unionByName(priced_ticks(batch)), size))
+    buffer.update(lambda stored: with_new_ticks(stored, batch, size))

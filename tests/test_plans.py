@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from tapemill.operators.constraints import upsert_served
 from tapemill.operators.indicators import daily_features
 from tapemill.operators.ticks import newest_ticks
 from tapemill.queries import drift, ingest, live, monitoring, quality, serving
-from tapemill.queries.common import served
+from tapemill.queries.common import NOW, served
 from tapemill.sources.inputs import read_input
+from tapemill.workspace import materialize
 
 
 @pytest.fixture
@@ -71,6 +73,12 @@ def test_ticks_are_limited_before_their_only_shuffle(spark, data_dir, plan_of):
     assert re.search(r"dense_rank\(.*\), 100, Partial\s+\(\d+\) Exchange", plan)
 
 
+def test_a_small_sync_shuffles_no_served_row(spark, data_dir, plan_of):
+    stored = served(spark, data_dir)
+    one_day = materialize(stored.where("trade_date = DATE '2025-12-30'"), "one-day")
+    assert nodes(plan_of(upsert_served(stored, one_day, NOW)), "Exchange") == 0
+
+
 def test_filters_and_column_lists_reach_the_scan(spark, data_dir, plan_of):
     plan = plan_of(serving.training_data_range(spark, data_dir, tickers=["A", "B"]).select("macd"))
     assert "In(ticker" in plan and "GreaterThanOrEqual(trade_date" in plan
