@@ -6,12 +6,9 @@ ticker's history or the whole market's.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
-from functools import reduce
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.numeric import is_finite
@@ -23,9 +20,6 @@ PSI_BINS = 10
 # The share that stands in for an empty bin, whose logarithm is undefined.
 EMPTY_BIN_SHARE = 0.0001
 
-# Each date of a history adds three columns to a window, so a long history takes several passes.
-_DATES_PER_SORT = 30
-
 
 def finite_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
     """One ``(feature, value)`` row for each finite value of the given columns."""
@@ -45,17 +39,7 @@ def compare_distributions(
       leaving ``edge_count``; with fewer than three the index is 0. A current value beyond the baseline's
       range falls in no bin but still counts towards its side's size.
     """
-    before, after = F.expr("IF(is_baseline, weight, 0)"), F.expr("IF(is_baseline, 0, weight)")
-
-    def compare(values: OrderedGroups) -> DataFrame:
-        ranked = (
-            values.totals(F.sum, baseline_count=before, current_count=after)
-            .running_sums(baseline_upto=before, current_upto=after)
-            .then(lambda rows: rows.withColumns({"in_baseline": before, "in_current": after}))
-        )
-        return _from_ranks(ranked, min_values, bins)
-
-    return _over_sorted_values(sides, keys, features, "is_baseline", compare)
+    return _over_sorted_values(sides, keys, features, "is_baseline", lambda values: _compare(values, min_values, bins))
 
 
 def stability_history(
@@ -68,49 +52,77 @@ def stability_history(
 ) -> DataFrame:
     """Each ticker's stability index at each ``end_date``: its lookback window against all earlier rows.
 
-    The baselines overlap almost wholly, so rows are not copied and sorted for each date. One sort
-    serves many dates, each of which has a running count of its own along it.
+    The baselines overlap almost wholly, so rows are not copied for each date. A date gets its recent rows and an
+    outline of its baseline, which has the same edges and bin counts in about the square root of as many rows.
     """
-    days = [f"DATE '{day}'" for day in end_dates] or ["date(NULL)"]
+    ends = sorted(set(end_dates))
+    end_date = F.get(F.lit(ends).cast("array<date>"), "step").alias("end_date")
 
     def compare(values: OrderedGroups) -> DataFrame:
-        passes = (_ranked_at_dates(values, ends, lookback_days) for ends in batched(days, _DATES_PER_SORT))
-        return reduce(DataFrame.union, (_from_ranks(ranked, min_values, bins) for ranked in passes))
+        sides = _sides_by_step(_blocks_by_step(values, ends, lookback_days), values.keys, bins)
+        return _compare(values.of(sides, ["step", *values.keys], values.order), min_values, bins)
 
-    return _over_sorted_values(dataset, ["ticker"], features, "trade_date", compare).drop("statistic")
+    history = _over_sorted_values(dataset.dropna(subset="trade_date"), ["ticker"], features, "trade_date", compare)
+    return history.select(end_date, "*").drop("step", "statistic")
 
 
-def _ranked_at_dates(values: OrderedGroups, ends: Sequence[str], lookback_days: int) -> OrderedGroups:
-    """Count for all dates side by side, and only then give each date a group of its own.
+def _blocks_by_step(values: OrderedGroups, ends: Sequence[date], lookback_days: int) -> DataFrame:
+    """Cut the sorted values into blocks, and add a row per block and ``step`` with what the baseline has ``filled``.
 
-    The index needs no running count of the recent values, so that one is left null.
+    Steps number the ends; a value's own row has none. It is recent from the step at which it ``enters`` until it
+    ``joins`` the baseline. Equal values share a block.
     """
+    dated = values.totals(F.sum, total="weight").running_sums(rank="weight").to_frame()
+    in_time = Window.partitionBy(*values.keys, "block").orderBy("joins")
+    return (
+        dated.withColumn("block", F.expr("(rank - 1) div ceil(sqrt(total) / 4)"))
+        .withColumn("enters", _ends_before(F.col("trade_date"), ends))
+        .withColumn("joins", _ends_before(F.date_add("trade_date", lookback_days + 1), ends))
+        .withColumns({"filled": F.sum("weight").over(in_time), "until": F.lead("joins", 1, len(ends)).over(in_time)})
+        .withColumn("step", F.explode(F.array_prepend(_steps("joins", "until"), F.lit(None).cast("int"))))
+    )
+
+
+def _sides_by_step(blocks: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+    """Each step's weighted values. A block with no value next to an edge lies in one bin, so one row stands for it."""
+    is_value = F.isnull("step")
+    along = Window.partitionBy(*keys, "step", F.when(is_value, F.col("block"))).orderBy("block")
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spacing = F.greatest(F.sum("filled").over(whole) - 1, F.lit(1))
+    to_next_edge = spacing - F.pmod((F.sum("filled").over(along) - F.col("filled") - 1) * bins, spacing)
+    plain = F.col("is_plain")
+    spelled_out = F.filter("edge_steps", lambda step: step >= F.col("joins"))
+    steps = F.when(plain, F.array("step")).when(is_value, F.concat(spelled_out, _steps("enters", "joins")))
+    return (
+        blocks.withColumn("is_plain", ~is_value & (to_next_edge >= (F.col("filled") + 1) * bins))
+        .withColumn("edge_step", F.when(~plain, F.col("step")))
+        .withColumn("edge_steps", F.collect_list("edge_step").over(Window.partitionBy(*keys, "block", plain)))
+        .withColumn("step", F.explode(steps))
+        .selectExpr("step", *keys, "value", "IF(is_plain, filled, weight) AS weight", "step >= joins AS is_baseline")
+    )
+
+
+def _steps(first: str, stop: str) -> Column:
+    return F.expr(f"IF({first} < {stop}, sequence({first}, {stop} - 1), array())")
+
 
-    def earlier(end: str) -> str:
-        return f"IF(trade_date < date_sub({end}, {lookback_days}), weight, 0)"
-
-    def recent(end: str) -> str:
-        return f"IF(trade_date >= date_sub({end}, {lookback_days}) AND trade_date <= {end}, weight, 0)"
-
-    counts = {
-        name: {f"{name}_{index}": F.expr(weight(end)) for index, end in enumerate(ends)}
-        for name, weight in {"baseline_count": earlier, "current_count": recent, "baseline_upto": earlier}.items()
-    }
-
-    def one_row_per_date(rows: DataFrame) -> DataFrame:
-        packed = (f"array({', '.join(columns)}) AS {name}" for name, columns in counts.items())
-        return (
-            rows.selectExpr(*values.keys, "trade_date", "value", "weight", *packed)
-            .selectExpr("*", f"posexplode(array({', '.join(ends)})) AS (index, end_date)")
-            .where("trade_date <= end_date")
-            .withColumns({name: F.expr(f"{name}[index]") for name in counts})
-            .selectExpr("*", f"{earlier('end_date')} AS in_baseline", f"{recent('end_date')} AS in_current")
-            .withColumn("current_upto", F.lit(None))
-        )
-
-    sized = values.totals(F.sum, **counts["baseline_count"], **counts["current_count"])
-    ranked = sized.running_sums(**counts["baseline_upto"]).then(one_row_per_date)
-    return replace(ranked, keys=["end_date", *values.keys])
+def _ends_before(day: Column, ends: Sequence[date], skipped: int = 0) -> Column:
+    """How many of the sorted ends lie before a day, by binary search."""
+    if not ends:
+        return F.lit(skipped)
+    middle = len(ends) // 2
+    later = _ends_before(day, ends[middle + 1 :], skipped + middle + 1)
+    return F.when(day > ends[middle], later).otherwise(_ends_before(day, ends[:middle], skipped))
+
+
+def _compare(values: OrderedGroups, min_values: int, bins: int) -> DataFrame:
+    before, after = F.expr("IF(is_baseline, weight, 0)"), F.expr("IF(is_baseline, 0, weight)")
+    ranked = (
+        values.totals(F.sum, baseline_count=before, current_count=after)
+        .running_sums(baseline_upto=before, current_upto=after)
+        .then(lambda rows: rows.withColumns({"in_baseline": before, "in_current": after}))
+    )
+    return _from_ranks(ranked, min_values, bins)
 
 
 def _over_sorted_values(

@@ -46,6 +46,11 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
 
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Groups of this kind over other rows."""
+        return cls(rows, keys, order)
+
     def to_frame(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self.rows

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.grading import drift_severity
 from tapemill.functions.kolmogorov import MAX_EXACT_SAMPLE, p_values
-from tapemill.operators import drift
+from tapemill.operators import distributions, drift
 from tapemill.operators.distributions import compare_distributions
 from tapemill.operators.moments import moment_drift, split_half_drift
 from tapemill.operators.zscores import ZScoreWindows, latest_zscores, zscore_history
@@ -149,6 +149,22 @@ def test_the_monthly_history_of_a_long_and_a_short_series_matches_numpy(spark, t
     assert found == pytest.approx(expected)
 
 
+def test_a_long_history_is_not_copied_for_every_month(spark, monkeypatch):
+    compared, compare = [], distributions._compare
+
+    def counting(values, *settings):
+        compared.append(values.to_frame().count())
+        return compare(values, *settings)
+
+    monkeypatch.setattr(distributions, "_compare", counting)
+    prices = np.random.default_rng(11).normal(size=6_000).round(3)
+    bars = table(spark, DAILY_BARS, [bar("A", n, price) for n, price in enumerate(prices)])
+    history = drift.monthly_stability(bars, DriftPolicy(["close_price"]))
+    found = rows(history, "baseline_count", "current_count", "psi")
+    assert len(found) > 190 and sum(compared) < sum(n + m for n, m, _ in found) / 5
+    assert [psi for *_, psi in found] == pytest.approx([stability(prices[:n], prices[n:][:m])[1] for n, m, _ in found])
+
+
 def test_a_feature_that_one_side_lacks_is_skipped(spark):
     current = table(spark, DAILY_BARS, series("A", range(40)))
     policy = DriftPolicy(features=["close_price", "open_price", "unknown"])
