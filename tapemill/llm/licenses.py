@@ -1,7 +1,7 @@
 """License scanning by conditional compression.
 
 The text around legal vocabulary is compressed once alone and once with each template as a Zstandard raw
-dictionary. A template that shrinks it shares wording with it. The templates that save most are then compared
+dictionary. A template that shrinks it shares wording with it. In order of their saving, the templates are then compared
 word by word, since one changed word hardly shows in a size but may change the license. It is one scan, no shuffle.
 """
 
@@ -152,11 +152,14 @@ class _Scanner:
         return None
 
     def _rank(self, words: list[str]) -> list[tuple[int, int]]:
-        """The templates that save any bytes: the one saving most, then the others by their saving per own byte."""
+        """Every template with its saving: the one saving most, then the others by their saving per own byte.
+
+        A saving rules nothing out: a short template may save no bytes even where it stands word for word.
+        """
         content = " ".join(words).encode()
         saved = len(self.plain.compress(content)) - np.array([len(primed.compress(content)) for primed in self.primed])
         ranking = dict.fromkeys([saved.argmax(), *np.argsort(-saved / self.lengths, kind="stable")])
-        return [(index, int(saved[index])) for index in ranking if saved[index] > 0]
+        return [(index, int(saved[index])) for index in ranking]
 
     def _confirm(self, index: int, saved: int, block: list[re.Match], words: list[str]) -> Notice | None:
         wording, template = self.wordings[index], self.templates[index]

@@ -2,11 +2,12 @@
 
 import textwrap
 
+import pytest
 from pyspark.sql import functions as F
 
 from tapemill.llm import queries
 from tapemill.llm.license_texts import TEMPLATES
-from tapemill.llm.licenses import scan_licenses
+from tapemill.llm.licenses import CUES, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 MIT_TEXT = next(template.wording for template in TEMPLATES if template[:2] == ("MIT", "text"))
@@ -29,6 +30,19 @@ def test_a_short_statement_is_found_however_much_prose_precedes_it(spark):
     assert [[notice.license for notice in row] for row in found] == [["MIT"]] * 600
 
 
+@pytest.mark.parametrize(
+    "statement, license", [("Licensed under CC BY 4.0.", "CC-BY-4.0"), ("Released under CC0 1.0.", "CC0-1.0")]
+)
+def test_the_shortest_statements_are_found_even_where_they_save_no_bytes(spark, data_dir, statement, license):
+    uncued = queries.read_documents(spark, data_dir).where(~F.col("text").rlike(f"(?i){CUES}"))
+    contexts = [(row.text[:cut], row.text[cut : cut + 300]) for row in by_id(uncued)[:1000] for cut in (150, 300, 600)]
+    contexts += [(before, "") for before, _ in contexts]
+    found = notices(spark, [f"{before}. {statement} {after}" for before, after in contexts])
+    assert len(found) > 2000
+    assert [context for context, row in zip(contexts, found) if [notice.license for notice in row] != [license]] == []
+    assert any(notice.saved_bytes <= 0 for [notice] in found)
+
+
 def test_differences_in_wording_are_reported_with_their_place(spark):
     text = "😀 " + MIT_TEXT.replace("free of charge", "gladly").replace("merge, ", "") + " The end."
     [[notice]] = notices(spark, [text])
