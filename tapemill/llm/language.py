@@ -22,7 +22,6 @@ UNDETERMINED = "und"
 ORDER = 4
 MAX_ORDER = 6
 SAMPLE_BYTES = 32 << 20
-MAX_NGRAMS = 1_000_000
 
 # UTF-8 never uses this byte, so it can stand for what precedes a text.
 _BEFORE_TEXT = 0xFF
@@ -47,14 +46,12 @@ class LanguageModel(NamedTuple):
     trees: dict[str, list[Level]]
 
 
-def fit_languages(
-    labelled: DataFrame, order: int = ORDER, sample_bytes: int = SAMPLE_BYTES, max_ngrams: int = MAX_NGRAMS
-) -> LanguageModel:
+def fit_languages(labelled: DataFrame, order: int = ORDER, sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a non-empty ``text``; copies count once.
 
     Whole texts are sampled by their hash, about ``sample_bytes`` in all, shared equally between the languages
-    and at least one text of each. The model holds the ``max_ngrams`` most frequent n-grams of the sample, which
-    bounds what is collected and broadcast.
+    and at least one text of each. The model holds every n-gram of the sample. Each byte ends one n-gram, so the
+    size of the sample bounds what is collected and broadcast.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}, so that an n-gram fits a long")
@@ -70,8 +67,6 @@ def fit_languages(
         .mapInArrow(count_ngrams, "lang string, ngram long, n long")
         .groupBy("lang", "ngram")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "ngram", "lang")
-        .limit(max_ngrams)
         .toArrow()
     )
     ngrams, n = counts["ngram"].to_numpy(), counts["n"].to_numpy()

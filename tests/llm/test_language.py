@@ -1,7 +1,9 @@
 """Code lengths are exact, and they tell languages apart."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from string import ascii_letters
 
 import numpy as np
 import pytest
@@ -80,6 +82,16 @@ def test_a_tie_goes_to_the_first_language_and_a_tiny_sample_keeps_them_all(spark
     assert (row.lang_pred, row.score) == ("a", 0.5)
 
 
+def test_every_sampled_ngram_counts_so_a_large_language_crowds_out_no_small_one(spark):
+    # Random letters made up for the test: over a million distinct n-grams, each more frequent than the sentence's.
+    varied, sentence = "".join(random.Random(0).choices(ascii_letters, k=1_100_000)) * 2, TRAINING[3][1]
+    fitted = fit_languages(labelled(spark, [("xx", varied), ("de", sentence)]))
+    counted = {language: {level.counts.sum() for level in tree} for language, tree in fitted.trees.items()}
+    assert counted == {"de": {len(sentence.encode())}, "xx": {len(varied)}}
+    predictions = by_id(identify_languages(documents(spark, ["über den Wolken", varied[:50]]), fitted))
+    assert [row.lang_pred for row in predictions] == ["de", "xx"]
+
+
 def test_without_labels_nothing_is_determined(spark):
     empty = fit_languages(labelled(spark, [(None, "text")]))
     assert identify_languages(documents(spark, ["text"]), empty).first().lang_pred == "und"
