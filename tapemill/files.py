@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -30,6 +31,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The path as PyArrow spells it, for tasks that open files themselves."""
+    return quote(qualified(spark, path), safe=":/@").replace("s3a://", "s3://", 1)
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     """Make a folder that does not exist yet."""
     system, location = _locate(spark, path)

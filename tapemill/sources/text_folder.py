@@ -41,7 +41,7 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_files(names: DataFrame, folder: str) -> DataFrame:
     """``(file_name, modified_at)`` for each ``file_name`` that exists. Unlike Spark's listing, it sees empty files."""
-    address = _address(names.sparkSession, folder)
+    address = files.arrow_uri(names.sparkSession, folder)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(address)
@@ -66,7 +66,7 @@ def write_text_files(named_texts: DataFrame, folder: str) -> int:
     Spark's own writers cannot name a file. Each file is whole at any moment, old or new, and a retried task
     writes it anew. A ``modified_at`` column becomes the file's time on a mounted file system.
     """
-    address = _address(named_texts.sparkSession, folder)
+    address = files.arrow_uri(named_texts.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(address)
@@ -86,10 +86,6 @@ def write_text_files(named_texts: DataFrame, folder: str) -> int:
     return contents.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
-def _address(spark: SparkSession, folder: str) -> str:
-    return quote(files.qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
-
-
 def _path_of(system: FileSystem, folder: str, name: str) -> str:
     """A file lies under its storable name, unless someone else has stored it under the plain one."""
     storable = _storable(name)
