@@ -5,12 +5,21 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # ASCII white space, which is all that the class \s matches in the JVM.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"\S+"
 
 
+def integer_id(rows: DataFrame, name: str = "doc_id") -> Column:
+    """The id column as a long. Any other type is refused at once, rather than by a task half way through the job."""
+    [field] = rows.select(name).schema
+    if not isinstance(field.dataType, IntegralType):
+        raise TypeError(f"{name} must be an integer, not {field.dataType.simpleString()}; number the rows first")
+    return F.col(name).cast("long").alias(name)
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, or the empty string for null."""
     return F.coalesce(text, F.lit(""))
