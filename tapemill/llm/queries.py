@@ -1,4 +1,6 @@
-"""Each corpus operator applied to the ``documents`` table of a data folder, with its production parameters."""
+"""The corpus operators applied to the tables of a data folder, with their production parameters."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,9 @@ from tapemill.llm.quality import assess_quality
 from tapemill.llm.repeats import remove_repeats
 from tapemill.llm.token_counts import count_section_tokens, outline
 from tapemill.llm.vocabularies import vocabulary_file
+from tapemill.llm.warc import read_archive, write_archive
 from tapemill.sources.inputs import input_path
+from tapemill.workspace import temporary_folder
 
 FOLDS = 5
 LANGUAGE_TEST_FOLD = 0
@@ -25,6 +29,9 @@ PACKING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_PADDING = 8
 
+# The pages do not say when they were fetched, so their records bear the date of the whole crawl.
+CRAWL_DATE = datetime(2026, 1, 1, tzinfo=UTC)
+
 _LEAST_TASK_BYTES = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -117,6 +124,13 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", _held_out(LIKELIHOOD_TEST_FOLD), *measures)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ``pages`` table as WARC files, and describe each page's record as it is read back from them."""
+    folder = temporary_folder(spark, "warc")
+    write_archive(spark.read.parquet(input_path(data_dir, "pages")), folder, CRAWL_DATE)
+    return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
 

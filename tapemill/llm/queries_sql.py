@@ -102,3 +102,15 @@ SELECT doc_id, len(words) AS n_words, coalesce(list_sum([length(word) FOR word I
        coalesce(covered, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM docs LEFT JOIN repeats USING (doc_id)
 """
+
+ARCHIVED_PAGES = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
+), firsts AS (
+    SELECT *, CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END
+        AS refers_to
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest, IF(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM firsts
+"""

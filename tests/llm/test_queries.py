@@ -20,12 +20,13 @@ from tests.compare import assert_same
         (queries.repeated_passages, queries_sql.REPEATED_PASSAGES),
         (queries.near_duplicates, queries_sql.NEAR_DUPLICATES),
         (queries.quality_verdicts, queries_sql.QUALITY_MEASURES),
+        (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "pages"):
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = database.sql(sql).to_arrow_table()
     assert_same(query(spark, data_dir).select(expected.column_names), expected)
