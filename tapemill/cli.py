@@ -168,9 +168,15 @@ def _policies(site: Deployment, options: Options) -> bool:
 
 def _compact(site: Deployment, options: Options) -> None:
     """Rewrite a table into well-sized files, and list the folders that may then be expired."""
-    table = site.lake.tables()[options.table]
-    upkeep.compact(table)
-    print(*upkeep.unused_folders(table), sep="\n")
+    upkeep.compact(site.lake.tables()[options.table])
+    _superseded(site, options)
+
+
+def _superseded(site: Deployment, _: Options) -> None:
+    """List the bytes and folders of all replaced data, which nothing reads any more."""
+    for table in site.lake.tables().values():
+        for folder, size in upkeep.superseded_copies(table).items():
+            print(size, folder, sep="\t")
 
 
 def _train(site: Deployment, options: Options) -> None:
@@ -222,7 +228,7 @@ def _query(site: Deployment, options: Options) -> None:
 
 def _sql(site: Deployment, options: Options) -> None:
     """Run SQL on the serving table, its views and its table function."""
-    served = site.lake.serving.read()
+    served = site.lake.serving.dated()
     catalog.register_views(served)
     catalog.register_range_function(served)
     _deliver(site.spark.sql(options.statement), options)
@@ -298,6 +304,7 @@ def _parser() -> argparse.ArgumentParser:
     option("changes", help="path of the dataset")
     option = command("compact", _compact)
     option("table", help="a table of the lake, such as raw_bars or alerts")
+    command("superseded", _superseded)
     option = command("train", _train)
     option("holdout_from", type=date.fromisoformat, help="the first day that is scored rather than trained on")
     option = command("export-dataset", _export_dataset, target)

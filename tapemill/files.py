@@ -1,7 +1,7 @@
 """The few file operations that Spark has no API for, on whichever file system a path names."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Sequence
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -84,29 +84,19 @@ def new_folder(spark: SparkSession, prefix: str) -> OwnPath:
     return OwnPath(spark, path)
 
 
-def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """The folder's entries that match a glob pattern, from the last by name; none if the folder is missing."""
-    system, location = _locate(spark, f"{folder}/{pattern}")
-    return (status.getPath().getName() for status in reversed(system.globStatus(location) or ()))
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, relative to a folder and sorted; none if the folder is missing."""
+    system, location = _locate(spark, folder)
+    base = system.makeQualified(location).toUri().getPath().rstrip("/")
+    return sorted(status.getPath().toUri().getPath()[len(base) + 1 :] for status in _glob(spark, folder, pattern))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
-    system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def publish_text(spark: SparkSession, path: str, text: str) -> OwnPath:
-    """Create a small text file that appears whole or not at all. An existing file is never replaced."""
-    system, draft = _locate(spark, f"{path}.draft")
-    stream = system.create(draft)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    move(spark, f"{path}.draft", path)
-    return OwnPath(spark, path)
+def count(spark: SparkSession, folder: str, pattern: str | None = None) -> int:
+    """The number of files anywhere under a folder, or of its paths that match a glob pattern."""
+    system, location = _locate(spark, folder)
+    return len(_glob(spark, folder, pattern)) if pattern else system.getContentSummary(location).getFileCount()
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return system.globStatus(location) or ()

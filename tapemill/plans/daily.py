@@ -176,7 +176,7 @@ def _store_fetched(lake: Lake, sources: Sources, histories: DataFrame, fetched:
     extended = fetched.select("ticker").where("ticker != ''").distinct()
     rewritten = csv_files.render_files(for_tickers(histories.drop("origin"), extended))
     file_count = write_text_files(rewritten.withColumn("modified_at", F.lit(now)), sources.folder)
-    bar_count = lake.raw_bars.append(fetched).written_rows
+    bar_count = lake.raw_bars.append(fetched)
     if file_count:
         lake.parsed_files.replace_groups(extended, for_tickers(sources.ticker_files(), extended).select(*PARSED_FILES))
     logger.info("Fetched %d bars into %d files", bar_count, file_count)

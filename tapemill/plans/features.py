@@ -15,8 +15,8 @@ from tapemill.operators.lookups import for_tickers
 from tapemill.plans.runs import together
 from tapemill.schemas import VENDOR_BARS
 from tapemill.settings import DAILY_INDICATORS, Indicators, Settings
+from tapemill.sources.dataset import Dataset
 from tapemill.sources.lake import Lake
-from tapemill.sources.table import Table
 from tapemill.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -27,9 +27,9 @@ def rupee_features(bars: DataFrame, rates: DataFrame, indicators: Indicators = D
     return daily_features(convert_to_rupees(bars, rates).drop("fx_rate"), indicators)
 
 
-def publish_warnings(table: Table, warnings: DataFrame) -> int:
+def publish_warnings(table: Dataset, warnings: DataFrame) -> int:
     """Store a run's warnings, of which there may be one per ticker and more, and log how many there are."""
-    count = table.replace(warnings).written_rows
+    count = table.replace(warnings)
     logger.log(logging.WARNING if count else logging.INFO, "%d warnings, listed in %s", count, table.path)
     return count
 
@@ -45,8 +45,9 @@ def overwrite_bars(lake: Lake, batch: DataFrame) -> DataFrame:
     incoming, table = materialize(newest_daily_bars(batch), "incoming-bars"), lake.vendor_bars
     periods = table.periods_of(batch)
     known = table.read(periods).selectExpr(*DAILY_KEY, "'replaced' AS change_type")
+    changes = materialize(incoming.select(*DAILY_KEY).join(known, list(DAILY_KEY), "left"), "changed-bars")
     table.update(lambda stored: upsert(stored, incoming, DAILY_KEY), periods)
-    return incoming.select(*DAILY_KEY).join(known, list(DAILY_KEY), "left").fillna({"change_type": "inserted"})
+    return changes.fillna({"change_type": "inserted"})
 
 
 def build_features(lake: Lake, arrivals: DataFrame, rates: DataFrame, settings: Settings = Settings()) -> None:

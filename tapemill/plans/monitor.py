@@ -36,32 +36,42 @@ def run_monitor(
     now: datetime,
     policy: DriftPolicy = DriftPolicy(),
     name: str | None = None,
+    first_tried: datetime | None = None,
 ) -> MonitorReport:
     """Append this run's alerts to the log, whatever alerts it holds already.
 
     A run is known by its ``name``, or else by ``now``. Repeating one appends nothing and reports the
-    alerts of the first time, ids and all.
+    alerts of the first time, ids and all. They are looked for only in the periods from its ``first_tried`` on, or
+    from ``now``; a named run that does not say when it was first tried searches the whole log.
     """
-    report = _monitor(lake, baseline, current, now, policy, name or run_id(now))
+    since = first_tried if name else now.replace(microsecond=0)
+    report = _monitor(lake, baseline, current, now, policy, name or run_id(now), since)
     logger.log(logging.INFO if report.status == "ok" else logging.WARNING, "Drift monitor: %s", report)
     return report
 
 
 def _monitor(
-    lake: Lake, baseline: DataFrame | None, current: DataFrame | None, now: datetime, policy: DriftPolicy, name: str
+    lake: Lake,
+    baseline: DataFrame | None,
+    current: DataFrame | None,
+    now: datetime,
+    policy: DriftPolicy,
+    name: str,
+    since: datetime | None,
 ) -> MonitorReport:
     if obstacle := _obstacle(baseline, current):
         return MonitorReport(obstacle, no_rows(lake.spark, ALERTS))
 
     def logged() -> DataFrame:
-        return lake.alerts.read().where(F.col("run_id") == name).drop("run_id")
+        log = lake.alerts.between(since) if since else lake.alerts.read()
+        return log.where(F.col("run_id") == name).drop("run_id")
 
     if logged().isEmpty():
         sides = drift.monitored_sides(baseline, current, policy)
         found = drift.as_alerts(drift.drifted_features(drift.feature_drift(sides, policy)), now, policy)
         numbered = with_new_ids(found, ["ticker", "feature"], lake.alerts.read(), "alert_id")
         appended = lake.alerts.append(numbered.withColumn("run_id", F.lit(name)))
-        if not appended.written_rows and drift.common_tickers(sides).isEmpty():
+        if not appended and drift.common_tickers(sides).isEmpty():
             return MonitorReport(_why_nothing_is_common(baseline, current), no_rows(lake.spark, ALERTS))
     alerts = logged()
     return MonitorReport("ok", alerts, *alerts.agg(F.count("*"), F.count_distinct("ticker")).first())

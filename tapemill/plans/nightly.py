@@ -99,6 +99,7 @@ def run_nightly(
     if stages.sync:
         steps.append(lambda: _sync_and_monitor(lake, baseline, now, stages.dry_run, settings, report))
     together(lake.spark, *steps)
+    report.outputs["serving_rows"] = lake.serving.read()
     return report
 
 
@@ -128,7 +129,7 @@ def _sync_and_monitor(
         dataset = lake.features.read()
         synced = sync_features(lake, dataset, now, dry_run)
         if not dry_run:
-            report.outputs.update(rejected_rows=lake.quarantine.read(), serving_rows=lake.serving.read())
+            report.outputs["rejected_rows"] = lake.quarantine.read()
         if not synced.wrote_rows:
             return
         if (alerts := monitor_after_sync(lake, baseline, dataset, now, settings)) is None:

@@ -17,7 +17,6 @@ from tapemill.schemas import DECISIONS
 from tapemill.settings import RetrainPolicy, Settings
 from tapemill.sources.inputs import no_rows
 from tapemill.sources.lake import Lake
-from tapemill.sources.table import Table
 from tapemill.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -46,19 +45,19 @@ def decide(lake: Lake, drifted_tickers: DataFrame, now: datetime, policy: Retrai
             raise FileNotFoundError(f"Automatic retraining needs the table {table.path}")
     jobs = lake.jobs.read().select("ticker", "triggered_at", "status")
     if lake.requests.exists():
-        queued = _automatic(lake.requests).where(F.col("triggered_at") < F.lit(now))
+        queued = _automatic(lake.requests.read()).where(F.col("triggered_at") < F.lit(now))
         jobs = jobs.union(queued.select("ticker", "triggered_at", F.lit("pending")))
     return retraining.decide(drifted_tickers, lake.policies.read(), jobs, now, policy)
 
 
 def queue_requests(lake: Lake, requests: DataFrame) -> int:
     """Add the requests that are not in the outbox yet, and count them."""
-    return lake.requests.append_new(requests, retraining.REQUEST_KEY).written_rows
+    return lake.requests.append_new(requests, retraining.REQUEST_KEY)
 
 
 def queue_messages(lake: Lake, messages: DataFrame) -> int:
     """Add the notifications that are not in the outbox yet, and count them."""
-    return lake.notifications.append_new(messages, notifications.MESSAGE_KEY).written_rows
+    return lake.notifications.append_new(messages, notifications.MESSAGE_KEY)
 
 
 def log_attempts(lake: Lake, calls: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def log_attempts(lake: Lake, calls: DataFrame) -> DataFrame:
 def deliver_training_sets(lake: Lake, decisions: DataFrame, today: date, days: int = 90) -> DataFrame:
     """Write the recent served rows of the triggered tickers, sorted by ticker and date; return the manifest."""
     triggered = materialize(decisions.where("decision = 'trigger'").select("ticker", "severity"), "triggered")
-    recent = for_tickers(lake.served_since(today - timedelta(days=days)), triggered)
+    recent = for_tickers(lake.serving.between(today - timedelta(days=days)), triggered)
     lake.training_sets.replace(recent.repartition("ticker"))
     return retraining.training_manifest(triggered, lake.training_sets.read())
 
@@ -87,20 +86,20 @@ def respond_to_alerts(lake: Lake, alerts: DataFrame, now: datetime, settings: Se
         return Response()
     fresh = decide(lake, drift.drifted_tickers(alerts, settings.drift), now, settings.retraining)
     lake.decisions.append_new(fresh.withColumn("run_at", F.lit(now)), ["run_at", "ticker"])
-    decisions = lake.decisions.read().where(F.col("run_at") == F.lit(now))
+    decisions = lake.decisions.between(now, now)
 
     def notify() -> int:
         if not settings.notify:
             return 0
         queue_messages(lake, notifications.about_decisions(decisions, now))
-        return _automatic(lake.notifications).where(F.col("occurred_at") == F.lit(now)).count()
+        return _automatic(lake.notifications.between(now, now)).count()
 
     def request() -> int:
         if not settings.retraining.automatic or decisions.where("decision = 'trigger'").isEmpty():
             return 0
         deliver_training_sets(lake, decisions, now.date())
         queue_requests(lake, retraining.automatic_requests(decisions, now))
-        return _automatic(lake.requests).where(F.col("triggered_at") == F.lit(now)).count()
+        return _automatic(lake.requests.between(now, now)).count()
 
     held_back = decisions.selectExpr("count_if(decision = 'needs_approval')", "count_if(decision = 'cooldown')")
     requested, waiting, messages = together(lake.spark, request, held_back.first, notify)
@@ -116,12 +115,13 @@ def monitor_and_respond(
     now: datetime,
     settings: Settings = Settings(),
     name: str | None = None,
+    first_tried: datetime | None = None,
 ) -> tuple[MonitorReport, Response]:
     """The whole loop: test for drift, log the alerts and act on them.
 
     A run with a ``name`` may be retried at a later ``now``. It then acts as of the time of its alerts.
     """
-    report = run_monitor(lake, baseline, current, now, settings.drift, name)
+    report = run_monitor(lake, baseline, current, now, settings.drift, name, first_tried)
     if not report.alerts_created:
         return report, Response()
     if name:
@@ -137,7 +137,7 @@ def decision_log(lake: Lake) -> DataFrame:
         (lake.requests, "triggered_at", "request_count"),
         (lake.notifications, "occurred_at", "message_count"),
     ):
-        entries = _automatic(outbox).withColumnRenamed(time, "run_at") if outbox.exists() else logged.limit(0)
+        entries = _automatic(outbox.read()).withColumnRenamed(time, "run_at") if outbox.exists() else logged.limit(0)
         counts = entries.groupBy("run_at", "ticker").agg(F.count("*").alias(name))
         log = log.join(counts, ["run_at", "ticker"], "left").fillna({name: 0})
     return log
@@ -149,5 +149,5 @@ def record_calls(lake: Lake, calls: DataFrame) -> None:
     queue_messages(lake, notifications.about_attempts(log_attempts(lake, calls)))
 
 
-def _automatic(outbox: Table) -> DataFrame:
-    return outbox.read().where(F.isnull("call_id"))
+def _automatic(entries: DataFrame) -> DataFrame:
+    return entries.where(F.isnull("call_id"))

@@ -52,7 +52,7 @@ def sync_features(lake: Lake, dataset: DataFrame, now: datetime, dry_run: bool =
             lake.spark,
             lambda: serve(lake, accepted_rows(dataset), now, lake.serving.periods_of(dataset)),
             dataset.count,
-            lambda: lake.quarantine.replace(rejected_rows(dataset)).written_rows,
+            lambda: lake.quarantine.replace(rejected_rows(dataset)),
         )
     accepted = total - rejected
     report = SyncReport(total, accepted, rejected, accepted / (time.monotonic() - started), dry_run)

@@ -33,7 +33,7 @@ def train_return_models(lake: Lake, holdout_from: date) -> DataFrame:
     predictions = models.predict_returns(examples.where("NOT is_training"), lake.return_models.read())
     predictions = materialize(predictions, "predicted-returns")
     lake.return_model_errors.replace(models.prediction_errors(predictions))
-    logger.info("Fitted %d models; their errors are in %s", fitted.written_rows, lake.return_model_errors.path)
+    logger.info("Fitted %d models; their errors are in %s", fitted, lake.return_model_errors.path)
     return predictions
 
 

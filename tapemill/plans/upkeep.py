@@ -2,8 +2,8 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from tapemill.operators.layouts import add_absent_columns
 from tapemill.operators.retraining import with_changes, with_policy_defaults
 from tapemill.plans.features import publish_warnings
 from tapemill.plans.runs import together
+from tapemill.sources.dataset import Dataset
 from tapemill.sources.lake import Lake
-from tapemill.sources.table import Table
+from tapemill.sources.staging import superseded_path
 from tapemill.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -45,14 +46,14 @@ def acknowledge(lake: Lake, calls: DataFrame) -> DataFrame:
         lambda: log.update(lambda stored: alerts.apply_acknowledgements(stored, matches), log.periods_of(matches)),
         lambda: lake.acknowledgements.replace(matches.groupBy("ticker").agg(F.count("*").alias("acknowledged_count"))),
     )
-    logger.info("Acknowledged alerts of %d tickers, counted in %s", counted.written_rows, lake.acknowledgements.path)
+    logger.info("Acknowledged alerts of %d tickers, counted in %s", counted, lake.acknowledgements.path)
     return matches
 
 
 def seed_policies(lake: Lake, now: datetime) -> int:
     """Give every served ticker that has no policy the default one, and count them."""
     defaults = with_policy_defaults(lake.serving.read().select("ticker").distinct(), now)
-    return lake.policies.append_new(enforce(defaults, POLICY_RULES), ["ticker"]).written_rows
+    return lake.policies.append_new(enforce(defaults, POLICY_RULES), ["ticker"])
 
 
 def update_policies(lake: Lake, changes: DataFrame, now: datetime) -> int:
@@ -70,36 +71,33 @@ def update_policies(lake: Lake, changes: DataFrame, now: datetime) -> int:
     return refused_count
 
 
-def compact(table: Table) -> None:
-    """Rewrite a table into well-sized files, after many small appends."""
+def compact(table: Dataset) -> None:
+    """Rewrite a table into well-sized files, after many small appends. Its stream must have stopped cleanly."""
     if period := table.period:
         table.update(lambda rows: rows.withColumn("_period", period.label).hint("rebalance", "_period").drop("_period"))
     else:
         table.update(lambda rows: rows.hint("rebalance"))
 
 
-def unused_folders(table: Table) -> list[str]:
-    """The folders that a table no longer reads, for its owner to expire: no run deletes what another one wrote."""
-    version = table.version()
-    used = {folder.removeprefix(f"{table.path}/").partition("/")[0] for folder in version.folders}
-    names = files.names_descending(table.spark, table.path, "[0-9]*-*")
-    earlier = (name for name in names if int(name.partition("-")[0]) <= version.number)
-    return [f"{table.path}/{name}" for name in earlier if name not in used]
+def superseded_copies(table: Dataset) -> dict[str, int]:
+    """The folders of replaced data with their bytes, for their owner to expire: no run deletes another's files."""
+    archive = superseded_path(table.path)
+    copies = (f"{archive}/{name}" for name in files.matching(table.spark, archive, "*"))
+    return {copy: files.size(table.spark, copy) for copy in copies}
 
 
-def add_columns(table: Table, added: Mapping[str, object]) -> int:
-    """Rewrite the folders of a table that lack any of the ``added`` columns, and count their rows.
+def add_columns(table: Dataset, added: Mapping[str, object]) -> int:
+    """Take in adopted data that lacks any of the ``added`` columns, and count its rows.
 
-    Each folder has one layout. Folders that have the columns keep their values, nulls included, so a
-    second migration finds nothing to do.
+    What the table wrote itself has every column and keeps its values, nulls included. So a second migration
+    finds nothing to do.
     """
-    version = table.version()
-    stored = {folder: table.spark.read.parquet(folder) for folder in version.folders}
-    outdated = {folder: rows for folder, rows in stored.items() if not set(added) <= set(rows.columns)}
-    if not outdated:
+    adopted = table.spark.read.parquet(table.origin) if table.reads_origin() else None
+    if adopted is None or set(added) <= set(adopted.columns):
         return 0
-    migrated = (add_absent_columns(rows, table.schema, added) for rows in outdated.values())
-    return table.swap(version, outdated, reduce(DataFrame.unionByName, migrated)).written_rows
+    own = replace(table, origin=None).read()
+    table.replace(own.unionByName(add_absent_columns(adopted, table.schema, added).select(own.columns)))
+    return adopted.count()
 
 
 def migrate(lake: Lake) -> None:
@@ -115,7 +113,7 @@ def migrate(lake: Lake) -> None:
 def migration_report(lake: Lake) -> DataFrame:
     """For each added column: its table's rows, and how many of them hold null or false."""
 
-    def report(name: str, table: Table, added: Mapping[str, object]) -> DataFrame:
+    def report(name: str, table: Dataset, added: Mapping[str, object]) -> DataFrame:
         def counts(column: str) -> Column:
             is_flag = table.schema[column] == "boolean"
             return F.struct(

@@ -67,7 +67,7 @@ def alert_feed(
 
 def acknowledge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert after the operators' acknowledgements are applied, with the call that closed it, if any."""
-    lake = Lake.scratch(spark, adopt_from=data_dir)
+    lake = Lake.scratch(spark, adopt_from=data_dir, log_split="month")
     closed = upkeep.acknowledge(lake, read_input(spark, data_dir, "control_calls"))
     log = lake.alerts.read().select("alert_id", "ticker", "acknowledged", "acknowledged_by", "acknowledged_at")
     return log.join(closed.select("alert_id", "call_id"), "alert_id", "left")

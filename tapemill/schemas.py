@@ -66,6 +66,8 @@ FEATURE_SNAPSHOTS = {
     "adj_close": "double",
 }
 
+STREAMED_FEATURES = {**FEATURE_SNAPSHOTS, "batch_id": "bigint", "received_at": "timestamp"}
+
 SERVING = {
     **_DAY,
     **dict.fromkeys(PRICES, "decimal(12,2)"),

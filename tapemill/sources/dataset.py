@@ -1,85 +1,248 @@
-"""Published datasets: ordinary Parquet, split by period, that Spark, pandas or any other reader opens by its path."""
+"""Stored datasets: ordinary Parquet, partitioned by period, that Spark, pandas or any other reader opens by its path.
 
-import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime
+Listing and pruning are Spark's. A change is written beside the dataset and then renamed in (see ``staging``), so
+after a stop it has either not begun or is completed by the next job. One job at a time may change a dataset, and a
+DataFrame that was read before a change must not be used after it.
+"""
+
+import re
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapemill import files
-from tapemill.operators.keyed import with_groups_replaced
-from tapemill.sources.periods import Period, write_split
-from tapemill.sources.table import Table
+from tapemill.operators.keyed import absent_from, with_groups_replaced
+from tapemill.operators.layouts import add_absent_columns
+from tapemill.schemas import Schema, ddl
+from tapemill.sources import staging
+from tapemill.sources.inputs import no_rows
+from tapemill.sources.periods import NO_PERIOD, Period, write_split
+
+Change = Callable[[DataFrame], DataFrame]
+
+# Marks a dataset whose own files only add to the adopted data.
+_EXTENDS_ORIGIN = "_extends_origin"
 
+# Spark puts the id of a write into the names of its files.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
-@dataclass(frozen=True)
+
+@dataclass
 class Dataset:
-    """The dataset at ``path``.
+    """The dataset at ``path``. Every method that writes returns the number of rows that it was given.
 
-    New rows are written beside it and take its place by renaming, so a failed write leaves it as it was.
-    What they replace is not deleted but moved to ``<path>.superseded``, for its owner to keep or expire.
+    ``origin`` names existing Parquet data that it starts out as, which is read but never changed. Without a
+    declared ``schema`` it takes that of its rows, and cannot be read before they are written.
     """
 
     spark: SparkSession
     path: str
-    period: Period
+    period: Period | None = None
     sort_by: Sequence[str] = ()
+    schema: Schema | None = None
+    origin: str | None = None
+    _written_schema: Schema | None = field(default=None, init=False, repr=False)
+    _own_writes: dict[str, str] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
-        """Whether it has been published."""
-        return files.exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        """The rows as they were given. A missing dataset is an error."""
-        return read_dataset(self.spark, self.path).drop(self.period.name)
-
-    def replace(self, rows: DataFrame) -> None:
+        """Whether it has been written or adopted."""
+        return bool(self._entries()) or self.reads_origin()
+
+    def reads_origin(self) -> bool:
+        """Whether the adopted data is still part of it, as it is until a change rewrites rows."""
+        if not self.origin or ((entries := self._entries()) and _EXTENDS_ORIGIN not in entries):
+            return False
+        return files.exists(self.spark, self.origin)
+
+    def periods(self) -> set[str] | None:
+        """The periods that have a folder, or None if it is not stored by this period."""
+        folders = [entry.partition("=") for entry in self._entries() if not entry.startswith(("_", "."))]
+        is_split = self.period and folders and all(name == self.period.name for name, _, _ in folders)
+        return {label for _, _, label in folders} if is_split else None
+
+    def periods_of(self, rows: DataFrame) -> set[str] | None:
+        """The periods that rows fall in, or None, meaning all, if the dataset is not stored by period."""
+        return self.period.among(rows) if self.periods() else None
+
+    def periods_from(self, rows: DataFrame) -> set[str] | None:
+        """The same, with every stored period after the earliest of them."""
+        periods = self.periods_of(rows)
+        return periods and periods | {later for later in self.periods() if later > min(periods)}
+
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some periods, for which no other folder is even listed."""
+        rows = self._scan(periods)
+        return rows.drop(self.period.name) if self.period else rows
+
+    def between(self, first: date, last: date | None = None) -> DataFrame:
+        """The rows from one date or instant to another, both included. Spark prunes the other partitions."""
+        time, label = F.col(self.period.column), F.col(self.period.name)
+        wanted = (time >= first) & (label >= self.period.label_of(F.lit(first))) & (label != NO_PERIOD)
+        if last:
+            wanted &= (time <= last) & (label <= self.period.label_of(F.lit(last)))
+        return self._scan().where(wanted).drop(self.period.name)
+
+    def dated(self) -> DataFrame:
+        """All rows of a dataset that is split by a date, in a form in which any filter on that date prunes.
+
+        Spark does not know that a month follows from a date. So the rows are joined to a calendar of both, of a
+        few hundred rows a year: Catalyst copies the filter to it, and dynamic partition pruning does the rest.
+        """
+        labels = (self.periods() or set()) - {NO_PERIOD}
+        if not labels or self.reads_origin() or not all(label[:4].isdigit() for label in labels):
+            return self.read()
+        name, column, years = self.period.name, self.period.column, sorted({int(label[:4]) for label in labels})
+        days = self.spark.range(0, 366, 1, 1).select("id", F.explode(F.lit(years)).alias("year"))
+        calendar = days.selectExpr(f"make_date(year, 1, 1) + int(id) AS {column}").withColumn(name, self.period.label)
+        rows = self._scan()
+        undated = rows.where(F.col(name) == NO_PERIOD).withColumn(column, F.lit(None).cast("date"))
+        return undated.unionByName(rows.join(F.broadcast(calendar), [column, name], "left_semi")).drop(name)
+
+    def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole dataset."""
-        with files.new_folder(self.spark, self._beside("draft")) as draft:
-            self._write(rows, f"{draft}/rows", "none")
-            self._move_in(f"{draft}/rows", self.path)
+        return self._publish(rows, staging.WHOLE)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, changes: DataFrame) -> None:
-        """Make ``rows`` the whole content of some groups, from the period of the earliest of the ``changes`` on.
+    def overwrite(self, rows: DataFrame, periods: Collection[str] | None) -> int:
+        """Make ``rows``, which must lie in the given periods, their whole content. None means all periods.
 
-        Periods take their places one by one. After a stop among them, the same call completes the change.
+        No other period is touched, unless the data is still adopted, or split otherwise, or has other columns.
+        """
+        if periods is None or not self.exists():
+            return self.replace(rows)
+        stored, has_other_columns = self.periods(), not self.schema and dict(rows.dtypes) != self._schema()
+        if stored is None or self.reads_origin() or has_other_columns:
+            others = self.read().where(~self.period.label.isin(list(periods)))
+            return self.replace(others.unionByName(rows, allowMissingColumns=True))
+        return self.replace(rows) if stored <= set(periods) else self._publish(rows, staging.PARTITIONS, periods)
+
+    def update(self, change: Change, periods: Collection[str] | None = None) -> int:
+        """Replace the stored rows of some periods, or of all, with ``change(those rows)``."""
+        return self.overwrite(change(self.read(periods)), periods)
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, changes: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole content of some groups, given by their key columns; other groups stay.
+
+        If the ``changes`` that led to this are given, periods before the earliest of them are left alone.
         """
         if not self.exists():
             self.replace(rows)
-        elif earliest := min(self.period.among(changes), default=None):
-            stored = {name for name in self._folders(self.path) if self.period.of_folder(name) >= earliest}
-            recent = rows.where(self.period.label >= earliest)
-            if stored:
-                present = self.spark.read.parquet(*(f"{self.path}/{name}" for name in stored))
-                recent = with_groups_replaced(present, groups, recent)
-            with files.new_folder(self.spark, self._beside("draft")) as draft:
-                self._write(recent, draft, earliest)
-                for name in stored | self._folders(draft):
-                    self._move_in(f"{draft}/{name}", f"{self.path}/{name}")
-
-    def _beside(self, purpose: str) -> str:
-        return f"{self.path.rstrip('/')}.{purpose}"
-
-    def _folders(self, parent: str) -> set[str]:
-        return set(files.names_descending(self.spark, parent, f"{self.period.name}=*"))
-
-    def _write(self, rows: DataFrame, folder: str, period_if_empty: str) -> None:
-        if not write_split(rows, folder, self.period, self.sort_by):
-            # Readers need one file to learn the columns from.
-            rows.limit(0).write.parquet(f"{folder}/{self.period.name}={period_if_empty}")
-
-    def _move_in(self, draft: str, target: str) -> None:
-        if files.exists(self.spark, target):
-            archive = f"{self._beside('superseded')}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            files.move(self.spark, target, f"{archive}/{target.rstrip('/').rpartition('/')[2]}")
-        if files.exists(self.spark, draft):
-            files.move(self.spark, draft, target)
+        elif changes is None or not self.period:
+            self.update(lambda stored: with_groups_replaced(stored, groups, rows))
+        elif touched := self.period.among(changes):
+            known = self.periods() or self.period.among(self.read())
+            periods = touched | {later for later in known if later > min(touched)}
+            recent = rows.where(self.period.label >= min(touched))
+            self.update(lambda stored: with_groups_replaced(stored, groups, recent), periods)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+        """Add rows. The files of a stream batch bear its number, so one that Spark repeats is not added again."""
+        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+        prefix = "" if batch_id is None else f"batch-{batch_id}-{stream[:8]}-"
+        return self._publish(rows, staging.FILES, prefix=prefix)
+
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> int:
+        """Add the rows whose key is not stored yet. If the time is part of the key, only their periods are read."""
+        if not self.exists():
+            return self.append(rows)
+        periods = self.periods_of(rows) if self.period and self.period.column in key else None
+        return self.append(absent_from(rows, self.read(periods), key))
+
+    def _entries(self) -> list[str]:
+        staging.recover(self.spark, self.path)
+        return files.matching(self.spark, self.path, "*")
+
+    def _schema(self) -> Schema:
+        if known := self.schema or self._written_schema:
+            return known
+        partition_columns = {entry.partition("=")[0] for entry in self._entries() if "=" in entry}
+        return dict(read_dataset(self.spark, self.path).drop(*partition_columns).dtypes)
+
+    def _scan(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The rows with their period, which is a partition column wherever they are stored by it."""
+        schema, period = self._schema(), self.period
+
+        def unsplit(path: str | None) -> DataFrame:
+            rows = self.spark.read.schema(ddl(schema)).parquet(path) if path else no_rows(self.spark, schema)
+            return rows.select(*schema, *([period.label.alias(period.name)] if period else []))
+
+        if (stored := self.periods()) is None:
+            rows = unsplit(self.path if self._entries() else None)
+        else:
+            chosen = [""] if periods is None else map(period.folder, sorted(stored.intersection(periods)))
+            folders = [f"{self.path}/{name}" for name in chosen]
+            reader = self.spark.read.schema(ddl({**schema, period.name: "string"})).option("basePath", self.path)
+            rows = reader.parquet(*folders) if folders else unsplit(None)
+        if self.reads_origin():
+            rows = rows.union(unsplit(self.origin))
+        return rows if periods is None else rows.where(F.col(period.name).isin(list(periods)))
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        if not self.schema or rows.dtypes == list(self.schema.items()):
+            return rows
+        casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items())
+        return add_absent_columns(rows, self.schema).selectExpr(*casts)
+
+    def _publish(self, rows: DataFrame, kind: str, periods: Collection[str] = (), prefix: str = "") -> int:
+        spark, typed = self.spark, self._typed(rows)
+        is_first_append = kind == staging.FILES and not self._entries()
+        kind = staging.WHOLE if is_first_append else kind
+        with files.new_folder(spark, f"{self.path.rstrip('/')}.draft") as draft:
+            folder = f"{draft}/copy/{kind}"
+            row_count = write_split(typed, folder, self.period, self.sort_by)
+            if kind == staging.PARTITIONS:
+                self._stage_emptied(folder, periods)
+            elif kind == staging.WHOLE and self.period and not row_count:
+                # Readers need one file to learn the columns from.
+                typed.limit(0).write.parquet(f"{folder}/{self.period.folder(NO_PERIOD)}")
+            if is_first_append and self.reads_origin():
+                files.create_folder(spark, f"{folder}/{_EXTENDS_ORIGIN}")
+            is_new = not prefix or self._label_batch(folder, prefix)
+            if kind != staging.FILES or (row_count and is_new):
+                writes = {} if kind == staging.FILES else self._write_ids(folder)
+                staging.publish(spark, f"{draft}/copy", self.path, self._is_own)
+                self._own_writes = writes if kind == staging.WHOLE else self._own_writes | writes
+        if kind == staging.WHOLE:
+            self._written_schema = dict(typed.dtypes)
+        return row_count
+
+    def _stage_emptied(self, folder: str, periods: Collection[str]) -> None:
+        """Give each period without rows an empty folder, and refuse rows that would displace a period unasked."""
+        named, written = set(map(self.period.folder, periods)), set(files.matching(self.spark, folder, "*"))
+        if strays := (written - named).intersection(self._entries()):
+            raise ValueError(f"Rows of {', '.join(sorted(strays))} lie outside the periods that they are to replace")
+        for name in named - written:
+            files.create_folder(self.spark, f"{folder}/{name}")
+
+    def _label_batch(self, folder: str, prefix: str) -> bool:
+        """Put the prefix before the name of each file. False if such files are in place already."""
+        entries = [entry.rpartition("/") for entry in files.matching(self.spark, folder, "{*,*/*}.parquet")]
+        if entries and files.matching(self.spark, f"{self.path}/{entries[0][0]}", f"{prefix}*"):
+            return False
+        for parent, _, name in entries:
+            files.move(self.spark, f"{folder}/{parent}/{name}", f"{folder}/{parent}/{prefix}{name}")
+        return True
+
+    def _write_ids(self, folder: str) -> dict[str, str]:
+        """The id of the write that filled a staged folder, for each of its periods."""
+        names = files.matching(self.spark, folder, "*=*") or [""]
+        written = (file for name in names for file in files.matching(self.spark, f"{folder}/{name}", "*.parquet"))
+        found = _WRITE_ID.search(next(written, ""))
+        return dict.fromkeys(names, found[0]) if found else {}
+
+    def _is_own(self, folder: str) -> bool:
+        """Whether this very object wrote every file of a replaced folder, which therefore need not be kept."""
+        ids = ",".join(set(self._own_writes.values()))
+        own_files = ids and files.count(self.spark, folder, f"{{*,*/*}}{{{ids}}}*")
+        return bool(own_files) and own_files == files.count(self.spark, folder)
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """The rows at ``path``, be it plain Parquet or a :class:`Table`. A missing path is an error."""
+    """The Parquet data at ``path``, for a job that does not own it. Missing or half-changed data is an error."""
+    if files.exists(spark, staging.staged_path(path)):
+        raise RuntimeError(f"A change to {path} is under way or was stopped; let the job that writes it finish")
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No dataset at {path}")
-    table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
+    return spark.read.parquet(path)

@@ -5,9 +5,8 @@ a lookup skips most row groups, and no table has a file per ticker.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill import schemas
@@ -15,30 +14,36 @@ from tapemill.columns import DAILY_KEY, INTRADAY_KEY
 from tapemill.sources.dataset import Dataset
 from tapemill.sources.inputs import input_path
 from tapemill.sources.periods import Period
-from tapemill.sources.table import Table
 from tapemill.workspace import scratch_folder
 
 
-def _utc_day(instant: str) -> str:
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+def _utc_day(instant: Column) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
-def _utc_hour(instant: str) -> str:
-    return f"concat({_utc_day(instant)}, format_string('T%02d', pmod(floor(unix_seconds({instant}) / 3600), 24)))"
+def _utc_hour(instant: Column) -> Column:
+    hour = F.pmod(F.floor(F.unix_seconds(instant) / 3600), 24)
+    return F.concat(_utc_day(instant).cast("string"), F.format_string("T%02d", hour))
 
 
-TRADE_YEAR = Period("trade_year", "lpad(string(year(trade_date)), 4, '0')")
+def _year(day: Column) -> Column:
+    return F.replace(F.trunc(day, "year").cast("string"), F.lit("-01-01"))
+
+
+TRADE_YEAR = Period("trade_year", "trade_date", _year)
 DAILY_SPLITS = {
     "year": TRADE_YEAR,
-    "month": Period("month", "trunc(trade_date, 'month')"),
-    "day": Period("day", "trade_date"),
+    "month": Period("month", "trade_date", lambda day: F.trunc(day, "month")),
+    "day": Period("day", "trade_date", lambda day: day),
 }
-RUN_DAY = Period("day", "nullif(regexp_extract(run_id, '[0-9]{8}', 0), '')")
-BAR_WEEK = Period("bar_week", "trunc(date(bar_ts), 'week')")
-TICK_HOUR = Period("hour", _utc_hour("ts"))
-BAR_HOUR = Period("hour", _utc_hour("bar_start"))
-ALERT_MONTH = Period("month", f"trunc({_utc_day('detected_at')}, 'month')")
-CHECK_MONTH = Period("month", f"trunc({_utc_day('check_at')}, 'month')")
+RUN_DAY = Period("day", "run_id", lambda name: F.regexp_substr(name, F.lit("[0-9]{8}")))
+BAR_WEEK = Period("bar_week", "bar_ts", lambda time: F.trunc(time.cast("date"), "week"))
+TICK_HOUR = Period("hour", "ts", _utc_hour)
+BAR_HOUR = Period("hour", "bar_start", _utc_hour)
+
+
+def _in_utc(split: str, instant: str) -> Period:
+    return Period(split, instant, lambda time: DAILY_SPLITS[split].span(_utc_day(time)))
 
 
 class Lake:
@@ -47,25 +52,31 @@ class Lake:
     With ``adopt_from``, the serving table, the logs and the policies start out as the input tables of
     the same name in that folder, without being copied. ``daily_split`` is the span of one folder of a
     daily table: the shorter it is, the less a merge rewrites and the more files a full build makes.
+    ``log_split`` is the same for the logs and outboxes.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, adopt_from: str | None = None, daily_split: str = "month"
+        self,
+        spark: SparkSession,
+        root: str,
+        adopt_from: str | None = None,
+        daily_split: str = "month",
+        log_split: str = "day",
     ) -> None:
         self.spark, self.root = spark, root
         by_date = DAILY_SPLITS[daily_split]
 
         def table(
             name: str, schema: schemas.Schema | None = None, period: Period | None = None, sort_by: Sequence[str] = ()
-        ) -> Table:
+        ) -> Dataset:
             origin = input_path(adopt_from, name) if adopt_from and name in schemas.INPUT_TABLES else None
-            return Table(spark, f"{root}/{name}", schema, period, sort_by, origin)
+            return Dataset(spark, f"{root}/{name}", period, sort_by, schema, origin)
 
         self.vendor_bars = table("vendor_bars", schemas.VENDOR_BARS, by_date, DAILY_KEY)
         self.raw_bars = table("raw_bars", schemas.RAW_BARS, by_date, DAILY_KEY)
         self.parsed_files = table("parsed_files", schemas.PARSED_FILES)
         self.clean_bars = table("clean_bars", None, by_date, DAILY_KEY)
-        self.features = Dataset(spark, f"{root}/features", TRADE_YEAR, DAILY_KEY)
+        self.features = table("features", None, by_date, DAILY_KEY)
         self.quality_warnings = table("quality_warnings")
         self.drift_warnings = table("drift_warnings")
         self.run_log = table("run_log", schemas.RUN_LOG, RUN_DAY)
@@ -78,17 +89,18 @@ class Lake:
 
         self.serving = table("stock_features", schemas.SERVING, by_date, DAILY_KEY)
         self.quarantine = table("quarantine")
-        self.streamed_features = table("live/features", schemas.FEATURE_SNAPSHOTS, by_date)
+        self.streamed_features = table("live/features", schemas.STREAMED_FEATURES, by_date)
         self.streamed_quarantine = table("live/quarantine")
 
-        self.alerts = table("model_health_alerts", {**schemas.ALERTS, "run_id": "string"}, ALERT_MONTH)
+        logged_alerts = {**schemas.ALERTS, "run_id": "string"}
+        self.alerts = table("model_health_alerts", logged_alerts, _in_utc(log_split, "detected_at"))
         self.acknowledgements = table("acknowledgements")
         self.jobs = table("retraining_jobs", {**schemas.JOBS, "call_id": "bigint"})
         self.policies = table("ticker_config", schemas.POLICIES)
         self.refused_changes = table("refused_policy_changes")
-        self.decisions = table("retrain_decisions")
-        self.requests = table("outbox/retrain_requests")
-        self.notifications = table("outbox/notifications")
+        self.decisions = table("retrain_decisions", None, _in_utc(log_split, "run_at"))
+        self.requests = table("outbox/retrain_requests", None, _in_utc(log_split, "triggered_at"))
+        self.notifications = table("outbox/notifications", None, _in_utc(log_split, "occurred_at"))
         self.training_sets = table("training_sets", sort_by=DAILY_KEY)
         self.return_models = table("models/next_day_return")
         self.return_model_errors = table("models/next_day_return_errors")
@@ -98,21 +110,16 @@ class Lake:
         self.last_ticks = table("live/last_ticks", {**schemas.TICKS, "slot_no": "int"})
         self.price_updates = table("live/price_updates", schemas.PRICE_UPDATES)
         self.tick_bars = table("live/tick_bars", schemas.TICK_BARS, BAR_HOUR)
-        self.health_checks = table("live/health_checks", schemas.HEALTH_CHECKS, CHECK_MONTH)
+        self.health_checks = table("live/health_checks", schemas.HEALTH_CHECKS, _in_utc("month", "check_at"))
 
     @classmethod
-    def scratch(cls, spark: SparkSession, adopt_from: str | None = None) -> "Lake":
+    def scratch(cls, spark: SparkSession, adopt_from: str | None = None, log_split: str = "day") -> "Lake":
         """A new lake in the cluster's shared folder, for a one-off run, whose full builds need no fine split."""
-        return cls(spark, scratch_folder(spark, "lake"), adopt_from, daily_split="year")
-
-    def served_since(self, first_day: date) -> DataFrame:
-        """The served rows from a day on, read from only the folders of their periods."""
-        periods = self.serving.periods_from(self.spark.range(1).select(F.lit(first_day).alias("trade_date")))
-        return self.serving.read(periods).where(F.col("trade_date") >= F.lit(first_day))
+        return cls(spark, scratch_folder(spark, "lake"), adopt_from, "year", log_split)
 
-    def tables(self) -> dict[str, Table]:
+    def tables(self) -> dict[str, Dataset]:
         """Every table by its attribute name."""
-        return {name: value for name, value in vars(self).items() if isinstance(value, Table)}
+        return {name: value for name, value in vars(self).items() if isinstance(value, Dataset)}
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream records its progress: beside the tables, whose content it describes."""

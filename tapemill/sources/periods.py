@@ -1,39 +1,47 @@
-"""Splitting Parquet data into folders by time, so that a change rewrites only the spans it touches."""
+"""Splitting Parquet data into folders by time, so that a change or a lookup touches only the spans it needs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+# The period of rows without a time.
+NO_PERIOD = "none"
+
 
 @dataclass(frozen=True)
 class Period:
-    """A span of time, as SQL over a row. Its values sort by time when spelled as text."""
+    """The partition column ``name``: the ``span`` that a row's ``column`` falls in. Spans sort by time as text."""
 
     name: str
-    sql: str
+    column: str
+    span: Callable[[Column], Column]
+
+    def label_of(self, time: Column) -> Column:
+        """The period of a time, as it is spelled in a folder name."""
+        return F.when(time.isNull(), NO_PERIOD).otherwise(F.coalesce(self.span(time).cast("string"), F.lit(NO_PERIOD)))
 
     @property
     def label(self) -> Column:
-        """A row's period as it is spelled in a folder name."""
-        return F.expr(f"coalesce(string({self.sql}), 'none')")
+        """A row's period."""
+        return self.label_of(F.col(self.column))
 
     def among(self, rows: DataFrame) -> set[str]:
         """The periods that rows fall in, of which the calendar allows only so many."""
         return {period for (period,) in rows.select(self.label).distinct().collect()}
 
-    def of_folder(self, folder: str) -> str | None:
-        """The period that a folder holds, or None if it may hold any."""
-        name, _, value = folder.rpartition("/")[2].partition("=")
-        return value if name == self.name else None
+    def folder(self, label: str) -> str:
+        """The name of a period's folder."""
+        return f"{self.name}={label}"
 
 
 def write_split(rows: DataFrame, folder: str, period: Period | None, sort_by: Sequence[str]) -> int:
-    """Write rows into an empty folder, in a subfolder per period if there is one, and count them."""
+    """Write rows to a new folder, in a subfolder per period if there is one, and count them."""
     split_by, tally = [period.name] if period else [], Observation()
     labelled = rows.withColumn(period.name, period.label) if period else rows
     counted = labelled.observe(tally, F.count(F.lit(1)).alias("rows"))
     ordered = counted.sortWithinPartitions(*split_by, *sort_by) if sort_by else counted
-    ordered.write.mode("append").partitionBy(*split_by).parquet(folder)
+    unmarked = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.partitionBy(*split_by).parquet(folder)
     return tally.get["rows"]

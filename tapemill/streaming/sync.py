@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tapemill.plans.runs import together
 from tapemill.plans.sync import serve
 from tapemill.settings import Settings
 from tapemill.sources.lake import Lake
+from tapemill.sources.periods import NO_PERIOD
 from tapemill.streaming.arrivals import start
 
 logger = logging.getLogger(__name__)
@@ -37,30 +38,40 @@ class StreamingSync:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Keep a batch, set its rejected rows aside, upsert the others, and then monitor."""
-        lake, refused = self.lake, rejected_rows(batch)
+        lake, refused, now = self.lake, rejected_rows(batch), self.clock()
+        stamped = batch.withColumns({"batch_id": F.lit(batch_id), "received_at": F.lit(now)})
         kept, rejected = together(
             lake.spark,
-            lambda: lake.streamed_features.append(batch, batch_id),
+            lambda: lake.streamed_features.append(stamped, batch_id),
             lambda: lake.streamed_quarantine.append(refused, batch_id),
         )
-        if kept.written_rows == rejected.written_rows:
+        if kept == rejected:
             return
         periods = lake.streamed_features.periods_of(batch)
         winners = batch.join(self._winning_ids(batch, periods), "row_id", "left_semi")
-        serve(lake, accepted_rows(winners), self.clock(), periods)
+        serve(lake, accepted_rows(winners), now, periods)
         try:
-            self.monitor()
+            self.monitor(periods)
         except Exception:
             logger.exception("The drift monitor failed after batch %d; the sync stands", batch_id)
 
-    def monitor(self) -> MonitorReport:
+    def monitor(self, periods: Collection[str] | None = None) -> MonitorReport:
         """Monitor all rows streamed so far, unrounded and rejected or not, and act as the settings say.
 
-        The same rows alert, notify and request retraining only once.
+        A run is named after the last batch, which is looked for in the given ``periods``. So the same rows alert,
+        notify and request retraining only once.
         """
+        last = F.max(F.struct("batch_id", F.unix_seconds("received_at")))
+        batch_id, received = self.lake.streamed_features.read(periods).agg(last).first()[0] or (None, 0)
+        run = f"batch-{batch_id}", datetime.fromtimestamp(received, UTC)
+        return monitor_and_respond(self.lake, self.baseline, self.recent_rows(), self.clock(), self.settings, *run)[0]
+
+    def recent_rows(self) -> DataFrame:
+        """The streamed rows of the periods that the look-back window reaches. Older ones are not even listed."""
         streamed = self.lake.streamed_features
-        name = f"batch-{streamed.version().batch_id}"
-        return monitor_and_respond(self.lake, self.baseline, streamed.read(), self.clock(), self.settings, name)[0]
+        newest = max((streamed.periods() or set()) - {NO_PERIOD}, default=NO_PERIOD)
+        first_day = F.date_sub(F.max("trade_date"), self.settings.drift.lookback_days).alias("trade_date")
+        return streamed.read(streamed.periods_from(streamed.read({newest}).agg(first_day)))
 
     def _winning_ids(self, batch: DataFrame, periods: Collection[str] | None) -> DataFrame:
         """The highest accepted row id so far of each key in the batch, which an earlier batch may hold."""

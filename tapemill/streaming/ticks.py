@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tapemill.operators.keyed import latest_by, upsert
 from tapemill.operators.lookups import for_tickers
 from tapemill.operators.ticks import BAR_MINUTES, bar_start, last_prices, priced_ticks, tick_bars, with_new_ticks
+from tapemill.sources.dataset import Dataset
 from tapemill.sources.lake import Lake
-from tapemill.sources.table import Table
 from tapemill.streaming.arrivals import start
 from tapemill.workspace import materialize
 
@@ -70,5 +70,5 @@ def follow_tick_bars(
     return start(ticks, apply, lake.stream_checkpoint("tick_bars"), every)
 
 
-def _keep_newest(buffer: Table, batch: DataFrame, size: int) -> None:
+def _keep_newest(buffer: Dataset, batch: DataFrame, size: int) -> None:
     buffer.update(lambda stored: with_new_ticks(stored, batch, size))

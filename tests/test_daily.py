@@ -1,6 +1,8 @@
 """The daily jobs: downloads, currency, incremental runs and restating."""
 
+import shutil
 from dataclasses import replace
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,10 +14,12 @@ from tapemill.operators.currency import convert_to_rupees
 from tapemill.plans import daily, exports, features
 from tapemill.schemas import DAILY_ARRIVALS, DAILY_BARS, FX_RATES, RAW_FILES
 from tapemill.settings import Indicators, Settings
+from tapemill.sources.lake import Lake
 from tapemill.sources.text_folder import read_text_folder, write_text_folder
 from tapemill.sources.vendor import ClientVendor, FeedVendor, download_daily, download_rates
 from tests.builders import NAN, NOW, bar, by_key, day, hours_ago, numbered, rows, series, table, zigzag
 from tests.compare import assert_same
+from tests.faults import data_files, stopped_at_rename
 
 SHORT = Settings(start_date=day(0), end_date=day(6), indicators=Indicators(sma=[2], macd=(2, 4)))
 
@@ -125,8 +129,9 @@ def test_a_top_up_fetches_only_later_days_once_and_takes_in_edited_lines(lake, s
     ]
     edited = Path(sources.folder, "M&M.NS_raw.csv")
     edited.write_text(edited.read_text().replace(",3.0", ",7.0"))
+    written_at = edited.stat().st_mtime_ns
     again = daily.top_up_raw(lake, sources, day(0), day(5), NOW)
-    assert lake.raw_bars.version().written_rows == 0
+    assert edited.stat().st_mtime_ns == written_at
     assert rows(again, "ticker", "trade_date", "origin") == first
     assert by_key(again.where("origin = 'stored'"), "trade_date", "close_price") == {day(0): 1, day(2): 7}
 
@@ -136,7 +141,7 @@ def test_after_a_refresh_the_files_are_current_and_none_is_parsed_or_written_aga
         return {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in Path(sources.folder).iterdir()}
 
     daily.refresh(lake, sources, NOW, SHORT)
-    before, cleaned = contents(), lake.clean_bars.version()
+    before, cleaned = contents(), data_files(lake.clean_bars.path)
     monkeypatch.setattr(daily, "filed_bars", lambda _: 1 / 0)
     daily.refresh(lake, sources, hours_ago(-1), SHORT)
     report = daily.update_files(lake, sources, day(0), day(6), NOW)
@@ -145,7 +150,7 @@ def test_after_a_refresh_the_files_are_current_and_none_is_parsed_or_written_aga
         ("M&M.NS", "unchanged", 5, False, "fresh"),
         ("NEW", "unchanged", 6, False, "fresh"),
     ]
-    assert (contents(), lake.clean_bars.version()) == (before, cleaned)
+    assert (contents(), data_files(lake.clean_bars.path)) == (before, cleaned)
 
 
 def test_cleaning_after_a_refresh_loses_no_fetched_bar(spark, lake, sources):
@@ -202,6 +207,20 @@ def test_restating_equals_a_full_rebuild(spark, lake, corrections):
     assert_same(lake.features.read(), rebuilt)
 
 
+def test_restating_stopped_at_any_rename_and_rerun_equals_a_full_rebuild(spark, lake, tmp_path):
+    rates, late = table(spark, FX_RATES, []), arrivals(spark, [bar("A.NS", -2, 50.0)], first_id=1_000)
+    history = arrivals(spark, [row for name in ("A.NS", "UNTOUCHED.NS") for row in series(name, zigzag(45), -40)])
+    features.build_features(lake, history, rates, SHORT)
+    rebuilt = features.rupee_features(clean_daily_bars(history.union(late)), rates, SHORT.indicators).toArrow()
+    for step in count():
+        root = str(shutil.copytree(lake.root, tmp_path / f"stop-{step}"))
+        if not stopped_at_rename(step, lambda: features.restate_features(Lake(spark, root), late, rates, SHORT)):
+            break
+        features.restate_features(Lake(spark, root), late, rates, SHORT)
+        assert_same(Lake(spark, root).features.read(), rebuilt)
+    assert step == 10
+
+
 def test_an_overruling_batch_wins_even_with_lower_ids_and_twice(spark, lake):
     features.store_arrivals(lake, arrivals(spark, series("A", [1, 1]), first_id=100))
     batch = arrivals(spark, series("A", [NAN, 2], first_day=1))

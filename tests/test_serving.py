@@ -14,6 +14,7 @@ from tapemill.sources import catalog
 from tapemill.sources.database import Database
 from tests.builders import INF, NAN, NOW, bar, by_key, day, hours_ago, in_order, numbered, rows, series, table
 from tests.compare import assert_same
+from tests.faults import data_files, ruin
 
 
 def dataset(spark, records):
@@ -48,9 +49,10 @@ def test_a_sync_upserts_quarantines_and_can_be_repeated(spark, lake):
     lake.serving.replace(table(spark, SERVING, series("A", [1, 1], -1, macd=5, created_at=hours_ago(9))))
     incoming = dataset(spark, [bar("A", 0, 2.0), bar("A", 0, 3.0), bar("A", 0, INF), bar("B", 0, 4.0)])
 
+    before = data_files(lake.serving.path)
     dry = sync_features(lake, incoming, NOW, dry_run=True)
     assert (dry.accepted_rows, dry.rejected_rows, dry.wrote_rows) == (3, 1, False)
-    assert lake.serving.version().number == 1 and not lake.quarantine.exists()
+    assert data_files(lake.serving.path) == before and not lake.quarantine.exists()
 
     for _ in range(2):
         report = sync_features(lake, incoming, NOW)
@@ -64,18 +66,21 @@ def test_a_sync_upserts_quarantines_and_can_be_repeated(spark, lake):
 
 
 def test_a_dataset_without_a_served_column_is_refused_before_anything_is_written(spark, lake):
-    before = lake.serving.replace(table(spark, SERVING, series("A", [1], rsi_14=50)))
+    lake.serving.replace(table(spark, SERVING, series("A", [1], rsi_14=50)))
+    before = data_files(lake.serving.path)
     with pytest.raises(ValueError, match="rsi_14"):
         sync_features(lake, dataset(spark, series("A", [2.0])).withColumnRenamed("rsi_14", "rsi_10"), NOW)
-    assert lake.serving.version() == before and not lake.quarantine.exists()
+    assert data_files(lake.serving.path) == before and not lake.quarantine.exists()
 
 
 def test_one_day_is_synced_and_read_within_its_month(spark, lake):
     lake.serving.replace(table(spark, SERVING, series("A", range(90))))
+    before = data_files(lake.serving.path)
     sync_features(lake, dataset(spark, [bar("A", 40, 2.0)]).drop("adj_close"), NOW)
-    assert lake.serving.version().written_rows == 28
-    march = lake.served_since(day(70))
-    assert march.count() == 20 and all("month=2025-03-01" in path for path in march.inputFiles())
+    assert {path.parent.name for path in before ^ data_files(lake.serving.path)} == {"month=2025-02-01"}
+    assert lake.serving.read().count() == 90
+    ruin(lake.serving.path, "month=2025-0[12]-01")
+    assert len(rows(lake.serving.between(day(70)))) == 20
 
 
 def test_a_mirror_keeps_every_value_and_tells_padded_tickers_apart(spark):

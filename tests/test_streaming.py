@@ -17,8 +17,9 @@ from tapemill.plans.intraday import refresh_features, run_intraday
 from tapemill.plans.retraining import decision_log
 from tapemill.schemas import ALERTS, FEATURE_SNAPSHOTS, INTRADAY_ARRIVALS, JOBS, POLICIES, TICKS
 from tapemill.settings import DriftPolicy, RetrainPolicy, Settings
+from tapemill.sources import staging
+from tapemill.sources.dataset import Dataset
 from tapemill.sources.lake import Lake
-from tapemill.sources.table import Table
 from tapemill.streaming import arrivals, sync, ticks
 from tapemill.streaming.health import follow_model_health
 from tapemill.streaming.intraday import follow_intraday
@@ -115,13 +116,13 @@ def test_twenty_batches_leave_only_two_copies_of_the_buffer(spark, lake, deliver
 def test_a_stream_stopped_after_its_first_write_ends_like_an_unbroken_one(
     spark, lake, deliver, tmp_path, monkeypatch, follow, schema, records, result
 ):
-    def write_and_stop(*arguments, swap=Table.swap):
-        swap(*arguments)
+    def write_and_stop(*arguments, publish=staging.publish):
+        publish(*arguments)
         raise RuntimeError("made-up stop")
 
     stream, unbroken = deliver(schema, records), Lake(spark, str(tmp_path / "unbroken"))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
-        patch.setattr(Table, "swap", write_and_stop)
+        patch.setattr(staging, "publish", write_and_stop)
         follow(lake, stream).awaitTermination()
     for each in (lake, unbroken):
         follow(each, stream).awaitTermination()
@@ -183,7 +184,7 @@ def test_a_recent_batch_resumes_exactly_without_reading_older_weeks(spark, lake,
         days = enumerate(prices, first_day)
         return [(n, ticker, "60m", f"{day(n)} 10:00:00", *[price] * 4, 1, NOW) for n, price in days]
 
-    def read(stored, periods=None, original=Table.read):
+    def read(stored, periods=None, original=Dataset.read):
         weeks_read.extend([periods] if stored is lake.intraday_raw else [])
         return original(stored, periods)
 
@@ -192,7 +193,7 @@ def test_a_recent_batch_resumes_exactly_without_reading_older_weeks(spark, lake,
     records = bars_of("A", zigzag(100)) + bars_of("FLAT", [*zigzag(60), *[5.0] * 40]) + bars_of("NEW", zigzag(25), 75)
     refresh_features(lake, timed([record for record in records if record[0] < 91]))
     weeks_read = []
-    monkeypatch.setattr(Table, "read", read)
+    monkeypatch.setattr(Dataset, "read", read)
     refresh_features(lake, timed([record for record in records if record[0] >= 89]))
     assert min(map(min, weeks_read)) > str(day(60))
     assert_same(lake.intraday_features.read(), intraday_features(complete_bars(timed(records))))
