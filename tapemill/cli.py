@@ -45,6 +45,8 @@ STREAMS = {
     "model-health": (schemas.ALERTS, health.follow_model_health),
 }
 
+LIVE_STATES = {"tick-buffer": ticks.tick_buffer, "last-price": ticks.current_prices}
+
 
 def _nightly(site: Deployment, options: Options) -> bool:
     """Refresh the features, then optionally check for drift, sync and monitor."""
@@ -221,6 +223,11 @@ def _stream_sync(site: Deployment, options: Options) -> None:
     sync.follow(read_arrivals(site.spark, options.folder, schemas.FEATURE_SNAPSHOTS), options.every).awaitTermination()
 
 
+def _live(site: Deployment, options: Options) -> None:
+    """Read what a tick stream holds in its state."""
+    _deliver(LIVE_STATES[options.name](site.lake), options)
+
+
 def _query(site: Deployment, options: Options) -> None:
     """Run a ready-made query on the input tables."""
     _deliver(all_queries()[options.name](site.spark, site.settings.folders.inputs), options)
@@ -319,6 +326,8 @@ def _parser() -> argparse.ArgumentParser:
     option("folder", help="where the files arrive")
     option = command("stream-sync", _stream_sync, every)
     option("folder", help="where the files arrive")
+    option = command("live", _live, output)
+    option("name", choices=LIVE_STATES)
     option = command("query", _query, output)
     option("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     option = command("sql", _sql, output)

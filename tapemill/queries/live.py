@@ -15,7 +15,13 @@ from tapemill.streaming.arrivals import read_arrivals, replay
 from tapemill.streaming.health import follow_model_health
 from tapemill.streaming.intraday import follow_intraday
 from tapemill.streaming.sync import StreamingSync
-from tapemill.streaming.ticks import follow_last_price, follow_tick_bars, follow_tick_buffer, published_prices
+from tapemill.streaming.ticks import (
+    follow_last_price,
+    follow_tick_bars,
+    follow_tick_buffer,
+    published_prices,
+    tick_buffer,
+)
 from tapemill.workspace import temporary_folder
 
 # Which feature rows are delivered how many hours from now.
@@ -44,7 +50,7 @@ def stream_tick_buffer(spark: SparkSession, data_dir: str, *, size: int = 100) -
     """The last ``size`` live prices of every ticker."""
     lake = Lake.scratch(spark)
     follow_tick_buffer(lake, replay(_ticks(spark, data_dir)), size).awaitTermination()
-    return lake.tick_buffer.read().select("ticker", "slot_no", "tick_id", "ts", "price")
+    return tick_buffer(lake)
 
 
 def stream_last_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The Spark session of the command line. The library itself works in any session and leaves it as it was."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +18,16 @@ SESSION_DEFAULTS = {
 def create_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and resources come from ``spark-submit`` or the overrides."""
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give some of Spark's settings other values for the length of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

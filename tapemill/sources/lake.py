@@ -106,8 +106,6 @@ class Lake:
         self.return_model_errors = table("models/next_day_return_errors")
 
         self.ticks = table("live/ticks", schemas.TICKS, TICK_HOUR)
-        self.tick_buffer = table("live/tick_buffer", {**schemas.TICKS, "slot_no": "int"})
-        self.last_ticks = table("live/last_ticks", {**schemas.TICKS, "slot_no": "int"})
         self.price_updates = table("live/price_updates", schemas.PRICE_UPDATES)
         self.tick_bars = table("live/tick_bars", schemas.TICK_BARS, BAR_HOUR)
         self.health_checks = table("live/health_checks", schemas.HEALTH_CHECKS, _in_utc("month", "check_at"))

@@ -10,10 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.schemas import Schema, ddl
+from tapemill.session import configured
 from tapemill.workspace import temporary_folder, temporary_scope
 
 BatchJob = Callable[[DataFrame, int], object]
 
+# A restart needs only the last version of the state, of which Spark would keep a hundred.
+_SHORT_HISTORY = {"spark.sql.streaming.minBatchesToRetain": "2"}
+
+# A run that stops once it has caught up ends before Spark's background upkeep would drop the older versions.
+_UPKEEP_ON_COMMIT = {
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
+}
+
 
 def read_arrivals(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """The rows of every file that is or comes to be in a folder."""
@@ -33,4 +43,6 @@ def start(stream: DataFrame, job: BatchJob, checkpoint: str, every: str | None,
     """Run ``job`` on each batch: at an interval such as '1 minute' or, without one, until caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(temporary_scope()(job)).trigger(**trigger).start()
+    # A stream takes a copy of the session's settings as it starts.
+    with configured(stream.sparkSession, _SHORT_HISTORY | ({} if every else _UPKEEP_ON_COMMIT)):
+        return writer.foreachBatch(temporary_scope()(job)).trigger(**trigger).start()

@@ -1,48 +1,51 @@
-"""Live prices: a buffer of recent ticks, the last price, and bars.
-
-State lives in tables rather than in a per-ticker state function. That would send all of a busy
-ticker's ticks through one task, whereas ranking and aggregating shrink them before the shuffle.
-"""
+"""Live prices: a buffer of recent ticks, the last price, and bars."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.operators.keyed import latest_by, upsert
-from tapemill.operators.lookups import for_tickers
-from tapemill.operators.ticks import BAR_MINUTES, bar_start, last_prices, priced_ticks, tick_bars, with_new_ticks
-from tapemill.sources.dataset import Dataset
+from tapemill.operators.ticks import BAR_MINUTES, bar_start, priced_ticks, tick_bars
 from tapemill.sources.lake import Lake
 from tapemill.streaming.arrivals import start
+from tapemill.streaming.tick_state import buffer_ticks, buffered_prices, buffered_ticks
 from tapemill.workspace import materialize
 
 MIN_BUFFER_SIZE = 10
 
 
 def follow_tick_buffer(lake: Lake, ticks: DataFrame, size: int = 100, every: str | None = None) -> StreamingQuery:
-    """Keep each ticker's last ``size`` ticks, and no more, in ``lake.tick_buffer``. Late ticks slot in by time."""
+    """Keep each ticker's last ``size`` ticks, and no more, for :func:`tick_buffer`. Late ticks slot in by time."""
     if size < MIN_BUFFER_SIZE:
         raise ValueError(f"A buffer holds at least {MIN_BUFFER_SIZE} ticks")
 
-    def apply(batch: DataFrame, _: int) -> None:
-        _keep_newest(lake.tick_buffer, batch, size)
+    def update_state_only(quotes: DataFrame, _: int) -> None:
+        quotes.write.format("noop").mode("append").save()
+
+    return start(buffer_ticks(ticks, size), update_state_only, lake.stream_checkpoint("tick_buffer"), every, "update")
+
 
-    return start(ticks, apply, lake.stream_checkpoint("tick_buffer"), every)
+def tick_buffer(lake: Lake) -> DataFrame:
+    """The buffered ticks, read straight from the stream's state. No table holds a second copy."""
+    return buffered_ticks(lake.spark, lake.stream_checkpoint("tick_buffer"))
 
 
 def follow_last_price(lake: Lake, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append to ``lake.price_updates`` the last price and its change for each ticker that a batch touches."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _keep_newest(lake.last_ticks, batch, 2)
-        touched = for_tickers(lake.last_ticks.read(), priced_ticks(batch).select("ticker").distinct())
-        lake.price_updates.append(last_prices(touched).withColumn("batch_id", F.lit(batch_id)), batch_id)
+    def publish(quotes: DataFrame, batch_id: int) -> None:
+        lake.price_updates.append(quotes.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+    return start(buffer_ticks(ticks, 2), publish, lake.stream_checkpoint("last_price"), every, "update")
+
 
-    return start(ticks, apply, lake.stream_checkpoint("last_price"), every)
+def current_prices(lake: Lake) -> DataFrame:
+    """Every ticker's last price, from the stream's state, however long the log of updates has grown."""
+    return buffered_prices(lake.spark, lake.stream_checkpoint("last_price"))
 
 
 def published_prices(lake: Lake) -> DataFrame:
-    """What a subscriber to the price updates knows by now."""
+    """The same as a subscriber to the price updates knows it."""
     return latest_by(lake.price_updates.read(), ["ticker"], "batch_id").drop("batch_id")
 
 

@@ -94,24 +94,48 @@ def test_the_buffer_keeps_the_newest_ticks_by_time(lake, deliver):
     assert buffer.count() == 11
 
 
-def test_twenty_batches_leave_only_two_copies_of_the_buffer(spark, lake, deliver, tmp_path):
-    for number in range(20):
-        deliver(TICKS, [tick(number, number, 1.0)])
-    one_by_one = arrivals.read_arrivals(spark, str(tmp_path / "arrivals"), TICKS, files_per_batch=1)
-    ticks.follow_tick_buffer(lake, one_by_one, size=10).awaitTermination()
-    assert lake.tick_buffer.version().number == 20
-    assert [len(list(Path(lake.tick_buffer.path).glob(pattern))) for pattern in ("0*", "_versions/*.json")] == [2, 2]
+def test_the_stored_state_does_not_grow_over_twenty_restarts(lake, deliver):
+    assert ticks.tick_buffer(lake).count() == 0
+    state, sizes = Path(lake.stream_checkpoint("tick_buffer"), "state"), []
+    for run in range(20):
+        batch = [tick(number, number, number / 7, "AB"[number % 2]) for number in range(300 * run, 300 * run + 300)]
+        ticks.follow_tick_buffer(lake, deliver(TICKS, batch)).awaitTermination()
+        sizes.append(sum(path.stat().st_size for path in state.rglob("*") if path.is_file()))
+    assert max(sizes[10:]) <= 1.05 * max(sizes[:6])
+    assert rows(ticks.tick_buffer(lake), "tick_id") == [(number,) for number in range(5_800, 6_000)]
+    assert [path.name for path in Path(lake.root).iterdir()] == ["streams"]
+
+
+def test_a_hot_ticker_reaches_its_state_as_one_buffer_per_task(spark, lake, deliver, capsys):
+    choose = random.Random(3)
+    records = [tick(n, choose.randrange(500), float(n), "HOT" if n % 50 else "COLD") for n in range(25_000)]
+    deliver(TICKS, records)
+    query = ticks.follow_tick_buffer(lake, deliver(TICKS, records[::-3]), size=10)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("WithState") < plan.index("Exchange") < plan.index("MapInPandas")
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    buffer = ticks.tick_buffer(lake)
+    assert_same(buffer, tick_operators.newest_ticks(table(spark, TICKS, records), 10).select(buffer.columns))
+
+
+def test_a_buffer_stopped_before_its_commit_doubles_no_tick(lake, deliver, stop_after_first_batch):
+    with pytest.raises(Exception, match="made-up stop"):
+        ticks.follow_tick_buffer(lake, deliver(TICKS, [tick(1, 0, 1.0), tick(2, 1, 2.0)])).awaitTermination()
+    ticks.follow_tick_buffer(lake, deliver(TICKS, [tick(3, 0, 3.0)])).awaitTermination()
+    assert rows(ticks.tick_buffer(lake), "slot_no", "tick_id") == [(1, 1), (2, 3), (3, 2)]
 
 
 @pytest.mark.parametrize(
     ("follow", "schema", "records", "result"),
     [
-        (ticks.follow_tick_buffer, TICKS, [tick(1, 0, 1.0), tick(2, 1, 2.0)], "tick_buffer"),
+        (ticks.follow_last_price, TICKS, [tick(1, 0, 1.0), tick(2, 1, 2.0)], "price_updates"),
         (follow_intraday, INTRADAY_ARRIVALS, [intraday_bar(n, n, n + 1.0) for n in range(22)], "intraday_features"),
         (follow_model_health, ALERTS, [{"ticker": "A", "detected_at": NOW}], "health_checks"),
         (follow_sync, FEATURE_SNAPSHOTS, [bar("A", 0, 1.0, row_id=1), bar("A", 1, INF, row_id=2)], "serving"),
     ],
-    ids=["buffer", "intraday", "health", "sync"],
+    ids=["prices", "intraday", "health", "sync"],
 )
 def test_a_stream_stopped_after_its_first_write_ends_like_an_unbroken_one(
     spark, lake, deliver, tmp_path, monkeypatch, follow, schema, records, result
@@ -140,6 +164,7 @@ def test_prices_are_published_once_for_the_tickers_a_batch_touches(lake, deliver
     ticks.follow_last_price(lake, deliver(TICKS, [tick(3, 9, 3.0), tick(4, 20, None, "B")])).awaitTermination()
     assert rows(lake.price_updates.read(), "batch_id", "ticker") == [(0, "A"), (0, "B"), (1, "A")]
     assert rows(ticks.published_prices(lake), "ticker", "last_price", "price_change") == [("A", 5, 2), ("B", 1, None)]
+    assert_same(ticks.current_prices(lake), ticks.published_prices(lake))
 
 
 def test_late_ticks_correct_their_bar_and_copies_do_not(lake, deliver, stop_after_first_batch):
