@@ -21,7 +21,6 @@ from tapemill.settings import Settings, load_settings
 from tapemill.sources import catalog
 from tapemill.sources.database import BATCH_ROWS, Database
 from tapemill.sources.dataset import read_dataset
-from tapemill.sources.text_folder import read_text_folder
 from tapemill.streaming import health, ticks
 from tapemill.streaming.arrivals import read_arrivals
 from tapemill.streaming.intraday import follow_intraday
@@ -99,9 +98,12 @@ def _intraday(site: Deployment, options: Options) -> None:
 
 
 def _import_intraday(site: Deployment, options: Options) -> None:
-    """Take a folder of <ticker>_<interval>_raw.csv files into the intraday layers."""
-    lines = csv_files.parse_lines(csv_files.interval_files(read_text_folder(site.spark, options.folder)))
-    intraday.run_intraday(site.lake, csv_files.as_intraday_arrivals(lines), policy=site.settings.quality)
+    """Take a folder of <ticker>_<interval>_raw.csv files, with its refreshed weeks, into the intraday layers."""
+    if options.raw_only:
+        intraday_files.import_files(site.lake, options.folder).groupBy("change_type").count().show()
+    else:
+        filed = intraday_files.filed_arrivals(site.spark, options.folder)
+        intraday.run_intraday(site.lake, filed, policy=site.settings.quality)
 
 
 def _refresh_intraday_files(site: Deployment, options: Options) -> None:
@@ -291,6 +293,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--days", type=int, default=intraday.DEFAULT_PERIOD_DAYS, help="how many sessions to download")
     option = command("import-intraday", _import_intraday)
     option("folder")
+    option("--raw-only", action="store_true", help="merge just the new and revised bars into the raw layer")
     option = command("refresh-intraday-files", _refresh_intraday_files)
     for layer in ("raw", "cleaned", "final"):
         option(layer, help=f"the folder of the {layer} layer")

@@ -8,6 +8,11 @@ from tapemill.functions.numeric import finite
 from tapemill.functions.parsing import parse_wall_clock
 from tapemill.operators.keyed import latest_by
 
+# The arrival id of a bar that was imported from a file. It lies below that of any fetch.
+IMPORTED = -(2**62)
+
+_BOOKKEEPING = ("arrival_id", "origin", "filed_volume", "first_polled_at", "last_polled_at")
+
 
 def with_finite_prices(bars: DataFrame) -> DataFrame:
     """Turn NaN and infinite prices into null, the library's only form of a missing value."""
@@ -31,6 +36,17 @@ def newest_intraday_bars(timed: DataFrame) -> DataFrame:
     return latest_by(timed, INTRADAY_KEY, "arrival_id")
 
 
+def merged_intraday_bars(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The raw layer with more bars. The last arrival wins wholly, and an import overrules an earlier import.
+
+    Whichever version wins, a bar keeps the times of the first and last polls that held it.
+    """
+    earlier = stored.withColumn("arrival_id", F.col("arrival_id") - (F.col("arrival_id") == IMPORTED).cast("long"))
+    newest = (F.max_by(name, "arrival_id").alias(name) for name in ("arrival_id", *BAR_VALUES, "filed_volume"))
+    polls = (F.min("first_polled_at").alias("first_polled_at"), F.max("last_polled_at").alias("last_polled_at"))
+    return earlier.unionByName(arrived, allowMissingColumns=True).groupBy(*INTRADAY_KEY).agg(*newest, *polls)
+
+
 def is_complete() -> Column:
     """True for a bar that has all four prices and a volume."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in BAR_VALUES))
@@ -38,7 +54,7 @@ def is_complete() -> Column:
 
 def complete_bars(bars: DataFrame) -> DataFrame:
     """Drop incomplete bars and the bookkeeping of the raw layers. Implausible values stay."""
-    return bars.where(is_complete()).drop("arrival_id", "origin")
+    return bars.where(is_complete()).drop(*_BOOKKEEPING)
 
 
 def clean_daily_bars(arrivals: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """Per-ticker CSV files as rows of ``(file_name, modified_at, csv_text)``, to bars and back.
 
 Spark's CSV reader applies one header to all files, but every file here has its own column order.
-A file holds one ticker's days, so it is small; the number of files is what grows.
+A file of one ticker's days is small, and the number of files is what grows. A file of intraday bars has no such
+bound, and comes as :class:`SplitFiles` instead.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.columns import DAILY_KEY, INTRADAY_KEY, INTRADAY_SERIES, PRICES
+from tapemill.columns import BAR_VALUES, DAILY_KEY, INTRADAY_KEY, INTRADAY_SERIES, PRICES
 from tapemill.functions.numeric import finite, is_finite
 from tapemill.functions.parsing import parse_date, parse_number, parse_wall_clock
-from tapemill.operators.bars import is_complete
+from tapemill.operators.bars import IMPORTED, is_complete
 from tapemill.operators.keyed import latest_by
 
 RAW_SUFFIX = "_raw.csv"
@@ -31,6 +33,18 @@ HEADER_NAMES = {
 }
 
 
+class SplitFiles(NamedTuple):
+    """Files that were read in splits. Both tables are keyed by ``file`` and ``split``.
+
+    ``lines`` holds each ``line`` with a ``row`` number that counts up within its split. ``splits`` has the
+    ``file_name``, the file's ``header``, what to add to a row number to get the line's, ``row_to_line_no``, and the
+    ``open_row`` that ends the file without a line break.
+    """
+
+    splits: DataFrame
+    lines: DataFrame
+
+
 def by_name(files: DataFrame, suffix: str = RAW_SUFFIX) -> DataFrame:
     """The files that end in ``suffix``, keyed by the rest of their name, for looking up given tickers."""
     ticker = F.left("file_name", F.length("file_name") - len(suffix))
@@ -61,23 +75,46 @@ def parse_lines(files: DataFrame, extra_columns: Sequence[str] = ()) -> DataFram
     repeats, as in ``Close`` and ``Close.1``, the leftmost number wins. ``has_adj_close`` tells an absent
     column from an empty cell. ``extra_columns`` are further numbers, under their own names.
     """
-    *series, time = _key_of(files)
-    parse_time = parse_date if time == "trade_date" else parse_wall_clock
-    titles = HEADER_NAMES | {name: name for name in extra_columns}
-    positions = {f"{name}_at": _cell_positions(title) for name, title in titles.items()}
+    series, positions = _key_of(files)[:-1], _header_positions(extra_columns)
     lines = (
         files.select(*series, F.split("csv_text", r"\r?\n").alias("lines"))
         .withColumn("header", F.split(F.get("lines", 0), ","))
         .withColumns(positions)
         .select(*series, *positions, F.posexplode("lines").alias("index", "line"))
-        .where("index > 0 AND line != ''")
-        .withColumn("cells", F.split("line", ","))
     )
+    return _typed_rows(lines.withColumn("line_no", F.col("index") + 1), extra_columns)
+
+
+def parse_splits(files: SplitFiles, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """The same rows for files read in splits, whose ``splits`` have been given their ticker and interval.
+
+    Headers are matched once per split and joined to the lines by split, so no file meets in one task.
+    """
+    headers = files.splits.withColumn("header", F.split("header", ",")).withColumns(_header_positions(extra_columns))
+    ends_in_crlf = F.endswith("line", F.lit("\r")) & ~F.col("row").eqNullSafe(F.col("open_row"))
+    lines = files.lines.join(headers, ["file", "split"]).withColumns(
+        {
+            "line_no": F.expr("int(row + row_to_line_no)"),
+            "line": F.when(ends_in_crlf, F.expr("left(line, length(line) - 1)")).otherwise(F.col("line")),
+        }
+    )
+    return _typed_rows(lines, extra_columns)
+
+
+def _header_positions(extra_columns: Sequence[str]) -> dict[str, Column]:
+    titles = HEADER_NAMES | {name: name for name in extra_columns}
+    return {f"{name}_at": _cell_positions(title) for name, title in titles.items()}
+
+
+def _typed_rows(numbered_lines: DataFrame, extra_columns: Sequence[str]) -> DataFrame:
+    *series, time = _key_of(numbered_lines)
+    parse_time, titles = parse_date if time == "trade_date" else parse_wall_clock, [*HEADER_NAMES, *extra_columns]
+    lines = numbered_lines.where("line_no > 1 AND line != ''").withColumn("cells", F.split("line", ","))
     # The first cell of a name is read in generated code. Only if that fails are the others searched.
     first_cells = {name: parse_number(F.expr(f"get(cells, get({name}_at, 0))")) for name in titles}
     return lines.withColumns(first_cells).select(
         *series,
-        F.expr("index + 1 AS line_no"),
+        "line_no",
         parse_time(F.trim(F.substring_index("line", ",", 1))).alias(time),
         *(F.coalesce(finite(name), _leftmost_number(f"{name}_at")).alias(name) for name in titles),
         F.expr("size(adj_close_at) > 0 AS has_adj_close"),
@@ -104,10 +141,16 @@ def last_line_per_day(lines: DataFrame) -> DataFrame:
     return latest_by(lines.where(F.isnotnull("trade_date")), DAILY_KEY, "line_no")
 
 
+def last_line_per_bar(lines: DataFrame) -> DataFrame:
+    """The bars that intraday files store: for each series and readable time, the line written last."""
+    timed = lines.where(F.isnotnull("bar_ts")).select(*INTRADAY_KEY, *BAR_VALUES, "line_no")
+    return latest_by(timed, INTRADAY_KEY, "line_no").drop("line_no")
+
+
 def as_intraday_arrivals(lines: DataFrame) -> DataFrame:
-    """Lines of intraday files as timed bars. Their ids follow the line order and lie below any real fetch's."""
-    arrivals = lines.where(F.isnotnull("bar_ts")).withColumn("arrival_id", F.col("line_no") - 2**32)
-    return arrivals.selectExpr(*INTRADAY_KEY, "arrival_id", *PRICES, "try_cast(volume AS bigint) AS volume")
+    """Those bars for the typed raw layer, below any fetched version. ``filed_volume`` is the volume unrounded."""
+    volumes = ("try_cast(volume AS bigint) AS volume", "volume AS filed_volume")
+    return last_line_per_bar(lines).selectExpr(*INTRADAY_KEY, f"{IMPORTED}L AS arrival_id", *PRICES, *volumes)
 
 
 def is_complete_line() -> Column:
@@ -183,16 +226,25 @@ def render_files(bars: DataFrame, suffix: str = RAW_SUFFIX) -> DataFrame:
     return files.select("file_name", text.alias("csv_text"))
 
 
+def bar_week() -> Column:
+    """The Monday of a bar's week."""
+    return F.trunc(F.to_date("bar_ts"), "week")
+
+
+def week_file_name(suffix: str) -> Column:
+    """The name of the file for a row's ``week`` and series."""
+    return F.concat(F.concat_ws("_", F.col("week").cast("string"), *INTRADAY_SERIES), F.lit(suffix))
+
+
 def render_weeks(bars: DataFrame, suffix: str, listed: Column) -> DataFrame:
-    """One ``<monday>_<ticker>_<interval><suffix>`` file per series and week, of the bars that are ``listed``.
+    """One ``<monday>_<ticker>_<interval><suffix>`` file per series and ``week``, of the bars that are ``listed``.
 
     A week in which none is listed still gets its header, so that it replaces an earlier file of that week.
     """
-    monday = F.trunc(F.to_date("bar_ts"), "week").cast("string")
-    name = F.concat(F.concat_ws("_", monday, *INTRADAY_SERIES), F.lit(suffix))
     values = [column for column in bars.columns if column not in INTRADAY_KEY]
     text = _csv_text("Datetime", values, _lines("bar_ts", values, listed)["text"])
-    return bars.groupBy(name.alias("file_name")).agg(text.alias("csv_text"))
+    weeks = bars.groupBy(*INTRADAY_SERIES, bar_week().alias("week")).agg(text.alias("csv_text"))
+    return weeks.withColumn("file_name", week_file_name(suffix))
 
 
 def _lines(time: str, values: Sequence[str], listed: Column, *extras: Column) -> Column:

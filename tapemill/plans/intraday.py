@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.columns import INTRADAY_SERIES
-from tapemill.operators.bars import complete_bars, is_complete, newest_intraday_bars
+from tapemill.operators.bars import complete_bars, is_complete, merged_intraday_bars
 from tapemill.operators.indicators import resume_intraday
 from tapemill.operators.keyed import latest_by
 from tapemill.plans.features import publish_warnings
@@ -20,7 +20,7 @@ DEFAULT_PERIOD_DAYS = 5
 def merge_fetch(lake: Lake, fetched: DataFrame) -> None:
     """Merge timed bars into the raw layer. The last arrival of a bar wins, and no bar is ever dropped."""
     table = lake.intraday_raw
-    table.update(lambda stored: newest_intraday_bars(stored.unionByName(fetched)), table.periods_of(fetched))
+    table.update(lambda stored: merged_intraday_bars(stored, fetched), table.periods_of(fetched))
 
 
 def run_intraday(
@@ -79,8 +79,6 @@ def _store_features(lake: Lake, series: DataFrame, fetched: DataFrame) -> None:
     features = rows.drop("mark").dropna(subset=INTRADAY_INDICATORS.columns)
     by_week = rows.select(*key, "bar_ts", "mark", marks.period.label.alias("week"))
     week_ends = latest_by(by_week, [*key, "week"], "bar_ts").drop("week")
-    together(
-        lake.spark,
-        lambda: lake.intraday_features.replace_groups(series, features, changes),
-        lambda: marks.replace_groups(series, week_ends, changes),
-    )
+    lake.intraday_features.replace_groups(series, features, changes)
+    # Last, because marks vouch for the features before them.
+    marks.replace_groups(series, week_ends, changes)

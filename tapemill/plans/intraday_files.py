@@ -1,40 +1,38 @@
-"""The intraday run on CSV files: top up the raw layer from the vendor, and write the cleaned and final layers.
+"""Intraday CSV files: importing the raw layer, topping it up, and writing the cleaned and final layers.
 
 A series has no bound on its length, so every layer is written as one file per series and week, named
 ``<monday>_<ticker>_<interval><suffix>``. The raw layer keeps these in its subfolder ``weeks``, where they
-outrank a series' single ``<ticker>_<interval>_raw.csv``, which is read but never changed.
+outrank a series' single ``<ticker>_<interval>_raw.csv``, which is read in splits and never changed.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.columns import BAR_VALUES, INTRADAY_KEY, INTRADAY_SERIES
 from tapemill.operators import csv_files
 from tapemill.operators.bars import is_complete
-from tapemill.operators.csv_files import CLEANED_SUFFIX, FINAL_SUFFIX, RAW_SUFFIX
+from tapemill.operators.csv_files import CLEANED_SUFFIX, FINAL_SUFFIX, RAW_SUFFIX, bar_week, render_weeks
 from tapemill.operators.indicators import intraday_features
-from tapemill.operators.keyed import latest_by, upsert
+from tapemill.operators.keyed import absent_from, upsert
 from tapemill.operators.lookups import for_tickers
-from tapemill.plans.intraday import DEFAULT_PERIOD_DAYS, warn_of_short_series
+from tapemill.plans.intraday import DEFAULT_PERIOD_DAYS, merge_fetch, warn_of_short_series
 from tapemill.plans.runs import together
 from tapemill.schemas import INTRADAY_BARS
 from tapemill.settings import INTRADAY_INDICATORS, QualityPolicy
 from tapemill.sources.inputs import no_rows
 from tapemill.sources.lake import Lake
-from tapemill.sources.text_folder import read_text_folder, write_text_files
-from tapemill.sources.vendor import Vendor
+from tapemill.sources.text_folder import read_text_folder, scan_text_folder, write_text_files
+from tapemill.sources.vendor import Vendor, stored_reply
 from tapemill.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
 INTERVALS = ("1m", "5m", "15m", "60m")
 
 _BAR = [*INTRADAY_KEY, *BAR_VALUES]
+_SERIES = list(INTRADAY_SERIES)
 
 
 @dataclass(frozen=True)
@@ -45,10 +43,41 @@ class CsvLayers:
     cleaned: str
     final: str
 
-    @property
-    def raw_weeks(self) -> str:
-        """Where topped-up raw bars are written."""
-        return f"{self.raw}/weeks"
+
+def whole_file_lines(spark: SparkSession, folder: str, tickers: DataFrame | None = None) -> DataFrame:
+    """The typed lines of a folder's ``<ticker>_<interval>_raw.csv`` files, of any size, for some tickers or all."""
+    files = scan_text_folder(spark, folder, lambda name: name.endswith(RAW_SUFFIX))
+    return csv_files.parse_splits(files._replace(splits=for_tickers(csv_files.interval_files(files.splits), tickers)))
+
+
+def raw_lines(spark: SparkSession, folder: str, tickers: DataFrame | None = None) -> DataFrame:
+    """All lines of a raw layer. Those of its weekly files are numbered after any line of a whole file."""
+    weeks = for_tickers(csv_files.week_files(read_text_folder(spark, _weeks(folder)), RAW_SUFFIX), tickers)
+    weekly = csv_files.parse_lines(weeks).withColumn("line_no", F.col("line_no") + 2**32)
+    return whole_file_lines(spark, folder, tickers).unionByName(weekly)
+
+
+def filed_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars of a raw layer, refreshed ones included, as arrivals for the typed layers."""
+    return materialize(csv_files.as_intraday_arrivals(raw_lines(spark, folder)), "filed-bars")
+
+
+def import_files(lake: Lake, folder: str) -> DataFrame:
+    """Take a raw layer into ``lake.intraday_raw``, and list the bars that this 'added' or 'revised'.
+
+    Only the weeks of those bars are rewritten, so importing an unchanged folder writes nothing. A bar that the lake
+    has fetched itself stays as it is, and so does one that the folder no longer holds.
+    """
+    filed = filed_arrivals(lake.spark, folder)
+    stored = lake.intraday_raw.read().select(*INTRADAY_KEY, F.struct(*filed.columns).alias("stored"))
+    is_revised = (F.col("stored.arrival_id") <= F.col("arrival_id")) & ~F.expr(
+        " AND ".join(f"stored.{name} <=> {name}" for name in (*BAR_VALUES, "filed_volume"))
+    )
+    change_type = F.when(F.isnull("stored"), "added").when(is_revised, "revised")
+    compared = filed.join(stored, list(INTRADAY_KEY), "left").withColumn("change_type", change_type)
+    changes = materialize(compared.dropna(subset="change_type").drop("stored"), "imported-bars")
+    merge_fetch(lake, changes.drop("change_type"))
+    return changes.select(*INTRADAY_KEY, "change_type")
 
 
 def refresh_files(
@@ -60,51 +89,37 @@ def refresh_files(
     period_days: int = DEFAULT_PERIOD_DAYS,
     policy: QualityPolicy = QualityPolicy(),
 ) -> DataFrame:
-    """Refresh every series of the tickers and intervals, and return what their files hold afterwards.
+    """Refresh every series of the tickers and intervals, and return the keys of the fetched bars.
 
-    A fetched bar replaces the stored one wholly. A series without a reply keeps its raw files untouched. Each
-    returned bar has its ``origin``, 'stored' or 'fetched', and the indicators if it made the final layer.
+    A fetched bar replaces the stored one wholly. Only the weeks whose bars change are written, and in the final
+    layer the weeks after them too, so a second run writes no file.
     """
-    spark, named = lake.spark, tickers.select("ticker").where("ticker != ''")
-    stored = stored_bars(spark, layers, named, intervals)
-    fetched = _download(vendor, named, intervals, period_days)
-    merged = materialize(upsert(stored, fetched, INTRADAY_KEY), "merged-bars")
-    answered = merged.join(fetched.select(*INTRADAY_SERIES).distinct(), list(INTRADAY_SERIES), "left_semi")
-
-    def write(bars: DataFrame, folder: str, suffix: str, listed: Column) -> None:
-        write_text_files(csv_files.render_weeks(bars, suffix, listed), folder)
-
-    def write_final() -> None:
-        indicators = intraday_features(merged.where(is_complete())).drop(*BAR_VALUES)
-        write(merged.join(indicators, list(INTRADAY_KEY), "left"), layers.final, FINAL_SUFFIX, F.isnotnull("rsi_14"))
-
-    together(
-        spark,
-        lambda: write(answered, layers.raw_weeks, RAW_SUFFIX, F.lit(True)),
-        lambda: write(merged, layers.cleaned, CLEANED_SUFFIX, is_complete()),
-        write_final,
-        lambda: warn_of_short_series(lake, merged, policy),
-    )
-    origins = fetched.select(*INTRADAY_KEY, F.lit("fetched").alias("origin"))
-    return (
-        stored_bars(spark, layers, named, intervals)
-        .join(origins, list(INTRADAY_KEY), "left")
-        .fillna({"origin": "stored"})
-        .join(stored_indicators(spark, layers), list(INTRADAY_KEY), "left")
-    )
+    merged, fetched = top_up_files(layers.raw, tickers, vendor, intervals, period_days)
+    together(lake.spark, lambda: _write_derived(layers, merged), lambda: warn_of_short_series(lake, merged, policy))
+    return fetched.select(*INTRADAY_KEY)
 
 
-def stored_bars(spark: SparkSession, layers: CsvLayers, tickers: DataFrame, intervals: Sequence[str]) -> DataFrame:
-    """The raw layer's bars of some tickers and intervals. Within a file, the last line of a time wins."""
+def top_up_files(
+    folder: str,
+    tickers: DataFrame,
+    vendor: Vendor,
+    intervals: Sequence[str] = INTERVALS,
+    period_days: int = DEFAULT_PERIOD_DAYS,
+) -> tuple[DataFrame, DataFrame]:
+    """Write the weeks that the vendor's bars change to a raw layer. Returns the series' bars, and the fetched ones."""
+    stored = materialize(stored_bars(folder, tickers, intervals), "stored-bars")
+    fetched = _download(vendor, _named(tickers), intervals, period_days)
+    merged = materialize(upsert(stored, fetched, INTRADAY_KEY), "merged-bars")
+    changed = absent_from(fetched, stored, _BAR).select(*_SERIES, bar_week().alias("week")).distinct()
+    their_bars = merged.withColumn("week", bar_week()).join(changed, [*_SERIES, "week"], "left_semi").select(_BAR)
+    write_text_files(render_weeks(their_bars, RAW_SUFFIX, F.lit(True)), _weeks(folder))
+    return merged, fetched
 
-    def lines(files: DataFrame, rank: int) -> DataFrame:
-        chosen = for_tickers(files.where(F.col("bar_interval").isin(list(intervals))), tickers)
-        return csv_files.parse_lines(chosen).withColumn("version", F.lit(rank * 2**32).cast("long") + F.col("line_no"))
 
-    whole = lines(csv_files.interval_files(read_text_folder(spark, layers.raw)), 0)
-    weekly = lines(csv_files.week_files(read_text_folder(spark, layers.raw_weeks), RAW_SUFFIX), 1)
-    timed = whole.unionByName(weekly).where(F.isnotnull("bar_ts"))
-    return latest_by(timed.select(*_BAR, "version"), INTRADAY_KEY, "version").drop("version")
+def stored_bars(folder: str, tickers: DataFrame, intervals: Sequence[str] = INTERVALS) -> DataFrame:
+    """A raw layer's bars of some tickers and intervals. Within a file, the last line of a time wins."""
+    lines = raw_lines(tickers.sparkSession, folder, _named(tickers))
+    return csv_files.last_line_per_bar(lines.where(F.col("bar_interval").isin(list(intervals))))
 
 
 def stored_indicators(spark: SparkSession, layers: CsvLayers) -> DataFrame:
@@ -114,16 +129,43 @@ def stored_indicators(spark: SparkSession, layers: CsvLayers) -> DataFrame:
     return csv_files.parse_lines(files, extra_columns=names).select(*INTRADAY_KEY, *names)
 
 
-def _download(vendor: Vendor, tickers: DataFrame, intervals: Sequence[str], period_days: int) -> DataFrame:
-    """Ask once for each interval, and store the replies. An interval that fails holds up no other."""
-    nothing = no_rows(tickers.sparkSession, INTRADAY_BARS).select(_BAR)
+def _write_derived(layers: CsvLayers, bars: DataFrame) -> None:
+    """A week is stale if its cleaned file differs from its bars or its final file is missing.
 
-    def ask(interval: str) -> DataFrame:
-        try:
-            return materialize(vendor.intraday_bars(tickers, interval, period_days).select(_BAR), "vendor-replies")
-        except Exception:
-            logger.exception("The download of %s bars failed", interval)
-            return nothing
+    The cleaned files are written last, so after a stop the same weeks are still stale.
+    """
+    spark = bars.sparkSession
+    present = read_text_folder(spark, layers.cleaned).select("file_name", F.md5("csv_text").alias("digest"))
+    finals = read_text_folder(spark, layers.final).select(F.col("file_name").alias("final_name"))
+    stale = materialize(
+        render_weeks(bars, CLEANED_SUFFIX, is_complete())
+        .join(present, "file_name", "left")
+        .join(finals, F.col("final_name") == csv_files.week_file_name(FINAL_SUFFIX), "left")
+        .where("final_name IS NULL OR NOT digest <=> md5(csv_text)"),
+        "stale-weeks",
+    )
+    starts = stale.groupBy(_SERIES).agg(F.min("week").alias("first_week"))
+    indicators = intraday_features(bars.join(starts, _SERIES, "left_semi").where(is_complete())).drop(*BAR_VALUES)
+    later = bars.join(starts, _SERIES).where(bar_week() >= F.col("first_week")).select(_BAR)
+    final = later.join(indicators, list(INTRADAY_KEY), "left")
+    write_text_files(render_weeks(final, FINAL_SUFFIX, F.isnotnull("rsi_14")), layers.final)
+    write_text_files(stale, layers.cleaned)
 
-    replies = reduce(DataFrame.unionByName, map(ask, dict.fromkeys(intervals)), nothing)
-    return replies.withColumn("volume", F.col("volume").cast("double"))
+
+def _weeks(raw_folder: str) -> str:
+    return f"{raw_folder}/weeks"
+
+
+def _named(tickers: DataFrame) -> DataFrame:
+    return tickers.select("ticker").where("ticker != ''")
+
+
+def _download(vendor: Vendor, tickers: DataFrame, intervals: Sequence[str], period_days: int) -> DataFrame:
+    """Ask once for each interval, and store the replies. An interval that fails holds up no other."""
+    replies = (
+        stored_reply(partial(vendor.intraday_bars, tickers, interval, period_days), f"{interval} bars")
+        for interval in dict.fromkeys(intervals)
+    )
+    answered = [reply.select(_BAR) for reply in replies if reply is not None]
+    bars = reduce(DataFrame.unionByName, answered, no_rows(tickers.sparkSession, INTRADAY_BARS).select(_BAR))
+    return bars.withColumn("volume", F.col("volume").cast("double"))

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill.columns import DAILY_KEY, FEATURES
+from tapemill.columns import DAILY_KEY, FEATURES, INTRADAY_KEY
 from tapemill.operators import csv_files, health
 from tapemill.operators.bars import complete_bars, timed_intraday_bars
 from tapemill.operators.indicators import daily_indicators, smooth_recent_closes
@@ -100,11 +100,14 @@ def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_files_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top up the intraday CSV files and rewrite their cleaned and final layers; the bars and indicators they hold."""
     raw, output = restored_folder(spark, data_dir, "intraday_files"), scratch_folder(spark, "intraday-layers")
-    return intraday_files.refresh_files(
-        Lake.scratch(spark),
-        intraday_files.CsvLayers(raw, f"{output}/cleaned", f"{output}/final"),
-        read_input(spark, data_dir, "ticker_config"),
-        FeedVendor(intraday=read_input(spark, data_dir, "intraday_bars")),
+    layers = intraday_files.CsvLayers(raw, f"{output}/cleaned", f"{output}/final")
+    tickers, feed = read_input(spark, data_dir, "ticker_config"), read_input(spark, data_dir, "intraday_bars")
+    fetched = intraday_files.refresh_files(Lake.scratch(spark), layers, tickers, FeedVendor(intraday=feed))
+    return (
+        intraday_files.stored_bars(raw, tickers)
+        .join(fetched.withColumn("origin", F.lit("fetched")), list(INTRADAY_KEY), "left")
+        .fillna({"origin": "stored"})
+        .join(intraday_files.stored_indicators(spark, layers), list(INTRADAY_KEY), "left")
     )
 
 

@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill.columns import DAILY_KEY
+from tapemill.columns import BAR_VALUES, DAILY_KEY, INTRADAY_KEY, PRICES
 from tapemill.operators import csv_files, sketches
 from tapemill.operators.bars import newest_daily_bars, timed_intraday_bars
 from tapemill.operators.currency import convert_to_rupees
-from tapemill.plans import daily, exports, features, intraday
-from tapemill.queries.common import NOW, TODAY, clean_bars, daily_sources, restored_files
+from tapemill.plans import daily, exports, features, intraday, intraday_files
+from tapemill.queries.common import NOW, TODAY, clean_bars, daily_sources, restored_files, restored_folder
 from tapemill.settings import HISTORY_START
 from tapemill.sources.inputs import read_input
 from tapemill.sources.lake import Lake
@@ -90,12 +90,23 @@ def vendor_intraday_download(
 
 def intraday_files_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of every intraday CSV file as a typed row. Those with a time also fill the raw layer."""
-    files = csv_files.interval_files(restored_files(spark, data_dir, "intraday_files"))
-    lines = materialize(csv_files.parse_lines(files).drop("has_adj_close"), "intraday-lines")
+    parsed = intraday_files.whole_file_lines(spark, restored_folder(spark, data_dir, "intraday_files"))
+    lines = materialize(parsed.drop("has_adj_close"), "intraday-lines")
     intraday.merge_fetch(Lake.scratch(spark), csv_files.as_intraday_arrivals(lines))
     return lines
 
 
+def intraday_files_reimport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the intraday files, top them up and import them again; each stored bar with what that did to it."""
+    lake, folder = Lake.scratch(spark), restored_folder(spark, data_dir, "intraday_files")
+    vendor = FeedVendor(intraday=read_input(spark, data_dir, "intraday_bars"))
+    intraday_files.import_files(lake, folder)
+    intraday_files.top_up_files(folder, read_input(spark, data_dir, "ticker_config"), vendor)
+    changes = intraday_files.import_files(lake, folder)
+    bars = lake.intraday_raw.read().selectExpr(*INTRADAY_KEY, *PRICES, "filed_volume AS volume")
+    return bars.join(changes, list(INTRADAY_KEY), "left").fillna({"change_type": "unchanged"})
+
+
 def intraday_fetch_merge(
     spark: SparkSession, data_dir: str, *, later_from: datetime = datetime(2025, 12, 31, tzinfo=UTC)
 ) -> DataFrame:
@@ -104,7 +115,7 @@ def intraday_fetch_merge(
     is_later = F.col("fetched_at") >= F.lit(later_from)
     for fetches in (arrivals.where(~is_later), arrivals.where(is_later)):
         intraday.merge_fetch(lake, timed_intraday_bars(fetches))
-    return lake.intraday_raw.read().drop("arrival_id")
+    return lake.intraday_raw.read().select(*INTRADAY_KEY, *BAR_VALUES)
 
 
 def feed_census_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,3 +143,18 @@ SELECT unnest(series), * EXCLUDE (series, ticker, has_adj_close) FROM (
     FROM ({_lines("intraday_files", f"{_BAR_TS} AS bar_ts")})
 ) WHERE series.ticker != ''
 """
+
+INTRADAY_FILES_REIMPORT = f"""
+WITH filed AS (
+    FROM ({INTRADAY_FILES_PARSE}) WHERE bar_ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ticker, bar_interval, bar_ts ORDER BY line_no DESC) = 1
+), fetched AS (
+    SELECT * REPLACE (volume::DOUBLE AS volume), true AS is_fetched FROM ({LAST_SESSIONS})
+    WHERE ticker != '' AND bar_interval IN ('1m', '5m', '15m', '60m')
+)
+SELECT ticker, bar_interval, bar_ts, {each("IF(is_fetched, fetched.#, filed.#) AS #", BAR_VALUES)},
+       CASE WHEN line_no IS NULL THEN 'added'
+            WHEN is_fetched AND ({each("fetched.# IS DISTINCT FROM filed.#", BAR_VALUES, " OR ")}) THEN 'revised'
+            ELSE 'unchanged' END AS change_type
+FROM filed FULL JOIN fetched USING (ticker, bar_interval, bar_ts)
+"""

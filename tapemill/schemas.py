@@ -43,6 +43,13 @@ INTRADAY_BARS = {
     "volume": "bigint",
 }
 
+INTRADAY_RAW = {
+    **INTRADAY_BARS,
+    "filed_volume": "double",
+    "first_polled_at": "timestamp",
+    "last_polled_at": "timestamp",
+}
+
 INTRADAY_MARKS = {
     "ticker": "string",
     "bar_interval": "string",

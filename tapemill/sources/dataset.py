@@ -120,7 +120,7 @@ class Dataset:
 
     def update(self, change: Change, periods: Collection[str] | None = None) -> int:
         """Replace the stored rows of some periods, or of all, with ``change(those rows)``."""
-        return self.overwrite(change(self.read(periods)), periods)
+        return self.overwrite(change(self.read(periods)), periods) if periods is None or periods else 0
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, changes: DataFrame | None = None) -> None:
         """Make ``rows`` the whole content of some groups, given by their key columns; other groups stay.

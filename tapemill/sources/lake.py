@@ -81,7 +81,7 @@ class Lake:
         self.drift_warnings = table("drift_warnings")
         self.run_log = table("run_log", schemas.RUN_LOG, RUN_DAY)
 
-        self.intraday_raw = table("intraday/raw_bars", schemas.INTRADAY_BARS, BAR_WEEK, INTRADAY_KEY)
+        self.intraday_raw = table("intraday/raw_bars", schemas.INTRADAY_RAW, BAR_WEEK, INTRADAY_KEY)
         self.intraday_clean = table("intraday/clean_bars", None, BAR_WEEK, INTRADAY_KEY)
         self.intraday_features = table("intraday/features", None, BAR_WEEK, INTRADAY_KEY)
         self.intraday_marks = table("intraday/marks", schemas.INTRADAY_MARKS, BAR_WEEK)

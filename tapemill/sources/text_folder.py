@@ -1,44 +1,83 @@
-"""A folder of small text files whose names matter, such as one CSV file per ticker."""
+"""A folder of text files whose names matter, such as one CSV file per ticker."""
 
 import os
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapemill import files
+from tapemill.operators.csv_files import SplitFiles
 from tapemill.operators.layouts import add_absent_columns
 from tapemill.schemas import RAW_FILES
 from tapemill.sources.inputs import no_rows
+from tapemill.workspace import materialize
 
 # The code travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SCANNED = {"value": "string", "file_name": "string", "file_size": "bigint", "file_block_start": "bigint"}
+
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One ``(file_name, modified_at, csv_text, size)`` row per non-empty file. A missing folder holds none.
 
-    No file is opened unless its text is used, nor if a filter on ``modified_at`` rules it out.
+    No file is opened unless its text is used, nor if a filter on ``modified_at`` rules it out. For files of
+    unbounded size, use :func:`scan_text_folder`.
     """
     if not files.exists(spark, folder):
         return no_rows(spark, {**RAW_FILES, "size": "bigint"})
-    stored_name = F.substring_index("path", "/", -1)
-    decoded = F.try_url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B")))
     listing = spark.read.format("binaryFile").load(folder)
     return listing.select(
-        F.coalesce(decoded, stored_name).alias("file_name"),
+        _decoded(F.substring_index("path", "/", -1)).alias("file_name"),
         F.expr("modificationTime AS modified_at"),
         F.expr("string(content) AS csv_text"),
         F.expr("length AS size"),
     )
 
 
+def scan_text_folder(spark: SparkSession, folder: str, is_wanted: Callable[[Column], Column]) -> SplitFiles:
+    """The lines of the files whose name ``is_wanted``, read in splits, so that many tasks share a large file.
+
+    Lines end in LF or CRLF. A task can count only its own, so a split's first line number is the sum of the earlier
+    splits' counts. The lines are stored in between, since a second scan might be split elsewhere.
+    """
+    if files.exists(spark, folder):
+        text = spark.read.text(folder, lineSep="\n").select("value", "_metadata.*")
+    else:
+        text = no_rows(spark, _SCANNED)
+    # Spark gives the name as part of a URL, on top of the encoding under which it is stored.
+    name = _decoded(_decoded(F.col("file")))
+    wanted = text.selectExpr("file_name AS file", "file_block_start AS split", "file_size", "value AS line")
+    lines = materialize(wanted.where(is_wanted(name)).withColumn("row", F.monotonically_increasing_id()), "text-lines")
+
+    so_far = Window.partitionBy("file").orderBy("split")
+    whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tallies = lines.groupBy("file", "split", "file_size").agg(
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
+        F.max("row").alias("last_row"),
+        F.min_by("line", "row").alias("first_line"),
+    )
+    # Counting an LF for every line is one byte too many if the last has none, less three for a byte order mark.
+    is_open_ended = (F.sum("bytes").over(whole_file) - F.col("file_size")).isin(1, -2)
+    splits = tallies.select(
+        name.alias("file_name"),
+        "file",
+        "split",
+        F.regexp_replace(F.first("first_line").over(whole_file), r"\r\z", "").alias("header"),
+        (F.sum("lines").over(so_far) - F.col("last_row")).alias("row_to_line_no"),
+        F.when(is_open_ended, F.last("last_row").over(whole_file)).alias("open_row"),
+    )
+    return SplitFiles(splits, lines.drop("file_size"))
+
+
 def find_files(names: DataFrame, folder: str) -> DataFrame:
     """``(file_name, modified_at)`` for each ``file_name`` that exists. Unlike Spark's listing, it sees empty files."""
     address = files.arrow_uri(names.sparkSession, folder)
@@ -86,6 +125,10 @@ def write_text_files(named_texts: DataFrame, folder: str) -> int:
     return contents.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
+def _decoded(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
 def _path_of(system: FileSystem, folder: str, name: str) -> str:
     """A file lies under its storable name, unless someone else has stored it under the plain one."""
     storable = _storable(name)

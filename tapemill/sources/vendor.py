@@ -9,6 +9,7 @@ from datetime import date
 from typing import Protocol
 
 import pandas as pd
+from py4j.protocol import Py4JError
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,17 @@ class Vendor(Protocol):
         """Each ticker's bars of one interval in its last ``period_days`` sessions."""
 
 
+def stored_reply(ask: Callable[[], DataFrame], subject: str) -> DataFrame | None:
+    """Ask a vendor and store its reply; None if it fails. A failure of the cluster or its storage is an error."""
+    try:
+        return materialize(ask(), "vendor-replies")
+    except Py4JError:
+        raise
+    except Exception:
+        logger.exception("The download of %s failed", subject)
+        return None
+
+
 def download_daily(vendor: Vendor, requests: DataFrame, attempts: int = DAILY_ATTEMPTS) -> DataFrame:
     """Ask for each ticker's range, and again for those that failed or came back empty.
 
@@ -60,11 +72,8 @@ def download_daily(vendor: Vendor, requests: DataFrame, attempts: int = DAILY_AT
             break
         if attempt:
             time.sleep(vendor.retry_seconds)
-        try:
-            reply = materialize(vendor.daily_bars(unanswered), "vendor-replies")
-        except Exception:
-            logger.exception("Attempt %d of %d to download daily bars failed", attempt + 1, attempts)
-        else:
+        reply = stored_reply(lambda: vendor.daily_bars(unanswered), f"daily bars (attempt {attempt + 1} of {attempts})")
+        if reply is not None:
             replies, unanswered = replies.unionByName(reply), unanswered.join(reply, "ticker", "left_anti")
     return replies
 
