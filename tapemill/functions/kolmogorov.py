@@ -3,6 +3,7 @@
 Spark reduces each pair of samples to three numbers; only those reach Python.
 """
 
+import math
 import sys
 
 import numpy as np
@@ -15,22 +16,16 @@ from pyspark.sql.types import DoubleType
 # The code travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_EXACT_SAMPLE = 100_000
-
-_LONG_SAMPLE = 10_000
-_TESTS_PER_SWEEP = 256
-_LONG_TESTS_PER_SWEEP = 8
+# The lattice points that one step of a sweep updates, over all its tests.
+_STEP_POINTS = 1 << 15
+_MAX_LOG_PATHS = 650
 
 # Beyond this many standard errors the p-value is below the smallest double.
 _UNDERFLOW = 20
 
 
 def ks_p_value(statistic: Column | str, first_size: Column | str, second_size: Column | str) -> Column:
-    """Exact for samples of up to 100,000 values, which is four centuries of a ticker's trading days.
-
-    A larger sample is swept as one of that size, with the statistic at the same number of standard errors.
-    The p-value thus passes that size without a jump, however small the other sample is.
-    """
+    """Exact at every size. The work is that of the lattice points within the statistic of the diagonal."""
 
     @F.arrow_udf(DoubleType())
     def ks_p_value(statistics: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
@@ -41,17 +36,16 @@ def ks_p_value(statistic: Column | str, first_size: Column | str, second_size: C
 
 
 def p_values(statistics: np.ndarray, first_sizes: np.ndarray, second_sizes: np.ndarray) -> np.ndarray:
-    """The p-values of a batch of tests."""
-    standard_errors = statistics / np.sqrt(1 / first_sizes + 1 / second_sizes)
-    smaller, larger = np.minimum(np.sort([first_sizes, second_sizes], axis=0), MAX_EXACT_SAMPLE)
-    statistics = standard_errors * np.sqrt(1 / larger + 1 / smaller)
-    result = np.zeros(len(statistics))
-    by_size = np.lexsort((larger, np.log2(smaller).astype(int)))
-    by_size = by_size[standard_errors[by_size] < _UNDERFLOW]
-    is_long = larger[by_size] > _LONG_SAMPLE
-    for tests, together in ((by_size[~is_long], _TESTS_PER_SWEEP), (by_size[is_long], _LONG_TESTS_PER_SWEEP)):
-        for start in range(0, len(tests), together):
-            alike = tests[start : start + together]
+    """The p-values of a batch of tests. Tests of similar sizes are swept together."""
+    smaller, larger = np.sort([first_sizes, second_sizes], axis=0)
+    standard_errors = statistics / np.sqrt(1 / larger + 1 / smaller)
+    size_classes = 64 * np.log2(larger).astype(int) + np.log2(smaller).astype(int)
+    is_open = (standard_errors > 0) & (standard_errors < _UNDERFLOW)
+    result = np.where(standard_errors > 0, 0.0, 1.0)
+    for size_class in np.unique(size_classes[is_open]):
+        tests = np.flatnonzero(is_open & (size_classes == size_class))
+        together = max(_STEP_POINTS // larger[tests].max(), 1)
+        for alike in np.split(tests, range(together, len(tests), together)):
             result[alike] = _share_of_straying_paths(statistics[alike], larger[alike], smaller[alike])
     return result.clip(0.0, 1.0)
 
@@ -59,24 +53,40 @@ def p_values(statistics: np.ndarray, first_sizes: np.ndarray, second_sizes: np.n
 def _share_of_straying_paths(statistics: np.ndarray, larger: np.ndarray, smaller: np.ndarray) -> np.ndarray:
     """The share of interleavings whose two empirical distributions get at least this far apart.
 
-    An interleaving is a lattice path (Hodges, 1958). After ``step`` values, ``strayed[j, test]``
-    is the share of paths with ``j`` values of the smaller sample that have reached the statistic.
-    Shares, unlike path counts, cannot overflow. All tests advance together, and only the band around the
-    diagonal is updated: beyond it every path has strayed.
+    An interleaving is a lattice path (Hodges, 1958) through ``i`` values of the larger sample and ``j`` of the
+    smaller. The strayed paths into a point are the running sum over ``i`` of those into the row before, so the sweep
+    steps along the smaller sample and takes a whole row at a time. It goes through the larger sample in strips,
+    which bounds its memory and keeps the ratios of path counts within a double. Shares, unlike counts, cannot
+    overflow, and no subtraction costs a tiny one its digits.
     """
-    total = larger + smaller
-    reach = np.rint(statistics * larger * smaller).astype(np.int64)
-    taken = np.arange(smaller.max() + 1)[:, None]
-    level = taken * total
-    strayed = np.where((taken > 0) | (reach == 0), 1.0, 0.0)
-    slopes, half_width = smaller / total, (reach / total).max() + 2
-    lowest_slope, highest_slope = slopes.min(), slopes.max()
-    result = np.empty(len(total))
-    for step in range(1, total.max() + 1):
-        band = slice(max(0, int(step * lowest_slope - half_width)), int(step * highest_slope + half_width))
-        shares, from_smaller = strayed[band], np.minimum(taken[band][1:] / step, 1.0)
-        shares[1:] = from_smaller * shares[:-1] + (1.0 - from_smaller) * shares[1:]
-        shares[np.abs(level[band] - step * smaller) >= reach] = 1.0
-        ending = np.flatnonzero(total == step)
-        result[ending] = strayed[smaller[ending], ending]
+    n, m = larger[:, None], smaller[:, None]
+    reach = np.rint(statistics[:, None] * n * m).astype(np.int64)
+    before_strip = (np.arange(smaller.max() + 1) * n >= reach).astype(float)
+    result, first = np.ones(len(statistics)), 1
+    while first <= larger.max():
+        i, rows = _next_strip(first, n, m, reach)
+        level, shares = i * m, np.ones((len(statistics), len(i)))
+        ends_here = (first <= larger) & (larger <= i[-1])
+        for j in rows:
+            paths = np.cumprod((i + j) / i)
+            has_strayed = (level >= j * n + reach) | (level <= j * n - reach)
+            shares[has_strayed] = 1.0
+            shares = (before_strip[:, j, None] + np.cumsum(shares * (paths * j / (i + j)), axis=1)) / paths
+            shares[has_strayed] = 1.0
+            before_strip[:, j] = shares[:, -1]
+            ending = np.flatnonzero(ends_here & (smaller == j))
+            result[ending] = shares[ending, larger[ending] - first]
+        first += len(i)
     return result
+
+
+def _next_strip(first: int, n: np.ndarray, m: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, range]:
+    """The columns from ``first`` on that are swept at once, and the rows in which a path may not have strayed."""
+    width = min(max(_STEP_POINTS // len(n), 1), n.max() + 1 - first)
+    while True:
+        end = first + width
+        top = min(m.max(), (((end - 1) * m + reach) // n).max())
+        log_paths = math.lgamma(end + top) - math.lgamma(end) - math.lgamma(first + top) + math.lgamma(first)
+        if log_paths < _MAX_LOG_PATHS:
+            return np.arange(first, end), range(max(((first * m - reach) // n).min(), 0), top + 1)
+        width //= 2

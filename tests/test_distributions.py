@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tapemill.functions.grading import drift_severity
-from tapemill.functions.kolmogorov import MAX_EXACT_SAMPLE, p_values
+from tapemill.functions.kolmogorov import p_values
 from tapemill.operators import distributions, drift
 from tapemill.operators.distributions import compare_distributions
 from tapemill.operators.moments import moment_drift, split_half_drift
@@ -75,20 +75,21 @@ def test_p_value_is_the_share_of_all_interleavings(n, m, gap):
 
 def test_p_values_of_a_mixed_batch_are_exact_even_when_tiny():
     tests = [(450, 42, 3_000), (30, 30, 900), (42, 450, 15_000), (10_000, 31, 60_000), (700, 650, 30_000)]
+    tests += [(1_500, 1_400, 90_000), (1_100, 1_999, 700_000), (300, 33, 1), (511, 63, 9_000), (256, 32, 8_192)]
     n, m, gap = map(np.array, zip(*tests))
     expected = [counted_p_value(h, first, second) for first, second, h in tests]
     np.testing.assert_allclose(p_values(gap / (n * m), n, m), expected, rtol=1e-11)
 
 
-@pytest.mark.parametrize("n", [10_001, 50_000])
+@pytest.mark.parametrize("n", [10_001, 50_000, 200_000])
 def test_a_long_baseline_against_a_short_window_is_exact(n):
     gap = round(0.244 * n * 30)
-    assert p_value(gap / (n * 30), n, 30) == pytest.approx(counted_p_value(gap, n, 30), rel=1e-9)
+    assert p_value(gap / (n * 30), n, 30) == pytest.approx(counted_p_value(gap, n, 30), rel=0, abs=1e-13)
 
 
 def test_no_sample_size_makes_the_p_value_jump():
     assert p_value(0.03, 10_001, 3_000) == pytest.approx(p_value(0.03, 10_000, 3_000), rel=0.01)
-    exact, next_size, huge = (p_value(0.244, n, 30) for n in (MAX_EXACT_SAMPLE, MAX_EXACT_SAMPLE + 1, 10**9))
+    exact, next_size, huge = (p_value(0.244, n, 30) for n in (100_000, 100_001, 5_000_000))
     assert next_size == pytest.approx(exact, rel=1e-4)
     assert 0.99 * exact < huge < exact
     assert p_value(0.0, 10**12, 10**12) == 1
