@@ -71,7 +71,3 @@ def follow_tick_bars(
         lake.tick_bars.update(lambda stored: upsert(stored, bars, key), hours)
 
     return start(ticks, apply, lake.stream_checkpoint("tick_bars"), every)
-
-
-def _keep_newest(buffer: Dataset, batch: DataFrame, size: int) -> None:
-    buffer.update(lambda stored: with_new_ticks(stored, batch, size))
