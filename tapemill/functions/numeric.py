@@ -1,6 +1,7 @@
 """Arithmetic that stays defined on dirty numbers, whether or not ANSI mode is on."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,3 +51,13 @@ def bin_number(value: Column, low: Column, high: Column, bins: Column) -> Column
 def ratio_to_hundredths(numerator: Column, denominator: Column) -> Column:
     """A ratio of non-negative integers in whole hundredths, rounded half up without any floats."""
     return quotient(numerator * 200 + denominator, denominator * 2)
+
+
+def count_leading(items: Column, holds: Callable[[Column], Column], max_size: int) -> Column:
+    """By binary search, how many items of a sorted array meet a condition that only a prefix of them can meet."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(holds(F.get(items, passed + step - 1)), passed + step).otherwise(passed)
+
+    steps = ", ".join(str(1 << power) for power in reversed(range(max(max_size, 1).bit_length())))
+    return F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)

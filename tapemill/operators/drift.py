@@ -10,6 +10,7 @@ from tapemill.functions.grading import drift_score, drift_severity
 from tapemill.functions.kolmogorov import ks_p_value
 from tapemill.functions.numeric import is_finite, sample_stddev
 from tapemill.operators.distributions import compare_distributions, stability_history
+from tapemill.operators.profiles import SortedBaseline, compare_with_sorted
 from tapemill.settings import DriftPolicy
 
 SUMMARY_FEATURES = ("sma_20", "rsi_14", "volatility")
@@ -72,12 +73,18 @@ def coverage(sides: DataFrame, policy: DriftPolicy = DriftPolicy()) -> DataFrame
     return features.select("ticker", "feature", "baseline_count", "current_count", status.alias("status"))
 
 
-def feature_drift(sides: DataFrame, policy: DriftPolicy = DriftPolicy()) -> DataFrame:
+def feature_drift(
+    sides: DataFrame, policy: DriftPolicy = DriftPolicy(), presorted: SortedBaseline | None = None
+) -> DataFrame:
     """Both distribution tests for every ticker and feature, with a score, its severity and a verdict.
 
-    A feature has ``drifted`` if either test says so. Every ticker and every value takes part.
+    A feature has ``drifted`` if either test says so. Every ticker and every value takes part. Passing the baseline
+    ``presorted`` as well gives the same tests without shuffling it.
     """
-    compared = compare_distributions(sides, ["ticker"], policy.features, policy.min_values)
+    if presorted:
+        compared = compare_with_sorted(presorted, sides, policy.features, policy.min_values)
+    else:
+        compared = compare_distributions(sides, ["ticker"], policy.features, policy.min_values)
     p_value, psi = F.col("p_value"), F.col("psi")
     return (
         compared.withColumn("p_value", ks_p_value("statistic", "baseline_count", "current_count"))

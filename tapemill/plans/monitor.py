@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tapemill.columns import DAILY_KEY
 from tapemill.operators import drift
 from tapemill.operators.keyed import with_new_ids
+from tapemill.operators.profiles import SortedBaseline
 from tapemill.plans.runs import run_id
 from tapemill.schemas import ALERTS
 from tapemill.settings import DriftPolicy
@@ -31,7 +32,7 @@ class MonitorReport:
 
 def run_monitor(
     lake: Lake,
-    baseline: DataFrame | None,
+    baseline: DataFrame | SortedBaseline | None,
     current: DataFrame | None,
     now: datetime,
     policy: DriftPolicy = DriftPolicy(),
@@ -52,13 +53,14 @@ def run_monitor(
 
 def _monitor(
     lake: Lake,
-    baseline: DataFrame | None,
+    baseline: DataFrame | SortedBaseline | None,
     current: DataFrame | None,
     now: datetime,
     policy: DriftPolicy,
     name: str,
     since: datetime | None,
 ) -> MonitorReport:
+    presorted, baseline = (baseline, baseline.rows) if isinstance(baseline, SortedBaseline) else (None, baseline)
     if obstacle := _obstacle(baseline, current):
         return MonitorReport(obstacle, no_rows(lake.spark, ALERTS))
 
@@ -68,7 +70,7 @@ def _monitor(
 
     if logged().isEmpty():
         sides = drift.monitored_sides(baseline, current, policy)
-        found = drift.as_alerts(drift.drifted_features(drift.feature_drift(sides, policy)), now, policy)
+        found = drift.as_alerts(drift.drifted_features(drift.feature_drift(sides, policy, presorted)), now, policy)
         numbered = with_new_ids(found, ["ticker", "feature"], lake.alerts.read(), "alert_id")
         appended = lake.alerts.append(numbered.withColumn("run_id", F.lit(name)))
         if not appended and drift.common_tickers(sides).isEmpty():

@@ -11,6 +11,7 @@ from tapemill.operators import drift, notifications, retraining
 from tapemill.operators.constraints import JOB_RULES, enforce
 from tapemill.operators.keyed import with_new_ids
 from tapemill.operators.lookups import for_tickers
+from tapemill.operators.profiles import SortedBaseline
 from tapemill.plans.monitor import MonitorReport, run_monitor
 from tapemill.plans.runs import together
 from tapemill.schemas import DECISIONS
@@ -110,7 +111,7 @@ def respond_to_alerts(lake: Lake, alerts: DataFrame, now: datetime, settings: Se
 
 def monitor_and_respond(
     lake: Lake,
-    baseline: DataFrame | None,
+    baseline: DataFrame | SortedBaseline | None,
     current: DataFrame | None,
     now: datetime,
     settings: Settings = Settings(),

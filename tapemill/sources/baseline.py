@@ -1,16 +1,23 @@
 """The drift baseline: a frozen copy of the features that later data is compared with."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapemill import files
 from tapemill.columns import FEATURES
+from tapemill.operators.drift import side_by_side
+from tapemill.operators.profiles import SortedBaseline, oversized_tickers, profiles_of
 from tapemill.schemas import ddl
 
 logger = logging.getLogger(__name__)
 
+_BUCKET_ROWS = 2_000_000
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 100_000
+
 
 def freeze_baseline(features: DataFrame, path: str) -> DataFrame:
     """Write every row and column to ``path`` and return the copy. An existing baseline is never overwritten."""
@@ -33,3 +40,32 @@ def load_baseline(spark: SparkSession, path: str, features: Sequence[str] = FEAT
     schema = {"row_id": "bigint", "ticker": "string", "trade_date": "date", **dict.fromkeys(features, "double")}
     reader = spark.read.schema(ddl(schema))
     return reader.parquet(path) if extension == "parquet" else reader.json(path, multiLine=True, mode="FAILFAST")
+
+
+def sorted_baseline(baseline: DataFrame, folder: str, features: Sequence[str] = FEATURES) -> SortedBaseline:
+    """The baseline as a table of sorted profiles, bucketed by ticker, which is written under ``folder`` only once.
+
+    The copy is named by a checksum of the values, so a restart finds it and a new baseline gets its own.
+    """
+    spark, values = baseline.sparkSession, side_by_side(baseline, baseline.limit(0), features).drop("is_baseline")
+    digest = F.xxhash64(F.lit(list(features)), *values.columns, *map(F.isnull, values.columns))
+    row_count, checksum = values.agg(F.count("*"), F.sum(digest.cast("decimal(20,0)"))).first()
+    buckets = min(max(row_count // _BUCKET_ROWS, _MIN_BUCKETS), _MAX_BUCKETS)
+    path = files.qualified(spark, f"{folder}/{row_count}-{int(checksum or 0) % 2**64:016x}")
+    name = f"tapemill_baseline_{uuid.uuid4().hex}"
+    if not files.exists(spark, path):
+        with files.new_folder(spark, f"{path}.draft") as draft:
+            oversized_tickers(values).write.parquet(f"{draft}/copy/oversized")
+            profiles = profiles_of(values, features, spark.read.parquet(f"{draft}/copy/oversized"), buckets)
+            bucketed = profiles.write.bucketBy(buckets, "ticker").sortBy("ticker")
+            bucketed.saveAsTable(name, "parquet", path=f"{draft}/copy/profiles")
+            spark.sql(f"DROP TABLE {name}")
+            files.move(spark, f"{draft}/copy", path)
+
+    # Only the catalog can tell Spark that files are bucketed. The DataFrame keeps that fact, so the entry can go.
+    layout = ddl({"ticker": "string", **dict.fromkeys(features, "array<double>")})
+    clustering = f"CLUSTERED BY (ticker) SORTED BY (ticker) INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({layout}) USING parquet {clustering} LOCATION {{at}}", at=f"{path}/profiles")
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return SortedBaseline(baseline, stored, buckets, spark.read.schema("ticker string").parquet(f"{path}/oversized"))

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapemill.columns import DAILY_KEY
 from tapemill.operators.constraints import accepted_rows, rejected_rows
+from tapemill.operators.profiles import SortedBaseline
 from tapemill.plans.monitor import MonitorReport
 from tapemill.plans.retraining import monitor_and_respond
 from tapemill.plans.runs import together
 from tapemill.plans.sync import serve
 from tapemill.settings import Settings
+from tapemill.sources.baseline import sorted_baseline
 from tapemill.sources.lake import Lake
 from tapemill.sources.periods import NO_PERIOD
 from tapemill.streaming.arrivals import start
@@ -64,7 +67,16 @@ class StreamingSync:
         last = F.max(F.struct("batch_id", F.unix_seconds("received_at")))
         batch_id, received = self.lake.streamed_features.read(periods).agg(last).first()[0] or (None, 0)
         run = f"batch-{batch_id}", datetime.fromtimestamp(received, UTC)
-        return monitor_and_respond(self.lake, self.baseline, self.recent_rows(), self.clock(), self.settings, *run)[0]
+        baseline = self.presorted or self.baseline
+        return monitor_and_respond(self.lake, baseline, self.recent_rows(), self.clock(), self.settings, *run)[0]
+
+    @cached_property
+    def presorted(self) -> SortedBaseline | None:
+        """The lake's bucketed and sorted copy of the baseline, which no batch has to shuffle again."""
+        features = self.settings.drift.features
+        if self.baseline is None or "ticker" not in self.baseline.columns or not features:
+            return None
+        return sorted_baseline(self.baseline, f"{self.lake.root}/live/baselines", features)
 
     def recent_rows(self) -> DataFrame:
         """The streamed rows of the periods that the look-back window reaches. Older ones are not even listed."""
