@@ -40,17 +40,43 @@ def resume_intraday(bars: DataFrame, marks: DataFrame) -> DataFrame:
     ``lead_from``, the first bar that the rolling windows still see. Only bars from there on need be given.
     A series with a null mark starts afresh. Warm-up rows are included.
     """
-    rsi, bar_ts, mark = f"rsi_{INTRADAY_INDICATORS.rsi}", F.col("bar_ts"), F.col("mark")
-    at_mark, before_mark = bar_ts == mark.bar_ts, bar_ts < mark.bar_ts
-    given = {f"_{name}": F.when(at_mark, mark[name]).when(before_mark, 0.0) for name in ("gains", "moves")}
-    given["_rsi"] = F.when(at_mark, mark.rsi)
-    needed = bars.join(marks, list(INTRADAY_SERIES)).where(mark.isNull() | (bar_ts >= mark.lead_from))
-    led_in = needed.withColumns({**given, "is_new": mark.isNull() | (bar_ts > mark.bar_ts)}).drop("mark")
+    led_in = _led_in(bars.join(marks, list(INTRADAY_SERIES)), "bar_ts", INTRADAY_INDICATORS)
     computed = over_groups(
         led_in, INTRADAY_SERIES, ["bar_ts"], lambda series: add_indicators(series, INTRADAY_INDICATORS, resumed=True)
     )
-    state = f"struct(bar_ts, _lead_from AS lead_from, _gains AS gains, _moves AS moves, {rsi} AS rsi) AS mark"
-    return computed.where("is_new").selectExpr(*bars.columns, *INTRADAY_INDICATORS.columns, state)
+    return _newly_marked(computed, bars.columns, "bar_ts", INTRADAY_INDICATORS)
+
+
+def resume_daily(bars: DataFrame, marks: DataFrame | None, indicators: Indicators) -> DataFrame:
+    """The same for daily bars. Any ticker that has no mark starts afresh."""
+    if marks is None:
+        state = ", ".join(f"{name}: double" for name in _state_names(indicators))
+        marked = bars.withColumn("mark", F.lit(None).cast(f"struct<trade_date: date, lead_from: date, {state}>"))
+    else:
+        marked = bars.join(marks.select("ticker", "mark"), "ticker", "left")
+    series = OrderedGroups(_led_in(marked, "trade_date", indicators), ["ticker"], ["trade_date"])
+    computed = add_indicators(series, indicators, resumed=True).to_frame()
+    return _newly_marked(computed, bars.columns, "trade_date", indicators)
+
+
+def _state_names(indicators: Indicators) -> list[str]:
+    return [*(name.removeprefix("_") for name in _decayed_sums(indicators)), "rsi"]
+
+
+def _led_in(marked: DataFrame, time: str, indicators: Indicators) -> DataFrame:
+    """The bars that are still needed. Before the mark they add nothing to the sums, and at it they add the state."""
+    mark, (*sums, _) = F.col("mark"), _state_names(indicators)
+    at_mark, before_mark = F.col(time) == mark[time], F.col(time) < mark[time]
+    given = {f"_{name}": F.when(at_mark, mark[name]).when(before_mark, 0.0) for name in sums}
+    given |= {"_rsi": F.when(at_mark, mark.rsi), "is_new": mark.isNull() | (F.col(time) > mark[time])}
+    return marked.where(mark.isNull() | (F.col(time) >= mark.lead_from)).withColumns(given).drop("mark")
+
+
+def _newly_marked(computed: DataFrame, columns: Sequence[str], time: str, indicators: Indicators) -> DataFrame:
+    sums = "".join(f"_{name} AS {name}, " for name in _state_names(indicators)[:-1])
+    rsi = f"rsi_{indicators.rsi}" if indicators.rsi else "double(NULL)"
+    mark = f"struct({time}, _lead_from AS lead_from, {sums}{rsi} AS rsi) AS mark"
+    return computed.where("is_new").selectExpr(*columns, *indicators.columns, mark)
 
 
 def add_indicators(
@@ -65,8 +91,8 @@ def add_indicators(
     - RSI is the gains' share of all movement, in percent, where both start at the first change and
       each later one has the weight ``1 / period``. It is null while the price has never moved.
 
-    The rows of a ``resumed`` series have ``_gains``, ``_moves`` and ``_rsi``, which stand for the computed values
-    where they are not null. They come back with both sums, and with ``_lead_from``, where their widest window starts.
+    The rows of a ``resumed`` series have each decayed sum and ``_rsi``, which stand for the computed values
+    where they are not null. They come back with the sums, and with ``_lead_from``, where their widest window starts.
     """
 
     def compute(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
@@ -81,11 +107,12 @@ def add_indicators(
         rolled = stepped.withColumns(_rolling(indicators, price, history))
         sums, smoothed, added = _decayed_sums(indicators), _smoothed(indicators, price), indicators.columns
         if resumed:
-            [time], reach, rsi = series.order, _widest_window(indicators), f"rsi_{indicators.rsi}"
+            # The lead-in must also outlast the warm-up of the RSI, which goes by the row number.
+            [time], reach = series.order, max(_widest_window(indicators), (indicators.rsi or 0) + 1)
             lead_from = F.coalesce(F.lag(time, reach).over(history), F.first(time).over(history))
             rolled, added = rolled.withColumn("_lead_from", lead_from), [*added, "_lead_from"]
             sums = {name: (f"coalesce({name}, {value})", decay) for name, (value, decay) in sums.items()}
-            smoothed[rsi] = F.coalesce("_rsi", smoothed[rsi])
+            smoothed |= {name: F.coalesce("_rsi", value) for name, value in smoothed.items() if name.startswith("rsi")}
         summed = with_decayed_sums(rolled, partition, "_row", sums)
         return summed.withColumns(smoothed).select(*rows.columns, *added)
 

@@ -15,10 +15,9 @@ from tapemill.columns import DAILY_KEY
 from tapemill.operators import csv_files, health, quality
 from tapemill.operators.bars import complete_bars, is_complete
 from tapemill.operators.currency import convert_to_rupees
-from tapemill.operators.indicators import daily_features
 from tapemill.operators.keyed import differing
 from tapemill.operators.lookups import for_tickers
-from tapemill.plans.features import publish_warnings
+from tapemill.plans.features import publish_warnings, update_features
 from tapemill.plans.runs import run_id, together
 from tapemill.schemas import DAILY_BARS, PARSED_FILES
 from tapemill.settings import QualityPolicy, Settings
@@ -152,7 +151,7 @@ def refresh(lake: Lake, sources: Sources, now: datetime, settings: Settings = Se
             changed_days = differing(for_tickers(layer.read(), tickers), converted, "trade_date")
         layer.replace_groups(tickers, converted, changed_days)
         cleaned = for_tickers(layer.read(), tickers).select(*DAILY_BARS, "currency")
-        lake.features.replace(daily_features(cleaned, settings.indicators))
+        update_features(lake, cleaned, settings.indicators)
         return lake.features.read()
 
     features, *_ = together(

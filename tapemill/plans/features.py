@@ -1,16 +1,17 @@
-"""Daily features from a vendor's bulk feed: a full build, and restating after corrections."""
+"""The daily feature dataset: a full build, restating after corrections, and following the cleaned layer."""
 
 import logging
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.columns import DAILY_KEY
 from tapemill.operators import quality
 from tapemill.operators.bars import complete_bars, newest_daily_bars
 from tapemill.operators.currency import convert_to_rupees, repriced_earlier_bars
-from tapemill.operators.indicators import daily_features
-from tapemill.operators.keyed import upsert
+from tapemill.operators.indicators import daily_features, resume_daily
+from tapemill.operators.keyed import differing, latest_by, upsert
 from tapemill.operators.lookups import for_tickers
 from tapemill.plans.runs import together
 from tapemill.schemas import VENDOR_BARS
@@ -53,6 +54,7 @@ def overwrite_bars(lake: Lake, batch: DataFrame) -> DataFrame:
 def build_features(lake: Lake, arrivals: DataFrame, rates: DataFrame, settings: Settings = Settings()) -> None:
     """Store the arrivals, report on their quality before conversion, and replace the feature dataset."""
     store_arrivals(lake, arrivals)
+    _forget_marks(lake)
     bars = complete_bars(lake.vendor_bars.read())
     together(
         lake.spark,
@@ -69,8 +71,48 @@ def restate_features(lake: Lake, arrivals: DataFrame, rates: DataFrame, settings
     ``restate_from``, the date of its earliest arrival.
     """
     store_arrivals(lake, arrivals)
+    _forget_marks(lake)
     touched = arrivals.groupBy("ticker").agg(F.min("trade_date").alias("restate_from"))
     bars = complete_bars(for_tickers(lake.vendor_bars.read(), touched))
     changes = repriced_earlier_bars(bars, touched, rates).union(touched)
     lake.features.replace_groups(touched.select("ticker"), rupee_features(bars, rates, settings.indicators), changes)
     return touched
+
+
+def update_features(lake: Lake, bars: DataFrame, indicators: Indicators = DAILY_INDICATORS) -> None:
+    """Make the feature dataset that of these rupee bars, computing and writing it only from the first change on.
+
+    ``lake.feature_marks`` has a row per ticker and period: a checksum of the bars and settings that its features
+    came from, and the smoothing state after its last bar. Tickers resume from there, so one new day rewrites one
+    period. The marks are written last, and so never vouch for features that a stopped run did not finish.
+    """
+    marks, period = lake.feature_marks, lake.features.period
+    checksum = F.bit_xor(F.xxhash64(F.lit(repr(indicators)), *bars.columns)).alias("checksum")
+
+    def by_period(rows: DataFrame, *more: Column) -> DataFrame:
+        last_day = F.max("trade_date").alias("trade_date")
+        return rows.groupBy("ticker", period.label.alias("period")).agg(last_day, checksum, *more).drop("period")
+
+    periods, starts = None, None
+    if (known := marks.periods()) and lake.features.exists():
+        changed = period.among(differing(marks.read(), by_period(bars), "trade_date"))
+        if not changed:
+            return
+        if kept := {label for label in known if label < min(changed)}:
+            periods = (changed | known | lake.features.periods()) - kept
+            active = bars.where(period.label >= min(changed))
+            starts = materialize(latest_by(for_tickers(marks.read(kept), active), ["ticker"], "trade_date"), "marks")
+            lead_ins = starts.select("mark.lead_from").union(active.select("trade_date"))
+            first_needed = lead_ins.agg(F.min("lead_from")).first()[0]
+            bars = for_tickers(bars.where(F.col("trade_date") >= F.lit(first_needed)), active)
+
+    rows = materialize(resume_daily(bars, starts, indicators), "indicators")
+    _forget_marks(lake, periods)
+    lake.features.overwrite(rows.drop("mark").dropna(subset=indicators.columns), periods)
+    marks.overwrite(by_period(rows, F.max_by("mark", "trade_date").alias("mark")), periods)
+
+
+def _forget_marks(lake: Lake, periods: Collection[str] | None = None) -> None:
+    """Spoil the checksums of the periods whose features are about to change, or of all."""
+    if lake.feature_marks.exists():
+        lake.feature_marks.update(lambda marks: marks.withColumn("checksum", F.lit(0).cast("long")), periods)

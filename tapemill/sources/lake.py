@@ -77,6 +77,7 @@ class Lake:
         self.parsed_files = table("parsed_files", schemas.PARSED_FILES)
         self.clean_bars = table("clean_bars", None, by_date, DAILY_KEY)
         self.features = table("features", None, by_date, DAILY_KEY)
+        self.feature_marks = table("feature_marks", None, by_date)
         self.quality_warnings = table("quality_warnings")
         self.drift_warnings = table("drift_warnings")
         self.run_log = table("run_log", schemas.RUN_LOG, RUN_DAY)
@@ -89,6 +90,7 @@ class Lake:
 
         self.serving = table("stock_features", schemas.SERVING, by_date, DAILY_KEY)
         self.quarantine = table("quarantine")
+        self.database_refusals = table("database_refusals")
         self.streamed_features = table("live/features", schemas.STREAMED_FEATURES, by_date)
         self.streamed_quarantine = table("live/quarantine")
 

@@ -11,6 +11,7 @@ import pytest
 
 from tapemill.operators.bars import clean_daily_bars
 from tapemill.operators.currency import convert_to_rupees
+from tapemill.operators.indicators import daily_features
 from tapemill.plans import daily, exports, features
 from tapemill.schemas import DAILY_ARRIVALS, DAILY_BARS, FX_RATES, RAW_FILES
 from tapemill.settings import Indicators, Settings
@@ -163,7 +164,7 @@ def test_cleaning_after_a_refresh_loses_no_fetched_bar(spark, lake, sources):
 
 def test_a_run_that_stopped_half_way_finishes_on_retry(lake, sources, monkeypatch):
     with monkeypatch.context() as patch:
-        patch.setattr(daily, "daily_features", lambda *_: 1 / 0)
+        patch.setattr(daily, "update_features", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             daily.refresh(lake, sources, NOW, SHORT)
     report = daily.refresh(lake, sources, NOW, SHORT)
@@ -176,6 +177,35 @@ def test_a_run_that_stopped_half_way_finishes_on_retry(lake, sources, monkeypatc
     assert lake.clean_bars.read().count() == 11
 
 
+def test_a_one_day_refresh_rewrites_only_its_month(spark, lake, sources):
+    feed = arrivals(spark, series("NEW", zigzag(125)))
+    sources = replace(sources, tickers=tickers(spark, "NEW"), vendor=FeedVendor(feed))
+    layers = (lake.raw_bars, lake.clean_bars, lake.features, lake.feature_marks)
+    daily.refresh(lake, sources, NOW, Settings(start_date=day(0), end_date=day(124)))
+    before = [data_files(layer.path) for layer in layers]
+    daily.refresh(lake, sources, hours_ago(-24), Settings(start_date=day(0), end_date=day(125)))
+    for layer, files in zip(layers, before):
+        assert {path.parent.name for path in files ^ data_files(layer.path)} == {"month=2025-05-01"}
+    rebuilt = features.rupee_features(clean_daily_bars(feed), sources.rates)
+    assert_same(lake.features.read().drop("volume"), rebuilt.drop("volume"))
+
+
+def test_resumed_features_equal_a_full_build_after_any_change_or_stop(spark, lake):
+    def follow(records, indicators=Indicators(sma=[3], macd=(12, 26), rsi=14)):
+        bars = table(spark, DAILY_BARS, records)
+        features.update_features(lake, bars, indicators)
+        assert_same(lake.features.read(), daily_features(bars, indicators))
+
+    halted = series("HALTED", zigzag(20)) + series("DELISTED", zigzag(40)) + series("YOUNG", zigzag(50), 55)
+    flat = series("FLAT", [*zigzag(30), *[5.0] * 70])
+    follow(halted + flat[:70])
+    follow(halted + flat + series("HALTED", [1, 2], 95))
+    assert stopped_at_rename(4, lambda: follow(halted + flat + series("HALTED", [8, 9], 95)), only="feature_marks")
+    follow(halted + flat + series("HALTED", [1, 2], 95))
+    follow(halted[:60] + flat[:40])
+    follow(halted[:60] + flat[:40], Indicators(sma=[2]))
+
+
 def test_a_run_without_any_bars_keeps_the_published_features(spark, lake, sources):
     lake.features.replace(table(spark, DAILY_BARS, series("A", [1])))
     published = lake.features.read().inputFiles()
