@@ -13,6 +13,7 @@ from tapemill.operators.layouts import add_absent_columns
 from tapemill.schemas import POLICY_CHANGES, POLICY_SETTINGS, SERVING
 
 SYNC_BATCH_ROWS = 1_000
+MAX_TICKER_LENGTH = 20
 
 _SERVED_VALUES = {name: kind for name, kind in SERVING.items() if name not in DAILY_KEY and kind != "timestamp"}
 
@@ -20,7 +21,7 @@ _OVERFLOWS = (f"{name} IS NULL AND nanvl(original.{name}, NULL) IS NOT NULL" for
 
 SERVING_RULES = {
     "missing_key": "ticker IS NULL OR trade_date IS NULL",
-    "ticker_length": "length(ticker) > 20",
+    "ticker_length": f"length(ticker) > {MAX_TICKER_LENGTH}",
     "overflow": " OR ".join(_OVERFLOWS),
     "valid_ohlc": any_of(PRICE_ORDER_RULES),
     "valid_rsi": "rsi_14 < 0 OR rsi_14 > 100",

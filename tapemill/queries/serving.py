@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tapemill.columns import DAILY_KEY
 from tapemill.operators import lookups, market
 from tapemill.operators.constraints import rejected_rows, sync_preview
+from tapemill.plans import serving_database
 from tapemill.plans.sync import sync_features
 from tapemill.queries.common import NOW, TODAY, served, snapshot
 from tapemill.schemas import SERVING
@@ -17,6 +19,7 @@ from tapemill.sources import catalog
 from tapemill.sources.database import Database
 from tapemill.sources.inputs import read_input
 from tapemill.sources.lake import Lake
+from tapemill.workspace import scratch_folder
 
 
 def serving_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +58,41 @@ def serving_database_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def serving_database_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = date(2024, 7, 1),
+    end: date = date(2025, 10, 31),
+    tickers: Sequence[str] = (),
+    top_count: int = 10,
+    recent_count: int = 30,
+) -> DataFrame:
+    """Load the database's serving table; its answers to a training, a leaderboard and the leaders' chart request."""
+    table = serving_database.serving_table(spark)
+    if not table.exists():
+        serving_database.create_table(table)
+    serving_database.load(Lake.scratch(spark), table, served(spark, data_dir))
+    top = serving_database.top_returns(table, top_count, tickers=tickers)
+    leaders = [name for (name,) in top.select("ticker").collect()]
+    answers = {
+        "training": serving_database.training_rows(table, start, end, tickers).withColumn("row_no", F.lit(None)),
+        "top": top,
+        "recent": serving_database.recent_rows(table, leaders, recent_count),
+    }
+    named = (rows.select(F.lit(name).alias("request_name"), "row_no", *SERVING) for name, rows in answers.items())
+    return reduce(DataFrame.unionByName, named)
+
+
+def stored_quarter_summary(
+    spark: SparkSession, data_dir: str, *, start: date = date(2025, 10, 1), end: date = date(2025, 12, 31)
+) -> DataFrame:
+    """Store the serving table by month, and filter its view of daily summaries; only that quarter's files are read."""
+    stored = Lake(spark, scratch_folder(spark, "lake")).serving
+    stored.replace(served(spark, data_dir))
+    return catalog.register_view(stored.dated(), "daily_market_summary").where(F.col("trade_date").between(start, end))
+
+
 def training_data_range(
     spark: SparkSession,
     data_dir: str,

@@ -162,3 +162,22 @@ SELECT population, feature, bin_no::INT AS bin_no,
        len(list_filter(xs, lambda x: span = 0 OR least(n, 1 + n * (x - low) // span) = bin_no)) AS value_count
 FROM (SELECT *, unnest(generate_series(1, IF(span = 0, 1, n))) AS bin_no FROM spans)
 """
+
+STORED_QUARTER_SUMMARY = f"FROM ({DAILY_MARKET_SUMMARY}) WHERE trade_date BETWEEN '2025-10-01' AND '2025-12-31'"
+
+SERVING_DATABASE_REQUESTS = f"""
+WITH loaded AS (
+    FROM stock_features
+    WHERE (length(ticker) > 20 OR {DISORDERED} OR rsi_14 NOT BETWEEN 0 AND 100 OR volume < 0) IS NOT TRUE
+), leaders AS (
+    SELECT row_number() OVER (ORDER BY daily_return DESC, ticker)::INT AS row_no, * FROM loaded
+    WHERE daily_return IS NOT NULL AND trade_date = (SELECT max(trade_date) FROM loaded) QUALIFY row_no <= 10
+), newest AS (
+    FROM loaded SEMI JOIN leaders USING (ticker)
+    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) <= 30
+)
+SELECT 'training' AS request_name, NULL::INT AS row_no, * FROM loaded
+WHERE trade_date BETWEEN '2024-07-01' AND '2025-10-31'
+UNION ALL SELECT 'top', * FROM leaders
+UNION ALL SELECT 'recent', row_number() OVER (PARTITION BY ticker ORDER BY trade_date)::INT, * FROM newest
+"""
