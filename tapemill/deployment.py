@@ -1,10 +1,12 @@
 """Turning settings into the tables and sources that the jobs take."""
 
 import pkgutil
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tapemill.sources.baseline import load_baseline
 from tapemill.sources.dataset import read_dataset
 from tapemill.sources.inputs import input_path, no_rows, read_input
 from tapemill.sources.lake import Lake
+from tapemill.sources.recorded import recorded_client
 from tapemill.sources.text_folder import read_text_folder
 from tapemill.sources.vendor import ClientVendor, FeedVendor, Vendor, download_rates
 
@@ -42,11 +45,18 @@ class Deployment:
             return self.lake.policies.read().select("ticker")
         return self.spark.range(1).select(F.explode(F.lit(sorted(set(self.settings.tickers)))).alias("ticker"))
 
+    @cached_property
+    def client(self) -> Callable[..., pd.DataFrame]:
+        """The configured client, named as ``module:function``, or else the recorded intraday feed of the inputs."""
+        if self.settings.vendor_client:
+            return pkgutil.resolve_name(self.settings.vendor_client)
+        return recorded_client(self.input("intraday_bars"))
+
     @cached_property
     def vendor(self) -> Vendor:
-        """The configured client, named as ``module:function``, or else whichever feeds are among the inputs."""
+        """The configured client, or else whichever feeds are among the inputs."""
         if self.settings.vendor_client:
-            return ClientVendor(pkgutil.resolve_name(self.settings.vendor_client))
+            return ClientVendor(self.client)
         return FeedVendor(self._input_or_nothing("daily_bars"), self._input_or_nothing("intraday_bars"))
 
     @cached_property

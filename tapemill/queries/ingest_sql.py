@@ -121,10 +121,13 @@ QUALIFY row_number() OVER (bar ORDER BY incoming DESC, arrival_id DESC) = 1
 
 FX_ASOF_CONVERT = in_rupees(CLEAN_BARS)
 
-INTRADAY_FETCH_MERGE = f"""
-SELECT ticker, bar_interval, try_strptime(left(bar_time, 19), '%Y-%m-%d %H:%M:%S') AS bar_ts, {FINITE_PRICES}, volume
-FROM intraday_bars
+TIMED_ARRIVALS = f"""
+SELECT *, try_strptime(left(bar_time, 19), '%Y-%m-%d %H:%M:%S') AS bar_ts FROM intraday_bars
 WHERE bar_ts IS NOT NULL AND regexp_full_match(bar_time, '{_DAY} [0-9:]{{8}}([+-][0-9]{{2}}:[0-9]{{2}})?')
+"""
+
+INTRADAY_FETCH_MERGE = f"""
+SELECT ticker, bar_interval, bar_ts, {FINITE_PRICES}, volume FROM ({TIMED_ARRIVALS})
 QUALIFY row_number() OVER (PARTITION BY ticker, bar_interval, bar_ts ORDER BY arrival_id DESC) = 1
 """
 

@@ -1,19 +1,25 @@
 """Ticks and streams. Each stream is run over a replay of its stored table until it has caught up."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.columns import BAR_VALUES, INTRADAY_KEY
 from tapemill.operators import drift, ticks
+from tapemill.plans.intraday import DEFAULT_PERIOD_DAYS
+from tapemill.plans.intraday_files import INTERVALS
 from tapemill.plans.retraining import decision_log
 from tapemill.queries.common import ACTING_ON_DRIFT, NOW, snapshot
 from tapemill.schemas import FEATURE_SNAPSHOTS
 from tapemill.sources.inputs import read_input
 from tapemill.sources.lake import Lake
-from tapemill.streaming.arrivals import read_arrivals, replay
+from tapemill.sources.polling import Poller, Schedule
+from tapemill.sources.recorded import recorded_client
+from tapemill.streaming.arrivals import catch_up, read_arrivals, replay
 from tapemill.streaming.health import follow_model_health
-from tapemill.streaming.intraday import follow_intraday
+from tapemill.streaming.intraday import follow_intraday, follow_vendor
 from tapemill.streaming.sync import StreamingSync
 from tapemill.streaming.ticks import (
     follow_last_price,
@@ -24,6 +30,8 @@ from tapemill.streaming.ticks import (
 )
 from tapemill.workspace import temporary_folder
 
+NINE_MIDNIGHTS = Schedule(first=NOW - timedelta(days=8), every=timedelta(days=1), last=NOW)
+
 # Which feature rows are delivered how many hours from now.
 DELIVERIES = {
     0: "trade_date < DATE '2025-12-24'",
@@ -74,6 +82,22 @@ def stream_intraday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.intraday_features.read()
 
 
+def stream_vendor_intraday(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    schedule: Schedule = NINE_MIDNIGHTS,
+    intervals: Sequence[str] = INTERVALS,
+    period_days: int = DEFAULT_PERIOD_DAYS,
+) -> DataFrame:
+    """The configured tickers' stored bars, polls and indicators after the recorded vendor has been polled."""
+    lake, client = Lake.scratch(spark), recorded_client(read_input(spark, data_dir, "intraday_bars"))
+    poller = Poller(client, intervals, period_days, connections=spark.sparkContext.defaultParallelism)
+    catch_up(follow_vendor(lake, poller, read_input(spark, data_dir, "ticker_config"), schedule))
+    bars = lake.intraday_raw.read().select(*INTRADAY_KEY, *BAR_VALUES, "first_polled_at", "last_polled_at")
+    return bars.join(lake.intraday_features.read().drop(*BAR_VALUES), list(INTRADAY_KEY), "left")
+
+
 def stream_model_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's alerts of the trailing 24 hours at every six-hourly check."""
     lake = Lake.scratch(spark)
@@ -103,11 +127,11 @@ def stream_sync_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, inbox = Lake.scratch(spark, adopt_from=data_dir), temporary_folder(spark, "deliveries")
     baseline, current = snapshot(spark, data_dir, "baseline"), snapshot(spark, data_dir, "current")
 
-    def catch_up(run_at: datetime) -> None:
+    def sync_inbox(run_at: datetime) -> None:
         sync = StreamingSync(lake, baseline, lambda: run_at, ACTING_ON_DRIFT)
         sync.follow(read_arrivals(spark, inbox, FEATURE_SNAPSHOTS)).awaitTermination()
 
     for hours, dates in DELIVERIES.items():
         current.where(dates).write.mode("append").parquet(inbox)
-        catch_up(NOW + timedelta(hours=hours))
+        sync_inbox(NOW + timedelta(hours=hours))
     return decision_log(lake)

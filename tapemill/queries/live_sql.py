@@ -1,7 +1,7 @@
 """Expected final results of the tick queries and streams, in DuckDB's SQL."""
 
-from tapemill.queries import drift_sql, features_sql, retraining_sql, serving_sql
-from tapemill.queries.common_sql import CURRENT, smoothed
+from tapemill.queries import drift_sql, features_sql, ingest_sql, retraining_sql, serving_sql
+from tapemill.queries.common_sql import CURRENT, FINITE_PRICES, NOW, complete, smoothed, with_indicators
 
 PRICED_TICKS = "SELECT DISTINCT * FROM price_ticks WHERE isfinite(price)"
 
@@ -30,6 +30,26 @@ FROM ({PRICED_TICKS}) GROUP BY ALL
 
 STREAM_INTRADAY_FEATURES = features_sql.INTRADAY_FEATURES_BUILD
 
+STREAM_VENDOR_INTRADAY = f"""
+WITH known AS (
+    SELECT ticker, bar_interval, bar_ts, {FINITE_PRICES}, volume, polled_at
+    FROM ({ingest_sql.TIMED_ARRIVALS}) SEMI JOIN ticker_config USING (ticker)
+    JOIN (SELECT {NOW} - to_days(unnest(range(9))::INT) AS polled_at) ON fetched_at <= polled_at
+    WHERE bar_ts IS NOT NULL AND ticker != '' AND bar_interval IN ('1m', '5m', '15m', '60m')
+    QUALIFY row_number() OVER (PARTITION BY polled_at, ticker, bar_interval, bar_ts ORDER BY arrival_id DESC) = 1
+), replies AS (
+    FROM known QUALIFY dense_rank() OVER (PARTITION BY polled_at, ticker, bar_interval ORDER BY bar_ts::DATE DESC) <= 5
+), stored AS MATERIALIZED (
+    SELECT * EXCLUDE (polled_at), min(polled_at) OVER bar AS first_polled_at, polled_at AS last_polled_at
+    FROM replies WINDOW bar AS (PARTITION BY ticker, bar_interval, bar_ts) QUALIFY polled_at = max(polled_at) OVER bar
+)
+FROM stored LEFT JOIN (
+    SELECT ticker, bar_interval, bar_ts, daily_return AS bar_return, sma_5, sma_20, rsi_14, volatility
+    FROM ({with_indicators(complete("FROM stored"), "ticker, bar_interval", "bar_ts")})
+    WHERE daily_return + sma_5 + sma_20 + rsi_14 + volatility IS NOT NULL
+) USING (ticker, bar_interval, bar_ts)
+"""
+
 STREAM_MODEL_HEALTH = """
 SELECT ticker, to_timestamp((floor(epoch(detected_at) / 21600) + ahead) * 21600) AS check_at, count(*) AS alert_count,
        count(*) FILTER (severity = 'CRITICAL') AS critical_count, max(detected_at) AS latest_detected_at

@@ -152,15 +152,15 @@ class ClientVendor:
         return requests.repartition(self.connections, "ticker").mapInPandas(ask, ddl(_REPLY))
 
 
-def _as_bars(ticker: str, reply: pd.DataFrame) -> pd.DataFrame:
-    """A client's reply in our columns: one header level, numbers only, and times without their zone."""
+def reply_values(reply: pd.DataFrame) -> pd.DataFrame:
+    """A client's reply in our columns: one header level, numbers only, and real times without their zone."""
     titles = (str(title).lower() for title in reply.columns.get_level_values(0))
     named = reply.set_axis([COLUMN_ALIASES.get(title, title) for title in titles], axis="columns")
-    values = named.reindex(columns=list(BAR_VALUES)).apply(pd.to_numeric, errors="coerce").astype(float)
-    received = time.time_ns()
-    bars = values.reset_index(drop=True).assign(
-        ticker=ticker,
-        bar_ts=pd.DatetimeIndex(reply.index).tz_localize(None),
-        arrival_id=range(received, received + len(reply)),
-    )
-    return bars.dropna(subset="bar_ts")[list(_REPLY)]
+    values = named.reindex(columns=list(BAR_VALUES)).apply(pd.to_numeric, errors="coerce")
+    times = pd.DatetimeIndex(reply.index).tz_localize(None)
+    return values.set_axis(times)[times.notna()]
+
+
+def _as_bars(ticker: str, reply: pd.DataFrame) -> pd.DataFrame:
+    bars, received = reply_values(reply).astype(float).rename_axis("bar_ts").reset_index(), time.time_ns()
+    return bars.assign(ticker=ticker, arrival_id=range(received, received + len(bars)))[list(_REPLY)]

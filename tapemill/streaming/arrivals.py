@@ -46,3 +46,11 @@ def start(stream: DataFrame, job: BatchJob, checkpoint: str, every: str | None,
     # A stream takes a copy of the session's settings as it starts.
     with configured(stream.sparkSession, _SHORT_HISTORY | ({} if every else _UPKEEP_ON_COMMIT)):
         return writer.foreachBatch(temporary_scope()(job)).trigger(**trigger).start()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running stream has nothing left to do, and stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

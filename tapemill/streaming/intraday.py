@@ -1,12 +1,17 @@
-"""Intraday features that follow the fetches as they arrive."""
+"""Intraday features that follow the fetches as they arrive, or a vendor as it is polled."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapemill.operators.bars import timed_intraday_bars
+from tapemill.operators.bars import timed_intraday_bars, with_finite_prices
 from tapemill.plans.intraday import refresh_features
 from tapemill.sources.lake import Lake
+from tapemill.sources.polling import Poller, Schedule, read_polls
 from tapemill.streaming.arrivals import start
+from tapemill.workspace import materialize
+
+POLLS_PER_BATCH = 3
 
 
 def follow_intraday(lake: Lake, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -20,3 +25,22 @@ def follow_intraday(lake: Lake, arrivals: DataFrame, every: str | None = None) -
         refresh_features(lake, timed_intraday_bars(batch))
 
     return start(arrivals, apply, lake.stream_checkpoint("intraday"), every)
+
+
+def follow_vendor(
+    lake: Lake, poller: Poller, tickers: DataFrame, schedule: Schedule, polls_per_batch: int = POLLS_PER_BATCH
+) -> StreamingQuery:
+    """Poll a vendor by a schedule, and keep the raw intraday layer and the features current with its replies.
+
+    A polled bar replaces the stored one wholly. The stream runs until it is stopped, and resumes at the first poll
+    that it had not finished. Since the later poll of a bar always wins, repeating one changes nothing.
+    """
+    checkpoint = lake.stream_checkpoint("vendor")
+
+    def apply(batch: DataFrame, _: int) -> None:
+        # Stored first, because every further action on the batch would call the vendor again.
+        replies, at = materialize(with_finite_prices(batch), "vendor-replies"), F.col("polled_at")
+        stamps = {"arrival_id": F.unix_micros(at) * 1000, "first_polled_at": at, "last_polled_at": at}
+        refresh_features(lake, replies.withColumns(stamps).drop("polled_at"))
+
+    return start(read_polls(poller, tickers, schedule, checkpoint, polls_per_batch), apply, checkpoint, "1 second")
