@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +12,18 @@ from tapemill.columns import DAILY_KEY
 from tapemill.deployment import Deployment
 from tapemill.operators import csv_files
 from tapemill.operators.quality import release_check
-from tapemill.plans import daily, exports, features, intraday, intraday_files, nightly, retraining, training, upkeep
+from tapemill.plans import (
+    daily,
+    exports,
+    features,
+    intraday,
+    intraday_files,
+    nightly,
+    retraining,
+    serving_database,
+    training,
+    upkeep,
+)
 from tapemill.plans.runs import run_id
 from tapemill.plans.sync import sync_features
 from tapemill.queries.index import all_queries
@@ -21,9 +32,10 @@ from tapemill.settings import Settings, load_settings
 from tapemill.sources import catalog
 from tapemill.sources.database import BATCH_ROWS, Database
 from tapemill.sources.dataset import read_dataset
+from tapemill.sources.polling import Poller, Schedule
 from tapemill.streaming import health, ticks
-from tapemill.streaming.arrivals import read_arrivals
-from tapemill.streaming.intraday import follow_intraday
+from tapemill.streaming.arrivals import catch_up, read_arrivals
+from tapemill.streaming.intraday import follow_intraday, follow_vendor
 from tapemill.streaming.sync import StreamingSync
 
 Options = argparse.Namespace
@@ -136,6 +148,27 @@ def _mirror(site: Deployment, options: Options) -> bool:
     return database.upsert(site.lake.serving.read(), options.table, DAILY_KEY, options.batch_rows).failed_batches == 0
 
 
+def _load_database(site: Deployment, options: Options) -> bool:
+    """Upsert the serving table into an existing table of a JDBC database. Fails if any row is refused."""
+    table = serving_database.serving_table(site.spark, options.url, options.table)
+    if options.create:
+        serving_database.create_table(table)
+    served = site.lake.serving.between(options.since) if options.since else site.lake.serving.read()
+    return serving_database.load(site.lake, table, served) == 0
+
+
+def _ask_database(site: Deployment, options: Options) -> None:
+    """Have a JDBC database answer a training, leaderboard or chart request from its serving table."""
+    table, limit = serving_database.serving_table(site.spark, options.url, options.table), options.limit
+    if options.request == "training":
+        start, end = options.start or site.settings.start_date, options.end or site.now.date()
+        _deliver(serving_database.training_rows(table, start, end, options.tickers), options)
+    elif options.request == "top":
+        _deliver(serving_database.top_returns(table, limit or 10, options.end, options.tickers), options)
+    else:
+        _deliver(serving_database.recent_rows(table, options.tickers, limit or 30), options)
+
+
 def _baseline(site: Deployment, options: Options) -> None:
     """Freeze a feature dataset as a new drift baseline."""
     exports.create_baseline(site.dataset(options.dataset), options.output or site.settings.folders.baseline).show()
@@ -219,6 +252,17 @@ def _stream(site: Deployment, options: Options) -> None:
     follow(site.lake, read_arrivals(site.spark, options.folder, schema), every=options.every).awaitTermination()
 
 
+def _poll(site: Deployment, options: Options) -> None:
+    """Poll the vendor as a stream, keeping the intraday bars and features current."""
+    schedule = Schedule(options.first, timedelta(minutes=options.minutes), options.last)
+    query = follow_vendor(site.lake, Poller(site.client, options.intervals, options.days), site.tickers, schedule)
+    if options.last is None:
+        query.awaitTermination()
+    else:
+        query.awaitTermination(max((options.last - datetime.now(UTC)).total_seconds(), 0) + 1)
+        catch_up(query)
+
+
 def _stream_sync(site: Deployment, options: Options) -> None:
     """Sync arriving feature rows into the serving table, and monitor and act on drift after each batch."""
     sync = StreamingSync(site.lake, site.baseline(), lambda: datetime.now(UTC), site.settings)
@@ -276,6 +320,10 @@ def _parser() -> argparse.ArgumentParser:
     target = shared("output", "the folder to write")
     output = shared("--output", "write Parquet to this new folder")
     every = shared("--every", "an interval such as '1 minute'; by default, stop once caught up")
+    url = shared("--url", "a JDBC URL; by default the session's spark.tapemill.jdbcUrl")
+    database_table = shared("--table", "the serving table's name in the database", default="stock_features")
+    intervals = shared("--intervals", "bar lengths", nargs="+", default=intraday_files.INTERVALS)
+    days = shared("--days", "how many sessions to download", type=int, default=intraday.DEFAULT_PERIOD_DAYS)
 
     option = command("nightly", _nightly, dry_run)
     option("--intraday", nargs="?", const=intraday.DEFAULT_INTERVAL, metavar="INTERVAL", help="build intraday bars")
@@ -288,23 +336,28 @@ def _parser() -> argparse.ArgumentParser:
     command("build", _build)
     option = command("restate", _restate)
     option("since", type=_instant, help="the fetch time from which arrivals are new")
-    option = command("intraday", _intraday)
+    option = command("intraday", _intraday, days)
     option("--interval", default=intraday.DEFAULT_INTERVAL, help="bar length, such as 5m")
-    option("--days", type=int, default=intraday.DEFAULT_PERIOD_DAYS, help="how many sessions to download")
     option = command("import-intraday", _import_intraday)
     option("folder")
     option("--raw-only", action="store_true", help="merge just the new and revised bars into the raw layer")
-    option = command("refresh-intraday-files", _refresh_intraday_files)
+    option = command("refresh-intraday-files", _refresh_intraday_files, intervals, days)
     for layer in ("raw", "cleaned", "final"):
         option(layer, help=f"the folder of the {layer} layer")
-    option("--intervals", nargs="+", default=intraday_files.INTERVALS, help="bar lengths")
-    option("--days", type=int, default=intraday.DEFAULT_PERIOD_DAYS, help="how many sessions to download")
     command("check", _check, dataset)
     command("sync", _sync, dataset, dry_run)
-    option = command("mirror", _mirror)
+    option = command("mirror", _mirror, database_table)
     option("--database", help="as module:connection; by default the session's spark.tapemill.database")
-    option("--table", default="stock_features", help="the table to create or update")
     option("--batch-rows", type=int, default=BATCH_ROWS, help="rows per transaction")
+    option = command("load-database", _load_database, url, database_table)
+    option("--create", action="store_true", help="first define the table, with its key and checks")
+    option("--since", type=date.fromisoformat, help="load only the rows from this day on")
+    option = command("ask-database", _ask_database, url, database_table, output)
+    option("request", choices=["training", "top", "recent"])
+    option("--tickers", nargs="+", default=[], help="by default all; a recent request needs some")
+    option("--start", type=date.fromisoformat, help="the first day of a training request")
+    option("--end", type=date.fromisoformat, help="its last day, or the day of a top request")
+    option("--limit", type=int, help="the rows of a top request, or per ticker of a recent one")
     command("baseline", _baseline, dataset, output)
     option = command("monitor", _monitor, dataset)
     option("--baseline", help="path of the baseline; by default the configured one")
@@ -327,6 +380,10 @@ def _parser() -> argparse.ArgumentParser:
     option = command("stream", _stream, every)
     option("name", choices=STREAMS)
     option("folder", help="where the files arrive")
+    option = command("poll", _poll, intervals, days)
+    option("first", type=_instant, help="the time of the first poll")
+    option("--minutes", type=float, default=5, help="the time between polls")
+    option("--last", type=_instant, help="the time of the last poll; by default there is none")
     option = command("stream-sync", _stream_sync, every)
     option("folder", help="where the files arrive")
     option = command("live", _live, output)
