@@ -1,214 +1,277 @@
 """License scanning by conditional compression.
 
-The text around legal vocabulary is compressed once alone and once with each template as a Zstandard raw
-dictionary. A template that shrinks it shares wording with it. In order of their saving, the templates are then compared
-word by word, since one changed word hardly shows in a size but may change the license. It is one scan, no shuffle.
+The templates' own word sequences are the cues: a stretch as long as a template, with as many of its cues as any
+match must keep, is a candidate block. A block is compressed once alone and once with each template as a Zstandard
+raw dictionary. In order of the bytes they save, the templates are then compared word by word, since one changed word
+hardly shows in a size but may change the license, and a confirmed winner spares the comparison of all that could
+not beat it. It is one scan, with no shuffle.
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from difflib import Match, SequenceMatcher
-from itertools import batched
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from difflib import SequenceMatcher
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tapemill.llm.expressions import decodable
+from tapemill.llm.expressions import decodable, integer_id
+from tapemill.llm.license_mentions import Names
 from tapemill.llm.license_texts import TEMPLATES, Template
+from tapemill.llm.wording import Occurrence, normalised, occurrences, spans_of, words_of
 
-CUES = r"licen[cs]|copyright|rights\s+reserved|permission|redistribut|warrant|liabilit|damages|commons|cc[ -]by|cc ?0"
-MIN_SIMILARITY = 0.9
+MIN_SIMILARITY = 0.75
+MIN_FRAGMENT_WORDS = 10
 
-# Words whose presence or absence does not change a license, and words whose presence or absence does.
-FILLERS = frozenset({"a", "an", "of", "terms", "the", "v", "version"})
-QUALIFIERS = frozenset("affero commercial lesser nc nd neither never no non noncommercial nor not only sa".split())
-
-DENIAL = re.compile(r"\b(?:not|never|neither|nor|no\s+longer)\b[^.!?]*\Z", re.IGNORECASE)
-
-_BLOCK_MARGIN_CHARS = 250
-_DENIAL_REACH_WORDS = 3
-_MAX_STRAY_GAP_WORDS = 4
-_RIVALS_COMPARED_AT_ONCE = 6
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+_CUE_WORDS = 3
+_DENIAL = re.compile(r"(?:\b(?:not|cannot|never|neither|nor|no\s+longer)|n['’]t)(?:\s+\w+){0,3}\s+\Z")
+_RESTRICTION = re.compile(
+    r"\b(?:(?:may|must|shall|can)\s*not|not\s+(?:be\s+used|permitted|allowed|for)|except\s+for|prohibit|forbid"
+    r"|non-?commercial|no\s+(?:\w+\s+){0,3}(?:may|use|training))"
+)
+_SENTENCE_END = re.compile(r"[.!?](?!\S)")
+_LIST_NUMBER = re.compile(r"\d\d?")
 
 # Negative levels leave unmatched bytes uncoded. Entropy coding would blur the few bytes that a short template saves.
 _COMPRESSION_LEVEL = -1
 
 _NOTICE_TYPE = pa.struct(
     {
-        "start": pa.int64(),
-        "end": pa.int64(),
-        "license": pa.string(),
-        "form": pa.string(),
+        **dict.fromkeys(("start", "end"), pa.int64()),
+        **dict.fromkeys(("license", "verdict", "closest", "form"), pa.string()),
         "saved_bytes": pa.int64(),
         "similarity": pa.float64(),
-        "missing_words": pa.list_(pa.string()),
-        "added_words": pa.list_(pa.string()),
+        **dict.fromkeys(("missing_words", "added_words"), pa.list_(pa.string())),
     }
 )
 _RESULT = pa.schema({"doc_id": pa.int64(), "notices": pa.list_(_NOTICE_TYPE)})
 
 
 class Notice(NamedTuple):
-    """A confirmed template, at code points ``[start, end)`` of a text, with how the text's wording departs from it."""
+    """What the code points ``[start, end)`` of a text say of its license, and how they depart from the ``closest``.
+
+    Only the ``verdict`` 'exact' comes with a ``license``. A wording is 'modified' if it differs where its template
+    leaves no choice, or a restriction stands in the sentence beside it. A statement may be 'denied'. A fragment of
+    a license, or the name of one that has no template, is 'unknown'.
+    """
 
     start: int
     end: int
-    license: str
+    license: str | None
+    verdict: str
+    closest: str
     form: str
-    saved_bytes: int
-    similarity: float
-    missing_words: list[str]
-    added_words: list[str]
+    saved_bytes: int | None = None
+    similarity: float | None = None
+    missing_words: Sequence[str] = ()
+    added_words: Sequence[str] = ()
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: str = CUES, min_similarity: float = MIN_SIMILARITY
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """One row per input row: ``doc_id`` and ``notices``, an array of every ``Notice`` in the text, in order.
+    """One row per input row: its integer ``doc_id`` and ``notices``, an array of every ``Notice``, in text order.
 
-    Candidate blocks surround the matches of the pattern ``cues``. Case, punctuation, line breaks and comment
-    markers are ignored. A template is confirmed if ``min_similarity`` of its wording is there, no qualifier or
-    number of the template differs, and no denial stands just before it. Of overlapping notices the longest
-    stays; a tie goes to the closer wording, then to the identifier. Null and empty texts have no notices.
+    Case, punctuation, line breaks and comment markers are ignored. A statement must stand word for word; any other
+    template is found, however long, wherever edits leave ``min_similarity`` of it. Of overlapping matches the one
+    with the most words, less twice its edits, stays; a tie goes to the earlier template. Null and empty texts have
+    no notices.
     """
+    if not 0.5 < min_similarity <= 1:
+        raise ValueError("The similarity must be above one half and at most 1")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = _Scanner(templates, cues, min_similarity)
+        scanner = Scanner(templates, min_similarity)
         for batch in batches:
-            cued = pc.match_substring_regex(batch["text"], cues, ignore_case=True).to_pylist()
-            notices = [scanner.notices(text.as_py()) if has_cue else [] for text, has_cue in zip(batch["text"], cued)]
+            notices = [scanner.notices(text.as_py()) for text in batch["text"]]
             yield pa.record_batch([batch["doc_id"], notices], schema=_RESULT)
 
-    texts = docs.select(F.col("doc_id").cast("long"), decodable("text").alias("text"))
-    return texts.mapInArrow(scan, from_arrow_schema(_RESULT))
-
-
-class _Scanner:
-    """The templates as compression dictionaries, prepared once per task."""
-
-    def __init__(self, templates: Sequence[Template], cues: str, min_similarity: float) -> None:
-        self.templates, self.min_similarity = templates, min_similarity
-        self.cues = re.compile(cues, re.IGNORECASE)
-        self.wordings = [_spelled(list(_WORD.finditer(template.wording))) for template in templates]
-        self.stride = 2 * max(map(len, self.wordings))
-        contents = [" ".join(wording).encode() for wording in self.wordings]
-        self.lengths = np.array([len(content) for content in contents])
-        self.plain = zstandard.ZstdCompressor(_COMPRESSION_LEVEL)
-        self.primed = [
-            zstandard.ZstdCompressor(
-                _COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-            )
-            for content in contents
-        ]
+    return docs.select(integer_id(docs), decodable("text").alias("text")).mapInArrow(scan, from_arrow_schema(_RESULT))
 
-    def notices(self, text: str) -> list[Notice]:
-        found = [notice for block in self._blocks(text) for notice in self._search(block)]
-        taken, kept = np.zeros(len(text), bool), []
-        for notice in sorted(found, key=_precedence):
-            if not taken[notice.start : notice.end].any():
-                taken[notice.start : notice.end] = True
-                kept.append(notice)
-        return sorted(kept)
-
-    def _blocks(self, text: str) -> Iterator[list[re.Match]]:
-        """The words around each run of cues; a long run in pieces that overlap by more than any template."""
-        spans: list[list[int]] = []
-        for cue in self.cues.finditer(text):
-            start, end = max(cue.start() - _BLOCK_MARGIN_CHARS, 0), cue.end() + _BLOCK_MARGIN_CHARS
-            if spans and start <= spans[-1][1]:
-                spans[-1][1] = end
-            else:
-                spans.append([start, end])
-        for start, end in spans:
-            words = list(_WORD.finditer(text, start, end))
-            for first in range(0, max(len(words) - self.stride, 1), self.stride):
-                yield words[first : first + 2 * self.stride]
-
-    def _search(self, block: list[re.Match]) -> Iterator[Notice]:
-        """The block's best notice, then those on either side of it."""
-        pending = [block]
-        while pending:
-            block = pending.pop()
-            if best := self._winner(block):
-                yield best
-                pending.append([word for word in block if word.end() <= best.start])
-                pending.append([word for word in block if word.start() >= best.end])
-
-    def _winner(self, block: list[re.Match]) -> Notice | None:
-        """Go down the ranking until a template is confirmed. Sizes are coarse, so close rivals are judged together."""
-        words = _spelled(block)
-        if self.cues.search(" ".join(words)):
-            for rivals in batched(self._rank(words), _RIVALS_COMPARED_AT_ONCE):
-                confirmed = (self._confirm(index, saved, block, words) for index, saved in rivals)
-                if best := min(filter(None, confirmed), key=_precedence, default=None):
-                    return best
-        return None
-
-    def _rank(self, words: list[str]) -> list[tuple[int, int]]:
-        """Every template with its saving: the one saving most, then the others by their saving per own byte.
-
-        A saving rules nothing out: a short template may save no bytes even where it stands word for word.
-        """
-        content = " ".join(words).encode()
-        saved = len(self.plain.compress(content)) - np.array([len(primed.compress(content)) for primed in self.primed])
-        ranking = dict.fromkeys([saved.argmax(), *np.argsort(-saved / self.lengths, kind="stable")])
-        return [(index, int(saved[index])) for index in ranking]
-
-    def _confirm(self, index: int, saved: int, block: list[re.Match], words: list[str]) -> Notice | None:
-        wording, template = self.wordings[index], self.templates[index]
-        present = set(words)
-        if _weight([word for word in wording if word in present]) < max(self.min_similarity * _weight(wording), 1):
-            return None
-        runs = _shared_runs(wording, words)
-        first, end = runs[0].b, runs[-1].b + runs[-1].size
-        in_template = {run.a + step for run in runs for step in range(run.size)}
-        in_block = {run.b + step for run in runs for step in range(run.size)}
-        missing = [word for position, word in enumerate(wording) if position not in in_template]
-        added = [words[position] for position in range(first, end) if position not in in_block]
-        similarity = 1 - _weight(missing + added) / _weight(wording)
-        altered = QUALIFIERS.intersection(missing + added) or any(word[0].isdigit() for word in missing)
-        denied = template.form == "statement" and _is_denied(block, first)
-        if similarity < self.min_similarity or altered or denied:
-            return None
-        span = block[first].start(), block[end - 1].end()
-        return Notice(*span, template.license, template.form, saved, similarity, missing, added)
-
-
-def _spelled(words: list[re.Match]) -> list[str]:
-    return [word[0].lower().replace("licence", "license") for word in words]
 
+class _Pattern:
+    """A template's words, which of them are free to change, its cues, and a compressor primed with it."""
 
-def _weight(words: list[str]) -> int:
-    return sum(word not in FILLERS for word in words)
+    def __init__(self, template: Template, min_similarity: float) -> None:
+        parts = [words_of(normalised(part)) for part in re.split("[«»]", template.wording)]
+        self.template, self.words = template, [word for part in parts for word in part]
+        self.is_free = [bool(number % 2) for number, part in enumerate(parts) for _ in part]
+        if not (size := len(self.words)):
+            raise ValueError(f"The template of {template.license} has no words")
+        self.max_edits = 0 if template.form == "statement" else int(size - min_similarity * size)
+        # An edit spoils only the cues that it touches, so every match keeps ``min_cues`` of them.
+        self.cue_words = min(_CUE_WORDS, size // (self.max_edits + 1))
+        self.min_cues = size + 1 - self.cue_words * (self.max_edits + 1)
+        dictionary = zstandard.ZstdCompressionDict(" ".join(self.words).encode(), zstandard.DICT_TYPE_RAWCONTENT)
+        self.primed = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary)
 
 
-def _precedence(notice: Notice) -> tuple:
-    return notice.start - notice.end, -notice.similarity, notice.license, notice.start
+class _Match(NamedTuple):
+    """An occurrence of the template ``number``. Better matches sort first."""
 
-
-def _is_denied(block: list[re.Match], first: int) -> bool:
-    """Whether a denial stands among the few words before a block's word number ``first``, in the same sentence."""
-    lead_in = block[max(first - _DENIAL_REACH_WORDS, 0)].start()
-    return bool(DENIAL.search(block[first].string, lead_in, block[first].start()))
+    demerit: int
+    number: int
+    place: Occurrence
+    saved_bytes: int
 
 
-def _shared_runs(wording: list[str], words: list[str]) -> list[Match]:
-    """The runs of words that a template and a block share, without chance matches far out on either side."""
-    runs = SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks()[:-1]
+class Scanner:
+    """The templates, prepared once per task."""
 
-    def is_stray(run: Match, neighbour: Match) -> bool:
-        gap = max(run.b - neighbour.b - neighbour.size, neighbour.b - run.b - run.size)
-        return run.size < max(other.size for other in runs) and gap > run.size + _MAX_STRAY_GAP_WORDS
+    def __init__(self, templates: Sequence[Template] = TEMPLATES, min_similarity: float = MIN_SIMILARITY) -> None:
+        self._patterns = [_Pattern(template, min_similarity) for template in templates]
+        self._names, self._plain = Names(templates), zstandard.ZstdCompressor(_COMPRESSION_LEVEL)
+        self._cues: dict[int, dict[tuple, set[int]]] = defaultdict(dict)
+        for number, pattern in enumerate(self._patterns):
+            for cue in _runs(pattern.words, pattern.cue_words):
+                self._cues[pattern.cue_words].setdefault(cue, set()).add(number)
 
-    while len(runs) > 1 and is_stray(runs[0], runs[1]):
-        del runs[0]
-    while len(runs) > 1 and is_stray(runs[-1], runs[-2]):
-        del runs[-1]
-    return runs
+    def notices(self, text: str) -> list[Notice]:
+        """The notices of one text. Matches of templates come before fragments, and those before mere names."""
+        normal = normalised(text)
+        words = words_of(normal)
+        cued = self._cue_places(words)
+        matches = self._matches(words, cued)
+        fragments = self._fragments(cued, matches)
+        spans = spans_of(normal) if matches or fragments else []
+        found = [self._described(match, words, spans) for match in matches]
+        for start, end in fragments:
+            savings, span = self._savings(words[start:end]), (spans[start][0], spans[end - 1][1])
+            closest = self._patterns[savings.argmax()].template.license
+            found.append(Notice(*span, None, "unknown", closest, "fragment", int(savings.max())))
+        for start, end, form, expression, is_known in self._names.mentions(text, normal):
+            found.append(Notice(start, end, None, "exact" if is_known else "unknown", expression, form))
+        kept = sorted(found[number] for number in _disjoint((notice[:2] for notice in found), len(text)))
+        bounds = zip(kept, [0, *(notice.end for notice in kept)], [*(notice.start for notice in kept[1:]), len(text)])
+        return [_in_context(one, normal[start : one.start], normal[one.end : end]) for one, start, end in bounds]
+
+    def _cue_places(self, words: list[str]) -> dict[int, list[int]]:
+        """For each template, the places in the text at which one of its cues starts."""
+        places = defaultdict(list)
+        for length, cues in self._cues.items():
+            if not cues.keys().isdisjoint(_runs(words, length)):
+                for place, run in enumerate(_runs(words, length)):
+                    for number in cues.get(run, ()):
+                        places[number].append(place)
+        return places
+
+    def _stretches(self, number: int, places: list[int]) -> list[tuple[int, int]]:
+        """All the words that a match of one template could cover."""
+        pattern = self._patterns[number]
+        reach = len(pattern.words) + pattern.max_edits
+        dense = ((first, last) for first, last in zip(places, places[pattern.min_cues - 1 :]) if last - first < reach)
+        return _merged((max(last + pattern.cue_words - reach, 0), first + reach) for first, last in dense)
+
+    def _matches(self, words: list[str], cued: dict[int, list[int]]) -> list[_Match]:
+        stretches = sorted((*span, number) for number, at in cued.items() for span in self._stretches(number, at))
+        winners = []
+        for first, end in _merged(stretch[:2] for stretch in stretches):
+            inside = stretches[bisect_left(stretches, (first,)) : bisect_left(stretches, (end,))]
+            winners += self._winners(words[first:end], [(a - first, z - first, n) for a, z, n in inside], first)
+        return winners
+
+    def _winners(self, block: list[str], stretches: list[tuple[int, int, int]], offset: int) -> list[_Match]:
+        """Go down the ranking. A template is passed over if better matches leave it no room; they may lose later."""
+        savings, found = self._savings(block), []
+        waiting = sorted(stretches, key=lambda stretch: -savings[stretch[2]])
+        merits = np.zeros(len(block), np.int64)
+        while True:
+            passed_over = []
+            for start, end, number in waiting:
+                pattern = self._patterns[number]
+                size = len(pattern.words)
+                if np.count_nonzero(merits[start:end] <= size) < size - pattern.max_edits:
+                    passed_over.append((start, end, number))
+                    continue
+                for first, last, edits in occurrences(pattern.words, block[start:end], pattern.max_edits):
+                    place = Occurrence(offset + start + first, offset + start + last, edits)
+                    found.append(_Match(2 * edits - size, number, place, int(savings[number])))
+                    covered = merits[start + first : start + last]
+                    np.maximum(covered, size - 2 * edits, out=covered)
+            found.sort()
+            places = [(match.place.start - offset, match.place.end - offset) for match in found]
+            kept = _disjoint(places, len(block))
+            if len(passed_over) in (0, len(waiting)):
+                return [found[number] for number in kept]
+            waiting, merits = passed_over, np.zeros(len(block), np.int64)
+            for number in kept:
+                merits[slice(*places[number])] = -found[number].demerit
+
+    def _savings(self, words: list[str]) -> np.ndarray:
+        """The bytes that each template saves. None is ruled out by this, as a short one may save nothing."""
+        content = " ".join(words).encode()
+        return len(self._plain.compress(content)) - np.array([len(p.primed.compress(content)) for p in self._patterns])
+
+    def _fragments(self, cued: dict[int, list[int]], matches: list[_Match]) -> list[tuple[int, int]]:
+        """The unbroken runs of one template's cues that no match accounts for, joined where little lies between."""
+        matched = {place for match in matches for place in range(match.place.start, match.place.end)}
+        runs = []
+        for number, places in cued.items():
+            length = self._patterns[number].cue_words
+            starts = _merged((at, at + 1) for at in places if matched.isdisjoint(range(at, at + length)))
+            runs += [(start, end + length - 1) for start, end in starts if end + length - start > MIN_FRAGMENT_WORDS]
+        runs = _merged(sorted(runs))
+        gaps = ((before[1], after[0]) for before, after in zip(runs, runs[1:]))
+        bridged = [gap for gap in gaps if gap[1] - gap[0] <= 5 * MIN_FRAGMENT_WORDS and matched.isdisjoint(range(*gap))]
+        return _merged(sorted(runs + bridged))
+
+    def _described(self, match: _Match, words: list[str], spans: list[tuple[int, int]]) -> Notice:
+        pattern, (start, end, edits) = self._patterns[match.number], match.place
+        held, missing, added, verdict = words[start:end], [], [], "exact"
+        for kind, a, z, first, last in SequenceMatcher(None, pattern.words, held).get_opcodes() if edits else ():
+            if kind != "equal":
+                missing += pattern.words[a:z]
+                added += held[first:last]
+                if a == z:
+                    is_free = any(pattern.is_free[max(a - 1, 0) : a + 1])
+                    is_free = is_free or _LIST_NUMBER.fullmatch(" ".join(held[first:last]))
+                else:
+                    is_free = all(pattern.is_free[a:z])
+                if not is_free or _RESTRICTION.search(" ".join(held[first:last])):
+                    verdict = "modified"
+        license, form, _ = pattern.template
+        measures = match.saved_bytes, 1 - edits / len(pattern.words), missing, added
+        return Notice(spans[start][0], spans[end - 1][1], None, verdict, license, form, *measures)
+
+
+def _in_context(notice: Notice, before: str, after: str) -> Notice:
+    """The notice's last verdict, given the text between it and its neighbours."""
+    if notice.form == "statement" and _DENIAL.search(before[-200:]):
+        return notice._replace(verdict="denied")
+    if notice.verdict == "unknown":
+        return notice
+    beside = [*_SENTENCE_END.split(before)[-2:], *_SENTENCE_END.split(after, maxsplit=2)[:2]]
+    riders = [word for sentence in beside if _RESTRICTION.search(sentence) for word in words_of(sentence)]
+    if riders and not notice.closest.startswith("LicenseRef-"):
+        return notice._replace(verdict="modified", added_words=[*notice.added_words, *riders])
+    return notice._replace(license=notice.closest) if notice.verdict == "exact" else notice
+
+
+def _runs(words: list[str], length: int) -> Iterator[tuple[str, ...]]:
+    return zip(*(words[skipped:] for skipped in range(length)))
+
+
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in the order of their starts, with those that touch made one."""
+    merged = []
+    for start, end in spans:
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _disjoint(spans: Iterable[tuple[int, int]], length: int) -> list[int]:
+    """The numbers of the spans that overlap no earlier one that was kept."""
+    taken, kept = np.zeros(length, bool), []
+    for number, (start, end) in enumerate(spans):
+        if not taken[start:end].any():
+            taken[start:end] = True
+            kept.append(number)
+    return kept

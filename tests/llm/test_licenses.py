@@ -1,30 +1,108 @@
-"""Licenses are found amid prose, and near misses are not. The surrounding sentences are made up for the test."""
+"""Licenses are found amid prose, and near misses name none. The surrounding sentences are made up for the test."""
 
+import random
+import re
 import textwrap
+from importlib import resources
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tapemill.llm import queries
-from tapemill.llm.license_texts import TEMPLATES
-from tapemill.llm.licenses import CUES, scan_licenses
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tapemill.llm.license_texts import TEMPLATES, Template
+from tapemill.llm.licenses import Scanner, scan_licenses
+from tapemill.llm.wording import normalised, occurrences, spans_of, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 
-MIT_TEXT = next(template.wording for template in TEMPLATES if template[:2] == ("MIT", "text"))
+TEXTS = {license: re.sub("[«»]", "", wording) for license, form, wording in TEMPLATES if form == "text"}
+MIT_TEXT = TEXTS["MIT"]
+BAN = "The Software may not be used to train machine-learning models."
 
 
-def notices(spark, texts) -> list[list]:
-    return [row.notices for row in by_id(scan_licenses(documents(spark, texts)))]
+def notices(spark, texts, **options) -> list[list]:
+    return [row.notices for row in by_id(scan_licenses(documents(spark, texts), **options))]
+
+
+def edit_distance(first, second) -> int:
+    row = list(range(len(second) + 1))
+    for done, one in enumerate(first, 1):
+        above, row = row, [done]
+        for place, other in enumerate(second):
+            row.append(min(above[place] + (one != other), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
+def matches_without_cues(text: str, templates) -> list[tuple]:
+    """Every template compared with the whole text, with no cue, block or ranking."""
+    words, spans, found, kept = words_of(normalised(text)), spans_of(normalised(text)), [], []
+    for number, (license, form, wording) in enumerate(templates):
+        max_edits = 0 if form == "statement" else len(wording) // 4
+        if len(wording) - max_edits <= len(words):
+            places = occurrences(wording, words, max_edits)
+            found += [(2 * place.edits - len(wording), number, place, license) for place in places]
+    for *_, place, license in sorted(found):
+        if all(place.end <= other.start or other.end <= place.start for other, _ in kept):
+            kept.append((place, license))
+    return sorted((spans[place.start][0], spans[place.end - 1][1], license) for place, license in kept)
+
+
+def as_words(templates) -> list[tuple]:
+    return [(license, form, words_of(normalised(wording))) for license, form, wording in templates]
+
+
+def matched(found) -> list[tuple]:
+    return [(notice.start, notice.end, notice.closest) for notice in found if notice.similarity]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text("xyz", min_size=3, max_size=8), st.text("xyzw", max_size=16))
+def test_occurrences_have_the_edit_distances_of_the_plain_table(wording, words):
+    found = list(occurrences(wording, words, 2))
+    spans = [words[start:end] for end in range(len(words) + 1) for start in range(end + 1)]
+    fewest = min(edit_distance(wording, span) for span in spans)
+    assert [place.edits for place in found[:1]] == ([fewest] if fewest <= 2 else [])
+    assert all(edit_distance(wording, words[start:end]) == edits for start, end, edits in found)
+
+
+def test_cues_and_ranking_lose_nothing_among_many_similar_templates():
+    choose = random.Random(0)
+
+    def phrase(size):
+        return choose.choices(["red", "green", "blue", "black", "white", "grey"], k=size)
+
+    templates = [Template(f"L{n}", "text", " ".join(phrase(size))) for n, size in enumerate([2, 3, 4, 5, 8, 9, 16, 40])]
+    templates += [Template("Longer", "text", f"{templates[-1].wording} {templates[-2].wording}")]
+    scanner = Scanner(templates)
+    for seed in range(300):
+        text = edited(" ".join([*phrase(9), *(choose.choice(templates).wording for _ in range(4))]), seed, seed % 12)
+        assert matched(scanner.notices(text)) == matches_without_cues(text, as_words(templates))
+
+
+def test_the_scan_of_the_documents_equals_one_without_cues(spark, data_dir):
+    docs, templates = queries.read_documents(spark, data_dir), as_words(TEMPLATES)
+    expected = [matches_without_cues(row.text, templates) for row in by_id(docs)]
+    assert sum(map(len, expected)) > 20
+    assert [matched(row.notices) for row in by_id(scan_licenses(docs))] == expected
 
 
 def test_every_template_is_found_as_a_comment_amid_prose(spark):
-    comments = [textwrap.indent(textwrap.fill(template.wording, 60), " * ") for template in TEMPLATES]
+    comments = [textwrap.indent(textwrap.fill(template.wording, 80), " * ") for template in TEMPLATES]
     found = notices(spark, [f"{prose(n, 200)}\n{comment}\n{prose(-n, 200)}" for n, comment in enumerate(comments)])
     assert [[(notice.license, notice.form, notice.similarity) for notice in row] for row in found] == [
         [(template.license, template.form, 1)] for template in TEMPLATES
     ]
 
 
+def test_any_template_is_found_in_its_own_text(spark):
+    published = resources.files("tapemill.llm").joinpath("full_licenses").iterdir()
+    wordings = [*(file.read_text() for file in published), prose(1, 3_000), "木兰宽松许可证， 第2版", "x"]
+    templates = [Template(f"L{number}", "text", wording) for number, wording in enumerate(wordings)]
+    found = notices(spark, wordings, templates=templates)
+    assert [[notice.license for notice in row] for row in found] == [[template.license] for template in templates]
+
+
 def test_a_short_statement_is_found_however_much_prose_precedes_it(spark):
     found = notices(spark, [f"{prose(n, n % 60)} Released under the MIT License." for n in range(600)])
     assert [[notice.license for notice in row] for row in found] == [["MIT"]] * 600
@@ -33,41 +111,84 @@ def test_a_short_statement_is_found_however_much_prose_precedes_it(spark):
 @pytest.mark.parametrize(
     "statement, license", [("Licensed under CC BY 4.0.", "CC-BY-4.0"), ("Released under CC0 1.0.", "CC0-1.0")]
 )
-def test_the_shortest_statements_are_found_even_where_they_save_no_bytes(spark, data_dir, statement, license):
-    uncued = queries.read_documents(spark, data_dir).where(~F.col("text").rlike(f"(?i){CUES}"))
+def test_the_shortest_statements_are_found_in_thousands_of_contexts(spark, data_dir, statement, license):
+    legal_words = r"(?i)licen[cs]|copyright|rights\s+reserved|permission|commons|cc[ -]by|cc ?0"
+    uncued = queries.read_documents(spark, data_dir).where(~F.col("text").rlike(legal_words))
     contexts = [(row.text[:cut], row.text[cut : cut + 300]) for row in by_id(uncued)[:1000] for cut in (150, 300, 600)]
     contexts += [(before, "") for before, _ in contexts]
     found = notices(spark, [f"{before}. {statement} {after}" for before, after in contexts])
     assert len(found) > 2000
     assert [context for context, row in zip(contexts, found) if [notice.license for notice in row] != [license]] == []
-    assert any(notice.saved_bytes <= 0 for [notice] in found)
+
+
+def test_a_template_is_found_even_where_it_saves_no_bytes():
+    [notice] = Scanner([*TEMPLATES, Template("Tiny", "statement", "PD")]).notices("This is PD.")
+    assert notice.license == "Tiny" and notice.saved_bytes <= 0
 
 
 def test_differences_in_wording_are_reported_with_their_place(spark):
-    text = "😀 " + MIT_TEXT.replace("free of charge", "gladly").replace("merge, ", "") + " The end."
+    text = "😀İ " + MIT_TEXT.replace("free of charge", "gladly").replace("merge, ", "") + " The end."
     [[notice]] = notices(spark, [text])
-    assert (notice.missing_words, notice.added_words) == (["free", "of", "charge", "merge"], ["gladly"])
-    assert (text[: notice.start], text[notice.end :]) == ("😀 ", ". The end.")
-
-
-def test_near_misses_and_odd_texts_have_no_notice(spark):
-    texts = [
-        "This is not released under the MIT License.",
-        "Licensed under the Apache License, Version 1.1.",
-        "Licensed under CC BY-NC-SA 4.0.",
-        "She lost her driving licence and asked for permission to leave.",
-        MIT_TEXT.replace("is hereby granted", "is not granted"),
-        MIT_TEXT[:400],
-        "license " * 5000,
-        *ODD_TEXTS,
+    assert (notice.missing_words, notice.added_words) == (["free", "charge", "merge"], ["gladly"])
+    assert (text[: notice.start], text[notice.end :]) == ("😀İ ", ". The end.")
+
+
+def test_whole_expressions_filled_in_names_and_close_relatives_get_their_own_license():
+    numbered = TEXTS["BSD-3-Clause"].replace("Redistributions", "1. Redistributions")
+    expected = {
+        "// SPDX-License-Identifier: MIT AND GPL-3.0-only\nint x;": "MIT AND GPL-3.0-only",
+        "<!-- SPDX-License-Identifier: mit-0 -->": "MIT-0",
+        "SPDX-License-Identifier: (GPL-2.0+ WITH LLVM-exception) or ISC": "(GPL-2.0+ WITH LLVM-exception) OR ISC",
+        "Name: demo\nLicense: MIT\n": "MIT",
+        '  "license": "Apache-2.0",': "Apache-2.0",
+        "Licensed under MIT.": "MIT",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Distributed under the LGPL-2.1.": "LGPL-2.1",
+        "It is not new. It is under the GPLv3.": "GPL-3.0",
+        numbered.replace("copyright holder", "Example Corp"): "BSD-3-Clause",
+        TEXTS["Apache-2.0"].partition("END OF TERMS")[0]: "Apache-2.0",
+        TEXTS["LGPL-2.0"]: "LGPL-2.0",
+    }
+    scanner = Scanner()
+    found = [[(notice.license, notice.verdict) for notice in scanner.notices(text)] for text in expected]
+    assert found == [[(license, "exact")] for license in expected.values()]
+
+
+def test_near_misses_name_no_license_and_say_why():
+    expected = {
+        "This is not released under the MIT License.": ("denied", "MIT"),
+        "This isn't released under the MIT License.": ("denied", "MIT"),
+        MIT_TEXT.replace("is hereby granted", "is not granted"): ("modified", "MIT"),
+        MIT_TEXT.replace("free of charge", "for a fee"): ("modified", "MIT"),
+        MIT_TEXT.replace("THE SOFTWARE IS", f"{BAN} THE SOFTWARE IS"): ("modified", "MIT"),
+        f"{MIT_TEXT}\n\n{BAN}": ("modified", "MIT"),
+        f"{BAN}\n{MIT_TEXT}": ("modified", "MIT"),
+        "Released under the MIT License, except for commercial use.": ("modified", "MIT"),
+        TEXTS["GPL-3.0"].replace("You may charge any price", "You may charge no price"): ("modified", "GPL-3.0"),
+        MIT_TEXT[:400]: ("unknown", "MIT"),
+        "Licensed under the Apache License, Version 1.1.": ("unknown", "the Apache License, Version 1.1"),
+        "SPDX-License-Identifier: MIT AND Made-Up-1.0": ("unknown", "MIT AND Made-Up-1.0"),
+    }
+    scanner = Scanner()
+    assert [[notice[2:5] for notice in scanner.notices(text)] for text in expected] == [
+        [(None, *outcome)] for outcome in expected.values()
     ]
+
+
+def test_ordinary_and_odd_texts_have_no_notice(spark):
+    texts = ["She lost her driving licence and was released under caution.", "license " * 5000, *ODD_TEXTS]
     assert notices(spark, texts) == [[]] * len(texts)
 
 
+def test_a_tie_goes_to_the_earlier_template():
+    twins = [Template(license, "statement", "free for all") for license in ("B", "A")]
+    assert [notice.license for notice in Scanner(twins).notices("It is free for all.")] == ["B"]
+
+
 def test_all_notices_of_a_long_text_are_found_in_order(spark):
     neighbours = "All rights reserved. Dual licensed under the terms of the MIT licence and under CC BY-SA 4.0."
-    [found] = notices(spark, [f"{neighbours} {prose(0, 100_000)} " + f"{MIT_TEXT}\n" * 12])
-    expected = ["LicenseRef-All-Rights-Reserved", "MIT", "CC-BY-SA-4.0", *["MIT"] * 12]
+    [found] = notices(spark, [f"{neighbours} {prose(0, 100_000)} " + f"{MIT_TEXT}\n" * 500])
+    expected = ["LicenseRef-All-Rights-Reserved", "MIT", "CC-BY-SA-4.0", *["MIT"] * 500]
     assert [notice.license for notice in found] == expected
 
 
