@@ -2,9 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns they were given, whatever those are. Null and empty texts leave at the first stage and repeated rows at
-the third, but every stage accepts them, and an empty table passes through as an empty one.
+the third, but every stage accepts them, and an empty table passes through as an empty one. Texts of any length are
+processed whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +15,9 @@ from tapemill.llm.boilerplate import remove_boilerplate
 from tapemill.llm.decontamination import decontaminate
 from tapemill.llm.expressions import unwrapped, wrapped
 from tapemill.llm.near_duplicates import drop_near_duplicates
-from tapemill.llm.quality import keep_quality
+from tapemill.llm.quality import QualityRules, keep_quality
 from tapemill.llm.queries import pack_documents, read_benchmark, read_documents
-from tapemill.llm.storage import store
+from tapemill.llm.storage import store_once, store_result
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,9 +26,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats on many of its pages. Every document stays."""
-    cleaned = remove_boilerplate(wrapped(docs, text=F.col("text")), host=F.col("doc.source"))
-    return _remeasured(unwrapped(cleaned, text=F.col("text")))
+    """Remove the lines that a source repeats on many of its pages, and the documents that this leaves too short.
+
+    An article that is frequent only through its own near copies stays whole in the one with the smallest id.
+    """
+    rows = wrapped(docs, text=F.col("text"))
+    cleaned = remove_boilerplate(rows, host=F.col("doc.source"), spare_first=F.col("doc.doc_id"))
+    has_enough_words = F.col("text").rlike(rf"\A(?:\s*+\S++){{{QualityRules.min_words}}}")
+    return _remeasured(unwrapped(cleaned.where((F.col("n_dropped_lines") == 0) | has_enough_words), text=F.col("text")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +64,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet and reading it back for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result as Parquet and reading it back for the next.
+
+    Given an ``output`` folder, each result lasts there under its stage's name, and a rerun after a stop skips the
+    stages that had finished; so take a new folder for new input. Otherwise the results end with the application.
+    """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        if output:
+            docs = store_once(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
+        else:
+            docs = store_result(spark, name, partial(stage, spark, docs, sf_dir))
     return docs

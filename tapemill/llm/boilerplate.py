@@ -1,9 +1,9 @@
 """Line deduplication by site-relative frequency: a line on too many of a host's pages is its template."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapemill.llm.expressions import fingerprint, let, lines, stripped, unwrapped, without_positions, wrapped
+from tapemill.llm.expressions import fingerprint, let, lines, stripped, total, unwrapped, without_positions, wrapped
 from tapemill.llm.storage import lookup_table, shuffled, store, store_result
 
 BOILERPLATE_RATIO = 0.02
@@ -16,7 +16,11 @@ def url_host(url: Column) -> Column:
 
 
 def remove_boilerplate(
-    docs: DataFrame, host: Column, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    host: Column,
+    ratio: float = BOILERPLATE_RATIO,
+    min_pages: int = MIN_PAGES,
+    spare_first: Column | None = None,
 ) -> DataFrame:
     """The documents without their hosts' boilerplate in ``text``, and with ``n_dropped_lines``.
 
@@ -26,8 +30,13 @@ def remove_boilerplate(
 
     Rows with the same host and text are one page, so fetching a page often does not make it boilerplate. Every
     row is returned, even if no line is left. A row without a host is unchanged, and a null text stays null.
+
+    Near copies of an article make its lines frequent too. A template frames other content, so where fewer than
+    ``min_pages`` of a line's pages keep most of their text, the line is rather the body of such copies. With
+    ``spare_first``, it stays on the one page that comes first by that column (nulls last, ties by fingerprint).
     """
-    rows = wrapped(docs, host=host, page=fingerprint(F.col("text"), host))
+    order = {} if spare_first is None else {"order": F.struct(spare_first.isNull(), spare_first)}
+    rows = wrapped(docs, host=host, page=fingerprint(F.col("text"), host), **order)
     dropped = store_result(docs.sparkSession, "dropped-lines", lambda: _dropped_lines(rows, ratio, min_pages))
     text, positions = F.col("doc.text"), F.col("positions")
     return unwrapped(
@@ -40,10 +49,15 @@ def remove_boilerplate(
 def _dropped_lines(rows: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     """The positions of the boilerplate lines of each page that has any. Only hashes of lines are shuffled."""
     spark = rows.sparkSession
-    hashed = rows.where(F.col("host").isNotNull()).select(
-        "page", "host", F.transform(lines(F.col("doc.text")), _line_hash).alias("lines")
-    )
-    pages = store(hashed.dropDuplicates(["page"]), "page-lines")
+    hosted = rows.where(F.col("host").isNotNull())
+    hashes = F.transform(lines(F.col("doc.text")), _line_hash).alias("lines")
+    if is_sparing := "order" in rows.columns:
+        sizes = F.transform(lines(F.col("doc.text")), lambda line: F.octet_length(line)).alias("sizes")
+        sized = hosted.select("page", "host", "order", hashes, sizes)
+        alike = (F.first(name).alias(name) for name in ("host", "lines", "sizes"))
+        pages = store(sized.groupBy("page").agg(F.min("order").alias("order"), *alike), "page-lines")
+    else:
+        pages = store(hosted.select("page", "host", hashes).dropDuplicates(["page"]), "page-lines")
     hosts = lookup_table(spark, "hosts", lambda: pages.groupBy("host").agg(F.count("*").alias("host_pages")))
     frequent = (
         pages.select("host", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
@@ -54,12 +68,31 @@ def _dropped_lines(rows: DataFrame, ratio: float, min_pages: int) -> DataFrame:
         .where(F.col("line_pages") / F.col("host_pages") > ratio)
         .select("host", "line")
     )
-    return (
-        pages.select("page", "host", F.posexplode("lines").alias("position", "line"))
-        .join(lookup_table(spark, "boilerplate", lambda: frequent), ["host", "line"], "left_semi")
-        .groupBy("page")
-        .agg(F.collect_list("position").alias("positions"))
+    boilerplate = lookup_table(spark, "boilerplate", lambda: frequent)
+    if is_sparing:
+        dropped = _but_for_first_copies(pages, boilerplate, min_pages)
+    else:
+        placed = pages.select("page", "host", F.posexplode("lines").alias("position", "line"))
+        dropped = placed.join(boilerplate, ["host", "line"], "left_semi")
+    return dropped.groupBy("page").agg(F.collect_list("position").alias("positions"))
+
+
+def _but_for_first_copies(pages: DataFrame, boilerplate: DataFrame, min_pages: int) -> DataFrame:
+    """Each ``page`` and ``position`` of a boilerplate line, except on the first page of a line that frames nothing."""
+    placed = (
+        pages.withColumn("page_size", total(F.col("sizes")))
+        .select("page", "host", "order", "page_size", F.posexplode(F.arrays_zip("lines", "sizes")))
+        .selectExpr("page", "host", "order", "page_size", "pos AS position", "col.lines AS line", "col.sizes AS size")
+    )
+    keeps_most = 2 * F.sum("size").over(Window.partitionBy("page")) < F.col("page_size")
+    held = store(placed.join(boilerplate, ["host", "line"], "left_semi").withColumn("frames", keeps_most), "held-lines")
+    bodies = (
+        held.groupBy("host", "line")
+        .agg(F.expr("count(DISTINCT IF(frames, page, NULL)) AS framed"), F.expr("min(struct(order, page)) AS first"))
+        .where(F.col("framed") < min_pages)
+        .select("first.page", "line")
     )
+    return held.join(lookup_table(pages.sparkSession, "spared-lines", lambda: bodies), ["page", "line"], "left_anti")
 
 
 def _line_hash(line: Column) -> Column:

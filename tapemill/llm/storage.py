@@ -31,6 +31,15 @@ def store_result(spark: SparkSession, purpose: str, compute: Callable[[], DataFr
     return _write(temporary_folder(spark, purpose), compute, _COMPACT)
 
 
+def store_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The lasting table at ``path``. Unless an earlier run finished it, it is computed, and appears only when whole."""
+    if not files.exists(spark, path):
+        with files.new_folder(spark, f"{path}.draft") as draft:
+            _write(f"{draft}/rows", compute, _COMPACT)
+            files.move(spark, f"{draft}/rows", path)
+    return spark.read.parquet(path)
+
+
 def lookup_table(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Like ``store_result``, for the small side of a join: broadcast if it measures small, else shuffled.
 

@@ -1,10 +1,11 @@
 """Each stage's decisions take effect, and clean documents come through."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tapemill.llm.storage import store
-from tests.llm.corpus import DOCUMENT_COLUMNS, documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
 
 FOOTER = "Thanks for reading."
 ITEM = prose(99, 30)
@@ -48,3 +49,39 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     write_benchmark(spark, tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_one_whole_copy_of_an_article_survives_while_the_footer_goes(spark):
+    article, others = prose(0, 240), [prose(seed, 60) for seed in range(1, 98)]
+    versions = [f"{article}\nUpdated on day {number}." for number in range(3)]
+    docs = documents(spark, [f"{text}\n{FOOTER}" for text in others + versions])
+    assert [row.text for row in by_id(corpus_pipeline.line_dedup(spark, docs, ""))] == [*others, versions[0]]
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_null_empty_and_very_long_texts(spark, tmp_path, name):
+    write_benchmark(spark, tmp_path)
+    texts = [prose(0, 200_000, vocabulary=10**6), *ODD_TEXTS]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, texts), str(tmp_path))
+    kept = {row.doc_id for row in result.select("doc_id").collect()}
+    if name == "quality_rules":
+        assert kept & {0, 1, 2} == {0}
+    else:
+        assert kept == set(range(len(texts)))
+
+
+def test_a_rerun_with_an_output_folder_skips_the_finished_stages(spark, tmp_path, monkeypatch):
+    def stage(name):
+        def run(spark, docs, _):
+            started.append(name)
+            return docs.where("assert_true(false, 'made-up stop') IS NULL") if len(started) == 2 else docs
+
+        return name, run
+
+    started, output = [], tmp_path / "output"
+    documents(spark, ["kept"]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    with pytest.raises(Exception, match="made-up stop"):
+        corpus_pipeline.run(spark, str(tmp_path), str(output))
+    assert corpus_pipeline.run(spark, str(tmp_path), str(output)).first().text == "kept"
+    assert (started, sorted(path.name for path in output.iterdir())) == (["first", "second", "second"], started[:2])
