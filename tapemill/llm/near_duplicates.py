@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.llm.components import connected_components, followed_by, relabelled
+from tapemill.llm.crowds import candidate_pairs
 from tapemill.llm.expressions import fingerprint, or_empty, unwrapped, wrapped
-from tapemill.llm.overlaps import find_openings, pairing_cost, plausible_pairs, probing_pairs, similar
+from tapemill.llm.overlaps import find_openings, pairing_cost, probing_pairs, similar
 from tapemill.llm.partenum import BAND_SHIFT, BANDS, PartEnum
 from tapemill.llm.shingles import as_sets, shared_signatures, with_set_sizes
 from tapemill.llm.storage import shuffled, store, store_result
@@ -49,7 +50,7 @@ def jaccard_join(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIM
         openings = store_result(spark, "openings", lambda: find_openings(unconnected, percent))
         keys = texts.select("node", "text_key")
         return (
-            similar(plausible_pairs(openings, percent), sets, percent)
+            similar(candidate_pairs(openings, sets, percent, pairing_cost(openings, percent)), sets, percent)
             .join(shuffled(keys.toDF("a", "one")), "a")
             .join(shuffled(keys.toDF("b", "other")), "b")
             .selectExpr("least(one, other) AS left_key", "greatest(one, other) AS right_key", "n_shared", "n_union")
@@ -159,7 +160,7 @@ def _completed(labels: DataFrame, followers: DataFrame, sets: DataFrame, percent
     """The labels after all remaining links between their components.
 
     Two large groups need just one link, so while many pairs are plausible, a few partners per text are probed
-    instead, for as long as that halves them. The last pass always verifies every pair that is left.
+    instead, for as long as that halves them. The last pass always settles every pair that is left.
     """
 
     def undecided_openings() -> DataFrame:
@@ -168,9 +169,9 @@ def _completed(labels: DataFrame, followers: DataFrame, sets: DataFrame, percent
     pairs_before = inf
     for seed in count():
         openings = store_result(sets.sparkSession, "openings", undecided_openings)
-        n_openings, n_pairs = pairing_cost(openings, percent)
+        n_openings, n_pairs = cost = pairing_cost(openings, percent)
         probing = _CHEAP_PAIRS_PER_OPENING * n_openings < n_pairs <= pairs_before / 2
-        pairs = probing_pairs(openings, percent, seed) if probing else plausible_pairs(openings, percent)
+        pairs = probing_pairs(openings, percent, seed) if probing else candidate_pairs(openings, sets, percent, cost)
         merged = followed_by(labels, connected_components(relabelled(similar(pairs, sets, percent), labels)))
         if not probing:
             return merged

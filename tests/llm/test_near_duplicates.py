@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapemill.llm import near_duplicates
+from tapemill.llm import crowds, near_duplicates
 from tapemill.llm.components import connected_components
 from tapemill.llm.near_duplicates import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from tapemill.llm.overlaps import similar
@@ -79,6 +79,29 @@ def test_large_groups_that_their_leaders_miss_are_connected_without_listing_thei
     assert sum(verified) <= 5 * len(texts)
 
 
+@pytest.mark.parametrize("n_pages", [100, 200])
+def test_pages_of_one_template_are_compared_in_blocks_and_only_their_links_verified(spark, monkeypatch, n_pages):
+    def counting(pairs, sets, percent):
+        verified.append(pairs.count())
+        return similar(pairs, sets, percent)
+
+    def page(values):
+        return " ".join(f"{prose(slot, 13, line_words=13)} slot{slot}x{value}" for slot, value in enumerate(values))
+
+    verified, choose = [], random.Random(0)
+    monkeypatch.setattr(near_duplicates, "_LEADERS_TRIED_FIRST", 0)
+    monkeypatch.setattr(near_duplicates, "_CHEAP_PAIRS_PER_OPENING", 10**9)
+    monkeypatch.setattr(near_duplicates, "similar", counting)
+    monkeypatch.setattr(crowds, "BLOCK_TEXTS", 32)
+    fillings = [choose.choices(range(4), k=choose.choice([60, 70])) for _ in range(n_pages)]
+    texts = [*map(page, fillings), *(page(choose.choices(range(4), k=28) + values[28:60]) for values in fillings[::5])]
+    pairs = combinations(enumerate(shingles_of(text, 5) for text in texts), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if 100 * len(x & y) >= 75 * len(x | y)]
+    found = by_id(near_duplicate_groups(documents(spark, texts)))
+    assert [row.component_id for row in found] == smallest_reachable(len(texts), links)
+    assert 3 < len(links) <= sum(verified) <= 5 * len(texts)
+
+
 def test_the_join_loses_no_link_between_different_texts(spark):
     original, stock = prose(1, 150), prose(2, 100)
     near_copies = [edited(original, seed, 1 + seed % 8) for seed in range(40)]
