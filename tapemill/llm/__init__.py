@@ -4,6 +4,7 @@ Every operator takes a DataFrame of documents with ``doc_id`` and ``text`` and t
 
 * a null text counts as an empty one, and an empty table gives an empty result;
 * ``doc_id`` may be null or repeated: every input row gets its own result, judged by its own text;
+* an operator that needs integer ids refuses any other type with a TypeError;
 * other columns never influence a result, and one that is named like a result column is replaced by it;
 * texts are processed whole, in memory proportional to the longest one.
 """

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.llm.arrays import find, slices, utf8
+from tapemill.llm.expressions import integer_id
 from tapemill.llm.storage import lookup_table
 
 UNDETERMINED = "und"
@@ -98,7 +99,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "lang_pred", "score", "bits_per_byte"])
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).otherwise("")
-    return docs.select(F.col("doc_id").cast("long"), lettered.alias("text")).mapInArrow(
+    return docs.select(integer_id(docs), lettered.alias("text")).mapInArrow(
         predict, "doc_id long, lang_pred string, score double, bits_per_byte double"
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tapemill.llm import parcels
 from tapemill.llm.arrays import chain, distinct, hash_words, offsets_of, ranges, slices, split_words
 from tapemill.llm.automaton import BOUNDARY, BackoffAutomaton, Ngrams, Smoothing
-from tapemill.llm.expressions import or_empty
+from tapemill.llm.expressions import integer_id, or_empty
 from tapemill.llm.storage import store, store_result
 
 ORDER = 3
@@ -45,7 +45,7 @@ def score_texts(docs: DataFrame, train: Column, order: int = ORDER, smoothing: S
     if order < 1:
         raise ValueError("order must be at least 1")
     trains = train.eqNullSafe(True).alias("train")
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"), trains)
+    texts = docs.select(integer_id(docs), or_empty("text").alias("text"), trains)
     scores = store_result(docs.sparkSession, "scores", lambda: _scores(texts, order, smoothing))
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 

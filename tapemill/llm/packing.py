@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapemill.llm.arrays import slices
-from tapemill.llm.expressions import decodable
+from tapemill.llm.expressions import decodable, integer_id
 from tapemill.llm.vocabularies import WordEncoder
 
 END_ID = 1
@@ -102,7 +102,7 @@ def pack_examples(
             yield pa.record_batch(list(zip(*group)), schema=_RESULT)
 
     return examples.select(
-        F.col("doc_id").cast("long"),
+        integer_id(examples),
         decodable("text").alias("text"),
         (F.lit("") if prompt is None else decodable(prompt)).alias("prompt"),
         F.spark_partition_id().alias("partition"),

@@ -13,9 +13,10 @@ from tapemill.llm.language import fit_languages, identify_languages
 from tapemill.llm.licenses import scan_licenses
 from tapemill.llm.likelihood import score_texts
 from tapemill.llm.near_duplicates import near_duplicate_groups
-from tapemill.llm.packing import pack_examples
+from tapemill.llm.packing import Capacity, pack_examples
 from tapemill.llm.quality import assess_quality
 from tapemill.llm.repeats import remove_repeats
+from tapemill.llm.storage import store
 from tapemill.llm.token_counts import count_section_tokens, outline
 from tapemill.llm.vocabularies import vocabulary_file
 from tapemill.llm.warc import read_archive, write_archive
@@ -28,6 +29,7 @@ LIKELIHOOD_TEST_FOLD = 1
 PACKING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_PADDING = 8
+INSTRUCTION_CAPACITY = Capacity(tokens=2048, segments=8, loss_tokens=1664)
 
 # The pages do not say when they were fetched, so their records bear the date of the whole crawl.
 CRAWL_DATE = datetime(2026, 1, 1, tzinfo=UTC)
@@ -91,6 +93,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_texts(spark, data_dir)).drop("token_ids")
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``conversations`` as instruction data, packed under all three limits: where each piece of each answer lies.
+
+    Every assistant turn is an example, with the turn before it as its prompt; of several such, the least text.
+    """
+    turns, key = spark.read.parquet(input_path(data_dir, "conversations")), ["conv_id", "turn"]
+    prompts = turns.groupBy("conv_id", (F.col("turn") + 1).alias("turn")).agg(F.min("text").alias("question"))
+    answers = turns.where("role = 'assistant'").select(*key, "text", F.xxhash64(*key).alias("doc_id"))
+    examples = answers.join(store(prompts, "prompts"), key, "left")
+    pieces = pack_examples(examples, vocabulary_file(PACKING_VOCABULARY), INSTRUCTION_CAPACITY, F.col("question"))
+    placed = store(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), "answer-pieces")
+    return store(answers.select("doc_id", *key).distinct(), "answers").join(placed, "doc_id").drop("doc_id")
+
+
 def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each document's lead, body and closing line."""
     return count_section_tokens(_texts(spark, data_dir), outline(F.col("text")), vocabulary_file(COUNTING_VOCABULARY))

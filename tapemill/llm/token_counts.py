@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapemill.llm.arrays import offsets_of, slices, utf8
-from tapemill.llm.expressions import decodable, or_empty
+from tapemill.llm.expressions import decodable, integer_id, or_empty
 from tapemill.llm.vocabularies import ByteEncoder
 
 # The character of a token's span [start, end) that decides to which section the token belongs.
@@ -94,7 +94,7 @@ def count_section_tokens(docs: DataFrame, sections: Column, ranks_file: Path, ru
 
     given = F.nullif(F.array_compact(sections), F.array())
     return docs.select(
-        F.col("doc_id").cast("long"),
+        integer_id(docs),
         decodable("text").alias("text"),
         F.coalesce(given, F.array(section(None, 0, 0))).alias("sections"),
     ).mapInArrow(attribute, from_arrow_schema(_RESULT))

@@ -92,6 +92,12 @@ def test_every_sampled_ngram_counts_so_a_large_language_crowds_out_no_small_one(
     assert [row.lang_pred for row in predictions] == ["de", "xx"]
 
 
+def test_a_very_long_text_is_judged_whole_and_not_by_its_start(spark):
+    fitted = fit_languages(labelled(spark, [("a", "abab abab"), ("x", "xyxy xyxy")]))
+    texts = ["abab " * 400_000 + "xyxy " * 401_000, "xyxy " * 400_000 + "abab " * 401_000]
+    assert [row.lang_pred for row in by_id(identify_languages(documents(spark, texts), fitted))] == ["x", "a"]
+
+
 def test_without_labels_nothing_is_determined(spark):
     empty = fit_languages(labelled(spark, [(None, "text")]))
     assert identify_languages(documents(spark, ["text"]), empty).first().lang_pred == "und"

@@ -77,3 +77,9 @@ def test_null_ids_repeated_rows_and_clashing_columns_change_no_result(spark, nam
     plain = documents(spark, TEXTS)
     odd = with_clashing_columns(plain.withColumn("doc_id", F.when(F.col("doc_id") > 3, 7)))
     assert results(odd) == results(plain)
+
+
+@pytest.mark.parametrize("name", ["language", "licenses", "packing", "token counts", "likelihood"])
+def test_operators_that_need_integer_ids_refuse_text_ids_clearly(spark, name):
+    with pytest.raises(TypeError, match="doc_id must be an integer"):
+        OPERATORS[name][0](documents(spark, ["text"]).withColumn("doc_id", F.lit("page-1")))

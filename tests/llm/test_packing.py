@@ -96,6 +96,33 @@ def test_the_dot_product_pairs_complementary_examples():
     assert [[piece.doc_id for piece in sequence] for sequence in sequences] == [[0, 1]] * 4
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 8), st.integers(1, 8)), max_size=25))
+def test_placement_equals_the_plain_heuristic_with_ties_to_the_earliest(sizes):
+    def alignment(piece):
+        return sum(need * left / full**2 for need, left, full in zip(piece.demand(), room, capacity))
+
+    capacity = Capacity(16, 4, 8)
+    pieces = [Piece(n, prompt + loss, 0, prompt, np.zeros(prompt + loss)) for n, (prompt, loss) in enumerate(sizes)]
+    waiting, expected = dict(enumerate(pieces)), []
+    while waiting:
+        room, sequence = np.array(capacity), []
+        while fitting := [piece for piece in waiting.values() if (piece.demand() <= room).all()]:
+            sequence.append(max(fitting, key=alignment).doc_id)
+            room -= waiting.pop(sequence[-1]).demand()
+        expected.append(sequence)
+    assert [[piece.doc_id for piece in sequence] for sequence in fill_sequences(pieces, capacity, 32, None)] == expected
+
+
+def test_all_three_limits_bind_on_the_conversations_and_every_answer_is_placed(spark, data_dir, ids_of):
+    pieces = queries.packed_conversations(spark, data_dir)
+    loads = np.array(pieces.groupBy("sequence_id").agg(F.sum("length"), F.count("*"), F.sum("loss_tokens")).collect())
+    assert all(0.99 < fill <= 1 for fill in loads[:, 1:].max(axis=0) / queries.INSTRUCTION_CAPACITY)
+    answers = spark.read.parquet(f"{data_dir}/conversations.parquet").where("role = 'assistant'").collect()
+    placed = pieces.groupBy("conv_id", "turn").sum("loss_tokens").collect()
+    assert sorted(placed) == sorted((row.conv_id, row.turn, len(ids_of(row.text)) + 1) for row in answers)
+
+
 def test_documents_need_little_padding(spark, data_dir):
     pieces = queries.packed_sequences(spark, data_dir)
     sequences, tokens = pieces.selectExpr("count(DISTINCT sequence_id)", "sum(length)").first()

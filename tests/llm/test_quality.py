@@ -1,11 +1,12 @@
 """Line rules, document measures and verdicts."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tapemill.llm.quality import QualityRules, assess_quality, broken_rule, keep_quality
+from tapemill.llm.quality import BOILERPLATE_PHRASES, QualityRules, assess_quality, broken_rule, keep_quality
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, windows_of, words_of
 
 # Lines made up for the test, each with the rule that it breaks.
@@ -68,3 +69,25 @@ def test_verdicts_agree_with_the_quality_labels(spark, data_dir):
     kept_share = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.99
     assert kept_share[0] < 0.05
+
+
+def breaks_a_rule(line: str) -> bool:
+    def is_cluttered(count: int) -> bool:
+        return count >= 2 and 30 * count >= len(line)
+
+    marks = ".!?…。！？؟।"
+    after_last_sentence = len(line) - 1 - max(map(line.rfind, marks))
+    is_unfinished = not line[-4:].rstrip("\"'”’»)]").endswith((*marks, ":")) and 2 * after_last_sentence > len(line)
+    is_boilerplate = len(line) <= 200 and any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES)
+    clutter = sum(map(line.count, "|»›•·")), len(re.findall("[!?#*$%&<>~^=]{2,}", line))
+    return is_unfinished or is_boilerplate or any(map(is_cluttered, clutter))
+
+
+def test_cleaning_and_verdicts_equal_judging_each_line_in_turn(spark, data_dir):
+    assessed = assess_quality(spark.read.parquet(f"{data_dir}/documents.parquet")).collect()
+    for row in assessed:
+        lines = [(line, line.strip(" \t\x0b\x0c\r")) for line in row.text.split("\n")]
+        lost = sum(len(content) for _, content in lines if breaks_a_rule(content))
+        assert row.clean_text == "\n".join(line for line, content in lines if not breaks_a_rule(content))
+        assert row.kept == (not row.base_failed and 2 * lost <= sum(len(content) for _, content in lines))
+    assert sum(not (row.kept or row.base_failed) for row in assessed) > 10
