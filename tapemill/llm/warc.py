@@ -16,7 +16,6 @@ from hashlib import sha256
 from itertools import chain, groupby
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapemill import files
+from tapemill.functions.numeric import count_leading
 from tapemill.llm.expressions import integer_id, or_empty
 from tapemill.llm.storage import lookup_table, store
 from tapemill.llm.warc_records import Capture, Record, info_record, page_record, read_records
@@ -183,17 +183,12 @@ def _sorted_into_shards(pages: DataFrame, layout: Layout, min_revisit_bytes: int
     outline = store(pages.drop("payload"), "page-outline")
     originals = lookup_table(pages.sparkSession, "originals", lambda: _originals(outline, min_revisit_bytes))
     bounds = _shard_bounds(outline, layout)
-
-    @F.arrow_udf("int")
-    def shard_of(keys: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds, np.array(keys.to_pylist(), bytes), side="right"), pa.int32())
-
     is_elsewhere = F.col("original") != F.struct("key", "page_id", "url")
     return (
         pages.select("*", _salt("key"))
         .join(originals, ["digest", "salt"], "left")
         .withColumn("payload", F.when(is_elsewhere, F.lit(b"")).otherwise(F.col("payload")))
-        .withColumn("shard", shard_of("key"))
+        .withColumn("shard", _bounds_passed(F.col("key"), bounds))
         .repartitionById(len(bounds) + 1, "shard")
         .sortWithinPartitions("shard", "key", "url", "digest")
         .drop("key", "salt")
@@ -213,15 +208,21 @@ def _originals(outline: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
-def _shard_bounds(outline: DataFrame, layout: Layout) -> np.ndarray:
+def _shard_bounds(outline: DataFrame, layout: Layout) -> list[str]:
     """The keys at which shards begin: quantiles of a sample that is drawn by hash, in proportion to size."""
     weight = F.col("size").cast("long") + _HEADER_BYTES
     total = outline.agg(F.sum(weight)).first()[0] or 0
     shards = layout.shards(total)
     spacing = max(total // (shards * _SAMPLES_PER_SHARD), 1)
     drawn = outline.where(F.pmod(F.xxhash64(F.lit("bound"), "key"), spacing) < weight).select("key").distinct()
-    sample = np.sort(np.array(drawn.toArrow()["key"].to_pylist(), bytes))
-    return np.unique(sample[np.arange(1, shards) * len(sample) // shards]) if len(sample) else sample
+    sample = sorted(key for (key,) in drawn.collect())
+    return sorted({sample[shard * len(sample) // shards] for shard in range(1, shards) if sample})
+
+
+def _bounds_passed(key: Column, bounds: list[str]) -> Column:
+    """How many of the sorted bounds are at or before a key, by binary search in one constant array."""
+    listed = F.array_remove(F.split(F.lit(" ".join(bounds)), " "), "")
+    return count_leading(listed, lambda bound: bound <= key, len(bounds))
 
 
 def _records(rows: Iterable[dict], date: str) -> Iterator[tuple[int | None, bytes]]:
