@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.llm.expressions import let, unwrapped, wrapped
-from tapemill.llm.phrase_index import build_index, count_terms, document_key, find_phrases, terms
-from tapemill.llm.storage import lookup_table, store
+from tapemill.llm.phrase_index import Index, count_terms, document_key, find_phrases, terms, write_index
+from tapemill.llm.storage import lookup_table
+from tapemill.workspace import temporary_folder
 
 WINDOW_WORDS = 13
 SLOP = 2
@@ -28,7 +29,7 @@ def benchmark_overlap(
     width: int = WINDOW_WORDS,
     slop: int = SLOP,
     contaminated_percent: int = CONTAMINATED_PERCENT,
-    index: DataFrame | None = None,
+    index: Index | None = None,
 ) -> DataFrame:
     """The documents with how much of each is text of the ``benchmark`` (``item_id``, ``text``).
 
@@ -37,14 +38,14 @@ def benchmark_overlap(
     * ``n_near``: the terms inside exact or proximity matches, a hint of reworded items;
     * ``contaminated``: there are hits, and they make ``contaminated_percent`` of the terms or more.
 
-    ``index`` is a stored ``build_index(docs)``; without it, one is built for this call and removed again.
+    ``index`` is what ``write_index`` stored for them; without it, one is built for this call and removed again.
     Null and empty texts have no terms, on either side. Repeated items count once, and an item with a null id
     causes hits but is not listed. Repeated documents get equal results.
     """
 
     def hits_by_document() -> DataFrame:
-        postings = store(build_index(docs), "postings") if index is None else index
-        matches = find_phrases(postings, docs, benchmark_windows(benchmark, width), slop)
+        searched = index or write_index(docs, temporary_folder(docs.sparkSession, "index"))
+        matches = find_phrases(searched, docs, benchmark_windows(benchmark, width), slop)
         span = F.struct("start", F.size("terms").alias("length"))
         return matches.groupBy("doc_key").agg(
             F.collect_set(F.when(F.col("exact"), span)).alias("exact_spans"),

@@ -1,15 +1,31 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it. No Python runs in tasks."""
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.llm.expressions import ascii_lower, fingerprint, let, or_empty, words
 from tapemill.llm.storage import lookup_table
+from tapemill.session import configured
 
 # Runs of ASCII letters, digits and any character beyond ASCII. The separators are listed one by one, which the JVM
 # turns into a single table lookup; as ranges they take three times as long.
 TERM = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
+TERM_BUCKETS = 16
+
+# Up to this many buckets, a task keeps a file open for each rather than sorting its postings.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "33"}
+_SMALL_ROW_GROUPS = {"compression": "zstd", "parquet.block.size": 4 << 20}
+
+
+class Index(NamedTuple):
+    """The ``postings``, partitioned by a ``bucket`` of terms, and the ``counts``: each term's bucket and count."""
+
+    postings: DataFrame
+    counts: DataFrame
+
 
 def terms(text: Column) -> Column:
     """The text's terms in order, with A-Z in lower case."""
@@ -26,11 +42,11 @@ def document_key() -> Column:
     return fingerprint(F.col("text"), F.col("doc_id"))
 
 
-def build_index(docs: DataFrame) -> DataFrame:
-    """A posting ``(term, doc_key, position)`` for every term of every text, to be written once and searched often.
+def postings_of(docs: DataFrame) -> DataFrame:
+    """A posting ``(term, doc_key, position)`` for every term of every text.
 
     ``term`` is a 32-bit hash. Two terms that share one only share a posting list, as matches are read back
-    from the text. Postings stay in document order: no shuffle is needed, and keys compress to almost nothing.
+    from the text.
     """
     hashed = docs.select(
         document_key().alias("doc_key"), F.transform(terms(F.col("text")), lambda term: F.hash(term)).alias("terms")
@@ -40,7 +56,29 @@ def build_index(docs: DataFrame) -> DataFrame:
     return postings.where(F.col("term").isNotNull())
 
 
-def find_phrases(index: DataFrame, docs: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+def write_index(docs: DataFrame, folder: str, buckets: int = TERM_BUCKETS) -> Index:
+    """Index the texts into a new folder, to be searched often. The more buckets, the less a small search reads.
+
+    Within a file, postings stay in document order: no shuffle is needed, and keys compress to almost nothing.
+    """
+    spark, bucketed = docs.sparkSession, postings_of(docs).withColumn("bucket", F.pmod("term", F.lit(buckets)))
+    with configured(spark, _OPEN_FILES):
+        bucketed.write.options(**_SMALL_ROW_GROUPS).partitionBy("bucket").parquet(f"{folder}/postings")
+    _stored_postings(spark, folder).groupBy("bucket", "term").count().write.parquet(f"{folder}/counts")
+    return read_index(spark, folder)
+
+
+def read_index(spark: SparkSession, folder: str) -> Index:
+    """The index that ``write_index`` left in a folder."""
+    counts = spark.read.schema("bucket int, term int, count long").parquet(f"{folder}/counts")
+    return Index(_stored_postings(spark, folder), counts)
+
+
+def _stored_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("doc_key binary, position int, term int, bucket int").parquet(f"{folder}/postings")
+
+
+def find_phrases(index: Index, docs: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every match of the ``phrases`` (rows with a non-empty array ``terms``) in the indexed ``docs``.
 
     Returns ``doc_key``, ``doc_id``, ``start`` (in terms, from 0), ``exact`` and the phrase's own columns. A
@@ -72,36 +110,41 @@ def find_phrases(index: DataFrame, docs: DataFrame, phrases: DataFrame, slop: in
     )
 
 
-def _rarest_terms(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """For each phrase whose terms all occur, the two with the shortest posting lists and their offsets in it."""
-    spark = index.sparkSession
+def _rarest_terms(index: Index, phrases: DataFrame) -> DataFrame:
+    """For each phrase whose terms all occur, the two with the shortest lists, as rows with a ``role`` of 0 and 1."""
+    spark = phrases.sparkSession
     used = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "word"))
     used = used.withColumn("term", F.hash("word"))
     wanted = lookup_table(spark, "phrase-terms", lambda: used.select("term").distinct())
-    counts = lookup_table(spark, "term-counts", lambda: index.join(wanted, "term", "left_semi").groupBy("term").count())
-    by_rarity = F.sort_array(F.collect_set(F.struct("count", "offset", "term")))
+    counts = lookup_table(spark, "term-counts", lambda: index.counts.join(wanted, "term", "left_semi"))
+    by_rarity = F.sort_array(F.collect_set(F.struct("count", "offset", "term", "bucket")))
+    both = F.posexplode(F.array(F.element_at("rarest", 1), F.element_at("rarest", -1))).alias("role", "anchor")
     rarest = (
         used.join(counts, "term", "left")
         .groupBy("phrase", "length")
         .agg(F.slice(by_rarity, 1, 2).alias("rarest"))
         .where(F.col("rarest")[0]["count"].isNotNull())
+        .select("phrase", "length", both)
+        .select("phrase", "length", "role", "anchor.offset", "anchor.term", "anchor.bucket")
     )
     return lookup_table(spark, "rarest-terms", lambda: rarest)
 
 
-def _intersect(index: DataFrame, rarest: DataFrame, slop: int) -> DataFrame:
-    """Per document, the places where the lists of a phrase's two rarest terms agree on its start, up to ``slop``."""
+def _intersect(index: Index, anchors: DataFrame, slop: int) -> DataFrame:
+    """Per document, the places where the lists of a phrase's two rarest terms agree on its start, up to ``slop``.
 
-    def starts_implied_by(anchor: Column) -> DataFrame:
-        anchors = rarest.select("phrase", "length", anchor["term"].alias("term"), anchor["offset"].alias("offset"))
-        start = F.col("position") - F.col("offset")
-        return index.join(anchors, "term").select("doc_key", "phrase", "length", start.alias("start"))
-
-    nearby = F.explode(F.sequence(F.col("start") - slop, F.col("start") + slop))
-    first = starts_implied_by(F.element_at("rarest", 1)).withColumn("agreed", nearby)
-    second = starts_implied_by(F.element_at("rarest", -1)).withColumnRenamed("start", "agreed")
+    Both lists come from one scan, which opens only the anchors' buckets.
+    """
+    buckets = [bucket for (bucket,) in anchors.select("bucket").distinct().collect()]
     return (
-        first.join(second.hint("merge"), ["doc_key", "phrase", "agreed"], "left_semi")
+        index.postings.where(F.col("bucket").isin(buckets))
+        .join(anchors.drop("bucket"), "term")
+        .select("doc_key", "phrase", "length", "role", F.expr("position - offset AS implied"))
+        .repartition("doc_key", "phrase")
+        .withColumn("start", F.explode(F.expr(f"sequence(implied - role * {slop}, implied + role * {slop})")))
+        .groupBy("doc_key", "phrase", "length", "start")
+        .agg(F.expr("min(role) < max(role) AS agreed"))
+        .where("agreed")
         .groupBy("doc_key")
-        .agg(F.collect_set(F.struct("phrase", "start", "length")).alias("places"))
+        .agg(F.collect_list(F.struct("phrase", "start", "length")).alias("places"))
     )

@@ -1,12 +1,14 @@
 """Searching the positional index finds what scanning every text finds."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tapemill.llm import storage
 from tapemill.llm.decontamination import benchmark_overlap, decontaminate
-from tapemill.llm.phrase_index import build_index, find_phrases
+from tapemill.llm.phrase_index import find_phrases, read_index, write_index
+from tests.faults import ruin
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, prose, windows_of
 
 
@@ -26,6 +28,19 @@ def scanned(text: str | None, items: list[tuple], width: int) -> tuple:
     return len(terms), sorted(hit), sorted(item_ids - {None}), bool(hit) and 20 * len(hit) >= len(terms)
 
 
+def n_near_by_scan(text: str | None, items: list[tuple], width: int, counts: Counter, slop: int = 2) -> int:
+    """The terms inside any window that has its rarest term in place, and every other one near its place."""
+    terms, near = dict(enumerate(terms_of(text))), set()
+    for item in (terms_of(item) for _, item in items if terms_of(item)):
+        for window in set(windows_of(item, min(width, len(item)))):
+            rarest = min(range(len(window)), key=lambda offset: counts[window[offset]])
+            for start in (position - rarest for position, term in terms.items() if term == window[rarest]):
+                places = enumerate(window, start)
+                if all(term in map(terms.get, range(place - slop, place + slop + 1)) for place, term in places):
+                    near.update(range(start, start + len(window)))
+    return len(near & terms.keys())
+
+
 def benchmark(spark, items: list[tuple]):
     return spark.createDataFrame(items, "item_id long, text string")
 
@@ -42,6 +57,8 @@ def test_hits_match_a_scan_of_every_text(spark, monkeypatch, broadcast_rows):
         scanned(text, items, 6) for text in texts
     ]
     assert all(len(row.hit_positions) == row.n_hit <= row.n_near <= row.n_words for row in found)
+    counts = Counter(term for text in texts for term in terms_of(text))
+    assert [row.n_near for row in found] == [n_near_by_scan(text, items, 6, counts) for text in texts]
 
 
 def test_a_twentieth_of_benchmark_text_is_contamination(spark):
@@ -50,11 +67,14 @@ def test_a_twentieth_of_benchmark_text_is_contamination(spark):
     assert by_id(decontaminate(docs, benchmark(spark, [(1, item)]))) == by_id(docs)[1:]
 
 
-def test_a_stored_index_answers_phrase_and_proximity_queries(spark, tmp_path):
+def test_a_stored_index_answers_phrase_and_proximity_queries_from_only_its_terms_buckets(spark, tmp_path):
     texts = ["so: Red green blue", "red and green blue", "green red blue", "red a b c d e green blue", "red blue"]
     docs = documents(spark, texts)
-    build_index(docs).write.parquet(path := str(tmp_path / "index"))
+    write_index(docs, path := str(tmp_path / "index"), buckets=64)
+    used = spark.sql("SELECT pmod(hash(col), 64) FROM explode(array('red', 'green', 'blue'))").collect()
+    for folder in {one.name for one in tmp_path.glob("index/postings/bucket=*")} - {f"bucket={n}" for (n,) in used}:
+        ruin(f"{path}/postings", folder)
     phrases = spark.createDataFrame([("colours", ["red", "green", "blue"])], "name string, terms array<string>")
-    found = by_id(find_phrases(spark.read.parquet(path), docs, phrases, slop=2))
+    found = by_id(find_phrases(read_index(spark, path), docs, phrases, slop=2))
     assert [(row.doc_id, row.name, row.exact) for row in found] == [(n, "colours", n == 0) for n in range(3)]
     assert found[0].start == 1

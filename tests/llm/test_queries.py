@@ -7,7 +7,7 @@ import pytest
 
 from tapemill.llm import queries, queries_sql
 from tapemill.llm.expressions import WORD
-from tapemill.llm.phrase_index import TERM, build_index
+from tapemill.llm.phrase_index import TERM, postings_of
 from tapemill.llm.quality import keep_quality
 from tests.compare import assert_same
 
@@ -40,7 +40,7 @@ def test_work_on_single_documents_needs_no_shuffle(spark, data_dir, capsys, quer
     assert "Exchange" not in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("operator", "pattern"), [(keep_quality, WORD), (build_index, TERM)], ids=["words", "terms"])
+@pytest.mark.parametrize(("operator", "pattern"), [(keep_quality, WORD), (postings_of, TERM)], ids=["words", "terms"])
 def test_texts_are_split_into_words_once_and_inside_the_jvm(spark, data_dir, capsys, operator, pattern):
     operator(queries.read_documents(spark, data_dir)).explain()
     plan = capsys.readouterr().out
