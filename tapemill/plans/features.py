@@ -94,12 +94,12 @@ def update_features(lake: Lake, bars: DataFrame, indicators: Indicators = DAILY_
         return rows.groupBy("ticker", period.label.alias("period")).agg(last_day, checksum, *more).drop("period")
 
     periods, starts = None, None
-    if (known := marks.periods()) and lake.features.exists():
+    if (known := marks.periods()) and (published := lake.features.periods()):
         changed = period.among(differing(marks.read(), by_period(bars), "trade_date"))
         if not changed:
             return
         if kept := {label for label in known if label < min(changed)}:
-            periods = (changed | known | lake.features.periods()) - kept
+            periods = (changed | known | published) - kept
             active = bars.where(period.label >= min(changed))
             starts = materialize(latest_by(for_tickers(marks.read(kept), active), ["ticker"], "trade_date"), "marks")
             lead_ins = starts.select("mark.lead_from").union(active.select("trade_date"))

@@ -1,6 +1,6 @@
 """Indicators, and the runs that build, refresh and hand out the feature datasets."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,10 +68,20 @@ def daily_features_build(spark: SparkSession, data_dir: str, *, settings: Settin
 
 def daily_features_refresh(spark: SparkSession, data_dir: str, *, settings: Settings = UP_TO_YESTERDAY) -> DataFrame:
     """The feature dataset of the configured tickers, as published by the scheduled daily run."""
-    lake, sources = Lake.scratch(spark), daily_sources(spark, data_dir)
+    return _refreshed(Lake.scratch(spark), daily_sources(spark, data_dir), settings)
+
+
+def daily_features_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same dataset after two runs a day apart, of which the second resumes from what the first one stored."""
+    lake, sources, day = Lake(spark, scratch_folder(spark, "lake")), daily_sources(spark, data_dir), timedelta(days=1)
+    daily.refresh(lake, sources, NOW - day, Settings(end_date=TODAY - day))
+    return _refreshed(lake, sources, UP_TO_YESTERDAY)
+
+
+def _refreshed(lake: Lake, sources: daily.Sources, settings: Settings) -> DataFrame:
     if daily.refresh(lake, sources, NOW, settings).success:
         return lake.features.read()
-    return features.rupee_features(no_rows(spark, DAILY_BARS), sources.rates, settings.indicators)
+    return features.rupee_features(no_rows(lake.spark, DAILY_BARS), sources.rates, settings.indicators)
 
 
 def daily_features_restate(

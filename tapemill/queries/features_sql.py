@@ -48,6 +48,8 @@ DAILY_FEATURES_BUILD = _daily_features(CLEAN_BARS)
 
 DAILY_FEATURES_REFRESH = _daily_features(complete(ingest_sql.DAILY_FETCH_INCREMENTAL))
 
+DAILY_FEATURES_NEXT_DAY = DAILY_FEATURES_REFRESH
+
 DAILY_FEATURES_RESTATE = f"""
 SELECT ticker, trade_date, restate_from, close_price, {each("#", _SIX)}
 FROM ({DAILY_FEATURES_BUILD}) JOIN (

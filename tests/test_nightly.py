@@ -8,9 +8,10 @@ import pytest
 from tapemill import cli
 from tapemill.columns import FEATURES
 from tapemill.plans import daily, nightly, retraining
-from tapemill.schemas import DAILY_ARRIVALS, DAILY_BARS, FX_RATES, INTRADAY_ARRIVALS
+from tapemill.schemas import DAILY_ARRIVALS, DAILY_BARS, FX_RATES, INTRADAY_ARRIVALS, SERVING
 from tapemill.settings import Settings, load_settings
 from tapemill.sources.inputs import input_path
+from tapemill.sources.jdbc import session_url
 from tapemill.sources.lake import Lake
 from tapemill.sources.vendor import FeedVendor
 from tests.builders import NOW, bar, by_key, day, numbered, rows, series, table, zigzag
@@ -126,3 +127,23 @@ def test_the_sync_command_signals_rejected_rows_and_missing_datasets(spark, run,
     assert run("sync", "--dry-run", "--dataset", tmp_path / "dataset") == 1
     with pytest.raises(FileNotFoundError):
         run("sync")
+
+
+def test_a_database_is_loaded_and_asked_on_the_command_line(spark, run, tmp_path):
+    Lake(spark, str(tmp_path / "lake")).serving.replace(table(spark, SERVING, series("A", range(40))))
+    url, answer = session_url(spark), tmp_path / "answer"
+    assert run("load-database", "--url", url, "--create", "--since", day(37)) == 0
+    assert run("ask-database", "recent", "--url", url, "--tickers", "A", "--output", answer) == 0
+    assert rows(spark.read.parquet(str(answer)), "row_no", "close_price") == [(1, 37), (2, 38), (3, 39)]
+
+
+def test_polled_and_imported_bars_meet_and_replaced_copies_are_listed(spark, run, tmp_path, capsys):
+    feed = table(spark, INTRADAY_ARRIVALS, [(1, "A", "5m", "2025-01-01 10:00:00", 1, 1, 1, 1, 1, NOW)])
+    feed.write.parquet(input_path(str(tmp_path), "intraday_bars"))
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "A_5m_raw.csv").write_text("Datetime,Close\n2025-01-01 10:00:00,7\n2025-01-01 10:05:00,2")
+    assert run("poll", NOW, "--last", NOW) == 0
+    assert run("import-intraday", tmp_path / "raw", "--raw-only") == run("live", "last-price") == 0
+    assert rows(Lake(spark, str(tmp_path / "lake")).intraday_raw.read(), "close_price") == [(1,), (2,)]
+    assert run("superseded") == 0
+    assert "intraday/raw_bars.superseded/" in capsys.readouterr().out
