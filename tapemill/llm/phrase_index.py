@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from tapemill.llm.expressions import ascii_lower, fingerprint, let, or_empty, words
 from tapemill.llm.storage import lookup_table
-from tapemill.session import configured
 
 # Runs of ASCII letters, digits and any character beyond ASCII. The separators are listed one by one, which the JVM
 # turns into a single table lookup; as ranges they take three times as long.
 TERM = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
-TERM_BUCKETS = 16
-
-# Up to this many buckets, a task keeps a file open for each rather than sorting its postings.
-_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "33"}
-_SMALL_ROW_GROUPS = {"compression": "zstd", "parquet.block.size": 4 << 20}
+BUCKET_BITS = 4
 
 
 class Index(NamedTuple):
@@ -42,29 +37,46 @@ def document_key() -> Column:
     return fingerprint(F.col("text"), F.col("doc_id"))
 
 
-def postings_of(docs: DataFrame) -> DataFrame:
-    """A posting ``(term, doc_key, position)`` for every term of every text.
+def postings_of(docs: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
+    """``(doc_key, postings, bucket)`` for each text and each bucket of terms that it uses.
 
-    ``term`` is a 32-bit hash. Two terms that share one only share a posting list, as matches are read back
-    from the text.
+    A posting is a term's 32-bit hash above its 32-bit position, and its bucket is its first bits. Two terms that
+    share a hash only share a posting list, as matches are read back from the text.
     """
-    hashed = docs.select(
-        document_key().alias("doc_key"), F.transform(terms(F.col("text")), lambda term: F.hash(term)).alias("terms")
-    )
+
+    def posting(term: Column, position: Column) -> Column:
+        return F.shiftleft(F.hash(term).cast("long"), 32).bitwiseOR(position.cast("long"))
+
+    def bucket_of(one: Column) -> Column:
+        return F.shiftrightunsigned(one, 64 - bucket_bits)
+
+    def runs(ordered: Column) -> Column:
+        def run(starts: Column) -> Column:
+            ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(ordered))
+            return F.zip_with(starts, ends, lambda start, end: F.slice(ordered, start + 1, end - start))
+
+        def opens_run(at: Column) -> Column:
+            return (at == 0) | (bucket_of(ordered[at].bitwiseXOR(ordered[at - 1])) != 0)
+
+        return F.when(F.size(ordered) > 0, let(F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), opens_run), run))
+
+    in_term_order = F.sort_array(F.transform(terms(F.col("text")), posting))
+    ordered = docs.select(document_key().alias("doc_key"), in_term_order.alias("ordered"))
     # For an inner explode the optimiser would tokenise each text twice, once just to see whether it has terms.
-    postings = hashed.select("doc_key", F.posexplode_outer("terms").alias("position", "term"))
-    return postings.where(F.col("term").isNotNull())
+    bucketed = ordered.select("doc_key", F.explode_outer(runs(F.col("ordered"))).alias("postings"))
+    return bucketed.where(F.isnotnull("postings")).withColumn("bucket", bucket_of(F.col("postings")[0]).cast("int"))
 
 
-def write_index(docs: DataFrame, folder: str, buckets: int = TERM_BUCKETS) -> Index:
+def write_index(docs: DataFrame, folder: str, bucket_bits: int = BUCKET_BITS) -> Index:
     """Index the texts into a new folder, to be searched often. The more buckets, the less a small search reads.
 
-    Within a file, postings stay in document order: no shuffle is needed, and keys compress to almost nothing.
+    Each task writes its own postings to the buckets' folders, so none is shuffled.
     """
-    spark, bucketed = docs.sparkSession, postings_of(docs).withColumn("bucket", F.pmod("term", F.lit(buckets)))
-    with configured(spark, _OPEN_FILES):
-        bucketed.write.options(**_SMALL_ROW_GROUPS).partitionBy("bucket").parquet(f"{folder}/postings")
-    _stored_postings(spark, folder).groupBy("bucket", "term").count().write.parquet(f"{folder}/counts")
+    if not 1 <= bucket_bits <= 16:
+        raise ValueError("An index has from 1 to 16 bits of buckets")
+    spark = docs.sparkSession
+    postings_of(docs, bucket_bits).write.partitionBy("bucket").parquet(f"{folder}/postings", compression="zstd")
+    _one_by_one(_stored_postings(spark, folder)).groupBy("bucket", "term").count().write.parquet(f"{folder}/counts")
     return read_index(spark, folder)
 
 
@@ -75,7 +87,12 @@ def read_index(spark: SparkSession, folder: str) -> Index:
 
 
 def _stored_postings(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema("doc_key binary, position int, term int, bucket int").parquet(f"{folder}/postings")
+    return spark.read.schema("doc_key binary, postings array<long>, bucket int").parquet(f"{folder}/postings")
+
+
+def _one_by_one(postings: DataFrame) -> DataFrame:
+    halves = ("int(posting >> 32) AS term", f"int(posting & {2**32 - 1}) AS position")
+    return postings.select("*", F.explode("postings").alias("posting")).selectExpr("doc_key", "bucket", *halves)
 
 
 def find_phrases(index: Index, docs: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -137,7 +154,7 @@ def _intersect(index: Index, anchors: DataFrame, slop: int) -> DataFrame:
     """
     buckets = [bucket for (bucket,) in anchors.select("bucket").distinct().collect()]
     return (
-        index.postings.where(F.col("bucket").isin(buckets))
+        _one_by_one(index.postings.where(F.col("bucket").isin(buckets)))
         .join(anchors.drop("bucket"), "term")
         .select("doc_key", "phrase", "length", "role", F.expr("position - offset AS implied"))
         .repartition("doc_key", "phrase")

@@ -70,8 +70,8 @@ def test_a_twentieth_of_benchmark_text_is_contamination(spark):
 def test_a_stored_index_answers_phrase_and_proximity_queries_from_only_its_terms_buckets(spark, tmp_path):
     texts = ["so: Red green blue", "red and green blue", "green red blue", "red a b c d e green blue", "red blue"]
     docs = documents(spark, texts)
-    write_index(docs, path := str(tmp_path / "index"), buckets=64)
-    used = spark.sql("SELECT pmod(hash(col), 64) FROM explode(array('red', 'green', 'blue'))").collect()
+    write_index(docs, path := str(tmp_path / "index"), bucket_bits=6)
+    used = spark.sql("SELECT hash(col) >>> 26 FROM explode(array('red', 'green', 'blue'))").collect()
     for folder in {one.name for one in tmp_path.glob("index/postings/bucket=*")} - {f"bucket={n}" for (n,) in used}:
         ruin(f"{path}/postings", folder)
     phrases = spark.createDataFrame([("colours", ["red", "green", "blue"])], "name string, terms array<string>")
