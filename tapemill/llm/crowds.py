@@ -20,9 +20,11 @@ from tapemill.llm.overlaps import plausible_pairs, shingle_costs
 from tapemill.llm.parcels import unpack
 from tapemill.llm.storage import shuffled, store
 
-CROWDED_PAIRS_PER_OPENING = 8
 BLOCK_TEXTS = 4096
 
+# Below this rough bound, the pairs are too few to be worth counting exactly.
+_FEW_PAIRS_PER_OPENING = 8
+
 # About how many pairs of sketches can be compared in the time that a join takes for one pair of openings.
 _COMPARISONS_PER_JOINED_PAIR = 10
 _BITS_PER_DIFFERENCE = 8
@@ -32,13 +34,15 @@ _ROWS_AT_ONCE = 32
 def candidate_pairs(openings: DataFrame, sets: DataFrame, percent: int, cost: tuple[int, float]) -> DataFrame:
     """Pairs ``(a, b)`` among which are all the links that ``plausible_pairs`` would find, given its ``pairing_cost``.
 
-    A family is compared in blocks wherever that is cheaper than pairing its openings.
+    A shingle is crowded if its openings would form more pairs than they number. If such pairs outnumber all
+    openings, a family is compared in blocks wherever that is cheaper than pairing its openings.
     """
     n_openings, n_pairs = cost
-    if n_pairs <= CROWDED_PAIRS_PER_OPENING * n_openings:
+    if n_pairs <= _FEW_PAIRS_PER_OPENING * n_openings:
+        return plausible_pairs(openings, percent)
+    crowded = store(shingle_costs(openings, percent).where("pairs > openings"), "crowded-shingles")
+    if (crowded.agg(F.sum("pairs")).first()[0] or 0) <= n_openings:
         return plausible_pairs(openings, percent)
-    is_crowded = F.col("pairs") > CROWDED_PAIRS_PER_OPENING * F.col("openings")
-    crowded = store(shingle_costs(openings, percent).where(is_crowded), "crowded-shingles")
     holders = openings.join(shuffled(crowded), "shingle").select("node", "component", "first_node").distinct()
     holders = store(holders, "crowd-holders")
     ties = holders.where("node != first_node").selectExpr("node AS a", "first_node AS b")

@@ -46,8 +46,8 @@ def find_openings(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def shingle_costs(openings: DataFrame, percent: int) -> DataFrame:
-    """Per shingle: its ``openings``, its ``first_node``, and at most how many ``pairs`` ``plausible_pairs`` forms.
+def pairing_cost(openings: DataFrame, percent: int) -> tuple[int, float]:
+    """How many openings there are, and at most how many pairs of them ``plausible_pairs`` would form.
 
     The smaller text of a pair must reach far enough for a partner of its own size.
     """
@@ -58,14 +58,20 @@ def shingle_costs(openings: DataFrame, percent: int) -> DataFrame:
         return F.count_if(condition).cast("double")
 
     pairs = holders(outside & wide) * F.count("*") + holders(outside & ~wide) * holders(wide)
-    facts = (F.count("*").alias("openings"), F.min("node").alias("first_node"), pairs.alias("pairs"))
-    return openings.groupBy("shingle").agg(*facts)
+    per_shingle = openings.groupBy("shingle").agg(F.count("*").alias("openings"), pairs.alias("pairs"))
+    n_openings, n_pairs = per_shingle.agg(F.sum("openings"), F.sum("pairs")).first()
+    return n_openings or 0, n_pairs or 0.0
 
 
-def pairing_cost(openings: DataFrame, percent: int) -> tuple[int, float]:
-    """Those openings and pairs over all shingles."""
-    n_openings, n_pairs = shingle_costs(openings, percent).agg(F.sum("openings"), F.sum("pairs")).first()
-    return n_openings or 0, n_pairs or 0.0
+def shingle_costs(openings: DataFrame, percent: int) -> DataFrame:
+    """Per shingle, its ``openings``, its ``first_node``, and just how many ``pairs`` of them would be formed.
+
+    This is far tighter than ``pairing_cost``, but takes a join, of the openings to their distinct sizes and reaches.
+    """
+    shapes = openings.select("shingle", *_other_holder()).groupBy("shingle", "other_size", "other_reach").count()
+    pairs = _in_reach(openings, shapes, percent).groupBy("shingle").agg(F.sum("count").alias("pairs"))
+    holders = openings.groupBy("shingle").agg(F.count("*").alias("openings"), F.min("node").alias("first_node"))
+    return holders.join(shuffled(pairs), "shingle")
 
 
 def plausible_pairs(openings: DataFrame, percent: int) -> DataFrame:
