@@ -22,14 +22,14 @@ def quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, F.nullifzero(divisor))
 
 
-def exact_mean(value: Column | str) -> Column:
-    """Aggregate: the mean of decimals as a double. ``avg`` would cut it to a few decimal places."""
-    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+def exact_mean(value: str) -> Column:
+    """Aggregate: the mean of a decimal SQL expression as a double. ``avg`` would cut it to a few decimal places."""
+    return F.expr(f"try_divide(double(sum({value})), count({value}))")
 
 
-def sample_stddev(value: Column | str) -> Column:
-    """Aggregate: the sample standard deviation, exactly 0 for equal values and null below two."""
-    return F.when(F.min(value) < F.max(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
+def sample_stddev(value: str) -> Column:
+    """Aggregate: the sample standard deviation of a SQL expression, exactly 0 for equal values and null below two."""
+    return F.expr(f"IF(min({value}) < max({value}), stddev_samp({value}), IF(count({value}) > 1, 0D, NULL))")
 
 
 def relative_change(before: Column, after: Column) -> Column:

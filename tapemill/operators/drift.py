@@ -161,7 +161,7 @@ def summarize_features(dataset: DataFrame, features: Sequence[str] = SUMMARY_FEA
             F.lit(name).alias("feature"),
             F.count(name).alias("value_count"),
             F.avg(name).alias("mean_value"),
-            sample_stddev(name).alias("stddev_value"),
+            sample_stddev(f"`{name}`").alias("stddev_value"),
             F.min(name).alias("min_value"),
             F.max(name).alias("max_value"),
         )

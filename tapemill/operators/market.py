@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.grading import lookup
-from tapemill.functions.numeric import bin_number, exact_mean, quotient, sample_stddev
+from tapemill.functions.numeric import bin_number, exact_mean, sample_stddev
 from tapemill.operators.keyed import melt
 from tapemill.operators.lookups import latest_per_ticker, training_data
 
@@ -32,21 +32,21 @@ def ticker_stats(served: DataFrame, start: date, end: date | None = None) -> Dat
 
     The Sharpe ratio is the mean return over its deviation: daily, and without a risk-free rate.
     """
-    first_close, last_close = F.min_by("close_price", "trade_date"), F.max_by("close_price", "trade_date")
-    price_change = F.try_divide((last_close - first_close).cast("double") * 100, first_close.cast("double"))
+    first_close, last_close = "min_by(close_price, trade_date)", "max_by(close_price, trade_date)"
+    price_change = F.expr(f"try_divide(double({last_close} - {first_close}) * 100, double({first_close}))")
     stats = (
         training_data(served, start, end)
         .groupBy("ticker")
         .agg(
-            F.count("*").alias("total_days"),
+            F.expr("count(*) AS total_days"),
             exact_mean("daily_return").alias("avg_return"),
             sample_stddev("daily_return").alias("std_return"),
             exact_mean("rsi_14").alias("avg_rsi"),
-            quotient(F.sum(F.col("volume").cast("decimal(20,0)")), F.count("volume")).alias("avg_volume"),
+            F.expr("sum(CAST(volume AS decimal(20,0))) DIV nullifzero(count(volume)) AS avg_volume"),
             price_change.alias("price_change_pct"),
         )
     )
-    return stats.withColumn("sharpe_ratio", F.zeroifnull(F.try_divide("avg_return", "std_return")))
+    return stats.selectExpr("*", "coalesce(try_divide(avg_return, std_return), 0) AS sharpe_ratio")
 
 
 def overview(served: DataFrame) -> DataFrame:

@@ -30,17 +30,17 @@ class ZScoreWindows:
 
 def latest_zscores(served: DataFrame, windows: ZScoreWindows = ZScoreWindows()) -> DataFrame:
     """The check on each ticker's newest rows, with the figures behind it and a confidence label."""
-    figures = []
+    figures, is_current = [F.expr("count(*) AS row_count")], f"age <= {windows.current_rows}"
     for short, name in WATCHED.items():
-        before, after = F.expr(f"IF(side = 'baseline', {name}, NULL)"), F.expr(f"IF(side = 'current', {name}, NULL)")
+        before, after = f"IF({is_current}, NULL, {name})", f"IF({is_current}, {name}, NULL)"
         figures += [
             exact_mean(before).alias(f"baseline_mean_{short}"),
             sample_stddev(before).alias(f"baseline_std_{short}"),
             exact_mean(after).alias(f"current_mean_{short}"),
         ]
-    scored = _with_verdict(_newest_windows(served, windows).groupBy("ticker").agg(*figures), windows)
-    z_score = F.col("z_score")
-    return scored.withColumn("confidence", F.when(z_score > 3, "high").when(z_score > 2, "medium").otherwise("low"))
+    tickers = newest_rows(served, windows.rows).groupBy("ticker").agg(*figures).where(f"row_count = {windows.rows}")
+    confidence = "CASE WHEN z_score > 3 THEN 'high' WHEN z_score > 2 THEN 'medium' ELSE 'low' END AS confidence"
+    return tickers.selectExpr("* EXCEPT (row_count)", *_verdict(windows), confidence)
 
 
 def zscore_history(served: DataFrame, windows: ZScoreWindows = ZScoreWindows()) -> DataFrame:
@@ -55,8 +55,8 @@ def zscore_history(served: DataFrame, windows: ZScoreWindows = ZScoreWindows())
         figures[f"current_mean_{short}"] = F.avg(name).over(after)
     # A z-score has no unit, and whole millionths add up exactly in doubles at a fraction of the cost of decimals.
     millionths = served.selectExpr(*DAILY_KEY, *(f"rint(double({name}) * 1e6) AS {name}" for name in WATCHED.values()))
-    scored = _with_verdict(millionths.withColumns(figures).where(F.col("row_no") >= windows.rows), windows)
-    return scored.select(*DAILY_KEY, *(f"z_{short}" for short in WATCHED), "z_score", "drift_status")
+    checked_days = millionths.withColumns(figures).where(F.col("row_no") >= windows.rows)
+    return checked_days.selectExpr(*DAILY_KEY, *_verdict(windows))
 
 
 def window_values(served: DataFrame, windows: ZScoreWindows = ZScoreWindows(), bins: int = 30) -> DataFrame:
@@ -88,13 +88,11 @@ def _newest_windows(served: DataFrame, windows: ZScoreWindows) -> DataFrame:
     )
 
 
-def _with_verdict(figures: DataFrame, windows: ZScoreWindows) -> DataFrame:
-    """Add each feature's z-score (0 where it is undefined), the largest of them, and the status."""
-    scores = {
-        f"z_{short}": F.expr(
-            f"coalesce(try_divide(abs(current_mean_{short} - baseline_mean_{short}), baseline_std_{short}), 0)"
-        )
-        for short in WATCHED
-    }
-    status = F.when(F.col("z_score") >= windows.threshold, "detected").otherwise("normal")
-    return figures.withColumns(scores).withColumn("z_score", F.greatest(*scores)).withColumn("drift_status", status)
+def _verdict(windows: ZScoreWindows) -> list[str]:
+    """A select list: each feature's z-score (0 where it is undefined), the largest of them, and the status."""
+    shifts = {short: f"abs(current_mean_{short} - baseline_mean_{short})" for short in WATCHED}
+    return [
+        *(f"coalesce(try_divide({shift}, baseline_std_{short}), 0) AS z_{short}" for short, shift in shifts.items()),
+        f"greatest({', '.join(f'z_{short}' for short in WATCHED)}) AS z_score",
+        f"IF(z_score >= double('{windows.threshold}'), 'detected', 'normal') AS drift_status",
+    ]
