@@ -49,6 +49,13 @@ def repriced_earlier_bars(bars: DataFrame, changes: DataFrame, rates: DataFrame)
     return spans.where(F.col("last") < first_quote).drop("last")
 
 
+def without_own_rate(bars: DataFrame, rates: DataFrame) -> DataFrame:
+    """The dollar tickers of which no bar has a rate up to its day, so that later bars decide what these borrow."""
+    first_quote = rates.where(is_finite("rate")).agg(F.min("rate_date")).scalar()
+    spans = bars.where(trades_in_dollars()).groupBy("ticker").agg(F.max("trade_date").alias("last"))
+    return spans.where(F.coalesce(F.col("last") < first_quote, F.lit(True))).select("ticker")
+
+
 def _rate_calendar(quotes: DataFrame) -> DataFrame:
     """The rate in force on every day from the first quote to the last."""
 

@@ -17,10 +17,11 @@ from tapemill.operators.bars import complete_bars, is_complete
 from tapemill.operators.currency import convert_to_rupees
 from tapemill.operators.keyed import differing
 from tapemill.operators.lookups import for_tickers
+from tapemill.plans.daily_changes import begin_refresh, from_day, note_change, run_inputs
 from tapemill.plans.features import publish_warnings, update_features
 from tapemill.plans.runs import run_id, together
 from tapemill.schemas import DAILY_BARS, PARSED_FILES
-from tapemill.settings import QualityPolicy, Settings
+from tapemill.settings import Indicators, QualityPolicy, Settings
 from tapemill.sources.inputs import no_rows
 from tapemill.sources.lake import Lake
 from tapemill.sources.text_folder import find_files, read_text_folder, write_text_files
@@ -77,7 +78,9 @@ def top_up_raw(lake: Lake, sources: Sources, start: date, end: date, now: dateti
     by the vendor, and a second run fetches nothing. The files are written first: after a stop they merely
     look changed, and are parsed again.
     """
-    _store_fetched(lake, sources, *_fetch(lake, sources, start, end), now)
+    histories, fetched = _fetch(lake, sources, start, end)
+    note_change(lake, fetched)
+    _store_fetched(lake, sources, histories, fetched, now)
     return for_tickers(lake.raw_bars.read(), sources.tickers).drop("adj_close")
 
 
@@ -123,6 +126,7 @@ def clean_files(
     usable = csv_files.is_complete_line() | (is_complete() & F.isnotnull("origin"))
     complete = days.join(fetched, list(DAILY_KEY), "left").where(usable)
     bars = materialize(complete.select(*DAILY_BARS, "adj_close"), "filed-bars")
+    note_change(lake)
     together(
         lake.spark,
         lambda: lake.clean_bars.replace_groups(ticker_files.select("ticker"), convert_to_rupees(bars, rates)),
@@ -136,31 +140,44 @@ def refresh(lake: Lake, sources: Sources, now: datetime, settings: Settings = Se
     A ticker without bars is logged as failed and holds up no other. If none has any, the feature
     dataset stays as it was. The later layers are built while the raw files are written; after a stop,
     the next run fetches whatever the files lack and builds them again.
+
+    Bars are converted and compared only from the first period with a new bar or rate. An edited file, or other
+    tickers or settings, send the run over all history; if nothing has changed, no layer is computed.
     """
     started_at = datetime.now(UTC)
     tickers = sources.tickers.select("ticker")
     histories, fetched = _fetch(lake, sources, settings.start_date, settings.fetch_end(now.date()))
     raw = for_tickers(histories, tickers).drop("adj_close")
-    bars = complete_bars(raw)
-
-    def write_layers() -> DataFrame:
-        if raw.isEmpty():
-            return no_rows(lake.spark, DAILY_BARS)
-        converted, layer, changed_days = convert_to_rupees(bars, sources.rates), lake.clean_bars, None
-        if layer.exists():
-            changed_days = differing(for_tickers(layer.read(), tickers), converted, "trade_date")
-        layer.replace_groups(tickers, converted, changed_days)
-        cleaned = for_tickers(layer.read(), tickers).select(*DAILY_BARS, "currency")
-        update_features(lake, cleaned, settings.indicators)
-        return lake.features.read()
-
-    features, *_ = together(
-        lake.spark,
-        write_layers,
-        lambda: _store_fetched(lake, sources, histories, fetched, now),
-        lambda: publish_warnings(lake.quality_warnings, quality.cleaning_warnings(bars, settings.quality)),
-    )
-    return _log_run(lake, health.ticker_outcomes(tickers, raw, features), run_id(now), started_at)
+
+    def log_run(features: DataFrame) -> RunReport:
+        return _log_run(lake, health.ticker_outcomes(tickers, raw, features), run_id(now), started_at)
+
+    def warn() -> None:
+        publish_warnings(lake.quality_warnings, quality.cleaning_warnings(bars, settings.quality))
+
+    bars, inputs = complete_bars(raw), run_inputs(lake, tickers, sources.rates, settings)
+    if raw.isEmpty():
+        note_change(lake)
+        warn()
+        return log_run(no_rows(lake.spark, DAILY_BARS))
+    if since := begin_refresh(lake, inputs, fetched, bars, sources.rates):
+        together(
+            lake.spark,
+            lambda: _write_layers(lake, sources, bars, settings.indicators, since),
+            lambda: _store_fetched(lake, sources, histories, fetched, now),
+            warn,
+        )
+    report, _ = together(lake.spark, lambda: log_run(lake.features.read()), lambda: lake.daily_inputs.replace(inputs))
+    return report
+
+
+def _write_layers(lake: Lake, sources: Sources, bars: DataFrame, indicators: Indicators, since: date) -> None:
+    tickers, layer, changed_days = sources.tickers.select("ticker"), lake.clean_bars, None
+    converted = convert_to_rupees(from_day(bars, since), sources.rates)
+    if layer.exists():
+        changed_days = differing(for_tickers(from_day(layer.read(), since), tickers), converted, "trade_date")
+    layer.replace_groups(tickers, converted, changed_days)
+    update_features(lake, for_tickers(layer.read(), tickers).select(*DAILY_BARS, "currency"), indicators, since)
 
 
 def _fetch(lake: Lake, sources: Sources, start: date, end: date) -> tuple[DataFrame, DataFrame]:
@@ -195,6 +212,7 @@ def _parse_changed_files(lake: Lake, sources: Sources) -> None:
         files = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
     fetched = for_tickers(lake.raw_bars.read().where("origin = 'fetched'"), changed).select(*DAILY_KEY, "origin")
     bars = filed_bars(files).join(fetched, list(DAILY_KEY), "left").fillna({"origin": "stored"})
+    note_change(lake)
     lake.raw_bars.replace_groups(changed, bars)
     lake.parsed_files.replace_groups(changed, files.select(*PARSED_FILES))
 

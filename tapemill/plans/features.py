@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tapemill.operators.currency import convert_to_rupees, repriced_earlier_bars
 from tapemill.operators.indicators import daily_features, resume_daily
 from tapemill.operators.keyed import differing, latest_by, upsert
 from tapemill.operators.lookups import for_tickers
+from tapemill.plans.daily_changes import ALL_HISTORY, from_day, note_change
 from tapemill.plans.runs import together
 from tapemill.schemas import VENDOR_BARS
 from tapemill.settings import DAILY_INDICATORS, Indicators, Settings
@@ -54,6 +56,7 @@ def overwrite_bars(lake: Lake, batch: DataFrame) -> DataFrame:
 def build_features(lake: Lake, arrivals: DataFrame, rates: DataFrame, settings: Settings = Settings()) -> None:
     """Store the arrivals, report on their quality before conversion, and replace the feature dataset."""
     store_arrivals(lake, arrivals)
+    note_change(lake)
     _forget_marks(lake)
     bars = complete_bars(lake.vendor_bars.read())
     together(
@@ -71,6 +74,7 @@ def restate_features(lake: Lake, arrivals: DataFrame, rates: DataFrame, settings
     ``restate_from``, the date of its earliest arrival.
     """
     store_arrivals(lake, arrivals)
+    note_change(lake)
     _forget_marks(lake)
     touched = arrivals.groupBy("ticker").agg(F.min("trade_date").alias("restate_from"))
     bars = complete_bars(for_tickers(lake.vendor_bars.read(), touched))
@@ -79,12 +83,15 @@ def restate_features(lake: Lake, arrivals: DataFrame, rates: DataFrame, settings
     return touched
 
 
-def update_features(lake: Lake, bars: DataFrame, indicators: Indicators = DAILY_INDICATORS) -> None:
+def update_features(
+    lake: Lake, bars: DataFrame, indicators: Indicators = DAILY_INDICATORS, since: date = ALL_HISTORY
+) -> None:
     """Make the feature dataset that of these rupee bars, computing and writing it only from the first change on.
 
     ``lake.feature_marks`` has a row per ticker and period: a checksum of the bars and settings that its features
     came from, and the smoothing state after its last bar. Tickers resume from there, so one new day rewrites one
     period. The marks are written last, and so never vouch for features that a stopped run did not finish.
+    Changes are looked for only from ``since`` on, which is the first day of a period.
     """
     marks, period = lake.feature_marks, lake.features.period
     checksum = F.bit_xor(F.xxhash64(F.lit(repr(indicators)), *bars.columns)).alias("checksum")
@@ -95,7 +102,8 @@ def update_features(lake: Lake, bars: DataFrame, indicators: Indicators = DAILY_
 
     periods, starts = None, None
     if (known := marks.periods()) and (published := lake.features.periods()):
-        changed = period.among(differing(marks.read(), by_period(bars), "trade_date"))
+        recorded, present = from_day(marks.read(), since), by_period(from_day(bars, since))
+        changed = period.among(differing(recorded, present, "trade_date"))
         if not changed:
             return
         if kept := {label for label in known if label < min(changed)}:

@@ -61,6 +61,8 @@ RAW_FILES = {"file_name": "string", "modified_at": "timestamp", "csv_text": "str
 
 PARSED_FILES = {"ticker": "string", "modified_at": "timestamp", "size": "bigint"}
 
+DAILY_INPUTS = {"period": "string", "checksum": "bigint"}
+
 FX_RATES = {"rate_date": "date", "rate": "double"}
 
 TICKS = {"tick_id": "bigint", "ticker": "string", "ts": "timestamp", "price": "double"}

@@ -75,6 +75,7 @@ class Lake:
         self.vendor_bars = table("vendor_bars", schemas.VENDOR_BARS, by_date, DAILY_KEY)
         self.raw_bars = table("raw_bars", schemas.RAW_BARS, by_date, DAILY_KEY)
         self.parsed_files = table("parsed_files", schemas.PARSED_FILES)
+        self.daily_inputs = table("daily_inputs", schemas.DAILY_INPUTS)
         self.clean_bars = table("clean_bars", None, by_date, DAILY_KEY)
         self.features = table("features", None, by_date, DAILY_KEY)
         self.feature_marks = table("feature_marks", None, by_date)
