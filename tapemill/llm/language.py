@@ -76,10 +76,12 @@ def fit_languages(labelled: DataFrame, order: int = ORDER, sample_bytes: int = S
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per input row: ``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte``. Only the text is judged.
+    """One row per input row: ``doc_id``, ``lang_pred``, ``score``, ``bits_per_byte`` and ``margin``.
 
-    ``score`` is the winner's posterior under equal priors; a tie goes to the first language by name. A text
-    that is null or has no letter, and any text under a model without languages, is ``und`` with score 0.
+    Only the text is judged. ``score`` is the winner's posterior under equal priors; a tie goes to the first language
+    by name. It reaches 1 within a few sentences, so filter on ``margin``, the bits per byte that the winner saves
+    over the runner-up (null if there is none): it does not grow with length, and is small for mixed or foreign text.
+    A text that is null or has no letter, and any text under a model without languages, is ``und`` with score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast([list(map(tuple, tree)) for tree in model.trees.values()])
     order, names = model.order, np.array([*model.trees, UNDETERMINED], dtype=object)
@@ -89,18 +91,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in slices(batches):
             ngrams, offsets = _ngrams(batch["text"], order)
             judged = np.flatnonzero(np.diff(offsets))
-            winner, score, rate = np.full(len(batch), -1), np.zeros(len(batch)), np.full(len(batch), np.nan)
+            winner, score, rates = np.full(len(batch), -1), np.zeros(len(batch)), np.full((2, len(batch)), np.nan)
             if trees and len(judged):
                 bits = _text_bits(trees, ngrams, offsets[judged])
                 winner[judged] = bits.argmin(axis=0)
                 score[judged] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-                rate[judged] = bits.min(axis=0) / np.diff(offsets)[judged]
-            columns = [batch["doc_id"], pa.array(names[winner]), pa.array(score), pa.array(rate, from_pandas=True)]
-            yield pa.record_batch(columns, ["doc_id", "lang_pred", "score", "bits_per_byte"])
+                rates[: len(trees), judged] = np.sort(bits, axis=0)[:2] / np.diff(offsets)[judged]
+            per_byte = (pa.array(values, from_pandas=True) for values in (rates[0], rates[1] - rates[0]))
+            columns = [batch["doc_id"], pa.array(names[winner]), pa.array(score), *per_byte]
+            yield pa.record_batch(columns, ["doc_id", "lang_pred", "score", "bits_per_byte", "margin"])
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).otherwise("")
     return docs.select(integer_id(docs), lettered.alias("text")).mapInArrow(
-        predict, "doc_id long, lang_pred string, score double, bits_per_byte double"
+        predict, "doc_id long, lang_pred string, score double, bits_per_byte double, margin double"
     )
 
 

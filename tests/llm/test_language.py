@@ -62,12 +62,25 @@ def test_predictions_match_coding_byte_by_byte(spark, model):
     texts = ["the thin cat", "der Hund saß", "q", "12 + 3", *ODD_TEXTS]
     for text, row in zip(texts, by_id(identify_languages(documents(spark, texts), model)), strict=True):
         if not any(map(str.isalpha, text or "")):
-            assert (row.lang_pred, row.score, row.bits_per_byte) == ("und", 0, None)
+            assert (row.lang_pred, row.score, row.bits_per_byte, row.margin) == ("und", 0, None, None)
             continue
         (best, language), (other, _) = sorted((bits_by_coding(language, text), language) for language in ("de", "en"))
         assert row.lang_pred == language
         assert row.bits_per_byte == pytest.approx(best / len(text.encode()))
         assert row.score == pytest.approx(1 / (1 + 2 ** (best - other)))
+        assert row.margin == pytest.approx((other - best) / len(text.encode()))
+
+
+def test_the_margin_tells_mixed_text_from_pure_text_where_the_score_cannot(spark, model):
+    english, german = TRAINING[0][1] + " ", TRAINING[2][1] + " "
+    pure, mixed = by_id(identify_languages(documents(spark, [english * 50, english * 30 + german * 20]), model))
+    assert pure.score == mixed.score == 1
+    assert mixed.margin < pure.margin / 4
+
+
+def test_a_lone_language_has_no_margin(spark):
+    row = identify_languages(documents(spark, ["text"]), fit_languages(labelled(spark, TRAINING[:1]))).first()
+    assert (row.lang_pred, row.score, row.margin) == ("en", 1, None)
 
 
 @pytest.mark.parametrize("context", [b"the", b"xhe", b"qqq", b"\xff\xff\xff"])
