@@ -126,10 +126,15 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's ``Record``, with its digests checked. A damaged or missing file is an error."""
-    address = files.arrow_uri(spark, folder)
+    return read_files(read_manifest(spark, folder), folder)
+
+
+def read_files(entries: DataFrame, folder: str) -> DataFrame:
+    """The same for some rows of the archive's manifest. No other file is opened."""
+    address = files.arrow_uri(entries.sparkSession, folder)
     ends = F.array_append(F.slice("splits", 2, F.size("splits")), F.col("n_bytes"))
     ranges = F.inline(F.arrays_zip("splits", ends)).alias("start", "end")
-    splits = read_manifest(spark, folder).select("file_name", ranges)
+    splits = entries.select("file_name", ranges)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(address)
