@@ -204,8 +204,9 @@ def _policies(site: Deployment, options: Options) -> bool:
 
 
 def _compact(site: Deployment, options: Options) -> None:
-    """Rewrite a table into well-sized files, and list the folders that may then be expired."""
-    upkeep.compact(site.lake.tables()[options.table])
+    """Rewrite a table's fragmented periods into well-sized files, and list the folders that may then be expired."""
+    table = site.lake.tables()[options.table]
+    upkeep.compact(table, None if options.all else upkeep.fragmented_periods(table))
     _superseded(site, options)
 
 
@@ -367,6 +368,7 @@ def _parser() -> argparse.ArgumentParser:
     option("changes", help="path of the dataset")
     option = command("compact", _compact)
     option("table", help="a table of the lake, such as raw_bars or alerts")
+    option("--all", action="store_true", help="rewrite every period")
     command("superseded", _superseded)
     option = command("train", _train)
     option("holdout_from", type=date.fromisoformat, help="the first day that is scored rather than trained on")

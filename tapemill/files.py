@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is missing or holds nothing. A file system that lists in pages is asked for one page only."""
+    system, location = _locate(spark, folder)
+    return not (system.exists(location) and system.listStatusIterator(location).hasNext())
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files under a folder."""
     system, location = _locate(spark, path)

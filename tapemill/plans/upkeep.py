@@ -1,7 +1,7 @@
 """Housekeeping of the stored tables: acknowledging alerts, maintaining policies and adding columns."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 from datetime import datetime
 
@@ -33,6 +33,9 @@ ADDED_ALERT_COLUMNS = {
 }
 ADDED_SERVING_COLUMNS = {"adj_close": None}
 
+# A period whose files are smaller than this on average is worth compacting.
+SMALL_FILE_BYTES = 8 << 20
+
 
 def acknowledge(lake: Lake, calls: DataFrame) -> DataFrame:
     """Close the open alerts that 'acknowledge' calls cover, and return which call closed which alert.
@@ -71,12 +74,27 @@ def update_policies(lake: Lake, changes: DataFrame, now: datetime) -> int:
     return refused_count
 
 
-def compact(table: Dataset) -> None:
-    """Rewrite a table into well-sized files, after many small appends. Its stream must have stopped cleanly."""
-    if period := table.period:
-        table.update(lambda rows: rows.withColumn("_period", period.label).hint("rebalance", "_period").drop("_period"))
-    else:
-        table.update(lambda rows: rows.hint("rebalance"))
+def fragmented_periods(table: Dataset, small_bytes: int = SMALL_FILE_BYTES) -> set[str] | None:
+    """The periods that several writes have filled with small files, or None, meaning all, if the table is not split."""
+
+    def is_fragmented(label: str) -> bool:
+        folder = f"{table.path}/{table.period.folder(label)}"
+        is_small = files.size(table.spark, folder) < small_bytes * files.count(table.spark, folder, "*.parquet")
+        return is_small and table.writes_in(label) > 1
+
+    periods = table.periods()
+    return None if periods is None else set(filter(is_fragmented, periods))
+
+
+def compact(table: Dataset, periods: Collection[str] | None = None) -> None:
+    """Rewrite some periods of a table, or all, into well-sized files. Its stream must have stopped cleanly."""
+
+    def rebalanced(rows: DataFrame) -> DataFrame:
+        if not table.period:
+            return rows.hint("rebalance")
+        return rows.withColumn("_period", table.period.label).hint("rebalance", "_period").drop("_period")
+
+    table.update(rebalanced, periods)
 
 
 def superseded_copies(table: Dataset) -> dict[str, int]:

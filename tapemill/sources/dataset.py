@@ -49,7 +49,7 @@ class Dataset:
 
     def exists(self) -> bool:
         """Whether it has been written or adopted."""
-        return bool(self._entries()) or self.reads_origin()
+        return not self._is_unwritten() or self.reads_origin()
 
     def reads_origin(self) -> bool:
         """Whether the adopted data is still part of it, as it is until a change rewrites rows."""
@@ -72,16 +72,21 @@ class Dataset:
         periods = self.periods_of(rows)
         return periods and periods | {later for later in self.periods() if later > min(periods)}
 
+    def writes_in(self, label: str) -> int:
+        """From how many writes the files of a stored period come."""
+        names = files.matching(self.spark, f"{self.path}/{self.period.folder(label)}", "*.parquet")
+        return len({found[0] if (found := _WRITE_ID.search(name)) else name for name in names})
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some periods, for which no other folder is even listed."""
         rows = self._scan(periods)
         return rows.drop(self.period.name) if self.period else rows
 
-    def between(self, first: date, last: date | None = None) -> DataFrame:
-        """The rows from one date or instant to another, both included. Spark prunes the other partitions."""
+    def between(self, first: date | int, last: date | int | None = None) -> DataFrame:
+        """The rows from one date, instant or batch to another, both included. Spark prunes the other partitions."""
         time, label = F.col(self.period.column), F.col(self.period.name)
         wanted = (time >= first) & (label >= self.period.label_of(F.lit(first))) & (label != NO_PERIOD)
-        if last:
+        if last is not None:
             wanted &= (time <= last) & (label <= self.period.label_of(F.lit(last)))
         return self._scan().where(wanted).drop(self.period.name)
 
@@ -150,6 +155,10 @@ class Dataset:
         periods = self.periods_of(rows) if self.period and self.period.column in key else None
         return self.append(absent_from(rows, self.read(periods), key))
 
+    def _is_unwritten(self) -> bool:
+        staging.recover(self.spark, self.path)
+        return files.is_empty(self.spark, self.path)
+
     def _entries(self) -> list[str]:
         staging.recover(self.spark, self.path)
         return files.matching(self.spark, self.path, "*")
@@ -187,7 +196,7 @@ class Dataset:
 
     def _publish(self, rows: DataFrame, kind: str, periods: Collection[str] = (), prefix: str = "") -> int:
         spark, typed = self.spark, self._typed(rows)
-        is_first_append = kind == staging.FILES and not self._entries()
+        is_first_append = kind == staging.FILES and self._is_unwritten()
         kind = staging.WHOLE if is_first_append else kind
         with files.new_folder(spark, f"{self.path.rstrip('/')}.draft") as draft:
             folder = f"{draft}/copy/{kind}"

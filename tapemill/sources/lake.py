@@ -40,6 +40,7 @@ RUN_DAY = Period("day", "run_id", lambda name: F.regexp_substr(name, F.lit("[0-9
 BAR_WEEK = Period("bar_week", "bar_ts", lambda time: F.trunc(time.cast("date"), "week"))
 TICK_HOUR = Period("hour", "ts", _utc_hour)
 BAR_HOUR = Period("hour", "bar_start", _utc_hour)
+HUNDRED_BATCHES = Period("batches", "batch_id", lambda batch: F.format_string("%012d", F.floor(batch / 100) * 100))
 
 
 def _in_utc(split: str, instant: str) -> Period:
@@ -109,7 +110,7 @@ class Lake:
         self.return_model_errors = table("models/next_day_return_errors")
 
         self.ticks = table("live/ticks", schemas.TICKS, TICK_HOUR)
-        self.price_updates = table("live/price_updates", schemas.PRICE_UPDATES)
+        self.price_updates = table("live/price_updates", schemas.PRICE_UPDATES, HUNDRED_BATCHES)
         self.tick_bars = table("live/tick_bars", schemas.TICK_BARS, BAR_HOUR)
         self.health_checks = table("live/health_checks", schemas.HEALTH_CHECKS, _in_utc("month", "check_at"))
 

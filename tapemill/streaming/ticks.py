@@ -46,7 +46,12 @@ def current_prices(lake: Lake) -> DataFrame:
 
 def published_prices(lake: Lake) -> DataFrame:
     """The same as a subscriber to the price updates knows it."""
-    return latest_by(lake.price_updates.read(), ["ticker"], "batch_id").drop("batch_id")
+    return prices_since(lake, 0).drop("batch_id")
+
+
+def prices_since(lake: Lake, batch_id: int) -> DataFrame:
+    """Each ticker's newest update from a batch on, for a subscriber to catch up. Older folders are not read."""
+    return latest_by(lake.price_updates.between(batch_id), ["ticker"], "batch_id")
 
 
 def follow_tick_bars(

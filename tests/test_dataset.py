@@ -14,10 +14,12 @@ from tapemill import files
 from tapemill.columns import DAILY_KEY
 from tapemill.operators.keyed import upsert
 from tapemill.plans.runs import together
-from tapemill.plans.upkeep import compact, superseded_copies
+from tapemill.plans.upkeep import compact, fragmented_periods, superseded_copies
+from tapemill.schemas import PRICE_UPDATES
 from tapemill.sources.baseline import freeze_baseline, load_baseline
 from tapemill.sources.dataset import Dataset, read_dataset
 from tapemill.sources.lake import DAILY_SPLITS, TRADE_YEAR
+from tapemill.streaming.ticks import prices_since
 from tapemill.workspace import shared_folder, temporary_folder, temporary_scope
 from tests.builders import day, rows, table
 from tests.faults import data_files, ruin, stopped_at_rename
@@ -119,6 +121,29 @@ def test_compacting_keeps_the_rows_and_reports_the_replaced_copy(spark, stored):
     assert len(data_files(copy)) == 3 and size > 0
 
 
+def test_only_fragmented_periods_are_compacted_and_only_once(spark, stored):
+    stored.append(table(spark, LAYOUT, [THIS_YEAR]), batch_id=3)
+    before = data_files(stored.path)
+    assert (fragmented_periods(stored), fragmented_periods(stored, small_bytes=1)) == ({"2025"}, set())
+    for _ in range(2):
+        compact(replace(stored), fragmented_periods(stored))
+    assert [path.parent.name for path in before & data_files(stored.path)] == ["trade_year=2024"]
+    assert rows(stored.read()) == [LAST_YEAR, THIS_YEAR, THIS_YEAR]
+    assert [len(data_files(copy)) for copy in superseded_copies(stored)] == [2]
+
+
+def test_price_updates_are_appended_without_listing_the_log_and_read_from_a_batch_on(spark, lake, monkeypatch):
+    log, listed, matching = lake.price_updates, [], files.matching
+    monkeypatch.setattr(files, "matching", lambda *call: listed.append(call[1]) or matching(*call))
+    for ticker, batch_id in [("A", 0), ("B", 99), ("B", 100), ("A", 1000), ("A", 1000)]:
+        update = dict.fromkeys(PRICE_UPDATES) | {"ticker": ticker, "batch_id": batch_id}
+        log.append(table(spark, PRICE_UPDATES, [tuple(update.values())]), batch_id)
+    assert log.path not in listed
+    assert log.read().count() == 4
+    ruin(log.path, "batches=000000000000")
+    assert rows(prices_since(lake, 100), "ticker", "batch_id") == [("A", 1000), ("B", 100)]
+
+
 def test_a_run_expires_what_it_superseded_but_nothing_of_another_run(spark, stored, tmp_path):
     later_run, of_others = replace(stored), {path.name for path in data_files(stored.path)}
     for periods in ({"2025"}, {"2025"}, {"2024"}, None, {"2025"}, None):
