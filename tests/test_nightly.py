@@ -147,3 +147,12 @@ def test_polled_and_imported_bars_meet_and_replaced_copies_are_listed(spark, run
     assert rows(Lake(spark, str(tmp_path / "lake")).intraday_raw.read(), "close_price") == [(1,), (2,)]
     assert run("superseded") == 0
     assert "intraday/raw_bars.superseded/" in capsys.readouterr().out
+
+
+def test_the_compact_command_rewrites_a_tidy_table_only_when_asked_to(spark, run, tmp_path, capsys):
+    serving = Lake(spark, str(tmp_path / "lake")).serving
+    serving.replace(table(spark, SERVING, series("A", range(40))))
+    for options, replaced_copies in [((), 0), (("--all",), 1)]:
+        assert run("compact", "serving", *options) == 0
+        assert capsys.readouterr().out.count("stock_features.superseded/") == replaced_copies
+    assert serving.read().count() == 40
