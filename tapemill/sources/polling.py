@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from itertools import product
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -105,7 +107,8 @@ def _register(poller: Poller, tickers: DataFrame, schedule: Schedule | None = No
     """Offer a poller as a format of the session. The tickers reach the tasks as files, not by the driver."""
     spark, name, layout = tickers.sparkSession, f"vendor_{uuid.uuid4().hex}", ddl(POLLED_BARS)
     folder, named = temporary_folder(spark, "polled-tickers"), tickers.select("ticker").where("ticker != ''")
-    named.repartition(poller.connections, "ticker").distinct().write.parquet(folder, "append")
+    in_order = named.repartition(poller.connections, "ticker").distinct().sortWithinPartitions("ticker")
+    in_order.write.parquet(folder, "append")
     groups = [files.arrow_uri(spark, f"{folder}/{file}") for file in files.matching(spark, folder, "*.parquet")]
 
     class VendorSource(DataSource):
@@ -175,13 +178,14 @@ def _planned_until(spark: SparkSession, checkpoint: str) -> int:
 
 def _as_batch(reply: pd.DataFrame, ticker: str, interval: str, at: datetime) -> pa.RecordBatch:
     """A reply in the columns of ``POLLED_BARS``. If it repeats a time, the later row holds."""
-    values = reply_values(reply)
-    bars = values[~values.index.duplicated(keep="last")]
-    volume = bars["volume"].where(bars["volume"].astype(float).abs() < 2**63)
+    times, values = reply_values(reply)
+    doubles = {name: column.to_numpy(float, na_value=np.nan) for name, column in values.items()}
+    fits = np.abs(doubles["volume"]) < 2**63
     columns = [
-        *(pa.repeat(constant, len(bars)) for constant in (ticker, interval, at)),
-        pa.array(bars.index.as_unit("us")),
-        *(pa.array(bars[name].astype(float)) for name in PRICES),
-        pa.array(volume).cast(pa.int64(), safe=False),
+        *(pa.repeat(pa.scalar(name, pa.string()), len(times)) for name in (ticker, interval)),
+        pa.repeat(pa.scalar(at, pa.timestamp("us", "UTC")), len(times)),
+        pa.array(times.to_numpy().astype("M8[us]")),
+        *(pa.array(doubles[name], from_pandas=True) for name in PRICES),
+        pc.if_else(fits, pa.array(values["volume"]).cast(pa.int64(), safe=False), pa.scalar(None, pa.int64())),
     ]
-    return pa.record_batch(columns, list(POLLED_BARS))
+    return pa.record_batch(columns, list(POLLED_BARS)).filter(times.notna() & ~times.duplicated(keep="last"))

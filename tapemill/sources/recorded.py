@@ -1,76 +1,124 @@
 """A recorded feed of intraday arrivals as a vendor's client, to backfill a polling stream or rehearse one."""
 
-import math
 import sys
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
-from zlib import crc32
+from functools import cached_property
+from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill import files
-from tapemill.columns import BAR_VALUES, INTRADAY_KEY, INTRADAY_SERIES
+from tapemill.columns import INTRADAY_KEY, INTRADAY_SERIES, PRICES
 from tapemill.functions.parsing import parse_wall_clock
 from tapemill.workspace import temporary_folder
 
 # The code travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BUCKET_ROWS = 2_000_000
 _ROW_GROUP_BYTES = 1 << 20
+_HELD_ROWS = 500_000
+
+_VERSION = np.dtype(
+    [("bar_ts", "M8[us]"), ("known_from", "i8"), *((name, "f8") for name in PRICES), ("volume", "i8"), ("blank", "?")]
+)
+
+Versions = dict[tuple[str, str], np.ndarray]
 
 
 @dataclass(frozen=True)
 class RecordedClient:
     """Answers as the vendor did at a given time: it knows an arrival from its ``fetched_at`` on.
 
-    The feed lies in ``buckets`` folders by ticker, sorted within them, so a call reads only its series' row groups.
+    The feed is sorted by series, bar and arrival. The row groups read last are kept, up to a fixed number of rows,
+    so calls in the order of their tickers share their reads.
     """
 
     address: str
-    buckets: int
+    _held: dict[int, tuple[int, Versions]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __call__(self, ticker: str, *, interval: str, period: str, end: datetime) -> pd.DataFrame:
-        """The newest version of each bar in the series' last sessions. Only that many bars are held at a time."""
-        series = (ds.field("ticker") == ticker) & (ds.field("bar_interval") == interval)
-        known = series & (ds.field("known_from") <= round(end.timestamp() * 1e6))
-        dates = (batch["session"].unique().to_pylist() for batch in self._scan(ticker, known, ["session"]))
-        sessions = sorted(set().union(*dates))[-int(period.removesuffix("d")) :]
-        if not sessions:
-            return pd.DataFrame()
-        bars, recent = None, known & (ds.field("session") >= sessions[0])
-        for batch in self._scan(ticker, recent, ["bar_ts", "arrival_id", *BAR_VALUES]):
-            versions = pd.concat([bars, batch.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)])
-            bars = versions.sort_values("arrival_id").drop_duplicates("bar_ts", keep="last")
-        return bars.set_index("bar_ts")
-
-    def _scan(self, ticker: str, condition: ds.Expression, columns: list[str]) -> Iterator[pa.RecordBatch]:
-        try:
-            feed = ds.dataset(f"{self.address}/bucket={crc32(ticker.encode()) % self.buckets}")
-        except FileNotFoundError:
-            return
-        yield from filter(len, feed.to_batches(columns=columns, filter=condition, use_threads=False))
+        """The newest version of each bar in the series' last sessions."""
+        bars, until, days = None, round(end.timestamp() * 1e6), int(period.removesuffix("d"))
+        for versions in self._versions(ticker, interval):
+            if len(known := versions[versions["known_from"] <= until]):
+                bars = _newest_bars(known if bars is None else np.concatenate((bars, known)), days)
+        if bars is None:
+            return self._no_bars.copy(deep=False)
+        volume = pd.arrays.IntegerArray(bars["volume"], bars["blank"])
+        times = pd.DatetimeIndex(bars["bar_ts"].copy(), name="bar_ts")
+        return pd.DataFrame({**{name: bars[name] for name in PRICES}, "volume": volume}, times)
+
+    @cached_property
+    def _no_bars(self) -> pd.DataFrame:
+        """Copying an empty frame is many times quicker than making one."""
+        return pd.DataFrame()
+
+    @cached_property
+    def _row_groups(self) -> list[tuple[str, str, ds.Fragment]]:
+        """The feed's row groups in order, each with its first and last ticker."""
+        parts = sorted(ds.dataset(self.address).get_fragments(), key=lambda part: part.path)
+        return [(*_ticker_range(group), group) for part in parts for group in part.split_by_row_group()]
+
+    def _versions(self, ticker: str, interval: str) -> Iterator[np.ndarray]:
+        groups, held = self._row_groups, self._held
+        first, stop = bisect_left(groups, ticker, key=itemgetter(1)), bisect_right(groups, ticker, key=itemgetter(0))
+        for number in range(first, stop):
+            if number not in held:
+                while sum(size for size, _ in held.values()) > _HELD_ROWS:
+                    del held[next(iter(held))]
+                rows = groups[number][2].to_table(use_threads=False)
+                held[number] = len(rows), _by_series(rows)
+            if (versions := held[number][1].get((ticker, interval))) is not None:
+                yield versions
 
 
 def recorded_client(arrivals: DataFrame) -> RecordedClient:
     """Lay a feed out in the shared folder. Arrivals whose time cannot be read are left out."""
-    spark, buckets = arrivals.sparkSession, max(math.ceil(arrivals.count() / _BUCKET_ROWS), 1)
-    timed = arrivals.withColumn("bar_ts", parse_wall_clock("bar_time")).dropna(subset=list(INTRADAY_KEY))
-    rows = timed.select(
+    spark, order = arrivals.sparkSession, [*INTRADAY_KEY, F.asc_nulls_last("arrival_id")]
+    timed = arrivals.withColumn("bar_ts", parse_wall_clock("bar_time")).dropna(subset=[*INTRADAY_KEY, "fetched_at"])
+    rows = timed.orderBy(*order).select(
         *INTRADAY_KEY,
-        *BAR_VALUES,
-        "arrival_id",
-        F.to_date("bar_ts").alias("session"),
+        *PRICES,
         F.unix_micros("fetched_at").alias("known_from"),
-        (F.crc32("ticker") % buckets).alias("bucket"),
+        # NumPy has no null integer, and a double would round a large volume.
+        F.zeroifnull("volume").alias("volume"),
+        F.isnull("volume").alias("blank"),
     )
-    order, folder = ["bucket", *INTRADAY_SERIES, "session"], temporary_folder(spark, "recorded-feed")
-    writer = rows.repartitionByRange(*order, "arrival_id").sortWithinPartitions(*order).write.partitionBy("bucket")
-    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, "append")
-    return RecordedClient(files.arrow_uri(spark, folder), buckets)
+    folder = temporary_folder(spark, "recorded-feed")
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, "append")
+    return RecordedClient(files.arrow_uri(spark, folder))
+
+
+def _ticker_range(group: ds.Fragment) -> tuple[str, str]:
+    """Read from the footer, which leaves it out only for very long names."""
+    bounds = group.row_groups[0].metadata.column(0).statistics
+    if bounds is not None and bounds.has_min_max:
+        return bounds.min, bounds.max
+    tickers = group.to_table(columns=["ticker"], use_threads=False)["ticker"]
+    return tickers[0].as_py(), tickers[-1].as_py()
+
+
+def _by_series(rows: pa.Table) -> Versions:
+    versions = np.asarray(np.rec.fromarrays([rows[name].to_numpy() for name in _VERSION.names], _VERSION))
+    differs = pc.or_(*(pc.not_equal(rows[name][1:], rows[name][:-1]) for name in INTRADAY_SERIES))
+    starts = np.flatnonzero(differs.to_numpy()) + 1
+    series = zip(*(rows[name].take([0, *starts]).to_pylist() for name in INTRADAY_SERIES))
+    return dict(zip(series, np.split(versions, starts)))
+
+
+def _newest_bars(versions: np.ndarray, days: int) -> np.ndarray:
+    """Of versions in order, the last of each bar on the last so many dates."""
+    times = versions["bar_ts"]
+    newest = np.flatnonzero(np.append(times[1:] != times[:-1], True))
+    sessions = times[newest].astype("M8[D]")
+    return versions[newest[sessions >= np.unique(sessions)[-days:][0]]]

@@ -152,15 +152,22 @@ class ClientVendor:
         return requests.repartition(self.connections, "ticker").mapInPandas(ask, ddl(_REPLY))
 
 
-def reply_values(reply: pd.DataFrame) -> pd.DataFrame:
-    """A client's reply in our columns: one header level, numbers only, and real times without their zone."""
+def reply_values(reply: pd.DataFrame) -> tuple[pd.DatetimeIndex, dict[str, pd.Series]]:
+    """A client's reply as its times, missing ones too, without their zone, and our columns as numbers."""
     titles = (str(title).lower() for title in reply.columns.get_level_values(0))
-    named = reply.set_axis([COLUMN_ALIASES.get(title, title) for title in titles], axis="columns")
-    values = named.reindex(columns=list(BAR_VALUES)).apply(pd.to_numeric, errors="coerce")
-    times = pd.DatetimeIndex(reply.index).tz_localize(None)
-    return values.set_axis(times)[times.notna()]
+    named = {COLUMN_ALIASES.get(title, title): column for title, (_, column) in zip(titles, reply.items())}
+    if len(named) < len(reply.columns):
+        raise ValueError("The reply has two columns of one name")
+
+    def numbers(name: str) -> pd.Series:
+        column = named[name] if name in named else pd.Series(index=reply.index, dtype=float)
+        return column if column.dtype.kind in "iuf" else pd.to_numeric(column, errors="coerce")
+
+    return pd.DatetimeIndex(reply.index).tz_localize(None), {name: numbers(name) for name in BAR_VALUES}
 
 
 def _as_bars(ticker: str, reply: pd.DataFrame) -> pd.DataFrame:
-    bars, received = reply_values(reply).astype(float).rename_axis("bar_ts").reset_index(), time.time_ns()
+    (times, values), received = reply_values(reply), time.time_ns()
+    doubles = {name: column.astype(float).to_numpy() for name, column in values.items()}
+    bars = pd.DataFrame({"bar_ts": times, **doubles})[times.notna()]
     return bars.assign(ticker=ticker, arrival_id=range(received, received + len(bars)))[list(_REPLY)]

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from tapemill.operators.bars import complete_bars
 from tapemill.operators.indicators import intraday_features
 from tapemill.schemas import INTRADAY_ARRIVALS
+from tapemill.sources import recorded
 from tapemill.sources.polling import Poller, Schedule, read_poll
 from tapemill.sources.recorded import recorded_client
 from tapemill.streaming import intraday
@@ -84,6 +86,31 @@ def test_a_recorded_feed_answers_with_the_sessions_and_versions_known_at_the_pol
     ]
 
 
+@pytest.mark.parametrize("held_rows", [0, 100_000])
+def test_calls_share_the_reads_of_a_recorded_feed_and_hold_only_so_many_rows(spark, monkeypatch, held_rows):
+    def counting(group, by_series=recorded._by_series):
+        read.append(len(group))
+        return by_series(group)
+
+    read, names = [], ["A", "L" * 5_000, "É"]
+    versions = [(name, number, age) for name in names for number in range(300) for age in (2, 1, 0)]
+    records = [
+        (arrival_id, name, "5m", f"{day(number)} 10:00:00", *[number + age / 4] * 4, 1, hours_ago(age))
+        for arrival_id, (name, number, age) in enumerate(versions)
+    ]
+    monkeypatch.setattr(recorded, "_ROW_GROUP_BYTES", 4_000)
+    monkeypatch.setattr(recorded, "_HELD_ROWS", held_rows)
+    monkeypatch.setattr(recorded, "_by_series", counting)
+    client = recorded_client(table(spark, INTRADAY_ARRIVALS, records[::-1]))
+    for name, age in product(names, range(3)):
+        reply = client(name, interval="5m", period="200d", end=hours_ago(age))
+        assert list(reply["close_price"]) == [number + age / 4 for number in range(100, 300)]
+        assert client(name, interval="1m", period="200d", end=NOW).empty
+        assert client(f"{name}?", interval="5m", period="200d", end=NOW).empty
+    assert (sum(read) == len(records)) == (held_rows > 0)
+    assert sum(size for size, _ in client._held.values()) <= held_rows + max(read)
+
+
 def test_a_schedule_includes_both_ends_and_never_repeats_a_poll():
     schedule, first = Schedule(NOW, timedelta(seconds=10), NOW + timedelta(seconds=30)), int(NOW.timestamp())
     parts = [*schedule.between(0, first + 11), *schedule.between(first + 11, first + 999)]
