@@ -1,11 +1,12 @@
 """Exact comparison of two samples per group: the Kolmogorov-Smirnov statistic and the stability index.
 
-Both come from one sort of each group's values and two running counts. No sample is ever gathered into
-an array, and a group too large for one task is cut into value ranges, so the same code compares one
-ticker's history or the whole market's.
+Both come from one sort of each group's values. A group that fits one task can be searched there as arrays
+(see ``samples``). A larger one is never gathered: it is cut into value ranges, over which two running counts
+are kept. So the same call compares one ticker's history or the whole market's.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from tapemill.functions.numeric import is_finite
 from tapemill.operators.groups import BySize, CutGroups, OrderedGroups
 from tapemill.operators.keyed import melt
+from tapemill.operators.samples import EMPTY_BIN_SHARE, compare_spans
 
 PSI_BINS = 10
 
-# The share that stands in for an empty bin, whose logarithm is undefined.
-EMPTY_BIN_SHARE = 0.0001
+# Beyond this many end dates, a history is outlined instead of being passed over once for each.
+_MAX_PASSES = 120
+
+_EPOCH = date(1970, 1, 1)
 
 
 def finite_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -39,7 +43,10 @@ def compare_distributions(
       leaving ``edge_count``; with fewer than three the index is 0. A current value beyond the baseline's
       range falls in no bin but still counts towards its side's size.
     """
-    return _over_sorted_values(sides, keys, features, "is_baseline", lambda values: _compare(values, min_values, bins))
+    return BySize.split(sides, keys, row_cost=len(features)).apply(
+        lambda small: _compare(_whole_values(small, keys, features, "is_baseline"), min_values, bins),
+        lambda large: _compare(_cut_values(large, keys, features, "is_baseline"), min_values, bins),
+    )
 
 
 def stability_history(
@@ -52,17 +59,28 @@ def stability_history(
 ) -> DataFrame:
     """Each ticker's stability index at each ``end_date``: its lookback window against all earlier rows.
 
-    The baselines overlap almost wholly, so rows are not copied for each date. A date gets its recent rows and an
-    outline of its baseline, which has the same edges and bin counts in about the square root of as many rows.
+    The baselines overlap almost wholly, so rows are not copied for each date: a ticker's values are sorted once,
+    and each date picks its two sides from them. With very many dates, or a ticker too large for one task, a date
+    instead gets its recent rows and an outline of its baseline, which has the same edges and bin counts in about
+    the square root of as many rows.
     """
-    ends = sorted(set(end_dates))
+    keys, ends = ["ticker"], sorted(set(end_dates))
+    is_long = len(ends) > _MAX_PASSES
     end_date = F.get(F.lit(ends).cast("array<date>"), "step").alias("end_date")
 
     def compare(values: OrderedGroups) -> DataFrame:
         sides = _sides_by_step(_blocks_by_step(values, ends, lookback_days), values.keys, bins)
         return _compare(values.of(sides, ["step", *values.keys], values.order), min_values, bins)
 
-    history = _over_sorted_values(dataset.dropna(subset="trade_date"), ["ticker"], features, "trade_date", compare)
+    def on_small(small: DataFrame) -> DataFrame:
+        if is_long:
+            return compare(_whole_values(small, keys, features, "trade_date"))
+        spans = [((end - _EPOCH).days - lookback_days, (end - _EPOCH).days) for end in ends]
+        return compare_spans(small, keys, features, F.datediff("trade_date", F.lit(_EPOCH)), spans, min_values, bins)
+
+    row_cost = len(features) * math.isqrt(len(ends)) if is_long else 1
+    parts = BySize.split(dataset.dropna(subset="trade_date"), keys, row_cost)
+    history = parts.apply(on_small, lambda large: compare(_cut_values(large, keys, features, "trade_date")))
     return history.select(end_date, "*").drop("step", "statistic")
 
 
@@ -125,27 +143,17 @@ def _compare(values: OrderedGroups, min_values: int, bins: int) -> DataFrame:
     return _from_ranks(ranked, min_values, bins)
 
 
-def _over_sorted_values(
-    rows: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[str],
-    label: str,
-    compare: Callable[[OrderedGroups], DataFrame],
-) -> DataFrame:
-    """Run ``compare`` on each group's values of each feature, with their ``label`` and a ``weight`` of copies."""
-    group = [*keys, "feature"]
-
-    def on_small(small: DataFrame) -> DataFrame:
-        # Shuffling whole rows moves each key once rather than once per feature.
-        values = finite_values(small.repartition(*keys) if keys else small, [*keys, label], features)
-        return compare(OrderedGroups(values.withColumn("weight", F.lit(1)), group, ["value"]))
+def _whole_values(small: DataFrame, keys: Sequence[str], features: Sequence[str], label: str) -> OrderedGroups:
+    """Each small group's values of each feature, with their ``label`` and a ``weight`` of one."""
+    values = finite_values(small, [*keys, label], features)
+    return OrderedGroups(values.withColumn("weight", F.lit(1)), [*keys, "feature"], ["value"])
 
-    def on_large(large: DataFrame) -> DataFrame:
-        # No cut can separate equal values, so they are counted before the shuffle instead.
-        values = finite_values(large, [*keys, label], features)
-        return compare(CutGroups.of(values.groupBy(values.columns).agg(F.count("*").alias("weight")), group, ["value"]))
 
-    return BySize.split(rows, keys).apply(on_small, on_large)
+def _cut_values(large: DataFrame, keys: Sequence[str], features: Sequence[str], label: str) -> OrderedGroups:
+    """The same for large groups. No cut can separate equal values, so they become one row that weighs as many."""
+    values = finite_values(large, [*keys, label], features)
+    weighted = values.groupBy(values.columns).agg(F.count("*").alias("weight"))
+    return CutGroups.of(weighted, [*keys, "feature"], ["value"])
 
 
 def _summed_weights() -> list[Column]:

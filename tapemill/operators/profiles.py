@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.numeric import count_leading, finite
-from tapemill.operators.distributions import EMPTY_BIN_SHARE, PSI_BINS, compare_distributions
+from tapemill.operators.distributions import PSI_BINS, compare_distributions
+from tapemill.operators.samples import EMPTY_BIN_SHARE
 from tapemill.workspace import materialize
 
 MAX_PROFILE_ROWS = 16_000

@@ -1,11 +1,13 @@
 """Small hand-made tables. All tickers, prices and calls in the tests are made up."""
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -76,3 +78,9 @@ def by_key(frame: DataFrame, key: str, value: str) -> dict:
 def in_order(frame: DataFrame, order: str = "trade_date") -> dict[str, list]:
     """All columns as lists, sorted by one of them."""
     return frame.toArrow().sort_by(order).to_pydict()
+
+
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task computes."""
+    tasks = Counter(frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tapemill.operators.groups import SEGMENT_ROWS_SETTING
+from tapemill.operators.groups import SEGMENT_ROWS_SETTING, TASK_ROWS_SETTING
 from tapemill.session import create_session
 from tapemill.sources.lake import Lake
 
@@ -50,3 +50,11 @@ def tiny_segments(spark) -> Iterator[None]:
     spark.conf.set(SEGMENT_ROWS_SETTING, "20")
     yield
     spark.conf.unset(SEGMENT_ROWS_SETTING)
+
+
+@pytest.fixture
+def tiny_tasks(spark) -> Iterator[None]:
+    """Make a few hundred rows as many as one task should get."""
+    spark.conf.set(TASK_ROWS_SETTING, "400")
+    yield
+    spark.conf.unset(TASK_ROWS_SETTING)

@@ -18,7 +18,8 @@ from tapemill.operators.moments import moment_drift, split_half_drift
 from tapemill.operators.zscores import ZScoreWindows, latest_zscores, zscore_history
 from tapemill.schemas import DAILY_BARS, SERVING
 from tapemill.settings import DriftPolicy
-from tests.builders import INF, NAN, bar, by_key, day, rows, series, table
+from tests.builders import INF, NAN, bar, by_key, day, largest_share, rows, series, table
+from tests.compare import assert_same
 
 SIDES = {"ticker": "string", "is_baseline": "boolean", "x": "double"}
 ONLY_X = DriftPolicy(features=["x"])
@@ -166,6 +167,16 @@ def test_a_long_history_is_not_copied_for_every_month(spark, monkeypatch):
     assert [psi for *_, psi in found] == pytest.approx([stability(prices[:n], prices[n:][:m])[1] for n, m, _ in found])
 
 
+def test_the_histories_of_many_tickers_are_spread_over_tasks_and_equal_their_outlines(spark, tiny_tasks, monkeypatch):
+    generator, policy = np.random.default_rng(12), DriftPolicy(["close_price"], min_values=5)
+    prices = generator.choice([*np.arange(-2, 2, 0.25), *[0.0, -0.0] * 4, NAN, INF, None], (40, 130))
+    bars = table(spark, DAILY_BARS, [row for n, closes in enumerate(prices) for row in series(f"T{n}", closes)])
+    history = drift.monthly_stability(bars, policy)
+    assert largest_share(history) < 0.25
+    monkeypatch.setattr(distributions, "_MAX_PASSES", 0)
+    assert_same(history, drift.monthly_stability(bars, policy))
+
+
 def test_a_feature_that_one_side_lacks_is_skipped(spark):
     current = table(spark, DAILY_BARS, series("A", range(40)))
     policy = DriftPolicy(features=["close_price", "open_price", "unknown"])
