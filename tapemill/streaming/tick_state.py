@@ -1,7 +1,7 @@
 """Each ticker's newest ticks as keyed state in Spark's state store.
 
-The input's partitions serve as salts: each task first cuts its own ticks down to a buffer per ticker, so a ticker
-that holds most of a batch sends a few rows per task to its state, which merges these buffers into one.
+Each task first cuts its ticks down to a buffer per ticker, a fixed number of rows at a time. So a ticker that
+holds most of a batch sends only a few rows of each such run to its state, which merges these buffers into one.
 """
 
 import sys
@@ -27,6 +27,19 @@ _TICK = np.dtype([("micros", np.int64), ("tick_id", np.int64), ("price", np.floa
 _STATE = {"micros": "array<bigint>", "tick_id": "array<bigint>", "price": "array<double>"}
 _QUOTE = {"ticker": "string", "micros": "bigint", "last_price": "double", "previous_price": "double"}
 
+RUN_ROWS = 100_000
+
+
+def newest_of_runs(chunks: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Each ticker's last ``size`` distinct ticks in every run of about ``RUN_ROWS``, which is all that is held."""
+    for first in chunks:
+        run, row_count = [first], len(first)
+        while row_count < RUN_ROWS and (chunk := next(chunks, None)) is not None:
+            run.append(chunk)
+            row_count += len(chunk)
+        in_order = pd.concat(run).drop_duplicates().sort_values(list(_TICK.names))
+        yield in_order.groupby("ticker", sort=False, dropna=False).tail(size)
+
 
 def buffer_ticks(ticks: DataFrame, size: int) -> DataFrame:
     """Keep each ticker's last ``size`` distinct priced ticks by time, and no more, in the stream's state.
@@ -34,14 +47,6 @@ def buffer_ticks(ticks: DataFrame, size: int) -> DataFrame:
     The resulting stream has a row for each ticker that a batch touches, with its last price and that one's change.
     """
 
-    def newest(rows: pd.DataFrame) -> pd.DataFrame:
-        in_order = rows.drop_duplicates().sort_values(list(_TICK.names))
-        return in_order.groupby("ticker", sort=False, dropna=False).tail(size)
-
-    def newest_of_task(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if shortened := [newest(chunk) for chunk in chunks]:
-            yield newest(pd.concat(shortened))
-
     def merge(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held = np.rec.fromarrays(state.get, _TICK) if state.exists else np.empty(0, _TICK)
         for chunk in chunks:
@@ -53,7 +58,7 @@ def buffer_ticks(ticks: DataFrame, size: int) -> DataFrame:
 
     timed = priced_ticks(ticks).dropna(subset=["tick_id", "ts"]).withColumn("micros", F.unix_micros("ts"))
     narrow = timed.select("ticker", *_TICK.names)
-    by_ticker = narrow.mapInPandas(newest_of_task, narrow.schema).groupBy("ticker")
+    by_ticker = narrow.mapInPandas(lambda chunks: newest_of_runs(chunks, size), narrow.schema).groupBy("ticker")
     quotes = by_ticker.applyInPandasWithState(merge, ddl(_QUOTE), ddl(_STATE), "update", GroupStateTimeout.NoTimeout)
     return _with_change(quotes)
 

@@ -20,7 +20,7 @@ from tapemill.settings import DriftPolicy, RetrainPolicy, Settings
 from tapemill.sources import staging
 from tapemill.sources.dataset import Dataset
 from tapemill.sources.lake import Lake
-from tapemill.streaming import arrivals, sync, ticks
+from tapemill.streaming import arrivals, sync, tick_state, ticks
 from tapemill.streaming.health import follow_model_health
 from tapemill.streaming.intraday import follow_intraday
 from tests.builders import (
@@ -266,3 +266,20 @@ def test_a_busy_tickers_average_is_unbroken_across_tasks(spark, tiny_segments):
     random.Random(9).shuffle(records)
     found = in_order(tick_operators.tick_ema(table(spark, TICKS, records), period=2), "tick_id")
     np.testing.assert_allclose(found["ema_2"], [*prices.ewm(span=2, adjust=False).mean(), 7], rtol=1e-10)
+
+
+def test_a_task_passes_ticks_on_before_it_has_read_them_all(monkeypatch):
+    def chunks():
+        for first in range(0, 1_050, 50):
+            taken.append(first)
+            ids = np.arange(first, first + 50)
+            names = ["HOT" if number % 2 else f"T{number}" for number in ids]
+            yield pd.DataFrame({"ticker": names, "micros": ids, "tick_id": ids, "price": 1.0})
+
+    taken = []
+    monkeypatch.setattr(tick_state, "RUN_ROWS", 100)
+    runs = tick_state.newest_of_runs(chunks(), 2)
+    first_run = next(runs)
+    assert taken == [0, 50]
+    ends_of_runs = [end - back for end in (*range(100, 1_001, 100), 1_050) for back in (1, 3)]
+    assert sorted(pd.concat([first_run, *runs])["tick_id"]) == sorted([*range(0, 1_050, 2), *ends_of_runs])
