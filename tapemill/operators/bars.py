@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapemill.columns import BAR_VALUES, DAILY_KEY, INTRADAY_KEY, INTRADAY_SERIES, PRICES
 from tapemill.functions.numeric import finite
 from tapemill.functions.parsing import parse_wall_clock
+from tapemill.operators.groups import spread
 from tapemill.operators.keyed import latest_by
 
 # The arrival id of a bar that was imported from a file. It lies below that of any fetch.
@@ -13,6 +14,17 @@ IMPORTED = -(2**62)
 
 _BOOKKEEPING = ("arrival_id", "origin", "filed_volume", "first_polled_at", "last_polled_at")
 
+# With its indicators, a bar takes the memory of this many narrow rows.
+_BAR_COST = 2
+
+
+def by_ticker(bars: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Daily bars in tasks of a bounded size, for windows over each ticker's history, which need no other shuffle.
+
+    The bars are counted for this, or instead the ``source`` that they are drawn from, where that is cheaper.
+    """
+    return spread(bars, ["ticker"], _BAR_COST * (bars if source is None else source).count())
+
 
 def with_finite_prices(bars: DataFrame) -> DataFrame:
     """Turn NaN and infinite prices into null, the library's only form of a missing value."""

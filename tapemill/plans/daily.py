@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapemill.columns import DAILY_KEY
 from tapemill.operators import csv_files, health, quality
-from tapemill.operators.bars import complete_bars, is_complete
+from tapemill.operators.bars import by_ticker, complete_bars, is_complete
 from tapemill.operators.currency import convert_to_rupees
 from tapemill.operators.keyed import differing
 from tapemill.operators.lookups import for_tickers
@@ -125,7 +125,7 @@ def clean_files(
     fetched = lake.raw_bars.read().where("origin = 'fetched'").select(*DAILY_KEY, "origin")
     usable = csv_files.is_complete_line() | (is_complete() & F.isnotnull("origin"))
     complete = days.join(fetched, list(DAILY_KEY), "left").where(usable)
-    bars = materialize(complete.select(*DAILY_BARS, "adj_close"), "filed-bars")
+    bars = by_ticker(materialize(complete.select(*DAILY_BARS, "adj_close"), "filed-bars"))
     note_change(lake)
     together(
         lake.spark,
@@ -153,7 +153,7 @@ def refresh(lake: Lake, sources: Sources, now: datetime, settings: Settings = Se
         return _log_run(lake, health.ticker_outcomes(tickers, raw, features), run_id(now), started_at)
 
     def warn() -> None:
-        publish_warnings(lake.quality_warnings, quality.cleaning_warnings(bars, settings.quality))
+        publish_warnings(lake.quality_warnings, quality.cleaning_warnings(by_ticker(bars, histories), settings.quality))
 
     bars, inputs = complete_bars(raw), run_inputs(lake, tickers, sources.rates, settings)
     if raw.isEmpty():
@@ -173,7 +173,7 @@ def refresh(lake: Lake, sources: Sources, now: datetime, settings: Settings = Se
 
 def _write_layers(lake: Lake, sources: Sources, bars: DataFrame, indicators: Indicators, since: date) -> None:
     tickers, layer, changed_days = sources.tickers.select("ticker"), lake.clean_bars, None
-    converted = convert_to_rupees(from_day(bars, since), sources.rates)
+    converted = convert_to_rupees(by_ticker(from_day(bars, since)), sources.rates)
     if layer.exists():
         changed_days = differing(for_tickers(from_day(layer.read(), since), tickers), converted, "trade_date")
     layer.replace_groups(tickers, converted, changed_days)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapemill.columns import DAILY_KEY
 from tapemill.functions.numeric import finite
-from tapemill.operators.bars import clean_daily_bars
+from tapemill.operators.bars import by_ticker, clean_daily_bars
 from tapemill.operators.csv_files import RAW_SUFFIX, render_files
 from tapemill.operators.drift import summarize_features
 from tapemill.operators.layouts import modeller_names
@@ -35,7 +35,8 @@ def export_for_modellers(
     Dates are cut only after the indicators have seen the whole history. Returns the delivered rows under
     the library's names.
     """
-    features = rupee_features(for_tickers(clean_daily_bars(arrivals), tickers), rates, indicators).drop("currency")
+    bars = by_ticker(for_tickers(clean_daily_bars(arrivals), tickers), for_tickers(arrivals, tickers))
+    features = rupee_features(bars, rates, indicators).drop("currency")
     day = F.col("trade_date")
     delivery = features.where((day >= F.lit(start)) & (day < F.lit(end))).toDF(*modeller_names(features.columns))
     delivery.write.mode("errorifexists").parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapemill.columns import DAILY_KEY
 from tapemill.operators import quality
-from tapemill.operators.bars import complete_bars, newest_daily_bars
+from tapemill.operators.bars import by_ticker, complete_bars, newest_daily_bars
 from tapemill.operators.currency import convert_to_rupees, repriced_earlier_bars
 from tapemill.operators.indicators import daily_features, resume_daily
 from tapemill.operators.keyed import differing, latest_by, upsert
@@ -58,7 +58,8 @@ def build_features(lake: Lake, arrivals: DataFrame, rates: DataFrame, settings:
     store_arrivals(lake, arrivals)
     note_change(lake)
     _forget_marks(lake)
-    bars = complete_bars(lake.vendor_bars.read())
+    stored = lake.vendor_bars.read()
+    bars = by_ticker(complete_bars(stored), stored)
     together(
         lake.spark,
         lambda: lake.features.replace(rupee_features(bars, rates, settings.indicators)),
@@ -79,7 +80,8 @@ def restate_features(lake: Lake, arrivals: DataFrame, rates: DataFrame, settings
     touched = arrivals.groupBy("ticker").agg(F.min("trade_date").alias("restate_from"))
     bars = complete_bars(for_tickers(lake.vendor_bars.read(), touched))
     changes = repriced_earlier_bars(bars, touched, rates).union(touched)
-    lake.features.replace_groups(touched.select("ticker"), rupee_features(bars, rates, settings.indicators), changes)
+    restated = rupee_features(by_ticker(bars), rates, settings.indicators)
+    lake.features.replace_groups(touched.select("ticker"), restated, changes)
     return touched
 
 
@@ -114,7 +116,7 @@ def update_features(
             first_needed = lead_ins.agg(F.min("lead_from")).first()[0]
             bars = for_tickers(bars.where(F.col("trade_date") >= F.lit(first_needed)), active)
 
-    rows = materialize(resume_daily(bars, starts, indicators), "indicators")
+    rows = materialize(resume_daily(by_ticker(bars), starts, indicators), "indicators")
     _forget_marks(lake, periods)
     lake.features.overwrite(rows.drop("mark").dropna(subset=indicators.columns), periods)
     marks.overwrite(by_period(rows, F.max_by("mark", "trade_date").alias("mark")), periods)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapemill.columns import DAILY_KEY, FEATURES, INTRADAY_KEY
 from tapemill.operators import csv_files, health
-from tapemill.operators.bars import complete_bars, timed_intraday_bars
+from tapemill.operators.bars import by_ticker, complete_bars, timed_intraday_bars
 from tapemill.operators.indicators import daily_indicators, smooth_recent_closes
 from tapemill.operators.lookups import for_tickers
 from tapemill.plans import daily, exports, features, intraday, intraday_files, nightly
@@ -103,7 +103,7 @@ def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = materialize(daily.filed_bars(files).drop("adj_close"), "filed-bars")
     vendor = FeedVendor(daily=read_input(spark, data_dir, "daily_bars"))
     raw = stored.unionByName(daily.missing_bars(tickers, vendor, stored, HISTORY_START, TODAY))
-    feature_rows = features.rupee_features(complete_bars(raw), read_input(spark, data_dir, "fx_rates"))
+    feature_rows = features.rupee_features(by_ticker(complete_bars(raw), raw), read_input(spark, data_dir, "fx_rates"))
     return health.run_summary(health.ticker_outcomes(tickers, raw, feature_rows))
 
 

@@ -18,7 +18,7 @@ from tapemill.settings import Indicators, Settings
 from tapemill.sources.lake import Lake
 from tapemill.sources.text_folder import read_text_folder, write_text_folder
 from tapemill.sources.vendor import ClientVendor, FeedVendor, download_daily, download_rates
-from tests.builders import NAN, NOW, bar, by_key, day, hours_ago, numbered, rows, series, table, zigzag
+from tests.builders import NAN, NOW, bar, by_key, day, hours_ago, largest_share, numbered, rows, series, table, zigzag
 from tests.compare import assert_same
 from tests.faults import data_files, stopped_at_rename
 
@@ -272,3 +272,19 @@ def test_an_export_by_year_replaces_the_earlier_one_wholly(spark, tmp_path):
     manifest = exports.export_by_year(table(spark, DAILY_BARS, series("A", [NAN, 2]) * 2), path)
     assert rows(manifest) == [(2025, "A", 4, 2, day(0), day(1), 2, 2)]
     assert spark.read.parquet(path).count() == len(pd.read_parquet(path)) == 4
+
+
+def test_more_bars_are_built_and_restated_in_more_tasks_not_in_larger_ones(spark, lake, tiny_tasks, monkeypatch):
+    def measured(*arguments, compute=features.rupee_features):
+        shares.append(largest_share(computed := compute(*arguments)))
+        return computed
+
+    shares, names, rates = [], [f"T{number}" for number in range(100)], table(spark, FX_RATES, [(day(0), 80.0)])
+    history = arrivals(spark, [row for name in names for row in series(name, zigzag(20))])
+    late = arrivals(spark, [bar(name, 20, 99.0) for name in names], first_id=10_000)
+    rebuilt = features.rupee_features(clean_daily_bars(history.union(late)), rates, SHORT.indicators)
+    monkeypatch.setattr(features, "rupee_features", measured)
+    features.build_features(lake, history, rates, SHORT)
+    features.restate_features(lake, late, rates, SHORT)
+    assert len(shares) == 2 and max(shares) < 0.25
+    assert_same(lake.features.read(), rebuilt)
