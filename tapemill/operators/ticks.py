@@ -30,8 +30,8 @@ def tick_ema(ticks: DataFrame, period: int = 20) -> DataFrame:
         return smoothed.to_frame().select(*priced.columns, f"ema_{period}")
 
     # A ticker that is small with all its copies can lose them in the shuffle that its window needs anyway.
-    return BySize.split(priced, ["ticker"]).apply(
-        lambda small: smooth(OrderedGroups(small.repartition("ticker").distinct(), ["ticker"], TICK_ORDER)),
+    return BySize.split(priced, ["ticker"], row_cost=1).apply(
+        lambda small: smooth(OrderedGroups(small.distinct(), ["ticker"], TICK_ORDER)),
         lambda large: smooth(CutGroups.of(large.distinct(), ["ticker"], TICK_ORDER)),
     )
 

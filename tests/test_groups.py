@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tapemill.operators.groups import BySize, CutGroups, over_groups, with_group_facts
 from tapemill.operators.keyed import absent_from, latest_by, top_per_group, upsert, with_new_ids
-from tests.builders import by_key, rows, table
+from tapemill.operators.ticks import tick_ema
+from tests.builders import by_key, largest_share, rows, table
 
 LAYOUT = {"key": "string", "at": "int", "value": "int"}
 
@@ -51,6 +52,18 @@ def test_scans_carry_across_cuts(spark, records, tiny_segments):
     assert rows(over_groups(table(spark, LAYOUT, records), ["key"], ["at"], work)) == sorted(expected)
 
 
+@pytest.mark.parametrize("tickers", [1, 200])
+def test_more_ticks_are_smoothed_in_more_tasks_not_in_larger_ones(spark, tiny_segments, tiny_tasks, tickers):
+    ticks = spark.range(40_000).selectExpr(
+        "id AS tick_id", f"string(id % {tickers}) AS ticker", "timestamp_seconds(id) AS ts", "double(id % 7) AS price"
+    )
+    smoothed, expected = tick_ema(ticks, period=2), {}
+    for tick in range(40_000):
+        expected[tick] = (expected.get(tick - tickers, tick % 7) + 2 * (tick % 7)) / 3
+    assert largest_share(smoothed) < 0.25
+    assert by_key(smoothed, "tick_id", "ema_2") == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("max_broadcast", [2, 100])
 def test_group_facts_reach_every_row_whether_or_not_they_fit_a_broadcast(spark, records, max_broadcast):
     frame = table(spark, LAYOUT, records)
