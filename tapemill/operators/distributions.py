@@ -43,8 +43,9 @@ def compare_distributions(
       leaving ``edge_count``; with fewer than three the index is 0. A current value beyond the baseline's
       range falls in no bin but still counts towards its side's size.
     """
-    return BySize.split(sides, keys, row_cost=len(features)).apply(
-        lambda small: _compare(_whole_values(small, keys, features, "is_baseline"), min_values, bins),
+    side = F.expr("IF(is_baseline, 0, 1)")
+    return BySize.split(sides, keys, row_cost=1).apply(
+        lambda small: compare_spans(small, keys, features, side, [(1, 1)], min_values, bins).drop("step"),
         lambda large: _compare(_cut_values(large, keys, features, "is_baseline"), min_values, bins),
     )
 

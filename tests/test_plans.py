@@ -87,3 +87,8 @@ def test_filters_and_column_lists_reach_the_scan(spark, data_dir, plan_of):
 
 def test_file_freshness_reads_no_file_content(spark, data_dir, plan_of):
     assert "csv_text" not in plan_of(monitoring.file_freshness(spark, data_dir))
+
+
+def test_drift_tests_of_small_tickers_sort_whole_rows_once(spark, data_dir, plan_of):
+    plan = plan_of(drift.feature_drift(spark, data_dir))
+    assert (nodes(plan, "Sort"), nodes(plan, "Generate"), nodes(plan, "Window")) == (1, 0, 0)
