@@ -94,6 +94,16 @@ def test_a_mirror_keeps_every_value_and_tells_padded_tickers_apart(spark):
     assert rows(database.read("mirror", {"ticker": "string"}, where="close_price IS NULL")) == [("A",)]
 
 
+def test_a_cluster_without_a_database_mirrors_into_its_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://made-up:7077")
+    monkeypatch.setattr("tapemill.workspace.shared_folder", lambda _: tmp_path.as_uri())
+    database, served = Database.from_session(spark), table(spark, SERVING, series("A", [1, 2]) + series("B", [3]))
+    for _ in range(2):
+        database.upsert(served, "mirror", DAILY_KEY, series=["ticker"])
+    assert len(list(tmp_path.rglob("mirror.db"))) == 1
+    assert_same(database.read("mirror", SERVING), served)
+
+
 def test_one_bad_value_fails_only_its_own_batch_of_one_task(spark):
     database, records = replace(Database.from_session(spark), connections=3), [*series("A", range(90)), bar(None, 0, 1)]
     report = database.upsert(table(spark, SERVING, records), "mirror", DAILY_KEY, batch_rows=10)
