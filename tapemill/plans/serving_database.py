@@ -14,21 +14,35 @@ from tapemill.operators.keyed import top_overall
 from tapemill.operators.lookups import for_tickers, number_by_date
 from tapemill.plans.features import publish_warnings
 from tapemill.schemas import SERVING
-from tapemill.sources.jdbc import BATCH_ROWS, JdbcTable, session_url, sql_literal
+from tapemill.sources.jdbc import URL_SETTING, JdbcTable, session_url
 from tapemill.sources.lake import Lake
+from tapemill.sources.sqlite import URL_PREFIX, SqliteTable, shared_url
+from tapemill.workspace import is_local
+
+Table = JdbcTable | SqliteTable
 
 DATABASE_NAMES = {"trade_date": "date", **{name: name.removesuffix("_price") for name in PRICES}}
 
-_CHECKS = ("valid_ohlc", "valid_rsi", "positive_volume")
-_RULES = {name: SERVING_RULES[name] for name in ("missing_key", "ticker_length", *_CHECKS)}
+_CHECKS = ("ticker_length", "valid_ohlc", "valid_rsi", "positive_volume")
+_RULES = {name: SERVING_RULES[name] for name in ("missing_key", *_CHECKS)}
+
+
+def reachable_url(spark: SparkSession) -> str:
+    """The session's database or, on a cluster that has none, a new SQLite file that all its executors can open."""
+    if not is_local(spark) and not spark.conf.get(URL_SETTING, None) and (url := shared_url(spark)):
+        return url
+    return session_url(spark)
 
 
-def serving_table(spark: SparkSession, url: str | None = None, name: str = "stock_features") -> JdbcTable:
-    """The serving table of a database, by default the session's, whoever made and filled it."""
-    return JdbcTable(spark, url or session_url(spark), name, DATABASE_NAMES)
+def serving_table(spark: SparkSession, url: str | None = None, name: str = "stock_features") -> Table:
+    """The serving table at a JDBC URL or at ``sqlite3:<file>``, by default the session's, whoever filled it."""
+    url = url or session_url(spark)
+    if url.startswith(URL_PREFIX):
+        return SqliteTable(spark, url.removeprefix(URL_PREFIX), name, SERVING, DATABASE_NAMES)
+    return JdbcTable(spark, url, name, DATABASE_NAMES)
 
 
-def create_table(table: JdbcTable) -> None:
+def create_table(table: Table) -> None:
     """What the table's owner does once: define it with its key, its checks and an index on the date."""
     names = {name: f'"{DATABASE_NAMES.get(name, name)}"' for name in SERVING}
     types = {**SERVING, "ticker": f"VARCHAR({MAX_TICKER_LENGTH}) NOT NULL", "trade_date": "DATE NOT NULL"}
@@ -45,33 +59,33 @@ def create_table(table: JdbcTable) -> None:
     )
 
 
-def load(lake: Lake, table: JdbcTable, served: DataFrame, batch_rows: int = BATCH_ROWS) -> int:
+def load(lake: Lake, table: Table, served: DataFrame, batch_rows: int | None = None) -> int:
     """Upsert served rows, set those that the table refuses aside in ``lake.database_refusals``, and count these.
 
     Rows that break a known check never reach the database, which spares it the search for them.
     """
     judged = served.select(*SERVING, broken_rules(_RULES).alias("refusal"))
-    refused = table.upsert(judged.where("refusal = ''").drop("refusal"), DAILY_KEY, batch_rows)
+    refused = table.upsert(judged.where("refusal = ''").drop("refusal"), DAILY_KEY, batch_rows or table.batch_rows)
     return publish_warnings(lake.database_refusals, judged.where("refusal != ''").unionByName(refused))
 
 
-def training_rows(table: JdbcTable, start: date, end: date, tickers: Sequence[str] = ()) -> DataFrame:
+def training_rows(table: Table, start: date, end: date, tickers: Sequence[str] = ()) -> DataFrame:
     """The rows from ``start`` to ``end``, both included, of some tickers or all."""
-    rows = for_tickers(table.between("trade_date", start, end), tickers)
+    rows = for_tickers(table.between("trade_date", start, end, ticker=tickers), tickers)
     # Spark trusts a filter that it has handed on, but the database may compare text loosely.
     return rows.where(F.array_contains(F.lit(list(tickers)), F.col("ticker"))) if tickers else rows
 
 
-def top_returns(table: JdbcTable, count: int = 10, day: date | None = None, tickers: Sequence[str] = ()) -> DataFrame:
+def top_returns(table: Table, count: int = 10, day: date | None = None, tickers: Sequence[str] = ()) -> DataFrame:
     """The rows with the highest return on a day, by default the table's latest, ties by ticker; ``row_no`` from 1."""
     dated = table.quoted("trade_date")
-    on_day = f"{dated} = {sql_literal(day) if day else f'(SELECT MAX({dated}) FROM {table.name})'}"
-    listed = " OR ".join(table.equals("ticker", ticker) for ticker in tickers) or "1 = 1"
+    on_day = f"{dated} = {table.literal(day) if day else f'(SELECT MAX({dated}) FROM {table.name})'}"
+    listed = table.equals("ticker", *tickers) if tickers else "1 = 1"
     best = table.highest("daily_return", count, [f"{on_day} AND ({listed})"])
     return top_overall(best, [F.desc("daily_return"), "ticker"], count)
 
 
-def recent_rows(table: JdbcTable, tickers: Sequence[str], count: int = 30) -> DataFrame:
+def recent_rows(table: Table, tickers: Sequence[str], count: int = 30) -> DataFrame:
     """Each listed ticker's newest rows, found by the table's key; ``row_no`` counts them from the oldest."""
     conditions = [table.equals("ticker", ticker) for ticker in dict.fromkeys(tickers)]
     return number_by_date(table.highest("trade_date", count, conditions))
